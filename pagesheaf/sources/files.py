@@ -1,0 +1,82 @@
+"""Paths on any file system that the Spark session can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, handled through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(path)
+        self._text = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The percent-encoded form, for libraries that parse URIs strictly."""
+        return self._path.toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(f"{self} was written by another job in the meantime")
+
+    def new_child(self, label: str) -> SharedPath:
+        """A path inside this folder that nothing else uses."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[SharedPath]:
+        """Make a new folder inside this one and remove it afterwards. The library deletes nothing else."""
+        folder = self.new_child(label)
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)

@@ -1,0 +1,80 @@
+"""Names, declared schemas and keys of the tables that the jobs read and write. Timestamps mean UTC."""
+
+FETCHES = "fetches"
+START_URLS = "start_urls"
+QUEUE = "pending_urls"
+VISITED = "visited_urls"
+ARTICLES = "articles"
+ARTICLE_WRITES = "article_writes"
+MIRROR = "mirror_articles"
+NOTES = "reader_notes"
+ATTACHMENTS = "attachments"
+DOCUMENTS = "documents"
+KEYWORDS = "category_keywords"
+TRUSTED_HOSTS = "trusted_hosts"
+FUNCTION_WORDS = "function_words"
+
+VISIT_LOG = "visit_log"
+ACCEPTED_HASHES = "accepted_hashes"
+REJECTED = "rejected_urls"
+QUARANTINE = "quarantined_articles"
+MIRROR_BACKLOG = "mirror_backlog"
+WRITE_LEDGER = "write_ledger"
+DISCOVERED = "discovered_urls"
+FIRST_SEEN = "first_seen_urls"
+FETCH_HEALTH = "fetch_health"
+
+ARTICLE_COLUMNS = ("url", "title", "content", "category", "scraped_date", "hash")
+_ARTICLE = "url string, title string, content string, category string, scraped_date timestamp_ntz, hash string"
+
+SCHEMAS = {
+    FETCHES: (
+        "fetch_id bigint, url string, site_id bigint, fetched_at timestamp_ntz, http_status int, "
+        "content_type string, content_language string, html string"
+    ),
+    START_URLS: "list_pos bigint, url string",
+    # parent_url and start_url say how the crawl came by a URL; they are null in queues saved without them.
+    QUEUE: "id bigint, url string, depth int, parent_url string, start_url string",
+    VISITED: "url string",
+    ARTICLES: _ARTICLE,
+    ARTICLE_WRITES: (
+        "write_id bigint, url string, title string, content string, category string, hash string, "
+        "written_at timestamp_ntz"
+    ),
+    MIRROR: f"store_name string, {_ARTICLE}",
+    NOTES: "note_id bigint, url string, genre string, tags string, note_text string, noted_at timestamp_ntz",
+    ATTACHMENTS: (
+        "file_id bigint, note_id bigint, file_name string, mime_type string, labels binary, topics array<string>, "
+        "details struct<size_bytes: bigint, page_count: int>"
+    ),
+    DOCUMENTS: "doc_id bigint, text string, lang string, source string",
+    KEYWORDS: "category string, keyword string",
+    TRUSTED_HOSTS: "host string",
+    FUNCTION_WORDS: "lang string, word string",
+    VISIT_LOG: (
+        "run bigint, id bigint, url string, depth int, parent_url string, start_url string, hash string, reason string"
+    ),
+    ACCEPTED_HASHES: "hash string",
+    REJECTED: "url string, fetch_id bigint, reason string",
+    MIRROR_BACKLOG: f"turn bigint, {_ARTICLE}",
+    WRITE_LEDGER: "write_id bigint, url string, hash string",
+    DISCOVERED: "url string, parent_url string, parent_fetch_id bigint, link_pos int",
+    FIRST_SEEN: "url string, host string",
+    FETCH_HEALTH: (
+        "host string, hour_start timestamp_ntz, n_fetches bigint, n_no_answer bigint, n_errors bigint, n_refused bigint"
+    ),
+}
+
+STORE_COLUMNS = {MIRROR: "store_name"}
+
+# A key is a tuple of columns that is unique on its own. The first key of a table is its primary key.
+Keys = tuple[tuple[str, ...], ...]
+
+ARTICLE_KEYS: Keys = (("url",), ("hash",))
+
+KEYS: dict[str, Keys] = {
+    ARTICLES: ARTICLE_KEYS,
+    QUEUE: (("id",), ("url",)),
+    VISITED: (("url",),),
+    ATTACHMENTS: (("file_id",),),
+}

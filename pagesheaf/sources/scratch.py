@@ -1,0 +1,73 @@
+"""Intermediate results on shared storage, where they outlive the loss of any executor.
+
+Everything goes below the folder named by ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagesheaf.sources.files import SharedPath
+
+CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for intermediate data. Only a session on a single machine may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="pagesheaf-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage, for the output of a job that was given no folder."""
+    return str(SharedPath(spark, shared_folder(spark)).new_child(label))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage. Meant for narrow rows that are used more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as a Parquet table that lasts for the ``with`` block.
+
+    Unlike a checkpoint it can be read column by column, and the optimiser knows its true size.
+    """
+    spark = rows.sparkSession
+    with SharedPath(spark, shared_folder(spark)).temporary_folder("staged") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Like :func:`staged`, but bucketed on ``key``, so that no later join on it shuffles these rows.
+
+    ``rows`` should come straight from a shuffle on ``key``; each bucket is then written as one file.
+    """
+    spark = rows.sparkSession
+    name = f"pagesheaf_{uuid.uuid4().hex}"
+    with SharedPath(spark, shared_folder(spark)).temporary_folder("bucketed") as folder:
+        rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=f"{folder}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
