@@ -1,0 +1,61 @@
+"""Fetching queued URLs from the web into the fetch log, on its own or as the page source of a crawl."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagesheaf.functions import responses, urls
+from pagesheaf.jobs.crawl import Transform
+from pagesheaf.operators.frontier import unknown_urls
+from pagesheaf.operators.ordering import OrderedGroups, with_position
+from pagesheaf.operators.skew import last_per_key
+from pagesheaf.sources.database import Append, Database
+from pagesheaf.sources.schemas import FETCHES, QUEUE, VISITED
+from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.sources.web import WebClient
+
+
+@dataclass(frozen=True)
+class LiveWeb:
+    """Fetches into the log of ``database``.
+
+    Politeness makes each site sequential. So that no task is tied to a large site for days, the work goes
+    in passes of ``urls_per_site`` URLs per site until every URL has had its turn.
+    """
+
+    database: Database
+    client: WebClient = WebClient()
+    urls_per_site: int = 200
+
+    def fetch_queue(self) -> None:
+        """Fetch the queued URLs that are not visited yet."""
+        self.fetch(unknown_urls(self.database.read(QUEUE), self.database.read(VISITED)))
+
+    def fetch(self, queue: DataFrame) -> None:
+        """Fetch queue rows in ``id`` order, committing after each pass.
+
+        URLs that have a lasting answer in the log are left out, so a stopped run continues where it was.
+        """
+        log = self.database.read(FETCHES)
+        due = unknown_urls(queue.select("id", "url"), log.where(~responses.is_passing_error(F.col("http_status"))))
+        due = with_position(due, ["id"], "fetch_id", (log.agg(F.max("fetch_id")).first()[0] or 0) + 1)
+        site = F.regexp_replace(urls.bare_host(urls.host(F.col("url"))), r"^www\.", "")
+        by_site = OrderedGroups(due.withColumn("site_id", F.xxhash64(site)), "site_id", ["fetch_id"])
+        turns = checkpoint(by_site.with_row_number("turn").rows())
+        for done in range(0, turns.agg(F.max("turn")).first()[0] or 0, self.urls_per_site):
+            requests = turns.where(F.col("turn").between(done + 1, done + self.urls_per_site))
+            self.database.write({FETCHES: Append(self.client.fetch(requests))})
+
+    @contextmanager
+    def open(self, prepare: Transform) -> Iterator[Transform]:
+        """Serve a crawl: each wave's URLs are fetched first and then read from the log."""
+
+        def pages(queue: DataFrame) -> DataFrame:
+            self.fetch(queue)
+            answers = self.database.read_matching(FETCHES, queue.select("url")).join(queue, "url", "left_semi")
+            return checkpoint(prepare(last_per_key(answers, ["url"], "fetch_id")))
+
+        yield pages
