@@ -1,4 +1,4 @@
-"""Two small aids for composing column expressions."""
+"""Small aids for composing column expressions."""
 
 import json
 from collections.abc import Callable
@@ -12,6 +12,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def quoted(name: str) -> str:
+    """A column name that came from the data, safe to use even if it holds dots or backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, sent to Spark in one piece instead of one call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

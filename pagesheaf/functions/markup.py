@@ -41,9 +41,9 @@ _TAG = rf"/?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+"
 _DECLARATION = r"(?:[!?]|/(?!\z))[^>]*+>?+"
 _MARKUP = "|".join([_COMMENT, _SCRIPT, _STYLE, _LITERAL_ELEMENT, _TAG, _DECLARATION])
 
-_HREF_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)"""
+_HREF_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|(?<!["'])[^{_SPACE}>]*+)["']?+"""
 _FIRST_HREF = rf"(?:(?!href[{_SPACE}/>=]){_ATTRIBUTE_OR_GAP})*+href{_EQUALS}{_HREF_VALUE}"
-_ANCHOR = rf"a{_END_OF_NAME}(?={_FIRST_HREF}){_ATTRIBUTES}>"
+_ANCHOR = rf"a{_END_OF_NAME}{_FIRST_HREF}{_ATTRIBUTES}>"
 
 _BEFORE_TITLE = rf"(?:[^<]++|<(?!title{_END_OF_NAME})(?:{_MARKUP})?+)*+"
 _FIRST_TITLE = rf"(?i)\A{_BEFORE_TITLE}<{_opening('title')}(>{_up_to_closing('title')})"

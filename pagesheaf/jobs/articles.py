@@ -38,7 +38,8 @@ def apply_writes(database: Database, writes: DataFrame) -> None:
     """Apply ``article_writes`` rows in ``write_id`` order; each replaces the rows with its URL or its hash."""
     incoming = writes_as_articles(writes)
     displaced = displaced_keys(database.read(ARTICLES), incoming, ARTICLE_KEYS)
-    database.write({ARTICLES: Merge(surviving_writes(incoming, ARTICLE_KEYS, "write_id"), displaced)})
+    merge = Merge(surviving_writes(incoming, ARTICLE_KEYS, "write_id"), displaced)
+    database.write({ARTICLES: merge, WRITE_LEDGER: Append(writes.select("write_id", "url", "hash"))})
 
 
 def apply_late_writes(database: Database, writes: DataFrame) -> None:

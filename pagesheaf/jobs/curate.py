@@ -70,7 +70,8 @@ def discover_links(database: Database, fetches: DataFrame, gate: QualityGate) ->
         parents = pages.join(accepted.select("url"), "url", "left_semi").withColumnRenamed("fetch_id", "parent_fetch_id")
         offers = frontier.first_offers(parents, "parent_fetch_id", gate.whitelist)
         offers = offers.join(pages.select("url", "fetch_id"), "url", "left")
-        offers = checkpoint(offers.where("fetch_id IS NULL OR fetch_id > parent_fetch_id").drop("fetch_id"))
+        offers = offers.where("fetch_id IS NULL OR fetch_id > parent_fetch_id")
+        offers = checkpoint(offers.select("url", "parent_url", "parent_fetch_id", "link_pos"))
     known = (database.read_matching(name, offers.select("url")) for name in (VISITED, QUEUE, DISCOVERED))
     database.write(
         {

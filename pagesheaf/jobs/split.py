@@ -1,7 +1,7 @@
-"""Splitting the tables of a database into one store per category, and moving stores to and from SQLite."""
+"""Splitting the tables of a database into one store per category."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,13 +16,12 @@ from pagesheaf.sources.database import Change, Database, Merge, Replace
 from pagesheaf.sources.files import SharedPath
 from pagesheaf.sources.schemas import ARTICLES, KEYS, MIRROR, Keys
 from pagesheaf.sources.scratch import checkpoint
-from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, write_store_files
+from pagesheaf.sources.sqlite import SqliteFiles, StoredTable
 from pagesheaf.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
 _REPORT_SCHEMA = "store_name string, table_name string, category_column string, n_sent bigint, n_stored bigint"
-_EXPORT_PREFIX = "export-"
 _KEYS_NOTE = "keys"
 
 
@@ -142,24 +141,3 @@ def stored_tables(database: Database) -> dict[str, StoredTable]:
         keys = database.notes.get(_KEYS_NOTE, {}).get(name, KEYS.get(inner_name, ()))
         tables[inner_name] = StoredTable(database.read(name), database.store_column(name), tuple(map(tuple, keys)))
     return tables
-
-
-def export_sqlite(spark: SparkSession, tables: Mapping[str, StoredTable], output: str) -> str:
-    """Write one SQLite file per store to the next free ``export-<number>`` folder in ``output`` and return it.
-
-    Files that someone may be reading are never touched, and a store that is gone leaves no file behind.
-    """
-    root = SharedPath(spark, output)
-    numbers = (name.removeprefix(_EXPORT_PREFIX) for name in root.names() if name.startswith(_EXPORT_PREFIX))
-    folder = f"{root}/{_EXPORT_PREFIX}{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1:05d}"
-    write_store_files(tables, folder)
-    return folder
-
-
-def import_sqlite(database: Database, folder: str) -> None:
-    """Replace the mirror by the articles in a folder of per-category SQLite files, one store for each."""
-    files = SqliteFiles(database.spark, folder)
-    if ARTICLES in files.names():
-        database.write({MIRROR: Replace(files.read(ARTICLES, STORE), STORE)})
-    else:
-        log.warning("No file in %s has a table %s; nothing was imported", folder, ARTICLES)

@@ -15,6 +15,7 @@ BITS_PER_KEY = 14
 _LANES = ("bits0", "bits1", "bits2", "bits3")
 _BLOCK_BITS = 64 * len(_LANES)
 _SPARE_BLOCKS = 16
+_BLOCKS_PER_FILE = 2**20
 _BLOCK_SCHEMA = ", ".join(f"{name} bigint" for name in ("block", *_LANES, "n_blocks"))
 
 
@@ -46,9 +47,9 @@ class BloomFilter:
     def save(self, path: str) -> None:
         """Write the filter to a new folder. Sorted and delta-encoded, the block numbers take almost no space."""
         encoding = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-        self.blocks.orderBy("block").withColumn("n_blocks", F.lit(self.n_blocks).cast("bigint")).write.options(
-            **encoding
-        ).parquet(path)
+        files = self.blocks.repartitionByRange(self.n_blocks // _BLOCKS_PER_FILE + 1, "block")
+        described = files.sortWithinPartitions("block").withColumn("n_blocks", F.lit(self.n_blocks).cast("bigint"))
+        described.write.options(**encoding).parquet(path)
 
     def with_membership(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add a flag that is true for every ``key`` in the set, and for a few others."""

@@ -36,7 +36,7 @@ def route(table: DataFrame, column: str | None, *, keyed: bool, store_column: st
 
 def with_home_store(articles: DataFrame) -> DataFrame:
     """Precede each article by the one store that mirrors it, named after its whole, unsplit category."""
-    return articles.select(store_name(F.col("category")).alias(STORE), "*")
+    return articles.drop(STORE).select(store_name(F.col("category")).alias(STORE), "*")
 
 
 def free_store_column(columns: Sequence[str]) -> str:

@@ -1,6 +1,7 @@
 """A naive Bayes text classifier over hashed features, trained and applied with Spark ML.
 
 Training is one aggregation, and the model has a fixed size per label however much text it learns from.
+The complement variant (Rennie et al., 2003) is used because it stays accurate when some labels are rare.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ class TextClassifier:
             return cls(features, [], None)
         number = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
         training = examples.where(F.col(label).isNotNull()).select(number.cast("double").alias("label"), "features")
-        return cls(features, labels, NaiveBayes(smoothing=_SMOOTHING).fit(training))
+        return cls(features, labels, NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:

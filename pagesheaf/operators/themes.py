@@ -1,7 +1,7 @@
 """Finding material for the taxonomy: words that mark a category, and themes among unclassified articles."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -11,10 +11,13 @@ from pagesheaf.functions.expressions import constant
 from pagesheaf.functions.text import words
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.taxonomy import Taxonomy
+from pagesheaf.session import concurrently
 from pagesheaf.sources.scratch import checkpoint
 
 VOCABULARY_SIZE = 2**16
 
+_ATTEMPTS = 4
+
 
 def marker_words(articles: DataFrame, taxonomy: Taxonomy, per_category: int = 20, min_articles: int = 3) -> DataFrame:
     """For each category of ``taxonomy``, the words that are not keywords yet and best mark its articles.
@@ -46,7 +49,7 @@ def marker_words(articles: DataFrame, taxonomy: Taxonomy, per_category: int = 20
 
 
 def cluster_themes(articles: DataFrame, n_themes: int = 8, n_terms: int = 8, seed: int = 0) -> DataFrame:
-    """Group ``(url, content)`` rows by k-means on their TF-IDF vectors.
+    """Group ``(url, content)`` rows by spherical k-means on their TF-IDF vectors.
 
     Each article gets its ``theme_no`` (1 is the largest theme), the theme's ``n_articles`` and the ``terms``
     that set the theme apart. Articles that share no telling word with any other have no theme.
@@ -55,7 +58,7 @@ def cluster_themes(articles: DataFrame, n_themes: int = 8, n_terms: int = 8, see
     vectors, vocabulary = _tf_idf(texts)
     themes, assigned = {}, vectors.withColumn("prediction", F.lit(0))
     if vocabulary:
-        model = KMeans(k=n_themes, seed=seed, maxIter=15).fit(vectors.where("telling"))
+        model = _best_clustering(vectors.where("telling"), n_themes, seed)
         sizes, centres = np.array(model.summary.clusterSizes), np.array(model.clusterCenters())
         sizes = sizes[: len(centres)]
         contrasts = centres - np.average(centres, axis=0, weights=sizes)
@@ -68,6 +71,15 @@ def cluster_themes(articles: DataFrame, n_themes: int = 8, n_terms: int = 8, see
     return assigned.select("url", theme.alias("theme")).select("url", "theme.*")
 
 
+def _best_clustering(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
+    """k-means can settle on a poor split, so it is started several times and the tightest result is kept."""
+
+    def fit(attempt: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + attempt, maxIter=10, distanceMeasure="cosine").fit(vectors)
+
+    return min(concurrently(vectors.sparkSession, fit, range(_ATTEMPTS)), key=lambda model: model.summary.trainingCost)
+
+
 def _tf_idf(texts: DataFrame) -> tuple[DataFrame, list[str]]:
     """Unit vectors over the commonest words that are in at least two texts and in at most half of them."""
     n_texts = texts.count()

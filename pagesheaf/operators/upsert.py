@@ -7,6 +7,7 @@ back. So a row survives exactly if no later write shares a key with it, and no s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.ordering import OrderedGroups
 from pagesheaf.operators.skew import last_per_key
 from pagesheaf.sources.schemas import ARTICLE_COLUMNS, Keys
@@ -26,10 +27,10 @@ def surviving_writes(writes: DataFrame, keys: Keys, order: Column | str) -> Data
 def displaced_keys(stored: DataFrame, writes: DataFrame, keys: Keys) -> DataFrame:
     """Primary keys that cover every stored row sharing one of ``keys`` with a write. Reads key columns only."""
     primary, *others = keys
-    displaced = writes.select(*primary).distinct()
+    displaced = writes.select(*map(quoted, primary)).distinct()
     for key in others:
-        clashing = stored.join(writes.select(*key).distinct(), list(key), "left_semi")
-        displaced = displaced.unionByName(clashing.select(*primary))
+        clashing = stored.join(writes.select(*map(quoted, key)).distinct(), list(key), "left_semi")
+        displaced = displaced.union(clashing.select(*map(quoted, primary)))
     return displaced
 
 

@@ -16,6 +16,7 @@ from pagesheaf.operators.stores import STORE, flag_new_articles, flag_new_copies
 from pagesheaf.plans import settings
 from pagesheaf.sources.database import Database
 from pagesheaf.sources.schemas import (
+    ARTICLE_COLUMNS,
     ARTICLE_KEYS,
     ARTICLES,
     FETCHES,
@@ -103,7 +104,7 @@ def daily_update_and_split(
     stores = Database(spark, f"{database.root}/stores")
     with stores.transaction():
         stores.clear(ARTICLES)
-        split_tables(stores, [SourceTable(ARTICLES, database.read(ARTICLES), ARTICLE_KEYS)])
+        split_tables(stores, [SourceTable(ARTICLES, database.read(ARTICLES).select(*ARTICLE_COLUMNS), ARTICLE_KEYS)])
     stored = stores.read(ARTICLES).withColumn("length", content_length(F.col("content"))).drop("content")
     return flag_new_articles(stored, tables.read(ARTICLES)).groupBy(STORE).agg(
         F.count("*").alias("n_articles"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pagesheaf.defaults import UNCATEGORIZED
 from pagesheaf.functions.text import content_length
-from pagesheaf.jobs.split import SourceTable, export_sqlite, source_tables, split_source, split_tables
+from pagesheaf.jobs.exchange import export_stores
+from pagesheaf.jobs.split import SourceTable, source_tables, split_source, split_tables
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.stores import STORE, flag_copies, route, row_categories
@@ -138,7 +139,7 @@ def split_spot_check(spark: SparkSession, data_dir: str, sample_size: int = 5) -
 def export_category_databases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the articles as one SQLite file per category, and sum up each store from its file."""
     articles = _known_table(InputTables(spark, data_dir), ARTICLES).routed()
-    files = SqliteFiles(spark, export_sqlite(spark, {ARTICLES: articles}, output_dir or new_folder(spark, "sqlite")))
+    files = SqliteFiles(spark, export_stores(spark, {ARTICLES: articles}, output_dir or new_folder(spark, "sqlite")))
     exported = files.read(ARTICLES, STORE) if files.names() else articles.rows.limit(0)
     return exported.groupBy(STORE).agg(
         F.count("*").alias("n_rows"),

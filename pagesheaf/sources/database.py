@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.skew import fits_broadcast
 from pagesheaf.session import concurrently
 from pagesheaf.sources.files import SharedPath
@@ -56,7 +57,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Merge:
-    """Remove the stored rows that equal a row of ``without`` in all its columns, then add ``rows``."""
+    """Remove the stored rows that equal a row of ``without`` in its columns, null equalling null, then add ``rows``."""
 
     rows: DataFrame
     without: DataFrame
@@ -210,14 +211,14 @@ class Database:
 
         carried = self._scan(table, rewritten)
         if without is not None:
-            carried = carried.join(without, without.columns, "left_anti")
+            carried = _join_on_all(carried, without, "left_anti")
         part = self._write_part(name, carried.union(change.rows.to(schema)), table.store_column)
         return _Table(table.schema, table.store_column, [*kept, part])
 
     def _take_out_files(self, table: _Table, parts: list[_Part], without: DataFrame) -> tuple[list[_Part], list[str]]:
         """Separate the files that hold a row of ``without`` from the rest, reading key columns only."""
         stored = self._scan(table, [path for part in parts for path in part.paths])
-        hits = stored.withColumn("_file", F.input_file_name()).join(without, without.columns, "left_semi")
+        hits = _join_on_all(stored.withColumn("_file", F.input_file_name()), without, "left_semi")
         touched = {self._listed_path(row["_file"]) for row in hits.select("_file").distinct().collect()}
         if not touched:
             return parts, []
@@ -286,6 +287,12 @@ def _widened(stored: StructType, incoming: StructType) -> StructType:
     return StructType([*stored, *(field for field in incoming if field.name not in stored.names)]).toNullable()
 
 
+def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = keys.toDF(*(f"_key{index}" for index in range(len(keys.columns))))
+    equal = [F.col(quoted(name)).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, renamed.columns)]
+    return rows.join(renamed, equal, how)
+
+
 def _table_folder(name: str) -> str:
     return quote(name, safe="").replace(".", "%2E")
 

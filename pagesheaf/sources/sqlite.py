@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.skew import join_small
 from pagesheaf.sources import sqlite_tasks
 from pagesheaf.sources.files import SharedPath
@@ -138,7 +139,7 @@ def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_
 
 def _sqlite_value(field: T.StructField) -> tuple[str, Column]:
     """A column's declared SQLite type and its value in a form that SQLite can hold."""
-    value, kind = F.col("`{}`".format(field.name.replace("`", "``"))), field.dataType
+    value, kind = F.col(quoted(field.name)), field.dataType
     if isinstance(kind, (T.IntegralType, T.BooleanType)):
         return "INTEGER", value.cast("bigint")
     if isinstance(kind, (T.FloatType, T.DoubleType)):

@@ -44,7 +44,7 @@ def store_of(file: str) -> str:
 def describe_files(folder: str, bytes_per_task: int, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each table of each file: its columns, its keys and the row id ranges to read it in."""
     for file in _items(tasks):
-        with closing(_open(folder, file)) as db:
+        with closing(open_file(folder, file)) as db:
             (size,) = db.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size").fetchone()
             listed = "SELECT name, wr FROM pragma_table_list WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
             for name, without_row_ids in db.execute(listed).fetchall():
@@ -68,7 +68,7 @@ def read_pieces(
     for piece in _items(tasks):
         selected = ", ".join(_selected(name, kind) if name in piece["has"] else "NULL" for name, kind in columns.items())
         condition = "_rowid_ BETWEEN {} AND {}".format(*piece["ids"]) if piece["ids"] else "true"
-        with closing(_open(folder, piece["file"])) as db:
+        with closing(open_file(folder, piece["file"])) as db:
             cursor = db.execute(f"SELECT ?, {selected} FROM {_quoted(table)} WHERE {condition}", (store_of(piece["file"]),))
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 yield pa.record_batch([pa.array(values).cast(kind) for values, kind in zip(zip(*rows), types)], names)
@@ -114,7 +114,7 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 
 
-def _open(folder: str, file: str) -> sqlite3.Connection:
+def open_file(folder: str, file: str) -> sqlite3.Connection:
     """Open a file without changing it: in place if it is on a mounted file system, else from memory."""
     file_system, path = _locate(folder)
     path = f"{path}/{file}"

@@ -1,7 +1,10 @@
 """Reading input tables from a folder of Parquet data or from a crawl database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pagesheaf.operators.ordering import with_position
 from pagesheaf.sources.database import COMMITS_FOLDER, Database, Replace
 from pagesheaf.sources.files import SharedPath
 from pagesheaf.sources.schemas import SCHEMAS, STORE_COLUMNS
@@ -31,7 +34,7 @@ class InputTables:
     def read(self, name: str) -> DataFrame:
         """One of the known tables, with its declared schema."""
         if self._in_database(name):
-            return self._database.read(name)
+            return self._database.read(name).to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
 
     def read_spread(self, name: str) -> DataFrame:
@@ -73,6 +76,13 @@ class InputTables:
         return f"{self._folder}/{name}{_SUFFIX}"
 
 
+def read_start_list(spark: SparkSession, path: str) -> DataFrame:
+    """A start list from text files with one URL per line, in file and line order. Blank lines are skipped."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("value").alias("url"), place.alias("place"))
+    return with_position(lines.where(F.trim("url") != ""), ["place"], "list_pos").select("list_pos", "url")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if it is too small to occupy them. A large scan is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagesheaf.functions import responses, urls
 from pagesheaf.functions.timestamps import hour_start
 from pagesheaf.jobs.curate import Curation, discover_links
+from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.sources.database import Append, Database, Merge
@@ -23,6 +24,8 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
     """
     with database.transaction():
         began_at = database.notes.setdefault("curation.first_version", database.version)
+    if curation.mirror:
+        mirror_new_articles(database)
     fetches = landing.read(database.spark, FETCHES)
     return landing.start(fetches, database, "curation", lambda batch: curation.run(database, spread(batch), began_at))
 
