@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagesheaf import defaults
 from pagesheaf.jobs import exchange, split
-from pagesheaf.jobs.crawl import Archive, Crawl
+from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.curate import Curation
-from pagesheaf.jobs.fetch import LiveWeb
+from pagesheaf.jobs.page_sources import Archive, LiveWeb
 from pagesheaf.plans import (
     classification,
     crawling,
@@ -70,7 +70,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
         start_urls = read_start_list(spark, args.start_list)
     else:
         start_urls = tables.read(schemas.START_URLS) if schemas.START_URLS in tables else None
-    source = _live_web(database, args) if args.live else Archive(tables.read_spread(schemas.FETCHES))
+    source = _live_web(database, args) if args.live else Archive(tables.read(schemas.FETCHES))
     crawl = Crawl(
         settings.quality_gate(tables), settings.taxonomy(tables), args.max_depth, args.max_articles, mirror=args.mirror
     )

@@ -49,10 +49,14 @@ def content_length(content: Column) -> Column:
     return F.coalesce(F.length(content), F.lit(0))
 
 
-def words(content: Column) -> Column:
-    """The words of normalised content in order, without sentence marks; none for null."""
-    bare = F.regexp_replace(F.coalesce(content, F.lit("")), f"[{_SENTENCE_MARKS}]", "")
-    return F.array_remove(F.split(bare, " "), "")
+def tokens(content: Column) -> Column:
+    """Normalised content without its sentence marks, cut at every space; some pieces may be empty."""
+    return F.split(F.regexp_replace(F.coalesce(content, F.lit("")), f"[{_SENTENCE_MARKS}]", ""), " ")
+
+
+def distinct_words(content: Column) -> Column:
+    """The non-empty :func:`tokens` of normalised content, each once."""
+    return F.array_except(tokens(content), F.array(F.lit("")))
 
 
 def contains_whole_word(text: Column, phrase: Column) -> Column:

@@ -1,7 +1,5 @@
 """Writing to the main articles table and keeping it in line with today's rules."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, writes_as_articles
-from pagesheaf.sources.database import Append, Change, Database, Merge, Replace
+from pagesheaf.sources.database import Append, Changes, Database, Merge, Replace
 from pagesheaf.sources.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, QUARANTINE, WRITE_LEDGER
 from pagesheaf.sources.scratch import checkpoint, staged
 from pagesheaf.sources.tables import spread
@@ -21,8 +19,8 @@ from pagesheaf.sources.tables import spread
 QUARANTINE_FLAGS = ("bad_language", "bad_source", "too_short", "bad_hash")
 
 
-def store_accepted(database: Database, articles: DataFrame, along_with: Mapping[str, Change], mirror: bool) -> None:
-    """Commit articles that passed the gate together with other changes, and to their category stores if asked.
+def store_accepted(database: Database, articles: DataFrame, along_with: Changes, mirror: bool) -> None:
+    """Commit articles that passed the gate along with other changes; with ``mirror`` to their stores as well.
 
     The gate lets no stored hash through, so these articles can displace others by URL only.
     """
@@ -67,7 +65,10 @@ def _newest_write(writes: DataFrame, key: str) -> DataFrame:
 
 
 def reclassify(database: Database, taxonomy: Taxonomy) -> DataFrame:
-    """Classify all articles again and rebuild the stores. Returns ``(url, old_category, new_category)`` of the changed."""
+    """Classify all articles again and rebuild the stores.
+
+    Returns ``(url, old_category, new_category)`` of the articles that changed category.
+    """
     stored = database.read(ARTICLES)
     with staged(taxonomy.classify(spread(stored).withColumn("old_category", F.col("category")))) as classified:
         mirrored = with_home_store(classified.select(*ARTICLE_COLUMNS))
@@ -87,7 +88,8 @@ def revalidate(database: Database, gate: QualityGate) -> None:
         content_length(content) < gate.min_length,
         ~F.col("hash").eqNullSafe(content_hash(content)),
     )
-    flagged = gate.whitelist.with_gates(examined, urls.host(F.col("url"))).withColumns(dict(zip(QUARANTINE_FLAGS, flags)))
+    examined = gate.whitelist.with_gates(examined, urls.host(F.col("url")))
+    flagged = examined.withColumns(dict(zip(QUARANTINE_FLAGS, flags)))
     with staged(flagged.select(*stored.columns, *QUARANTINE_FLAGS)) as checked:
         fails = F.greatest(*QUARANTINE_FLAGS)
         kept = checked.where(~fails).select(stored.columns)

@@ -6,11 +6,8 @@ depth 3 needs four waves, however many pages there are. Each wave is one commit.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,39 +16,29 @@ from pagesheaf import defaults
 from pagesheaf.functions.timestamps import utc_now
 from pagesheaf.jobs.articles import store_accepted
 from pagesheaf.jobs.mirror import mirror_new_articles
-from pagesheaf.jobs.queue import add_start_urls, new_entries
+from pagesheaf.jobs.page_sources import PageSource
+from pagesheaf.jobs.queue import add_start_urls, new_entries, urls_not_in
 from pagesheaf.operators import frontier, quality
 from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
+from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.schemas import ARTICLES, QUEUE, VISIT_LOG, VISITED
-from pagesheaf.sources.scratch import bucketed, checkpoint
+from pagesheaf.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-Transform = Callable[[DataFrame], DataFrame]
-
-_RUN_NOTE = "unfinished_crawl"
-
-
-class PageSource(Protocol):
-    """Where a crawl gets its pages."""
-
-    def open(self, prepare: Transform) -> AbstractContextManager[Transform]:
-        """A function from queue rows to pages that include theirs. ``prepare`` turns fetches into pages."""
+_PROGRESS_NOTE = "unfinished_crawl"
 
 
 @dataclass(frozen=True)
-class Archive:
-    """Pages from a fetch log. It is parsed once and bucketed by URL, so waves only look pages up."""
-
-    fetches: DataFrame
+class _Progress:
+    """How far a run has got. ``run`` is the number of the commit that opened it."""
 
-    @contextmanager
-    def open(self, prepare: Transform) -> Iterator[Transform]:
-        with bucketed(prepare(self.fetches), "url") as pages:
-            yield lambda _queue: pages
+    run: int
+    waves: int = 0
+    stored: int = 0
 
 
 @dataclass(frozen=True)
@@ -60,6 +47,7 @@ class Crawl:
 
     Without a ``taxonomy`` it is a trial: visits are logged, but no articles are stored.
     ``max_articles`` and ``max_waves`` end a run early and leave the rest of the queue to the next run.
+    Articles are stamped with ``run_time``, by default the time at which they are stored.
     """
 
     gate: QualityGate
@@ -79,72 +67,76 @@ class Crawl:
             database.create(QUEUE, VISITED, ARTICLES, VISIT_LOG)
             if start_urls is not None:
                 add_start_urls(database, start_urls)
-            # A run is known by the commit that opens it.
-            progress = database.notes.setdefault(_RUN_NOTE, {"run": database.version + 1, "waves": 0, "stored": 0})
+            progress = _Progress(**database.notes.setdefault(_PROGRESS_NOTE, {"run": database.version + 1}))
         if self.mirror:
             mirror_new_articles(database)
 
-        if self._goes_on(database, progress):
-            with source.open(self._prepare) as find_pages:
-                while self._goes_on(database, progress):
-                    queue = database.read(QUEUE)
-                    taken = frontier.unknown_urls(queue, database.read_matching(VISITED, queue.select("url")))
-                    pages = find_pages(taken)
-                    with database.transaction():
-                        self._wave(database, taken, pages, progress)
+        at_start = database.as_of(progress.run)
+        with source.open(self._prepare) as find_pages:
+            while self._may_go_on(progress) and not database.read(QUEUE).isEmpty():
+                taken = urls_not_in(database, first_per_key(database.read(QUEUE), ["url"], "id"), VISITED)
+                pages = find_pages(taken)
+                visits = _judge(taken, pages, at_start, database.read(VISIT_LOG).where(F.col("run") == progress.run))
+                progress = self._commit_wave(database, visits, pages, progress)
+                log.info("%d articles stored after wave %d", progress.stored, progress.waves)
 
         with database.transaction():
-            del database.notes[_RUN_NOTE]
-        log.info("Stored %d articles in %d waves", progress["stored"], progress["waves"])
-        return progress["stored"]
+            del database.notes[_PROGRESS_NOTE]
+        log.info("The crawl stored %d articles", progress.stored)
+        return progress.stored
 
-    def _goes_on(self, database: Database, progress: dict) -> bool:
-        limits = ((self.max_articles, progress["stored"]), (self.max_waves, progress["waves"]))
-        return all(limit is None or used < limit for limit, used in limits) and not database.read(QUEUE).isEmpty()
+    def _may_go_on(self, progress: _Progress) -> bool:
+        limits = ((self.max_articles, progress.stored), (self.max_waves, progress.waves))
+        return all(limit is None or used < limit for limit, used in limits)
 
     def _prepare(self, fetches: DataFrame) -> DataFrame:
         stores = self.taxonomy is not None
         pages = self.gate.checked_pages(fetches, title=stores, links=True)
         return pages.select("url", *CHECK_COLUMNS, "links", *(("title", "content") if stores else ()))
 
-    def _wave(self, database: Database, taken: DataFrame, pages: DataFrame, progress: dict) -> None:
-        queue = database.read(QUEUE)
-        checked = checkpoint(taken.join(pages.select("url", *CHECK_COLUMNS), "url", "left"))
-        judged = quality.judge(checked, "id", _stored_hashes(database, progress["run"], checked.select("hash")))
-        visits = checkpoint(judged.select(*frontier.QUEUE_COLUMNS, "hash", "reason"))
-
+    def _commit_wave(self, database: Database, visits: DataFrame, pages: DataFrame, before: _Progress) -> _Progress:
+        """Save the visits up to the one that reaches the cap, their articles and the queue that is left."""
+        queue = database.read(QUEUE).select(*frontier.QUEUE_COLUMNS)
         n_accepted, waiting = quality.accepted(visits).count(), queue.limit(0)
-        if self.max_articles is not None and n_accepted >= self.max_articles - progress["stored"]:
-            n_accepted = self.max_articles - progress["stored"]
+        if self.max_articles is not None and before.stored + n_accepted >= self.max_articles:
+            n_accepted = self.max_articles - before.stored
             reached = F.col("id") <= _nth_id(quality.accepted(visits), n_accepted)
             visits, waiting = visits.where(reached), queue.where(~reached)
 
         accepted = pages.drop("hash").join(quality.accepted(visits), "url")
         changes = {
-            QUEUE: Replace(waiting.unionByName(self._follow_links(database, accepted))),
+            QUEUE: lambda: Replace(waiting.unionByName(self._follow_links(database, accepted))),
             VISITED: Append(visits.select("url")),
-            VISIT_LOG: Append(visits.withColumn("run", F.lit(progress["run"]))),
+            VISIT_LOG: Append(visits.withColumn("run", F.lit(before.run))),
         }
-        if self.taxonomy is None:
-            database.write(changes)
-        else:
-            articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
-            store_accepted(database, articles, changes, self.mirror)
-        progress.update(waves=progress["waves"] + 1, stored=progress["stored"] + n_accepted)
-        log.info("Wave %d accepted %d pages", progress["waves"], n_accepted)
+        after = _Progress(before.run, before.waves + 1, before.stored + n_accepted)
+        with database.transaction():
+            if self.taxonomy is None:
+                database.write(changes)
+            else:
+                articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
+                store_accepted(database, articles, changes, self.mirror)
+            database.notes[_PROGRESS_NOTE] = asdict(after)
+        return after
 
     def _follow_links(self, database: Database, accepted: DataFrame) -> DataFrame:
+        """Queue rows for the links of ``accepted`` pages that are followable and neither queued nor visited."""
         parents = accepted.where(F.col("depth") < self.max_depth).withColumnRenamed("id", "parent_id")
         offers = frontier.first_offers(parents, "parent_id", self.gate.whitelist, "depth", "start_url")
-        fresh = frontier.unknown_urls(offers, database.read(QUEUE), database.read(VISITED))
-        return new_entries(database, fresh.withColumn("depth", F.col("depth") + 1), ["parent_id", "link_pos"])[0]
+        fresh = urls_not_in(database, offers, QUEUE, VISITED).withColumn("depth", F.col("depth") + 1)
+        return new_entries(database, fresh, ["parent_id", "link_pos"])[0]
 
 
-def _stored_hashes(database: Database, run: int, wanted: DataFrame) -> DataFrame:
-    """Hashes stored when the run began or accepted since. Replacing an article does not free its hash mid-run."""
-    before = database.as_of(run).read_matching(ARTICLES, wanted)
-    since = quality.accepted(database.read(VISIT_LOG)).where(F.col("run") == run)
-    return before.select("hash").union(since.select("hash"))
+def _judge(taken: DataFrame, pages: DataFrame, at_start: Database, earlier_visits: DataFrame) -> DataFrame:
+    """The queue rows ``taken`` with their ``hash`` and ``reason``.
+
+    Hashes count as stored if they were when the run began or were accepted since. So replacing an article
+    does not free its old hash in mid-run.
+    """
+    checked = checkpoint(taken.join(pages.select("url", *CHECK_COLUMNS), "url", "left"))
+    stored = at_start.read_matching(ARTICLES, checked.select("hash")).select("hash")
+    judged = quality.judge(checked, "id", stored.union(quality.accepted(earlier_visits).select("hash")))
+    return checkpoint(judged.select(*frontier.QUEUE_COLUMNS, "hash", "reason"))
 
 
 def _nth_id(visits: DataFrame, n: int) -> int:

@@ -11,6 +11,7 @@ from pagesheaf import defaults
 from pagesheaf.functions.text import content_hash, lower_case, normalize
 from pagesheaf.functions.timestamps import utc_now
 from pagesheaf.jobs.articles import store_accepted
+from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators import frontier, quality
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
@@ -47,12 +48,9 @@ class Curation:
             taken = verdicts.where(F.col("reason") != quality.VISITED_BEFORE)
             rejected = taken.where(F.col("reason") != quality.ACCEPTED).select("url", "fetch_id", "reason")
             accepted = pages.join(quality.accepted(verdicts).select("url"), "url", "left_semi")
-            store_accepted(
-                database,
-                quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now()),
-                {VISITED: Append(taken.select("url")), REJECTED: Append(rejected)},
-                self.mirror,
-            )
+            articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
+            logged = {VISITED: Append(taken.select("url")), REJECTED: Append(rejected)}
+            store_accepted(database, articles, logged, self.mirror)
         return verdicts
 
 
@@ -67,19 +65,18 @@ def discover_links(database: Database, fetches: DataFrame, gate: QualityGate) ->
         stored = (database.read_matching(name, pages.select("hash")) for name in (ARTICLES, ACCEPTED_HASHES))
         verdicts = _judge_unvisited(database, pages, *stored)
         accepted = quality.accepted(verdicts)
-        parents = pages.join(accepted.select("url"), "url", "left_semi").withColumnRenamed("fetch_id", "parent_fetch_id")
+        parents = pages.join(accepted, "url", "left_semi").withColumnRenamed("fetch_id", "parent_fetch_id")
         offers = frontier.first_offers(parents, "parent_fetch_id", gate.whitelist)
         offers = offers.join(pages.select("url", "fetch_id"), "url", "left")
-        offers = offers.where("fetch_id IS NULL OR fetch_id > parent_fetch_id")
-        offers = checkpoint(offers.select("url", "parent_url", "parent_fetch_id", "link_pos"))
-    known = (database.read_matching(name, offers.select("url")) for name in (VISITED, QUEUE, DISCOVERED))
-    database.write(
-        {
-            DISCOVERED: Append(frontier.unknown_urls(offers, *known)),
-            VISITED: Append(verdicts.where(F.col("reason") != quality.VISITED_BEFORE).select("url")),
-            ACCEPTED_HASHES: Append(accepted.select("hash")),
-        }
-    )
+        unfetched = offers.where("fetch_id IS NULL OR fetch_id > parent_fetch_id")
+        new = urls_not_in(database, unfetched, VISITED, QUEUE, DISCOVERED)
+        database.write(
+            {
+                DISCOVERED: Append(new.select("url", "parent_url", "parent_fetch_id", "link_pos")),
+                VISITED: Append(verdicts.where(F.col("reason") != quality.VISITED_BEFORE).select("url")),
+                ACCEPTED_HASHES: Append(accepted.select("hash")),
+            }
+        )
 
 
 def curate_documents(

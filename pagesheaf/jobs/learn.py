@@ -28,13 +28,16 @@ def learn_and_predict(
     """
     spark = rows.sparkSession
     model_dir = model_dir or new_folder(spark, "classifier")
-    facts = {"held_out": F.substring("hash", 1, 1).isin(*HELD_OUT_PREFIXES), "content_length": content_length(F.col("content"))}
+    facts = {
+        "held_out": F.substring("hash", 1, 1).isin(*HELD_OUT_PREFIXES),
+        "content_length": content_length(F.col("content")),
+    }
     examples = checkpoint(features.add_to(rows.withColumns(facts)))
 
     TextClassifier.train(examples.where(~F.col("held_out")), label, features).save(spark, model_dir)
     predictions = checkpoint(TextClassifier.load(spark, model_dir).predict(examples))
 
-    tested = predictions.where(F.col("held_out") & F.col(label).isNotNull() & (F.col("content_length") >= min_test_length))
+    tested = predictions.dropna(subset=label).where(F.col("held_out") & (F.col("content_length") >= min_test_length))
     correct = F.col("predicted").eqNullSafe(F.col(label)).cast("int")
     evaluation = tested.agg(F.count("*").alias("n_test"), F.avg(correct).alias("accuracy")).first().asDict()
     (SharedPath(spark, model_dir) / EVALUATION_FILE).publish_text(json.dumps(evaluation))

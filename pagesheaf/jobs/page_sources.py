@@ -1,26 +1,75 @@
-"""Fetching queued URLs from the web into the fetch log, on its own or as the page source of a crawl."""
+"""Where a crawl gets its pages: from an archived fetch log, or live from the web."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import responses, urls
-from pagesheaf.jobs.crawl import Transform
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.ordering import OrderedGroups, with_position
-from pagesheaf.operators.skew import last_per_key
+from pagesheaf.operators.skew import fits_broadcast, last_per_key
 from pagesheaf.sources.database import Append, Database
 from pagesheaf.sources.schemas import FETCHES, QUEUE, VISITED
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.sources.scratch import bucketed, checkpoint
+from pagesheaf.sources.tables import spread
 from pagesheaf.sources.web import WebClient
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class PageSource(Protocol):
+    """What a crawl needs of a source of pages."""
+
+    def open(self, prepare: Transform) -> AbstractContextManager[Transform]:
+        """A function from queue rows to pages that include theirs. ``prepare`` turns fetches into pages."""
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Pages from ``fetches``, a scan of a fetch log.
+
+    Parsing a page costs some thirty times as much as scanning it. So while a wave's URLs fit a broadcast, the
+    log is scanned for them and only they are parsed. For larger waves, and for logs of at most
+    ``small_log_rows``, the whole log is parsed once and bucketed by URL, and waves only look pages up.
+    """
+
+    fetches: DataFrame
+    small_log_rows: int = 100_000
+
+    @contextmanager
+    def open(self, prepare: Transform) -> Iterator[Transform]:
+        """Serve a crawl; what is parsed for it lasts until the block ends."""
+        all_pages = None
+
+        def pages(queue: DataFrame) -> DataFrame:
+            nonlocal all_pages
+            if all_pages is None:
+                wanted = queue.select("url")
+                if self._is_large and fits_broadcast(wanted):
+                    return checkpoint(prepare(self._spread.join(F.broadcast(wanted), "url", "left_semi")))
+                all_pages = cleanup.enter_context(bucketed(prepare(self._spread), "url"))
+            return all_pages
+
+        with ExitStack() as cleanup:
+            yield pages
+
+    @cached_property
+    def _is_large(self) -> bool:
+        return self.fetches.count() > self.small_log_rows
+
+    @cached_property
+    def _spread(self) -> DataFrame:
+        return spread(self.fetches)
+
 
 @dataclass(frozen=True)
 class LiveWeb:
-    """Fetches into the log of ``database``.
+    """Pages fetched over HTTP into the log of ``database``.
 
     Politeness makes each site sequential. So that no task is tied to a large site for days, the work goes
     in passes of ``urls_per_site`` URLs per site until every URL has had its turn.

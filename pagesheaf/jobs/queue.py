@@ -15,6 +15,13 @@ from pagesheaf.sources.scratch import checkpoint
 _LAST_ID_NOTE = "last_queue_id"
 
 
+def urls_not_in(database: Database, rows: DataFrame, *names: str) -> DataFrame:
+    """The rows whose ``url`` is in none of the named tables. A few rows do not make a large table shuffle."""
+    if any(map(database.is_large, names)):
+        rows = checkpoint(rows)
+    return frontier.unknown_urls(rows, *(database.read_matching(name, rows.select("url")) for name in names))
+
+
 def new_entries(database: Database, candidates: DataFrame, order: Sequence[str]) -> tuple[DataFrame, range]:
     """Queue rows for ``candidates`` and their ids. Ids are never used twice, even after the queue ran empty.
 
@@ -30,8 +37,7 @@ def new_entries(database: Database, candidates: DataFrame, order: Sequence[str])
 
 def add_start_urls(database: Database, start_urls: DataFrame) -> range:
     """Append the start URLs that are neither queued nor visited, in list order and at depth 0; returns their ids."""
-    known = (database.read_matching(name, start_urls.select("url")) for name in (QUEUE, VISITED))
-    candidates = frontier.unknown_urls(frontier.start_candidates(start_urls), *known)
+    candidates = urls_not_in(database, frontier.start_candidates(start_urls), QUEUE, VISITED)
     with database.transaction():
         entries, ids = new_entries(database, candidates, ["list_pos"])
         if ids:
@@ -56,7 +62,7 @@ def take_batch(database: Database, size: int) -> DataFrame:
 
 def mark_visited(database: Database, rows: DataFrame) -> None:
     """Add the URLs of ``rows`` to the visited list, leaving those that are there alone."""
-    database.write({VISITED: Append(frontier.unknown_urls(rows.select("url").distinct(), database.read(VISITED)))})
+    database.write({VISITED: Append(urls_not_in(database, rows.select("url").distinct(), VISITED))})
 
 
 def requeue_lost(database: Database, fetches: DataFrame) -> DataFrame:

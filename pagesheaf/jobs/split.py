@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pagesheaf.session import concurrently
 from pagesheaf.sources.database import Change, Database, Merge, Replace
 from pagesheaf.sources.files import SharedPath
 from pagesheaf.sources.schemas import ARTICLES, KEYS, MIRROR, Keys
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.sources.scratch import checkpoint, staged
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable
 from pagesheaf.sources.tables import InputTables
 
@@ -48,7 +49,9 @@ class SourceTable:
         """``(category, table_name, store_name, n_sent)``, from the category column alone."""
         names = self.rows.select(F.explode(row_categories(self.rows, self.category_column)).alias("category"))
         return names.groupBy("category").agg(
-            F.lit(self.name).alias("table_name"), store_name(F.col("category")).alias(STORE), F.count("*").alias("n_sent")
+            F.lit(self.name).alias("table_name"),
+            store_name(F.col("category")).alias(STORE),
+            F.count("*").alias("n_sent"),
         )
 
 
@@ -65,13 +68,12 @@ def source_tables(spark: SparkSession, source: str, names: Sequence[str] | None
     """The tables of a SQLite file, a crawl database or a folder of Parquet tables; all of them by default."""
     if SharedPath(spark, source).is_file():
         file = SqliteFiles(spark, source)
-        return [SourceTable(name, file.read(name), file.keys(name)) for name in (file.names() if names is None else names)]
+        names = file.names() if names is None else names
+        return [SourceTable(name, file.read(name), file.keys(name)) for name in names]
     folder = InputTables(spark, source)
-    return concurrently(
-        spark,
-        lambda name: SourceTable(name, folder.discover(name), KEYS.get(name, ())),
-        folder.names() if names is None else names,
-    )
+    names = folder.names() if names is None else names
+    opened = concurrently(spark, (partial(folder.discover, name) for name in names))
+    return [SourceTable(name, rows, KEYS.get(name, ())) for name, rows in zip(names, opened)]
 
 
 def split_source(
@@ -89,12 +91,15 @@ def split_source(
     tables = source_tables(spark, source, names)
     chosen = [table for table in tables if include_uncategorized or table.category_column]
     skipped = [table.name for table in tables if not (include_uncategorized or table.category_column)]
-    if chosen:
-        stores = Database(spark, output)
-        split_tables(stores, chosen)
-        report = checkpoint(_report(stores, chosen))
-    else:
-        report = spark.createDataFrame([], _REPORT_SCHEMA).limit(0)
+    report = spark.createDataFrame([], _REPORT_SCHEMA).limit(0)
+    with ExitStack() as cleanup:
+        if SharedPath(spark, source).is_file():
+            # Read SQLite only once. As Parquet its size is known too, so it cannot be broadcast by mistake.
+            chosen = [replace(table, rows=cleanup.enter_context(staged(table.rows))) for table in chosen]
+        if chosen:
+            stores = Database(spark, output)
+            split_tables(stores, chosen)
+            report = checkpoint(_report(stores, chosen))
     result = SplitResult(report, skipped, report.select(STORE).distinct().count())
     log.info("Split %d tables into %d stores; without a category column: %s", len(chosen), result.n_stores, skipped)
     return result

@@ -1,40 +1,44 @@
 """Iterative jobs on link graphs. Each step is saved to shared storage, which keeps plans short and restartable."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesheaf.operators.skew import join_small, salted_join
+from pagesheaf.operators.skew import join_small, narrowed, salted_join
 from pagesheaf.sources.scratch import bucketed, checkpoint, staged
 
 EDGES_PER_SLICE = 100_000
+MANY_REACHED = 5_000_000
 
 _LEVELS_PER_MERGE = 16
 _STEPS_PER_CHECKPOINT = 7
 _RESTART = "\x00restart"
 
 
-def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def shortest_depths(starts: DataFrame, edges: DataFrame, many_reached: int = MANY_REACHED) -> DataFrame:
     """``(url, depth, via_url)`` for all that ``edges`` (``src``, ``dst``) lead to from ``starts`` (``url``).
 
     ``via_url`` is the smallest predecessor on a shortest path. The search goes level by level until none
-    is left; the edges are bucketed once and never shuffled again.
+    is left. The edges are bucketed once and never shuffled again. Once ``many_reached`` URLs are known,
+    they too are only scanned for the small levels that make up a graph's long tail.
     """
     no_url = F.lit(None).cast("string")
     level = checkpoint(starts.select("url").distinct().withColumns({"depth": F.lit(0), "via_url": no_url}))
-    levels, depth = [level], 0
+    reached, n_reached, depth = level, 0, 0
     with bucketed(edges.select("src", "dst"), "src") as links:
-        while not level.isEmpty():
-            if len(levels) == _LEVELS_PER_MERGE:
-                levels = [checkpoint(reduce(DataFrame.union, levels).hint("rebalance"))]
-            depth += 1
-            steps = links.join(level, F.col("src") == F.col("url"), "left_semi").select("dst", F.lit(depth), "src")
-            reached = reduce(DataFrame.union, levels).withColumn("via_url", no_url)
-            best = reached.union(steps).groupBy("url").agg(F.min("depth").alias("depth"), F.min("via_url").alias("via_url"))
+        while n_new := level.count():
+            n_reached, depth = n_reached + n_new, depth + 1
+            if depth % _LEVELS_PER_MERGE == 0:
+                reached = checkpoint(reached.hint("rebalance"))
+            steps = links.join(level, F.col("src") == F.col("url"), "left_semi")
+            steps = steps.select(F.col("dst").alias("url"), F.lit(depth).alias("depth"), F.col("src").alias("via_url"))
+            known = reached.withColumn("via_url", no_url)
+            if n_reached >= many_reached:
+                steps = checkpoint(steps)
+                known = narrowed(known, steps.select("url"))
+            best = steps.union(known).groupBy("url").agg(*(F.min(name).alias(name) for name in ("depth", "via_url")))
             level = checkpoint(best.where(F.col("depth") == depth))
-            levels.append(level)
-    return reduce(DataFrame.union, levels)
+            reached = reached.union(level)
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A table rather than a checkpoint: checkpoints hand on size estimates, which self-joins would square.
         with staged(raised.distinct()) as pairs:
             other_end = F.when(F.col("root") == F.col("_lowest"), F.col("node")).otherwise(F.col("root"))
-            merged = _with_lowest_root(pairs, "node", "root").select(other_end.alias("node"), F.col("_lowest").alias("root"))
+            merged = _with_lowest_root(pairs, "node", "root").select(other_end, "_lowest").toDF("node", "root")
             pairs = checkpoint(merged.distinct())
     return pairs
 
@@ -72,10 +76,10 @@ def personalized_rank(
 ) -> DataFrame:
     """``(node, score)`` after ``iterations`` steps of PageRank that begin and restart at ``base``.
 
-    ``edges`` has ``src``, ``dst`` and ``weight``; ``base`` has ``node`` and a ``share`` that sums to 1.
-    A node without outgoing edges restarts its whole score. Nodes that nothing reaches have no row.
+    ``edges`` has ``src``, ``dst`` and ``weight`` and is read several times; ``base`` has ``node`` and a ``share``
+    that sums to 1. A node without outgoing edges restarts its whole score. Nodes that nothing reaches have no row.
     """
-    transitions = _sliced(checkpoint(_transitions(checkpoint(edges), base, damping)), edges_per_slice)
+    transitions = _sliced(checkpoint(_transitions(edges, base, damping)), edges_per_slice)
     with bucketed(transitions.repartition("slice"), "slice") as steps:
 
         def flow(sources: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.expressions import let
-from pagesheaf.functions.text import words
+from pagesheaf.functions.text import tokens
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.terms import TermTable, attach_by_text, key_texts
 
@@ -44,16 +44,16 @@ class FunctionWords(TermTable):
             return _standing(F.size(F.filter(hits, lambda word: word.isin(lists[lang]))), F.lit(lang))
 
         unknown = _standing(F.lit(0), F.lit(None).cast("string"))
-        listed = sorted({word for _, word in self.inline_entries})
+        listed = sorted({word for _, word in self.inline_entries if word})
         return let(
-            F.filter(words(content), lambda word: word.isin(listed)),
+            F.filter(tokens(content), lambda word: word.isin(listed)),
             lambda hits: F.array_min(F.array(unknown, *(standing(hits, lang) for lang in lists))),
         )
 
     def _rank_by_join(self, rows: DataFrame, content: Column) -> DataFrame:
         keyed, texts = key_texts(rows, F.coalesce(content, F.lit("")))
-        tokens = texts.select("_text_key", F.explode(words(F.col("_text"))).alias("word"))
-        scores = salted_join(tokens, self.table, "word", "_text_key").groupBy("_text_key", "lang").count()
+        words = texts.select("_text_key", F.explode(tokens(F.col("_text"))).alias("word")).where("word != ''")
+        scores = salted_join(words, self.table, "word", "_text_key").groupBy("_text_key", "lang").count()
         leader = F.min(_standing(F.col("count").cast("int"), F.col("lang")))
         return attach_by_text(keyed, scores.groupBy("_text_key").agg(leader.alias("_leader")))
 

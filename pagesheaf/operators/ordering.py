@@ -17,7 +17,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
     return number_and_count(rows, order, name, start)[0]
 
 
-def number_and_count(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> tuple[DataFrame, int]:
+def number_and_count(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> tuple[DataFrame, int]:
     """:func:`with_position` together with the number of rows, which it learns on the way.
 
     The rows are sorted into ranges and checkpointed. A row's number is its place in its range plus the

@@ -1,5 +1,7 @@
 """From the fetch log to pages: state, title, text, content and links."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,27 +22,50 @@ def fetch_state() -> Column:
     )
 
 
-def parse(fetches: DataFrame, *, title: bool = False, text: bool = False, links: bool = False) -> DataFrame:
-    """Replace the ``html`` of every fetch by ``usable``, ``content``, ``hash`` and the optional columns asked for.
+def open_pages(fetches: DataFrame) -> DataFrame:
+    """Add ``usable``, and blank the ``html`` of PDFs and of fetches that are not usable.
 
-    A fetch is not usable if it failed or its title element is empty. Such a fetch, like a PDF, has an
-    empty title and content and no links. This is a projection, so raw HTML never has to be shuffled.
+    A fetch is not usable if it failed or its title element is empty. The ``*_column`` functions apply to
+    the result. Use them before :func:`first_fetches`, so that raw HTML never has to be shuffled.
     """
     state = fetch_state()
-    opened = fetches.withColumns({"usable": state != "failed", "html": F.when(state == "html", F.col("html"))})
-    opened = opened.withColumn("_title", markup.title_source(F.col("html")))
-    opened = opened.withColumn("usable", F.col("usable") & ~F.col("_title").eqNullSafe(""))
-    html = F.coalesce(F.when(F.col("usable"), F.col("html")), F.lit(""))
-
-    columns = {"content": normalize(F.col("_text"))}
-    if title:
-        columns["title"] = strip_space(decode_entities(F.coalesce("_title", F.lit(""))))
-    if text:
-        columns["text"] = collapse_space(F.col("_text"))
-    if links:
-        columns["links"] = urls.distinct_links(F.col("url"), markup.hrefs(html))
-    parsed = opened.withColumn("_text", markup.readable_text(html)).withColumns(columns)
-    return parsed.withColumn("hash", content_hash(F.col("content"))).drop("html", "_title", "_text")
+    pages = fetches.withColumns({"usable": state != "failed", "html": F.when(state == "html", F.col("html"))})
+    pages = pages.withColumn("title_source", markup.title_source(F.col("html")))
+    usable = F.col("usable") & ~F.col("title_source").eqNullSafe("")
+    return pages.withColumns({"usable": usable, "html": F.coalesce(F.when(usable, F.col("html")), F.lit(""))})
+
+
+def parse(fetches: DataFrame) -> DataFrame:
+    """:func:`open_pages` with each page's normalised ``content`` and its ``hash``."""
+    pages = open_pages(fetches).withColumn("content", content_column())
+    return pages.withColumn("hash", content_hash(F.col("content")))
+
+
+# These expressions take hundreds of calls into the JVM to build, and a stream needs them for every batch.
+
+
+@cache
+def title_column() -> Column:
+    """The decoded and trimmed title; empty if the page has none."""
+    return strip_space(decode_entities(F.coalesce("title_source", F.lit(""))))
+
+
+@cache
+def text_column() -> Column:
+    """The readable text with single spaces."""
+    return collapse_space(markup.readable_text(F.col("html")))
+
+
+@cache
+def content_column() -> Column:
+    """The readable text in normal form."""
+    return normalize(markup.readable_text(F.col("html")))
+
+
+@cache
+def links_column() -> Column:
+    """The page's distinct link targets as ``array<struct<dst, link_pos>>``."""
+    return urls.distinct_links(F.col("url"), markup.hrefs(F.col("html")))
 
 
 def first_fetches(fetches: DataFrame) -> DataFrame:
@@ -49,10 +74,10 @@ def first_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def link_edges(pages: DataFrame, *carried: str) -> DataFrame:
-    """One row ``(src, dst, link_pos)`` for each link of pages parsed with ``links=True``."""
+    """One row ``(src, dst, link_pos)`` for each of the ``links`` of ``pages``."""
     return pages.select(F.col("url").alias("src"), F.inline("links"), *carried)
 
 
 def page_edges(fetches: DataFrame) -> DataFrame:
     """The links of every URL's first fetch."""
-    return link_edges(first_fetches(parse(fetches, links=True)))
+    return link_edges(first_fetches(open_pages(fetches).withColumn("links", links_column())))

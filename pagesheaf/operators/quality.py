@@ -10,7 +10,7 @@ from pagesheaf import defaults
 from pagesheaf.functions import urls
 from pagesheaf.functions.timestamps import timestamp_literal
 from pagesheaf.operators.language import FunctionWords, passes_language
-from pagesheaf.operators.pages import first_fetches, parse
+from pagesheaf.operators.pages import first_fetches, links_column, parse, title_column
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
@@ -44,20 +44,23 @@ class QualityGate:
         """Each URL's first fetch, parsed and with the ``CHECK_COLUMNS`` and ``content_length``.
 
         A page is ``eligible`` if only a duplicate could keep it out. Other pages can neither be stored nor
-        offer links, so their content and links are dropped before the shuffle.
+        offer links, so only eligible ones keep their ``content`` and get the ``title`` and ``links`` asked for.
         """
-        pages = self.function_words.identify(parse(fetches, title=title, links=links), F.col("content"))
-        pages = self.whitelist.with_gates(pages, urls.host(F.col("url"))).withColumns(
-            {
-                "content_length": F.length("content"),
-                "right_language": passes_language(F.col("lang"), self.language),
-                "long_enough": F.length("content") >= self.min_length,
-            }
+        pages = self.function_words.identify(parse(fetches), F.col("content"))
+        pages = self.whitelist.with_gates(pages, urls.host(F.col("url")))
+        pages = pages.withColumn("content_length", F.length("content")).select(
+            "*",
+            passes_language(F.col("lang"), self.language).alias("right_language"),
+            (F.col("content_length") >= self.min_length).alias("long_enough"),
         )
         pages = pages.withColumn("eligible", F.expr("usable AND right_language AND trusted AND long_enough"))
-        bulky = ["content", "links"] if links else ["content"]
-        pages = pages.withColumns({name: F.when(F.col("eligible"), F.col(name)) for name in bulky})
-        return first_fetches(pages.drop("lang", "n_hits", "followable"))
+        bulky = {"content": F.col("content")}
+        if title:
+            bulky["title"] = title_column()
+        if links:
+            bulky["links"] = links_column()
+        pages = pages.withColumns({name: F.when(F.col("eligible"), value) for name, value in bulky.items()})
+        return first_fetches(pages.drop("html", "title_source", "lang", "n_hits", "followable"))
 
 
 def judge(pages: DataFrame, order: str, stored_hashes: DataFrame | None = None) -> DataFrame:

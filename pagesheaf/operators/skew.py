@@ -19,6 +19,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of ``history`` that match ``keys``, which should be cheap to read.
+
+    If the keys fit a broadcast, the history is filtered while it is scanned and a following join shuffles
+    only the matches. Otherwise it is returned whole.
+    """
+    return history.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else history
+
+
 def join_small(rows: DataFrame, lookup: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join to a ``lookup`` that ought to be tiny: by broadcast if it measures so, else by :func:`salted_join`."""
     lookup = checkpoint(lookup)

@@ -51,7 +51,7 @@ def free_store_column(columns: Sequence[str]) -> str:
 def flag_new_articles(articles: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``is_new``: whether the gate let the article in since ``earlier``, which it does only for unknown hashes."""
     known = earlier.select("hash").distinct().withColumn("is_new", F.lit(False))
-    return articles.join(known, "hash", "left").select(*articles.columns, F.coalesce("is_new", F.lit(True)).alias("is_new"))
+    return articles.join(known, "hash", "left").fillna({"is_new": True}).select(*articles.columns, "is_new")
 
 
 def flag_new_copies(mirror: DataFrame, articles: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.expressions import let
-from pagesheaf.operators.terms import TermTable, distinct_labels
+from pagesheaf.operators.terms import TermTable
+
+MAX_CATEGORIES = 100_000
 
 
 class Taxonomy(TermTable):
@@ -26,13 +28,16 @@ class Taxonomy(TermTable):
     def classify(self, rows: DataFrame) -> DataFrame:
         """Set ``category`` to the best category of ``content`` and ``score`` to its number of keywords."""
         best = self.with_hits(rows).withColumn("_best", best_category(F.col("hits")))
-        return best.withColumns({"category": F.col("_best.category"), "score": F.col("_best.score")}).drop("hits", "_best")
+        return best.withColumns({name: F.col("_best")[name] for name in ("category", "score")}).drop("hits", "_best")
 
     def categories(self) -> list[str]:
         """The names of the categories, sorted."""
         if self.inline_entries is not None:
             return sorted({category for category, _ in self.inline_entries})
-        return distinct_labels(self.table, "category")
+        names = self.table.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
+        if len(names) > MAX_CATEGORIES:
+            raise ValueError(f"A taxonomy may have any number of keywords, but at most {MAX_CATEGORIES} categories")
+        return sorted(name for (name,) in names)
 
 
 def category_scores(hits: Column) -> Column:

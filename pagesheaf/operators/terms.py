@@ -13,7 +13,6 @@ from pagesheaf.operators.skew import salted_join
 from pagesheaf.sources.scratch import checkpoint
 
 MAX_INLINE_ENTRIES = 5_000
-MAX_LABELS = 10_000
 
 
 class TermTable:
@@ -38,7 +37,7 @@ class TermTable:
         return cls(spark.range(1, numPartitions=1).select(F.inline(cls._as_array(entries))), max_inline)
 
     def with_matches(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add a sorted array of the entries whose term occurs in ``text`` as a plain substring; null counts as empty."""
+        """Add a sorted array of the entries whose term is a plain substring of ``text``; null counts as empty."""
         text = F.coalesce(text, F.lit(""))
         if self.inline_entries is not None:
             entries = self._as_array(self.inline_entries)
@@ -71,11 +70,3 @@ def key_texts(rows: DataFrame, text: Column) -> tuple[DataFrame, DataFrame]:
 def attach_by_text(keyed: DataFrame, results: DataFrame) -> DataFrame:
     """Join one result per ``_text_key`` back to the rows that :func:`key_texts` keyed."""
     return salted_join(keyed, results, "_text_key", "_row", "left").drop("_text_key", "_row")
-
-
-def distinct_labels(rows: DataFrame, column: str, limit: int = MAX_LABELS) -> list[str]:
-    """The sorted values of a column of class labels; an error if there are too many to be classes."""
-    labels = [row[0] for row in rows.select(column).dropna().distinct().limit(limit + 1).collect()]
-    if len(labels) > limit:
-        raise ValueError(f"Column {column} has more than {limit} distinct values, too many for class labels")
-    return sorted(labels)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant
-from pagesheaf.operators.terms import distinct_labels
 from pagesheaf.sources.files import SharedPath
 
 MAX_CLASSES = 250
@@ -55,12 +54,16 @@ class TextClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, label: str, features: Features) -> TextClassifier:
-        """Learn ``label`` from rows that went through ``features.add_to``. Rows without a label are ignored."""
-        labels = distinct_labels(examples, label, MAX_CLASSES)
+        """Learn ``label`` from rows that went through ``features.add_to``. Rows without a label are ignored.
+
+        Noisy labels have a long tail of stray values, so the classes are the ``MAX_CLASSES`` commonest labels.
+        """
+        commonest = examples.dropna(subset=label).groupBy(label).count().orderBy(F.desc("count"), label)
+        labels = sorted(row[0] for row in commonest.limit(MAX_CLASSES).collect())
         if not labels:
             return cls(features, [], None)
         number = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-        training = examples.where(F.col(label).isNotNull()).select(number.cast("double").alias("label"), "features")
+        training = examples.where(number >= 0).select(number.cast("double").alias("label"), "features")
         return cls(features, labels, NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(training))
 
     @classmethod

@@ -1,5 +1,7 @@
 """Finding material for the taxonomy: words that mark a category, and themes among unclassified articles."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant
-from pagesheaf.functions.text import words
+from pagesheaf.functions.text import distinct_words
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.session import concurrently
@@ -30,7 +32,7 @@ def marker_words(articles: DataFrame, taxonomy: Taxonomy, per_category: int = 20
     inside = constant(sizes, "map<string, bigint>")[F.col("category")]
     outside = F.lit(sum(sizes.values())) - inside
 
-    occurrences = used.select("category", F.explode(F.array_distinct(words(F.col("content")))).alias("term"))
+    occurrences = used.select("category", F.explode(distinct_words(F.col("content"))).alias("term"))
     counts = occurrences.groupBy("term", "category").agg(F.count("*").alias("n_inside"))
     terms = counts.groupBy("term").agg(
         F.sum("n_inside").alias("n_all"), F.collect_list(F.struct("category", "n_inside")).alias("per_category")
@@ -43,7 +45,8 @@ def marker_words(articles: DataFrame, taxonomy: Taxonomy, per_category: int = 20
     )
     # Within a category the lift is this ratio times a constant. Its 25 decimals keep unequal ratios apart.
     exact_ratio = (F.col("n_inside") + 1).cast("decimal(25,12)") / (F.col("n_outside") + 1).cast("decimal(12,0)")
-    best = top_per_group(candidates, "category", [exact_ratio.desc(), F.desc("n_inside"), "term"], per_category, "rank_no")
+    best_first = [exact_ratio.desc(), F.desc("n_inside"), "term"]
+    best = top_per_group(candidates, "category", best_first, per_category, "rank_no")
     lift = ((F.col("n_inside") + 1) / (inside + 2)) / ((F.col("n_outside") + 1) / (outside + 2))
     return best.select("category", "term", "rank_no", "n_inside", "n_outside", lift.alias("lift"))
 
@@ -54,7 +57,7 @@ def cluster_themes(articles: DataFrame, n_themes: int = 8, n_terms: int = 8, see
     Each article gets its ``theme_no`` (1 is the largest theme), the theme's ``n_articles`` and the ``terms``
     that set the theme apart. Articles that share no telling word with any other have no theme.
     """
-    texts = checkpoint(articles.select("url", F.array_distinct(words(F.col("content"))).alias("words")))
+    texts = checkpoint(articles.select("url", distinct_words(F.col("content")).alias("words")))
     vectors, vocabulary = _tf_idf(texts)
     themes, assigned = {}, vectors.withColumn("prediction", F.lit(0))
     if vocabulary:
@@ -73,11 +76,9 @@ def cluster_themes(articles: DataFrame, n_themes: int = 8, n_terms: int = 8, see
 
 def _best_clustering(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
     """k-means can settle on a poor split, so it is started several times and the tightest result is kept."""
-
-    def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + attempt, maxIter=10, distanceMeasure="cosine").fit(vectors)
-
-    return min(concurrently(vectors.sparkSession, fit, range(_ATTEMPTS)), key=lambda model: model.summary.trainingCost)
+    starts = (KMeans(k=k, seed=seed + attempt, maxIter=10, distanceMeasure="cosine") for attempt in range(_ATTEMPTS))
+    models = concurrently(vectors.sparkSession, (partial(start.fit, vectors) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _tf_idf(texts: DataFrame) -> tuple[DataFrame, list[str]]:

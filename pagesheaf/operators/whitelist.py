@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf import defaults
+from pagesheaf.functions.expressions import constant, let
 from pagesheaf.operators.terms import TermTable
 
 
@@ -20,11 +21,17 @@ class Whitelist(TermTable):
 
     def with_gates(self, rows: DataFrame, host: Column) -> DataFrame:
         """Add the flags ``trusted`` and ``followable`` for ``host``; neither is ever null."""
-        gates = {
-            "trusted": F.array_contains("_entries.host", F.coalesce(host, F.lit(""))),
-            "followable": F.size("_entries") > 0,
-        }
-        return self.with_matches(rows, host, "_entries").withColumns(gates).drop("_entries")
+        rows, name = rows.withColumn("_host", F.coalesce(host, F.lit(""))), F.col("_host")
+        if self.inline_entries is None:
+            rows = self.with_matches(rows, name, "_entries")
+            trusted, followable = F.array_contains("_entries.host", name), F.size("_entries") > 0
+        else:
+            # Most hosts are settled by the set lookup and need not be searched for every entry.
+            hosts = [entry for (entry,) in self.inline_entries]
+            entries = constant(hosts, "array<string>")
+            trusted = name.isin(hosts)
+            followable = let(name, lambda found: found.isin(hosts) | F.exists(entries, lambda e: found.contains(e)))
+        return rows.withColumns({"trusted": trusted, "followable": followable}).drop("_host", "_entries")
 
     def keep_followable(self, rows: DataFrame, host: Column) -> DataFrame:
         """The rows whose ``host`` is followable."""

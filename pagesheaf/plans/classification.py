@@ -29,22 +29,25 @@ def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     taxonomy = settings.taxonomy(tables)
     categories = F.explode(constant(taxonomy.categories(), "array<string>")).alias("category")
     scored = taxonomy.with_hits(tables.read_spread(ARTICLES)).select("url", "hits", categories)
-    scored = scored.withColumn("keywords", F.filter("hits", lambda hit: hit["category"] == F.col("category"))["keyword"])
-    return scored.select("url", "category", F.size("keywords").alias("score"), F.array_join("keywords", "|").alias("matched"))
+    own_hits = F.filter("hits", lambda hit: hit["category"] == F.col("category"))
+    return scored.withColumn("keywords", own_hits["keyword"]).select(
+        "url", "category", F.size("keywords").alias("score"), F.array_join("keywords", "|").alias("matched")
+    )
 
 
 def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in how many articles each keyword matches, matches as a whole word, and decides the category."""
     tables = InputTables(spark, data_dir)
     taxonomy = settings.taxonomy(tables)
-    articles = taxonomy.with_hits(tables.read_spread(ARTICLES)).withColumn("winner", best_category(F.col("hits"))["category"])
+    articles = taxonomy.with_hits(tables.read_spread(ARTICLES))
+    articles = articles.withColumn("winner", best_category(F.col("hits"))["category"])
     # An inner explode would make Spark search the keywords once more, just to drop articles without a hit.
     hits = articles.select("content", "hits", "winner", F.explode_outer("hits").alias("hit"))
     winner_without = best_category(F.filter("hits", lambda other: other != F.col("hit")))["category"]
     counts = hits.groupBy("hit.category", "hit.keyword").agg(
         F.count("*").alias("n_articles"),
         F.count_if(contains_whole_word(F.col("content"), F.col("hit.keyword"))).alias("n_whole_word"),
-        F.count_if((F.col("hit.category") == F.col("winner")) & (winner_without != F.col("winner"))).alias("n_decisive"),
+        F.count_if(winner_without != F.col("winner")).alias("n_decisive"),
     )
     return taxonomy.table.join(counts, ["category", "keyword"], "left").fillna(0)
 
@@ -59,4 +62,5 @@ def category_tie_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = scored.select(F.col("best.category").alias("winner"), F.explode(leaders).alias("loser"))
     counts = pairs.groupBy("winner", "loser").agg(F.count("*").alias("n_articles"))
     wins = F.max("n_articles").over(Window.partitionBy("winner"))
-    return counts.withColumn("share_of_wins", F.col("n_articles") / wins).where("winner != loser")
+    # Null-safe, or Spark would derive a not-null filter and search the keywords a second time for it.
+    return counts.withColumn("share_of_wins", F.col("n_articles") / wins).where("winner IS DISTINCT FROM loser")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pagesheaf.defaults import MAX_DEPTH, RUN_TIME
 from pagesheaf.functions.text import content_length
-from pagesheaf.jobs.crawl import Archive, Crawl
+from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.curate import Curation
+from pagesheaf.jobs.page_sources import Archive
 from pagesheaf.jobs.split import SourceTable, split_tables
 from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.quality import ACCEPTED, REASONS
@@ -146,7 +147,8 @@ def curate_snapshot(
     """Turn a whole archive of fetched pages into an articles table, without following links."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
-    Curation(settings.quality_gate(tables), settings.taxonomy(tables), run_time).run(database, tables.read_spread(FETCHES))
+    curation = Curation(settings.quality_gate(tables), settings.taxonomy(tables), run_time)
+    curation.run(database, tables.read_spread(FETCHES))
     return database.read(ARTICLES)
 
 
@@ -164,14 +166,14 @@ def curate_new_pages(
 
 def _crawl(tables: InputTables, database: Database, start_urls: DataFrame | None, **options) -> None:
     crawl = Crawl(settings.quality_gate(tables), settings.taxonomy(tables), **options)
-    crawl.run(database, Archive(tables.read_spread(FETCHES)), start_urls)
+    crawl.run(database, Archive(tables.read(FETCHES)), start_urls)
 
 
 def _trial_visits(spark: SparkSession, data_dir: str, output_dir: str | None, max_depth: int = MAX_DEPTH) -> DataFrame:
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
     trial = Crawl(settings.quality_gate(tables), taxonomy=None, max_depth=max_depth)
-    trial.run(database, Archive(tables.read_spread(FETCHES)), tables.read(START_URLS))
+    trial.run(database, Archive(tables.read(FETCHES)), tables.read(START_URLS))
     return database.read(VISIT_LOG)
 
 

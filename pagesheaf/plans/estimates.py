@@ -24,7 +24,9 @@ def approx_link_targets_per_host(spark: SparkSession, data_dir: str) -> DataFram
     return sketched.select("host", "n_links", F.least("n_links", F.hll_sketch_estimate("sketch")).alias("est_targets"))
 
 
-def approx_length_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 50, 90, 99)) -> DataFrame:
+def approx_length_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 50, 90, 99)
+) -> DataFrame:
     """Estimate the spread of article lengths per category, to within 0.1% in rank."""
     articles = with_home_store(InputTables(spark, data_dir).read(ARTICLES))
     lengths = F.percentile_approx(content_length(F.col("content")), [percent / 100 for percent in percents], 1000)

@@ -9,7 +9,15 @@ from pagesheaf.functions.text import content_hash, normalize
 from pagesheaf.functions.timestamps import MICROS_PER_SECOND, epoch_micros
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.ordering import OrderedGroups
-from pagesheaf.operators.pages import fetch_state, first_fetches, page_edges, parse
+from pagesheaf.operators.pages import (
+    fetch_state,
+    first_fetches,
+    open_pages,
+    page_edges,
+    parse,
+    text_column,
+    title_column,
+)
 from pagesheaf.operators.skew import last_per_key
 from pagesheaf.plans import settings
 from pagesheaf.sources.database import Replace
@@ -39,7 +47,8 @@ def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the title and the readable text of every page."""
-    parsed = parse(InputTables(spark, data_dir).read_spread(FETCHES), title=True, text=True)
+    opened = open_pages(InputTables(spark, data_dir).read_spread(FETCHES))
+    parsed = opened.withColumns({"title": title_column(), "text": text_column()})
     return first_fetches(parsed).where("usable").select("url", "title", "text")
 
 
@@ -87,13 +96,16 @@ def stale_article_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("changed")
     )
     new_hash = F.when(F.col("usable"), F.col("hash"))
-    return pages.select("url", finding.alias("finding"), F.col("fetched_at").alias("checked_at"), new_hash.alias("new_hash"))
+    return pages.select(
+        "url", finding.alias("finding"), F.col("fetched_at").alias("checked_at"), new_hash.alias("new_hash")
+    )
 
 
 def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often refetched pages really change their content, to decide what to fetch again."""
     parsed = parse(InputTables(spark, data_dir).read_spread(FETCHES))
-    distinct = parsed.groupBy("url", "fetched_at", "fetch_id").agg(F.max(F.when(F.col("usable"), F.col("hash"))).alias("hash"))
+    usable_hash = F.when(F.col("usable"), F.col("hash"))
+    distinct = parsed.groupBy("url", "fetched_at", "fetch_id").agg(F.max(usable_hash).alias("hash"))
     in_order = OrderedGroups(distinct.where("hash IS NOT NULL"), "url", ["fetched_at", "fetch_id"])
     changed = F.col("hash") != F.col("previous_hash")
     history = in_order.with_previous("hash", "previous_hash").rows().groupBy("url").agg(

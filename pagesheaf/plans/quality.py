@@ -68,7 +68,7 @@ def known_content_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages whose content is stored already, and the article that holds it."""
     tables = InputTables(spark, data_dir)
     pages = checkpoint(first_fetches(parse(tables.read_spread(FETCHES))).where("usable").select("url", "hash"))
-    stored = tables.read(ARTICLES).select("hash", F.col("url").alias("stored_url"), F.col("scraped_date").alias("stored_date"))
+    stored = tables.read(ARTICLES).selectExpr("hash", "url AS stored_url", "scraped_date AS stored_date")
     same_url = (F.col("url") == F.col("stored_url")).alias("same_url")
     return salted_join(pages, stored, "hash", "url").select("url", "hash", "stored_url", "stored_date", same_url)
 

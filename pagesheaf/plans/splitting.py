@@ -51,7 +51,9 @@ def split_report(spark: SparkSession, data_dir: str, names: Sequence[str] = CRAW
         F.count_distinct(STORE).alias("n_stores"),
     )
     levels = {"table": ["category", "table_name"], "category": ["category"], "total": []}
-    reports = (counts.groupBy(*keys).agg(*measures).select(F.lit(name).alias("level"), "*") for name, keys in levels.items())
+    reports = [
+        counts.groupBy(*keys).agg(*measures).select(F.lit(level).alias("level"), "*") for level, keys in levels.items()
+    ]
     return reduce(lambda report, more: report.unionByName(more, allowMissingColumns=True), reports)
 
 
@@ -97,7 +99,8 @@ def split_keyed_table(spark: SparkSession, data_dir: str, output_dir: str | None
     """Split the attachments by topic, keeping their list, binary and nested columns and their key."""
     tables = InputTables(spark, data_dir)
     stored = _split(tables, _known_table(tables, ATTACHMENTS), output_dir)
-    return stored.select(STORE, "file_id", "file_name", "topics", F.hex("labels").alias("labels_hex"), "details.size_bytes")
+    labels_hex = F.hex("labels").alias("labels_hex")
+    return stored.select(STORE, "file_id", "file_name", "topics", labels_hex, "details.size_bytes")
 
 
 def split_numeric_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -162,4 +165,5 @@ def _split(tables: InputTables, table: SourceTable, output_dir: str | None) -> D
 
 def _one_row_per_name(table: DataFrame, id_column: str, column: str) -> DataFrame:
     names = F.posexplode(row_categories(table, column)).alias("item_pos", "category")
-    return table.select(id_column, F.lit(column).alias("column_name"), names).withColumn("item_pos", F.col("item_pos") + 1)
+    items = table.select(id_column, F.lit(column).alias("column_name"), names)
+    return items.withColumn("item_pos", F.col("item_pos") + 1)

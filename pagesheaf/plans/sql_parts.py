@@ -45,7 +45,8 @@ def followable(host_name: str) -> str:
 
 def store_name(category: str) -> str:
     unspaced = f"regexp_replace({stripped(category)}, '{_SPACE}+', '_', 'g')"
-    return rf"""coalesce(nullif(left(regexp_replace({unspaced}, '[\\/:*?"<>|]+', '_', 'g'), 200), ''), 'Uncategorized')"""
+    safe = rf"""regexp_replace({unspaced}, '[\\/:*?"<>|]+', '_', 'g')"""
+    return f"coalesce(nullif(left({safe}, 200), ''), 'Uncategorized')"
 
 
 def list_names(items: str) -> str:

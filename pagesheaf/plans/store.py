@@ -49,7 +49,8 @@ def mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     # Rows are compared by digest, so that no content is shuffled.
     digest = F.sha2(F.to_json(F.struct("title", "content", "category", "hash")), 256)
-    articles = tables.read(ARTICLES).select("url", store_name(F.col("category")).alias("home"), digest.alias("original"))
+    home = store_name(F.col("category"))
+    articles = tables.read(ARTICLES).select("url", home.alias("home"), digest.alias("original"))
     copies = tables.read(MIRROR).select(STORE, "url", digest.alias("copy"))
     problem = (
         F.when(F.col("home").isNull(), "orphan")

@@ -6,7 +6,10 @@ _COLUMNS = "url, title, content, category, scraped_date, hash"
 _WRITES = "(SELECT DISTINCT * RENAME (written_at AS scraped_date) FROM article_writes)"
 _VERSIONS = f"""versions AS (
     SELECT *, dense_rank() OVER (ORDER BY write_id NULLS FIRST) AS turn
-    FROM (SELECT {_COLUMNS}, NULL::BIGINT AS write_id FROM articles UNION ALL SELECT {_COLUMNS}, write_id FROM {_WRITES})
+    FROM (
+        SELECT {_COLUMNS}, NULL::BIGINT AS write_id FROM articles
+        UNION ALL SELECT {_COLUMNS}, write_id FROM {_WRITES}
+    )
 )"""
 
 ARTICLE_UPSERT = f"""

@@ -7,17 +7,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
 
-# Results do not depend on any of these; they keep long and skewed runs healthy.
+# Results do not depend on any of these; they keep long and skewed runs healthy and quick.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,11 +30,11 @@ def build_session(app_name: str = "pagesheaf", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``action(item)`` for every item, with their Spark jobs sharing the cluster instead of queueing."""
-    items = list(items)
-    if len(items) < 2:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(min(len(items), _MAX_CONCURRENT_ACTIONS)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of ``actions``, whose Spark jobs share the cluster instead of waiting for each other."""
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(min(len(actions), _MAX_CONCURRENT_ACTIONS)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

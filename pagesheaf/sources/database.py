@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagesheaf.functions.expressions import quoted
-from pagesheaf.operators.skew import fits_broadcast
+from pagesheaf.operators.skew import fits_broadcast, narrowed
 from pagesheaf.session import concurrently
 from pagesheaf.sources.files import SharedPath
 from pagesheaf.sources.schemas import SCHEMAS
@@ -65,6 +66,7 @@ class Merge:
 
 
 Change = Append | Replace | Merge
+Changes = Mapping[str, Change | Callable[[], Change]]
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,8 @@ class Database:
         self.root = SharedPath(spark, root)
         self._small_part_bytes = small_part_bytes
         self._in_transaction = False
+        # Opening a table lists its files, which is worth doing once for each state of it.
+        self._scans: dict[str, tuple[_Table, DataFrame]] = {}
         self._load(self._newest_version() if version is None else version)
 
     def names(self) -> list[str]:
@@ -104,18 +108,15 @@ class Database:
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later writes do not affect the result. A known table not yet written is empty."""
         table = self._table(name)
-        return self._scan(table, [path for part in table.parts for path in part.paths])
+        scanned, rows = self._scans.get(name, (None, None))
+        if scanned != table:
+            rows = self._scan(table, [path for part in table.parts for path in part.paths])
+            self._scans[name] = table, rows
+        return rows
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """At least those rows of a table that match ``keys``, which should be cheap to read.
-
-        This lets a small batch be joined to a long history. If the keys measure small enough to broadcast,
-        the history is filtered while it is scanned instead of being shuffled. Otherwise it is returned whole.
-        """
-        rows = self.read(name)
-        if sum(part.size for part in self._table(name).parts) <= self._small_part_bytes:
-            return rows
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+        """At least those rows of a table that match ``keys``, for joining a small batch to a long history."""
+        return narrowed(self.read(name), keys) if self.is_large(name) else self.read(name)
 
     def read_store(self, name: str, store: str) -> DataFrame:
         """One store's copy of a table, with the columns of its source. Other stores' files are not opened."""
@@ -136,6 +137,10 @@ class Database:
         """Whether any files belong to the table. Answered without running a job."""
         return name in self._tables and bool(self._tables[name].parts)
 
+    def is_large(self, name: str) -> bool:
+        """Whether the table is large enough that an extra job to avoid shuffling it pays off."""
+        return sum(part.size for part in self._table(name).parts) > self._small_part_bytes
+
     def as_of(self, version: int) -> Database:
         """The database as an earlier commit left it."""
         return Database(self.spark, str(self.root), version, self._small_part_bytes)
@@ -143,7 +148,8 @@ class Database:
     def unused_folders(self) -> list[str]:
         """Folders that only earlier commits or stopped jobs used, for the owner's retention policy to remove."""
         in_use = {"/".join(path.split("/")[:2]) for t in self._tables.values() for p in t.parts for path in p.paths}
-        written = (f"{table}/{part}" for table in map(_table_folder, self._tables) for part in (self.root / table).names())
+        table_folders = map(_table_folder, self._tables)
+        written = (f"{table}/{part}" for table in table_folders for part in (self.root / table).names())
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     @contextmanager
@@ -164,10 +170,13 @@ class Database:
         finally:
             self._in_transaction = False
 
-    def write(self, changes: Mapping[str, Change]) -> None:
-        """Apply one change to each named table. The tables are written side by side and appear together."""
+    def write(self, changes: Changes) -> None:
+        """Apply one change to each named table. The tables are written side by side and appear together.
+
+        A change that takes Spark jobs to work out may be given as a function, so that those run alongside too.
+        """
         with self.transaction():
-            written = concurrently(self.spark, lambda name: self._apply(name, changes[name]), changes)
+            written = concurrently(self.spark, (partial(self._apply, *change) for change in changes.items()))
             self._tables.update(zip(changes, written))
 
     def create(self, *names: str) -> None:
@@ -189,9 +198,9 @@ class Database:
         with self.transaction():
             self._tables[name] = _Table(_parsed(schema), store_column, [_Part([str(data)], data.size())])
 
-    def _apply(self, name: str, change: Change) -> _Table:
+    def _apply(self, name: str, change: Change | Callable[[], Change]) -> _Table:
         """Write one new part. A merge rewrites the small parts and, of large ones, only the files it touches."""
-        table = self._tables.get(name)
+        table, change = self._tables.get(name), change() if callable(change) else change
         if table is None or isinstance(change, Replace):
             part = self._write_part(name, change.rows, change.store_column)
             return _Table(change.rows.schema.jsonValue(), change.store_column, [part])
@@ -206,6 +215,7 @@ class Database:
             rewritten = [path for part in small for path in part.paths]
         if without is not None and kept:
             without = checkpoint(without)
+            without = F.broadcast(without) if fits_broadcast(without) else without
             kept, touched = self._take_out_files(table, kept, without)
             rewritten += touched
 

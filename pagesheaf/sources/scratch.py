@@ -36,7 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Meant for narrow rows that are used more than once."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so that the result can be joined to what it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -77,7 +77,8 @@ class SqliteFiles:
         copies = self._copies(name)
         columns = {}
         for table in copies:
-            columns.update({c: kind if columns.get(c, kind) == kind else "TEXT" for c, kind in table["columns"].items()})
+            for column, kind in table["columns"].items():
+                columns[column] = kind if columns.get(column, kind) == kind else "TEXT"
         schema = T.StructType([T.StructField("store", T.StringType())])
         for index, kind in enumerate(columns.values()):
             schema.add(f"c{index}", T.DataType.fromDDL(_SPARK_TYPES[kind]))
@@ -104,7 +105,7 @@ class SqliteFiles:
 def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_volume: int = BYTES_PER_VOLUME) -> None:
     """Write one ``<store>.db`` per store into a new folder, each with its rows of every table and their keys.
 
-    A store of more than ``bytes_per_volume`` continues in ``<store> 2.db`` and so on. The folder is
+    A store of more than ``bytes_per_volume`` continues in ``<store> (volume 2).db`` and so on. The folder is
     complete once it holds a ``_SUCCESS`` file.
     """
     layouts, frames = [], []
@@ -132,7 +133,8 @@ def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_
     sized = join_small(rows, sizes.where("volumes > 1"), "store", "lot", "left")
     volume = F.pmod("lot", F.coalesce("volumes", F.lit(1))) + 1
     volumes = sized.withColumn("volume", volume).drop("bytes", "lot", "volumes")
-    written = volumes.groupBy("store", "volume").applyInArrow(sqlite_tasks.volume_writer(target.uri, layouts), "file string")
+    write_volume = sqlite_tasks.volume_writer(target.uri, layouts)
+    written = volumes.groupBy("store", "volume").applyInArrow(write_volume, "file string")
     written.write.format("noop").mode("append").save()
     (target / "_SUCCESS").publish_text("")
 

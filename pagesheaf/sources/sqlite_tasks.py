@@ -17,7 +17,13 @@ SUFFIX = ".db"
 
 _ARROW_TYPES = {"INTEGER": pa.int64(), "REAL": pa.float64(), "BLOB": pa.binary()}
 _MAX_STEM_BYTES = 230
+_UNFIT_BYTE = re.compile(rb"[/\0]")
+_STORE_TABLE = "pagesheaf_store"
 _ROWS_PER_BATCH = 2000
+_USER_TABLES = f"""
+    SELECT name, wr FROM pragma_table_list
+    WHERE type = 'table' AND name NOT GLOB 'sqlite_*' AND name != '{_STORE_TABLE}'
+"""
 
 # How a declared column type is read: the first pattern that it contains decides, else TEXT.
 _TYPE_PATTERNS = {
@@ -29,16 +35,19 @@ _TYPE_PATTERNS = {
 
 
 def file_name(store: str, volume: int = 1) -> str:
-    """``<store>.db``, or ``<store> 2.db`` for a later volume. A name too long for a file ends in a digest."""
+    """``<store>.db``, or ``<store> (volume 2).db`` and so on. A name unfit for a file is cut and ends in a digest."""
     encoded = store.encode()
-    if len(encoded) > _MAX_STEM_BYTES:
-        store = f"{encoded[: _MAX_STEM_BYTES - 17].decode(errors='ignore')}~{hashlib.md5(encoded).hexdigest()[:16]}"
-    return f"{store}{SUFFIX}" if volume == 1 else f"{store} {volume}{SUFFIX}"
+    if len(encoded) > _MAX_STEM_BYTES or _UNFIT_BYTE.search(encoded):
+        start = _UNFIT_BYTE.sub(b"_", encoded)[: _MAX_STEM_BYTES // 2].decode(errors="ignore")
+        store = f"{start}~{hashlib.md5(encoded).hexdigest()}"
+    return f"{store}{SUFFIX}" if volume == 1 else f"{store} (volume {volume}){SUFFIX}"
 
 
-def store_of(file: str) -> str:
-    """The store that a file belongs to. Store names hold no spaces, so the volume number is unmistakable."""
-    return re.sub(r" [0-9]+$", "", file.removesuffix(SUFFIX))
+def store_of(file: str, db: sqlite3.Connection) -> str:
+    """The store that a file belongs to: the one it is named after, unless it records another."""
+    if db.execute("SELECT 1 FROM pragma_table_list(?)", (_STORE_TABLE,)).fetchone():
+        return db.execute(f"SELECT name FROM {_STORE_TABLE}").fetchone()[0]
+    return re.sub(r" \(volume [0-9]+\)$", "", file.removesuffix(SUFFIX))
 
 
 def describe_files(folder: str, bytes_per_task: int, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,8 +55,7 @@ def describe_files(folder: str, bytes_per_task: int, tasks: Iterator[pa.RecordBa
     for file in _items(tasks):
         with closing(open_file(folder, file)) as db:
             (size,) = db.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size").fetchone()
-            listed = "SELECT name, wr FROM pragma_table_list WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
-            for name, without_row_ids in db.execute(listed).fetchall():
+            for name, without_row_ids in db.execute(_USER_TABLES).fetchall():
                 columns = db.execute("SELECT name, type FROM pragma_table_info(?)", (name,))
                 description = {
                     "file": file,
@@ -66,10 +74,12 @@ def read_pieces(
     types = [pa.string(), *(_ARROW_TYPES.get(kind, pa.string()) for kind in columns.values())]
     names = ["store", *(f"c{index}" for index in range(len(columns)))]
     for piece in _items(tasks):
-        selected = ", ".join(_selected(name, kind) if name in piece["has"] else "NULL" for name, kind in columns.items())
+        values = (_selected(name, kind) if name in piece["has"] else "NULL" for name, kind in columns.items())
+        selected = ", ".join(values)
         condition = "_rowid_ BETWEEN {} AND {}".format(*piece["ids"]) if piece["ids"] else "true"
         with closing(open_file(folder, piece["file"])) as db:
-            cursor = db.execute(f"SELECT ?, {selected} FROM {_quoted(table)} WHERE {condition}", (store_of(piece["file"]),))
+            store = store_of(piece["file"], db)
+            cursor = db.execute(f"SELECT ?, {selected} FROM {_quoted(table)} WHERE {condition}", (store,))
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 yield pa.record_batch([pa.array(values).cast(kind) for values, kind in zip(zip(*rows), types)], names)
 
@@ -78,8 +88,11 @@ def volume_writer(folder: str, layouts: list[dict]) -> Callable:
     """A function that writes the rows of one volume as a file. A repeated attempt gives the same file."""
 
     def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file = file_name(key[0].as_py(), key[1].as_py())
+        store, volume = (part.as_py() for part in key)
+        file = file_name(store, volume)
         with closing(sqlite3.connect(":memory:")) as db:
+            if store_of(file, db) != store:
+                db.execute(f"CREATE TABLE {_STORE_TABLE} AS SELECT ? AS name", (store,))
             for batch in batches:
                 for index, layout in enumerate(layouts):
                     _insert(db, layout, batch[f"t{index}"].drop_null())
@@ -137,7 +150,7 @@ def _kind(declared: str) -> str:
 
 
 def _selected(column: str, kind: str) -> str:
-    """Any value can be read as text or bytes. Numbers are not cast, so that a stray text fails instead of becoming 0."""
+    """Any value can be read as text or bytes. Numbers are not cast, so a stray text fails instead of becoming 0."""
     if kind in ("INTEGER", "REAL"):
         return _quoted(column)
     return f"CAST({_quoted(column)} AS {'BLOB' if kind == 'BLOB' else 'TEXT'})"

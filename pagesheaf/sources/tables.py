@@ -84,6 +84,10 @@ def read_start_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it is too small to occupy them. A large scan is never shuffled."""
+    """Deal the rows of a file scan out to all cores if it would leave half of them idle; else leave it alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores < 2 * splits <= 4 * cores:
+        # Files are cut by size but read by row group, so some splits may be empty. This reads no column.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * splits <= cores else scan

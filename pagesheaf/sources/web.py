@@ -47,7 +47,8 @@ def http_get(url: str, timeout: float) -> dict:
             return {}
         encoded = parts._replace(path=quote(parts.path, _URL_PUNCTUATION), query=quote(parts.query, _URL_PUNCTUATION))
         try:
-            response = request.urlopen(request.Request(encoded.geturl(), headers={"User-Agent": USER_AGENT}), timeout=timeout)
+            sent = request.Request(encoded.geturl(), headers={"User-Agent": USER_AGENT})
+            response = request.urlopen(sent, timeout=timeout)
         except HTTPError as error_page:
             response = error_page
         with response:

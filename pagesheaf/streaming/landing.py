@@ -52,7 +52,9 @@ class Landing:
         )
 
 
-def exactly_once(database: Database, name: str, apply: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
+def exactly_once(
+    database: Database, name: str, apply: Callable[[DataFrame], object]
+) -> Callable[[DataFrame, int], None]:
     """Wrap ``apply`` so that a batch's number is committed with its writes, and a replayed batch is skipped."""
     note = f"{name}.last_batch"
 

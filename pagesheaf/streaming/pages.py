@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesheaf.functions import responses, urls
-from pagesheaf.functions.timestamps import hour_start
+from pagesheaf.functions.timestamps import epoch_micros, hour_start
 from pagesheaf.jobs.curate import Curation, discover_links
 from pagesheaf.jobs.mirror import mirror_new_articles
-from pagesheaf.operators.frontier import unknown_urls
+from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.sources.database import Append, Database, Merge
 from pagesheaf.sources.schemas import FETCH_HEALTH, FETCHES, FIRST_SEEN, VISITED
@@ -33,31 +33,40 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
 def start_link_discovery(database: Database, landing: Landing, gate: QualityGate) -> StreamingQuery:
     """Append each new link of an accepted page to the discovered URLs, as pages arrive in ``fetch_id`` order."""
     fetches = landing.read(database.spark, FETCHES)
-    return landing.start(fetches, database, "link_discovery", lambda batch: discover_links(database, spread(batch), gate))
+    return landing.start(
+        fetches, database, "link_discovery", lambda batch: discover_links(database, spread(batch), gate)
+    )
 
 
 def start_first_sightings(database: Database, landing: Landing) -> StreamingQuery:
     """Pass on each URL that is not visited yet, once, and add it to the visited list. Rows may come in any order."""
 
     def pass_on(batch: DataFrame) -> None:
-        seen = checkpoint(batch.distinct())
-        new = checkpoint(unknown_urls(seen, database.read_matching(VISITED, seen)))
+        new = checkpoint(urls_not_in(database, batch.distinct(), VISITED))
         database.write({FIRST_SEEN: Append(new.withColumn("host", urls.host(F.col("url")))), VISITED: Append(new)})
 
     return landing.start(landing.read(database.spark, FETCHES).select("url"), database, "first_sightings", pass_on)
 
 
-def start_fetch_health(database: Database, landing: Landing) -> StreamingQuery:
+def start_fetch_health(database: Database, landing: Landing, max_delay: str | None = None) -> StreamingQuery:
     """Keep counts of fetches, timeouts, errors and refusals per host and hour. Rows may come in any order.
 
-    There is no watermark, because a row must count however late it is. The ids seen and the running counts
-    are kept in Spark's state store; each batch merges only the hours that it changed.
+    The ids seen and the running counts are kept in Spark's state store; each batch merges only the hours that
+    it changed. By default a row counts however late it is, so the state grows with the log. A ``max_delay``
+    such as ``"3 days"`` bounds the state, at the price of ignoring rows that come later than that.
     """
-    status = F.col("http_status")
+    status, fetched_at = F.col("http_status"), F.col("fetched_at")
     fetches = landing.read(database.spark, FETCHES).select(
-        "fetch_id", status, urls.host(F.col("url")).alias("host"), hour_start(F.col("fetched_at")).alias("hour_start")
+        "fetch_id",
+        status,
+        urls.host(F.col("url")).alias("host"),
+        hour_start(fetched_at).alias("hour_start"),
+        F.timestamp_micros(epoch_micros(fetched_at)).alias("event_time"),
     )
-    counts = fetches.dropDuplicates(["fetch_id"]).groupBy("host", "hour_start").agg(
+    if max_delay is not None:
+        fetches = fetches.withWatermark("event_time", max_delay)
+    distinct = fetches.dropDuplicates(["fetch_id", "event_time"])
+    counts = distinct.groupBy("host", "hour_start", F.window("event_time", "1 hour")).agg(
         F.count("*").alias("n_fetches"),
         F.count_if(status.isNull()).alias("n_no_answer"),
         F.count_if(responses.is_error(status)).alias("n_errors"),
@@ -65,7 +74,7 @@ def start_fetch_health(database: Database, landing: Landing) -> StreamingQuery:
     )
 
     def merge(batch: DataFrame) -> None:
-        changed = checkpoint(batch)
+        changed = checkpoint(batch.drop("window"))
         database.write({FETCH_HEALTH: Merge(changed, changed.select("host", "hour_start"))})
 
     return landing.start(counts, database, "fetch_health", merge, output_mode="update")

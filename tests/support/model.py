@@ -140,7 +140,8 @@ class Model:
 
     def gate(self, saved=False):
         hashes = {article.hash for article in self.articles} if saved else set()
-        return {url: "Visited" if saved and url in self.visited else self.verdict(url, hashes) for url in self.first_fetches}
+        visited = self.visited if saved else set()
+        return {url: "Visited" if url in visited else self.verdict(url, hashes) for url in self.first_fetches}
 
     def accepted(self, saved=False):
         return [url for url, reason in self.gate(saved).items() if reason == "Accepted"]
@@ -168,7 +169,8 @@ class Model:
                 stored.append(self.article(entry.url))
                 for target in filter(self.followable, self.pages[entry.url].links if entry.depth < max_depth else []):
                     offer(Entry(target, entry.depth + 1, entry.url, entry.start))
-        return CrawlResult(visits, stored, [(e.url, place, e.depth, e.parent) for place, e in enumerate(queue, start=1)])
+        waiting = [(entry.url, place, entry.depth, entry.parent) for place, entry in enumerate(queue, start=1)]
+        return CrawlResult(visits, stored, waiting)
 
     def mirrored(self, new):
         stores = defaultdict(list)
@@ -224,14 +226,21 @@ class Model:
 
     def reason_counts(self, pairs):
         counts = {key: Counter(reason for _, reason in rows) for key, rows in grouped(pairs, lambda p: p[0]).items()}
-        return [(key, n.total(), *(n[reason] for reason in REASONS), n["Accepted"] / n.total()) for key, n in counts.items()]
+        return [
+            (key, n.total(), *(n[reason] for reason in REASONS), n["Accepted"] / n.total()) for key, n in counts.items()
+        ]
 
     def curate_snapshot(self):
         return [self.article(url) for url in self.accepted()]
 
     def curate_new_pages(self):
         return [
-            (url, self.first_fetches[url].fetch_id, reason, self.article(url).category if reason == "Accepted" else None)
+            (
+                url,
+                self.first_fetches[url].fetch_id,
+                reason,
+                self.article(url).category if reason == "Accepted" else None,
+            )
             for url, reason in self.gate(saved=True).items()
         ]
 
@@ -280,7 +289,14 @@ class Model:
     def duplicate_groups(self):
         kept = {self.pages[url].hash: url for url in self.accepted()}
         return [
-            (digest, len(pages), len({host(p.url) for p in pages}), len(pages[0].content), pages[0].url, kept.get(digest))
+            (
+                digest,
+                len(pages),
+                len({host(page.url) for page in pages}),
+                len(pages[0].content),
+                pages[0].url,
+                kept.get(digest),
+            )
             for digest, pages in grouped(self.pages.values(), lambda page: page.hash).items()
             if len(pages) > 1
         ]
@@ -326,7 +342,8 @@ class Model:
         ]
 
     def whitelist_candidates(self):
-        edges = [(url, dst) for url in self.accepted() for dst in self.pages[url].links if host(dst) and not self.followable(dst)]
+        edges = [(url, dst) for url in self.accepted() for dst in self.pages[url].links]
+        edges = [(url, dst) for url, dst in edges if host(dst) and not self.followable(dst)]
         rows = [
             (name, len({host(src) for src, _ in found}), len({src for src, _ in found}), len({dst for _, dst in found}))
             for name, found in grouped(edges, lambda edge: host(edge[1])).items()

@@ -57,7 +57,7 @@ COLUMNS = {
 }
 
 TRUSTED = ["ok.test", "b.ok.test", "my_site.example", "unused.example"]
-HOSTS = [*["ok.test"] * 9, "OK.test", "b.ok.test", "my_site.example", "www.ok.test", "book.test", "u@ok.test:81", "x.test"]
+HOSTS = ["ok.test"] * 9 + "OK.test b.ok.test my_site.example www.ok.test book.test u@ok.test:81 x.test".split()
 KEYWORDS = [
     *[("Mill", word) for word in ("press", "oil press", "purée", "c++")],
     *[("Farm", word) for word in ("soil", "press", "Run-Off", "leaf rust")],
@@ -65,7 +65,8 @@ KEYWORDS = [
 ]
 FUNCTION_WORDS = [("en", "the"), ("en", "of"), ("en", "in"), ("de", "der"), ("de", "in"), ("de", "für"), ("fr", "le")]
 WORDS = [
-    *"the the the the of of in der für le press impressive oil soil. (soil) 𠮷soil plot_ plot, leaf rust f1 PURÉE".split(),
+    *"the the the the of of in der für le".split(),
+    *"press impressive oil soil. (soil) 𠮷soil plot_ plot, leaf rust f1 PURÉE".split(),
     *"İz ΟΔΟΣ ΟΔΟΣ. é ½ - it's 🌱 a\xa0b c　 d \x1c \x85 ​".split(" "),
 ]
 SNIPPETS = [
@@ -81,10 +82,12 @@ SNIPPETS = [
     "<A title='>' HREF = ' ../p/1?a=1&amp;copy=2'>r</A><a href=//x.test/out>o</a><a href=https://y.test>y</a>",
 ]
 CELLS = [
-    None, "", " \xa0", ",", "[]", "Mill", " Mill\t", "mill", "Farm", "Farm, Mill", "Farm|Farm", "a b;a_b/a  b", "007", "7",
-    '["x/y", " Mill", null, true, "true", 12]', '["a",]', "['a','b']", "[a, b]", '["a"] ["b"]', '["a"],["b"]', '["\\u00f1"]',
+    None, "", " \xa0", ",", "[]",
+    "Mill", " Mill\t", "mill", "Farm", "Farm, Mill", "Farm|Farm", "a b;a_b/a  b", "007", "7",
+    '["x/y", " Mill", null, true, "true", 12]',
+    '["a",]', "['a','b']", "[a, b]", '["a"] ["b"]', '["a"],["b"]', '["\\u00f1"]',
     "a * b", "q:a", "q?a", "rate=5%", "_hidden", ".dot", "..", "__HIVE_DEFAULT_PARTITION__", "x" * 205, "x" * 210, "ぬぺ",
-    "[x]{y}#1",
+    "[x]{y}#1", "ぬ" * 200,
 ]
 START = datetime(2025, 3, 9, 1, 58)
 
@@ -99,7 +102,11 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def settings_tables() -> dict[str, list[tuple]]:
-    return {"category_keywords": KEYWORDS, "trusted_hosts": [(name,) for name in TRUSTED], "function_words": FUNCTION_WORDS}
+    return {
+        "category_keywords": KEYWORDS,
+        "trusted_hosts": [(name,) for name in TRUSTED],
+        "function_words": FUNCTION_WORDS,
+    }
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -142,11 +149,15 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     ]
 
     contents = {url: plain_text.normalized(plain_text.read_markup(html or "").text) for _, url, *_, html in fetches}
-    stored = {pick([contents.get(url, ""), contents[pick(fetched)], prose(60), prose(60)]): url for url in rng.sample(urls, 45)}
+    stored = {
+        pick([contents.get(url, ""), contents[pick(fetched)], prose(60), prose(60)]): url
+        for url in rng.sample(urls, 45)
+    }
+    categories = CELLS[-12:] + rng.choices(CELLS + ["Mill", "Farm"] * 25, k=40)
     articles = [
-        (url, maybe("t"), pick([content, content, content[:40], None]), pick([*CELLS, *["Mill", "Farm"] * 12]),
+        (url, maybe("t"), pick([content, content, content[:40], None]), category,
          maybe(moment()), digest(content))
-        for content, url in stored.items()
+        for (content, url), category in zip(stored.items(), categories)
     ]
     hashes = [article[-1] for article in articles[:20]] + [digest(str(number)) for number in range(40)]
     writes = [
@@ -160,7 +171,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         for url, title, *rest in rng.sample(articles, 15)
     ]
     notes = [
-        (number // 2, maybe(pick([articles[0][0], pick(urls), pick(urls)])), maybe("g"), cell, maybe("n"), maybe(moment()))
+        (number // 2, maybe(pick([articles[0][0], pick(urls), pick(urls)])), maybe("g"), cell, maybe("n"),
+         maybe(moment()))
         for number, cell in enumerate(CELLS * 3)
     ]
     labels = [b"\xffa,b", b"dry\xef\xbf\xbding", b"a\xe2\x82", b'\xc3["x"]', b"\xed\xa0\x80z", b"", None]
@@ -173,7 +185,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         **settings_tables(),
         "fetches": fetches + rng.sample(fetches, 20),
         "start_urls": list(enumerate(rng.choices(urls, k=22) + odd_urls + [urls[1]] * 3)),
-        "pending_urls": [(7 * n - 5, url, pick([-1, 0, 1, 2, 3, 4])) for n, url in enumerate(rng.sample(urls + odd_urls, 30))],
+        "pending_urls": [
+            (7 * number - 5, url, pick([-1, 0, 1, 2, 3, 4]))
+            for number, url in enumerate(rng.sample(urls + odd_urls, 30))
+        ],
         "visited_urls": [(url,) for url in rng.sample(urls, 35) + odd_urls[1:]],
         "articles": articles,
         "article_writes": writes + rng.sample(writes, 10),

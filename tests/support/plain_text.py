@@ -92,7 +92,8 @@ def read_markup(source):
             continue
         page.text += html.unescape(source[pending:at])
         if source.startswith("<!--", at):
-            ends = [found + len(end) for end, skip in (("-->", 2), ("--!>", 4)) if (found := source.find(end, at + skip)) >= 0]
+            closers = (("-->", 2), ("--!>", 4))
+            ends = [found + len(end) for end, skip in closers if (found := source.find(end, at + skip)) >= 0]
             at = min(ends, default=len(source))
         elif after.removeprefix("/")[0] in string.ascii_letters:
             at = _read_element(source, at, page)

@@ -33,7 +33,7 @@ def test_text_cell_examples(spark):
 
 def test_random_text_cells_are_read_as_python_reads_them(spark):
     rng = random.Random(0)
-    pieces = ['"a"', '"b;c"', '"\\u00e9"', '"\\x"', '"', "7", "null", "true", ",", ",", ",", " ", "\t", "\xa0", "]", "|"]
+    pieces = ['"a"', '"b;c"', '"\\u00e9"', '"\\x"', "null", "true", *'"7,,, \t\xa0]|']
     texts = ["[" + "".join(rng.choices(pieces, k=rng.randrange(6))) + "]" for _ in range(5000)]
     for text, names in zip(texts, evaluate(spark, cells.category_names, texts)):
         assert names == model.cell_names(text), text
@@ -52,7 +52,7 @@ def test_numbers_are_names_too(spark):
 
 def test_invalid_bytes_are_left_out(spark):
     rng = random.Random(0)
-    edges = [0x00, 0x41, 0x7F, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBD, 0xBF, 0xC1, 0xC2, 0xE0, 0xED, 0xEF, 0xF0, 0xF1, 0xF4, 0xFF]
+    edges = bytes.fromhex("00 41 7F 80 8F 90 9F A0 BD BF C1 C2 E0 ED EF F0 F1 F4 FF")
     data = [bytes(rng.choices(edges, k=8)) for _ in range(5000)] + [b"a\xef\xbf\xbdb"]
     assert evaluate(spark, cells.decode_utf8, data, "binary") == [value.decode(errors="ignore") for value in data]
 

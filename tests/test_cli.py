@@ -13,7 +13,8 @@ from tests.support.odd_tables import odd_tables, write_tables
 def inputs(tmp_path):
     """A fetch log and settings, with no saved state."""
     wanted = ("fetches", "category_keywords", "trusted_hosts", "function_words")
-    return write_tables(tmp_path / "inputs", {name: rows for name, rows in odd_tables(seed=1).items() if name in wanted})
+    tables = odd_tables(seed=1)
+    return write_tables(tmp_path / "inputs", {name: tables[name] for name in wanted})
 
 
 def test_crawl_mirror_export_and_import(spark, inputs, model, tmp_path, capsys):

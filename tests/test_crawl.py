@@ -5,7 +5,9 @@ from dataclasses import replace
 import pytest
 
 from pagesheaf.defaults import RUN_TIME
-from pagesheaf.jobs.crawl import Archive, Crawl
+from pagesheaf.jobs.crawl import Crawl
+from pagesheaf.jobs.page_sources import Archive
+from pagesheaf.operators import skew
 from pagesheaf.plans import settings
 from pagesheaf.sources.database import Database
 from pagesheaf.sources.schemas import ARTICLES, FETCHES, MIRROR, MIRROR_BACKLOG, QUEUE, START_URLS, VISIT_LOG, VISITED
@@ -37,7 +39,7 @@ def test_a_crawl_stopped_again_and_again_ends_like_an_undisturbed_one(spark, cra
 
     for _ in range(2):
         assert_same_rows(database.read(ARTICLES), [row[:-1] for row in model.crawl_resume()])
-        assert_same_rows(database.read(VISITED), [(url,) for url in model.visited | {e.url for e, _ in expected.visits}])
+        assert_same_rows(database.read(VISITED), zip(model.visited | {entry.url for entry, _ in expected.visits}))
         assert_same_rows(database.read(VISIT_LOG).select("url", "reason"), [(e.url, why) for e, why in expected.visits])
         assert database.read(QUEUE).isEmpty()
         assert run(crawl, tables, database) == 0
@@ -55,6 +57,14 @@ def test_a_capped_crawl_continues_to_the_same_articles(crawl, tables, model, cap
     assert_same_rows(database.read(ARTICLES), model.crawl_articles())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 2400], ids=["every wave", "the first wave"])
+def test_parsing_only_the_pages_of_a_wave_gives_the_same_articles(crawl, tables, model, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    database = tables.start_database(None)
+    crawl.run(database, Archive(tables.read(FETCHES), small_log_rows=0), tables.read(START_URLS))
+    assert_same_rows(database.read(ARTICLES), model.crawl_articles())
+
+
 @pytest.mark.parametrize("max_depth", [0, 1])
 def test_pages_at_the_depth_limit_are_stored_but_not_followed(crawl, tables, model, max_depth):
     database = tables.start_database(None)

@@ -59,11 +59,13 @@ def test_frequent_targets(spark, data_dir):
     exact = Counter(edge[1] for edge in model_of(data_dir).page_links())
     reported, n = dict(estimates.approx_frequent_targets(spark, data_dir).collect()), exact.total()
     assert {target for target, count in exact.items() if count >= 0.002 * n} <= reported.keys()
-    assert all(exact[target] >= 0.001 * n and abs(count - exact[target]) <= 0.001 * n for target, count in reported.items())
+    for target, count in reported.items():
+        assert exact[target] >= 0.001 * n and abs(count - exact[target]) <= 0.001 * n
 
 
 def test_summaries_stay_small_and_within_their_error(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 30 == 1, "warm").otherwise(F.col("id").cast("string"))
-    counts = dict(frequent_counts(spark.range(0, 90_000, numPartitions=2).select(key.alias("key")), "key", 99).collect())
+    rows = spark.range(0, 90_000, numPartitions=2).select(key.alias("key"))
+    counts = dict(frequent_counts(rows, "key", counters=99).collect())
     assert counts[None] == 90_000 and len(counts) <= 2 * 99 + 1
     assert 30_000 - 900 <= counts["hot"] <= 30_000 and 3000 - 900 <= counts["warm"] <= 3000

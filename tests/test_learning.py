@@ -27,7 +27,8 @@ def test_language_detector_is_accurate_and_reports_so(spark, sample_dir, tmp_pat
     tested = [doc for doc in documents if rows[doc.doc_id]["held_out"] and len(normalized(doc.text)) >= 100]
     measured = accuracy([(doc.lang, rows[doc.doc_id]["predicted"]) for doc in tested])
     assert measured >= 0.9
-    assert json.loads((tmp_path / EVALUATION_FILE).read_text()) == {"n_test": len(tested), "accuracy": pytest.approx(measured)}
+    reported = json.loads((tmp_path / EVALUATION_FILE).read_text())
+    assert reported == {"n_test": len(tested), "accuracy": pytest.approx(measured)}
 
     unseen = spark.createDataFrame([("der und die das mit",)], ["content"])
     assert_same_rows(TextClassifier.load(spark, str(tmp_path)).predict(unseen), [("de",)])
@@ -58,10 +59,12 @@ def test_awkward_pages_get_a_language_only_if_they_have_text(spark, odd_dir, mod
 
 
 def test_held_out_labels_have_no_effect(tables):
-    articles = tables.read(ARTICLES).withColumn("label", F.when(F.col("category").isin("Mill", "Farm"), F.col("category")))
+    label = F.when(F.col("category").isin("Mill", "Farm"), F.col("category"))
+    articles = tables.read(ARTICLES).withColumn("label", label)
     held_out = F.substring("hash", 1, 1).isin(*HELD_OUT_PREFIXES)
     tampered = articles.withColumn("label", F.when(held_out, "Aaa").otherwise(F.col("label")))
-    assert_same_rows(*(learn_and_predict(rows, "label", WORDS).select("url", "predicted") for rows in (articles, tampered)))
+    predictions = [learn_and_predict(rows, "label", WORDS).select("url", "predicted") for rows in (articles, tampered)]
+    assert_same_rows(*predictions)
 
 
 @pytest.mark.parametrize("label", [None, "only"])
@@ -70,7 +73,9 @@ def test_no_label_or_a_single_one_is_predicted_as_it_is(tables, label):
     assert_same_rows(learn_and_predict(articles, "label", WORDS).select("predicted").distinct(), [(label,)])
 
 
-@pytest.mark.parametrize("query", [learning.learn_language_id, learning.learn_page_language_gate, learning.learn_article_category])
+@pytest.mark.parametrize(
+    "query", [learning.learn_language_id, learning.learn_page_language_gate, learning.learn_article_category]
+)
 def test_empty_tables_teach_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
@@ -80,7 +85,8 @@ def test_planted_themes_are_found_and_named(spark):
     themes = {"bee": 60, "dam": 40, "tax": 20}
 
     def text(theme):
-        return " ".join(rng.choice([f"{theme}{rng.randrange(12)}", f"noise{rng.randrange(300)}", "the"]) for _ in range(60))
+        words = (rng.choice([f"{theme}{rng.randrange(12)}", f"noise{rng.randrange(300)}", "the"]) for _ in range(60))
+        return " ".join(words)
 
     rows = [(f"{theme}/{number}", text(theme)) for theme, size in themes.items() for number in range(size)]
     found = cluster_themes(spark.createDataFrame([*rows, ("blank/0", None)], ["url", "content"]), n_themes=3).collect()
@@ -91,5 +97,5 @@ def test_planted_themes_are_found_and_named(spark):
 
 def test_exactly_the_articles_without_a_keyword_are_clustered(spark, data_dir):
     model = model_of(data_dir)
-    expected = [(article.url,) for article in model.articles if model.category(article.content or "") == "Uncategorized"]
+    expected = [(row.url,) for row in model.articles if model.category(row.content or "") == "Uncategorized"]
     assert_same_rows(learning.cluster_uncategorized(spark, data_dir).select("url"), expected)

@@ -62,7 +62,8 @@ def test_href_examples(spark):
 
 
 def test_random_markup_is_divided_as_the_tokenizer_divides_it(spark):
-    pieces = "< > </ / <! <? <!-- --> - ! = \" ' <a <A href =x <p <title> </title <textarea> </textarea> <style> </style"
+    pieces = "< > </ / <! <? <!-- --> - ! = \" ' <a <A href =x <p"
+    pieces += " <title> </title <textarea> </textarea> <style> </style"
     pieces = [*pieces.split(), " ", " ", " ", "\n", "x", "é", "&amp;", "&", "<a href=", "<a href='y'>", ">", ">"]
     rng = random.Random(0)
     pages = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(20_000)]

@@ -7,7 +7,7 @@ from pagesheaf.functions import urls
 from pagesheaf.operators.language import FunctionWords
 from pagesheaf.operators.quality import QualityGate, judge
 from pagesheaf.operators.taxonomy import Taxonomy
-from pagesheaf.operators.terms import MAX_INLINE_ENTRIES, distinct_labels
+from pagesheaf.operators.terms import MAX_INLINE_ENTRIES
 from pagesheaf.operators.whitelist import Whitelist
 from pagesheaf.sources import schemas
 from pagesheaf.sources.scratch import checkpoint
@@ -67,7 +67,8 @@ def test_empty_settings_match_nothing(spark):
 
 
 def test_gate_with_joined_settings_gives_the_same_verdicts(tables, model):
-    gate = QualityGate(Whitelist(tables.read(schemas.TRUSTED_HOSTS), 0), FunctionWords(tables.read(schemas.FUNCTION_WORDS), 0))
+    whitelist = Whitelist(tables.read(schemas.TRUSTED_HOSTS), max_inline=0)
+    gate = QualityGate(whitelist, FunctionWords(tables.read(schemas.FUNCTION_WORDS), max_inline=0))
     judged = judge(checkpoint(gate.checked_pages(tables.read(schemas.FETCHES))), "fetch_id")
     assert_same_rows(judged.select("url", "reason"), model.gate().items())
 
@@ -93,6 +94,7 @@ def test_only_an_accepted_page_makes_later_copies_duplicates(spark):
     assert_same_rows(judged.select("url", "reason"), [(url, reason) for url, _, reason in examples])
 
 
-def test_too_many_labels_are_refused_rather_than_collected(spark):
-    with pytest.raises(ValueError, match="too many"):
-        distinct_labels(spark.range(5), "id", limit=4)
+def test_too_many_categories_are_refused_rather_than_collected(spark, monkeypatch):
+    monkeypatch.setattr("pagesheaf.operators.taxonomy.MAX_CATEGORIES", 4)
+    with pytest.raises(ValueError, match="at most 4 categories"):
+        Taxonomy(Taxonomy.default(spark).table, max_inline=0).categories()

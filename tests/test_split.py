@@ -18,7 +18,9 @@ from tests.support.compare import assert_same_rows
 
 MADE_UP_DATABASE = """
 PRAGMA journal_mode = WAL;
-CREATE TABLE articles (url TEXT PRIMARY KEY, title, content TEXT, category TEXT, scraped_date TIMESTAMP, hash TEXT UNIQUE);
+CREATE TABLE articles (
+    url TEXT PRIMARY KEY, title, content TEXT, category TEXT, scraped_date TIMESTAMP, hash TEXT UNIQUE
+);
 INSERT INTO articles VALUES ('a', '', NULL, 'Mill, Farm', '2025-03-09 02:30:00', '1'), ('b', 7, 'ぬ🌱', NULL, NULL, '2');
 CREATE TABLE pending_urls (id INTEGER PRIMARY KEY AUTOINCREMENT, url TEXT UNIQUE, depth INTEGER);
 INSERT INTO pending_urls VALUES (5, 'c', 1);
@@ -78,7 +80,8 @@ def test_a_sqlite_file_is_split_into_sqlite_files_with_its_keys(spark, sqlite_fi
     assert result.n_stores == 3
     assert sorted(path.name for path in files.glob("*.db")) == ["Farm.db", "Mill.db", "Uncategorized.db"]
     assert query(files / "Farm.db", "SELECT name FROM sqlite_schema WHERE type = 'table'") == [("articles",)]
-    assert query(files / "Farm.db", "SELECT * FROM articles") == [("a", "", None, "Mill, Farm", "2025-03-09 02:30:00", "1")]
+    article = ("a", "", None, "Mill, Farm", "2025-03-09 02:30:00", "1")
+    assert query(files / "Farm.db", "SELECT * FROM articles") == [article]
     assert query(files / "Mill.db", 'SELECT * FROM "my ""list"".v2"') == [(1, 2.0, "Mill|Mill", b"\x00\xff")]
     assert query(files / "Mill.db", "SELECT code FROM optional_key ORDER BY code") == [(None,), (None,), ("x",)]
     assert query(files / "Uncategorized.db", "SELECT * FROM pending_urls") == [(5, "c", 1)]
@@ -99,7 +102,7 @@ def test_a_large_store_goes_into_volumes_and_comes_back_whole_in_ranges(spark, t
     rows = spark.range(3000).select(store.alias("store"), "id", F.repeat(F.lit("x"), 100).alias("text"))
     write_store_files({"t": StoredTable(rows, "store", (("id",),))}, str(tmp_path / "out"), bytes_per_volume=120_000)
     names = sorted(path.name for path in (tmp_path / "out").glob("*.db"))
-    assert names == ["007.db", "_big_100% 2.db", "_big_100% 3.db", "_big_100%.db"]
+    assert names == ["007.db", "_big_100% (volume 2).db", "_big_100% (volume 3).db", "_big_100%.db"]
     assert_same_rows(SqliteFiles(spark, str(tmp_path / "out"), bytes_per_task=30_000).read("t", "store"), rows)
     with pytest.raises(FileExistsError):
         write_store_files({"t": StoredTable(rows, "store")}, str(tmp_path / "out"))

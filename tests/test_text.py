@@ -40,12 +40,13 @@ def test_kind_and_length_of_white_space_do_not_matter(spark):
 
 
 def test_words_lose_their_marks(spark):
-    assert evaluate(spark, text.words, [None, "", "a.b,  c! ?"]) == [[], [], ["ab", "c"]]
+    assert evaluate(spark, text.distinct_words, [None, "", "a.b,  c! ? ab"]) == [[], [], ["ab", "c"]]
 
 
 def test_whole_words_have_no_word_character_beside_them(spark):
     examples = {"c++": True, "abc++ c++.": True, "c+": False, "éc++": False, "𠮷c++": False, "🌱c++": True, "c++_": False}
-    assert evaluate(spark, lambda value: text.contains_whole_word(value, F.lit("c++")), examples) == list(examples.values())
+    found = evaluate(spark, lambda value: text.contains_whole_word(value, F.lit("c++")), examples)
+    assert found == list(examples.values())
 
 
 def test_timestamps_ignore_the_hour_that_the_session_zone_skips(spark):

@@ -10,7 +10,7 @@ import pytest
 
 from pagesheaf.defaults import RUN_TIME
 from pagesheaf.jobs.crawl import Crawl
-from pagesheaf.jobs.fetch import LiveWeb
+from pagesheaf.jobs.page_sources import LiveWeb
 from pagesheaf.plans import settings
 from pagesheaf.sources import web
 from pagesheaf.sources.schemas import ARTICLES, FETCHES, START_URLS
@@ -57,7 +57,8 @@ def test_only_http_urls_are_requested(monkeypatch, url):
 
 
 def test_a_site_is_fetched_in_order_with_pauses_and_a_stopped_run_continues(spark, tables):
-    urls = [f"https://{name}/{number}" for number in range(3) for name in ("ok.test", "WWW.ok.test:81")] + ["https://b.test"]
+    urls = [f"https://{name}/{number}" for number in range(3) for name in ("ok.test", "WWW.ok.test:81")]
+    urls.append("https://b.test")
     queue = spark.createDataFrame(enumerate(urls), ["id", "url"])
     client = web.WebClient(get=lambda url, timeout: {"http_status": 200, "html": url}, pause_seconds=0.1)
     live = LiveWeb(tables.start_database(None), client, urls_per_site=4)
