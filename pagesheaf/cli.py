@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesheaf import defaults
+from pagesheaf import schemas
+from pagesheaf.files import SharedPath
 from pagesheaf.jobs import exchange, split
 from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.curate import Curation
@@ -27,9 +29,7 @@ from pagesheaf.plans import (
     store,
 )
 from pagesheaf.session import build_session
-from pagesheaf.sources import schemas
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.files import SharedPath
 from pagesheaf.sources.tables import InputTables, read_start_list
 from pagesheaf.sources.web import WebClient
 from pagesheaf.streaming import pages as page_streams

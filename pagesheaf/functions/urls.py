@@ -89,11 +89,15 @@ def _without_dot_segments(url: Column) -> Column:
     parts = rf"(?s)^({_ORIGIN})(?:\.\.?(?:/|(?=\?)|\z))*+([^?]*+)(.*)"
     origin, path, query = (F.regexp_extract(url, parts, group) for group in (1, 2, 3))
     segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*|[^/]+"), 0)
-    walked = F.aggregate(
-        segments,
-        F.array().cast("array<string>"),
-        lambda kept, segment: F.when(segment == "/.", kept)
-        .when(segment == "/..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
-        .otherwise(F.concat(kept, F.array(segment))),
-    )
-    return F.when(url.rlike(_DOT_SEGMENT), F.concat(origin, F.array_join(walked, ""), query)).otherwise(url)
+
+    def step_back(state: Column, segment: Column) -> Column:
+        """Going from the last segment to the first, each ``..`` cancels the next real segment that comes."""
+        return (
+            F.when(segment == "/.", state)
+            .when(segment == "/..", state.withField("ups", state["ups"] + 1))
+            .when(state["ups"] > 0, state.withField("ups", state["ups"] - 1))
+            .otherwise(state.withField("kept", F.concat(segment, state["kept"])))
+        )
+
+    walked = F.aggregate(F.reverse(segments), F.struct(F.lit(0).alias("ups"), F.lit("").alias("kept")), step_back)
+    return F.when(url.rlike(_DOT_SEGMENT), F.concat(origin, walked["kept"], query)).otherwise(url)

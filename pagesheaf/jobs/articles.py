@@ -1,5 +1,7 @@
 """Writing to the main articles table and keeping it in line with today's rules."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,20 @@ from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, writes_as_articles
+from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, QUARANTINE, WRITE_LEDGER
+from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.sources.database import Append, Changes, Database, Merge, Replace
-from pagesheaf.sources.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, QUARANTINE, WRITE_LEDGER
-from pagesheaf.sources.scratch import checkpoint, staged
 from pagesheaf.sources.tables import spread
 
 QUARANTINE_FLAGS = ("bad_language", "bad_source", "too_short", "bad_hash")
 
 
+def stored_hashes(database: Database, pages: DataFrame, *also_in: str) -> DataFrame:
+    """At least those hashes of ``pages`` that the articles table, or one of the tables ``also_in``, holds."""
+    held = (database.read_matching(name, pages.select("hash")).select("hash") for name in (ARTICLES, *also_in))
+    return reduce(DataFrame.union, held)
+
+
 def store_accepted(database: Database, articles: DataFrame, along_with: Changes, mirror: bool) -> None:
     """Commit articles that passed the gate along with other changes; with ``mirror`` to their stores as well.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.timestamps import utc_now
-from pagesheaf.jobs.articles import store_accepted
+from pagesheaf.jobs.articles import store_accepted, stored_hashes
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.page_sources import PageSource
 from pagesheaf.jobs.queue import add_start_urls, new_entries, urls_not_in
@@ -23,9 +23,9 @@ from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
+from pagesheaf.schemas import ARTICLES, ARTICLES_BEFORE_CRAWL, QUEUE, VISIT_LOG, VISITED
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Append, Database, Replace
-from pagesheaf.sources.schemas import ARTICLES, QUEUE, VISIT_LOG, VISITED
-from pagesheaf.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,8 @@ _PROGRESS_NOTE = "unfinished_crawl"
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far a run has got. ``run`` is the number of the commit that opened it."""
+    """How far a run has got."""
 
-    run: int
     waves: int = 0
     stored: int = 0
 
@@ -67,20 +66,21 @@ class Crawl:
             database.create(QUEUE, VISITED, ARTICLES, VISIT_LOG)
             if start_urls is not None:
                 add_start_urls(database, start_urls)
-            progress = _Progress(**database.notes.setdefault(_PROGRESS_NOTE, {"run": database.version + 1}))
+            if _PROGRESS_NOTE not in database.notes:
+                database.freeze(ARTICLES, ARTICLES_BEFORE_CRAWL)
+            progress = _Progress(**database.notes.setdefault(_PROGRESS_NOTE, {}))
         if self.mirror:
             mirror_new_articles(database)
 
-        at_start = database.as_of(progress.run)
         with source.open(self._prepare) as find_pages:
             while self._may_go_on(progress) and not database.read(QUEUE).isEmpty():
                 taken = urls_not_in(database, first_per_key(database.read(QUEUE), ["url"], "id"), VISITED)
                 pages = find_pages(taken)
-                visits = _judge(taken, pages, at_start, database.read(VISIT_LOG).where(F.col("run") == progress.run))
-                progress = self._commit_wave(database, visits, pages, progress)
+                progress = self._commit_wave(database, self._judge(database, taken, pages), pages, progress)
                 log.info("%d articles stored after wave %d", progress.stored, progress.waves)
 
         with database.transaction():
+            database.clear(ARTICLES_BEFORE_CRAWL)
             del database.notes[_PROGRESS_NOTE]
         log.info("The crawl stored %d articles", progress.stored)
         return progress.stored
@@ -94,6 +94,18 @@ class Crawl:
         pages = self.gate.checked_pages(fetches, title=stores, links=True)
         return pages.select("url", *CHECK_COLUMNS, "links", *(("title", "content") if stores else ()))
 
+    def _judge(self, database: Database, taken: DataFrame, pages: DataFrame) -> DataFrame:
+        """The queue rows ``taken`` with their ``hash`` and ``reason``.
+
+        Hashes count as stored if they are now or were when the run began, so replacing an article does not
+        free its old hash in mid-run. A trial finds what it would have stored in its log.
+        """
+        checked = checkpoint(taken.join(pages.select("url", *CHECK_COLUMNS), "url", "left"))
+        stored = stored_hashes(database, checked, ARTICLES_BEFORE_CRAWL)
+        if self.taxonomy is None:
+            stored = stored.union(quality.accepted(database.read(VISIT_LOG)).select("hash"))
+        return checkpoint(quality.judge(checked, "id", stored).select(*frontier.QUEUE_COLUMNS, "hash", "reason"))
+
     def _commit_wave(self, database: Database, visits: DataFrame, pages: DataFrame, before: _Progress) -> _Progress:
         """Save the visits up to the one that reaches the cap, their articles and the queue that is left."""
         queue = database.read(QUEUE).select(*frontier.QUEUE_COLUMNS)
@@ -107,9 +119,9 @@ class Crawl:
         changes = {
             QUEUE: lambda: Replace(waiting.unionByName(self._follow_links(database, accepted))),
             VISITED: Append(visits.select("url")),
-            VISIT_LOG: Append(visits.withColumn("run", F.lit(before.run))),
+            VISIT_LOG: Append(visits),
         }
-        after = _Progress(before.run, before.waves + 1, before.stored + n_accepted)
+        after = _Progress(before.waves + 1, before.stored + n_accepted)
         with database.transaction():
             if self.taxonomy is None:
                 database.write(changes)
@@ -127,17 +139,5 @@ class Crawl:
         return new_entries(database, fresh, ["parent_id", "link_pos"])[0]
 
 
-def _judge(taken: DataFrame, pages: DataFrame, at_start: Database, earlier_visits: DataFrame) -> DataFrame:
-    """The queue rows ``taken`` with their ``hash`` and ``reason``.
-
-    Hashes count as stored if they were when the run began or were accepted since. So replacing an article
-    does not free its old hash in mid-run.
-    """
-    checked = checkpoint(taken.join(pages.select("url", *CHECK_COLUMNS), "url", "left"))
-    stored = at_start.read_matching(ARTICLES, checked.select("hash")).select("hash")
-    judged = quality.judge(checked, "id", stored.union(quality.accepted(earlier_visits).select("hash")))
-    return checkpoint(judged.select(*frontier.QUEUE_COLUMNS, "hash", "reason"))
-
-
 def _nth_id(visits: DataFrame, n: int) -> int:
     return with_position(visits.select("id"), ["id"], "place").where(F.col("place") == n).first()["id"]

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pagesheaf import defaults
 from pagesheaf.functions.text import content_hash, lower_case, normalize
 from pagesheaf.functions.timestamps import utc_now
-from pagesheaf.jobs.articles import store_accepted
+from pagesheaf.jobs.articles import store_accepted, stored_hashes
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators import frontier, quality
 from pagesheaf.operators.language import passes_language
@@ -18,9 +17,9 @@ from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
+from pagesheaf.schemas import ACCEPTED_HASHES, DISCOVERED, QUEUE, REJECTED, VISITED
+from pagesheaf.scratch import bucketed, checkpoint
 from pagesheaf.sources.database import Append, Database, Replace
-from pagesheaf.sources.schemas import ACCEPTED_HASHES, ARTICLES, DISCOVERED, QUEUE, REJECTED, VISITED
-from pagesheaf.sources.scratch import bucketed, checkpoint
 
 CURATED_DOCUMENTS = "curated_documents"
 
@@ -34,17 +33,15 @@ class Curation:
     run_time: datetime | None = None
     mirror: bool = False
 
-    def run(self, database: Database, fetches: DataFrame, since_version: int | None = None) -> DataFrame:
+    def run(self, database: Database, fetches: DataFrame, *also_stored: str) -> DataFrame:
         """Curate the URLs of ``fetches`` that are not visited yet; returns ``(url, fetch_id, hash, reason)`` of all.
 
         Articles, visited list and rejected URLs are committed together, so running again changes nothing.
-        With ``since_version``, hashes stored at that commit still count even if their article was replaced since.
+        The hashes in the tables ``also_stored`` count as stored, like those of the articles.
         """
         checked = self.gate.checked_pages(fetches, title=True)
         with bucketed(checked.select("url", "fetch_id", "title", "content", *CHECK_COLUMNS), "url") as pages:
-            states = [database] if since_version is None else [database, database.as_of(since_version)]
-            stored = (state.read_matching(ARTICLES, pages.select("hash")) for state in states)
-            verdicts = _judge_unvisited(database, pages, *stored)
+            verdicts = _judge_unvisited(database, pages, *also_stored)
             taken = verdicts.where(F.col("reason") != quality.VISITED_BEFORE)
             rejected = taken.where(F.col("reason") != quality.ACCEPTED).select("url", "fetch_id", "reason")
             accepted = pages.join(quality.accepted(verdicts).select("url"), "url", "left_semi")
@@ -62,8 +59,7 @@ def discover_links(database: Database, fetches: DataFrame, gate: QualityGate) ->
     """
     checked = gate.checked_pages(fetches, links=True)
     with bucketed(checked.select("url", "fetch_id", "links", *CHECK_COLUMNS), "url") as pages:
-        stored = (database.read_matching(name, pages.select("hash")) for name in (ARTICLES, ACCEPTED_HASHES))
-        verdicts = _judge_unvisited(database, pages, *stored)
+        verdicts = _judge_unvisited(database, pages, ACCEPTED_HASHES)
         accepted = quality.accepted(verdicts)
         parents = pages.join(accepted, "url", "left_semi").withColumnRenamed("fetch_id", "parent_fetch_id")
         offers = frontier.first_offers(parents, "parent_fetch_id", gate.whitelist)
@@ -100,12 +96,12 @@ def curate_documents(
     return database.read(CURATED_DOCUMENTS)
 
 
-def _judge_unvisited(database: Database, pages: DataFrame, *stored: DataFrame) -> DataFrame:
+def _judge_unvisited(database: Database, pages: DataFrame, *also_stored: str) -> DataFrame:
     """The verdict on every page. One that was visited before is only marked so, and claims no hash."""
     visited = database.read_matching(VISITED, pages.select("url"))
     marked = frontier.with_presence(pages.select("url", "fetch_id", *CHECK_COLUMNS), visited, "visited")
     unvisited = ~F.col("visited")
     marked = checkpoint(marked.withColumn("eligible", F.col("eligible") & unvisited))
-    judged = quality.judge(marked, "fetch_id", reduce(DataFrame.union, (table.select("hash") for table in stored)))
+    judged = quality.judge(marked, "fetch_id", stored_hashes(database, marked, *also_stored))
     reason = F.when(unvisited, F.col("reason")).otherwise(quality.VISITED_BEFORE)
     return checkpoint(judged.select("url", "fetch_id", "hash", reason.alias("reason")))

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from pagesheaf.files import SharedPath
 from pagesheaf.operators.stores import STORE
+from pagesheaf.schemas import ARTICLES, MIRROR, QUEUE, VISITED
 from pagesheaf.sources.database import Append, Database, Replace
-from pagesheaf.sources.files import SharedPath
-from pagesheaf.sources.schemas import ARTICLES, MIRROR, QUEUE, VISITED
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, write_store_files
 
 log = logging.getLogger(__name__)

@@ -6,10 +6,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesheaf.files import SharedPath
 from pagesheaf.functions.text import content_length
 from pagesheaf.operators.text_classifier import Features, TextClassifier
-from pagesheaf.sources.files import SharedPath
-from pagesheaf.sources.scratch import checkpoint, new_folder
+from pagesheaf.scratch import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 

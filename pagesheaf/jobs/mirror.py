@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, within, writes_as_articles
+from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, MIRROR_BACKLOG
 from pagesheaf.sources.database import Append, Database, Merge, Replace
-from pagesheaf.sources.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, MIRROR_BACKLOG
 
 log = logging.getLogger(__name__)
 

@@ -13,9 +13,9 @@ from pagesheaf.functions import responses, urls
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.ordering import OrderedGroups, with_position
 from pagesheaf.operators.skew import fits_broadcast, last_per_key
+from pagesheaf.schemas import FETCHES, QUEUE, VISITED
+from pagesheaf.scratch import bucketed, checkpoint
 from pagesheaf.sources.database import Append, Database
-from pagesheaf.sources.schemas import FETCHES, QUEUE, VISITED
-from pagesheaf.sources.scratch import bucketed, checkpoint
 from pagesheaf.sources.tables import spread
 from pagesheaf.sources.web import WebClient
 

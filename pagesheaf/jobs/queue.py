@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pagesheaf.functions import responses
 from pagesheaf.operators import frontier
 from pagesheaf.operators.ordering import number_and_count
+from pagesheaf.schemas import ARTICLES, QUEUE, VISITED
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Append, Database, Merge, Replace
-from pagesheaf.sources.schemas import ARTICLES, QUEUE, VISITED
-from pagesheaf.sources.scratch import checkpoint
 
 _LAST_ID_NOTE = "last_queue_id"
 

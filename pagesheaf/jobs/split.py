@@ -9,14 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesheaf.files import SharedPath
 from pagesheaf.functions.cells import store_name
 from pagesheaf.operators.stores import STORE, find_category_column, free_store_column, route, row_categories
 from pagesheaf.operators.upsert import displaced_keys, within
+from pagesheaf.schemas import ARTICLES, KEYS, MIRROR, Keys
+from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.session import concurrently
 from pagesheaf.sources.database import Change, Database, Merge, Replace
-from pagesheaf.sources.files import SharedPath
-from pagesheaf.sources.schemas import ARTICLES, KEYS, MIRROR, Keys
-from pagesheaf.sources.scratch import checkpoint, staged
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable
 from pagesheaf.sources.tables import InputTables
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.operators.skew import join_small, narrowed, salted_join
-from pagesheaf.sources.scratch import bucketed, checkpoint, staged
+from pagesheaf.scratch import bucketed, checkpoint, staged
 
 EDGES_PER_SLICE = 100_000
 MANY_REACHED = 5_000_000

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.scratch import checkpoint
 
 BLOCK_ROWS = 1024
 

@@ -14,7 +14,7 @@ from pagesheaf.operators.pages import first_fetches, links_column, parse, title_
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
-from pagesheaf.sources.schemas import ARTICLE_COLUMNS
+from pagesheaf.schemas import ARTICLE_COLUMNS
 
 VISITED_BEFORE = "Visited"
 FAILED = "Failed"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.scratch import checkpoint
 
 SALTS = 1024
 MAX_BROADCAST_BYTES = 256 * 2**20

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant, let
 from pagesheaf.operators.skew import salted_join
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.scratch import checkpoint
 
 MAX_INLINE_ENTRIES = 5_000
 

@@ -14,8 +14,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesheaf.files import SharedPath
 from pagesheaf.functions.expressions import constant
-from pagesheaf.sources.files import SharedPath
 
 MAX_CLASSES = 250
 

@@ -13,8 +13,8 @@ from pagesheaf.functions.expressions import constant
 from pagesheaf.functions.text import distinct_words
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.taxonomy import Taxonomy
+from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
-from pagesheaf.sources.scratch import checkpoint
 
 VOCABULARY_SIZE = 2**16
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.ordering import OrderedGroups
 from pagesheaf.operators.skew import last_per_key
-from pagesheaf.sources.schemas import ARTICLE_COLUMNS, Keys
+from pagesheaf.schemas import ARTICLE_COLUMNS, Keys
 
 
 def surviving_writes(writes: DataFrame, keys: Keys, order: Column | str) -> DataFrame:

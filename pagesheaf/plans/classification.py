@@ -7,7 +7,7 @@ from pagesheaf.functions.expressions import constant
 from pagesheaf.functions.text import contains_whole_word
 from pagesheaf.operators.taxonomy import Taxonomy, best_category, category_scores
 from pagesheaf.plans import settings
-from pagesheaf.sources.schemas import ARTICLES
+from pagesheaf.schemas import ARTICLES
 from pagesheaf.sources.tables import InputTables
 
 

@@ -15,8 +15,7 @@ from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.quality import ACCEPTED, REASONS
 from pagesheaf.operators.stores import STORE, flag_new_articles, flag_new_copies
 from pagesheaf.plans import settings
-from pagesheaf.sources.database import Database
-from pagesheaf.sources.schemas import (
+from pagesheaf.schemas import (
     ARTICLE_COLUMNS,
     ARTICLE_KEYS,
     ARTICLES,
@@ -27,6 +26,7 @@ from pagesheaf.sources.schemas import (
     VISIT_LOG,
     VISITED,
 )
+from pagesheaf.sources.database import Database
 from pagesheaf.sources.tables import InputTables
 
 _SAVED_STATE = (QUEUE, VISITED, ARTICLES)

@@ -11,8 +11,8 @@ from pagesheaf.functions.text import content_length
 from pagesheaf.operators.pages import page_edges
 from pagesheaf.operators.sketches import BloomFilter, frequent_counts
 from pagesheaf.operators.stores import STORE, with_home_store
-from pagesheaf.sources.schemas import ARTICLES, FETCHES, VISITED
-from pagesheaf.sources.scratch import checkpoint, new_folder
+from pagesheaf.schemas import ARTICLES, FETCHES, VISITED
+from pagesheaf.scratch import checkpoint, new_folder
 from pagesheaf.sources.tables import InputTables
 
 

@@ -10,7 +10,7 @@ from pagesheaf.jobs import queue as queue_jobs
 from pagesheaf.operators.frontier import polite_schedule, unknown_urls, with_presence
 from pagesheaf.operators.ordering import with_position
 from pagesheaf.plans import settings
-from pagesheaf.sources.schemas import ARTICLES, FETCHES, QUEUE, START_URLS, VISITED
+from pagesheaf.schemas import ARTICLES, FETCHES, QUEUE, START_URLS, VISITED
 from pagesheaf.sources.tables import InputTables
 
 

@@ -12,7 +12,7 @@ from pagesheaf.operators.pages import first_fetches, parse
 from pagesheaf.operators.text_classifier import LETTER_GROUPS, WORDS
 from pagesheaf.operators.themes import cluster_themes, marker_words
 from pagesheaf.plans import settings
-from pagesheaf.sources.schemas import ARTICLES, DOCUMENTS, FETCHES
+from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES
 from pagesheaf.sources.tables import InputTables
 
 

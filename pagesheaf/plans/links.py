@@ -9,8 +9,8 @@ from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.pages import first_fetches, link_edges, page_edges
 from pagesheaf.operators.skew import first_per_key, salted_join
 from pagesheaf.plans import settings
-from pagesheaf.sources.schemas import ARTICLE_WRITES, ARTICLES, FETCHES, START_URLS
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.schemas import ARTICLE_WRITES, ARTICLES, FETCHES, START_URLS
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.tables import InputTables
 
 

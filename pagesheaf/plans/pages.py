@@ -20,8 +20,8 @@ from pagesheaf.operators.pages import (
 )
 from pagesheaf.operators.skew import last_per_key
 from pagesheaf.plans import settings
+from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES
 from pagesheaf.sources.database import Replace
-from pagesheaf.sources.schemas import ARTICLES, DOCUMENTS, FETCHES
 from pagesheaf.sources.tables import InputTables
 
 

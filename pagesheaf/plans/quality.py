@@ -9,9 +9,9 @@ from pagesheaf.operators.pages import first_fetches, parse
 from pagesheaf.operators.quality import CHECK_COLUMNS, REASONS, judge
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.plans import settings
+from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES, VISITED
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Replace
-from pagesheaf.sources.schemas import ARTICLES, DOCUMENTS, FETCHES, VISITED
-from pagesheaf.sources.scratch import checkpoint
 from pagesheaf.sources.tables import InputTables
 
 

@@ -7,7 +7,7 @@ from pagesheaf.operators.language import FunctionWords
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
-from pagesheaf.sources.schemas import FUNCTION_WORDS, KEYWORDS, TRUSTED_HOSTS
+from pagesheaf.schemas import FUNCTION_WORDS, KEYWORDS, TRUSTED_HOSTS
 from pagesheaf.sources.tables import InputTables
 
 log = logging.getLogger(__name__)

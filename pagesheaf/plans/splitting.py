@@ -13,9 +13,9 @@ from pagesheaf.jobs.split import SourceTable, source_tables, split_source, split
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.stores import STORE, flag_copies, route, row_categories
+from pagesheaf.schemas import ARTICLES, ATTACHMENTS, FETCHES, KEYS, MIRROR, NOTES, QUEUE, VISITED
+from pagesheaf.scratch import checkpoint, new_folder
 from pagesheaf.sources.database import Replace
-from pagesheaf.sources.schemas import ARTICLES, ATTACHMENTS, FETCHES, KEYS, MIRROR, NOTES, QUEUE, VISITED
-from pagesheaf.sources.scratch import checkpoint, new_folder
 from pagesheaf.sources.sqlite import SqliteFiles
 from pagesheaf.sources.tables import InputTables
 

@@ -11,7 +11,7 @@ from pagesheaf.jobs import mirror as mirror_jobs
 from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.upsert import version_history
 from pagesheaf.plans import settings
-from pagesheaf.sources.schemas import ARTICLE_WRITES, ARTICLES, MIRROR, QUARANTINE
+from pagesheaf.schemas import ARTICLE_WRITES, ARTICLES, MIRROR, QUARANTINE
 from pagesheaf.sources.tables import InputTables
 
 

@@ -15,15 +15,19 @@ TRUSTED_HOSTS = "trusted_hosts"
 FUNCTION_WORDS = "function_words"
 
 VISIT_LOG = "visit_log"
-ACCEPTED_HASHES = "accepted_hashes"
 REJECTED = "rejected_urls"
 QUARANTINE = "quarantined_articles"
-MIRROR_BACKLOG = "mirror_backlog"
-WRITE_LEDGER = "write_ledger"
 DISCOVERED = "discovered_urls"
 FIRST_SEEN = "first_seen_urls"
 FETCH_HEALTH = "fetch_health"
 
+# Tables that jobs keep for their own use. The underscore leaves them out when a database serves as input.
+ACCEPTED_HASHES = "_accepted_hashes"
+ARTICLES_BEFORE_CRAWL = "_articles_before_crawl"
+ARTICLES_BEFORE_STREAM = "_articles_before_stream"
+MIRROR_BACKLOG = "_mirror_backlog"
+WRITE_LEDGER = "_write_ledger"
+
 ARTICLE_COLUMNS = ("url", "title", "content", "category", "scraped_date", "hash")
 _ARTICLE = "url string, title string, content string, category string, scraped_date timestamp_ntz, hash string"
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesheaf.sources.files import SharedPath
+from pagesheaf.files import SharedPath
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -26,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesheaf.files import SharedPath
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.skew import fits_broadcast, narrowed
+from pagesheaf.schemas import SCHEMAS
+from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
-from pagesheaf.sources.files import SharedPath
-from pagesheaf.sources.schemas import SCHEMAS
-from pagesheaf.sources.scratch import checkpoint
 
 COMMITS_FOLDER = "_commits"
 SMALL_PART_BYTES = 128 * 2**20
@@ -85,21 +86,27 @@ class _Table:
 
 
 class Database:
-    """The tables in ``root`` as of one commit, by default the newest. The folder is created on first write.
+    """The tables in ``root`` as its newest commit has them. The folder is created on first write.
 
     ``notes`` holds small JSON values that are committed along with the tables, such as how far a job got.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, version: int | None = None, small_part_bytes: int = SMALL_PART_BYTES
-    ):
+    def __init__(self, spark: SparkSession, root: str, small_part_bytes: int = SMALL_PART_BYTES):
         self.spark = spark
         self.root = SharedPath(spark, root)
         self._small_part_bytes = small_part_bytes
         self._in_transaction = False
         # Opening a table lists its files, which is worth doing once for each state of it.
         self._scans: dict[str, tuple[_Table, DataFrame]] = {}
-        self._load(self._newest_version() if version is None else version)
+
+        commits = (name for name in (self.root / COMMITS_FOLDER).names() if name.endswith(".json"))
+        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+        content = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        self.notes: dict[str, Any] = content.get("notes", {})
+        self._tables = {
+            name: _Table(table["schema"], table["store_column"], [_Part(**part) for part in table["parts"]])
+            for name, table in content.get("tables", {}).items()
+        }
 
     def names(self) -> list[str]:
         """The tables in the database."""
@@ -141,10 +148,6 @@ class Database:
         """Whether the table is large enough that an extra job to avoid shuffling it pays off."""
         return sum(part.size for part in self._table(name).parts) > self._small_part_bytes
 
-    def as_of(self, version: int) -> Database:
-        """The database as an earlier commit left it."""
-        return Database(self.spark, str(self.root), version, self._small_part_bytes)
-
     def unused_folders(self) -> list[str]:
         """Folders that only earlier commits or stopped jobs used, for the owner's retention policy to remove."""
         in_use = {"/".join(path.split("/")[:2]) for t in self._tables.values() for p in t.parts for path in p.paths}
@@ -159,13 +162,14 @@ class Database:
             yield
             return
         self._in_transaction = True
+        before = dict(self._tables), deepcopy(self.notes)
         try:
             yield
             content = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "notes": self.notes}
             self._commit_file(self.version + 1).publish_text(json.dumps(content))
             self.version += 1
         except BaseException:
-            self._load(self.version)
+            self._tables, self.notes = before
             raise
         finally:
             self._in_transaction = False
@@ -190,6 +194,11 @@ class Database:
             table = self._table(name)
             self._tables[name] = _Table(table.schema, table.store_column, [])
 
+    def freeze(self, name: str, as_name: str) -> None:
+        """Keep a table's present rows readable under another name. The two share their files."""
+        with self.transaction():
+            self._tables[as_name] = self._table(name)
+
     def adopt(self, name: str, location: str, schema: str, store_column: str | None = None) -> None:
         """Begin a table with the Parquet data at ``location``, which is neither copied nor ever changed."""
         data = SharedPath(self.spark, location)
@@ -271,22 +280,9 @@ class Database:
             raise KeyError(f"No table {name} in {self.root}")
         return _Table(_parsed(SCHEMAS[name]), None, [])
 
-    def _newest_version(self) -> int:
-        commits = (name for name in (self.root / COMMITS_FOLDER).names() if name.endswith(".json"))
-        return max((int(name.removesuffix(".json")) for name in commits), default=0)
-
     def _commit_file(self, version: int) -> SharedPath:
         return self.root / f"{COMMITS_FOLDER}/{version:08d}.json"
 
-    def _load(self, version: int) -> None:
-        content = json.loads(self._commit_file(version).read_text()) if version else {"tables": {}, "notes": {}}
-        self.version = version
-        self.notes: dict[str, Any] = content["notes"]
-        self._tables = {
-            name: _Table(table["schema"], table["store_column"], [_Part(**part) for part in table["parts"]])
-            for name, table in content["tables"].items()
-        }
-
 
 def _parsed(schema: str) -> dict:
     return StructType.fromDDL(schema).jsonValue()

@@ -1,7 +1,8 @@
 """SQLite files, read and written by Spark tasks without a database server.
 
 A large file is read by many tasks, in ranges of row ids. A file has only one writer, so a store that is
-too large for one task is written as several volumes.
+too large for one task is written as several volumes. Tasks reach the files through ``pyarrow.fs``: on a
+shared mount, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesheaf.files import SharedPath
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.skew import join_small
+from pagesheaf.schemas import Keys
 from pagesheaf.sources import sqlite_tasks
-from pagesheaf.sources.files import SharedPath
-from pagesheaf.sources.schemas import Keys
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sqlite_tasks)
@@ -54,7 +55,7 @@ class SqliteFiles:
             parent, _, name = str(path).rpartition("/")
             path, files = SharedPath(spark, f"{parent}/"), [name]
         else:
-            files = [name for name in path.names() if name.endswith(sqlite_tasks.SUFFIX)]
+            files = sqlite_tasks.list_files(path.uri)
         self._folder = path.uri
         describe = partial(sqlite_tasks.describe_files, self._folder, bytes_per_task)
         # One short description per table and file: as much as any Spark job holds about its input files.

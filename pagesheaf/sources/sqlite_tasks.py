@@ -11,7 +11,7 @@ from contextlib import closing
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 SUFFIX = ".db"
 
@@ -50,6 +50,13 @@ def store_of(file: str, db: sqlite3.Connection) -> str:
     return re.sub(r" \(volume [0-9]+\)$", "", file.removesuffix(SUFFIX))
 
 
+def list_files(folder: str) -> list[str]:
+    """The names of the database files in a folder, as tasks will see them."""
+    file_system, path = _locate(folder)
+    entries = file_system.get_file_info(FileSelector(path))
+    return sorted(entry.base_name for entry in entries if entry.is_file and entry.base_name.endswith(SUFFIX))
+
+
 def describe_files(folder: str, bytes_per_task: int, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each table of each file: its columns, its keys and the row id ranges to read it in."""
     for file in _items(tasks):

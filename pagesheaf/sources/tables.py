@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesheaf.files import SharedPath
 from pagesheaf.operators.ordering import with_position
+from pagesheaf.schemas import SCHEMAS, STORE_COLUMNS
+from pagesheaf.scratch import new_folder
 from pagesheaf.sources.database import COMMITS_FOLDER, Database, Replace
-from pagesheaf.sources.files import SharedPath
-from pagesheaf.sources.schemas import SCHEMAS, STORE_COLUMNS
-from pagesheaf.sources.scratch import new_folder
 
 _SUFFIX = ".parquet"
 
@@ -29,13 +29,15 @@ class InputTables:
     def names(self) -> list[str]:
         """The tables that are there, in name order."""
         plain = {name.removesuffix(_SUFFIX) for name in self._folder.names() if name.endswith(_SUFFIX)}
-        return sorted(plain.union(self._database.names() if self._database else []))
+        committed = self._database.names() if self._database else []
+        return sorted(plain.union(name for name in committed if not name.startswith("_")))
 
     def read(self, name: str) -> DataFrame:
         """One of the known tables, with its declared schema."""
+        schema = StructType.fromDDL(SCHEMAS[name])
         if self._in_database(name):
-            return self._database.read(name).to(StructType.fromDDL(SCHEMAS[name]))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
+            return self._database.read(name).to(schema)
+        return self.spark.read.schema(schema).parquet(self._location(name)).select(schema.names)
 
     def read_spread(self, name: str) -> DataFrame:
         """Like :meth:`read`, for a table whose every row is about to cost much work."""
@@ -57,14 +59,15 @@ class InputTables:
         return database
 
     def hand_over(self, name: str, database: Database, as_name: str | None = None) -> None:
-        """Let ``database`` begin with one of these tables. Plain Parquet data is used where it lies, not copied.
+        """Let ``database`` begin with one of these tables. Unpartitioned Parquet is used in place, not copied.
 
         If the database has the table already it stays as it is, so that a stopped job can be started again.
         """
         target, store_column = as_name or name, STORE_COLUMNS.get(name)
         if target in database.names():
             return
-        if self._in_database(name):
+        partitioned = any("=" in entry for entry in SharedPath(self.spark, self._location(name)).names())
+        if self._in_database(name) or partitioned:
             database.write({target: Replace(self.read(name), store_column)})
         else:
             database.adopt(target, self._location(name), SCHEMAS[name], store_column)

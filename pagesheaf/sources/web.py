@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.defaults import FETCH_TIMEOUT_SECONDS, PAUSE_BEFORE_FETCH_SECONDS
-from pagesheaf.sources.schemas import FETCHES, SCHEMAS
+from pagesheaf.schemas import FETCHES, SCHEMAS
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagesheaf.schemas import SCHEMAS
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.schemas import SCHEMAS
 
 _STREAMS_FOLDER = "_streams"
 

@@ -10,9 +10,9 @@ from pagesheaf.jobs.curate import Curation, discover_links
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators.quality import QualityGate
+from pagesheaf.schemas import ARTICLES, ARTICLES_BEFORE_STREAM, FETCH_HEALTH, FETCHES, FIRST_SEEN, VISITED
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Append, Database, Merge
-from pagesheaf.sources.schemas import FETCH_HEALTH, FETCHES, FIRST_SEEN, VISITED
-from pagesheaf.sources.scratch import checkpoint
 from pagesheaf.sources.tables import spread
 from pagesheaf.streaming.landing import Landing
 
@@ -21,21 +21,26 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
     """Curate pages as they arrive in ``fetch_id`` order, with the same outcome as one batch over all of them.
 
     The stream's memory is the visited and articles tables themselves, so no row is ever too late.
+    The hashes that it began with keep counting even when their articles are replaced.
     """
-    with database.transaction():
-        began_at = database.notes.setdefault("curation.first_version", database.version)
+    if ARTICLES_BEFORE_STREAM not in database.names():
+        database.freeze(ARTICLES, ARTICLES_BEFORE_STREAM)
     if curation.mirror:
         mirror_new_articles(database)
-    fetches = landing.read(database.spark, FETCHES)
-    return landing.start(fetches, database, "curation", lambda batch: curation.run(database, spread(batch), began_at))
+
+    def curate(batch: DataFrame) -> None:
+        curation.run(database, spread(batch), ARTICLES_BEFORE_STREAM)
+
+    return landing.start(landing.read(database.spark, FETCHES), database, "curation", curate)
 
 
 def start_link_discovery(database: Database, landing: Landing, gate: QualityGate) -> StreamingQuery:
     """Append each new link of an accepted page to the discovered URLs, as pages arrive in ``fetch_id`` order."""
-    fetches = landing.read(database.spark, FETCHES)
-    return landing.start(
-        fetches, database, "link_discovery", lambda batch: discover_links(database, spread(batch), gate)
-    )
+
+    def discover(batch: DataFrame) -> None:
+        discover_links(database, spread(batch), gate)
+
+    return landing.start(landing.read(database.spark, FETCHES), database, "link_discovery", discover)
 
 
 def start_first_sightings(database: Database, landing: Landing) -> StreamingQuery:

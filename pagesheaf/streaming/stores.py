@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pagesheaf.jobs.articles import apply_late_writes
 from pagesheaf.jobs.split import SourceTable
 from pagesheaf.operators.stores import STORE
+from pagesheaf.schemas import ARTICLE_WRITES, NOTES
 from pagesheaf.sources.database import Append, Database
-from pagesheaf.sources.schemas import ARTICLE_WRITES, NOTES
 from pagesheaf.streaming.landing import Landing
 
 

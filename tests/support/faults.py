@@ -3,8 +3,8 @@
 from itertools import count
 from unittest import mock
 
+from pagesheaf.files import SharedPath
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.files import SharedPath
 
 
 class Stopped(Exception):

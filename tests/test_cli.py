@@ -3,8 +3,8 @@
 import pytest
 
 from pagesheaf.cli import main, named_queries
+from pagesheaf.schemas import ARTICLES, MIRROR, VISIT_LOG
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.schemas import ARTICLES, MIRROR, VISIT_LOG
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import odd_tables, write_tables
 

@@ -9,8 +9,8 @@ from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.page_sources import Archive
 from pagesheaf.operators import skew
 from pagesheaf.plans import settings
+from pagesheaf.schemas import ARTICLES, FETCHES, MIRROR, MIRROR_BACKLOG, QUEUE, START_URLS, VISIT_LOG, VISITED
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.schemas import ARTICLES, FETCHES, MIRROR, MIRROR_BACKLOG, QUEUE, START_URLS, VISIT_LOG, VISITED
 from pagesheaf.sources.tables import InputTables
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stopped, fail_writes_to, stop_at_commit

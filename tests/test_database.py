@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pagesheaf import scratch
 from pagesheaf.operators import skew
-from pagesheaf.sources import scratch
 from pagesheaf.sources.database import Append, Database, Merge, Replace
 from pagesheaf.sources.tables import InputTables
 from tests.support.compare import assert_same_rows
@@ -52,11 +52,13 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, root):
     assert ids(Database(spark, root).read("a")) == [0]
 
 
-def test_earlier_commits_stay_readable_and_their_folders_are_listed(spark, root):
+def test_folders_are_listed_as_unused_only_when_no_frozen_table_needs_them(spark, root):
     database = Database(spark, root)
     database.write({"a": Replace(spark.range(1))})
+    database.freeze("a", "_before")
     database.write({"a": Replace(spark.range(2))})
-    assert ids(database.as_of(1).read("a")) == [0]
+    assert (ids(database.read("_before")), database.unused_folders()) == ([0], [])
+    database.clear("_before")
     assert [ids(spark.read.parquet(folder)) for folder in database.unused_folders()] == [[0]]
 
 
@@ -106,6 +108,17 @@ def test_each_store_is_readable_on_its_own_whatever_its_name(spark, root):
     for number, name in enumerate(names):
         assert_same_rows(database.read_store("../odd table", name), [(number,)])
 
+    # Made-up damage to all other stores shows that their files are not opened.
+    for file in Path(root).glob("*/*/_store=[!D]*/*.parquet"):
+        file.write_bytes(b"broken")
+    assert_same_rows(Database(spark, root).read_store("../odd table", "Drying"), [(0,)])
+
+
+def test_a_partitioned_input_keeps_its_partition_column(spark, root, tables, tmp_path):
+    tables.read("mirror_articles").write.partitionBy("store_name").parquet(f"{tmp_path}/mirror_articles.parquet")
+    database = InputTables(spark, str(tmp_path)).start_database(root, "mirror_articles")
+    assert_same_rows(database.read("mirror_articles"), tables.read("mirror_articles"))
+
 
 def test_a_database_serves_as_input(spark, root, tables):
     tables.start_database(root, "articles", "trusted_hosts")

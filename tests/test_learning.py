@@ -10,7 +10,7 @@ from pagesheaf.jobs.learn import EVALUATION_FILE, HELD_OUT_PREFIXES, learn_and_p
 from pagesheaf.operators.text_classifier import WORDS, TextClassifier
 from pagesheaf.operators.themes import cluster_themes
 from pagesheaf.plans import learning
-from pagesheaf.sources.schemas import ARTICLES
+from pagesheaf.schemas import ARTICLES
 from tests.support.compare import assert_same_rows
 from tests.support.fixtures import model_of
 from tests.support.plain_text import normalized

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pagesheaf.operators import skew
 from pagesheaf.plans import classification, learning, links, pages, quality, splitting, store
-from pagesheaf.sources.schemas import FETCHES
-from pagesheaf.sources.scratch import bucketed
+from pagesheaf.schemas import FETCHES
+from pagesheaf.scratch import bucketed
 from pagesheaf.sources.tables import InputTables, spread
 
 MARKUP_PASS, HREF_PASS, KEYWORD_PASS = "${literal}", "(?!href", ".keyword), lambda"

@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pagesheaf import schemas
 from pagesheaf.functions import urls
 from pagesheaf.operators.language import FunctionWords
 from pagesheaf.operators.quality import QualityGate, judge
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.terms import MAX_INLINE_ENTRIES
 from pagesheaf.operators.whitelist import Whitelist
-from pagesheaf.sources import schemas
-from pagesheaf.sources.scratch import checkpoint
+from pagesheaf.scratch import checkpoint
 from tests.support.compare import assert_same_rows
 
 inlined_or_joined = pytest.mark.parametrize("max_inline", [MAX_INLINE_ENTRIES, 0], ids=["inlined", "joined"])

@@ -10,9 +10,9 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from pagesheaf.jobs import exchange, split
+from pagesheaf.schemas import ARTICLE_KEYS, ARTICLES, ATTACHMENTS, MIRROR, QUEUE, VISITED
 from pagesheaf.sources import sqlite_tasks
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.schemas import ARTICLE_KEYS, ARTICLES, ATTACHMENTS, MIRROR, QUEUE, VISITED
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, write_store_files
 from tests.support.compare import assert_same_rows
 

@@ -12,8 +12,8 @@ from pagesheaf.defaults import RUN_TIME
 from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.page_sources import LiveWeb
 from pagesheaf.plans import settings
+from pagesheaf.schemas import ARTICLES, FETCHES, START_URLS
 from pagesheaf.sources import web
-from pagesheaf.sources.schemas import ARTICLES, FETCHES, START_URLS
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stopped, stop_at_commit
 

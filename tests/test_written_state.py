@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagesheaf.plans import crawling, frontier, pages, splitting, store
+from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLES, MIRROR, QUARANTINE, QUEUE, REJECTED, VISITED
 from pagesheaf.sources.database import Database
-from pagesheaf.sources.schemas import ARTICLE_COLUMNS, ARTICLES, MIRROR, QUARANTINE, QUEUE, REJECTED, VISITED
 from tests.support.compare import assert_same_rows
 from tests.support.model import replaced, store_name
 
