@@ -85,7 +85,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Gate and store the pages of the fetch log that are not visited yet, without following links."""
     tables, database = _open(spark, args)
-    verdicts = _curation(tables, args).run(database, tables.read_spread(schemas.FETCHES))
+    verdicts = _curation(tables, args).run(database, tables.fetches_to_parse())
     verdicts.groupBy("reason").count().orderBy("reason").show()
 
 

@@ -10,13 +10,13 @@ from pagesheaf.functions.text import content_hash, content_length, normalize
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.quality import QualityGate
+from pagesheaf.operators.skew import spread
 from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, writes_as_articles
 from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, QUARANTINE, WRITE_LEDGER
 from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.sources.database import Append, Changes, Database, Merge, Replace
-from pagesheaf.sources.tables import spread
 
 QUARANTINE_FLAGS = ("bad_language", "bad_source", "too_short", "bad_hash")
 
@@ -43,7 +43,7 @@ def store_accepted(database: Database, articles: DataFrame, along_with: Changes,
 def apply_writes(database: Database, writes: DataFrame) -> None:
     """Apply ``article_writes`` rows in ``write_id`` order; each replaces the rows with its URL or its hash."""
     incoming = writes_as_articles(writes)
-    displaced = displaced_keys(database.read(ARTICLES), incoming, ARTICLE_KEYS)
+    displaced = displaced_keys(database.read_matching(ARTICLES, writes.select("hash")), incoming, ARTICLE_KEYS)
     merge = Merge(surviving_writes(incoming, ARTICLE_KEYS, "write_id"), displaced)
     database.write({ARTICLES: merge, WRITE_LEDGER: Append(writes.select("write_id", "url", "hash"))})
 

@@ -24,7 +24,7 @@ from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.schemas import ARTICLES, ARTICLES_BEFORE_CRAWL, QUEUE, VISIT_LOG, VISITED
-from pagesheaf.scratch import checkpoint
+from pagesheaf.scratch import checkpoint, look_up
 from pagesheaf.sources.database import Append, Database, Replace
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,7 @@ class Crawl:
             reached = F.col("id") <= _nth_id(quality.accepted(visits), n_accepted)
             visits, waiting = visits.where(reached), queue.where(~reached)
 
-        accepted = pages.drop("hash").join(quality.accepted(visits), "url")
+        accepted = look_up(pages.drop("hash"), quality.accepted(visits), "url", "inner")
         changes = {
             QUEUE: lambda: Replace(waiting.unionByName(self._follow_links(database, accepted))),
             VISITED: Append(visits.select("url")),

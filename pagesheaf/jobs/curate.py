@@ -18,7 +18,7 @@ from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
 from pagesheaf.schemas import ACCEPTED_HASHES, DISCOVERED, QUEUE, REJECTED, VISITED
-from pagesheaf.scratch import bucketed, checkpoint
+from pagesheaf.scratch import bucketed, checkpoint, look_up
 from pagesheaf.sources.database import Append, Database, Replace
 
 CURATED_DOCUMENTS = "curated_documents"
@@ -44,7 +44,7 @@ class Curation:
             verdicts = _judge_unvisited(database, pages, *also_stored)
             taken = verdicts.where(F.col("reason") != quality.VISITED_BEFORE)
             rejected = taken.where(F.col("reason") != quality.ACCEPTED).select("url", "fetch_id", "reason")
-            accepted = pages.join(quality.accepted(verdicts).select("url"), "url", "left_semi")
+            accepted = look_up(pages, quality.accepted(verdicts), "url")
             articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
             logged = {VISITED: Append(taken.select("url")), REJECTED: Append(rejected)}
             store_accepted(database, articles, logged, self.mirror)
@@ -61,7 +61,7 @@ def discover_links(database: Database, fetches: DataFrame, gate: QualityGate) ->
     with bucketed(checked.select("url", "fetch_id", "links", *CHECK_COLUMNS), "url") as pages:
         verdicts = _judge_unvisited(database, pages, ACCEPTED_HASHES)
         accepted = quality.accepted(verdicts)
-        parents = pages.join(accepted, "url", "left_semi").withColumnRenamed("fetch_id", "parent_fetch_id")
+        parents = look_up(pages, accepted, "url").withColumnRenamed("fetch_id", "parent_fetch_id")
         offers = frontier.first_offers(parents, "parent_fetch_id", gate.whitelist)
         offers = offers.join(pages.select("url", "fetch_id"), "url", "left")
         unfetched = offers.where("fetch_id IS NULL OR fetch_id > parent_fetch_id")

@@ -61,5 +61,5 @@ def _upsert(database: Database, articles: DataFrame, order: str | None) -> Merge
     """``order`` is needed only if the articles may clash with each other."""
     routed = with_home_store(articles)
     kept = routed if order is None else surviving_writes(routed, MIRROR_KEYS, order)
-    displaced = displaced_keys(database.read(MIRROR), routed, MIRROR_KEYS)
+    displaced = displaced_keys(database.read_matching(MIRROR, routed.select("hash")), routed, MIRROR_KEYS)
     return Merge(kept.select(STORE, *ARTICLE_COLUMNS), displaced, STORE)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pagesheaf.functions import responses, urls
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.ordering import OrderedGroups, with_position
+from pagesheaf.operators.pages import likely_first_fetches
 from pagesheaf.operators.skew import fits_broadcast, last_per_key
 from pagesheaf.schemas import FETCHES, QUEUE, VISITED
 from pagesheaf.scratch import bucketed, checkpoint
 from pagesheaf.sources.database import Append, Database
-from pagesheaf.sources.tables import spread
 from pagesheaf.sources.web import WebClient
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -51,8 +51,8 @@ class Archive:
             if all_pages is None:
                 wanted = queue.select("url")
                 if self._is_large and fits_broadcast(wanted):
-                    return checkpoint(prepare(self._spread.join(F.broadcast(wanted), "url", "left_semi")))
-                all_pages = cleanup.enter_context(bucketed(prepare(self._spread), "url"))
+                    return checkpoint(prepare(self._candidates.join(F.broadcast(wanted), "url", "left_semi")))
+                all_pages = cleanup.enter_context(bucketed(prepare(self._candidates), "url"))
             return all_pages
 
         with ExitStack() as cleanup:
@@ -63,8 +63,8 @@ class Archive:
         return self.fetches.count() > self.small_log_rows
 
     @cached_property
-    def _spread(self) -> DataFrame:
-        return spread(self.fetches)
+    def _candidates(self) -> DataFrame:
+        return likely_first_fetches(self.fetches)
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.operators.skew import join_small, narrowed, salted_join
-from pagesheaf.scratch import bucketed, checkpoint, staged
+from pagesheaf.scratch import bucketed, checkpoint, look_up, staged
 
 EDGES_PER_SLICE = 100_000
-MANY_REACHED = 5_000_000
+MANY_REACHED = 1_000_000
 
 _LEVELS_PER_MERGE = 16
 _STEPS_PER_CHECKPOINT = 7
@@ -29,14 +29,12 @@ def shortest_depths(starts: DataFrame, edges: DataFrame, many_reached: int = MAN
             n_reached, depth = n_reached + n_new, depth + 1
             if depth % _LEVELS_PER_MERGE == 0:
                 reached = checkpoint(reached.hint("rebalance"))
-            steps = links.join(level, F.col("src") == F.col("url"), "left_semi")
-            steps = steps.select(F.col("dst").alias("url"), F.lit(depth).alias("depth"), F.col("src").alias("via_url"))
-            known = reached.withColumn("via_url", no_url)
+            steps = look_up(links, level.select(F.col("url").alias("src")), "src").groupBy(F.col("dst").alias("url"))
+            targets, known = steps.agg(F.lit(depth).alias("depth"), F.min("src").alias("via_url")), reached
             if n_reached >= many_reached:
-                steps = checkpoint(steps)
-                known = narrowed(known, steps.select("url"))
-            best = steps.union(known).groupBy("url").agg(*(F.min(name).alias(name) for name in ("depth", "via_url")))
-            level = checkpoint(best.where(F.col("depth") == depth))
+                targets = checkpoint(targets)
+                known = narrowed(reached, targets.select("url"))
+            level = checkpoint(targets.join(known, "url", "left_anti"))
             reached = reached.union(level)
     return reached
 

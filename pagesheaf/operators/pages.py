@@ -8,7 +8,30 @@ from pyspark.sql import functions as F
 from pagesheaf.functions import markup, responses, urls
 from pagesheaf.functions.entities import decode_entities
 from pagesheaf.functions.text import collapse_space, content_hash, normalize, strip_space
-from pagesheaf.operators.skew import first_per_key
+from pagesheaf.operators.skew import first_per_key, leaves_cores_idle
+from pagesheaf.scratch import checkpoint
+
+MAX_REFETCHED_URLS = 1_000_000
+LARGE_LOG_ROWS = 250_000
+
+
+def likely_first_fetches(scan: DataFrame) -> DataFrame:
+    """A scan of the fetch log, made ready for parsing by a job that wants first fetches only.
+
+    A small log is dealt out to all cores. From a large one, the later fetches of the most fetched URLs are
+    dropped unparsed. Those URLs have at least a millionth of all rows each, so there are at most a million
+    fixed-size entries to broadcast. :func:`first_fetches` settles all other URLs afterwards.
+    """
+    if leaves_cores_idle(scan):
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    n_fetches = scan.count()
+    if n_fetches < LARGE_LOG_ROWS:
+        return scan
+    url_key = F.unhex(F.sha2("url", 256))
+    per_url = scan.groupBy(url_key.alias("_url_key")).agg(F.min("fetch_id").alias("_first"), F.count("*").alias("_n"))
+    most_fetched = checkpoint(per_url.where(F.col("_n") >= max(2, n_fetches / MAX_REFETCHED_URLS)))
+    superseded = (url_key == F.col("_url_key")) & (F.col("fetch_id") > F.col("_first"))
+    return scan.join(F.broadcast(most_fetched), superseded, "left_anti")
 
 
 def fetch_state() -> Column:

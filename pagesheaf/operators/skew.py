@@ -1,4 +1,4 @@
-"""Joins and per-key choices that stay balanced when one key holds a large share of all rows."""
+"""Scans, joins and per-key choices that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,21 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _BYTES_PER_BROADCAST_ROW = 48
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a file scan has rows for at most half of the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.rdd.getNumPartitions()
+    if cores < 2 * splits <= 4 * cores:
+        # Files are cut by size but read by row group, so some splits may be empty. This reads no column.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return 2 * splits <= cores
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small file scan out to all cores. A large scan is left alone."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to send to every executor. Runs a job over them."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_BROADCAST_ROW)).first()[0]

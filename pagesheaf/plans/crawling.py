@@ -148,7 +148,7 @@ def curate_snapshot(
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
     curation = Curation(settings.quality_gate(tables), settings.taxonomy(tables), run_time)
-    curation.run(database, tables.read_spread(FETCHES))
+    curation.run(database, tables.fetches_to_parse())
     return database.read(ARTICLES)
 
 
@@ -159,7 +159,7 @@ def curate_new_pages(
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir, VISITED, ARTICLES)
     curation = Curation(settings.quality_gate(tables), settings.taxonomy(tables), run_time)
-    verdicts = curation.run(database, tables.read_spread(FETCHES))
+    verdicts = curation.run(database, tables.fetches_to_parse())
     categories = database.read(ARTICLES).select("url", F.lit(ACCEPTED).alias("reason"), "category")
     return verdicts.join(categories, ["url", "reason"], "left").select("url", "fetch_id", "reason", "category")
 

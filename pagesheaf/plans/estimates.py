@@ -18,7 +18,7 @@ from pagesheaf.sources.tables import InputTables
 
 def approx_link_targets_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct URLs are known on each host, with a standard error below 1%."""
-    edges = page_edges(InputTables(spark, data_dir).read_spread(FETCHES))
+    edges = page_edges(InputTables(spark, data_dir).fetches_to_parse())
     hosts = edges.withColumn("host", urls.host(F.col("dst"))).where("host != ''").groupBy("host")
     sketched = hosts.agg(F.count("*").alias("n_links"), F.hll_sketch_agg("dst", lgConfigK=14).alias("sketch"))
     return sketched.select("host", "n_links", F.least("n_links", F.hll_sketch_estimate("sketch")).alias("est_targets"))
@@ -49,7 +49,7 @@ def approx_frequent_targets(spark: SparkSession, data_dir: str, share: float = 0
 
     Counts are too low by at most a quarter of that share, and no URL below three quarters of it is listed.
     """
-    edges = page_edges(InputTables(spark, data_dir).read_spread(FETCHES))
+    edges = page_edges(InputTables(spark, data_dir).fetches_to_parse())
     counts = checkpoint(frequent_counts(edges, "dst", counters=ceil(4 / share)))
     n_links = counts.where("dst IS NULL").agg(F.sum("count")).first()[0] or 0
     frequent = counts.where(F.col("dst").isNotNull() & (F.col("count") >= 0.75 * share * n_links))

@@ -12,7 +12,7 @@ from pagesheaf.operators.pages import first_fetches, parse
 from pagesheaf.operators.text_classifier import LETTER_GROUPS, WORDS
 from pagesheaf.operators.themes import cluster_themes, marker_words
 from pagesheaf.plans import settings
-from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES
+from pagesheaf.schemas import ARTICLES, DOCUMENTS
 from pagesheaf.sources.tables import InputTables
 
 
@@ -27,7 +27,7 @@ def learn_language_id(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def learn_page_language_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the English-only check from the pages' own language headers, for languages no word list knows."""
-    pages = first_fetches(parse(InputTables(spark, data_dir).read_spread(FETCHES))).where("usable")
+    pages = first_fetches(parse(InputTables(spark, data_dir).fetches_to_parse())).where("usable")
     first_code = lower_case(strip_space(F.regexp_extract("content_language", "^[^-,]*", 0)))
     texts = pages.select("url", F.nullif(first_code, F.lit("")).alias("header_lang"), "content", "hash")
     predictions = learn_and_predict(texts, "header_lang", LETTER_GROUPS, output_dir, MIN_CONTENT_LENGTH)

@@ -19,7 +19,7 @@ def dead_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     statuses = first_fetches(tables.read(FETCHES)).select(F.col("url").alias("dst"), "http_status")
     # Summed up before the join, so that a target with a large share of all links is one row in it.
-    targets = page_edges(tables.read_spread(FETCHES)).groupBy("dst").agg(
+    targets = page_edges(tables.fetches_to_parse()).groupBy("dst").agg(
         F.count("*").alias("n_pages"),
         F.count_distinct(urls.host(F.col("src"))).alias("n_hosts"),
         F.min("src").alias("first_src"),
@@ -29,7 +29,7 @@ def dead_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense page links into a weighted graph of hosts."""
-    edges = _with_hosts(page_edges(InputTables(spark, data_dir).read_spread(FETCHES)))
+    edges = _with_hosts(page_edges(InputTables(spark, data_dir).fetches_to_parse()))
     return edges.where("src_host != '' AND dst_host != ''").groupBy("src_host", "dst_host").agg(
         F.count("*").alias("n_links"),
         F.count_distinct("src").alias("n_pages"),
@@ -41,7 +41,7 @@ def whitelist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hosts outside the whitelist that accepted articles link to, as candidates for adding."""
     tables = InputTables(spark, data_dir)
     gate = settings.quality_gate(tables)
-    pages = gate.checked_pages(tables.read_spread(FETCHES), links=True)
+    pages = gate.checked_pages(tables.fetches_to_parse(), links=True)
     edges = _with_hosts(link_edges(first_per_key(pages.where("eligible"), ["hash"], "fetch_id")))
     outside = gate.whitelist.with_gates(edges, F.col("dst_host")).where("dst_host != '' AND NOT followable")
     hosts = outside.groupBy(F.col("dst_host").alias("host")).agg(
@@ -55,7 +55,7 @@ def whitelist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many links away from the start list every reachable URL lies, to choose a depth limit."""
     tables = InputTables(spark, data_dir)
-    edges = settings.whitelist(tables).keep_followable(page_edges(tables.read_spread(FETCHES)), urls.host(F.col("dst")))
+    edges = settings.whitelist(tables).keep_followable(page_edges(tables.fetches_to_parse()), urls.host(F.col("dst")))
     return shortest_depths(tables.read(START_URLS), edges)
 
 

@@ -47,14 +47,14 @@ def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the title and the readable text of every page."""
-    opened = open_pages(InputTables(spark, data_dir).read_spread(FETCHES))
+    opened = open_pages(InputTables(spark, data_dir).fetches_to_parse())
     parsed = opened.withColumns({"title": title_column(), "text": text_column()})
     return first_fetches(parsed).where("usable").select("url", "title", "text")
 
 
 def page_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every page the normalised content and the hash that the gate and the store use."""
-    pages = first_fetches(parse(InputTables(spark, data_dir).read_spread(FETCHES))).where("usable")
+    pages = first_fetches(parse(InputTables(spark, data_dir).fetches_to_parse())).where("usable")
     return pages.select("url", "fetch_id", "content", F.length("content").alias("content_length"), "hash")
 
 
@@ -62,14 +62,14 @@ def page_links(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Extract, resolve and de-duplicate the links of every page. Writes the edge table ``page_links``."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
-    database.write({"page_links": Replace(page_edges(tables.read_spread(FETCHES)))})
+    database.write({"page_links": Replace(page_edges(tables.fetches_to_parse()))})
     return database.read("page_links")
 
 
 def page_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify each page's language by its function words and tell whether it passes as English."""
     tables = InputTables(spark, data_dir)
-    identified = settings.function_words(tables).identify(parse(tables.read_spread(FETCHES)), F.col("content"))
+    identified = settings.function_words(tables).identify(parse(tables.fetches_to_parse()), F.col("content"))
     pages = first_fetches(identified).where("usable")
     return pages.select("url", "lang", "n_hits", passes_language(F.col("lang")).alias("passes"))
 

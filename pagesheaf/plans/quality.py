@@ -53,7 +53,7 @@ def gate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups of pages with identical content, how far each is spread and which copy is kept."""
     tables = InputTables(spark, data_dir)
-    pages = settings.quality_gate(tables).checked_pages(tables.read_spread(FETCHES)).where("usable")
+    pages = settings.quality_gate(tables).checked_pages(tables.fetches_to_parse()).where("usable")
     groups = pages.groupBy("hash").agg(
         F.count("*").alias("n_pages"),
         F.count_distinct(urls.host(F.col("url"))).alias("n_hosts"),
@@ -67,7 +67,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_content_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages whose content is stored already, and the article that holds it."""
     tables = InputTables(spark, data_dir)
-    pages = checkpoint(first_fetches(parse(tables.read_spread(FETCHES))).where("usable").select("url", "hash"))
+    pages = checkpoint(first_fetches(parse(tables.fetches_to_parse())).where("usable").select("url", "hash"))
     stored = tables.read(ARTICLES).selectExpr("hash", "url AS stored_url", "scraped_date AS stored_date")
     same_url = (F.col("url") == F.col("stored_url")).alias("same_url")
     return salted_join(pages, stored, "hash", "url").select("url", "hash", "stored_url", "stored_date", same_url)
@@ -112,7 +112,7 @@ def language_gate_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged_pages(tables: InputTables, *carried: str) -> DataFrame:
     """Every URL of the fetch log with its verdict against an empty store. The HTML is parsed once."""
-    pages = settings.quality_gate(tables).checked_pages(tables.read_spread(FETCHES))
+    pages = settings.quality_gate(tables).checked_pages(tables.fetches_to_parse())
     return judge(checkpoint(pages.select("url", "fetch_id", *CHECK_COLUMNS, *carried)), "fetch_id")
 
 

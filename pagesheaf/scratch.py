@@ -68,6 +68,14 @@ def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
             spark.sql(f"DROP TABLE {name}")
 
 
+def look_up(table: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Join a :func:`bucketed` table to narrow rows with a unique ``key``.
+
+    Each bucket streams past a hash table of the keys wanted from it, so its bulky rows are not sorted either.
+    """
+    return table.join(wanted.hint("shuffle_hash"), key, how)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

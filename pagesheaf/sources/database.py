@@ -35,7 +35,7 @@ from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
 
 COMMITS_FOLDER = "_commits"
-SMALL_PART_BYTES = 128 * 2**20
+SMALL_PART_BYTES = 16 * 2**20
 
 _MAX_SMALL_PARTS = 32
 _STORE_FOLDER = "_store"

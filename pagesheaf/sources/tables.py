@@ -6,7 +6,9 @@ from pyspark.sql.types import StructType
 
 from pagesheaf.files import SharedPath
 from pagesheaf.operators.ordering import with_position
-from pagesheaf.schemas import SCHEMAS, STORE_COLUMNS
+from pagesheaf.operators.pages import likely_first_fetches
+from pagesheaf.operators.skew import spread
+from pagesheaf.schemas import FETCHES, SCHEMAS, STORE_COLUMNS
 from pagesheaf.scratch import new_folder
 from pagesheaf.sources.database import COMMITS_FOLDER, Database, Replace
 
@@ -43,6 +45,10 @@ class InputTables:
         """Like :meth:`read`, for a table whose every row is about to cost much work."""
         return spread(self.read(name))
 
+    def fetches_to_parse(self) -> DataFrame:
+        """The fetch log for a job that parses each URL's first fetch; some later fetches are left out."""
+        return likely_first_fetches(self.read(FETCHES))
+
     def discover(self, name: str) -> DataFrame:
         """Any table, with the columns that its files have."""
         if self._in_database(name):
@@ -84,13 +90,3 @@ def read_start_list(spark: SparkSession, path: str) -> DataFrame:
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.text(path).select(F.col("value").alias("url"), place.alias("place"))
     return with_position(lines.where(F.trim("url") != ""), ["place"], "list_pos").select("list_pos", "url")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a file scan out to all cores if it would leave half of them idle; else leave it alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if cores < 2 * splits <= 4 * cores:
-        # Files are cut by size but read by row group, so some splits may be empty. This reads no column.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if 2 * splits <= cores else scan

@@ -9,11 +9,11 @@ from pagesheaf.functions.timestamps import epoch_micros, hour_start
 from pagesheaf.jobs.curate import Curation, discover_links
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.queue import urls_not_in
+from pagesheaf.operators.pages import likely_first_fetches
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.schemas import ARTICLES, ARTICLES_BEFORE_STREAM, FETCH_HEALTH, FETCHES, FIRST_SEEN, VISITED
 from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Append, Database, Merge
-from pagesheaf.sources.tables import spread
 from pagesheaf.streaming.landing import Landing
 
 
@@ -29,7 +29,7 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
         mirror_new_articles(database)
 
     def curate(batch: DataFrame) -> None:
-        curation.run(database, spread(batch), ARTICLES_BEFORE_STREAM)
+        curation.run(database, likely_first_fetches(batch), ARTICLES_BEFORE_STREAM)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "curation", curate)
 
@@ -38,7 +38,7 @@ def start_link_discovery(database: Database, landing: Landing, gate: QualityGate
     """Append each new link of an accepted page to the discovered URLs, as pages arrive in ``fetch_id`` order."""
 
     def discover(batch: DataFrame) -> None:
-        discover_links(database, spread(batch), gate)
+        discover_links(database, likely_first_fetches(batch), gate)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "link_discovery", discover)
 

@@ -11,7 +11,8 @@ from pagesheaf.operators import skew
 from pagesheaf.plans import classification, learning, links, pages, quality, splitting, store
 from pagesheaf.schemas import FETCHES
 from pagesheaf.scratch import bucketed
-from pagesheaf.sources.tables import InputTables, spread
+from pagesheaf.sources.tables import InputTables
+from tests.support.compare import assert_same_rows
 
 MARKUP_PASS, HREF_PASS, KEYWORD_PASS = "${literal}", "(?!href", ".keyword), lambda"
 
@@ -59,9 +60,18 @@ def test_html_is_parsed_once_and_never_shuffled(spark, many_files_dir, query, te
     assert not re.search("Python|Cartesian|NestedLoop", plan(result))
 
 
+@pytest.mark.parametrize("max_urls", [10, 1_000_000])
+def test_much_fetched_urls_are_parsed_once_and_no_page_is_lost(spark, many_files_dir, model, monkeypatch, max_urls):
+    monkeypatch.setattr("pagesheaf.operators.pages.MAX_REFETCHED_URLS", max_urls)
+    monkeypatch.setattr("pagesheaf.operators.pages.LARGE_LOG_ROWS", 0)
+    tables = InputTables(spark, many_files_dir)
+    assert tables.fetches_to_parse().count() <= tables.read(FETCHES).count() - 90
+    assert_same_rows(pages.page_content(spark, many_files_dir), model.page_content())
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark, tables, many_files_dir):
-    assert shuffled_columns(spread(tables.read(FETCHES)))
-    assert not shuffled_columns(spread(InputTables(spark, many_files_dir).read(FETCHES)))
+    assert shuffled_columns(skew.spread(tables.read(FETCHES)))
+    assert not shuffled_columns(skew.spread(InputTables(spark, many_files_dir).read(FETCHES)))
 
 
 @pytest.mark.parametrize(
