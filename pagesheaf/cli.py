@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +31,7 @@ from pagesheaf.plans import (
     store,
 )
 from pagesheaf.session import build_session
-from pagesheaf.sources.database import Database
+from pagesheaf.sources.database import Database, Replace
 from pagesheaf.sources.tables import InputTables, read_start_list
 from pagesheaf.sources.web import WebClient
 from pagesheaf.streaming import pages as page_streams
@@ -38,6 +40,7 @@ from pagesheaf.streaming.landing import Landing
 
 _QUERY_MODULES = (classification, crawling, estimates, frontier, learning, links, pages, quality, splitting, store)
 _STATE_TABLES = (schemas.QUEUE, schemas.VISITED, schemas.ARTICLES, schemas.MIRROR)
+_SETTINGS_TABLES = (schemas.TRUSTED_HOSTS, schemas.KEYWORDS, schemas.FUNCTION_WORDS)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -55,8 +58,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pagesheaf").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": args.spark_log_level})
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(spark, args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"pagesheaf: {error}", file=sys.stderr)
         return 1
@@ -71,9 +75,8 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         start_urls = tables.read(schemas.START_URLS) if schemas.START_URLS in tables else None
     source = _live_web(database, args) if args.live else Archive(tables.read(schemas.FETCHES))
-    crawl = Crawl(
-        settings.quality_gate(tables), settings.taxonomy(tables), args.max_depth, args.max_articles, mirror=args.mirror
-    )
+    gate = settings.quality_gate(tables, args.language_model)
+    crawl = Crawl(gate, settings.taxonomy(tables), args.max_depth, args.max_articles, mirror=args.mirror)
     print(f"Articles stored: {crawl.run(database, source, start_urls)}")
 
 
@@ -97,7 +100,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "curate":
             query = page_streams.start_curation(database, landing, _curation(tables, args))
         case "links":
-            query = page_streams.start_link_discovery(database, landing, settings.quality_gate(tables))
+            gate = settings.quality_gate(tables, args.language_model)
+            query = page_streams.start_link_discovery(database, landing, gate)
         case "urls":
             query = page_streams.start_first_sightings(database, landing)
         case "health":
@@ -141,7 +145,11 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or save all of them."""
-    result = named_queries()[args.name](spark, args.inputs)
+    query = named_queries()[args.name]
+    options = dict(args.set) | ({"output_dir": args.output} if args.output else {})
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    result = query(spark, args.inputs, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -149,14 +157,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[InputTables, Database]:
-    """The inputs and the database. A new database takes over whatever saved state the inputs have."""
+    """The inputs and the database.
+
+    A new database takes over whatever saved state the inputs have. It also keeps a copy of their settings,
+    so that later commands and queries on the database alone apply the same rules.
+    """
     SharedPath(spark, args.database).make_folder()
     tables = InputTables(spark, args.inputs or args.database)
-    return tables, tables.start_database(args.database, *(name for name in _STATE_TABLES if name in tables))
+    database = tables.start_database(args.database, *(name for name in _STATE_TABLES if name in tables))
+    if args.inputs:
+        database.write({name: Replace(tables.read(name)) for name in _SETTINGS_TABLES if name in tables})
+    return tables, database
 
 
 def _curation(tables: InputTables, args: argparse.Namespace) -> Curation:
-    return Curation(settings.quality_gate(tables), settings.taxonomy(tables), mirror=args.mirror)
+    return Curation(settings.quality_gate(tables, args.language_model), settings.taxonomy(tables), mirror=args.mirror)
 
 
 def _live_web(database: Database, args: argparse.Namespace) -> LiveWeb:
@@ -170,13 +185,20 @@ def _export_stores(database: Database, output: str) -> None:
     print(f"SQLite files: {exchange.export_stores(database.spark, tables, output)}")
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, datetime.fromisoformat(value) if name == "run_time" else json.loads(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pagesheaf", description="Crawl, curate, classify and file web articles.")
+    parser.add_argument("--spark-log-level", default="WARN", choices=["ERROR", "WARN", "INFO", "DEBUG"])
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "--database": {"required": True, "help": "folder of the crawl database"},
         "--inputs": {"help": "folder of input tables and settings (default: the database)"},
         "--output": {"required": True, "help": "folder to write to"},
+        "--language-model": {"help": "folder that learn_page_language_gate wrote, to use instead of function words"},
         "--mirror": {"action": "store_true", "help": "also write each new article to its category's store"},
         "--pause": {"type": float, "default": defaults.PAUSE_BEFORE_FETCH_SECONDS, "help": "seconds before a request"},
         "--rows": {"type": int, "default": 50, "help": "number of rows to show"},
@@ -189,16 +211,16 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **shared[option])
         return sub
 
-    sub = command("crawl", _crawl, "--database", "--inputs", "--mirror", "--pause")
+    sub = command("crawl", _crawl, "--database", "--inputs", "--language-model", "--mirror", "--pause")
     sub.add_argument("--start-list", help="text file with one URL per line (default: the table start_urls)")
     sub.add_argument("--live", action="store_true", help="fetch from the web instead of reading the table fetches")
     sub.add_argument("--max-depth", type=int, default=defaults.MAX_DEPTH, help="links to follow from a start URL")
     sub.add_argument("--max-articles", type=int, help="stop after storing this many")
 
     command("fetch", _fetch, "--database", "--inputs", "--pause")
-    command("curate", _curate, "--database", "--inputs", "--mirror")
+    command("curate", _curate, "--database", "--inputs", "--language-model", "--mirror")
 
-    sub = command("stream", _stream, "--database", "--inputs", "--mirror")
+    sub = command("stream", _stream, "--database", "--inputs", "--language-model", "--mirror")
     sub.add_argument("kind", choices=["curate", "links", "urls", "health", "writes", "notes"])
     sub.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     sub.add_argument("--files-per-batch", type=int, help="most files to take at a time")
@@ -217,5 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("query", _query, "--rows")
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     sub.add_argument("--inputs", required=True, help="folder of input tables, or a crawl database")
+    sub.add_argument("--output", help="database or folder for what the query writes (default: a scratch folder)")
+    sub.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=JSON", help="a parameter")
     sub.add_argument("--save", help="new folder for the whole result, as Parquet")
     return parser

@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def built_once(build: Callable[[], Column]) -> Callable[[], Column]:
+    """Reuse a large expression for as long as the Spark application lasts.
+
+    Building one takes hundreds of calls into the JVM, and a stream would repeat them for every batch.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def quoted(name: str) -> str:
     """A column name that came from the data, safe to use even if it holds dots or backticks."""
     return "`{}`".format(name.replace("`", "``"))

@@ -89,7 +89,7 @@ def revalidate(database: Database, gate: QualityGate) -> None:
     """Move articles that fail a check of ``gate``, or no longer fit their hash, to the quarantine table."""
     stored = database.read(ARTICLES)
     content = F.col("content")
-    examined = gate.function_words.identify(spread(stored), normalize(content))
+    examined = gate.detector.identify(spread(stored), normalize(content))
     flags = (
         ~passes_language(F.col("lang"), gate.language),
         ~F.col("trusted"),

@@ -65,13 +65,13 @@ class SplitResult:
 
 
 def source_tables(spark: SparkSession, source: str, names: Sequence[str] | None = None) -> list[SourceTable]:
-    """The tables of a SQLite file, a crawl database or a folder of Parquet tables; all of them by default."""
+    """The tables of a SQLite file, a crawl database or a folder of Parquet tables; by default all but a mirror."""
     if SharedPath(spark, source).is_file():
         file = SqliteFiles(spark, source)
         names = file.names() if names is None else names
         return [SourceTable(name, file.read(name), file.keys(name)) for name in names]
     folder = InputTables(spark, source)
-    names = folder.names() if names is None else names
+    names = [name for name in folder.names() if name != MIRROR] if names is None else names
     opened = concurrently(spark, (partial(folder.discover, name) for name in names))
     return [SourceTable(name, rows, KEYS.get(name, ())) for name, rows in zip(names, opened)]
 

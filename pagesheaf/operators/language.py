@@ -1,6 +1,7 @@
 """Language identification by counting function words."""
 
 from collections import defaultdict
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.terms import TermTable, attach_by_text, key_texts
 
 
+class LanguageDetector(Protocol):
+    """What the quality gate needs to tell languages: word lists, or a trained ``TextClassifier``."""
+
+    def identify(self, rows: DataFrame, content: Column) -> DataFrame:
+        """Set ``lang`` to the language of normalised ``content``, null if it is not known."""
+
+
 class FunctionWords(TermTable):
     """The small, frequent words that mark each language. A word may serve several languages."""
 

@@ -1,12 +1,11 @@
 """From the fetch log to pages: state, title, text, content and links."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import markup, responses, urls
 from pagesheaf.functions.entities import decode_entities
+from pagesheaf.functions.expressions import built_once
 from pagesheaf.functions.text import collapse_space, content_hash, normalize, strip_space
 from pagesheaf.operators.skew import first_per_key, leaves_cores_idle
 from pagesheaf.scratch import checkpoint
@@ -64,28 +63,25 @@ def parse(fetches: DataFrame) -> DataFrame:
     return pages.withColumn("hash", content_hash(F.col("content")))
 
 
-# These expressions take hundreds of calls into the JVM to build, and a stream needs them for every batch.
-
-
-@cache
+@built_once
 def title_column() -> Column:
     """The decoded and trimmed title; empty if the page has none."""
     return strip_space(decode_entities(F.coalesce("title_source", F.lit(""))))
 
 
-@cache
+@built_once
 def text_column() -> Column:
     """The readable text with single spaces."""
     return collapse_space(markup.readable_text(F.col("html")))
 
 
-@cache
+@built_once
 def content_column() -> Column:
     """The readable text in normal form."""
     return normalize(markup.readable_text(F.col("html")))
 
 
-@cache
+@built_once
 def links_column() -> Column:
     """The page's distinct link targets as ``array<struct<dst, link_pos>>``."""
     return urls.distinct_links(F.col("url"), markup.hrefs(F.col("html")))

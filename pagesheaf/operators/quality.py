@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pagesheaf import defaults
 from pagesheaf.functions import urls
 from pagesheaf.functions.timestamps import timestamp_literal
-from pagesheaf.operators.language import FunctionWords, passes_language
+from pagesheaf.operators.language import LanguageDetector, passes_language
 from pagesheaf.operators.pages import first_fetches, links_column, parse, title_column
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.taxonomy import Taxonomy
@@ -36,7 +36,7 @@ class QualityGate:
     """The checks that a page passes or fails on its own."""
 
     whitelist: Whitelist
-    function_words: FunctionWords
+    detector: LanguageDetector
     min_length: int = defaults.MIN_CONTENT_LENGTH
     language: str = defaults.LANGUAGE
 
@@ -46,7 +46,7 @@ class QualityGate:
         A page is ``eligible`` if only a duplicate could keep it out. Other pages can neither be stored nor
         offer links, so only eligible ones keep their ``content`` and get the ``title`` and ``links`` asked for.
         """
-        pages = self.function_words.identify(parse(fetches), F.col("content"))
+        pages = self.detector.identify(parse(fetches), F.col("content"))
         pages = self.whitelist.with_gates(pages, urls.host(F.col("url")))
         pages = pages.withColumn("content_length", F.length("content")).select(
             "*",

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.files import SharedPath
@@ -28,11 +28,11 @@ class Features:
     size: int
     count_once: bool
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """Replace ``content`` by ``features``; null counts as empty."""
-        tokens = F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(self.pattern), 0)
-        hashing = HashingTF(inputCol="content", outputCol="features", numFeatures=self.size, binary=self.count_once)
-        return hashing.transform(rows.withColumn("content", tokens)).drop("content")
+    def add_to(self, rows: DataFrame, content: str = "content") -> DataFrame:
+        """Replace the column ``content`` by ``features``; null counts as empty."""
+        tokens = F.regexp_extract_all(F.coalesce(content, F.lit("")), F.lit(self.pattern), 0)
+        hashing = HashingTF(inputCol=content, outputCol="features", numFeatures=self.size, binary=self.count_once)
+        return hashing.transform(rows.withColumn(content, tokens)).drop(content)
 
 
 # Words cut into pieces of three letters tell languages apart, also those written without spaces.
@@ -89,3 +89,8 @@ class TextClassifier:
         scored = self.model.transform(rows, {self.model.probabilityCol: "", self.model.rawPredictionCol: ""})
         predicted = constant(self.labels, "array<string>")[F.col("prediction").cast("int")]
         return scored.withColumn("predicted", predicted).drop("features", "prediction")
+
+    def identify(self, rows: DataFrame, content: Column) -> DataFrame:
+        """Serve as the quality gate's language detector, if trained on languages. Empty content has none."""
+        predicted = self.predict(self.features.add_to(rows.withColumn("_content", content), "_content"))
+        return predicted.withColumn("lang", F.when(content != "", F.col("predicted"))).drop("predicted")

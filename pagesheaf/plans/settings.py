@@ -6,6 +6,7 @@ from typing import TypeVar
 from pagesheaf.operators.language import FunctionWords
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.taxonomy import Taxonomy
+from pagesheaf.operators.text_classifier import TextClassifier
 from pagesheaf.operators.whitelist import Whitelist
 from pagesheaf.schemas import FUNCTION_WORDS, KEYWORDS, TRUSTED_HOSTS
 from pagesheaf.sources.tables import InputTables
@@ -16,19 +17,24 @@ Setting = TypeVar("Setting", Whitelist, Taxonomy, FunctionWords)
 
 
 def whitelist(tables: InputTables) -> Whitelist:
+    """The hosts of the table ``trusted_hosts``."""
     return _load(tables, TRUSTED_HOSTS, Whitelist)
 
 
 def taxonomy(tables: InputTables) -> Taxonomy:
+    """The categories and keywords of the table ``category_keywords``."""
     return _load(tables, KEYWORDS, Taxonomy)
 
 
 def function_words(tables: InputTables) -> FunctionWords:
+    """The word lists of the table ``function_words``."""
     return _load(tables, FUNCTION_WORDS, FunctionWords)
 
 
-def quality_gate(tables: InputTables) -> QualityGate:
-    return QualityGate(whitelist(tables), function_words(tables))
+def quality_gate(tables: InputTables, language_model: str | None = None) -> QualityGate:
+    """The gate for these tables. It tells languages by their function words, or by a saved model if given one."""
+    detector = TextClassifier.load(tables.spark, language_model) if language_model else function_words(tables)
+    return QualityGate(whitelist(tables), detector)
 
 
 def _load(tables: InputTables, name: str, kind: type[Setting]) -> Setting:

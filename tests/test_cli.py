@@ -1,9 +1,11 @@
 """The command line, end to end."""
 
+import shutil
+
 import pytest
 
 from pagesheaf.cli import main, named_queries
-from pagesheaf.schemas import ARTICLES, MIRROR, VISIT_LOG
+from pagesheaf.schemas import ARTICLES, MIRROR, QUEUE, VISIT_LOG, VISITED
 from pagesheaf.sources.database import Database
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import odd_tables, write_tables
@@ -40,7 +42,36 @@ def test_curate_split_and_query(spark, inputs, model, tmp_path, capsys):
     assert main(["query", "classify_articles", "--inputs", database, "--save", str(tmp_path / "result")]) == 0
     assert "Skipped tables: none" in capsys.readouterr().out
     assert (tmp_path / "stores" / "export-00001" / "Mill.db").exists()
-    assert spark.read.parquet(str(tmp_path / "result")).count() == len(model.accepted())
+    classified = spark.read.parquet(str(tmp_path / "result")).select("url", "category")
+    assert_same_rows(classified, [(article.url, article.category) for article in model.curate_snapshot()])
+
+
+@pytest.mark.parametrize(
+    ("kind", "source", "written"),
+    [
+        ("curate", "fetches", "articles"),
+        ("links", "fetches", "discovered_urls"),
+        ("urls", "fetches", "first_seen_urls"),
+        ("health", "fetches", "fetch_health"),
+        ("writes", "article_writes", "articles"),
+        ("notes", "reader_notes", "reader_notes"),
+    ],
+)
+def test_each_stream_fills_its_table(spark, inputs, odd_dir, tmp_path, kind, source, written):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(f"{odd_dir}/{source}.parquet", tmp_path / "landing")
+    options = ["--landing", str(tmp_path / "landing"), "--inputs", inputs, "--database", str(tmp_path / "crawl")]
+    assert main(["stream", kind, *options]) == 0
+    assert not Database(spark, str(tmp_path / "crawl")).read(written).isEmpty()
+
+
+def test_a_query_can_maintain_a_database_in_place(spark, tables, tmp_path, capsys):
+    tables.start_database(str(tmp_path), QUEUE, VISITED)
+    options = ["--inputs", str(tmp_path), "--output", str(tmp_path), "--set", "batch_size=3"]
+    assert main(["query", "frontier_next_batch", *options]) == 0
+    assert Database(spark, str(tmp_path)).read(VISITED).count() == tables.read(VISITED).count() + 3
+    assert main(["query", "frontier_backlog", *options]) == 1
+    assert "takes no batch_size, output_dir" in capsys.readouterr().err
 
 
 def test_a_missing_source_ends_with_a_message(spark, tmp_path, capsys):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pagesheaf.jobs.learn import EVALUATION_FILE, HELD_OUT_PREFIXES, learn_and_predict
 from pagesheaf.operators.text_classifier import WORDS, TextClassifier
 from pagesheaf.operators.themes import cluster_themes
-from pagesheaf.plans import learning
+from pagesheaf.plans import learning, settings
 from pagesheaf.schemas import ARTICLES
+from pagesheaf.sources.tables import InputTables
 from tests.support.compare import assert_same_rows
 from tests.support.fixtures import model_of
 from tests.support.plain_text import normalized
@@ -43,6 +44,15 @@ def test_page_language_gate_keeps_foreign_pages_out(spark, sample_dir):
     assert len(foreign) >= 10 and foreign.count(False) >= 0.7 * len(foreign)
 
 
+def test_a_learned_gate_rejects_languages_that_no_word_list_knows(spark, sample_dir, tmp_path):
+    learned = learning.learn_page_language_gate(spark, sample_dir, str(tmp_path))
+    tables = InputTables(spark, sample_dir)
+    checked = settings.quality_gate(tables, str(tmp_path)).checked_pages(tables.fetches_to_parse()).where("usable")
+    assert_same_rows(checked.select("url", "right_language"), learned.select("url", "passes"))
+    passed_by_words = {row[0] for row in model_of(sample_dir).page_language() if row[-1]}
+    assert passed_by_words & {row["url"] for row in learned.where("header_lang = 'el' AND NOT passes").collect()}
+
+
 def test_article_categories_are_learned_despite_noisy_labels(spark, sample_dir):
     tested = learning.learn_article_category(spark, sample_dir).where("held_out AND known_category IS NOT NULL")
     assert accuracy(tested.select("known_category", "predicted").collect()) >= 0.75
