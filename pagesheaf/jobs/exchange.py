@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pagesheaf.files import SharedPath
 from pagesheaf.operators.stores import STORE
-from pagesheaf.schemas import ARTICLES, MIRROR, QUEUE, VISITED
+from pagesheaf.schemas import ARTICLES, MIRROR, QUEUE, SCHEMAS, VISITED
 from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, write_store_files
 
@@ -32,7 +33,7 @@ def import_stores(database: Database, folder: str) -> None:
     """Replace the mirror by the articles in a folder of per-category SQLite files, one store for each."""
     files = SqliteFiles(database.spark, folder)
     if ARTICLES in files.names():
-        database.write({MIRROR: Replace(files.read(ARTICLES, STORE), STORE)})
+        database.write({MIRROR: Replace(_with_declared_types(files.read(ARTICLES, STORE), MIRROR), STORE)})
     else:
         log.warning("No file in %s has a table %s; nothing was imported", folder, ARTICLES)
 
@@ -44,4 +45,11 @@ def import_crawl(database: Database, file: str) -> None:
     source = SqliteFiles(database.spark, file)
     with database.transaction():
         database.create(QUEUE, VISITED, ARTICLES)
-        database.write({name: Append(source.read(name)) for name in source.names()})
+        database.write({name: Append(_with_declared_types(source.read(name), name)) for name in source.names()})
+
+
+def _with_declared_types(rows: DataFrame, name: str) -> DataFrame:
+    """Cast the columns of a known table to their types, however the file declares them."""
+    fields = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else []
+    present = [field for field in fields if field.name in rows.columns]
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in present})

@@ -23,16 +23,17 @@ from pagesheaf.sources.tables import InputTables
 log = logging.getLogger(__name__)
 
 _REPORT_SCHEMA = "store_name string, table_name string, category_column string, n_sent bigint, n_stored bigint"
-_KEYS_NOTE = "keys"
+_SOURCES_NOTE = "split_sources"
 
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table to be split. Its rows must be unique in each of ``keys``."""
+    """A table to be split. Its rows must be unique in each of ``keys``; ``definition`` is its SQLite DDL."""
 
     name: str
     rows: DataFrame
     keys: Keys = ()
+    definition: str | None = None
 
     @property
     def category_column(self) -> str | None:
@@ -43,7 +44,7 @@ class SourceTable:
         """The rows with their stores. With a key a row is in a store once, without it once for each name."""
         store_column = free_store_column(self.rows.columns)
         rows = route(self.rows, self.category_column, keyed=bool(self.keys), store_column=store_column)
-        return StoredTable(rows, store_column, self.keys)
+        return StoredTable(rows, store_column, self.keys, self.definition)
 
     def category_counts(self) -> DataFrame:
         """``(category, table_name, store_name, n_sent)``, from the category column alone."""
@@ -69,7 +70,7 @@ def source_tables(spark: SparkSession, source: str, names: Sequence[str] | None
     if SharedPath(spark, source).is_file():
         file = SqliteFiles(spark, source)
         names = file.names() if names is None else names
-        return [SourceTable(name, file.read(name), file.keys(name)) for name in names]
+        return [SourceTable(name, file.read(name), file.keys(name), file.definition(name)) for name in names]
     folder = InputTables(spark, source)
     names = [name for name in folder.names() if name != MIRROR] if names is None else names
     opened = concurrently(spark, (partial(folder.discover, name) for name in names))
@@ -124,7 +125,8 @@ def split_tables(stores: Database, tables: Sequence[SourceTable]) -> None:
             raise ValueError(f"{stores.root} has an undivided table {table.name}; split into a folder of its own")
     with stores.transaction():
         stores.write({table.name: change(table) for table in tables})
-        stores.notes.setdefault(_KEYS_NOTE, {}).update({table.name: table.keys for table in tables})
+        sources = stores.notes.setdefault(_SOURCES_NOTE, {})
+        sources.update({table.name: (table.keys, table.definition) for table in tables})
 
 
 def _report(stores: Database, tables: Sequence[SourceTable]) -> DataFrame:
@@ -143,6 +145,7 @@ def stored_tables(database: Database) -> dict[str, StoredTable]:
     tables = {}
     for name in filter(database.store_column, database.names()):
         inner_name = ARTICLES if name == MIRROR and not database.store_column(ARTICLES) else name
-        keys = database.notes.get(_KEYS_NOTE, {}).get(name, KEYS.get(inner_name, ()))
-        tables[inner_name] = StoredTable(database.read(name), database.store_column(name), tuple(map(tuple, keys)))
+        keys, definition = database.notes.get(_SOURCES_NOTE, {}).get(name, (KEYS.get(inner_name, ()), None))
+        keys = tuple(map(tuple, keys))
+        tables[inner_name] = StoredTable(database.read(name), database.store_column(name), keys, definition)
     return tables

@@ -5,22 +5,22 @@ too large for one task is written as several volumes. Tasks reach the files thro
 shared mount, HDFS or an object store.
 """
 
-from __future__ import annotations
-
-import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagesheaf.files import SharedPath
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.skew import join_small
+from pagesheaf.operators.stores import free_store_column
 from pagesheaf.schemas import Keys
 from pagesheaf.sources import sqlite_tasks
 
@@ -30,17 +30,31 @@ cloudpickle.register_pickle_by_value(sqlite_tasks)
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_VOLUME = 512 * 2**20
 
-_SPARK_TYPES = {"INTEGER": "bigint", "REAL": "double", "BLOB": "binary", "TEXT": "string", "TIMESTAMP": "string"}
-_BYTES_PER_NUMBER = 8
+_BYTES_PER_VALUE = 8
+_TASKS_PER_CORE = 4
+_ARROW_TYPES = {"integer": pa.int64(), "real": pa.float64(), "blob": pa.binary()}
+
+# The kind of value that a declared column type suggests: the first pattern that it contains decides.
+_DECLARED_KINDS = {
+    "integer": "INT|BOOL",
+    "blob": "BLOB",
+    "real": "REAL|FLOA|DOUB|NUMERIC|DECIMAL",
+    "timestamp": "TIMESTAMP|DATETIME",
+    "text": "",
+}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table whose rows are assigned to stores by ``store_column``, which is not itself written."""
+    """A table whose rows are assigned to stores by ``store_column``, which is not itself written.
+
+    A table that came from SQLite keeps its own ``definition``; for others it follows from columns and keys.
+    """
 
     rows: DataFrame
     store_column: str
     keys: Keys = ()
+    definition: str | None = None
 
 
 class SqliteFiles:
@@ -53,54 +67,64 @@ class SqliteFiles:
             raise FileNotFoundError(f"No SQLite file or folder at {location}")
         if path.is_file():
             parent, _, name = str(path).rpartition("/")
-            path, files = SharedPath(spark, f"{parent}/"), [name]
+            self._folder, files = SharedPath(spark, f"{parent}/").uri, [name]
         else:
-            files = sqlite_tasks.list_files(path.uri)
-        self._folder = path.uri
-        describe = partial(sqlite_tasks.describe_files, self._folder, bytes_per_task)
-        # One short description per table and file: as much as any Spark job holds about its input files.
-        described = self._tasks(files).mapInArrow(describe, "description string").collect()
-        self._descriptions = sorted((json.loads(row[0]) for row in described), key=lambda table: table["file"])
+            self._folder, files = path.uri, sqlite_tasks.list_files(path.uri)
+        describe = partial(sqlite_tasks.describe, self._folder, bytes_per_task)
+        # One short row per table and file: about as much as any Spark job holds on its input files.
+        self._descriptions = self._for_each(files, describe, sqlite_tasks.DESCRIPTION_SCHEMA).collect()
 
     def names(self) -> list[str]:
         """The tables that any of the files has."""
-        return sorted({table["name"] for table in self._descriptions})
+        return sorted({described.table for described in self._descriptions})
 
     def keys(self, name: str) -> Keys:
         """The primary key and the unique keys of a table."""
-        return tuple(map(tuple, self._copies(name)[0]["keys"]))
+        return tuple(map(tuple, self._copies(name)[0].unique_keys))
+
+    def definition(self, name: str) -> str:
+        """The statement that created a table, with its defaults and constraints."""
+        return self._copies(name)[0].definition
 
     def read(self, name: str, store_column: str | None = None) -> DataFrame:
         """The rows of a table from all files, preceded by the store that the file is named after if asked.
 
-        A column that a file lacks is null in its rows. Declared timestamps become ``timestamp_ntz``.
+        SQLite does not enforce declared types, so each column gets the narrowest type that fits all its values.
+        A column that a file lacks is null in its rows.
         """
-        copies = self._copies(name)
-        columns = {}
-        for table in copies:
-            for column, kind in table["columns"].items():
-                columns[column] = kind if columns.get(column, kind) == kind else "TEXT"
-        schema = T.StructType([T.StructField("store", T.StringType())])
-        for index, kind in enumerate(columns.values()):
-            schema.add(f"c{index}", T.DataType.fromDDL(_SPARK_TYPES[kind]))
-
-        pieces = [{"file": t["file"], "has": list(t["columns"]), "ids": ids} for t in copies for ids in t["id_ranges"]]
-        rows = self._tasks(pieces).mapInArrow(partial(sqlite_tasks.read_pieces, self._folder, name, columns), schema)
-        values = [
-            (F.col(f"c{index}").cast("timestamp_ntz") if kind == "TIMESTAMP" else F.col(f"c{index}")).alias(column)
-            for index, (column, kind) in enumerate(columns.items())
-        ]
-        return rows.select(*([F.col("store").alias(store_column)] if store_column else []), *values)
-
-    def _copies(self, name: str) -> list[dict]:
-        copies = [table for table in self._descriptions if table["name"] == name]
+        declared, pieces = {}, []
+        for copy in self._copies(name):
+            columns = dict(copy.columns)
+            declared |= columns
+            pieces += [sqlite_tasks.Piece(self._folder, copy.file, name, list(columns), ids) for ids in copy.ranges]
+        found = self._for_each(pieces, sqlite_tasks.value_kinds, sqlite_tasks.VALUE_KINDS_SCHEMA)
+        held = dict(found.groupBy("column").agg(F.collect_set("kind")).collect())
+        kinds = {column: _column_kind(declared[column], set(held.get(column, ()))) for column in declared}
+
+        store = store_column or free_store_column(list(kinds))
+        types = {column: _ARROW_TYPES.get(kind, pa.string()) for column, kind in kinds.items()}
+        schema = pa.schema([(store, pa.string()), *types.items()])
+        rows = self._for_each(pieces, partial(sqlite_tasks.read, schema), schema)
+        timestamps = [column for column, kind in kinds.items() if kind == "timestamp"]
+        rows = rows.withColumns({column: F.col(quoted(column)).cast("timestamp_ntz") for column in timestamps})
+        return rows if store_column else rows.drop(store)
+
+    def _copies(self, name: str) -> list[Row]:
+        copies = [described for described in self._descriptions if described.table == name]
         if not copies:
-            raise KeyError(f"No SQLite file in {self._folder} has a table {name}")
+            raise ValueError(f"No SQLite file in {self._folder} has a table {name}")
         return copies
 
-    def _tasks(self, items: Sequence) -> DataFrame:
-        frame = self._spark.createDataFrame(pa.table({"task": pa.array(map(json.dumps, items), pa.string())}))
-        return frame.repartition(max(1, min(len(items), 4 * self._spark.sparkContext.defaultParallelism)))
+    def _for_each(self, items: Sequence, work: Callable[..., Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
+        """The rows that ``work`` yields for all ``items``, which are dealt out to tasks."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for index in batch["id"].to_pylist():
+                    yield from work(items[index])
+
+        n_tasks = max(1, min(len(items), _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism))
+        return self._spark.range(0, len(items), numPartitions=n_tasks).mapInArrow(run, from_arrow_schema(schema))
 
 
 def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_volume: int = BYTES_PER_VOLUME) -> None:
@@ -109,37 +133,67 @@ def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_
     A store of more than ``bytes_per_volume`` continues in ``<store> (volume 2).db`` and so on. The folder is
     complete once it holds a ``_SUCCESS`` file.
     """
-    layouts, frames = [], []
-    for index, (name, table) in enumerate(tables.items()):
-        fields = [field for field in table.rows.schema if field.name != table.store_column]
-        kinds, values = zip(*map(_sqlite_value, fields))
-        layouts.append({"name": name, "columns": dict(zip((f.name for f in fields), kinds)), "keys": table.keys})
-        texts = (F.coalesce(F.octet_length(v), F.lit(0)) for kind, v in zip(kinds, values) if kind in ("TEXT", "BLOB"))
-        frames.append(
-            table.rows.select(
-                F.col(table.store_column).alias("store"),
-                sum(texts, F.lit(_BYTES_PER_NUMBER * len(fields))).alias("bytes"),
-                F.xxhash64(*values, *([] if table.keys else [F.spark_partition_id()])).alias("lot"),
-                F.struct(*(value.alias(f"c{place}") for place, value in enumerate(values))).alias(f"t{index}"),
-            )
-        )
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    slots = {f"table{index}": entry for index, entry in enumerate(tables.items())}
+    layouts = {slot: _layout(name, table) for slot, (name, table) in slots.items()}
+    packed = (_packed(table, slot) for slot, (_, table) in slots.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
 
     target = SharedPath(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     target.make_folder()
+    target_uri = target.uri
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, volume = (part.as_py() for part in key)
+        per_table = ((layout, batch[slot].drop_null()) for batch in batches for slot, layout in layouts.items())
+        filled = ((layout, values) for layout, values in per_table if len(values))
+        yield pa.record_batch({"file": [sqlite_tasks.write_volume(target_uri, store, volume, filled)]})
 
     sizes = rows.groupBy("store").agg(F.ceil(F.sum("bytes") / bytes_per_volume).alias("volumes"))
     sized = join_small(rows, sizes.where("volumes > 1"), "store", "lot", "left")
-    volume = F.pmod("lot", F.coalesce("volumes", F.lit(1))) + 1
-    volumes = sized.withColumn("volume", volume).drop("bytes", "lot", "volumes")
-    write_volume = sqlite_tasks.volume_writer(target.uri, layouts)
-    written = volumes.groupBy("store", "volume").applyInArrow(write_volume, "file string")
-    written.write.format("noop").mode("append").save()
+    volumes = sized.select("store", (F.pmod("lot", F.coalesce("volumes", F.lit(1))) + 1).alias("volume"), *slots)
+    volumes.groupBy("store", "volume").applyInArrow(write, "file string").write.format("noop").mode("append").save()
     (target / "_SUCCESS").publish_text("")
 
 
+def _column_kind(declared: str, held: set[str]) -> str:
+    suggested = next(kind for kind, pattern in _DECLARED_KINDS.items() if re.search(pattern, declared.upper()))
+    if held <= {suggested}:
+        return suggested
+    if held <= {"integer", "real"}:
+        return "real" if "real" in held else "integer"
+    return "blob" if "blob" in held else "text"
+
+
+def _data_fields(table: StoredTable) -> list[T.StructField]:
+    return [field for field in table.rows.schema if field.name != table.store_column]
+
+
+def _layout(name: str, table: StoredTable) -> sqlite_tasks.Layout:
+    fields = _data_fields(table)
+    parts = [f"{sqlite_tasks.quoted(field.name)} {_sqlite_value(field)[0]}" for field in fields]
+    for rank, key in enumerate(table.keys):
+        parts.append(f"{'UNIQUE' if rank else 'PRIMARY KEY'} ({', '.join(map(sqlite_tasks.quoted, key))})")
+    derived = f"CREATE TABLE {sqlite_tasks.quoted(name)} ({', '.join(parts)})"
+    return sqlite_tasks.Layout(name, table.definition or derived, [field.name for field in fields])
+
+
+def _packed(table: StoredTable, slot: str) -> DataFrame:
+    """Each row as a struct in the column ``slot``, with its ``store``, size and a ``lot`` that picks its volume."""
+    typed = [_sqlite_value(field) for field in _data_fields(table)]
+    values = [value for _, value in typed]
+    lengths = (F.coalesce(F.octet_length(value), F.lit(0)) for kind, value in typed if kind in ("TEXT", "BLOB"))
+    # Without a key, any number of rows may be equal; these too must spread over the volumes.
+    lot = F.xxhash64(*values) if table.keys else F.xxhash64(*values, F.spark_partition_id())
+    return table.rows.select(
+        F.col(table.store_column).alias("store"),
+        sum(lengths, F.lit(_BYTES_PER_VALUE * len(values))).alias("bytes"),
+        lot.alias("lot"),
+        F.struct(*(value.alias(f"value{place}") for place, value in enumerate(values))).alias(slot),
+    )
+
+
 def _sqlite_value(field: T.StructField) -> tuple[str, Column]:
     """A column's declared SQLite type and its value in a form that SQLite can hold."""
     value, kind = F.col(quoted(field.name)), field.dataType

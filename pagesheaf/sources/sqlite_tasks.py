@@ -1,13 +1,13 @@
 """What a single Spark task does with a SQLite file. See :mod:`pagesheaf.sources.sqlite` for the jobs."""
 
 import hashlib
-import json
 import os
 import re
 import sqlite3
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,23 +15,53 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 SUFFIX = ".db"
 
-_ARROW_TYPES = {"INTEGER": pa.int64(), "REAL": pa.float64(), "BLOB": pa.binary()}
+DESCRIPTION_SCHEMA = pa.schema(
+    {
+        "file": pa.string(),
+        "table": pa.string(),
+        "definition": pa.string(),
+        "columns": pa.list_(pa.struct({"name": pa.string(), "declared": pa.string()})),
+        "unique_keys": pa.list_(pa.list_(pa.string())),
+        "ranges": pa.list_(pa.string()),
+    }
+)
+VALUE_KINDS_SCHEMA = pa.schema({"column": pa.string(), "kind": pa.string()})
+
 _MAX_STEM_BYTES = 230
 _UNFIT_BYTE = re.compile(rb"[/\0]")
 _STORE_TABLE = "pagesheaf_store"
 _ROWS_PER_BATCH = 2000
+_CASTS = {pa.int64(): "INTEGER", pa.float64(): "REAL", pa.binary(): "BLOB", pa.string(): "TEXT"}
 _USER_TABLES = f"""
-    SELECT name, wr FROM pragma_table_list
+    SELECT name, sql, wr FROM pragma_table_list JOIN sqlite_schema USING (name, type)
     WHERE type = 'table' AND name NOT GLOB 'sqlite_*' AND name != '{_STORE_TABLE}'
 """
 
-# How a declared column type is read: the first pattern that it contains decides, else TEXT.
-_TYPE_PATTERNS = {
-    "INTEGER": "INT|BOOL",
-    "BLOB": "BLOB",
-    "REAL": "REAL|FLOA|DOUB|NUMERIC|DECIMAL",
-    "TIMESTAMP": "TIMESTAMP|DATETIME",
-}
+
+class Piece(NamedTuple):
+    """The rows of one table in one file that satisfy ``condition``, a range of row ids."""
+
+    folder: str
+    file: str
+    table: str
+    columns: Sequence[str]
+    condition: str
+
+    def select(self, expressions: Iterable[str]) -> str:
+        return f"SELECT {', '.join(expressions)} FROM {quoted(self.table)} WHERE {self.condition}"
+
+
+class Layout(NamedTuple):
+    """A table to be written: the statement that creates it and the columns that are filled."""
+
+    table: str
+    definition: str
+    columns: Sequence[str]
+
+
+def quoted(name: str) -> str:
+    """A table or column name as SQLite reads it, whatever characters it holds."""
+    return "`{}`".format(name.replace("`", "``"))
 
 
 def file_name(store: str, volume: int = 1) -> str:
@@ -43,13 +73,6 @@ def file_name(store: str, volume: int = 1) -> str:
     return f"{store}{SUFFIX}" if volume == 1 else f"{store} (volume {volume}){SUFFIX}"
 
 
-def store_of(file: str, db: sqlite3.Connection) -> str:
-    """The store that a file belongs to: the one it is named after, unless it records another."""
-    if db.execute("SELECT 1 FROM pragma_table_list(?)", (_STORE_TABLE,)).fetchone():
-        return db.execute(f"SELECT name FROM {_STORE_TABLE}").fetchone()[0]
-    return re.sub(r" \(volume [0-9]+\)$", "", file.removesuffix(SUFFIX))
-
-
 def list_files(folder: str) -> list[str]:
     """The names of the database files in a folder, as tasks will see them."""
     file_system, path = _locate(folder)
@@ -57,83 +80,6 @@ def list_files(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries if entry.is_file and entry.base_name.endswith(SUFFIX))
 
 
-def describe_files(folder: str, bytes_per_task: int, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each table of each file: its columns, its keys and the row id ranges to read it in."""
-    for file in _items(tasks):
-        with closing(open_file(folder, file)) as db:
-            (size,) = db.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size").fetchone()
-            for name, without_row_ids in db.execute(_USER_TABLES).fetchall():
-                columns = db.execute("SELECT name, type FROM pragma_table_info(?)", (name,))
-                description = {
-                    "file": file,
-                    "name": name,
-                    "columns": {column: _kind(declared) for column, declared in columns},
-                    "keys": _keys(db, name),
-                    "id_ranges": [None] if without_row_ids else _id_ranges(db, name, size // bytes_per_task + 1),
-                }
-                yield pa.record_batch({"description": [json.dumps(description)]})
-
-
-def read_pieces(
-    folder: str, table: str, columns: dict[str, str], tasks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The rows of each piece, a range of row ids in one file, preceded by the file's store."""
-    types = [pa.string(), *(_ARROW_TYPES.get(kind, pa.string()) for kind in columns.values())]
-    names = ["store", *(f"c{index}" for index in range(len(columns)))]
-    for piece in _items(tasks):
-        values = (_selected(name, kind) if name in piece["has"] else "NULL" for name, kind in columns.items())
-        selected = ", ".join(values)
-        condition = "_rowid_ BETWEEN {} AND {}".format(*piece["ids"]) if piece["ids"] else "true"
-        with closing(open_file(folder, piece["file"])) as db:
-            store = store_of(piece["file"], db)
-            cursor = db.execute(f"SELECT ?, {selected} FROM {_quoted(table)} WHERE {condition}", (store,))
-            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                yield pa.record_batch([pa.array(values).cast(kind) for values, kind in zip(zip(*rows), types)], names)
-
-
-def volume_writer(folder: str, layouts: list[dict]) -> Callable:
-    """A function that writes the rows of one volume as a file. A repeated attempt gives the same file."""
-
-    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, volume = (part.as_py() for part in key)
-        file = file_name(store, volume)
-        with closing(sqlite3.connect(":memory:")) as db:
-            if store_of(file, db) != store:
-                db.execute(f"CREATE TABLE {_STORE_TABLE} AS SELECT ? AS name", (store,))
-            for batch in batches:
-                for index, layout in enumerate(layouts):
-                    _insert(db, layout, batch[f"t{index}"].drop_null())
-            db.commit()
-            file_system, path = _locate(folder)
-            draft = f"{path}/.{uuid.uuid4().hex}.draft"
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(db.serialize())
-            file_system.move(draft, f"{path}/{file}")
-        yield pa.record_batch({"file": [file]})
-
-    return write
-
-
-def _insert(db: sqlite3.Connection, layout: dict, rows: pa.StructArray) -> None:
-    if len(rows) == 0:
-        return
-    definitions = [f"{_quoted(name)} {kind}" for name, kind in layout["columns"].items()]
-    for rank, key in enumerate(layout["keys"]):
-        definitions.append(f"{'UNIQUE' if rank else 'PRIMARY KEY'} ({', '.join(map(_quoted, key))})")
-    table = _quoted(layout["name"])
-    db.execute(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(definitions)})")
-    values = zip(*(column.to_pylist() for column in rows.flatten()))
-    db.executemany(f"REPLACE INTO {table} VALUES ({', '.join('?' * len(layout['columns']))})", values)
-
-
-def _items(tasks: Iterator[pa.RecordBatch]) -> Iterator:
-    return (json.loads(task) for batch in tasks for task in batch["task"].to_pylist())
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
-
-
 def open_file(folder: str, file: str) -> sqlite3.Connection:
     """Open a file without changing it: in place if it is on a mounted file system, else from memory."""
     file_system, path = _locate(folder)
@@ -152,34 +98,98 @@ def open_file(folder: str, file: str) -> sqlite3.Connection:
     return db
 
 
-def _kind(declared: str) -> str:
-    return next((kind for kind, pattern in _TYPE_PATTERNS.items() if re.search(pattern, declared.upper())), "TEXT")
+def describe(folder: str, bytes_per_task: int, file: str) -> Iterator[pa.RecordBatch]:
+    """A row of ``DESCRIPTION_SCHEMA`` for each table of a file. No table is scanned."""
+    with closing(open_file(folder, file)) as db:
+        (size,) = _values(db, "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
+        tables = [
+            {
+                "file": file,
+                "table": table,
+                "definition": definition,
+                "columns": db.execute("SELECT name, type FROM pragma_table_info(?)", (table,)).fetchall(),
+                "unique_keys": _keys(db, table),
+                "ranges": ["true"] if without_row_ids else _row_id_ranges(db, table, size // bytes_per_task + 1),
+            }
+            for table, definition, without_row_ids in db.execute(_USER_TABLES).fetchall()
+        ]
+    yield pa.RecordBatch.from_pylist(tables, DESCRIPTION_SCHEMA)
+
+
+def value_kinds(piece: Piece) -> Iterator[pa.RecordBatch]:
+    """The kinds of value that each column holds: SQLite's storage classes, and ``timestamp`` for text that is one."""
+
+    def kinds(column: str) -> str:
+        is_timestamp = f"datetime({column}) = substr({column}, 1, 19) AND substr({column}, 20) NOT GLOB '*[^.0-9]*'"
+        kind = f"iif(typeof({column}) = 'text' AND {is_timestamp}, 'timestamp', nullif(typeof({column}), 'null'))"
+        return f"group_concat(DISTINCT {kind})"
+
+    with closing(open_file(piece.folder, piece.file)) as db:
+        found = zip(piece.columns, db.execute(piece.select(kinds(quoted(name)) for name in piece.columns)).fetchone())
+    rows = [{"column": column, "kind": kind} for column, listed in found if listed for kind in listed.split(",")]
+    yield pa.RecordBatch.from_pylist(rows, VALUE_KINDS_SCHEMA)
+
+
+def read(schema: pa.Schema, piece: Piece) -> Iterator[pa.RecordBatch]:
+    """The rows of a piece. The first column of ``schema`` gets the store; columns that the piece lacks are null."""
+    values = [
+        f"CAST({quoted(field.name)} AS {_CASTS[field.type]})" if field.name in piece.columns else "NULL"
+        for field in schema.remove(0)
+    ]
+    with closing(open_file(piece.folder, piece.file)) as db:
+        cursor = db.execute(piece.select(["?", *values]), (_store_of(piece.file, db),))
+        while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+
+def write_volume(folder: str, store: str, volume: int, rows: Iterable[tuple[Layout, pa.StructArray]]) -> str:
+    """Write one file and return its name. It appears whole or not at all, so a failed attempt can be repeated."""
+    file, created = file_name(store, volume), set()
+    with closing(sqlite3.connect(":memory:")) as db:
+        if _store_of(file, db) != store:
+            db.execute(f"CREATE TABLE {_STORE_TABLE} AS SELECT ? AS name", (store,))
+        for layout, values in rows:
+            if layout.table not in created:
+                db.execute(layout.definition)
+                created.add(layout.table)
+            target = f"{quoted(layout.table)} ({', '.join(map(quoted, layout.columns))})"
+            tuples = zip(*(column.to_pylist() for column in values.flatten()))
+            db.executemany(f"REPLACE INTO {target} VALUES ({', '.join('?' * len(layout.columns))})", tuples)
+        db.commit()
+        file_system, path = _locate(folder)
+        draft = f"{path}/.{uuid.uuid4().hex}.draft"
+        with file_system.open_output_stream(draft) as stream:
+            stream.write(db.serialize())
+    file_system.move(draft, f"{path}/{file}")
+    return file
 
 
-def _selected(column: str, kind: str) -> str:
-    """Any value can be read as text or bytes. Numbers are not cast, so a stray text fails instead of becoming 0."""
-    if kind in ("INTEGER", "REAL"):
-        return _quoted(column)
-    return f"CAST({_quoted(column)} AS {'BLOB' if kind == 'BLOB' else 'TEXT'})"
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 
 
-def _keys(db: sqlite3.Connection, table: str) -> list[list[str]]:
-    def names(query: str, subject: str) -> list[str]:
-        return [name for (name,) in db.execute(query, (subject,))]
+def _values(db: sqlite3.Connection, query: str, *parameters: str) -> list:
+    return [value for (value,) in db.execute(query, parameters)]
+
 
-    primary = names("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", table)
-    indexes = names("SELECT name FROM pragma_index_list(?) WHERE [unique] AND NOT partial AND origin != 'pk'", table)
-    unique = [names("SELECT name FROM pragma_index_info(?) ORDER BY seqno", index) for index in sorted(indexes)]
+def _store_of(file: str, db: sqlite3.Connection) -> str:
+    """The store that a file belongs to: the one it is named after, unless it records another."""
+    if _values(db, "SELECT name FROM pragma_table_list(?)", _STORE_TABLE):
+        return _values(db, f"SELECT name FROM {_STORE_TABLE}")[0]
+    return re.sub(r" \(volume [0-9]+\)$", "", file.removesuffix(SUFFIX))
+
+
+def _keys(db: sqlite3.Connection, table: str) -> list[list[str]]:
+    primary = _values(db, "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", table)
+    indexes = "SELECT name FROM pragma_index_list(?) WHERE [unique] AND NOT partial AND origin != 'pk' ORDER BY name"
+    indexed = "SELECT name FROM pragma_index_info(?) ORDER BY seqno"
+    unique = [_values(db, indexed, index) for index in _values(db, indexes, table)]
     return [key for key in (primary, *unique) if key and None not in key]
 
 
-def _id_ranges(db: sqlite3.Connection, table: str, count: int) -> list[tuple[int, int]]:
-    low, high = (db.execute(f"SELECT {end}(_rowid_) FROM {_quoted(table)}").fetchone()[0] for end in ("min", "max"))
+def _row_id_ranges(db: sqlite3.Connection, table: str, count: int) -> list[str]:
+    (low,), (high,) = (_values(db, f"SELECT {end}(_rowid_) FROM {quoted(table)}") for end in ("min", "max"))
     if low is None:
         return []
     step = (high - low) // count + 1
-    return [(start, min(start + step - 1, high)) for start in range(low, high + 1, step)]
-
-
-def _quoted(name: str) -> str:
-    return "`{}`".format(name.replace("`", "``"))
+    return [f"_rowid_ BETWEEN {start} AND {min(start + step - 1, high)}" for start in range(low, high + 1, step)]

@@ -88,6 +88,25 @@ def test_a_sqlite_file_is_split_into_sqlite_files_with_its_keys(spark, sqlite_fi
     assert SqliteFiles(spark, folder).keys(ARTICLES) == ARTICLE_KEYS
 
 
+def test_stores_keep_the_definition_and_the_stray_values_of_a_sqlite_table(spark, tmp_path):
+    definition = "CREATE TABLE loose (n INTEGER NOT NULL DEFAULT 7, at TIMESTAMP, untyped, tag TEXT CHECK (tag != ''))"
+    rows = [(1, "yesterday", 5, "a"), ("n/a", "2025-01-01 00:00:00", None, "a"), (2.5, 1700000000, 6, "a")]
+    with closing(sqlite3.connect(tmp_path / "source.db", autocommit=True)) as connection:
+        connection.execute(definition)
+        connection.executemany("INSERT INTO loose VALUES (?, ?, ?, ?)", rows)
+    split.split_source(spark, str(tmp_path / "source.db"), str(tmp_path / "out"))
+    exchange.export_stores(spark, split.stored_tables(Database(spark, str(tmp_path / "out"))), str(tmp_path))
+    assert query(tmp_path / "export-00001" / "a.db", "SELECT sql FROM sqlite_schema") == [(definition,)]
+    assert_same_rows(query(tmp_path / "export-00001" / "a.db", "SELECT * FROM loose"), rows)
+
+
+def test_dates_declared_as_text_are_imported_as_timestamps(spark, tmp_path):
+    query(tmp_path / "Mill.db", "CREATE TABLE articles AS SELECT 'a' AS url, '2025-03-09 02:30:00' AS scraped_date")
+    database = Database(spark, str(tmp_path / "out"))
+    exchange.import_stores(database, str(tmp_path))
+    assert_same_rows(database.read(MIRROR), [("Mill", "a", datetime(2025, 3, 9, 2, 30))])
+
+
 def test_a_sqlite_crawl_is_imported_ready_to_continue(spark, sqlite_file, tmp_path):
     database = Database(spark, str(tmp_path / "out"))
     exchange.import_crawl(database, str(sqlite_file))
