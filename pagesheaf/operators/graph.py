@@ -10,7 +10,7 @@ EDGES_PER_SLICE = 100_000
 MANY_REACHED = 1_000_000
 
 _LEVELS_PER_MERGE = 16
-_STEPS_PER_CHECKPOINT = 7
+_STEPS_PER_CHECKPOINT = 4
 _RESTART = "\x00restart"
 
 
@@ -87,9 +87,9 @@ def personalized_rank(
         slices = F.transform(F.sequence(F.lit(1), "n_slices"), lambda number: F.concat_ws(" ", "node", number))
         scores = flow(steps.where(F.col("slice").startswith(_RESTART)).withColumn("score", F.lit(1.0)))
         for step in range(1, iterations + 1):
-            scores = flow(steps.join(scores.select(F.explode(slices).alias("slice"), "score"), "slice"))
             if step % _STEPS_PER_CHECKPOINT == 0:
                 scores = checkpoint(scores)
+            scores = flow(steps.join(scores.select(F.explode(slices).alias("slice"), "score"), "slice"))
         return checkpoint(scores.where(F.col("node") != _RESTART).select("node", "score"))
 
 
