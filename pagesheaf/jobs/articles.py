@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from pagesheaf.functions import urls
 from pagesheaf.functions.text import content_hash, content_length, normalize
-from pagesheaf.jobs.mirror import mirror_new_articles
+from pagesheaf.jobs.mirror import mirror_new_articles, rebuild_mirror
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.skew import spread
-from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, writes_as_articles
-from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, QUARANTINE, WRITE_LEDGER
+from pagesheaf.schemas import ARTICLE_KEYS, ARTICLES, QUARANTINE, WRITE_LEDGER
 from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.sources.database import Append, Changes, Database, Merge, Replace
 
@@ -79,8 +78,9 @@ def reclassify(database: Database, taxonomy: Taxonomy) -> DataFrame:
     """
     stored = database.read(ARTICLES)
     with staged(taxonomy.classify(spread(stored).withColumn("old_category", F.col("category")))) as classified:
-        mirrored = with_home_store(classified.select(*ARTICLE_COLUMNS))
-        database.write({ARTICLES: Replace(classified.select(stored.columns)), MIRROR: Replace(mirrored, STORE)})
+        with database.transaction():
+            database.write({ARTICLES: Replace(classified.select(stored.columns))})
+            rebuild_mirror(database)
         changed = classified.where(~F.col("category").eqNullSafe(F.col("old_category")))
         return checkpoint(changed.select("url", "old_category", F.col("category").alias("new_category")))
 

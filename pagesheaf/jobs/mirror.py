@@ -15,15 +15,15 @@ log = logging.getLogger(__name__)
 MIRROR_KEYS = within(STORE, ARTICLE_KEYS)
 
 
-def mirror_new_articles(database: Database, articles: DataFrame | None = None) -> bool:
+def mirror_new_articles(database: Database, articles: DataFrame | None = None) -> None:
     """Copy newly stored ``articles``, and any that earlier calls could not copy, to their stores.
 
-    A failure here must not cost the main store anything. It is logged, the articles are kept in a backlog
-    for the next call, and the result is false.
+    A failure here must not cost the main store anything. It is logged, and the articles are kept in a
+    backlog for the next call.
     """
     behind = database.has_data(MIRROR_BACKLOG)
     if articles is None and not behind:
-        return True
+        return
     backlog = database.read(MIRROR_BACKLOG)
     new = backlog.limit(0) if articles is None else articles.withColumn("turn", F.lit(database.version).cast("bigint"))
     with database.transaction():
@@ -32,10 +32,9 @@ def mirror_new_articles(database: Database, articles: DataFrame | None = None) -
         except Exception:
             log.exception("Could not write the category stores; the next run with mirroring will catch up")
             database.write({MIRROR_BACKLOG: Append(new)})
-            return False
-        if behind:
-            database.clear(MIRROR_BACKLOG)
-    return True
+        else:
+            if behind:
+                database.clear(MIRROR_BACKLOG)
 
 
 def apply_writes_to_mirror(database: Database, writes: DataFrame) -> None:
@@ -44,8 +43,12 @@ def apply_writes_to_mirror(database: Database, writes: DataFrame) -> None:
 
 
 def rebuild_mirror(database: Database) -> None:
-    """Replace all stores by an exact mirror of the articles table."""
-    database.write({MIRROR: Replace(with_home_store(database.read(ARTICLES).select(*ARTICLE_COLUMNS)), STORE)})
+    """Replace all stores by an exact mirror of the articles table, which also settles any backlog."""
+    mirrored = with_home_store(database.read(ARTICLES).select(*ARTICLE_COLUMNS))
+    with database.transaction():
+        database.write({MIRROR: Replace(mirrored, STORE)})
+        if database.has_data(MIRROR_BACKLOG):
+            database.clear(MIRROR_BACKLOG)
 
 
 def restore_articles(database: Database, copies: DataFrame) -> None:

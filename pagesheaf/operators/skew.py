@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagesheaf.scratch import checkpoint
 
 SALTS = 1024
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 _BYTES_PER_BROADCAST_ROW = 48
 

@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from pagesheaf.defaults import RUN_TIME
+from pagesheaf.jobs.articles import reclassify
 from pagesheaf.jobs.crawl import Crawl
+from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.page_sources import Archive
 from pagesheaf.operators import skew
-from pagesheaf.plans import settings
+from pagesheaf.plans import settings, store
 from pagesheaf.schemas import ARTICLES, FETCHES, MIRROR, MIRROR_BACKLOG, QUEUE, START_URLS, VISIT_LOG, VISITED
 from pagesheaf.sources.database import Database
 from pagesheaf.sources.tables import InputTables
@@ -86,6 +88,25 @@ def test_a_failed_mirror_write_spares_the_main_store_and_is_caught_up(crawl, tab
     assert not database.has_data(MIRROR_BACKLOG)
 
 
+def test_a_backlog_cannot_bring_old_copies_back_after_a_rebuild(spark, tables):
+    database = tables.start_database(None, ARTICLES, MIRROR)
+    with fail_writes_to(MIRROR):
+        mirror_new_articles(database, tables.read(ARTICLES))
+    reclassify(database, settings.taxonomy(tables))
+    mirror_new_articles(database)
+    assert store.mirror_audit(spark, str(database.root)).isEmpty()
+
+
+def test_a_url_that_is_queued_twice_is_visited_once(spark, crawl, tmp_path):
+    url = "https://ok.test/a"
+    fetch = (1, url, 1, RUN_TIME, 200, None, None, "the " * 40)
+    rows = {"fetches": [fetch], "pending_urls": [(1, url, 3), (2, url, 0)]}
+    tables = InputTables(spark, write_tables(tmp_path, rows))
+    database = tables.start_database(None, QUEUE)
+    run(crawl, tables, database)
+    assert_same_rows(database.read(VISIT_LOG).select("id", "depth", "reason"), [(1, 3, "Accepted")])
+
+
 def test_the_hash_of_a_replaced_article_counts_until_the_run_ends(spark, crawl, tmp_path):
     old, new = "the old " * 20 + "end", "the new " * 20
     pages = {"https://ok.test/a": f"{new}<a href=b></a>", "https://ok.test/b": old}
