@@ -3,6 +3,7 @@
 import html
 import random
 import time
+from dataclasses import astuple
 from html.entities import html5
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pagesheaf.functions import markup
 from pagesheaf.functions.entities import decode_entities
 from tests.support.compare import evaluate
+from tests.support.fixtures import model_of
 from tests.support.plain_text import read_markup
 
 
@@ -68,8 +70,12 @@ def test_random_markup_is_divided_as_the_tokenizer_divides_it(spark):
     rng = random.Random(0)
     pages = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(20_000)]
     for page, found in zip(pages, evaluate(spark, all_parts, pages)):
-        expected = read_markup(page)
-        assert tuple(found) == (expected.title, expected.text, expected.hrefs), page
+        assert tuple(found) == astuple(read_markup(page)), page
+
+
+def test_the_sample_pages_are_divided_as_the_tokenizer_divides_them(spark, sample_dir):
+    pages = [row.html for row in model_of(sample_dir).table("pages")]
+    assert list(map(tuple, evaluate(spark, all_parts, pages))) == [astuple(read_markup(page)) for page in pages]
 
 
 def test_every_named_entity_is_decoded(spark):
