@@ -1,6 +1,6 @@
-"""Row numbers and neighbours without a window that gathers a whole table or a whole group in one task."""
+"""Row numbers, running totals and neighbours without a window that gathers a table or a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,25 @@ def number_and_count(
     return numbered.drop("_range"), sum(sizes.values())
 
 
+def with_totals_before(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, str]) -> DataFrame:
+    """Add, for each ``name: column`` of ``totals``, the column's sum over all rows that come earlier in ``order``.
+
+    As in :func:`number_and_count`, each range is summed on its own and only the ranges' sums leave the executors.
+    """
+    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = checkpoint(rows.orderBy(*order).withColumns(marks))
+    sums = ranges.groupBy("_range").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    sums_of = {row["_range"]: row for row in sums.collect()}
+    n_ranges = max(sums_of, default=0) + 1
+    earlier = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    columns = {}
+    for name, column in totals.items():
+        steps = ((sums_of[index][name] or 0) if index in sums_of else 0 for index in range(n_ranges))
+        starts = constant(list(accumulate(steps, initial=0)), f"array<{sums.schema[name].dataType.simpleString()}>")
+        columns[name] = starts[F.col("_range")] + F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    return ranges.repartitionById(n_ranges, "_range").withColumns(columns).drop(*marks)
+
+
 class OrderedGroups:
     """The rows of each ``key`` in ``order``, cut into blocks so that a group of any size spreads over many tasks.
 

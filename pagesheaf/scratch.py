@@ -3,10 +3,12 @@
 Everything goes below the folder named by ``spark.checkpoint.dir``.
 """
 
-import tempfile
+import io
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +16,34 @@ from pagesheaf.files import SharedPath
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LIBRARY_ARCHIVE = "pagesheaf-library.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder for intermediate data. Only a session on a single machine may do without one."""
+    """The session's folder for intermediate data. If it names none, a folder in its warehouse serves."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="pagesheaf-")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks. A package that came as an archive has been sent to them already."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    target = SharedPath(spark, new_folder(spark, "library")) / _LIBRARY_ARCHIVE
+    target.publish_bytes(content.getvalue())
+    context.addPyFile(target.uri)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, for the output of a job that was given no folder."""
     return str(SharedPath(spark, shared_folder(spark)).new_child(label))
@@ -44,14 +60,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as a Parquet table that lasts for the ``with`` block.
 
-    Unlike a checkpoint it can be read column by column, and the optimiser knows its true size.
+    Unlike a checkpoint it can be read column by column, and the optimiser knows its true size. The shuffle
+    files that went into it are released as soon as it is written.
     """
     spark = rows.sparkSession
     with SharedPath(spark, shared_folder(spark)).temporary_folder("staged") as folder:
-        rows.write.parquet(f"{folder}/rows")
+        with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.select("*").write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Like :func:`staged`, but bucketed on ``key``, so that no later join on it shuffles these rows.
