@@ -16,11 +16,8 @@ _BYTES_PER_BROADCAST_ROW = 48
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a file scan has rows for at most half of the cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if cores < 2 * splits <= 4 * cores:
-        # Files are cut by size but read by row group, so some splits may be empty. This reads no column.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return 2 * splits <= cores
+    # Files are cut by size but read by row group, so some splits may be empty. Counting the others reads no column.
+    return 2 * len(scan.inputFiles()) <= cores and 2 * scan.select(F.spark_partition_id()).distinct().count() <= cores
 
 
 def spread(scan: DataFrame) -> DataFrame:
