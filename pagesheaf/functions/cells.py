@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pagesheaf.defaults import UNCATEGORIZED
 from pagesheaf.functions.expressions import let
@@ -10,6 +10,9 @@ from pagesheaf.functions.text import SPACE_RUN, strip_space
 
 MAX_STORE_NAME_LENGTH = 200
 
+# A value of a column that holds several kinds, as SQLite allows. At most one field is set.
+MIXED = StructType().add("integer", "long").add("real", "double").add("text", "string").add("blob", "binary")
+
 # Characters that separate names in a cell, and characters that file systems forbid in names.
 _DELIMITER = "[,|;/]"
 _FORBIDDEN_RUN = r'[\\/:*?"<>|]+'
@@ -32,6 +35,7 @@ def category_names(cell: Column, cell_type: DataType = StringType()) -> Column:
     if isinstance(cell_type, ArrayType):
         items = cell.cast("array<string>")
     else:
+        cell = mixed_as_text(cell) if cell_type == MIXED else cell
         text = decode_utf8(cell) if isinstance(cell_type, BinaryType) else cell.cast("string")
         items = let(strip_space(text), lambda trimmed: F.coalesce(_json_items(trimmed), F.split(trimmed, _DELIMITER)))
     return let(
@@ -46,6 +50,12 @@ def store_name(category: Column) -> Column:
     return F.coalesce(F.nullif(F.substring(safe, 1, MAX_STORE_NAME_LENGTH), F.lit("")), F.lit(UNCATEGORIZED))
 
 
+def mixed_as_text(cell: Column) -> Column:
+    """A ``MIXED`` value as text: numbers in decimal, and bytes by :func:`decode_utf8`."""
+    numbers = (cell[kind].cast("string") for kind in ("integer", "real"))
+    return F.coalesce(cell["text"], *numbers, decode_utf8(cell["blob"]))
+
+
 def decode_utf8(data: Column) -> Column:
     """Bytes as text, leaving out those that are not valid UTF-8. A properly encoded U+FFFD stays."""
     valid = F.regexp_replace(F.decode(data, "ISO-8859-1"), rf"({_UTF8_SEQUENCE})|[\x80-\xFF]", "$1")
@@ -59,9 +69,10 @@ def _json_items(text: Column) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(',["'), marker, F.lit('"]]'))
 
     def spelled(items: Column) -> Column:
+        # Variants tell literals from strings, but refuse an object with a repeated key. The items then stay as read.
         return F.zip_with(
             items,
-            F.from_json(text, "array<variant>"),
+            F.coalesce(F.from_json(text, "array<variant>"), F.array().cast("array<variant>")),
             lambda item, typed: F.when(item.isNull(), "None")
             .when(F.schema_of_variant(typed) == "BOOLEAN", F.initcap(item))
             .otherwise(item),

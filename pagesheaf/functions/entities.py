@@ -5,7 +5,7 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagesheaf.functions.expressions import let
+from pagesheaf.functions.expressions import constant, let
 
 _SEPARATOR = "\x01"
 _REPLACEMENT_CHARACTER = chr(0xFFFD)
@@ -16,6 +16,9 @@ _LAST_CODE_POINT = 0x10FFFF
 _NAMES = sorted((name for name in html5 if name.endswith(";")), key=lambda name: name[:-1] in name2codepoint)
 _NAME_TABLE = "".join(f"{_SEPARATOR}&{name}{html5[name]}" for name in _NAMES)
 
+# These make up nearly all entities on real pages, and are tried before that string is searched.
+_COMMONEST = ("amp;", "nbsp;", "quot;", "lt;", "gt;", "copy;", "middot;", "rsquo;", "ndash;", "mdash;", "hellip;")
+
 _COMPLETE_ENTITY = r"^(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;)"
 _NAME_WITHOUT_SEMICOLON = "^(?:{})".format("|".join(name for name in html5 if not name.endswith(";")))
 
@@ -56,7 +59,8 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
 def _named(name: Column) -> Column:
     """The text of ``name;``, or null if there is no such entity."""
     after_name = F.call_function("substring_index", F.lit(_NAME_TABLE), F.concat(F.lit("&"), name), F.lit(-1))
-    return let(F.substring_index(after_name, _SEPARATOR, 1), lambda found: F.when(found != "", found))
+    searched = let(F.substring_index(after_name, _SEPARATOR, 1), lambda found: F.when(found != "", found))
+    return F.coalesce(constant({common: html5[common] for common in _COMMONEST}, "map<string,string>")[name], searched)
 
 
 def _numbered(entity: Column) -> Column:

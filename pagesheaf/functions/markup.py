@@ -37,20 +37,29 @@ _COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
 _SCRIPT = rf"{_opening('script')}(?:[^<]++|{_SCRIPT_COMMENT}|{_NOT_SCRIPT_END})*+"
 _STYLE = _opening("style") + _up_to_closing("style")
 _LITERAL_ELEMENT = _opening("(?<name>title|textarea)") + ">(?<literal>" + _up_to_closing(r"\k<name>") + ")"
+_RAW_ELEMENT = _opening("(?<box>xmp|iframe|noframes|noembed)") + ">(?<raw>" + _up_to_closing(r"\k<box>") + ")"
 _TAG = rf"/?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+"
 _DECLARATION = r"(?:[!?]|/(?!\z))[^>]*+>?+"
-_MARKUP = "|".join([_COMMENT, _SCRIPT, _STYLE, _LITERAL_ELEMENT, _TAG, _DECLARATION])
+
+# Within SVG and MathML, "<title/>" and "<style/>" are complete. They are taken to be there if such an element ends,
+# or another of their kind follows, before the next one begins.
+_SELF_CLOSED = rf"{_opening('(?:title|style)')}(?<=/)>"
+_FOREIGN = rf"(?:svg|math){_END_OF_NAME}"
+_FOREIGN_EMPTY = rf"{_SELF_CLOSED}(?=(?:[^<]++|<(?!/?{_FOREIGN}|{_SELF_CLOSED}))*+<(?!{_FOREIGN}))"
+_MARKUP = "|".join([_COMMENT, _FOREIGN_EMPTY, _SCRIPT, _STYLE, _LITERAL_ELEMENT, _RAW_ELEMENT, _TAG, _DECLARATION])
 
 _HREF_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|(?<!["'])[^{_SPACE}>]*+)["']?+"""
 _FIRST_HREF = rf"(?:(?!href[{_SPACE}/>=]){_ATTRIBUTE_OR_GAP})*+href{_EQUALS}{_HREF_VALUE}"
 _ANCHOR = rf"a{_END_OF_NAME}{_FIRST_HREF}{_ATTRIBUTES}>"
 
-_BEFORE_TITLE = rf"(?:[^<]++|<(?!title{_END_OF_NAME})(?:{_MARKUP})?+)*+"
+_BEFORE_TITLE = rf"(?:[^<]++|<{_FOREIGN_EMPTY}|<(?!title{_END_OF_NAME})(?:{_MARKUP})?+)*+"
 _FIRST_TITLE = rf"(?i)\A{_BEFORE_TITLE}<{_opening('title')}(>{_up_to_closing('title')})"
-_FIRST_TITLE_GROUP = 3
+_FIRST_TITLE_GROUP = 5
 
 # Stands in for removed markup while entities are decoded, so that "&am<b>p;" is not taken for one.
 _SEAM = "\x00"
+# Stands on both sides of raw text, in which entities are not decoded. U+FDD0 is set aside for such internal use.
+_RAW_EDGE = "\ufdd0"
 
 
 def title_source(html: Column) -> Column:
@@ -63,8 +72,10 @@ def title_source(html: Column) -> Column:
 
 def readable_text(html: Column) -> Column:
     """All text outside tags, comments, scripts and styles, decoded and joined without a separator."""
-    text = F.regexp_replace(html, f"(?i)<(?:{_MARKUP})", _SEAM + "${literal}")
-    return F.replace(decode_entities(text), F.lit(_SEAM))
+    text = F.regexp_replace(html, f"(?i)<(?:{_MARKUP})", _SEAM + "${literal}" + _RAW_EDGE + "${raw}" + _RAW_EDGE)
+    pieces = F.split(F.replace(text, F.lit(_RAW_EDGE * 2)), _RAW_EDGE)
+    decoded = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, decode_entities(piece)).otherwise(piece))
+    return F.replace(F.array_join(decoded, ""), F.lit(_SEAM))
 
 
 def hrefs(html: Column) -> Column:

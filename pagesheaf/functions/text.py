@@ -10,8 +10,7 @@ SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]++"
 # A lone space between words is already right; not rewriting it halves the cost on prose.
 _UNTIDY_SPACE_RUN = rf"(?![!-~]| [!-~]){SPACE_RUN}"
 _SENTENCE_MARKS = ".,!?"
-# Java looks behind by whole code points only if the pattern holds one beyond U+FFFF; U+20000 is such a letter.
-_WORD_CHARACTER = rf"[\p{{L}}\p{{N}}_{chr(0x20000)}]"
+_MAY_START, _MAY_END = "\x02", "\x03"
 
 
 def strip_space(text: Column) -> Column:
@@ -59,8 +58,11 @@ def distinct_words(content: Column) -> Column:
     return F.array_except(tokens(content), F.array(F.lit("")))
 
 
-def contains_whole_word(text: Column, phrase: Column) -> Column:
-    """Whether ``phrase`` occurs with no letter, number or underscore directly before or after it."""
-    escaped = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
-    # The phrase comes first in the pattern, so that the search can skip from one occurrence to the next.
-    return F.regexp_like(text, F.format_string(f"%1$s(?<!{_WORD_CHARACTER}%1$s)(?!{_WORD_CHARACTER})", escaped))
+def with_word_edges(text: Column) -> Column:
+    """Mark every place where a whole word could start or end: next to anything but a letter, number or underscore.
+
+    A phrase occurs as a whole word exactly if the marked text contains the marked phrase, so no pattern has to be
+    built for each phrase.
+    """
+    marked = F.regexp_replace(text, r"[^\p{L}\p{N}_]", f"{_MAY_END}$0{_MAY_START}")
+    return F.concat(F.lit(_MAY_START), marked, F.lit(_MAY_END))

@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf import defaults
-from pagesheaf.functions.expressions import let
+from pagesheaf.functions.expressions import constant, let
 from pagesheaf.operators.terms import TermTable
 
-MAX_CATEGORIES = 100_000
-
 
 class Taxonomy(TermTable):
     """Categories and their keywords. A keyword counts once if it occurs anywhere, even inside a longer word."""
@@ -30,14 +28,16 @@ class Taxonomy(TermTable):
         best = self.with_hits(rows).withColumn("_best", best_category(F.col("hits")))
         return best.withColumns({name: F.col("_best")[name] for name in ("category", "score")}).drop("hits", "_best")
 
-    def categories(self) -> list[str]:
-        """The names of the categories, sorted."""
-        if self.inline_entries is not None:
-            return sorted({category for category, _ in self.inline_entries})
-        names = self.table.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(names) > MAX_CATEGORIES:
-            raise ValueError(f"A taxonomy may have any number of keywords, but at most {MAX_CATEGORIES} categories")
-        return sorted(name for (name,) in names)
+    def categories(self) -> DataFrame:
+        """Each ``category`` once."""
+        return self.table.select("category").distinct()
+
+    def for_each_category(self, rows: DataFrame) -> DataFrame:
+        """Every row once for each ``category``."""
+        if self.inline_entries is None:
+            return rows.crossJoin(self.categories())
+        names = sorted({category for category, _ in self.inline_entries})
+        return rows.withColumn("category", F.explode(constant(names, "array<string>")))
 
 
 def category_scores(hits: Column) -> Column:

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant, let
+from pagesheaf.operators.ordering import number_and_count
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.scratch import checkpoint
 
-MAX_INLINE_ENTRIES = 5_000
+MAX_INLINE_ENTRIES = SLICE_ENTRIES = 5_000
 
 
 class TermTable:
     """A set of entries, each with a term to look for in text.
 
     Up to ``max_inline`` entries become part of the query itself, and matching is then a projection with no
-    shuffle at all. A larger table is never collected or broadcast; it is matched by an equi-join instead.
+    shuffle at all. A larger table is matched in slices of that size, one projection over the distinct texts each.
     """
 
     COLUMNS: ClassVar[tuple[str, ...]]
@@ -40,21 +42,26 @@ class TermTable:
         """Add a sorted array of the entries whose term is a plain substring of ``text``; null counts as empty."""
         text = F.coalesce(text, F.lit(""))
         if self.inline_entries is not None:
-            entries = self._as_array(self.inline_entries)
-            return rows.withColumn(
-                name, let(text, lambda whole: F.filter(entries, lambda entry: whole.contains(entry[self.TERM])))
-            )
-
+            return rows.withColumn(name, self._found_in(text, self.inline_entries))
         keyed, texts = key_texts(rows, text)
-        lengths = [row[0] for row in self.table.select(F.length(self.TERM)).distinct().collect()]
-        stretch_patterns = constant([f"(?s)(?=(.{{{length}}}))" for length in lengths], "array<string>")
-        stretches = texts.withColumn("_pattern", F.explode(stretch_patterns)).select(
-            "_text_key", F.explode(F.array_distinct(F.regexp_extract_all("_text", "_pattern"))).alias(self.TERM)
-        )
-        found = salted_join(stretches, self.table, self.TERM, "_text_key")
-        matches = found.groupBy("_text_key").agg(F.sort_array(F.collect_set(F.struct(*self.COLUMNS))).alias(name))
+        entries = F.sort_array(F.collect_set(F.struct(*self.COLUMNS))).alias(name)
+        matches = self._matching_entries(texts).groupBy("_text_key").agg(entries)
         return attach_by_text(keyed, matches).withColumn(name, F.coalesce(name, self._as_array([])))
 
+    def _matching_entries(self, texts: DataFrame) -> DataFrame:
+        """A ``_text_key`` and an entry for every match of a large table. Only matches become rows."""
+        texts, found = checkpoint(texts), []
+        numbered, count = number_and_count(self.table, self.COLUMNS, "_place", start=0)
+        for start in range(0, count, SLICE_ENTRIES):
+            entries = numbered.where(F.col("_place").between(start, start + SLICE_ENTRIES - 1)).select(*self.COLUMNS)
+            hits = F.inline_outer(self._found_in(F.col("_text"), entries.collect()))
+            found.append(checkpoint(texts.select("_text_key", hits).dropna()))
+        return reduce(DataFrame.union, found)
+
+    def _found_in(self, text: Column, entries: Iterable[tuple[str, ...]]) -> Column:
+        entries = self._as_array(entries)
+        return let(text, lambda whole: F.filter(entries, lambda entry: whole.contains(entry[self.TERM])))
+
     @classmethod
     def _as_array(cls, entries: Iterable[tuple[str, ...]]) -> Column:
         fields = ", ".join(f"{column}: string" for column in cls.COLUMNS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.expressions import constant, let
+from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.terms import TermTable
 
 
@@ -36,3 +37,11 @@ class Whitelist(TermTable):
     def keep_followable(self, rows: DataFrame, host: Column) -> DataFrame:
         """The rows whose ``host`` is followable."""
         return self.with_gates(rows, host).where("followable").drop("trusted", "followable")
+
+    def _matching_entries(self, texts: DataFrame) -> DataFrame:
+        """Hosts are short and a whitelist may be huge, so the stretches of each distinct host are joined to it."""
+        lengths = [row[0] for row in self.table.select(F.length("host")).distinct().collect()]
+        patterns = constant([f"(?s)(?=(.{{{length}}}))" for length in lengths], "array<string>")
+        stretches = F.explode(F.array_distinct(F.regexp_extract_all("_text", "_pattern"))).alias("host")
+        candidates = texts.withColumn("_pattern", F.explode(patterns)).select("_text_key", stretches)
+        return salted_join(candidates, self.table, "host", "_text_key")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagesheaf.functions.expressions import constant
-from pagesheaf.functions.text import contains_whole_word
+from pagesheaf.functions.text import with_word_edges
 from pagesheaf.operators.taxonomy import Taxonomy, best_category, category_scores
 from pagesheaf.plans import settings
 from pagesheaf.schemas import ARTICLES
@@ -27,8 +26,7 @@ def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored article against every category and list the keywords that matched."""
     tables = InputTables(spark, data_dir)
     taxonomy = settings.taxonomy(tables)
-    categories = F.explode(constant(taxonomy.categories(), "array<string>")).alias("category")
-    scored = taxonomy.with_hits(tables.read_spread(ARTICLES)).select("url", "hits", categories)
+    scored = taxonomy.for_each_category(taxonomy.with_hits(tables.read_spread(ARTICLES)).select("url", "hits"))
     own_hits = F.filter("hits", lambda hit: hit["category"] == F.col("category"))
     return scored.withColumn("keywords", own_hits["keyword"]).select(
         "url", "category", F.size("keywords").alias("score"), F.array_join("keywords", "|").alias("matched")
@@ -41,12 +39,13 @@ def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     taxonomy = settings.taxonomy(tables)
     articles = taxonomy.with_hits(tables.read_spread(ARTICLES))
     articles = articles.withColumn("winner", best_category(F.col("hits"))["category"])
+    articles = articles.withColumn("marked", with_word_edges(F.col("content")))
     # An inner explode would make Spark search the keywords once more, just to drop articles without a hit.
-    hits = articles.select("content", "hits", "winner", F.explode_outer("hits").alias("hit"))
+    hits = articles.select("marked", "hits", "winner", F.explode_outer("hits").alias("hit"))
     winner_without = best_category(F.filter("hits", lambda other: other != F.col("hit")))["category"]
     counts = hits.groupBy("hit.category", "hit.keyword").agg(
         F.count("*").alias("n_articles"),
-        F.count_if(contains_whole_word(F.col("content"), F.col("hit.keyword"))).alias("n_whole_word"),
+        F.count_if(F.col("marked").contains(with_word_edges(F.col("hit.keyword")))).alias("n_whole_word"),
         F.count_if(winner_without != F.col("winner")).alias("n_decisive"),
     )
     return taxonomy.table.join(counts, ["category", "keyword"], "left").fillna(0)

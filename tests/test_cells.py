@@ -25,6 +25,7 @@ def test_text_cell_examples(spark):
         '["a"] x': ['["a"] x'],
         '["a"],["b"]': ['["a"]', '["b"]'],
         '["a"]]': ['["a"]]'],
+        '[{"a":1,"a":2},"x,y"]': ['{"a":1,"a":2}', "x,y"],
         "[01]": ["[01]"],
         f"[{10**45}]": [str(10**45)],
     }

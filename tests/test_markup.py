@@ -36,6 +36,9 @@ def test_text_examples(spark):
         "<title>a <b> c</title>": "a <b> c",
         "<script><!-- w('<script>x</script>') --></script>after": "after",
         "<script><!-- open </script>after": "after",
+        "<svg><title/><style/></svg><p>a</p><svg></svg>": "a",
+        "<title/><p>a</p><svg></svg>": "<p>a</p><svg></svg>",
+        "&lt;<xmp><b>&amp;</b></xmp>&gt;<IFRAME src=x><p>a</iframe><noframes></noframes>&amp;": "<<b>&amp;</b>><p>a&",
     }
     assert evaluate(spark, markup.readable_text, examples) == list(examples.values())
 
@@ -46,6 +49,7 @@ def test_title_examples(spark):
         "<title></title>x": "",
         "<title>": "",
         "<title": None,
+        "<svg><title/></svg><iframe><title>x</title></iframe><title>A</title>": "A",
         "<!-- <title>Draft</title> --><script>'<title>'</script><TITLE lang=en> A </TITLE><title>B</title>": " A ",
         "<meta content='<title>x</title>'><title>cut": "cut",
     }
@@ -58,6 +62,7 @@ def test_href_examples(spark):
         "<a href=''><a name=x><a href><a href href=x><area href=m><a data-href=n><a title='href=o'>": [],
         "<!-- <a href=a> --><script><a href=b></script><a href=c": [],
         '<a href="cut off': [],
+        "<svg><title/></svg><a href=a><noframes><a href=b></noframes><a href=c><xmp><a href=d>": ["a", "c"],
         "<a href='?a=1&amp;b=2&copy=3&copy'>": ["?a=1&b=2&copy=3©"],
     }
     assert evaluate(spark, markup.hrefs, examples) == list(examples.values())
@@ -89,7 +94,9 @@ def test_numbered_entities_are_decoded(spark):
     assert evaluate(spark, decode_entities, texts) == list(map(html.unescape, texts))
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", "<!--", "<script><!--<script>", "<title", "&", "&#1", "<b>x"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<a b='", "<!--", "<script><!--<script>", "<title", "<title/>", "&", "&#1", "<b>x"]
+)
 def test_huge_hostile_pages_neither_overflow_nor_take_long(spark, unit):
     started = time.monotonic()
     evaluate(spark, all_parts, [unit * 200_000])

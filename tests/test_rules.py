@@ -33,7 +33,7 @@ def test_classification(spark, max_inline):
     ]
     taxonomy = Taxonomy(Taxonomy.default(spark).table, max_inline)
     assert_same_rows(taxonomy.classify(contents(spark, [example[0] for example in examples])), examples)
-    assert len(taxonomy.categories()) == 5
+    assert taxonomy.categories().count() == 5
 
 
 @inlined_or_joined
@@ -94,7 +94,9 @@ def test_only_an_accepted_page_makes_later_copies_duplicates(spark):
     assert_same_rows(judged.select("url", "reason"), [(url, reason) for url, _, reason in examples])
 
 
-def test_too_many_categories_are_refused_rather_than_collected(spark, monkeypatch):
-    monkeypatch.setattr("pagesheaf.operators.taxonomy.MAX_CATEGORIES", 4)
-    with pytest.raises(ValueError, match="at most 4 categories"):
-        Taxonomy(Taxonomy.default(spark).table, max_inline=0).categories()
+def test_a_large_taxonomy_is_matched_slice_by_slice_and_has_no_limit(spark, monkeypatch):
+    monkeypatch.setattr("pagesheaf.operators.terms.SLICE_ENTRIES", 40_000)
+    entries = spark.range(100_001).selectExpr("concat('c', id) AS category", "concat('<', id, '>') AS keyword")
+    taxonomy, rows = Taxonomy(entries), contents(spark, ["<0> <99999> <50000>"])
+    assert_same_rows(taxonomy.with_hits(rows).select("hits.category"), [(["c0", "c50000", "c99999"],)])
+    assert taxonomy.for_each_category(rows).count() == 100_001

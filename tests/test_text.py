@@ -45,7 +45,8 @@ def test_words_lose_their_marks(spark):
 
 def test_whole_words_have_no_word_character_beside_them(spark):
     examples = {"c++": True, "abc++ c++.": True, "c+": False, "éc++": False, "𠮷c++": False, "🌱c++": True, "c++_": False}
-    found = evaluate(spark, lambda value: text.contains_whole_word(value, F.lit("c++")), examples)
+    phrase = text.with_word_edges(F.lit("c++"))
+    found = evaluate(spark, lambda value: text.with_word_edges(value).contains(phrase), examples)
     assert found == list(examples.values())
 
 
