@@ -1,7 +1,8 @@
-"""A naive Bayes text classifier over hashed features, trained and applied with Spark ML.
+"""A naive Bayes text classifier over hashed features, for any number of labels.
 
 Training is one aggregation, and the model has a fixed size per label however much text it learns from.
 The complement variant (Rennie et al., 2003) is used because it stays accurate when some labels are rare.
+A model of few labels is a Spark ML model that every task holds. A larger one is the same model as two tables.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from pagesheaf.files import SharedPath
 from pagesheaf.functions.expressions import constant
+from pagesheaf.operators.skew import join_small, salted_join
+from pagesheaf.scratch import checkpoint
 
-MAX_CLASSES = 250
+MAX_LABELS_IN_MEMORY = 64
 
 
 @dataclass(frozen=True)
@@ -44,38 +47,80 @@ WORDS = Features("[^ .,!?]+", 2**17, count_once=True)
 _SMOOTHING = 0.05
 
 
+@dataclass(frozen=True)
+class _TableModel:
+    """A label's score is its ``base`` for each token of a text, plus a ``gain`` for each that the label has seen."""
+
+    bases: DataFrame
+    gains: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, label: str, n_features: int) -> _TableModel:
+        entries = examples.select(F.col(label).alias("label"), _entries()).groupBy("label", "feature")
+        counts = checkpoint(entries.agg(F.sum("n").alias("n")))
+        everything = (counts.agg(F.sum("n")).first()[0] or 0) + _SMOOTHING * n_features
+        bases = counts.groupBy("label").agg(F.log(everything - F.coalesce(F.sum("n"), F.lit(0))).alias("base"))
+        totals = counts.groupBy("feature").agg((F.sum("n") + _SMOOTHING).alias("total"))
+        gain = F.log(F.col("total") / (F.col("total") - F.col("n"))).alias("gain")
+        gains = join_small(join_small(counts, totals, "feature", "label"), bases, "label", "feature")
+        return cls(bases, gains.select("feature", "label", "base", gain))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        n_tokens = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda total, n: total + n)
+        entries = rows.select("_row", n_tokens.alias("n_tokens"), _entries())
+        seen = salted_join(entries, self.gains, "feature", "_row").groupBy("_row", "label")
+        scores = seen.agg((F.max(F.expr("n_tokens * base")) + F.sum(F.expr("n * gain"))).alias("score"))
+        # Of the labels that have seen none of a text's tokens, only the one with the highest base can win.
+        fallback, base = self.bases.orderBy(F.desc("base"), "label").first()
+        scores = scores.union(rows.select("_row", F.lit(fallback), n_tokens * base))
+        best = scores.groupBy("_row").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted"))
+        return rows.drop("features").join(best, "_row").drop("_row")
+
+
+def _entries() -> Column:
+    """One row ``(feature, n)`` for each filled place of the sparse ``features``, or a row of nulls if there is none."""
+    vector = F.unwrap_udt("features")
+    return F.inline_outer(F.arrays_zip(vector["indices"], vector["values"])).alias("feature", "n")
+
+
 @dataclass(frozen=True)
 class TextClassifier:
-    """A trained model with its labels. One that had nothing to learn from has neither, and predicts null."""
+    """A trained model, with its labels if it is held in memory. With nothing to learn from, it predicts null."""
 
     features: Features
-    labels: list[str]
-    model: NaiveBayesModel | None
+    labels: list[str] | None
+    model: NaiveBayesModel | _TableModel | None
 
     @classmethod
     def train(cls, examples: DataFrame, label: str, features: Features) -> TextClassifier:
-        """Learn ``label`` from rows that went through ``features.add_to``. Rows without a label are ignored.
-
-        Noisy labels have a long tail of stray values, so the classes are the ``MAX_CLASSES`` commonest labels.
-        """
-        commonest = examples.dropna(subset=label).groupBy(label).count().orderBy(F.desc("count"), label)
-        labels = sorted(row[0] for row in commonest.limit(MAX_CLASSES).collect())
+        """Learn every value of ``label`` from rows that went through ``features.add_to``. Nulls are ignored."""
+        examples = examples.dropna(subset=label)
+        labels = sorted(name for (name,) in examples.select(label).distinct().limit(MAX_LABELS_IN_MEMORY + 1).collect())
         if not labels:
             return cls(features, [], None)
+        if len(labels) > MAX_LABELS_IN_MEMORY:
+            return cls(features, None, _TableModel.fit(examples, label, features.size))
         number = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-        training = examples.where(number >= 0).select(number.cast("double").alias("label"), "features")
+        training = examples.select(number.cast("double").alias("label"), "features")
         return cls(features, labels, NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:
         """The classifier that :meth:`save` wrote."""
         saved = json.loads((SharedPath(spark, folder) / "classifier.json").read_text())
-        model = NaiveBayesModel.load(f"{folder}/model") if saved["labels"] else None
+        if saved["labels"] is None:
+            model = _TableModel(spark.read.parquet(f"{folder}/bases"), spark.read.parquet(f"{folder}/gains"))
+        else:
+            model = NaiveBayesModel.load(f"{folder}/model") if saved["labels"] else None
         return cls(Features(**saved["features"]), saved["labels"], model)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier to a new folder."""
-        if self.model is not None:
+        if isinstance(self.model, _TableModel):
+            self.model.bases.write.parquet(f"{folder}/bases")
+            self.model.gains.write.parquet(f"{folder}/gains")
+        elif self.model is not None:
             self.model.save(f"{folder}/model")
         description = json.dumps({"features": asdict(self.features), "labels": self.labels})
         (SharedPath(spark, folder) / "classifier.json").publish_text(description)
@@ -86,6 +131,8 @@ class TextClassifier:
             rows = self.features.add_to(rows)
         if self.model is None:
             return rows.drop("features").withColumn("predicted", F.lit(None).cast("string"))
+        if isinstance(self.model, _TableModel):
+            return self.model.predict(rows)
         scored = self.model.transform(rows, {self.model.probabilityCol: "", self.model.rawPredictionCol: ""})
         predicted = constant(self.labels, "array<string>")[F.col("prediction").cast("int")]
         return scored.withColumn("predicted", predicted).drop("features", "prediction")

@@ -2,23 +2,24 @@
 
 from functools import partial
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant
 from pagesheaf.functions.text import distinct_words
 from pagesheaf.operators.ordering import top_per_group
+from pagesheaf.operators.skew import join_small, salted_join
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
 
-VOCABULARY_SIZE = 2**16
+HASHED_PLACES = 2**16
 
 _ATTEMPTS = 4
+_LEAST_WEIGHT = 0.5
 
 
 def marker_words(articles: DataFrame, taxonomy: Taxonomy, per_category: int = 20, min_articles: int = 3) -> DataFrame:
@@ -27,22 +28,17 @@ def marker_words(articles: DataFrame, taxonomy: Taxonomy, per_category: int = 20
     ``lift`` is the smoothed share of the category's articles that have the word, divided by that share
     among the articles of all other categories.
     """
-    used = articles.where(F.array_contains(constant(taxonomy.categories(), "array<string>"), F.col("category")))
-    sizes = dict(used.groupBy("category").count().collect())
-    inside = constant(sizes, "map<string, bigint>")[F.col("category")]
-    outside = F.lit(sum(sizes.values())) - inside
-
-    occurrences = used.select("category", F.explode(distinct_words(F.col("content"))).alias("term"))
-    counts = occurrences.groupBy("term", "category").agg(F.count("*").alias("n_inside"))
-    terms = counts.groupBy("term").agg(
-        F.sum("n_inside").alias("n_all"), F.collect_list(F.struct("category", "n_inside")).alias("per_category")
-    )
-    candidates = (
-        terms.join(taxonomy.table, F.col("term") == F.col("keyword"), "left_anti")
-        .select("term", "n_all", F.inline("per_category"))
-        .where(F.col("n_inside") >= min_articles)
-        .withColumn("n_outside", F.col("n_all") - F.col("n_inside"))
-    )
+    sizes = articles.groupBy("category").agg(F.count("*").alias("size"))
+    sizes, inside = checkpoint(sizes.join(taxonomy.categories(), "category")), F.col("size")
+    outside = (sizes.agg(F.sum("size")).first()[0] or 0) - inside
+
+    used = join_small(articles, sizes, "category", "content")
+    occurrences = used.select("category", "size", F.explode(distinct_words(F.col("content"))).alias("term"))
+    counts = checkpoint(occurrences.groupBy("term", "category", "size").agg(F.count("*").alias("n_inside")))
+    terms = counts.groupBy("term").agg(F.sum("n_inside").alias("n_all"))
+    new_terms = terms.join(taxonomy.table, F.col("term") == F.col("keyword"), "left_anti")
+    candidates = salted_join(counts.where(F.col("n_inside") >= min_articles), new_terms, "term", "category")
+    candidates = candidates.withColumn("n_outside", F.col("n_all") - F.col("n_inside"))
     # Within a category the lift is this ratio times a constant. Its 25 decimals keep unequal ratios apart.
     exact_ratio = (F.col("n_inside") + 1).cast("decimal(25,12)") / (F.col("n_outside") + 1).cast("decimal(12,0)")
     best_first = [exact_ratio.desc(), F.desc("n_inside"), "term"]
@@ -55,23 +51,37 @@ def cluster_themes(articles: DataFrame, n_themes: int = 8, n_terms: int = 8, see
     """Group ``(url, content)`` rows by spherical k-means on their TF-IDF vectors.
 
     Each article gets its ``theme_no`` (1 is the largest theme), the theme's ``n_articles`` and the ``terms``
-    that set the theme apart. Articles that share no telling word with any other have no theme.
+    that set the theme apart. Every word counts, however rare or common; only articles without words have no theme.
     """
-    texts = checkpoint(articles.select("url", distinct_words(F.col("content")).alias("words")))
-    vectors, vocabulary = _tf_idf(texts)
-    themes, assigned = {}, vectors.withColumn("prediction", F.lit(0))
-    if vocabulary:
-        model = _best_clustering(vectors.where("telling"), n_themes, seed)
-        sizes, centres = np.array(model.summary.clusterSizes), np.array(model.clusterCenters())
-        sizes = sizes[: len(centres)]
-        contrasts = centres - np.average(centres, axis=0, weights=sizes)
-        for theme_no, cluster in enumerate(np.argsort(-sizes, kind="stable"), start=1):
-            terms = " ".join(vocabulary[index] for index in np.argsort(-contrasts[cluster], kind="stable")[:n_terms])
-            themes[str(cluster)] = {"theme_no": theme_no, "n_articles": int(sizes[cluster]), "terms": terms}
-        assigned = model.transform(vectors)
+    texts = articles.select("url", distinct_words(F.col("content")).alias("words"))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_PLACES, binary=True)
+    texts, has_words, themes = checkpoint(hashing.transform(texts)), F.size("words") > 0, {}
+    assigned = texts.where(~has_words).select("url", F.lit(None).cast("int").alias("prediction"))
+    if not texts.where(has_words).isEmpty():
+        vectors = _tf_idf(texts.where(has_words))
+        clustered = checkpoint(_best_clustering(vectors, n_themes, seed).transform(vectors).drop("features"))
+        themes, assigned = _describe(clustered, n_terms), assigned.union(clustered.select("url", "prediction"))
     by_cluster = constant(themes, "map<string, struct<theme_no: int, n_articles: bigint, terms: string>>")
-    theme = F.when(F.col("telling"), by_cluster[F.col("prediction").cast("string")])
-    return assigned.select("url", theme.alias("theme")).select("url", "theme.*")
+    return assigned.withColumn("theme", by_cluster[F.col("prediction").cast("string")]).select("url", "theme.*")
+
+
+def _describe(clustered: DataFrame, n_terms: int) -> dict[str, dict]:
+    """Number the clusters by size, and name each by the words whose share in it most exceeds their overall share."""
+    sizes = dict(clustered.groupBy("prediction").count().orderBy(F.desc("count"), "prediction").collect())
+    counts = clustered.select("prediction", F.explode("words").alias("word")).groupBy("word", "prediction").count()
+    inside = F.col("count") / constant(sizes, "map<string, bigint>")[F.col("prediction").cast("string")]
+    overall = F.sum("count").over(Window.partitionBy("word")) / sum(sizes.values())
+    contrasts = counts.withColumn("contrast", inside - overall)
+    best = top_per_group(contrasts, "prediction", [F.desc("contrast"), F.desc("count"), "word"], n_terms, "rank")
+    best = sorted(best.select("rank", "prediction", "word").collect())
+    return {
+        str(cluster): {
+            "theme_no": theme_no,
+            "n_articles": size,
+            "terms": " ".join(word for _, owner, word in best if owner == cluster),
+        }
+        for theme_no, (cluster, size) in enumerate(sizes.items(), start=1)
+    }
 
 
 def _best_clustering(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
@@ -81,18 +91,9 @@ def _best_clustering(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
-def _tf_idf(texts: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Unit vectors over the commonest words that are in at least two texts and in at most half of them."""
-    n_texts = texts.count()
-    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    chosen = frequencies.where(F.col("count").between(2, n_texts / 2)).orderBy(F.desc("count"), "word")
-    vocabulary = dict(chosen.limit(VOCABULARY_SIZE).collect())
-    if not vocabulary:
-        return texts.select("url", F.lit(False).alias("telling")), []
-
-    weights = Vectors.dense(np.log(n_texts / np.array(list(vocabulary.values()))))
-    counted = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts").transform(texts)
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(counted)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    return checkpoint(vectors.select("url", "features", telling.alias("telling"))), list(vocabulary)
+def _tf_idf(texts: DataFrame) -> DataFrame:
+    """Replace ``counts`` by unit ``features``. Even a word that every text has keeps a little weight."""
+    seen = IDF(inputCol="counts").fit(texts)
+    weights = Vectors.dense(seen.idf.toArray() + _LEAST_WEIGHT)
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(texts)
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighted).drop("counts", "weighted")

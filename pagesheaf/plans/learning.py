@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.defaults import MIN_CONTENT_LENGTH
-from pagesheaf.functions.expressions import constant
 from pagesheaf.functions.text import content_hash, lower_case, normalize, strip_space
 from pagesheaf.jobs.learn import learn_and_predict
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.pages import first_fetches, parse
+from pagesheaf.operators.skew import join_small
 from pagesheaf.operators.text_classifier import LETTER_GROUPS, WORDS
 from pagesheaf.operators.themes import cluster_themes, marker_words
 from pagesheaf.plans import settings
@@ -38,9 +38,9 @@ def learn_page_language_gate(spark: SparkSession, data_dir: str, output_dir: str
 def learn_article_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the categories from the stored articles and propose one for every article."""
     tables = InputTables(spark, data_dir)
-    categories = constant(settings.taxonomy(tables).categories(), "array<string>")
-    known = F.when(F.array_contains(categories, F.col("category")), F.col("category"))
-    texts = tables.read_spread(ARTICLES).select("url", known.alias("known_category"), "content", "hash")
+    known = settings.taxonomy(tables).categories().withColumn("known_category", F.col("category"))
+    articles = join_small(tables.read_spread(ARTICLES), known, "category", "url", "left")
+    texts = articles.select("url", "known_category", "content", "hash")
     predictions = learn_and_predict(texts, "known_category", WORDS, output_dir)
     return predictions.select("url", "known_category", "held_out", "predicted")
 

@@ -105,6 +105,36 @@ def test_planted_themes_are_found_and_named(spark):
     assert all(term.startswith(row["url"][:3]) for row in found for term in (row["terms"] or "").split())
 
 
+def test_a_rare_theme_is_found_among_very_many_words(spark):
+    common = " ".join(f"w{number}" for number in range(66_000))
+    rows = [(f"common/{n}", common) for n in range(12)] + [(f"rare/{n}", "bee hive honey wax") for n in range(5)]
+    found = cluster_themes(spark.createDataFrame(rows, ["url", "content"]), n_themes=2, n_terms=4)
+    assert_same_rows(found.where("url LIKE 'rare%'").drop("url"), [(2, 5, "bee hive honey wax")] * 5)
+
+
+def test_a_theme_that_holds_most_texts_is_found(spark):
+    texts = ["bee hive honey"] * 14 + ["dam lake water"] * 6
+    rows = [(str(number), f"{text} own{number}") for number, text in enumerate(texts)]
+    found = cluster_themes(spark.createDataFrame(rows, ["url", "content"]), n_themes=2, n_terms=3)
+    assert_same_rows(found.drop("url").distinct(), [(1, 14, "bee hive honey"), (2, 6, "dam lake water")])
+
+
+def test_all_of_many_labels_are_learned(spark):
+    rows = [(f"label{n % 300}", f"word{n % 300} term{n % 300} the", "f") for n in range(600)]
+    predictions = learn_and_predict(spark.createDataFrame(rows, ["label", "content", "hash"]), "label", WORDS)
+    assert_same_rows(predictions.select("label", "predicted"), [(label, label) for label, _, _ in rows])
+
+
+def test_a_model_in_tables_predicts_what_the_model_in_memory_does(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = (" ".join(f"w{rng.randrange(400)}" for _ in range(rng.randrange(1, 30))) for _ in range(200))
+    rows = [(number, rng.choice([*"aaabbcde", None]), text) for number, text in enumerate(texts)]
+    examples = WORDS.add_to(spark.createDataFrame(rows, "id int, label string, content string"))
+    in_memory = TextClassifier.train(examples, "label", WORDS).predict(examples).collect()
+    monkeypatch.setattr("pagesheaf.operators.text_classifier.MAX_LABELS_IN_MEMORY", 2)
+    assert_same_rows(TextClassifier.train(examples, "label", WORDS).predict(examples), in_memory)
+
+
 def test_exactly_the_articles_without_a_keyword_are_clustered(spark, data_dir):
     model = model_of(data_dir)
     expected = [(row.url,) for row in model.articles if model.category(row.content or "") == "Uncategorized"]
