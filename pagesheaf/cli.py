@@ -17,6 +17,7 @@ from pagesheaf.jobs import exchange, split
 from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.curate import Curation
 from pagesheaf.jobs.page_sources import Archive, LiveWeb
+from pagesheaf.operators.quality import QualityGate
 from pagesheaf.plans import (
     classification,
     crawling,
@@ -32,11 +33,13 @@ from pagesheaf.plans import (
 )
 from pagesheaf.session import build_session
 from pagesheaf.sources.database import Database, Replace
+from pagesheaf.sources.sqlite import SqliteFiles
 from pagesheaf.sources.tables import InputTables, read_start_list
+from pagesheaf.sources.upserts import current
 from pagesheaf.sources.web import WebClient
 from pagesheaf.streaming import pages as page_streams
 from pagesheaf.streaming import stores as store_streams
-from pagesheaf.streaming.landing import Landing
+from pagesheaf.streaming.landing import Landing, finish
 
 _QUERY_MODULES = (classification, crawling, estimates, frontier, learning, links, pages, quality, splitting, store)
 _STATE_TABLES = (schemas.QUEUE, schemas.VISITED, schemas.ARTICLES, schemas.MIRROR)
@@ -75,8 +78,8 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         start_urls = tables.read(schemas.START_URLS) if schemas.START_URLS in tables else None
     source = _live_web(database, args) if args.live else Archive(tables.read(schemas.FETCHES))
-    gate = settings.quality_gate(tables, args.language_model)
-    crawl = Crawl(gate, settings.taxonomy(tables), args.max_depth, args.max_articles, mirror=args.mirror)
+    options = {name: getattr(args, name) for name in ("max_depth", "max_articles", "mirror", "reopen")}
+    crawl = Crawl(_gate(tables, args), settings.taxonomy(tables), **options)
     print(f"Articles stored: {crawl.run(database, source, start_urls)}")
 
 
@@ -100,8 +103,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "curate":
             query = page_streams.start_curation(database, landing, _curation(tables, args))
         case "links":
-            gate = settings.quality_gate(tables, args.language_model)
-            query = page_streams.start_link_discovery(database, landing, gate)
+            query = page_streams.start_link_discovery(database, landing, _gate(tables, args))
         case "urls":
             query = page_streams.start_first_sightings(database, landing)
         case "health":
@@ -110,18 +112,31 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             query = store_streams.start_article_upserts(database, landing)
         case _:
             query = store_streams.start_split(database, landing)
-    query.awaitTermination()
+    finish(database, query)
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a SQLite file, a crawl database or a folder of Parquet tables into one store per category."""
-    result = split.split_source(spark, args.source, args.output, args.include_uncategorized, args.tables)
+    keys = {table: [columns for name, *columns in args.key if name == table] for table, *_ in args.key}
+    options = {"names": args.tables, "keys": keys, "append": args.append}
+    result = split.split_source(spark, args.source, args.output, args.include_uncategorized, **options)
     result.report.orderBy("store_name", "table_name").show(args.rows, truncate=60)
     print(f"Stores: {result.n_stores}. Skipped tables: {', '.join(result.skipped) or 'none'}.")
     if args.sqlite and result.n_stores:
         _export_stores(Database(spark, args.output), args.output)
 
 
+def _split_sqlite(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a SQLite file straight into one SQLite file per category, in a new folder."""
+    report = exchange.split_sqlite_file(spark, args.source, args.output, args.include_uncategorized)
+    report.orderBy("store_name", "table_name").show(args.rows, truncate=60)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over a folder of SQLite crawl databases as the saved state of one crawl."""
+    exchange.merge_crawls(Database(spark, args.database), SqliteFiles.at(spark, args.source))
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import a SQLite crawl database, or a folder of per-category SQLite files as the mirror."""
     job = exchange.import_crawl if SharedPath(spark, args.source).is_file() else exchange.import_stores
@@ -130,15 +145,15 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the database's category stores as one SQLite file each."""
-    _export_stores(Database(spark, args.database), args.output)
+    _export_stores(Database(spark, args.database), args.output, args.volume_bytes)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the database's tables and the folders that only earlier commits use."""
+    """Show the database's tables, their folders, and the folders that only earlier commits use."""
     database = Database(spark, args.database)
     print(f"Commit {database.version}: {database.notes}")
     for name in database.names():
-        print(f"{name}: {database.read(name).count()} rows")
+        print(f"{name}: {current(database, name).count()} rows in {' '.join(database.folders(name)) or 'no folder'}")
     for folder in database.unused_folders():
         print(f"unused: {folder}")
 
@@ -147,7 +162,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or save all of them."""
     query = named_queries()[args.name]
     options = dict(args.set) | ({"output_dir": args.output} if args.output else {})
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+    known = set(inspect.signature(query).parameters)
+    if "rules" in known:
+        known ^= {"rules", *inspect.signature(crawling.Rules).parameters}
+    if unknown := options.keys() - known:
         raise ValueError(f"{args.name} takes no {', '.join(sorted(unknown))}")
     result = query(spark, args.inputs, **options)
     if args.save:
@@ -170,19 +188,23 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[InputTables, D
     return tables, database
 
 
+def _gate(tables: InputTables, args: argparse.Namespace) -> QualityGate:
+    return settings.quality_gate(tables, args.language_model, args.languages, args.min_length)
+
+
 def _curation(tables: InputTables, args: argparse.Namespace) -> Curation:
-    return Curation(settings.quality_gate(tables, args.language_model), settings.taxonomy(tables), mirror=args.mirror)
+    return Curation(_gate(tables, args), settings.taxonomy(tables), mirror=args.mirror)
 
 
 def _live_web(database: Database, args: argparse.Namespace) -> LiveWeb:
     return LiveWeb(database, WebClient(pause_seconds=args.pause))
 
 
-def _export_stores(database: Database, output: str) -> None:
+def _export_stores(database: Database, output: str, volume_bytes: int | None = None) -> None:
     tables = split.stored_tables(database)
     if not tables:
         raise ValueError(f"{database.root} has no category stores; crawl with --mirror or split first")
-    print(f"SQLite files: {exchange.export_stores(database.spark, tables, output)}")
+    print(f"SQLite files: {exchange.export_stores(database.spark, tables, output, volume_bytes)}")
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -199,6 +221,9 @@ def _parser() -> argparse.ArgumentParser:
         "--inputs": {"help": "folder of input tables and settings (default: the database)"},
         "--output": {"required": True, "help": "folder to write to"},
         "--language-model": {"help": "folder that learn_page_language_gate wrote, to use instead of function words"},
+        "--languages": {"nargs": "+", "default": defaults.LANGUAGES, "help": "codes of the languages to keep"},
+        "--min-length": {"type": int, "default": defaults.MIN_CONTENT_LENGTH, "help": "fewest characters to keep"},
+        "--include-uncategorized": {"action": "store_true", "help": "keep tables without a category column"},
         "--mirror": {"action": "store_true", "help": "also write each new article to its category's store"},
         "--pause": {"type": float, "default": defaults.PAUSE_BEFORE_FETCH_SECONDS, "help": "seconds before a request"},
         "--rows": {"type": int, "default": 50, "help": "number of rows to show"},
@@ -211,29 +236,35 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **shared[option])
         return sub
 
-    sub = command("crawl", _crawl, "--database", "--inputs", "--language-model", "--mirror", "--pause")
+    gate = ("--language-model", "--languages", "--min-length")
+    sub = command("crawl", _crawl, "--database", "--inputs", *gate, "--mirror", "--pause")
     sub.add_argument("--start-list", help="text file with one URL per line (default: the table start_urls)")
     sub.add_argument("--live", action="store_true", help="fetch from the web instead of reading the table fetches")
     sub.add_argument("--max-depth", type=int, default=defaults.MAX_DEPTH, help="links to follow from a start URL")
     sub.add_argument("--max-articles", type=int, help="stop after storing this many")
+    sub.add_argument("--reopen", action="store_true", help="first queue again the visited URLs that have no article")
 
     command("fetch", _fetch, "--database", "--inputs", "--pause")
-    command("curate", _curate, "--database", "--inputs", "--language-model", "--mirror")
+    command("curate", _curate, "--database", "--inputs", *gate, "--mirror")
 
-    sub = command("stream", _stream, "--database", "--inputs", "--language-model", "--mirror")
+    sub = command("stream", _stream, "--database", "--inputs", *gate, "--mirror")
     sub.add_argument("kind", choices=["curate", "links", "urls", "health", "writes", "notes"])
     sub.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     sub.add_argument("--files-per-batch", type=int, help="most files to take at a time")
     sub.add_argument("--poll-seconds", type=int, help="keep watching (default: stop when the folder is worked off)")
 
-    sub = command("split", _split, "--output", "--rows")
+    sub = command("split", _split, "--output", "--include-uncategorized", "--rows")
     sub.add_argument("source")
     sub.add_argument("--tables", nargs="+", help="tables to consider (default: all)")
-    sub.add_argument("--include-uncategorized", action="store_true", help="keep tables without a category column")
+    sub.add_argument("--key", nargs="+", action="append", default=[], help="a table and the columns of one of its keys")
+    sub.add_argument("--append", action="store_true", help="add tables without a key to their earlier copies")
     sub.add_argument("--sqlite", action="store_true", help="also write each store as a SQLite file")
 
+    command("split-sqlite", _split_sqlite, "--output", "--include-uncategorized", "--rows").add_argument("source")
     command("import", _import, "--database").add_argument("source")
-    command("export", _export, "--database", "--output")
+    command("merge", _merge, "--database").add_argument("source")
+    sub = command("export", _export, "--database", "--output")
+    sub.add_argument("--volume-bytes", type=int, help="continue larger stores in further files (default: one file)")
     command("status", _status, "--database")
 
     sub = command("query", _query, "--rows")

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 UNCATEGORIZED = "Uncategorized"
-LANGUAGE = "en"
+LANGUAGES = ("en",)
 MIN_CONTENT_LENGTH = 100
 MAX_DEPTH = 3
 

@@ -42,6 +42,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in each file of this folder, or in this file, by name."""
+        files = (status for status in self._fs.listStatus(self._path) if status.isFile())
+        return {status.getPath().getName(): status.getLen() for status in files}
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

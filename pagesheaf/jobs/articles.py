@@ -12,10 +12,11 @@ from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.skew import spread
 from pagesheaf.operators.taxonomy import Taxonomy
-from pagesheaf.operators.upsert import displaced_keys, surviving_writes, writes_as_articles
+from pagesheaf.operators.upsert import surviving_writes, without_clashes, writes_as_articles
 from pagesheaf.schemas import ARTICLE_KEYS, ARTICLES, QUARANTINE, WRITE_LEDGER
 from pagesheaf.scratch import checkpoint, staged
-from pagesheaf.sources.database import Append, Changes, Database, Merge, Replace
+from pagesheaf.sources.database import Append, Changes, Database, Replace
+from pagesheaf.sources.upserts import current, upsert
 
 QUARANTINE_FLAGS = ("bad_language", "bad_source", "too_short", "bad_hash")
 
@@ -26,25 +27,39 @@ def stored_hashes(database: Database, pages: DataFrame, *also_in: str) -> DataFr
     return reduce(DataFrame.union, held)
 
 
-def store_accepted(database: Database, articles: DataFrame, along_with: Changes, mirror: bool) -> None:
+def store_accepted(
+    database: Database, articles: DataFrame, along_with: Changes, mirror: bool, may_replace: bool = True
+) -> None:
     """Commit articles that passed the gate along with other changes; with ``mirror`` to their stores as well.
 
-    The gate lets no stored hash through, so these articles can displace others by URL only.
+    The gate lets no stored hash through, so these articles can displace others by URL only. The caller settles
+    the database when its run ends.
     """
     if mirror:
         articles = checkpoint(articles)
+    added = upsert(database, ARTICLES, articles, articles.select("url"))
     with database.transaction():
-        database.write({ARTICLES: Merge(articles, articles.select("url")), **along_with})
+        database.write({**(added if may_replace else {ARTICLES: Append(articles)}), **along_with})
         if mirror:
             mirror_new_articles(database, articles)
 
 
-def apply_writes(database: Database, writes: DataFrame) -> None:
-    """Apply ``article_writes`` rows in ``write_id`` order; each replaces the rows with its URL or its hash."""
-    incoming = writes_as_articles(writes)
-    displaced = displaced_keys(database.read_matching(ARTICLES, writes.select("hash")), incoming, ARTICLE_KEYS)
-    merge = Merge(surviving_writes(incoming, ARTICLE_KEYS, "write_id"), displaced)
-    database.write({ARTICLES: merge, WRITE_LEDGER: Append(writes.select("write_id", "url", "hash"))})
+def apply_writes(database: Database, writes: DataFrame, stored: DataFrame | None = None) -> None:
+    """Apply ``article_writes`` rows in ``write_id`` order; each replaces the rows with its URL or its hash.
+
+    They are applied to ``stored``, by default the database's own articles, and the table is written once.
+    """
+    stored, incoming = current(database, ARTICLES) if stored is None else stored, writes_as_articles(writes)
+    survivors = surviving_writes(incoming, ARTICLE_KEYS, "write_id")
+    merged = without_clashes(stored, incoming, ARTICLE_KEYS).unionByName(survivors, allowMissingColumns=True)
+    database.write({ARTICLES: Replace(merged), WRITE_LEDGER: Append(writes.select("write_id", "url", "hash"))})
+
+
+def track_write_ids(database: Database, stored: DataFrame | None = None) -> None:
+    """Make ``stored``, by default the database's own articles, an articles table with a ``write_id``, once."""
+    if "write_id" not in database.read(ARTICLES).columns:
+        stored = current(database, ARTICLES) if stored is None else stored
+        database.write({ARTICLES: Replace(stored.withColumn("write_id", F.lit(None).cast("bigint")))})
 
 
 def apply_late_writes(database: Database, writes: DataFrame) -> None:
@@ -53,6 +68,7 @@ def apply_late_writes(database: Database, writes: DataFrame) -> None:
     A write that was itself replaced still outranks older writes that come after it. So the keys of all
     writes are kept in a ledger, and a write is stored only if the ledger has nothing as new for its keys.
     """
+    track_write_ids(database)
     keys = checkpoint(writes.select("write_id", "url", "hash").distinct())
     winners = surviving_writes(writes_as_articles(writes), ARTICLE_KEYS, "write_id")
     displaced = []
@@ -61,22 +77,21 @@ def apply_late_writes(database: Database, writes: DataFrame) -> None:
         earlier = _newest_write(database.read_matching(WRITE_LEDGER, keys.select(key)), key)
         winners = winners.join(earlier, same_key & (F.col("_newest") >= F.col("write_id")), "left_anti")
 
-        stored = database.read_matching(ARTICLES, keys.select(key))
-        outranked = F.expr("(write_id >= _newest) IS NOT TRUE" if "write_id" in stored.columns else "true")
+        stored, outranked = current(database, ARTICLES, keys.select(key)), F.expr("(write_id >= _newest) IS NOT TRUE")
         displaced.append(stored.join(_newest_write(keys, key), same_key & outranked, "left_semi").select("url"))
-    database.write({ARTICLES: Merge(winners, DataFrame.union(*displaced)), WRITE_LEDGER: Append(keys)})
+    database.write({**upsert(database, ARTICLES, winners, DataFrame.union(*displaced)), WRITE_LEDGER: Append(keys)})
 
 
 def _newest_write(writes: DataFrame, key: str) -> DataFrame:
     return writes.groupBy(F.col(key).alias("_key")).agg(F.max("write_id").alias("_newest"))
 
 
-def reclassify(database: Database, taxonomy: Taxonomy) -> DataFrame:
-    """Classify all articles again and rebuild the stores.
+def reclassify(database: Database, taxonomy: Taxonomy, stored: DataFrame | None = None) -> DataFrame:
+    """Classify the ``stored`` articles, by default the database's own, again and rebuild the stores.
 
     Returns ``(url, old_category, new_category)`` of the articles that changed category.
     """
-    stored = database.read(ARTICLES)
+    stored = current(database, ARTICLES) if stored is None else stored
     with staged(taxonomy.classify(spread(stored).withColumn("old_category", F.col("category")))) as classified:
         with database.transaction():
             database.write({ARTICLES: Replace(classified.select(stored.columns))})
@@ -85,13 +100,13 @@ def reclassify(database: Database, taxonomy: Taxonomy) -> DataFrame:
         return checkpoint(changed.select("url", "old_category", F.col("category").alias("new_category")))
 
 
-def revalidate(database: Database, gate: QualityGate) -> None:
-    """Move articles that fail a check of ``gate``, or no longer fit their hash, to the quarantine table."""
-    stored = database.read(ARTICLES)
+def revalidate(database: Database, gate: QualityGate, stored: DataFrame | None = None) -> None:
+    """Move ``stored`` articles that fail a check of ``gate``, or no longer fit their hash, to the quarantine table."""
+    stored = current(database, ARTICLES) if stored is None else stored
     content = F.col("content")
     examined = gate.detector.identify(spread(stored), normalize(content))
     flags = (
-        ~passes_language(F.col("lang"), gate.language),
+        ~passes_language(F.col("lang"), gate.languages),
         ~F.col("trusted"),
         content_length(content) < gate.min_length,
         ~F.col("hash").eqNullSafe(content_hash(content)),

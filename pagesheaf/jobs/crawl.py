@@ -3,13 +3,16 @@
 The whole queue is worked off as one *wave*. Links found in a wave go behind everything queued before
 them, so waves visit URLs in exactly the order of a crawler that takes one URL at a time. A crawl to
 depth 3 needs four waves, however many pages there are. Each wave is one commit.
+
+A wave parses only its own pages and works out only which of them are accepted. Why the others were not is
+settled for the whole run at its end, when it enters the visit log.
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagesheaf import defaults
@@ -17,25 +20,29 @@ from pagesheaf.functions.timestamps import utc_now
 from pagesheaf.jobs.articles import store_accepted, stored_hashes
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.page_sources import PageSource
-from pagesheaf.jobs.queue import add_start_urls, new_entries, urls_not_in
+from pagesheaf.jobs.queue import add_start_urls, new_entries, reopen_unstored, urls_not_in
 from pagesheaf.operators import frontier, quality
+from pagesheaf.operators.frontier import QUEUE_COLUMNS
 from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
-from pagesheaf.schemas import ARTICLES, ARTICLES_BEFORE_CRAWL, QUEUE, VISIT_LOG, VISITED
-from pagesheaf.scratch import checkpoint, look_up
+from pagesheaf.schemas import ARTICLES, OPEN_VISITS, QUEUE, VISIT_LOG, VISITED
+from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.sources.database import Append, Database, Replace
+from pagesheaf.sources.upserts import settle
 
 log = logging.getLogger(__name__)
 
 _PROGRESS_NOTE = "unfinished_crawl"
+_RUNS_NOTE = "finished_crawls"
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far a run has got."""
+    """How far a run has got. One that began without articles has none to replace, as it visits each URL once."""
 
+    may_replace: bool
     waves: int = 0
     stored: int = 0
 
@@ -46,7 +53,8 @@ class Crawl:
 
     Without a ``taxonomy`` it is a trial: visits are logged, but no articles are stored.
     ``max_articles`` and ``max_waves`` end a run early and leave the rest of the queue to the next run.
-    Articles are stamped with ``run_time``, by default the time at which they are stored.
+    With ``reopen``, a run first queues again all visited URLs that have no article, for instance after the gate
+    was loosened. Articles are stamped with ``run_time``, by default the time at which they are stored.
     """
 
     gate: QualityGate
@@ -55,6 +63,7 @@ class Crawl:
     max_articles: int | None = None
     max_waves: int | None = None
     mirror: bool = False
+    reopen: bool = False
     run_time: datetime | None = None
 
     def run(self, database: Database, source: PageSource, start_urls: DataFrame | None = None) -> int:
@@ -63,25 +72,27 @@ class Crawl:
         If an earlier call was stopped, this one continues that run and ends with the same tables.
         """
         with database.transaction():
-            database.create(QUEUE, VISITED, ARTICLES, VISIT_LOG)
+            database.create(QUEUE, VISITED, ARTICLES, VISIT_LOG, OPEN_VISITS)
+            if _PROGRESS_NOTE not in database.notes:
+                settle(database)
+                database.notes[_PROGRESS_NOTE] = asdict(_Progress(may_replace=database.has_data(ARTICLES)))
+                if self.reopen:
+                    log.info("Reopened %d URLs", reopen_unstored(database).count())
             if start_urls is not None:
                 add_start_urls(database, start_urls)
-            if _PROGRESS_NOTE not in database.notes:
-                database.freeze(ARTICLES, ARTICLES_BEFORE_CRAWL)
-            progress = _Progress(**database.notes.setdefault(_PROGRESS_NOTE, {}))
         if self.mirror:
             mirror_new_articles(database)
 
-        with source.open(self._prepare) as find_pages:
-            while self._may_go_on(progress) and not database.read(QUEUE).isEmpty():
-                taken = urls_not_in(database, first_per_key(database.read(QUEUE), ["url"], "id"), VISITED)
-                pages = find_pages(taken)
-                progress = self._commit_wave(database, self._judge(database, taken, pages), pages, progress)
-                log.info("%d articles stored after wave %d", progress.stored, progress.waves)
+        # Only a saved queue can hold visited or repeated URLs; the waves queue none.
+        progress, queue = _Progress(**database.notes[_PROGRESS_NOTE]), database.read(QUEUE)
+        taken = checkpoint(urls_not_in(database, first_per_key(queue, ["url"], "id"), VISITED))
+        n_taken = taken.count()
+        while self._may_go_on(progress) and database.has_data(QUEUE):
+            progress, n_taken = self._wave(database, source.fetches_of(taken, n_taken), taken, progress)
+            taken = database.read(QUEUE)
+            log.info("%d articles stored after wave %d", progress.stored, progress.waves)
 
-        with database.transaction():
-            database.clear(ARTICLES_BEFORE_CRAWL)
-            del database.notes[_PROGRESS_NOTE]
+        self._finish(database)
         log.info("The crawl stored %d articles", progress.stored)
         return progress.stored
 
@@ -89,54 +100,98 @@ class Crawl:
         limits = ((self.max_articles, progress.stored), (self.max_waves, progress.waves))
         return all(limit is None or used < limit for limit, used in limits)
 
-    def _prepare(self, fetches: DataFrame) -> DataFrame:
-        stores = self.taxonomy is not None
-        pages = self.gate.checked_pages(fetches, title=stores, links=True)
-        return pages.select("url", *CHECK_COLUMNS, "links", *(("title", "content") if stores else ()))
-
-    def _judge(self, database: Database, taken: DataFrame, pages: DataFrame) -> DataFrame:
-        """The queue rows ``taken`` with their ``hash`` and ``reason``.
-
-        Hashes count as stored if they are now or were when the run began, so replacing an article does not
-        free its old hash in mid-run. A trial finds what it would have stored in its log.
-        """
-        checked = checkpoint(taken.join(pages.select("url", *CHECK_COLUMNS), "url", "left"))
-        stored = stored_hashes(database, checked, ARTICLES_BEFORE_CRAWL)
-        if self.taxonomy is None:
-            stored = stored.union(quality.accepted(database.read(VISIT_LOG)).select("hash"))
-        return checkpoint(quality.judge(checked, "id", stored).select(*frontier.QUEUE_COLUMNS, "hash", "reason"))
-
-    def _commit_wave(self, database: Database, visits: DataFrame, pages: DataFrame, before: _Progress) -> _Progress:
-        """Save the visits up to the one that reaches the cap, their articles and the queue that is left."""
-        queue = database.read(QUEUE).select(*frontier.QUEUE_COLUMNS)
-        n_accepted, waiting = quality.accepted(visits).count(), queue.limit(0)
-        if self.max_articles is not None and before.stored + n_accepted >= self.max_articles:
-            n_accepted = self.max_articles - before.stored
-            reached = F.col("id") <= _nth_id(quality.accepted(visits), n_accepted)
-            visits, waiting = visits.where(reached), queue.where(~reached)
-
-        accepted = look_up(pages.drop("hash"), quality.accepted(visits), "url", "inner")
-        changes = {
-            QUEUE: lambda: Replace(waiting.unionByName(self._follow_links(database, accepted))),
-            VISITED: Append(visits.select("url")),
-            VISIT_LOG: Append(visits),
-        }
-        after = _Progress(before.waves + 1, before.stored + n_accepted)
-        with database.transaction():
+    def _wave(
+        self, database: Database, fetches: DataFrame, taken: DataFrame, before: _Progress
+    ) -> tuple[_Progress, int]:
+        """Visit the queue rows ``taken``, up to the one that reaches the cap. Also tells how many it queued."""
+        bulky = ("links", "title", "content") if self.taxonomy else ("links",)
+        checked = self.gate.checked_fetches(fetches, title=self.taxonomy is not None, links=True)
+        found = Observation()
+        sizes = (F.count("*").alias("pages"), F.sum(F.array_size("links")).alias("links"))
+        with (
+            staged(checked.select("url", *CHECK_COLUMNS, *bulky)) as pages,
+            staged(self._accepted(database, taken, pages).observe(found, *sizes)) as accepted,
+            database.transaction(),
+        ):
+            n_accepted, waiting, queued = found.get["pages"], None, range(0)
+            if self.max_articles is not None and before.stored + n_accepted >= self.max_articles:
+                n_accepted = self.max_articles - before.stored
+                reached = F.col("id") <= _nth_id(accepted, n_accepted)
+                taken, accepted = taken.where(reached), accepted.where(reached)
+                waiting = database.read(QUEUE).where(~reached)
+
+            def next_queue() -> Replace:
+                nonlocal queued
+                entries, queued = self._follow_links(database, accepted, found.get["links"] or 0)
+                return Replace(entries if waiting is None else waiting.select(*QUEUE_COLUMNS).union(entries))
+
+            changes = {VISITED: Append(taken.select("url")), OPEN_VISITS: Append(_facts(taken, pages, accepted))}
+            if found.get["links"] or waiting is not None:
+                changes[QUEUE] = next_queue
             if self.taxonomy is None:
                 database.write(changes)
             else:
                 articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
-                store_accepted(database, articles, changes, self.mirror)
+                store_accepted(database, articles, changes, self.mirror, before.may_replace)
+            if waiting is None and not queued:
+                database.clear(QUEUE)
+            after = replace(before, waves=before.waves + 1, stored=before.stored + n_accepted)
             database.notes[_PROGRESS_NOTE] = asdict(after)
-        return after
+        return after, len(queued)
+
+    def _accepted(self, database: Database, taken: DataFrame, pages: DataFrame) -> DataFrame:
+        """The first eligible page of each hash that is not stored, with its queue row and the links to follow.
 
-    def _follow_links(self, database: Database, accepted: DataFrame) -> DataFrame:
+        A replaced article stays in its table until the run ends, so its hash is not freed in mid-run.
+        A trial finds what it would have stored among its visits.
+        """
+        eligible = pages.where("eligible")
+        stored = stored_hashes(database, eligible)
+        if self.taxonomy is None:
+            stored = stored.union(quality.accepted(database.read(VISIT_LOG)).select("hash"))
+            stored = stored.union(database.read(OPEN_VISITS).where("accepted").select("hash"))
+        queued = eligible.join(taken.select(*QUEUE_COLUMNS), "url")
+        queued = queued.withColumn("links", F.when(F.col("depth") < self.max_depth, F.col("links")))
+        return first_per_key(queued, ["hash"], "id").join(stored, "hash", "left_anti")
+
+    def _follow_links(self, database: Database, accepted: DataFrame, n_links: int) -> tuple[DataFrame, range]:
         """Queue rows for the links of ``accepted`` pages that are followable and neither queued nor visited."""
-        parents = accepted.where(F.col("depth") < self.max_depth).withColumnRenamed("id", "parent_id")
+        parents = accepted.withColumnRenamed("id", "parent_id")
         offers = frontier.first_offers(parents, "parent_id", self.gate.whitelist, "depth", "start_url")
         fresh = urls_not_in(database, offers, QUEUE, VISITED).withColumn("depth", F.col("depth") + 1)
-        return new_entries(database, fresh, ["parent_id", "link_pos"])[0]
+        return new_entries(database, fresh, ["parent_id", "link_pos"], at_most=n_links)
+
+    def _finish(self, database: Database) -> None:
+        """Log the run's visits with their reasons, and drop the articles that it replaced."""
+        run = database.notes.get(_RUNS_NOTE, 0) + 1
+        with database.transaction():
+            if database.has_data(OPEN_VISITS):
+                database.write({VISIT_LOG: Append(self._judged_visits(database).withColumn("run", F.lit(run)))})
+                database.clear(OPEN_VISITS)
+            settle(database)
+            database.notes[_RUNS_NOTE] = run
+            del database.notes[_PROGRESS_NOTE]
+
+    def _judged_visits(self, database: Database) -> DataFrame:
+        facts = database.read(OPEN_VISITS)
+        merged = facts.groupBy("url").agg(*(F.max(name).alias(name) for name in facts.columns if name != "url"))
+        visits = checkpoint(merged.where("id IS NOT NULL"))
+        earlier = stored_hashes(database, visits).join(visits.where("accepted"), "hash", "left_anti")
+        if self.taxonomy is None:
+            earlier = earlier.union(quality.accepted(database.read(VISIT_LOG)).select("hash"))
+        return quality.judge(visits, "id", earlier)
+
+
+def last_run_visits(database: Database) -> DataFrame:
+    """The visit log of the run that finished last, however often it was stopped on the way."""
+    return database.read(VISIT_LOG).where(F.col("run") == database.notes.get(_RUNS_NOTE, 0))
+
+
+def _facts(taken: DataFrame, pages: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What a wave knows about its URLs, in separate rows, so that noting it takes no join."""
+    checks = pages.select("url", *CHECK_COLUMNS)
+    outcomes = accepted.select("url", "hash", F.lit(True).alias("accepted"))
+    return taken.unionByName(checks, allowMissingColumns=True).unionByName(outcomes, allowMissingColumns=True)
 
 
 def _nth_id(visits: DataFrame, n: int) -> int:

@@ -13,13 +13,15 @@ from pagesheaf.jobs.articles import store_accepted, stored_hashes
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators import frontier, quality
 from pagesheaf.operators.language import passes_language
+from pagesheaf.operators.pages import fetches_with_ids
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
 from pagesheaf.schemas import ACCEPTED_HASHES, DISCOVERED, QUEUE, REJECTED, VISITED
-from pagesheaf.scratch import bucketed, checkpoint, look_up
+from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.sources.database import Append, Database, Replace
+from pagesheaf.sources.upserts import settle
 
 CURATED_DOCUMENTS = "curated_documents"
 
@@ -33,19 +35,26 @@ class Curation:
     run_time: datetime | None = None
     mirror: bool = False
 
-    def run(self, database: Database, fetches: DataFrame, *also_stored: str) -> DataFrame:
-        """Curate the URLs of ``fetches`` that are not visited yet; returns ``(url, fetch_id, hash, reason)`` of all.
+    def run(self, database: Database, fetches: DataFrame) -> DataFrame:
+        """Curate the URLs of ``fetches`` that are not visited yet; returns ``(url, fetch_id, hash, reason)`` of all."""
+        with database.transaction():
+            settle(database)
+            verdicts = self.run_batch(database, fetches)
+            settle(database)
+        return verdicts
+
+    def run_batch(self, database: Database, fetches: DataFrame, *also_stored: str) -> DataFrame:
+        """Like :meth:`run`, for one of several batches, after the last of which the caller settles the database.
 
         Articles, visited list and rejected URLs are committed together, so running again changes nothing.
         The hashes in the tables ``also_stored`` count as stored, like those of the articles.
         """
         checked = self.gate.checked_pages(fetches, title=True)
-        with bucketed(checked.select("url", "fetch_id", "title", "content", *CHECK_COLUMNS), "url") as pages:
+        with staged(checked.select("url", "fetch_id", "title", "content", *CHECK_COLUMNS)) as pages:
             verdicts = _judge_unvisited(database, pages, *also_stored)
             taken = verdicts.where(F.col("reason") != quality.VISITED_BEFORE)
             rejected = taken.where(F.col("reason") != quality.ACCEPTED).select("url", "fetch_id", "reason")
-            accepted = look_up(pages, quality.accepted(verdicts), "url")
-            articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
+            articles = quality.as_articles(_accepted(pages, verdicts), self.taxonomy, self.run_time or utc_now())
             logged = {VISITED: Append(taken.select("url")), REJECTED: Append(rejected)}
             store_accepted(database, articles, logged, self.mirror)
         return verdicts
@@ -58,10 +67,9 @@ def discover_links(database: Database, fetches: DataFrame, gate: QualityGate) ->
     No articles are stored; the accepted hashes are remembered so that later copies offer no links.
     """
     checked = gate.checked_pages(fetches, links=True)
-    with bucketed(checked.select("url", "fetch_id", "links", *CHECK_COLUMNS), "url") as pages:
+    with staged(checked.select("url", "fetch_id", "links", *CHECK_COLUMNS)) as pages:
         verdicts = _judge_unvisited(database, pages, ACCEPTED_HASHES)
-        accepted = quality.accepted(verdicts)
-        parents = look_up(pages, accepted, "url").withColumnRenamed("fetch_id", "parent_fetch_id")
+        parents = _accepted(pages, verdicts).withColumnRenamed("fetch_id", "parent_fetch_id")
         offers = frontier.first_offers(parents, "parent_fetch_id", gate.whitelist)
         offers = offers.join(pages.select("url", "fetch_id"), "url", "left")
         unfetched = offers.where("fetch_id IS NULL OR fetch_id > parent_fetch_id")
@@ -70,7 +78,7 @@ def discover_links(database: Database, fetches: DataFrame, gate: QualityGate) ->
             {
                 DISCOVERED: Append(new.select("url", "parent_url", "parent_fetch_id", "link_pos")),
                 VISITED: Append(verdicts.where(F.col("reason") != quality.VISITED_BEFORE).select("url")),
-                ACCEPTED_HASHES: Append(accepted.select("hash")),
+                ACCEPTED_HASHES: Append(quality.accepted(verdicts).select("hash")),
             }
         )
 
@@ -96,6 +104,11 @@ def curate_documents(
     return database.read(CURATED_DOCUMENTS)
 
 
+def _accepted(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    ids = quality.accepted(verdicts)
+    return fetches_with_ids(pages.where("eligible"), ids, ids.count())
+
+
 def _judge_unvisited(database: Database, pages: DataFrame, *also_stored: str) -> DataFrame:
     """The verdict on every page. One that was visited before is only marked so, and claims no hash."""
     visited = database.read_matching(VISITED, pages.select("url"))

@@ -3,21 +3,33 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesheaf import defaults
 from pagesheaf.files import SharedPath
+from pagesheaf.functions.cells import MIXED, category_names, mixed_as_text, store_name
+from pagesheaf.operators.frontier import unknown_urls
+from pagesheaf.operators.ordering import with_position
+from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.stores import STORE
-from pagesheaf.schemas import ARTICLES, MIRROR, QUEUE, SCHEMAS, VISITED
-from pagesheaf.sources.database import Append, Database, Replace
-from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, write_store_files
+from pagesheaf.operators.upsert import surviving_writes
+from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLES, MIRROR, QUEUE, SCHEMAS, SKIPPED_FILES, VISITED
+from pagesheaf.scratch import checkpoint
+from pagesheaf.sources.database import Database, Replace
+from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, cell_at, places_of, write_cells, write_store_files
 
 log = logging.getLogger(__name__)
 
 _EXPORT_PREFIX = "export-"
+_WHOLE_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_EXAMPLES_IN_LOG = 10
 
 
-def export_stores(spark: SparkSession, tables: Mapping[str, StoredTable], output: str) -> str:
+def export_stores(
+    spark: SparkSession, tables: Mapping[str, StoredTable], output: str, bytes_per_volume: int | None = None
+) -> str:
     """Write one SQLite file per store to the next free ``export-<number>`` folder in ``output`` and return it.
 
     Files that someone may be reading are never touched, and a store that is gone leaves no file behind.
@@ -25,13 +37,13 @@ def export_stores(spark: SparkSession, tables: Mapping[str, StoredTable], output
     root = SharedPath(spark, output)
     numbers = (name.removeprefix(_EXPORT_PREFIX) for name in root.names() if name.startswith(_EXPORT_PREFIX))
     folder = f"{root}/{_EXPORT_PREFIX}{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1:05d}"
-    write_store_files(tables, folder)
+    write_store_files(tables, folder, bytes_per_volume)
     return folder
 
 
 def import_stores(database: Database, folder: str) -> None:
     """Replace the mirror by the articles in a folder of per-category SQLite files, one store for each."""
-    files = SqliteFiles(database.spark, folder)
+    files = SqliteFiles.at(database.spark, folder)
     if ARTICLES in files.names():
         database.write({MIRROR: Replace(_with_declared_types(files.read(ARTICLES, STORE), MIRROR), STORE)})
     else:
@@ -40,16 +52,122 @@ def import_stores(database: Database, folder: str) -> None:
 
 def import_crawl(database: Database, file: str) -> None:
     """Fill an empty database with all tables of a SQLite crawl database, so that its crawl can go on here."""
+    _refuse_unless_empty(database)
+    source = SqliteFiles.at(database.spark, file)
+    _write_state(database, {name: _with_declared_types(source.read(name), name) for name in source.names()})
+
+
+def merge_crawls(database: Database, files: SqliteFiles, file_order: Column | str = "file") -> None:
+    """Fill an empty database with the state of several crawls, so that a single crawl can go on from it.
+
+    Of articles that share a URL or a hash the last scraped wins, then the one from the later file. Every URL that
+    any crawl took counts as visited, and the others stay queued file by file. Unreadable files are listed in the
+    table ``skipped_files``.
+    """
+    _refuse_unless_empty(database)
+
+    def table(name: str, *columns: str) -> DataFrame:
+        rows = files.rows(places=places_of(*columns)).where(F.lower("table") == name)
+        texts = (mixed_as_text(cell_at(F.col("places")[index])) for index in range(len(columns)))
+        return rows.select(file_order, *texts).toDF("file_order", *columns).where("url IS NOT NULL")
+
+    scraped = F.when(F.col("scraped_date").rlike(_WHOLE_SECONDS), F.col("scraped_date").try_cast("timestamp_ntz"))
+    # An article without a hash clashes with no other on it.
+    content_key = F.coalesce(F.concat(F.lit("hash "), "hash"), F.concat(F.lit("url "), "url"))
+    versions = table(ARTICLES, *ARTICLE_COLUMNS).withColumns({"scraped_date": scraped, "content_key": content_key})
+    articles = surviving_writes(versions, (("url",), ("content_key",)), F.struct("scraped_date", "file_order", "url"))
+    visited = checkpoint(table(VISITED, "url").select("url").union(versions.select("url")).distinct())
+
+    entries = _with_declared_types(table(QUEUE, "id", "url", "depth"), QUEUE)
+    waiting = unknown_urls(first_per_key(entries, ["url"], F.struct("file_order", "id")), visited)
+    queue = with_position(waiting.withColumnRenamed("id", "own_id"), ["file_order", "own_id", "url"], "id")
+    state = {ARTICLES: articles.select(*ARTICLE_COLUMNS), VISITED: visited, QUEUE: queue.select("id", "url", "depth")}
+    _write_state(database, {**state, SKIPPED_FILES: files.unreadable()})
+    _log_count("Skipped %d unreadable files, such as %s", database.read(SKIPPED_FILES))
+
+
+def split_sqlite_file(spark: SparkSession, source: str, output: str, include_uncategorized: bool = False) -> DataFrame:
+    """:func:`split_sqlite_files` for one file, whose stores go straight into the new folder ``output``."""
+    if not SharedPath(spark, source).is_file():
+        raise FileNotFoundError(f"Source not found: {source}")
+    report = split_sqlite_files(SqliteFiles.at(spark, source), output, include_uncategorized, subfolders=False)
+    return report.drop("source")
+
+
+def split_sqlite_files(
+    files: SqliteFiles, output: str, include_uncategorized: bool = False, subfolders: bool = True
+) -> DataFrame:
+    """Split each file into one SQLite file per category, in a subfolder named after it. All files take one job.
+
+    Tables keep their definitions and values their types, and a table's own keys decide which rows replace each other.
+    A table without a category column is skipped, or with ``include_uncategorized`` goes to the Uncategorized store.
+    Returns for each source, store and table what was sent, and what the written file turns out to hold.
+    """
+    place = _category_place()
+    rows = files.rows(place=place, subfolder=F.col("file") if subfolders else F.lit(None).cast("string"))
+    rows = rows.where(F.lit(include_uncategorized) | F.col("place").isNotNull())
+    names = category_names(cell_at(F.col("place")), MIXED)
+    routed = rows.withColumn("store", F.explode_outer(F.transform(names, store_name)))
+    written = write_cells(routed, output)
+
+    _log_count("Skipped %d unreadable files, such as %s", files.unreadable())
+    if not include_uncategorized:
+        skipped = files.tables().where(place.isNull()).select("file", "table")
+        _log_count("Skipped %d tables without a category column, such as %s", skipped)
+    _log_count("Wrote %d stores, such as %s", written)
+
+    keys = ["source", STORE, "table_name"]
+    sent = routed.groupBy(F.coalesce("subfolder", F.lit("")), "store", "table").count().toDF(*keys, "n_sent")
+    stored = SqliteFiles.listed(written, output).rows(source=F.regexp_extract("file", "^(.*)/", 1))
+    blob_bytes = F.aggregate(F.array_compact("cells.blob"), F.lit(0), lambda total, blob: total + F.length(blob))
+    held = stored.withColumnsRenamed({"store": STORE, "table": "table_name"}).groupBy(*keys, "primary_key").agg(
+        F.count("*").alias("n_stored"),
+        F.sum(F.length(F.array_join("cells.text", ""))).alias("text_chars"),
+        F.sum(blob_bytes).alias("blob_bytes"),
+        F.max(F.array_max("cells.integer")).alias("max_integer"),
+    )
+    measures = ("n_sent", "n_stored", "text_chars", "blob_bytes", "max_integer")
+    return held.join(sent, keys).select(*keys, F.array_join("primary_key", ",").alias("primary_key"), *measures)
+
+
+def _category_place() -> Column:
+    """Where the column with the most telling category-like name stands; of several spellings the last."""
+
+    def rank(column: Column, place: Column) -> Column:
+        telling = F.array_position(F.lit(list(defaults.CATEGORY_COLUMN_NAMES)), F.lower(column))
+        return F.when(telling > 0, F.struct(-telling, place.alias("place")))
+
+    return F.array_max(F.transform("columns", rank))["place"]
+
+
+def _refuse_unless_empty(database: Database) -> None:
     if database.names():
         raise FileExistsError(f"{database.root} holds tables already; import into a new folder")
-    source = SqliteFiles(database.spark, file)
+
+
+def _write_state(database: Database, tables: Mapping[str, DataFrame]) -> None:
+    """Write ``tables``; those of a crawl's state get the columns that they lack, and exist even if not given."""
+    state = (QUEUE, VISITED, ARTICLES)
+    whole = {
+        name: database.read(name).unionByName(rows, allowMissingColumns=True) if name in state else rows
+        for name, rows in tables.items()
+    }
     with database.transaction():
-        database.create(QUEUE, VISITED, ARTICLES)
-        database.write({name: Append(_with_declared_types(source.read(name), name)) for name in source.names()})
+        database.write({name: Replace(rows) for name, rows in whole.items()})
+        database.create(*state)
 
 
 def _with_declared_types(rows: DataFrame, name: str) -> DataFrame:
     """Cast the columns of a known table to their types, however the file declares them."""
+
+    def value(column: str) -> Column:
+        return mixed_as_text(rows[column]) if rows.schema[column].dataType == MIXED else rows[column]
+
     fields = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else []
     present = [field for field in fields if field.name in rows.columns]
-    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in present})
+    return rows.withColumns({field.name: value(field.name).cast(field.dataType) for field in present})
+
+
+def _log_count(message: str, rows: DataFrame) -> None:
+    if count := rows.count():
+        log.info(message, count, [tuple(row) for row in rows.take(_EXAMPLES_IN_LOG)])

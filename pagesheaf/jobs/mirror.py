@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.operators.stores import STORE, with_home_store
-from pagesheaf.operators.upsert import displaced_keys, surviving_writes, within, writes_as_articles
+from pagesheaf.operators.upsert import displaced_keys, surviving_writes, within, without_clashes, writes_as_articles
 from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, MIRROR_BACKLOG
-from pagesheaf.sources.database import Append, Database, Merge, Replace
+from pagesheaf.sources.database import Append, Changes, Database, Replace
+from pagesheaf.sources.upserts import current, upsert
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def mirror_new_articles(database: Database, articles: DataFrame | None = None) -
     new = backlog.limit(0) if articles is None else articles.withColumn("turn", F.lit(database.version).cast("bigint"))
     with database.transaction():
         try:
-            database.write({MIRROR: _upsert(database, backlog.unionByName(new), "turn" if behind else None)})
+            database.write(_upsert(database, backlog.unionByName(new), "turn" if behind else None))
         except Exception:
             log.exception("Could not write the category stores; the next run with mirroring will catch up")
             database.write({MIRROR_BACKLOG: Append(new)})
@@ -37,14 +38,21 @@ def mirror_new_articles(database: Database, articles: DataFrame | None = None) -
                 database.clear(MIRROR_BACKLOG)
 
 
-def apply_writes_to_mirror(database: Database, writes: DataFrame) -> None:
-    """Apply ``article_writes`` rows in ``write_id`` order, each within the store of its category only."""
-    database.write({MIRROR: _upsert(database, writes_as_articles(writes), "write_id")})
+def apply_writes_to_mirror(database: Database, writes: DataFrame, copies: DataFrame | None = None) -> None:
+    """Apply ``article_writes`` rows in ``write_id`` order, each within the store of its category only.
+
+    They are applied to ``copies``, by default the database's own stores, and every store is written once.
+    """
+    copies = current(database, MIRROR) if copies is None else copies
+    routed = with_home_store(writes_as_articles(writes))
+    survivors = surviving_writes(routed, MIRROR_KEYS, "write_id").select(STORE, *ARTICLE_COLUMNS)
+    merged = without_clashes(copies, routed, MIRROR_KEYS).unionByName(survivors, allowMissingColumns=True)
+    database.write({MIRROR: Replace(merged, STORE)})
 
 
 def rebuild_mirror(database: Database) -> None:
-    """Replace all stores by an exact mirror of the articles table, which also settles any backlog."""
-    mirrored = with_home_store(database.read(ARTICLES).select(*ARTICLE_COLUMNS))
+    """Replace all stores by one new folder that mirrors the articles table, which also settles any backlog."""
+    mirrored = with_home_store(current(database, ARTICLES).select(*ARTICLE_COLUMNS))
     with database.transaction():
         database.write({MIRROR: Replace(mirrored, STORE)})
         if database.has_data(MIRROR_BACKLOG):
@@ -60,9 +68,9 @@ def restore_articles(database: Database, copies: DataFrame) -> None:
     database.write({ARTICLES: Replace(survivors.select(*ARTICLE_COLUMNS, STORE))})
 
 
-def _upsert(database: Database, articles: DataFrame, order: str | None) -> Merge:
+def _upsert(database: Database, articles: DataFrame, order: str | None) -> Changes:
     """``order`` is needed only if the articles may clash with each other."""
     routed = with_home_store(articles)
     kept = routed if order is None else surviving_writes(routed, MIRROR_KEYS, order)
-    displaced = displaced_keys(database.read_matching(MIRROR, routed.select("hash")), routed, MIRROR_KEYS)
-    return Merge(kept.select(STORE, *ARTICLE_COLUMNS), displaced, STORE)
+    displaced = displaced_keys(current(database, MIRROR, routed.select("hash")), routed, MIRROR_KEYS)
+    return upsert(database, MIRROR, kept.select(STORE, *ARTICLE_COLUMNS), displaced, STORE)

@@ -1,7 +1,5 @@
 """Where a crawl gets its pages: from an archived fetch log, or live from the web."""
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -12,59 +10,40 @@ from pyspark.sql import functions as F
 from pagesheaf.functions import responses, urls
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.ordering import OrderedGroups, with_position
-from pagesheaf.operators.pages import likely_first_fetches
-from pagesheaf.operators.skew import fits_broadcast, last_per_key
+from pagesheaf.operators.pages import fetches_with_ids
+from pagesheaf.operators.skew import leaves_cores_idle
 from pagesheaf.schemas import FETCHES, QUEUE, VISITED
-from pagesheaf.scratch import bucketed, checkpoint
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Append, Database
 from pagesheaf.sources.web import WebClient
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class PageSource(Protocol):
     """What a crawl needs of a source of pages."""
 
-    def open(self, prepare: Transform) -> AbstractContextManager[Transform]:
-        """A function from queue rows to pages that include theirs. ``prepare`` turns fetches into pages."""
+    def fetches_of(self, queue: DataFrame, n_urls: int) -> DataFrame:
+        """The fetch that stands for each of the ``n_urls`` queue rows, if it has one. A fetch may come twice."""
 
 
 @dataclass(frozen=True)
 class Archive:
     """Pages from ``fetches``, a scan of a fetch log.
 
-    Parsing a page costs some thirty times as much as scanning it. So while a wave's URLs fit a broadcast, the
-    log is scanned for them and only they are parsed. For larger waves, and for logs of at most
-    ``small_log_rows``, the whole log is parsed once and bucketed by URL, and waves only look pages up.
+    Parsing a page costs some thirty times as much as scanning it. So the first fetches of a wave's URLs are found
+    on two narrow columns, and only their HTML leaves the scan.
     """
 
     fetches: DataFrame
-    small_log_rows: int = 100_000
-
-    @contextmanager
-    def open(self, prepare: Transform) -> Iterator[Transform]:
-        """Serve a crawl; what is parsed for it lasts until the block ends."""
-        all_pages = None
-
-        def pages(queue: DataFrame) -> DataFrame:
-            nonlocal all_pages
-            if all_pages is None:
-                wanted = queue.select("url")
-                if self._is_large and fits_broadcast(wanted):
-                    return checkpoint(prepare(self._candidates.join(F.broadcast(wanted), "url", "left_semi")))
-                all_pages = cleanup.enter_context(bucketed(prepare(self._candidates), "url"))
-            return all_pages
-
-        with ExitStack() as cleanup:
-            yield pages
 
-    @cached_property
-    def _is_large(self) -> bool:
-        return self.fetches.count() > self.small_log_rows
+    def fetches_of(self, queue: DataFrame, n_urls: int) -> DataFrame:
+        """The first fetch of each queued URL."""
+        wanted = self.fetches.select("url", "fetch_id").join(queue.select("url"), "url", "left_semi")
+        found = fetches_with_ids(self.fetches, wanted.groupBy("url").agg(F.min("fetch_id").alias("fetch_id")), n_urls)
+        return found.repartition(queue.sparkSession.sparkContext.defaultParallelism) if self._is_small else found
 
     @cached_property
-    def _candidates(self) -> DataFrame:
-        return likely_first_fetches(self.fetches)
+    def _is_small(self) -> bool:
+        return leaves_cores_idle(self.fetches)
 
 
 @dataclass(frozen=True)
@@ -98,13 +77,9 @@ class LiveWeb:
             requests = turns.where(F.col("turn").between(done + 1, done + self.urls_per_site))
             self.database.write({FETCHES: Append(self.client.fetch(requests))})
 
-    @contextmanager
-    def open(self, prepare: Transform) -> Iterator[Transform]:
-        """Serve a crawl: each wave's URLs are fetched first and then read from the log."""
-
-        def pages(queue: DataFrame) -> DataFrame:
-            self.fetch(queue)
-            answers = self.database.read_matching(FETCHES, queue.select("url")).join(queue, "url", "left_semi")
-            return checkpoint(prepare(last_per_key(answers, ["url"], "fetch_id")))
-
-        yield pages
+    def fetches_of(self, queue: DataFrame, n_urls: int) -> DataFrame:
+        """Serve a crawl: a wave's URLs are fetched first, and their latest answers are then read from the log."""
+        self.fetch(queue)
+        log = self.database.read(FETCHES)
+        answers = log.select("url", "fetch_id").join(queue.select("url"), "url", "left_semi")
+        return fetches_with_ids(log, answers.groupBy("url").agg(F.max("fetch_id").alias("fetch_id")), n_urls)

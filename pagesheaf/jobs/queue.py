@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from pagesheaf.functions import responses
 from pagesheaf.operators import frontier
-from pagesheaf.operators.ordering import number_and_count
-from pagesheaf.schemas import ARTICLES, QUEUE, VISITED
+from pagesheaf.operators.ordering import SINGLE_RANGE_ROWS, number_and_count
+from pagesheaf.schemas import ARTICLES, QUEUE, REOPENED, VISITED
 from pagesheaf.scratch import checkpoint
-from pagesheaf.sources.database import Append, Database, Merge, Replace
+from pagesheaf.sources.database import Append, Database, Replace
+from pagesheaf.sources.upserts import current
 
 _LAST_ID_NOTE = "last_queue_id"
 
@@ -22,7 +23,9 @@ def urls_not_in(database: Database, rows: DataFrame, *names: str) -> DataFrame:
     return frontier.unknown_urls(rows, *(database.read_matching(name, rows.select("url")) for name in names))
 
 
-def new_entries(database: Database, candidates: DataFrame, order: Sequence[str]) -> tuple[DataFrame, range]:
+def new_entries(
+    database: Database, candidates: DataFrame, order: Sequence[str], at_most: int | None = None
+) -> tuple[DataFrame, range]:
     """Queue rows for ``candidates`` and their ids. Ids are never used twice, even after the queue ran empty.
 
     Call this inside the transaction that writes the rows.
@@ -30,7 +33,7 @@ def new_entries(database: Database, candidates: DataFrame, order: Sequence[str])
     last_id = database.notes.get(_LAST_ID_NOTE, 0)
     if _LAST_ID_NOTE not in database.notes and database.has_data(QUEUE):
         last_id = database.read(QUEUE).agg(F.max("id")).first()[0] or 0
-    numbered, count = number_and_count(candidates, order, "id", last_id + 1)
+    numbered, count = number_and_count(candidates, order, "id", last_id + 1, at_most)
     database.notes[_LAST_ID_NOTE] = last_id + count
     return numbered.select(*frontier.QUEUE_COLUMNS), range(last_id + 1, last_id + 1 + count)
 
@@ -53,9 +56,12 @@ def take_batch(database: Database, size: int) -> DataFrame:
     if size < 1:
         raise ValueError("A batch must hold at least one URL")
     queue = database.read(QUEUE)
-    oldest = frontier.unknown_urls(queue, database.read(VISITED)).orderBy("id").limit(size)
-    batch, count = number_and_count(oldest, ["id"], "batch_pos")
-    waiting = queue.where(F.col("id") > batch.agg(F.max("id")).first()[0]) if count == size else queue.limit(0)
+    unvisited = frontier.unknown_urls(queue, database.read(VISITED))
+    # A limit sends its rows through one task, which suits a small batch only.
+    oldest = unvisited.orderBy("id").limit(size) if size <= SINGLE_RANGE_ROWS else unvisited
+    numbered, count = number_and_count(oldest, ["id"], "batch_pos")
+    batch = numbered.where(F.col("batch_pos") <= size)
+    waiting = queue.where(F.col("id") > batch.agg(F.max("id")).first()[0]) if count >= size else queue.limit(0)
     database.write({QUEUE: Replace(waiting), VISITED: Append(batch.select("url"))})
     return batch
 
@@ -79,9 +85,26 @@ def requeue_lost(database: Database, fetches: DataFrame) -> DataFrame:
         (F.count_if(responses.is_success(status)) > 0).alias("recovered"),
     )
     lost = history.where(responses.is_passing_error(status)).join(database.read(VISITED), "url", "left_semi")
-    lost = frontier.unknown_urls(lost, database.read(ARTICLES))
+    lost = frontier.unknown_urls(lost, current(database, ARTICLES))
     lost = checkpoint(frontier.with_presence(lost, database.read(QUEUE), "already_queued"))
-    with database.transaction():
-        entries, _ = new_entries(database, frontier.as_start_entries(lost.where("NOT already_queued")), ["fetch_id"])
-        database.write({VISITED: Merge(lost.select("url").limit(0), lost.select("url")), QUEUE: Append(entries)})
+    _requeue(database, lost, "fetch_id")
     return lost.drop("fetch_id")
+
+
+def reopen_unstored(database: Database) -> DataFrame:
+    """Queue again, in URL order and at depth 0, every visited URL that has no article.
+
+    Returns the table ``reopened_urls``: all that left the visited list, also those that were queued already.
+    """
+    unstored = frontier.unknown_urls(database.read(VISITED), current(database, ARTICLES))
+    with database.transaction():
+        database.write({REOPENED: Replace(frontier.with_presence(unstored, database.read(QUEUE), "already_queued"))})
+        _requeue(database, database.read(REOPENED), "url")
+    return database.read(REOPENED)
+
+
+def _requeue(database: Database, urls: DataFrame, order: str) -> None:
+    """Take ``urls`` off the visited list, and queue those that are not ``already_queued``."""
+    with database.transaction():
+        entries, _ = new_entries(database, frontier.as_start_entries(urls.where("NOT already_queued")), [order])
+        database.write({VISITED: Replace(frontier.unknown_urls(database.read(VISITED), urls)), QUEUE: Append(entries)})

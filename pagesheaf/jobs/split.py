@@ -1,8 +1,7 @@
 """Splitting the tables of a database into one store per category."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -12,13 +11,14 @@ from pyspark.sql import functions as F
 from pagesheaf.files import SharedPath
 from pagesheaf.functions.cells import store_name
 from pagesheaf.operators.stores import STORE, find_category_column, free_store_column, route, row_categories
-from pagesheaf.operators.upsert import displaced_keys, within
+from pagesheaf.operators.upsert import within, without_clashes
 from pagesheaf.schemas import ARTICLES, KEYS, MIRROR, Keys
-from pagesheaf.scratch import checkpoint, staged
+from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
-from pagesheaf.sources.database import Change, Database, Merge, Replace
+from pagesheaf.sources.database import Append, Change, Database, Replace
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable
 from pagesheaf.sources.tables import InputTables
+from pagesheaf.sources.upserts import current
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,12 @@ class SourceTable:
         rows = route(self.rows, self.category_column, keyed=bool(self.keys), store_column=store_column)
         return StoredTable(rows, store_column, self.keys, self.definition)
 
+    def merged_into(self, stored: DataFrame) -> Replace:
+        """The stores that hold ``stored``, after the rows of this keyed table have replaced those they clash with."""
+        routed = self.routed()
+        kept = without_clashes(stored, routed.rows, within(routed.store_column, self.keys))
+        return Replace(kept.unionByName(routed.rows, allowMissingColumns=True), routed.store_column)
+
     def category_counts(self) -> DataFrame:
         """``(category, table_name, store_name, n_sent)``, from the category column alone."""
         names = self.rows.select(F.explode(row_categories(self.rows, self.category_column)).alias("category"))
@@ -65,16 +71,28 @@ class SplitResult:
     n_stores: int
 
 
-def source_tables(spark: SparkSession, source: str, names: Sequence[str] | None = None) -> list[SourceTable]:
-    """The tables of a SQLite file, a crawl database or a folder of Parquet tables; by default all but a mirror."""
+def source_tables(
+    spark: SparkSession, source: str, names: Sequence[str] | None = None, keys: Mapping[str, Keys] | None = None
+) -> list[SourceTable]:
+    """The tables of a SQLite file, a crawl database or a folder of Parquet tables; by default all but a mirror.
+
+    A table has the ``keys`` given for its name, else those that SQLite or this library declares for it.
+    """
     if SharedPath(spark, source).is_file():
-        file = SqliteFiles(spark, source)
+        file = SqliteFiles.at(spark, source)
         names = file.names() if names is None else names
-        return [SourceTable(name, file.read(name), file.keys(name), file.definition(name)) for name in names]
-    folder = InputTables(spark, source)
-    names = [name for name in folder.names() if name != MIRROR] if names is None else names
-    opened = concurrently(spark, (partial(folder.discover, name) for name in names))
-    return [SourceTable(name, rows, KEYS.get(name, ())) for name, rows in zip(names, opened)]
+        tables = [SourceTable(name, file.read(name), file.keys(name), file.definition(name)) for name in names]
+    else:
+        folder = InputTables(spark, source)
+        names = [name for name in folder.names() if name != MIRROR] if names is None else names
+        opened = concurrently(spark, (partial(folder.discover, name) for name in names))
+        tables = [SourceTable(name, rows, KEYS.get(name, ())) for name, rows in zip(names, opened)]
+    keys = {name: tuple(map(tuple, own)) for name, own in (keys or {}).items()}
+    columns = {table.name: table.rows.columns for table in tables}
+    for name, own in keys.items():
+        if unknown := {column for key in own for column in key}.difference(columns.get(name, ())):
+            raise ValueError(f"The source has no table {name} with the key columns {sorted(unknown)}")
+    return [replace(table, keys=keys.get(table.name, table.keys)) for table in tables]
 
 
 def split_source(
@@ -83,48 +101,48 @@ def split_source(
     output: str,
     include_uncategorized: bool = False,
     names: Sequence[str] | None = None,
+    keys: Mapping[str, Keys] | None = None,
+    append: bool = False,
 ) -> SplitResult:
-    """Split the tables at ``source`` into the stores of the database at ``output``.
+    """Split the :func:`source_tables` into the stores of the database at ``output``, as :func:`split_tables` does.
 
     A table without a category column is skipped, or with ``include_uncategorized`` goes whole to the
     Uncategorized store. If no table is left, nothing is written.
     """
-    tables = source_tables(spark, source, names)
+    tables = source_tables(spark, source, names, keys)
     chosen = [table for table in tables if include_uncategorized or table.category_column]
     skipped = [table.name for table in tables if not (include_uncategorized or table.category_column)]
     report = spark.createDataFrame([], _REPORT_SCHEMA).limit(0)
-    with ExitStack() as cleanup:
-        if SharedPath(spark, source).is_file():
-            # Read SQLite only once. As Parquet its size is known too, so it cannot be broadcast by mistake.
-            chosen = [replace(table, rows=cleanup.enter_context(staged(table.rows))) for table in chosen]
-        if chosen:
-            stores = Database(spark, output)
-            split_tables(stores, chosen)
-            report = checkpoint(_report(stores, chosen))
+    if chosen:
+        stores = Database(spark, output)
+        split_tables(stores, chosen, append)
+        report = checkpoint(_report(stores, chosen))
     result = SplitResult(report, skipped, report.select(STORE).distinct().count())
     log.info("Split %d tables into %d stores; without a category column: %s", len(chosen), result.n_stores, skipped)
     return result
 
 
-def split_tables(stores: Database, tables: Sequence[SourceTable]) -> None:
-    """Write ``tables`` to their stores in one commit. Splitting the same tables again changes nothing.
+def split_tables(stores: Database, tables: Sequence[SourceTable], append: bool = False) -> None:
+    """Write ``tables`` to their stores in one commit.
 
     In each store, a row of a keyed table replaces those that share a key with it and leaves all others.
-    A table without a key replaces its earlier copy as a whole.
+    A table without a key replaces its earlier copy as a whole, so splitting the same tables again changes
+    nothing. With ``append``, meant for a further source, its rows are added to the earlier ones instead.
     """
 
     def change(table: SourceTable) -> Change:
+        if table.keys and stores.has_data(table.name):
+            return table.merged_into(current(stores, table.name))
         routed = table.routed()
-        if not (table.keys and stores.has_data(table.name)):
-            return Replace(routed.rows, routed.store_column)
-        displaced = displaced_keys(stores.read(table.name), routed.rows, within(routed.store_column, table.keys))
-        return Merge(routed.rows, displaced, routed.store_column)
+        return (Append if append else Replace)(routed.rows, routed.store_column)
 
     for table in tables:
         if stores.has_data(table.name) and stores.store_column(table.name) is None:
             raise ValueError(f"{stores.root} has an undivided table {table.name}; split into a folder of its own")
+        if append and stores.has_data(table.name) and set(table.rows.columns) - set(stores.read(table.name).columns):
+            raise ValueError(f"Table {table.name} has columns that its copies in {stores.root} lack")
     with stores.transaction():
-        stores.write({table.name: change(table) for table in tables})
+        stores.write({table.name: partial(change, table) for table in tables})
         sources = stores.notes.setdefault(_SOURCES_NOTE, {})
         sources.update({table.name: (table.keys, table.definition) for table in tables})
 
@@ -147,5 +165,5 @@ def stored_tables(database: Database) -> dict[str, StoredTable]:
         inner_name = ARTICLES if name == MIRROR and not database.store_column(ARTICLES) else name
         keys, definition = database.notes.get(_SOURCES_NOTE, {}).get(name, (KEYS.get(inner_name, ()), None))
         keys = tuple(map(tuple, keys))
-        tables[inner_name] = StoredTable(database.read(name), database.store_column(name), keys, definition)
+        tables[inner_name] = StoredTable(current(database, name), database.store_column(name), keys, definition)
     return tables

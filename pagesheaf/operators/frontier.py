@@ -1,5 +1,7 @@
 """The crawl queue: first in, first out by ``id``, with each URL in it at most once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,7 @@ QUEUE_COLUMNS = ("id", "url", "depth", "parent_url", "start_url")
 
 def unknown_urls(rows: DataFrame, *known: DataFrame) -> DataFrame:
     """The rows whose ``url`` is in none of the ``known`` tables."""
-    for table in known:
-        rows = rows.join(table, "url", "left_anti")
-    return rows
+    return rows.join(reduce(DataFrame.union, (table.select("url") for table in known)), "url", "left_anti")
 
 
 def with_presence(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:

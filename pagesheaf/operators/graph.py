@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.operators.skew import join_small, narrowed, salted_join
-from pagesheaf.scratch import bucketed, checkpoint, look_up, staged
+from pagesheaf.scratch import bucketed, checkpoint, staged
 
 EDGES_PER_SLICE = 100_000
 MANY_REACHED = 1_000_000
@@ -29,7 +29,8 @@ def shortest_depths(starts: DataFrame, edges: DataFrame, many_reached: int = MAN
             n_reached, depth = n_reached + n_new, depth + 1
             if depth % _LEVELS_PER_MERGE == 0:
                 reached = checkpoint(reached.hint("rebalance"))
-            steps = look_up(links, level.select(F.col("url").alias("src")), "src").groupBy(F.col("dst").alias("url"))
+            leaving = links.join(level.select(F.col("url").alias("src")), "src", "left_semi")
+            steps = leaving.groupBy(F.col("dst").alias("url"))
             targets, known = steps.agg(F.lit(depth).alias("depth"), F.min("src").alias("via_url")), reached
             if n_reached >= many_reached:
                 targets = checkpoint(targets)
@@ -78,7 +79,7 @@ def personalized_rank(
     that sums to 1. A node without outgoing edges restarts its whole score. Nodes that nothing reaches have no row.
     """
     transitions = _sliced(checkpoint(_transitions(edges, base, damping)), edges_per_slice)
-    with bucketed(transitions.repartition("slice"), "slice") as steps:
+    with bucketed(transitions, "slice") as steps:
 
         def flow(sources: DataFrame) -> DataFrame:
             inflow = F.sum(F.col("score") * F.col("share")).alias("score")

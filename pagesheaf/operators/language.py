@@ -1,6 +1,7 @@
 """Language identification by counting function words."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,9 +67,9 @@ class FunctionWords(TermTable):
         return attach_by_text(keyed, scores.groupBy("_text_key").agg(leader.alias("_leader")))
 
 
-def passes_language(lang: Column, wanted: str = defaults.LANGUAGE) -> Column:
+def passes_language(lang: Column, wanted: Sequence[str] = defaults.LANGUAGES) -> Column:
     """Whether text in ``lang`` may be stored. An unknown language gets the benefit of the doubt."""
-    return F.coalesce(lang, F.lit(wanted)) == wanted
+    return F.coalesce(lang.isin(*wanted), F.lit(True))
 
 
 def _standing(hits: Column, lang: Column) -> Column:

@@ -10,6 +10,7 @@ from pagesheaf.functions.expressions import constant
 from pagesheaf.scratch import checkpoint
 
 BLOCK_ROWS = 1024
+SINGLE_RANGE_ROWS = 100_000
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -18,16 +19,19 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
 
 
 def number_and_count(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, at_most: int | None = None
 ) -> tuple[DataFrame, int]:
     """:func:`with_position` together with the number of rows, which it learns on the way.
 
     The rows are sorted into ranges and checkpointed. A row's number is its place in its range plus the
-    sizes of the ranges before, so all that leaves the executors is one count per range.
+    sizes of the ranges before, so all that leaves the executors is one count per range. If the caller knows
+    that there are ``at_most`` a few rows, they make a single range, which saves sampling and a shuffle.
     """
     # monotonically_increasing_id keeps the row's place within its partition in the low 33 bits.
     place = F.monotonically_increasing_id() % 2**33
-    ranges = checkpoint(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place}))
+    is_few = at_most is not None and at_most <= SINGLE_RANGE_ROWS
+    ordered = rows.coalesce(1).sortWithinPartitions(*order) if is_few else rows.orderBy(*order)
+    ranges = checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), name: place}))
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
     numbered = ranges.withColumn(name, F.col(name) + constant(starts, "array<bigint>")[F.col("_range")])

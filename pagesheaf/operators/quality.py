@@ -1,5 +1,6 @@
 """The quality gate: language, duplicate content, source and length, in that order."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -38,10 +39,14 @@ class QualityGate:
     whitelist: Whitelist
     detector: LanguageDetector
     min_length: int = defaults.MIN_CONTENT_LENGTH
-    language: str = defaults.LANGUAGE
+    languages: Sequence[str] = defaults.LANGUAGES
 
     def checked_pages(self, fetches: DataFrame, *, title: bool = False, links: bool = False) -> DataFrame:
-        """Each URL's first fetch, parsed and with the ``CHECK_COLUMNS`` and ``content_length``.
+        """Each URL's first fetch among the :meth:`checked_fetches`."""
+        return first_fetches(self.checked_fetches(fetches, title=title, links=links))
+
+    def checked_fetches(self, fetches: DataFrame, *, title: bool = False, links: bool = False) -> DataFrame:
+        """Every fetch, parsed and with the ``CHECK_COLUMNS`` and ``content_length``.
 
         A page is ``eligible`` if only a duplicate could keep it out. Other pages can neither be stored nor
         offer links, so only eligible ones keep their ``content`` and get the ``title`` and ``links`` asked for.
@@ -50,7 +55,7 @@ class QualityGate:
         pages = self.whitelist.with_gates(pages, urls.host(F.col("url")))
         pages = pages.withColumn("content_length", F.length("content")).select(
             "*",
-            passes_language(F.col("lang"), self.language).alias("right_language"),
+            passes_language(F.col("lang"), self.languages).alias("right_language"),
             (F.col("content_length") >= self.min_length).alias("long_enough"),
         )
         pages = pages.withColumn("eligible", F.expr("usable AND right_language AND trusted AND long_enough"))
@@ -60,7 +65,7 @@ class QualityGate:
         if links:
             bulky["links"] = links_column()
         pages = pages.withColumns({name: F.when(F.col("eligible"), value) for name, value in bulky.items()})
-        return first_fetches(pages.drop("html", "title_source", "lang", "n_hits", "followable"))
+        return pages.drop("html", "title_source", "lang", "n_hits", "followable")
 
 
 def judge(pages: DataFrame, order: str, stored_hashes: DataFrame | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
 """Scans, joins and per-key choices that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pagesheaf.functions.expressions import quoted
 from pagesheaf.scratch import checkpoint
 
 SALTS = 1024
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_BROADCAST_ROW = 48
 
@@ -27,8 +29,26 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to send to every executor. Runs a job over them."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_BROADCAST_ROW)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return rows.agg(_broadcast_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Rows that ought to be few, saved and measured in one pass, for joining to any number of tables."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        measure = Observation()
+        return cls(checkpoint(rows.observe(measure, _broadcast_bytes(rows))), measure.get["bytes"])
+
+    def join_to(self, rows: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """By broadcast if the lookup is small enough, else by :func:`salted_join`."""
+        if self.size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), on, how)
+        return salted_join(rows, self.rows, on, spread_by, how)
 
 
 def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
@@ -42,10 +62,7 @@ def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
 
 def join_small(rows: DataFrame, lookup: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join to a ``lookup`` that ought to be tiny: by broadcast if it measures so, else by :func:`salted_join`."""
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    return Lookup.of(lookup).join_to(rows, on, spread_by, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
@@ -71,6 +88,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
+def _broadcast_bytes(rows: DataFrame) -> Column:
+    row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, rows.columns)))) + _BYTES_PER_BROADCAST_ROW
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
+
+
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick) -> DataFrame:
     # One aggregate per column rather than one struct, so that columns nobody asks for are never computed.
     picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]

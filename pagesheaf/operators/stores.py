@@ -48,16 +48,15 @@ def free_store_column(columns: Sequence[str]) -> str:
     return name
 
 
-def flag_new_articles(articles: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether the gate let the article in since ``earlier``, which it does only for unknown hashes."""
-    known = earlier.select("hash").distinct().withColumn("is_new", F.lit(False))
-    return articles.join(known, "hash", "left").fillna({"is_new": True}).select(*articles.columns, "is_new")
+def flag_new_articles(articles: DataFrame, new: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether the article's URL is among the distinct ones of ``new``."""
+    flagged = articles.join(new.select("url", F.lit(True).alias("is_new")), "url", "left")
+    return flagged.fillna({"is_new": False}).select(*articles.columns, "is_new")
 
 
-def flag_new_copies(mirror: DataFrame, articles: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether a row of the stores is the copy of one of ``articles`` that is new since ``earlier``."""
-    new = with_home_store(articles.join(earlier.select("hash"), "hash", "left_anti"))
-    return flag_copies(mirror, new, "is_new")
+def flag_new_copies(mirror: DataFrame, new_articles: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether a row of the stores is the copy of one of ``new_articles``."""
+    return flag_copies(mirror, with_home_store(new_articles), "is_new")
 
 
 def flag_copies(stores: DataFrame, copies: DataFrame, name: str) -> DataFrame:

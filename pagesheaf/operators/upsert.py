@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.ordering import OrderedGroups
-from pagesheaf.operators.skew import last_per_key
+from pagesheaf.operators.skew import fits_broadcast, last_per_key
 from pagesheaf.schemas import ARTICLE_COLUMNS, Keys
+from pagesheaf.scratch import checkpoint
 
 
 def surviving_writes(writes: DataFrame, keys: Keys, order: Column | str) -> DataFrame:
@@ -34,6 +35,16 @@ def displaced_keys(stored: DataFrame, writes: DataFrame, keys: Keys) -> DataFram
     return displaced
 
 
+def without_clashes(stored: DataFrame, writes: DataFrame, keys: Keys) -> DataFrame:
+    """The stored rows that share none of ``keys`` with a write. The keys are matched first, so rows move at most once.
+
+    In the primary key a null equals a null, so that applying the same writes again changes nothing.
+    """
+    displaced = checkpoint(displaced_keys(stored, writes, keys).select(F.struct("*").alias("_displaced")))
+    displaced = F.broadcast(displaced) if fits_broadcast(displaced) else displaced
+    return stored.join(displaced, F.struct(*map(quoted, keys[0])) == F.col("_displaced"), "left_anti")
+
+
 def within(column: str, keys: Keys) -> Keys:
     """``keys`` as they apply separately inside each value of ``column``, such as each store."""
     return tuple((column, *key) for key in keys)

@@ -1,77 +1,99 @@
 """Queries that crawl or curate the fetch log into an articles table."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesheaf.defaults import MAX_DEPTH, RUN_TIME
+from pagesheaf.defaults import LANGUAGES, MAX_DEPTH, MIN_CONTENT_LENGTH, RUN_TIME
 from pagesheaf.functions.text import content_length
-from pagesheaf.jobs.crawl import Crawl
+from pagesheaf.jobs.crawl import Crawl, last_run_visits
 from pagesheaf.jobs.curate import Curation
+from pagesheaf.jobs.exchange import merge_crawls
 from pagesheaf.jobs.page_sources import Archive
 from pagesheaf.jobs.split import SourceTable, split_tables
+from pagesheaf.operators.frontier import with_presence
 from pagesheaf.operators.ordering import with_position
-from pagesheaf.operators.quality import ACCEPTED, REASONS
+from pagesheaf.operators.quality import ACCEPTED, REASONS, accepted
 from pagesheaf.operators.stores import STORE, flag_new_articles, flag_new_copies
 from pagesheaf.plans import settings
 from pagesheaf.schemas import (
     ARTICLE_COLUMNS,
     ARTICLE_KEYS,
     ARTICLES,
+    DATABASE_FILES,
     FETCHES,
     MIRROR,
     QUEUE,
+    REOPENED,
     START_URLS,
     VISIT_LOG,
     VISITED,
 )
 from pagesheaf.sources.database import Database
+from pagesheaf.sources.sqlite import SqliteFiles
 from pagesheaf.sources.tables import InputTables
 
 _SAVED_STATE = (QUEUE, VISITED, ARTICLES)
 
 
-def crawl_articles(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_depth: int = MAX_DEPTH,
-    run_time: datetime = RUN_TIME,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Rules:
+    """The settings that the queries here take as keyword arguments."""
+
+    languages: Sequence[str] = LANGUAGES
+    min_length: int = MIN_CONTENT_LENGTH
+    max_depth: int = MAX_DEPTH
+    run_time: datetime = RUN_TIME
+
+
+def crawl_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Crawl from the start list and store clean, categorised, distinct English articles from trusted hosts."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
-    _crawl(tables, database, tables.read(START_URLS), max_depth=max_depth, run_time=run_time)
+    _crawl(tables, database, tables.read(START_URLS), Rules(**rules))
     return database.read(ARTICLES)
 
 
-def crawl_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def crawl_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Continue the crawl from the saved queue, skipping visited URLs and stored content."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir, *_SAVED_STATE)
-    _crawl(tables, database, tables.read(START_URLS), run_time=run_time)
-    return flag_new_articles(database.read(ARTICLES), tables.read(ARTICLES))
+    _crawl(tables, database, tables.read(START_URLS), Rules(**rules))
+    return flag_new_articles(database.read(ARTICLES), accepted(last_run_visits(database)))
 
 
-def crawl_with_mirror(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def crawl_with_mirror(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Drain the saved queue, writing each new article to the main store and to its category's store."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir, *_SAVED_STATE, MIRROR)
-    _crawl(tables, database, None, mirror=True, run_time=run_time)
-    return flag_new_copies(database.read(MIRROR), database.read(ARTICLES), tables.read(ARTICLES))
+    _crawl(tables, database, None, Rules(**rules), mirror=True)
+    new = database.read(ARTICLES).join(accepted(last_run_visits(database)), "url", "left_semi")
+    return flag_new_copies(database.read(MIRROR), new)
 
 
-def crawl_stop_at_cap(
+def crawl_backfill(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_articles: int | None = None,
+    languages: Sequence[str] = ("en", "de"),
+    min_length: int = 50,
+    max_depth: int = 4,
     run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """After loosening the rules, judge again the URLs that were visited but not stored, and crawl on from them."""
+    tables = InputTables(spark, data_dir)
+    database = tables.start_database(output_dir, *_SAVED_STATE)
+    _crawl(tables, database, None, Rules(languages, min_length, max_depth, run_time), reopen=True)
+    visits = with_position(last_run_visits(database).select("id", "url", "depth", "reason"), ["id"], "visit_no")
+    visits = _with_category(with_presence(visits, database.read(REOPENED), "reopened"), database)
+    return visits.select("url", "visit_no", "depth", "reopened", "reason", "category")
+
+
+def crawl_stop_at_cap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_articles: int | None = None, **rules
 ) -> DataFrame:
     """Stop a crawl after ``max_articles`` and return the queue that the next run continues from.
 
@@ -81,33 +103,40 @@ def crawl_stop_at_cap(
     database = tables.start_database(output_dir)
     start_urls = tables.read(START_URLS)
     cap = start_urls.count() if max_articles is None else max_articles
-    _crawl(tables, database, start_urls, max_articles=cap, run_time=run_time)
+    _crawl(tables, database, start_urls, Rules(**rules), max_articles=cap)
     return _numbered_queue(database)
 
 
-def frontier_advance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def frontier_advance(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Work off the saved queue once and return the next queue, so that fetching and curating can alternate."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir, *_SAVED_STATE)
-    _crawl(tables, database, None, max_waves=1, run_time=run_time)
+    _crawl(tables, database, None, Rules(**rules), max_waves=1)
     return _numbered_queue(database)
 
 
-def daily_update_and_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def merge_crawl_databases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take over the SQLite databases of separate crawls as one saved state, and tell where each URL stands in it."""
+    tables = InputTables(spark, data_dir)
+    database = tables.start_database(output_dir)
+    merge_crawls(database, SqliteFiles.of_table(tables.read(DATABASE_FILES)), F.col("file").cast("bigint"))
+    stored = database.read(ARTICLES).select(F.lit("stored").alias("state"), "*")
+    taken = database.read(VISITED).join(stored, "url", "left").fillna({"state": "visited"})
+    queued = _numbered_queue(database).drop("parent_url").withColumn("state", F.lit("queued"))
+    return taken.unionByName(queued, allowMissingColumns=True)
+
+
+def daily_update_and_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Update the saved crawl, split all its articles into fresh stores in ``<output_dir>/stores`` and sum them up."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir, *_SAVED_STATE)
-    _crawl(tables, database, tables.read(START_URLS), run_time=run_time)
+    _crawl(tables, database, tables.read(START_URLS), Rules(**rules))
     stores = Database(spark, f"{database.root}/stores")
     with stores.transaction():
         stores.clear(ARTICLES)
         split_tables(stores, [SourceTable(ARTICLES, database.read(ARTICLES).select(*ARTICLE_COLUMNS), ARTICLE_KEYS)])
     stored = stores.read(ARTICLES).withColumn("length", content_length(F.col("content"))).drop("content")
-    return flag_new_articles(stored, tables.read(ARTICLES)).groupBy(STORE).agg(
+    return flag_new_articles(stored, accepted(last_run_visits(database))).groupBy(STORE).agg(
         F.count("*").alias("n_articles"),
         F.count_if("is_new").alias("n_new"),
         F.sum("length").alias("n_chars"),
@@ -115,65 +144,69 @@ def daily_update_and_split(
     )
 
 
-def crawl_visit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_visit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Record every URL that a first crawl takes, where it came from and why it was kept or rejected."""
     # A first crawl skips no queued URL, so its queue ids are the visiting order.
-    visits = _trial_visits(spark, data_dir, output_dir)
+    visits = _trial_visits(spark, data_dir, output_dir, Rules(**rules))
     return visits.select("url", F.col("id").alias("visit_no"), "depth", "parent_url", "reason")
 
 
-def start_url_yield(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def start_url_yield(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Credit each start URL with the visits and articles that a first crawl owes to it."""
-    return _trial_visits(spark, data_dir, output_dir).groupBy(F.col("start_url").alias("url")).agg(
+    return _trial_visits(spark, data_dir, output_dir, Rules(**rules)).groupBy(F.col("start_url").alias("url")).agg(
         F.count("*").alias("n_visited"),
         F.count_if(F.col("reason") == ACCEPTED).alias("n_accepted"),
         F.max("depth").alias("max_depth"),
     )
 
 
-def crawl_depth_yield(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = MAX_DEPTH
-) -> DataFrame:
+def crawl_depth_yield(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Show what each further link from the start list costs in visits and brings in articles."""
     per_reason = [F.count_if(F.col("reason") == reason).alias(f"n_{reason.lower()}") for reason in REASONS]
-    visits = _trial_visits(spark, data_dir, output_dir, max_depth)
+    visits = _trial_visits(spark, data_dir, output_dir, Rules(**rules))
     depths = visits.groupBy("depth").agg(F.count("*").alias("n_visited"), *per_reason)
     return depths.withColumn("accept_rate", F.col("n_accepted") / F.col("n_visited"))
 
 
-def curate_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def curate_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Turn a whole archive of fetched pages into an articles table, without following links."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
-    curation = Curation(settings.quality_gate(tables), settings.taxonomy(tables), run_time)
-    curation.run(database, tables.fetches_to_parse())
+    _curation(tables, Rules(**rules)).run(database, tables.fetches_to_parse())
     return database.read(ARTICLES)
 
 
-def curate_new_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def curate_new_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
     """Gate the pages not visited before against the stored content, merge the accepted ones and report on all."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir, VISITED, ARTICLES)
-    curation = Curation(settings.quality_gate(tables), settings.taxonomy(tables), run_time)
-    verdicts = curation.run(database, tables.fetches_to_parse())
+    verdicts = _curation(tables, Rules(**rules)).run(database, tables.fetches_to_parse())
+    return _with_category(verdicts, database).select("url", "fetch_id", "reason", "category")
+
+
+def _with_category(verdicts: DataFrame, database: Database) -> DataFrame:
     categories = database.read(ARTICLES).select("url", F.lit(ACCEPTED).alias("reason"), "category")
-    return verdicts.join(categories, ["url", "reason"], "left").select("url", "fetch_id", "reason", "category")
+    return verdicts.join(categories, ["url", "reason"], "left")
+
+
+def _curation(tables: InputTables, rules: Rules) -> Curation:
+    gate = settings.quality_gate(tables, languages=rules.languages, min_length=rules.min_length)
+    return Curation(gate, settings.taxonomy(tables), rules.run_time)
 
 
-def _crawl(tables: InputTables, database: Database, start_urls: DataFrame | None, **options) -> None:
-    crawl = Crawl(settings.quality_gate(tables), settings.taxonomy(tables), **options)
+def _crawl(
+    tables: InputTables, database: Database, start_urls: DataFrame | None, rules: Rules, trial: bool = False, **options
+) -> None:
+    gate = settings.quality_gate(tables, languages=rules.languages, min_length=rules.min_length)
+    taxonomy = None if trial else settings.taxonomy(tables)
+    crawl = Crawl(gate, taxonomy, rules.max_depth, run_time=rules.run_time, **options)
     crawl.run(database, Archive(tables.read(FETCHES)), start_urls)
 
 
-def _trial_visits(spark: SparkSession, data_dir: str, output_dir: str | None, max_depth: int = MAX_DEPTH) -> DataFrame:
+def _trial_visits(spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules) -> DataFrame:
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
-    trial = Crawl(settings.quality_gate(tables), taxonomy=None, max_depth=max_depth)
-    trial.run(database, Archive(tables.read(FETCHES)), tables.read(START_URLS))
+    _crawl(tables, database, tables.read(START_URLS), rules, trial=True)
     return database.read(VISIT_LOG)
 
 

@@ -11,6 +11,7 @@ from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.ordering import OrderedGroups
 from pagesheaf.operators.pages import (
     fetch_state,
+    fetches_with_ids,
     first_fetches,
     open_pages,
     page_edges,
@@ -18,9 +19,9 @@ from pagesheaf.operators.pages import (
     text_column,
     title_column,
 )
-from pagesheaf.operators.skew import last_per_key
 from pagesheaf.plans import settings
 from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES
+from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Replace
 from pagesheaf.sources.tables import InputTables
 
@@ -32,8 +33,15 @@ def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     tables = InputTables(spark, data_dir)
     fetches = tables.read(FETCHES)
+    deliveries = fetches.groupBy("url", "fetch_id").count().groupBy("url")
+    firsts = deliveries.agg(F.min("fetch_id"), F.min_by("count", "fetch_id") > 1, F.count("*"))
+    firsts = checkpoint(firsts.toDF("url", "fetch_id", "repeated", "n_fetches"))
+    # First fetches are chosen on narrow columns. HTML is shuffled only for the few that were delivered twice.
+    n_urls, repeated = firsts.count(), F.col("repeated")
+    once, twice = (fetches_with_ids(fetches, firsts.where(which), n_urls) for which in (~repeated, repeated))
+    pages = once.unionByName(first_fetches(twice)).withColumn("state", fetch_state())
+
     columns = ["url", "fetch_id", "fetched_at", "http_status", "state"]
-    pages = first_fetches(fetches.withColumn("state", fetch_state()))
     database = tables.start_database(output_dir)
     database.write(
         {
@@ -42,7 +50,7 @@ def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
         }
     )
     written = database.read("page_snapshot").select(columns).union(database.read("failed_urls"))
-    return written.join(fetches.groupBy("url").agg(F.count_distinct("fetch_id").alias("n_fetches")), "url")
+    return written.join(firsts.select("url", "n_fetches"), "url")
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +93,14 @@ def stale_article_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each stored article with its newest fetch, to find those that changed or vanished."""
     tables = InputTables(spark, data_dir)
     stored = tables.read(ARTICLES).select("url", F.col("hash").alias("stored_hash"))
-    # Few fetches are the newest of a stored article, so here they are chosen first and parsed afterwards.
-    newest = last_per_key(tables.read(FETCHES), ["url"], F.struct("fetched_at", "fetch_id"))
-    pages = parse(stored.join(newest.join(stored.select("url"), "url", "left_semi"), "url", "left"))
+    log = tables.read(FETCHES)
+    # Few fetches are the newest of a stored article, so they are chosen on narrow columns and parsed afterwards.
+    times = log.select("url", "fetched_at", "fetch_id").join(stored.select("url"), "url", "left_semi")
+    newest = F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")
+    ids = checkpoint(times.groupBy("url").agg(newest).drop("url"))
+    parsed = parse(fetches_with_ids(log, ids, ids.count()))
+    outcomes = parsed.select("url", "fetch_id", "fetched_at", "http_status", "usable", "hash").distinct()
+    pages = stored.join(outcomes, "url", "left")
     finding = (
         F.when(F.col("fetch_id").isNull(), "not_fetched")
         .when(responses.is_gone(F.col("http_status")), "gone")

@@ -1,8 +1,10 @@
 """Whitelist, taxonomy and function words of a set of input tables, or the built-in ones where it has none."""
 
 import logging
+from collections.abc import Sequence
 from typing import TypeVar
 
+from pagesheaf.defaults import LANGUAGES, MIN_CONTENT_LENGTH
 from pagesheaf.operators.language import FunctionWords
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.taxonomy import Taxonomy
@@ -31,10 +33,21 @@ def function_words(tables: InputTables) -> FunctionWords:
     return _load(tables, FUNCTION_WORDS, FunctionWords)
 
 
-def quality_gate(tables: InputTables, language_model: str | None = None) -> QualityGate:
+def quality_gate(
+    tables: InputTables,
+    language_model: str | None = None,
+    languages: Sequence[str] = LANGUAGES,
+    min_length: int = MIN_CONTENT_LENGTH,
+) -> QualityGate:
     """The gate for these tables. It tells languages by their function words, or by a saved model if given one."""
     detector = TextClassifier.load(tables.spark, language_model) if language_model else function_words(tables)
-    return QualityGate(whitelist(tables), detector)
+    return QualityGate(whitelist(tables), detector, min_length, tuple(languages))
+
+
+def require(tables: InputTables, *names: str) -> None:
+    """Refuse to go on without the named settings. A job that removes or moves rows must not guess its rules."""
+    if missing := [name for name in names if name not in tables]:
+        raise FileNotFoundError(f"The inputs lack the settings {', '.join(missing)}")
 
 
 def _load(tables: InputTables, name: str, kind: type[Setting]) -> Setting:

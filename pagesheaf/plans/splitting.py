@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from pagesheaf.defaults import UNCATEGORIZED
 from pagesheaf.functions.text import content_length
-from pagesheaf.jobs.exchange import export_stores
+from pagesheaf.jobs.exchange import export_stores, split_sqlite_files
 from pagesheaf.jobs.split import SourceTable, source_tables, split_source, split_tables
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.stores import STORE, flag_copies, route, row_categories
-from pagesheaf.schemas import ARTICLES, ATTACHMENTS, FETCHES, KEYS, MIRROR, NOTES, QUEUE, VISITED
+from pagesheaf.schemas import ARTICLES, ATTACHMENTS, DATABASE_FILES, FETCHES, KEYS, MIRROR, NOTES, QUEUE, VISITED
 from pagesheaf.scratch import checkpoint, new_folder
 from pagesheaf.sources.database import Replace
 from pagesheaf.sources.sqlite import SqliteFiles
@@ -125,9 +125,11 @@ def split_into_existing_stores(spark: SparkSession, data_dir: str, output_dir: s
     """Split the articles into stores that mirror mode or an earlier split has filled already."""
     tables = InputTables(spark, data_dir)
     stores = tables.start_database(output_dir)
-    tables.hand_over(MIRROR, stores, as_name=ARTICLES)
     articles = _known_table(tables, ARTICLES)
-    split_tables(stores, [articles])
+    if ARTICLES in stores.names():
+        split_tables(stores, [articles])
+    else:
+        stores.write({ARTICLES: articles.merged_into(tables.read(MIRROR))})
     return flag_copies(stores.read(ARTICLES), articles.routed().rows, "from_split")
 
 
@@ -142,7 +144,8 @@ def split_spot_check(spark: SparkSession, data_dir: str, sample_size: int = 5) -
 def export_category_databases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the articles as one SQLite file per category, and sum up each store from its file."""
     articles = _known_table(InputTables(spark, data_dir), ARTICLES).routed()
-    files = SqliteFiles(spark, export_stores(spark, {ARTICLES: articles}, output_dir or new_folder(spark, "sqlite")))
+    folder = export_stores(spark, {ARTICLES: articles}, output_dir or new_folder(spark, "sqlite"))
+    files = SqliteFiles.at(spark, folder)
     exported = files.read(ARTICLES, STORE) if files.names() else articles.rows.limit(0)
     return exported.groupBy(STORE).agg(
         F.count("*").alias("n_rows"),
@@ -153,6 +156,15 @@ def export_category_databases(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+def split_sqlite_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, include_uncategorized: bool = False
+) -> DataFrame:
+    """Split every SQLite database into one SQLite file per category, and sum up each stored table from its file."""
+    files = SqliteFiles.of_table(InputTables(spark, data_dir).read(DATABASE_FILES))
+    report = split_sqlite_files(files, output_dir or new_folder(spark, "sqlite"), include_uncategorized)
+    return report.select(F.col("source").cast("bigint").alias("db_id"), *report.columns[1:])
+
+
 def _known_table(tables: InputTables, name: str) -> SourceTable:
     return SourceTable(name, tables.read(name), KEYS.get(name, ()))
 

@@ -1,8 +1,11 @@
 """Queries that update, audit and describe the main store and its per-category mirror."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagesheaf.defaults import LANGUAGES, MIN_CONTENT_LENGTH
 from pagesheaf.functions import urls
 from pagesheaf.functions.cells import store_name
 from pagesheaf.functions.text import content_length
@@ -11,15 +14,15 @@ from pagesheaf.jobs import mirror as mirror_jobs
 from pagesheaf.operators.stores import STORE, with_home_store
 from pagesheaf.operators.upsert import version_history
 from pagesheaf.plans import settings
-from pagesheaf.schemas import ARTICLE_WRITES, ARTICLES, MIRROR, QUARANTINE
+from pagesheaf.schemas import ARTICLE_WRITES, ARTICLES, FUNCTION_WORDS, KEYWORDS, MIRROR, QUARANTINE, TRUSTED_HOSTS
 from pagesheaf.sources.tables import InputTables
 
 
 def article_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply incoming writes to the store, replacing on either of its keys, URL and content hash."""
     tables = InputTables(spark, data_dir)
-    database = tables.start_database(output_dir, ARTICLES)
-    article_jobs.apply_writes(database, tables.read(ARTICLE_WRITES))
+    database = tables.start_database(output_dir)
+    article_jobs.apply_writes(database, tables.read(ARTICLE_WRITES), tables.state(database, ARTICLES))
     return database.read(ARTICLES)
 
 
@@ -32,14 +35,14 @@ def article_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply incoming writes to the per-category stores. Copies in an article's former store stay."""
     tables = InputTables(spark, data_dir)
-    database = tables.start_database(output_dir, MIRROR)
-    mirror_jobs.apply_writes_to_mirror(database, tables.read(ARTICLE_WRITES))
+    database = tables.start_database(output_dir)
+    mirror_jobs.apply_writes_to_mirror(database, tables.read(ARTICLE_WRITES), tables.state(database, MIRROR))
     return database.read(MIRROR)
 
 
 def mirror_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the per-category stores from the main store, so that no copy is missing, outdated or misplaced."""
-    database = InputTables(spark, data_dir).start_database(output_dir, ARTICLES, MIRROR)
+    database = InputTables(spark, data_dir).start_database(output_dir, ARTICLES)
     mirror_jobs.rebuild_mirror(database)
     return database.read(MIRROR)
 
@@ -73,15 +76,24 @@ def restore_from_mirrors(spark: SparkSession, data_dir: str, output_dir: str | N
 def reclassify_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the stored articles again after a change of taxonomy, and list those that change category."""
     tables = InputTables(spark, data_dir)
-    moved = article_jobs.reclassify(tables.start_database(output_dir, ARTICLES), settings.taxonomy(tables))
+    settings.require(tables, KEYWORDS)
+    database = tables.start_database(output_dir)
+    moved = article_jobs.reclassify(database, settings.taxonomy(tables), tables.state(database, ARTICLES))
     return moved.withColumns({f"{age}_store": store_name(F.col(f"{age}_category")) for age in ("old", "new")})
 
 
-def revalidate_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revalidate_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    languages: Sequence[str] = LANGUAGES,
+    min_length: int = MIN_CONTENT_LENGTH,
+) -> DataFrame:
     """Move the stored articles that fail today's quality rules or whitelist into quarantine, and list them."""
     tables = InputTables(spark, data_dir)
-    database = tables.start_database(output_dir, ARTICLES)
-    article_jobs.revalidate(database, settings.quality_gate(tables))
+    settings.require(tables, TRUSTED_HOSTS, FUNCTION_WORDS)
+    database, gate = tables.start_database(output_dir), settings.quality_gate(tables, None, languages, min_length)
+    article_jobs.revalidate(database, gate, tables.state(database, ARTICLES))
     return database.read(QUARANTINE).select("url", *article_jobs.QUARANTINE_FLAGS)
 
 

@@ -10,6 +10,7 @@ MIRROR = "mirror_articles"
 NOTES = "reader_notes"
 ATTACHMENTS = "attachments"
 DOCUMENTS = "documents"
+DATABASE_FILES = "database_files"
 KEYWORDS = "category_keywords"
 TRUSTED_HOSTS = "trusted_hosts"
 FUNCTION_WORDS = "function_words"
@@ -20,12 +21,15 @@ QUARANTINE = "quarantined_articles"
 DISCOVERED = "discovered_urls"
 FIRST_SEEN = "first_seen_urls"
 FETCH_HEALTH = "fetch_health"
+REOPENED = "reopened_urls"
+SKIPPED_FILES = "skipped_files"
 
 # Tables that jobs keep for their own use. The underscore leaves them out when a database serves as input.
 ACCEPTED_HASHES = "_accepted_hashes"
-ARTICLES_BEFORE_CRAWL = "_articles_before_crawl"
-ARTICLES_BEFORE_STREAM = "_articles_before_stream"
+COUNTED_FETCHES = "_counted_fetches"
+HASHES_BEFORE_STREAM = "_hashes_before_stream"
 MIRROR_BACKLOG = "_mirror_backlog"
+OPEN_VISITS = "_open_visits"
 WRITE_LEDGER = "_write_ledger"
 
 ARTICLE_COLUMNS = ("url", "title", "content", "category", "scraped_date", "hash")
@@ -52,13 +56,19 @@ SCHEMAS = {
         "details struct<size_bytes: bigint, page_count: int>"
     ),
     DOCUMENTS: "doc_id bigint, text string, lang string, source string",
+    DATABASE_FILES: "db_id bigint, file_name string, body binary",
     KEYWORDS: "category string, keyword string",
     TRUSTED_HOSTS: "host string",
     FUNCTION_WORDS: "lang string, word string",
     VISIT_LOG: (
         "run bigint, id bigint, url string, depth int, parent_url string, start_url string, hash string, reason string"
     ),
+    OPEN_VISITS: (
+        "id bigint, url string, depth int, parent_url string, start_url string, hash string, usable boolean, "
+        "right_language boolean, trusted boolean, long_enough boolean, eligible boolean, accepted boolean"
+    ),
     ACCEPTED_HASHES: "hash string",
+    COUNTED_FETCHES: "fetch_id bigint",
     REJECTED: "url string, fetch_id bigint, reason string",
     MIRROR_BACKLOG: f"turn bigint, {_ARTICLE}",
     WRITE_LEDGER: "write_id bigint, url string, hash string",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesheaf.files import SharedPath
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+BUCKET_BYTES = 64 * 2**20
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY_ARCHIVE = "pagesheaf-library.zip"
@@ -66,7 +67,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with SharedPath(spark, shared_folder(spark)).temporary_folder("staged") as folder:
         with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
-            rows.select("*").write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -82,29 +83,26 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 @contextmanager
-def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+def bucketed(rows: DataFrame, key: str, bucket_bytes: int = BUCKET_BYTES) -> Iterator[DataFrame]:
     """Like :func:`staged`, but bucketed on ``key``, so that no later join on it shuffles these rows.
 
-    ``rows`` should come straight from a shuffle on ``key``; each bucket is then written as one file.
+    Spark cannot split a bucket, so the rows are measured first and get one bucket for each ``bucket_bytes``.
     """
     spark = rows.sparkSession
-    name = f"pagesheaf_{uuid.uuid4().hex}"
-    with SharedPath(spark, shared_folder(spark)).temporary_folder("bucketed") as folder:
-        rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=f"{folder}/rows")
+    name, scratch = f"pagesheaf_{uuid.uuid4().hex}", SharedPath(spark, shared_folder(spark))
+    with scratch.temporary_folder("bucketed") as folder:
+        with scratch.temporary_folder("measured") as plain:
+            rows.write.parquet(f"{plain}/rows")
+            n_buckets = max(spark.sparkContext.defaultParallelism, plain.size() // bucket_bytes + 1)
+            n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+            dealt = spark.read.schema(rows.schema).parquet(f"{plain}/rows").repartition(n_buckets, key)
+            dealt.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{folder}/rows")
         try:
             yield spark.table(name)
         finally:
             spark.sql(f"DROP TABLE {name}")
 
 
-def look_up(table: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-    """Join a :func:`bucketed` table to narrow rows with a unique ``key``.
-
-    Each bucket streams past a hash table of the keys wanted from it, so its bulky rows are not sorted either.
-    """
-    return table.join(wanted.hint("shuffle_hash"), key, how)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,44 +1,47 @@
 """A folder of Parquet tables that change together or not at all.
 
 A crawl must update its queue, visited list and articles in one step, and Parquet alone cannot promise
-that. So every write goes to a new folder, and a small JSON file then names the folders of each table::
+that. So every write goes to a new folder, and a small JSON file then points to the folders of each table::
 
     <root>/_commits/00000007.json
-    <root>/articles/<write id>/part-*.parquet
-    <root>/mirror_articles/<write id>/_store=Field_Care-<digest>/part-*.parquet
+    <root>/00000007-articles-<id>/part-*.parquet
+    <root>/00000007-mirror_articles-<id>/_store=Field_Care-<digest>/part-*.parquet
 
-Readers follow the newest commit, so a job that stops half way leaves the earlier tables as they were.
-Nothing is overwritten or deleted. One job at a time may write to a database.
+Each of these folders is plain Parquet and lies inside the root. Readers follow the newest pointer, so a job
+that stops half way leaves the earlier tables as they were. One job at a time may write to a database.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagesheaf.files import SharedPath
-from pagesheaf.functions.expressions import quoted
-from pagesheaf.operators.skew import fits_broadcast, narrowed
+from pagesheaf.functions.expressions import constant
+from pagesheaf.operators.skew import narrowed
 from pagesheaf.schemas import SCHEMAS
-from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
 
 COMMITS_FOLDER = "_commits"
-SMALL_PART_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 16 * 2**20
+FILE = "_file"
 
-_MAX_SMALL_PARTS = 32
 _STORE_FOLDER = "_store"
+_MAX_SPELLED_NAME = 200
+_WRITTEN_FOLDER = re.compile(r"[0-9]{8}-.*-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -51,38 +54,24 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table."""
+    """Make ``rows`` the whole table, which then is a single folder."""
 
     rows: DataFrame
     store_column: str | None = None
 
 
-@dataclass(frozen=True)
-class Merge:
-    """Remove the stored rows that equal a row of ``without`` in its columns, null equalling null, then add ``rows``."""
-
-    rows: DataFrame
-    without: DataFrame
-    store_column: str | None = None
-
-
-Change = Append | Replace | Merge
+Change = Append | Replace
 Changes = Mapping[str, Change | Callable[[], Change]]
 
 
-@dataclass(frozen=True)
-class _Part:
-    """What is still current of one write: its folder, or those of its files that no merge has replaced."""
-
-    paths: list[str]
-    size: int
-
-
 @dataclass(frozen=True)
 class _Table:
     schema: dict
-    store_column: str | None
-    parts: list[_Part]
+    store_column: str | None = None
+    folders: list[str] = field(default_factory=list)
+    size: int = 0
+    # By folder, the few store names that are too long to be spelled out in a path.
+    long_names: dict[str, str] = field(default_factory=dict)
 
 
 class Database:
@@ -91,10 +80,10 @@ class Database:
     ``notes`` holds small JSON values that are committed along with the tables, such as how far a job got.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_part_bytes: int = SMALL_PART_BYTES):
+    def __init__(self, spark: SparkSession, root: str, small_table_bytes: int = SMALL_TABLE_BYTES):
         self.spark = spark
         self.root = SharedPath(spark, root)
-        self._small_part_bytes = small_part_bytes
+        self._small_table_bytes = small_table_bytes
         self._in_transaction = False
         # Opening a table lists its files, which is worth doing once for each state of it.
         self._scans: dict[str, tuple[_Table, DataFrame]] = {}
@@ -103,61 +92,64 @@ class Database:
         self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         content = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict[str, Any] = content.get("notes", {})
-        self._tables = {
-            name: _Table(table["schema"], table["store_column"], [_Part(**part) for part in table["parts"]])
-            for name, table in content.get("tables", {}).items()
-        }
+        self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
 
     def names(self) -> list[str]:
         """The tables in the database."""
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now; later writes do not affect the result. A known table not yet written is empty."""
+    def read(self, name: str, with_file: bool = False) -> DataFrame:
+        """A table as it is now, with the name of each row's file if asked. A known table not yet written is empty.
+
+        Later writes do not affect the result. For a table that a job is upserting into, see :mod:`.upserts`.
+        """
         table = self._table(name)
         scanned, rows = self._scans.get(name, (None, None))
         if scanned != table:
-            rows = self._scan(table, [path for part in table.parts for path in part.paths])
+            rows = self._scan(table)
             self._scans[name] = table, rows
-        return rows
+        return rows if with_file else rows.drop(FILE)
 
-    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+    def read_matching(self, name: str, keys: DataFrame, with_file: bool = False) -> DataFrame:
         """At least those rows of a table that match ``keys``, for joining a small batch to a long history."""
-        return narrowed(self.read(name), keys) if self.is_large(name) else self.read(name)
+        rows = self.read(name, with_file)
+        return narrowed(rows, keys) if self.is_large(name) else rows
 
     def read_store(self, name: str, store: str) -> DataFrame:
         """One store's copy of a table, with the columns of its source. Other stores' files are not opened."""
-        store_column = self.store_column(name)
-        if store_column is None:
+        return self.spark.read.schema(_file_schema(self._table(name))).parquet(*self.folders(name, store))
+
+    def folders(self, name: str, store: str | None = None) -> list[str]:
+        """The Parquet folders that make up a table, or one of its stores, for readers that know nothing else."""
+        folders = [f"{self.root}/{folder}" for folder in self._table(name).folders]
+        if store is None:
+            return folders
+        if self.store_column(name) is None:
             raise ValueError(f"Table {name} in {self.root} is not divided into stores")
-        rows = self.read(name)
-        if self.has_data(name):
-            folder = F.regexp_extract("_metadata.file_path", f"/{_STORE_FOLDER}=([^/]+)/[^/]+$", 1)
-            rows = rows.where(folder.isin("", _store_folder(F.lit(store))))
-        return rows.where(F.col(store_column) == store).drop(store_column)
+        inner = (SharedPath(self.spark, f"{folder}/{_STORE_FOLDER}={_folder_of(store)}") for folder in folders)
+        return [str(folder) for folder in inner if folder.exists()]
 
     def store_column(self, name: str) -> str | None:
-        """The column that divides a table into stores, if any."""
+        """The column that divides a table into stores, if any. It is kept in the folder names, not in the files."""
         return self._table(name).store_column
 
     def has_data(self, name: str) -> bool:
         """Whether any files belong to the table. Answered without running a job."""
-        return name in self._tables and bool(self._tables[name].parts)
+        return name in self._tables and bool(self._tables[name].folders)
 
     def is_large(self, name: str) -> bool:
         """Whether the table is large enough that an extra job to avoid shuffling it pays off."""
-        return sum(part.size for part in self._table(name).parts) > self._small_part_bytes
+        return self._table(name).size > self._small_table_bytes
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier commits or stopped jobs used, for the owner's retention policy to remove."""
-        in_use = {"/".join(path.split("/")[:2]) for t in self._tables.values() for p in t.parts for path in p.paths}
-        table_folders = map(_table_folder, self._tables)
-        written = (f"{table}/{part}" for table in table_folders for part in (self.root / table).names())
+        in_use = {folder for table in self._tables.values() for folder in table.folders}
+        written = filter(_WRITTEN_FOLDER.fullmatch, self.root.names())
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Commit all writes and notes of the block at its end, or none of them if it raises."""
+        """Move the pointer once for all writes and notes of the block, or not at all if it raises."""
         if self._in_transaction:
             yield
             return
@@ -180,7 +172,7 @@ class Database:
         A change that takes Spark jobs to work out may be given as a function, so that those run alongside too.
         """
         with self.transaction():
-            written = concurrently(self.spark, (partial(self._apply, *change) for change in changes.items()))
+            written = concurrently(self.spark, (partial(self._write, *change) for change in changes.items()))
             self._tables.update(zip(changes, written))
 
     def create(self, *names: str) -> None:
@@ -192,118 +184,72 @@ class Database:
         """Leave a table with its schema and no rows."""
         with self.transaction():
             table = self._table(name)
-            self._tables[name] = _Table(table.schema, table.store_column, [])
+            self._tables[name] = _Table(table.schema, table.store_column)
 
-    def freeze(self, name: str, as_name: str) -> None:
-        """Keep a table's present rows readable under another name. The two share their files."""
-        with self.transaction():
-            self._tables[as_name] = self._table(name)
+    def _write(self, name: str, change: Change | Callable[[], Change]) -> _Table:
+        change = change() if callable(change) else change
+        if isinstance(change, Append) and name in self._tables:
+            table = self._tables[name]
+            rows = change.rows.to(StructType.fromJson(table.schema))
+        else:
+            table, rows = _Table(change.rows.schema.toNullable().jsonValue()), change.rows
+        store_column, long_names = change.store_column or table.store_column, table.long_names
 
-    def adopt(self, name: str, location: str, schema: str, store_column: str | None = None) -> None:
-        """Begin a table with the Parquet data at ``location``, which is neither copied nor ever changed."""
-        data = SharedPath(self.spark, location)
-        if not data.exists():
-            raise FileNotFoundError(f"No table at {location}")
-        with self.transaction():
-            self._tables[name] = _Table(_parsed(schema), store_column, [_Part([str(data)], data.size())])
-
-    def _apply(self, name: str, change: Change | Callable[[], Change]) -> _Table:
-        """Write one new part. A merge rewrites the small parts and, of large ones, only the files it touches."""
-        table, change = self._tables.get(name), change() if callable(change) else change
-        if table is None or isinstance(change, Replace):
-            part = self._write_part(name, change.rows, change.store_column)
-            return _Table(change.rows.schema.jsonValue(), change.store_column, [part])
-
-        schema = _widened(StructType.fromJson(table.schema), change.rows.schema)
-        table = _Table(schema.jsonValue(), change.store_column or table.store_column, table.parts)
-        without = change.without if isinstance(change, Merge) else None
-        small = [part for part in table.parts if part.size <= self._small_part_bytes]
-        kept, rewritten = table.parts, []
-        if without is not None or len(small) >= _MAX_SMALL_PARTS:
-            kept = [part for part in table.parts if part.size > self._small_part_bytes]
-            rewritten = [path for part in small for path in part.paths]
-        if without is not None and kept:
-            without = checkpoint(without)
-            without = F.broadcast(without) if fits_broadcast(without) else without
-            kept, touched = self._take_out_files(table, kept, without)
-            rewritten += touched
-
-        carried = self._scan(table, rewritten)
-        if without is not None:
-            carried = _join_on_all(carried, without, "left_anti")
-        part = self._write_part(name, carried.union(change.rows.to(schema)), table.store_column)
-        return _Table(table.schema, table.store_column, [*kept, part])
-
-    def _take_out_files(self, table: _Table, parts: list[_Part], without: DataFrame) -> tuple[list[_Part], list[str]]:
-        """Separate the files that hold a row of ``without`` from the rest, reading key columns only."""
-        stored = self._scan(table, [path for part in parts for path in part.paths])
-        hits = _join_on_all(stored.withColumn("_file", F.input_file_name()), without, "left_semi")
-        touched = {self._listed_path(row["_file"]) for row in hits.select("_file").distinct().collect()}
-        if not touched:
-            return parts, []
-        remaining = []
-        for part in parts:
-            files = {self._listed_path(uri) for uri in self._scan(table, part.paths).inputFiles()}
-            untouched = files - touched
-            if untouched == files:
-                remaining.append(part)
-            elif untouched:
-                remaining.append(_Part(sorted(untouched), part.size * len(untouched) // len(files)))
-        return remaining, sorted(touched)
-
-    def _write_part(self, name: str, rows: DataFrame, store_column: str | None) -> _Part:
-        path = f"{_table_folder(name)}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        folder = self.root / path
+        folder = f"{self.version + 1:08d}-{re.sub('[^A-Za-z0-9_]', '_', name)[:100]}-{uuid.uuid4().hex[:12]}"
         if store_column is None:
-            rows.write.parquet(str(folder))
+            rows.write.parquet(f"{self.root}/{folder}")
         else:
-            # Rebalancing gives a small store one file and cuts a large one into as many tasks as it needs.
-            foldered = rows.withColumn(_STORE_FOLDER, _store_folder(rows[store_column]))
-            foldered.hint("rebalance", _STORE_FOLDER).write.partitionBy(_STORE_FOLDER).parquet(str(folder))
-        return _Part([path], folder.size())
-
-    def _scan(self, table: _Table, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        locations = [path if ":/" in path else f"{self.root}/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
+            long_names = long_names | _write_stores(rows, store_column, f"{self.root}/{folder}")
+        size = table.size + (self.root / folder).size()
+        return _Table(table.schema, store_column, [*table.folders, folder], size, long_names)
 
-    def _listed_path(self, uri: str) -> str:
-        """A file as commits name it: relative to the root if it lies inside, so that a database can be moved."""
-        return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
+    def _scan(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema).add(FILE, "string")
+        if not table.folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        folders = (f"{self.root}/{folder}" for folder in table.folders)
+        rows = self.spark.read.schema(_file_schema(table)).parquet(*folders, recursiveFileLookup=True)
+        derived = {FILE: F.col("_metadata.file_name")}
+        if table.store_column is not None:
+            derived[table.store_column] = _store_at(F.col("_metadata.file_path"), table.long_names)
+        return rows.withColumns(derived).to(schema)
 
     def _table(self, name: str) -> _Table:
         if name in self._tables:
             return self._tables[name]
         if name not in SCHEMAS:
             raise KeyError(f"No table {name} in {self.root}")
-        return _Table(_parsed(SCHEMAS[name]), None, [])
+        return _Table(StructType.fromDDL(SCHEMAS[name]).jsonValue())
 
     def _commit_file(self, version: int) -> SharedPath:
         return self.root / f"{COMMITS_FOLDER}/{version:08d}.json"
 
 
-def _parsed(schema: str) -> dict:
-    return StructType.fromDDL(schema).jsonValue()
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by any new ones, which read as null in earlier files."""
-    return StructType([*stored, *(field for field in incoming if field.name not in stored.names)]).toNullable()
+def _file_schema(table: _Table) -> StructType:
+    return StructType([column for column in StructType.fromJson(table.schema) if column.name != table.store_column])
 
 
-def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.toDF(*(f"_key{index}" for index in range(len(keys.columns))))
-    equal = [F.col(quoted(name)).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, renamed.columns)]
-    return rows.join(renamed, equal, how)
+def _write_stores(rows: DataFrame, store_column: str, path: str) -> dict[str, str]:
+    """Write a folder per store, named as by :func:`_folder_of`, and return the names that had to be cut."""
+    store, cut = rows[store_column], Observation()
+    escaped = F.replace(F.replace(F.url_encode(store), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    spelled = F.substring(F.translate(escaped, "%", "~"), 1, _MAX_SPELLED_NAME)
+    foldered = rows.withColumn(_STORE_FOLDER, F.concat_ws("-", spelled, F.substring(F.md5(store), 1, 16)))
+    long_name = F.when(F.length(_STORE_FOLDER) > _MAX_SPELLED_NAME, F.array(_STORE_FOLDER, store))
+    # Rebalancing gives a small store one file and cuts a large one into as many tasks as it needs.
+    balanced = foldered.hint("rebalance", _STORE_FOLDER)
+    observed = balanced.observe(cut, F.to_json(F.collect_set(long_name)).alias("names"))
+    observed.drop(store_column).write.partitionBy(_STORE_FOLDER).parquet(path)
+    return dict(json.loads(cut.get["names"]))
 
 
-def _table_folder(name: str) -> str:
-    return quote(name, safe="").replace(".", "%2E")
+def _folder_of(store: str) -> str:
+    """The name, percent-encoded with ``~``, and a digest that keeps apart names which a file system would confuse."""
+    spelled = quote(store, safe="").replace("~", "%7E").replace("%", "~")
+    return f"{spelled[:_MAX_SPELLED_NAME]}-{hashlib.md5(store.encode()).hexdigest()[:16]}"
 
 
-def _store_folder(store: Column) -> Column:
-    """A short ASCII folder name. The digest keeps apart names that a file system would confuse or refuse."""
-    readable = F.substring(F.regexp_replace(store, "[^A-Za-z0-9_-]", "_"), 1, 60)
-    return F.concat_ws("-", readable, F.substring(F.md5(store), 1, 16))
+def _store_at(file_path: Column, long_names: dict[str, str]) -> Column:
+    folder = F.substring_index(F.substring_index(file_path, f"/{_STORE_FOLDER}=", -1), "/", 1)
+    spelled = F.url_decode(F.translate(F.left(folder, F.length(folder) - 17), "~", "%"))
+    return F.coalesce(constant(long_names, "map<string, string>")[folder], spelled) if long_names else spelled

@@ -1,38 +1,36 @@
-"""SQLite files, read and written by Spark tasks without a database server.
+"""SQLite files as a source and a sink of Spark jobs, without a database server.
 
-A large file is read by many tasks, in ranges of row ids. A file has only one writer, so a store that is
-too large for one task is written as several volumes. Tasks reach the files through ``pyarrow.fs``: on a
-shared mount, HDFS or an object store.
+Tasks only copy cells out of a file or into one. Finding types, routing rows and naming files is done on DataFrames.
+Every file is read once: on a mounted file system by many tasks in ranges of rows, elsewhere whole by one task.
+A SQLite file has a single writer, so each store is written by one task unless the caller asks for volumes.
 """
 
+from __future__ import annotations
+
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagesheaf.files import SharedPath
+from pagesheaf.functions.cells import MIXED
 from pagesheaf.functions.expressions import quoted
-from pagesheaf.operators.skew import join_small
-from pagesheaf.operators.stores import free_store_column
+from pagesheaf.operators.skew import join_small, spread
 from pagesheaf.schemas import Keys
+from pagesheaf.scratch import checkpoint, ship_library, shuffle_partitions
 from pagesheaf.sources import sqlite_tasks
 
-# Sent along with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sqlite_tasks)
-
+SUFFIX = ".db"
 BYTES_PER_TASK = 128 * 2**20
-BYTES_PER_VOLUME = 512 * 2**20
 
-_BYTES_PER_VALUE = 8
-_TASKS_PER_CORE = 4
-_ARROW_TYPES = {"integer": pa.int64(), "real": pa.float64(), "blob": pa.binary()}
+_MAX_STEM_BYTES = 230
+_CUT_STEM_CHARACTERS = 45
 
 # The kind of value that a declared column type suggests: the first pattern that it contains decides.
 _DECLARED_KINDS = {
@@ -58,153 +56,196 @@ class StoredTable:
 
 
 class SqliteFiles:
-    """One SQLite file, or all ``.db`` files of a folder. Tables of the same name are read as one."""
+    """The contents of some SQLite files, copied once to shared storage. Tables of the same name are read as one."""
+
+    def __init__(self, files: DataFrame, folder: str | None = None):
+        ship_library(files.sparkSession)
+        unloaded = files.mapInArrow(partial(sqlite_tasks.unload, folder), from_arrow_schema(sqlite_tasks.CHUNK_SCHEMA))
+        named_after = F.regexp_replace("file", rf"^.*/|( \(volume [0-9]+\))?{re.escape(SUFFIX)}\z", "")
+        self._chunks = checkpoint(unloaded.withColumn("store", F.coalesce("store", named_after)))
 
-    def __init__(self, spark: SparkSession, location: str, bytes_per_task: int = BYTES_PER_TASK):
-        self._spark = spark
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, bytes_per_task: int = BYTES_PER_TASK) -> SqliteFiles:
+        """One file, or all ``.db`` files of a folder. A file that is no database is an error."""
         path = SharedPath(spark, location)
         if not path.exists():
             raise FileNotFoundError(f"No SQLite file or folder at {location}")
-        if path.is_file():
-            parent, _, name = str(path).rpartition("/")
-            self._folder, files = SharedPath(spark, f"{parent}/").uri, [name]
-        else:
-            self._folder, files = path.uri, sqlite_tasks.list_files(path.uri)
-        describe = partial(sqlite_tasks.describe, self._folder, bytes_per_task)
-        # One short row per table and file: about as much as any Spark job holds on its input files.
-        self._descriptions = self._for_each(files, describe, sqlite_tasks.DESCRIPTION_SCHEMA).collect()
+        is_file = path.is_file()
+        sizes = [(name, size) for name, size in path.file_sizes().items() if is_file or name.endswith(SUFFIX)]
+        folder = f"{str(path).rpartition('/')[0]}/" if is_file else location
+        files = cls.listed(spark.createDataFrame(sizes, "file string, size bigint"), folder, bytes_per_task)
+        if failed := files.unreadable().first():
+            raise ValueError(f"{failed.file} is not a readable SQLite file: {failed.error}")
+        return files
+
+    @classmethod
+    def listed(cls, files: DataFrame, folder: str, bytes_per_task: int = BYTES_PER_TASK) -> SqliteFiles:
+        """The ``(file, size)`` rows name files below ``folder``."""
+        spark, uri = files.sparkSession, SharedPath(files.sparkSession, folder).uri
+        n_pieces = F.floor(F.col("size") / bytes_per_task) + 1 if uri.startswith("file:") else F.lit(1)
+        pieces = files.select("file", F.explode(F.sequence(F.lit(0), n_pieces - 1)), n_pieces)
+        return cls(pieces.toDF("file", "piece", "n_pieces").repartition(spark.sparkContext.defaultParallelism), uri)
+
+    @classmethod
+    def of_table(cls, files: DataFrame) -> SqliteFiles:
+        """The ``(db_id, body)`` rows hold whole files. Each goes by its id as its name."""
+        return cls(spread(files.select(F.col("db_id").cast("string").alias("file"), "body")))
+
+    def unreadable(self) -> DataFrame:
+        """``(file, error)`` for the files that are no databases. They have no tables."""
+        return self._chunks.where("error IS NOT NULL").select("file", "error")
+
+    def tables(self) -> DataFrame:
+        """``(file, table, columns)`` for every table, also an empty one."""
+        return self._chunks.where("error IS NULL").select("file", "table", "columns").distinct()
+
+    def rows(self, **per_table: Column) -> DataFrame:
+        """Every row's ``cells``, with its ``file``, ``store`` and ``table`` and what describes that table.
+
+        The ``per_table`` columns are worked out from that description once for many rows.
+        """
+        return self._chunks.withColumns(per_table).withColumn("cells", F.explode("rows")).drop("rows", "error")
 
     def names(self) -> list[str]:
         """The tables that any of the files has."""
-        return sorted({described.table for described in self._descriptions})
+        return sorted(self._layouts)
 
     def keys(self, name: str) -> Keys:
         """The primary key and the unique keys of a table."""
-        return tuple(map(tuple, self._copies(name)[0].unique_keys))
+        layout = self._layouts_of(name)[0]
+        return tuple(tuple(key) for key in (layout.primary_key, *layout.unique_keys) if key)
 
     def definition(self, name: str) -> str:
         """The statement that created a table, with its defaults and constraints."""
-        return self._copies(name)[0].definition
+        return self._layouts_of(name)[0].definition
 
     def read(self, name: str, store_column: str | None = None) -> DataFrame:
         """The rows of a table from all files, preceded by the store that the file is named after if asked.
 
-        SQLite does not enforce declared types, so each column gets the narrowest type that fits all its values.
-        A column that a file lacks is null in its rows.
+        SQLite does not enforce declared types. A column whose values are all of one kind gets that type; any other
+        is ``MIXED``, so that no value is altered. A column that a file lacks is null in its rows.
         """
-        declared, pieces = {}, []
-        for copy in self._copies(name):
-            columns = dict(copy.columns)
-            declared |= columns
-            pieces += [sqlite_tasks.Piece(self._folder, copy.file, name, list(columns), ids) for ids in copy.ranges]
-        found = self._for_each(pieces, sqlite_tasks.value_kinds, sqlite_tasks.VALUE_KINDS_SCHEMA)
-        held = dict(found.groupBy("column").agg(F.collect_set("kind")).collect())
-        kinds = {column: _column_kind(declared[column], set(held.get(column, ()))) for column in declared}
-
-        store = store_column or free_store_column(list(kinds))
-        types = {column: _ARROW_TYPES.get(kind, pa.string()) for column, kind in kinds.items()}
-        schema = pa.schema([(store, pa.string()), *types.items()])
-        rows = self._for_each(pieces, partial(sqlite_tasks.read, schema), schema)
-        timestamps = [column for column, kind in kinds.items() if kind == "timestamp"]
-        rows = rows.withColumns({column: F.col(quoted(column)).cast("timestamp_ntz") for column in timestamps})
-        return rows if store_column else rows.drop(store)
-
-    def _copies(self, name: str) -> list[Row]:
-        copies = [described for described in self._descriptions if described.table == name]
-        if not copies:
-            raise ValueError(f"No SQLite file in {self._folder} has a table {name}")
-        return copies
-
-    def _for_each(self, items: Sequence, work: Callable[..., Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
-        """The rows that ``work`` yields for all ``items``, which are dealt out to tasks."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for index in batch["id"].to_pylist():
-                    yield from work(items[index])
-
-        n_tasks = max(1, min(len(items), _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism))
-        return self._spark.range(0, len(items), numPartitions=n_tasks).mapInArrow(run, from_arrow_schema(schema))
-
-
-def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_volume: int = BYTES_PER_VOLUME) -> None:
-    """Write one ``<store>.db`` per store into a new folder, each with its rows of every table and their keys.
-
-    A store of more than ``bytes_per_volume`` continues in ``<store> (volume 2).db`` and so on. The folder is
-    complete once it holds a ``_SUCCESS`` file.
-    """
-    slots = {f"table{index}": entry for index, entry in enumerate(tables.items())}
-    layouts = {slot: _layout(name, table) for slot, (name, table) in slots.items()}
-    packed = (_packed(table, slot) for slot, (_, table) in slots.items())
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        declared = {key: kind for layout in self._layouts_of(name) for key, kind in zip(layout.columns, layout.declared)}
+        rows = self.rows(places=places_of(*declared)).where(F.col("table") == name)
+        cells = [cell_at(F.col("places")[index]) for index in range(len(declared))]
+        held = rows.agg(*(F.collect_set(_kind_of(cell)) for cell in cells)).first()
+        typed = (_typed(cell, kind, set(kinds)) for cell, kind, kinds in zip(cells, declared.values(), held))
+        columns = [value.alias(column) for value, column in zip(typed, declared)]
+        return rows.select(F.col("store").alias(store_column), *columns) if store_column else rows.select(*columns)
+
+    @cached_property
+    def _layouts(self) -> dict[str, list[Row]]:
+        """The distinct ways in which the files define each table."""
+        layouts = self._chunks.where("error IS NULL").drop("file", "store", "rows", "error").distinct()
+        by_table = {}
+        for layout in sorted(layouts.collect()):
+            by_table.setdefault(layout.table, []).append(layout)
+        return by_table
+
+    def _layouts_of(self, name: str) -> list[Row]:
+        if name not in self._layouts:
+            raise ValueError(f"None of the SQLite files has a table {name}")
+        return self._layouts[name]
+
+
+def places_of(*names: str) -> Column:
+    """For :meth:`SqliteFiles.rows`: where the named columns stand in a row's table, whatever their case."""
+    columns = F.transform("columns", lambda column: F.lower(column))
+    return F.array(*(F.array_position(columns, F.lower(F.lit(name))).cast("int") - 1 for name in names))
+
+
+def cell_at(place: Column) -> Column:
+    """The ``MIXED`` value at one of the :func:`places_of`; null if the table has no such column."""
+    return F.get("cells", place)
+
 
-    target = SharedPath(rows.sparkSession, folder)
+def write_store_files(tables: Mapping[str, StoredTable], folder: str, bytes_per_volume: int | None = None) -> DataFrame:
+    """:func:`write_cells` for typed tables, each with its keys."""
+    rows = reduce(DataFrame.union, (_as_cells(name, table) for name, table in tables.items()))
+    return write_cells(rows.withColumn("subfolder", F.lit(None).cast("string")), folder, bytes_per_volume)
+
+
+def write_cells(rows: DataFrame, folder: str, bytes_per_volume: int | None = None) -> DataFrame:
+    """Write one ``<subfolder>/<store>.db`` per store into a new folder; returns ``(file, size)`` of each.
+
+    ``rows`` also has the ``table``, ``definition``, ``columns`` and ``cells`` of :meth:`SqliteFiles.rows`. Only if
+    ``bytes_per_volume`` is given does a larger store continue in ``<store> (volume 2).db`` and so on. A name that
+    is too long for a file is cut and ends in a digest. The folder is complete once it holds a ``_SUCCESS`` file.
+    """
+    spark, target = rows.sparkSession, SharedPath(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    target.make_folder()
-    target_uri = target.uri
+    ship_library(spark)
+    target_uri, store = target.uri, F.col("store")
 
     def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, volume = (part.as_py() for part in key)
-        per_table = ((layout, batch[slot].drop_null()) for batch in batches for slot, layout in layouts.items())
-        filled = ((layout, values) for layout, values in per_table if len(values))
-        yield pa.record_batch({"file": [sqlite_tasks.write_volume(target_uri, store, volume, filled)]})
-
-    sizes = rows.groupBy("store").agg(F.ceil(F.sum("bytes") / bytes_per_volume).alias("volumes"))
-    sized = join_small(rows, sizes.where("volumes > 1"), "store", "lot", "left")
-    volumes = sized.select("store", (F.pmod("lot", F.coalesce("volumes", F.lit(1))) + 1).alias("volume"), *slots)
-    volumes.groupBy("store", "volume").applyInArrow(write, "file string").write.format("noop").mode("append").save()
+        file, recorded_store = (part.as_py() for part in key)
+        yield pa.record_batch({"file": [file], "size": [sqlite_tasks.load(target_uri, file, recorded_store, batches)]})
+
+    unfit = (F.octet_length(store) > _MAX_STEM_BYTES) | store.contains("/") | store.contains("\0")
+    cut = F.concat_ws("~", F.translate(F.left(store, F.lit(_CUT_STEM_CHARACTERS)), "/\0", "__"), F.md5(store))
+    stem = F.when(unfit, cut).otherwise(store)
+    if bytes_per_volume is not None:
+        rows = _with_volume(rows, bytes_per_volume)
+        stem = F.when(F.col("volume") > 1, F.format_string("%s (volume %d)", stem, "volume")).otherwise(stem)
+    keys = {"file": F.concat_ws("/", "subfolder", F.concat(stem, F.lit(SUFFIX))), "recorded": F.when(unfit, store)}
+    rows = rows.withColumns(keys).select(*keys, "table", "definition", "columns", "cells")
+    files = rows.repartition(shuffle_partitions(spark), *keys).groupBy(*keys)
+    written = checkpoint(files.applyInArrow(write, "file string, size bigint"))
     (target / "_SUCCESS").publish_text("")
+    return written
 
 
-def _column_kind(declared: str, held: set[str]) -> str:
-    suggested = next(kind for kind, pattern in _DECLARED_KINDS.items() if re.search(pattern, declared.upper()))
-    if held <= {suggested}:
-        return suggested
-    if held <= {"integer", "real"}:
-        return "real" if "real" in held else "integer"
-    return "blob" if "blob" in held else "text"
+def _with_volume(rows: DataFrame, bytes_per_volume: int) -> DataFrame:
+    n_volumes = F.ceil(F.sum(F.octet_length(F.to_json("cells"))) / bytes_per_volume).alias("n_volumes")
+    # Without a key, any number of rows may be equal; these too must spread over the volumes.
+    rows = rows.withColumn("lot", F.xxhash64("cells", F.spark_partition_id()))
+    sized = join_small(rows, rows.groupBy("store").agg(n_volumes), "store", "lot")
+    return sized.withColumn("volume", F.pmod("lot", "n_volumes") + 1)
 
 
-def _data_fields(table: StoredTable) -> list[T.StructField]:
-    return [field for field in table.rows.schema if field.name != table.store_column]
+def _kind_of(cell: Column) -> Column:
+    """The storage class of a value, or ``timestamp`` for a text that is exactly how a timestamp is written."""
+    is_timestamp = cell["text"].try_cast("timestamp_ntz").cast("string") == cell["text"]
+    return F.coalesce(F.when(is_timestamp, "timestamp"), *(F.when(cell[kind].isNotNull(), kind) for kind in MIXED.names))
 
 
-def _layout(name: str, table: StoredTable) -> sqlite_tasks.Layout:
-    fields = _data_fields(table)
-    parts = [f"{sqlite_tasks.quoted(field.name)} {_sqlite_value(field)[0]}" for field in fields]
+def _typed(cell: Column, declared: str, held: set[str]) -> Column:
+    suggested = next(kind for kind, pattern in _DECLARED_KINDS.items() if re.search(pattern, declared.upper()))
+    if suggested == "timestamp" and held <= {suggested}:
+        return cell["text"].cast("timestamp_ntz")
+    kinds = {"text" if kind == "timestamp" else kind for kind in held} or {suggested}
+    return cell[kinds.pop()] if len(kinds) == 1 else cell
+
+
+def _as_cells(name: str, table: StoredTable) -> DataFrame:
+    fields = [field for field in table.rows.schema if field.name != table.store_column]
+    declared, cells = zip(*map(_declared_type_and_cell, fields))
+    parts = [f"{sqlite_tasks.quoted(field.name)} {kind}" for field, kind in zip(fields, declared)]
     for rank, key in enumerate(table.keys):
         parts.append(f"{'UNIQUE' if rank else 'PRIMARY KEY'} ({', '.join(map(sqlite_tasks.quoted, key))})")
-    derived = f"CREATE TABLE {sqlite_tasks.quoted(name)} ({', '.join(parts)})"
-    return sqlite_tasks.Layout(name, table.definition or derived, [field.name for field in fields])
+    definition = table.definition or f"CREATE TABLE {sqlite_tasks.quoted(name)} ({', '.join(parts)})"
+    columns = F.lit([field.name for field in fields])
+    rows = table.rows.select(table.store_column, F.lit(name), F.lit(definition), columns, F.array(*cells))
+    return rows.toDF("store", "table", "definition", "columns", "cells")
 
 
-def _packed(table: StoredTable, slot: str) -> DataFrame:
-    """Each row as a struct in the column ``slot``, with its ``store``, size and a ``lot`` that picks its volume."""
-    typed = [_sqlite_value(field) for field in _data_fields(table)]
-    values = [value for _, value in typed]
-    lengths = (F.coalesce(F.octet_length(value), F.lit(0)) for kind, value in typed if kind in ("TEXT", "BLOB"))
-    # Without a key, any number of rows may be equal; these too must spread over the volumes.
-    lot = F.xxhash64(*values) if table.keys else F.xxhash64(*values, F.spark_partition_id())
-    return table.rows.select(
-        F.col(table.store_column).alias("store"),
-        sum(lengths, F.lit(_BYTES_PER_VALUE * len(values))).alias("bytes"),
-        lot.alias("lot"),
-        F.struct(*(value.alias(f"value{place}") for place, value in enumerate(values))).alias(slot),
-    )
-
+def _declared_type_and_cell(field: T.StructField) -> tuple[str, Column]:
+    def cell(filled: str, value: Column) -> Column:
+        kinds = ((value if kind.name == filled else F.lit(None)).cast(kind.dataType).alias(kind.name) for kind in MIXED)
+        return F.struct(*kinds)
 
-def _sqlite_value(field: T.StructField) -> tuple[str, Column]:
-    """A column's declared SQLite type and its value in a form that SQLite can hold."""
     value, kind = F.col(quoted(field.name)), field.dataType
+    if kind == MIXED:
+        return "", value
     if isinstance(kind, (T.IntegralType, T.BooleanType)):
-        return "INTEGER", value.cast("bigint")
+        return "INTEGER", cell("integer", value)
     if isinstance(kind, (T.FloatType, T.DoubleType)):
-        return "REAL", value.cast("double")
+        return "REAL", cell("real", value)
     if isinstance(kind, T.BinaryType):
-        return "BLOB", value
+        return "BLOB", cell("blob", value)
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return "TIMESTAMP", value.cast("string")
+        return "TIMESTAMP", cell("text", value)
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return "TEXT", F.to_json(value)
-    return "TEXT", value.cast("string")
+        return "TEXT", cell("text", F.to_json(value))
+    return "TEXT", cell("text", value)

@@ -1,195 +1,169 @@
-"""What a single Spark task does with a SQLite file. See :mod:`pagesheaf.sources.sqlite` for the jobs."""
+"""Getting rows out of and into one SQLite file, inside a task. All else is in :mod:`pagesheaf.sources.sqlite`.
+
+A row travels as a list of cells. A cell has one field for each of SQLite's storage classes, of which at most one is
+set, so every value keeps its type whatever its column declares.
+"""
 
-import hashlib
 import os
 import re
 import sqlite3
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import closing
-from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, LocalFileSystem
 
-SUFFIX = ".db"
+# A file whose name had to be cut records its store in this table.
+STORE_TABLE = "pagesheaf_store"
 
-DESCRIPTION_SCHEMA = pa.schema(
+_CELL = pa.struct({"integer": pa.int64(), "real": pa.float64(), "text": pa.string(), "blob": pa.binary()})
+_NAMES = pa.list_(pa.string())
+CHUNK_SCHEMA = pa.schema(
     {
-        "file": pa.string(),
-        "table": pa.string(),
-        "definition": pa.string(),
-        "columns": pa.list_(pa.struct({"name": pa.string(), "declared": pa.string()})),
-        "unique_keys": pa.list_(pa.list_(pa.string())),
-        "ranges": pa.list_(pa.string()),
+        **dict.fromkeys(("file", "error", "store", "table", "definition"), pa.string()),
+        **dict.fromkeys(("columns", "declared", "primary_key"), _NAMES),
+        "unique_keys": pa.list_(_NAMES),
+        "rows": pa.list_(pa.list_(_CELL)),
     }
 )
-VALUE_KINDS_SCHEMA = pa.schema({"column": pa.string(), "kind": pa.string()})
-
-_MAX_STEM_BYTES = 230
-_UNFIT_BYTE = re.compile(rb"[/\0]")
-_STORE_TABLE = "pagesheaf_store"
-_ROWS_PER_BATCH = 2000
-_CASTS = {pa.int64(): "INTEGER", pa.float64(): "REAL", pa.binary(): "BLOB", pa.string(): "TEXT"}
-_USER_TABLES = f"""
+
+_ROWS_PER_CHUNK = 500
+_USER_TABLES = """
     SELECT name, sql, wr FROM pragma_table_list JOIN sqlite_schema USING (name, type)
-    WHERE type = 'table' AND name NOT GLOB 'sqlite_*' AND name != '{_STORE_TABLE}'
+    WHERE type = 'table' AND name NOT GLOB 'sqlite_*'
 """
 
 
-class Piece(NamedTuple):
-    """The rows of one table in one file that satisfy ``condition``, a range of row ids."""
-
-    folder: str
-    file: str
-    table: str
-    columns: Sequence[str]
-    condition: str
-
-    def select(self, expressions: Iterable[str]) -> str:
-        return f"SELECT {', '.join(expressions)} FROM {quoted(self.table)} WHERE {self.condition}"
-
-
-class Layout(NamedTuple):
-    """A table to be written: the statement that creates it and the columns that are filled."""
-
-    table: str
-    definition: str
-    columns: Sequence[str]
-
-
-def quoted(name: str) -> str:
-    """A table or column name as SQLite reads it, whatever characters it holds."""
-    return "`{}`".format(name.replace("`", "``"))
-
-
-def file_name(store: str, volume: int = 1) -> str:
-    """``<store>.db``, or ``<store> (volume 2).db`` and so on. A name unfit for a file is cut and ends in a digest."""
-    encoded = store.encode()
-    if len(encoded) > _MAX_STEM_BYTES or _UNFIT_BYTE.search(encoded):
-        start = _UNFIT_BYTE.sub(b"_", encoded)[: _MAX_STEM_BYTES // 2].decode(errors="ignore")
-        store = f"{start}~{hashlib.md5(encoded).hexdigest()}"
-    return f"{store}{SUFFIX}" if volume == 1 else f"{store} (volume {volume}){SUFFIX}"
+def locate(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 
 
-def list_files(folder: str) -> list[str]:
-    """The names of the database files in a folder, as tasks will see them."""
-    file_system, path = _locate(folder)
-    entries = file_system.get_file_info(FileSelector(path))
-    return sorted(entry.base_name for entry in entries if entry.is_file and entry.base_name.endswith(SUFFIX))
+def unload(folder: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of rows for ``(file, body)`` rows or, with a ``folder``, for ``(file, piece, n_pieces)`` rows.
+
+    Every table gives at least one chunk. A file that is no database gives one row with the ``error``.
+    """
+    for item in (item for batch in batches for item in batch.to_pylist()):
+        try:
+            db = open_image(item["body"]) if folder is None else open_file(folder, item["file"])
+            tables = db.execute(_USER_TABLES).fetchall()
+        except sqlite3.DatabaseError as error:
+            yield pa.RecordBatch.from_pylist([{"file": item["file"], "error": str(error)}], CHUNK_SCHEMA)
+            continue
+        with closing(db):
+            db.text_factory = lambda data: data.decode(errors="ignore")
+            recorded = any(table == STORE_TABLE for table, _, _ in tables)
+            store = _values(db, f"SELECT name FROM {STORE_TABLE}")[0] if recorded else None
+            for table, definition, without_row_ids in (entry for entry in tables if entry[0] != STORE_TABLE):
+                about = {"file": item["file"], "store": store, "table": table, "definition": definition}
+                share = _share(db, table, without_row_ids, item.get("piece", 0), item.get("n_pieces", 1))
+                yield from _chunks(db, about | _columns_and_keys(db, table), share)
 
 
 def open_file(folder: str, file: str) -> sqlite3.Connection:
     """Open a file without changing it: in place if it is on a mounted file system, else from memory."""
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     path = f"{path}/{file}"
     if isinstance(file_system, LocalFileSystem):
         access = "mode=ro" if os.path.exists(f"{path}-wal") else "immutable=1"
-        db = sqlite3.connect(f"file:{quote(path)}?{access}", uri=True)
-    else:
-        with file_system.open_input_stream(path) as stream:
-            image = bytearray(stream.readall())
-        # A database in memory cannot have a write-ahead log; these two header bytes say that it has none.
-        image[18:20] = b"\x01\x01"
-        db = sqlite3.connect(":memory:")
-        db.deserialize(image)
-    db.text_factory = lambda data: data.decode(errors="ignore")
+        return sqlite3.connect(f"file:{quote(path)}?{access}", uri=True)
+    with file_system.open_input_stream(path) as stream:
+        return open_image(stream.readall())
+
+
+def open_image(body: bytes) -> sqlite3.Connection:
+    """Open the bytes of a file, and make sure that they are whole."""
+    db = sqlite3.connect(":memory:")
+    # A database in memory cannot have a write-ahead log; these two header bytes say that it has none.
+    db.deserialize(b"".join((body[:18], b"\x01\x01", memoryview(body)[20:])))
+    if (problems := _values(db, "PRAGMA quick_check(1)")) != ["ok"]:
+        raise sqlite3.DatabaseError(problems[0])
     return db
 
 
-def describe(folder: str, bytes_per_task: int, file: str) -> Iterator[pa.RecordBatch]:
-    """A row of ``DESCRIPTION_SCHEMA`` for each table of a file. No table is scanned."""
-    with closing(open_file(folder, file)) as db:
-        (size,) = _values(db, "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
-        tables = [
-            {
-                "file": file,
-                "table": table,
-                "definition": definition,
-                "columns": db.execute("SELECT name, type FROM pragma_table_info(?)", (table,)).fetchall(),
-                "unique_keys": _keys(db, table),
-                "ranges": ["true"] if without_row_ids else _row_id_ranges(db, table, size // bytes_per_task + 1),
-            }
-            for table, definition, without_row_ids in db.execute(_USER_TABLES).fetchall()
-        ]
-    yield pa.RecordBatch.from_pylist(tables, DESCRIPTION_SCHEMA)
-
-
-def value_kinds(piece: Piece) -> Iterator[pa.RecordBatch]:
-    """The kinds of value that each column holds: SQLite's storage classes, and ``timestamp`` for text that is one."""
-
-    def kinds(column: str) -> str:
-        is_timestamp = f"datetime({column}) = substr({column}, 1, 19) AND substr({column}, 20) NOT GLOB '*[^.0-9]*'"
-        kind = f"iif(typeof({column}) = 'text' AND {is_timestamp}, 'timestamp', nullif(typeof({column}), 'null'))"
-        return f"group_concat(DISTINCT {kind})"
-
-    with closing(open_file(piece.folder, piece.file)) as db:
-        found = zip(piece.columns, db.execute(piece.select(kinds(quoted(name)) for name in piece.columns)).fetchone())
-    rows = [{"column": column, "kind": kind} for column, listed in found if listed for kind in listed.split(",")]
-    yield pa.RecordBatch.from_pylist(rows, VALUE_KINDS_SCHEMA)
-
-
-def read(schema: pa.Schema, piece: Piece) -> Iterator[pa.RecordBatch]:
-    """The rows of a piece. The first column of ``schema`` gets the store; columns that the piece lacks are null."""
-    values = [
-        f"CAST({quoted(field.name)} AS {_CASTS[field.type]})" if field.name in piece.columns else "NULL"
-        for field in schema.remove(0)
-    ]
-    with closing(open_file(piece.folder, piece.file)) as db:
-        cursor = db.execute(piece.select(["?", *values]), (_store_of(piece.file, db),))
-        while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-
-def write_volume(folder: str, store: str, volume: int, rows: Iterable[tuple[Layout, pa.StructArray]]) -> str:
-    """Write one file and return its name. It appears whole or not at all, so a failed attempt can be repeated."""
-    file, created = file_name(store, volume), set()
-    with closing(sqlite3.connect(":memory:")) as db:
-        if _store_of(file, db) != store:
-            db.execute(f"CREATE TABLE {_STORE_TABLE} AS SELECT ? AS name", (store,))
-        for layout, values in rows:
-            if layout.table not in created:
-                db.execute(layout.definition)
-                created.add(layout.table)
-            target = f"{quoted(layout.table)} ({', '.join(map(quoted, layout.columns))})"
-            tuples = zip(*(column.to_pylist() for column in values.flatten()))
-            db.executemany(f"REPLACE INTO {target} VALUES ({', '.join('?' * len(layout.columns))})", tuples)
+def load(folder: str, file: str, store: str | None, batches: Iterable[pa.RecordBatch]) -> int:
+    """Write ``(table, definition, columns, cells)`` rows as one file, which records ``store`` if given.
+
+    The file appears whole or not at all, so a failed attempt can be repeated. On a mounted file system it is
+    written in place as a draft; elsewhere it has to be built in memory. Returns its size.
+    """
+    file_system, root = locate(folder)
+    parent, mounted = os.path.dirname(f"{root}/{file}"), isinstance(file_system, LocalFileSystem)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(parent)
+    with closing(sqlite3.connect(draft if mounted else ":memory:")) as db:
+        db.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF")
+        if store is not None:
+            db.execute(f"CREATE TABLE {STORE_TABLE} AS SELECT ? AS name", (store,))
+        for batch in batches:
+            for table in batch["table"].unique():
+                _insert(db, batch.filter(pc.equal(batch["table"], table)))
         db.commit()
-        file_system, path = _locate(folder)
-        draft = f"{path}/.{uuid.uuid4().hex}.draft"
-        with file_system.open_output_stream(draft) as stream:
-            stream.write(db.serialize())
-    file_system.move(draft, f"{path}/{file}")
-    return file
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
-
-
-def _values(db: sqlite3.Connection, query: str, *parameters: str) -> list:
-    return [value for (value,) in db.execute(query, parameters)]
+        if not mounted:
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(db.serialize())
+    file_system.move(draft, f"{root}/{file}")
+    return file_system.get_file_info(f"{root}/{file}").size
 
 
-def _store_of(file: str, db: sqlite3.Connection) -> str:
-    """The store that a file belongs to: the one it is named after, unless it records another."""
-    if _values(db, "SELECT name FROM pragma_table_list(?)", _STORE_TABLE):
-        return _values(db, f"SELECT name FROM {_STORE_TABLE}")[0]
-    return re.sub(r" \(volume [0-9]+\)$", "", file.removesuffix(SUFFIX))
+def quoted(name: str) -> str:
+    """A table or column name as SQLite reads it, whatever characters it holds."""
+    return "`{}`".format(name.replace("`", "``"))
 
 
-def _keys(db: sqlite3.Connection, table: str) -> list[list[str]]:
-    primary = _values(db, "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", table)
+def _insert(db: sqlite3.Connection, rows: pa.RecordBatch) -> None:
+    table, definition, columns = (rows[name][0].as_py() for name in ("table", "definition", "columns"))
+    if not _values(db, "SELECT name FROM pragma_table_list(?)", table):
+        db.execute(definition)
+    cells = rows["cells"].flatten()
+    values = np.full(len(cells), None, object)
+    for kind in cells.flatten():
+        values[np.flatnonzero(kind.is_valid())] = np.array(kind.drop_null().to_pylist(), object)
+    target, marks = f"{quoted(table)} ({', '.join(map(quoted, columns))})", ", ".join("?" * len(columns))
+    db.executemany(f"REPLACE INTO {target} VALUES ({marks})", values.reshape(-1, len(columns)).tolist())
+
+
+def _chunks(db: sqlite3.Connection, about: dict, share: str) -> Iterator[pa.RecordBatch]:
+    cursor = db.execute(f"SELECT {', '.join(map(quoted, about['columns']))} FROM {quoted(about['table'])} {share}")
+    described = pa.RecordBatch.from_pylist([about], CHUNK_SCHEMA).columns[:-1]
+    while True:
+        rows = cursor.fetchmany(_ROWS_PER_CHUNK)
+        values = [value for row in rows for value in row]
+        by_kind = ([value if type(value) is kind else None for value in values] for kind in (int, float, str, bytes))
+        cells = pa.StructArray.from_arrays([pa.array(v, field.type) for v, field in zip(by_kind, _CELL)], type=_CELL)
+        chunk = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(about["columns"]), cells)
+        yield pa.record_batch([*described, pa.ListArray.from_arrays([0, len(rows)], chunk)], schema=CHUNK_SCHEMA)
+        if len(rows) < _ROWS_PER_CHUNK:
+            return
+
+
+def _share(db: sqlite3.Connection, table: str, without_row_ids: bool, piece: int, n_pieces: int) -> str:
+    """The clause that selects one of ``n_pieces`` ranges of a table's rows."""
+    if n_pieces == 1:
+        return ""
+    if without_row_ids:
+        step = _values(db, f"SELECT count(*) FROM {quoted(table)}")[0] // n_pieces + 1
+        return f"LIMIT {step} OFFSET {step * piece}"
+    low, high = (_values(db, f"SELECT {end}(_rowid_) FROM {quoted(table)}")[0] or 0 for end in ("min", "max"))
+    first, after = (low + (high - low + 1) * cut // n_pieces for cut in (piece, piece + 1))
+    return f"WHERE _rowid_ BETWEEN {first} AND {after - 1}" if first < after else "LIMIT 0"
+
+
+def _columns_and_keys(db: sqlite3.Connection, table: str) -> dict:
     indexes = "SELECT name FROM pragma_index_list(?) WHERE [unique] AND NOT partial AND origin != 'pk' ORDER BY name"
     indexed = "SELECT name FROM pragma_index_info(?) ORDER BY seqno"
     unique = [_values(db, indexed, index) for index in _values(db, indexes, table)]
-    return [key for key in (primary, *unique) if key and None not in key]
+    return {
+        "columns": _values(db, "SELECT name FROM pragma_table_info(?)", table),
+        "declared": _values(db, "SELECT type FROM pragma_table_info(?)", table),
+        "primary_key": _values(db, "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", table),
+        "unique_keys": [key for key in unique if None not in key],
+    }
 
 
-def _row_id_ranges(db: sqlite3.Connection, table: str, count: int) -> list[str]:
-    (low,), (high,) = (_values(db, f"SELECT {end}(_rowid_) FROM {quoted(table)}") for end in ("min", "max"))
-    if low is None:
-        return []
-    step = (high - low) // count + 1
-    return [f"_rowid_ BETWEEN {start} AND {min(start + step - 1, high)}" for start in range(low, high + 1, step)]
+def _values(db: sqlite3.Connection, query: str, *parameters: str) -> list:
+    return [value for (value,) in db.execute(query, parameters)]

@@ -11,6 +11,7 @@ from pagesheaf.operators.skew import spread
 from pagesheaf.schemas import FETCHES, SCHEMAS, STORE_COLUMNS
 from pagesheaf.scratch import new_folder
 from pagesheaf.sources.database import COMMITS_FOLDER, Database, Replace
+from pagesheaf.sources.upserts import current
 
 _SUFFIX = ".parquet"
 
@@ -38,7 +39,7 @@ class InputTables:
         """One of the known tables, with its declared schema."""
         schema = StructType.fromDDL(SCHEMAS[name])
         if self._in_database(name):
-            return self._database.read(name).to(schema)
+            return current(self._database, name).to(schema)
         return self.spark.read.schema(schema).parquet(self._location(name)).select(schema.names)
 
     def read_spread(self, name: str) -> DataFrame:
@@ -52,31 +53,22 @@ class InputTables:
     def discover(self, name: str) -> DataFrame:
         """Any table, with the columns that its files have."""
         if self._in_database(name):
-            return self._database.read(name)
+            return current(self._database, name)
         return self.spark.read.parquet(self._location(name))
 
     def start_database(self, root: str | None, *names: str) -> Database:
-        """Open the database in ``root``, or in a new scratch folder, and hand the named tables over to it."""
+        """Open the database in ``root``, or in a new scratch folder, and copy the named tables into it.
+
+        A table that it has already stays as it is, so that a stopped job can be started again.
+        """
         database = Database(self.spark, root or new_folder(self.spark, "database"))
-        if set(names) - set(database.names()):
-            with database.transaction():
-                for name in names:
-                    self.hand_over(name, database)
+        if missing := [name for name in names if name not in database.names()]:
+            database.write({name: Replace(self.read(name), STORE_COLUMNS.get(name)) for name in missing})
         return database
 
-    def hand_over(self, name: str, database: Database, as_name: str | None = None) -> None:
-        """Let ``database`` begin with one of these tables. Unpartitioned Parquet is used in place, not copied.
-
-        If the database has the table already it stays as it is, so that a stopped job can be started again.
-        """
-        target, store_column = as_name or name, STORE_COLUMNS.get(name)
-        if target in database.names():
-            return
-        partitioned = any("=" in entry for entry in SharedPath(self.spark, self._location(name)).names())
-        if self._in_database(name) or partitioned:
-            database.write({target: Replace(self.read(name), store_column)})
-        else:
-            database.adopt(target, self._location(name), SCHEMAS[name], store_column)
+    def state(self, database: Database, name: str) -> DataFrame:
+        """The table in ``database`` if it is there, else this one. A job that rewrites it need not copy it first."""
+        return current(database, name) if name in database.names() else self.read(name)
 
     def _in_database(self, name: str) -> bool:
         return self._database is not None and name in self._database.names()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesheaf.schemas import SCHEMAS
 from pagesheaf.sources.database import Database
+from pagesheaf.sources.upserts import MAX_FOLDERS, settle
 
 _STREAMS_FOLDER = "_streams"
 
@@ -52,10 +53,19 @@ class Landing:
         )
 
 
+def finish(database: Database, query: StreamingQuery) -> None:
+    """Wait for a stream to end, then rewrite once the tables in which it replaced rows."""
+    query.awaitTermination()
+    settle(database)
+
+
 def exactly_once(
     database: Database, name: str, apply: Callable[[DataFrame], object]
 ) -> Callable[[DataFrame, int], None]:
-    """Wrap ``apply`` so that a batch's number is committed with its writes, and a replayed batch is skipped."""
+    """Wrap ``apply`` so that a batch's number is committed with its writes, and a replayed batch is skipped.
+
+    A stream may never end, so the database is also settled every few hundred batches.
+    """
     note = f"{name}.last_batch"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -66,5 +76,7 @@ def exactly_once(
         with database.transaction():
             apply(batch)
             database.notes[note] = batch_id
+        if (batch_id + 1) % MAX_FOLDERS == 0:
+            settle(database)
 
     return apply_once

@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesheaf.functions import responses, urls
-from pagesheaf.functions.timestamps import epoch_micros, hour_start
+from pagesheaf.functions.timestamps import hour_start
 from pagesheaf.jobs.curate import Curation, discover_links
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators.pages import likely_first_fetches
 from pagesheaf.operators.quality import QualityGate
-from pagesheaf.schemas import ARTICLES, ARTICLES_BEFORE_STREAM, FETCH_HEALTH, FETCHES, FIRST_SEEN, VISITED
+from pagesheaf.schemas import (
+    ARTICLES,
+    COUNTED_FETCHES,
+    FETCH_HEALTH,
+    FETCHES,
+    FIRST_SEEN,
+    HASHES_BEFORE_STREAM,
+    VISITED,
+)
 from pagesheaf.scratch import checkpoint
-from pagesheaf.sources.database import Append, Database, Merge
+from pagesheaf.sources.database import Append, Database, Replace
+from pagesheaf.sources.upserts import current, upsert
 from pagesheaf.streaming.landing import Landing
 
 
@@ -23,17 +32,22 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
     The stream's memory is the visited and articles tables themselves, so no row is ever too late.
     The hashes that it began with keep counting even when their articles are replaced.
     """
-    if ARTICLES_BEFORE_STREAM not in database.names():
-        database.freeze(ARTICLES, ARTICLES_BEFORE_STREAM)
+    if HASHES_BEFORE_STREAM not in database.names():
+        database.write({HASHES_BEFORE_STREAM: Replace(current(database, ARTICLES).select("hash"))})
     if curation.mirror:
         mirror_new_articles(database)
 
     def curate(batch: DataFrame) -> None:
-        curation.run(database, likely_first_fetches(batch), ARTICLES_BEFORE_STREAM)
+        curation.run_batch(database, likely_first_fetches(batch), HASHES_BEFORE_STREAM)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "curation", curate)
 
 
+def streamed_articles(database: Database) -> DataFrame:
+    """The articles that :func:`start_curation` has stored, which it does only for hashes that it did not begin with."""
+    return current(database, ARTICLES).join(database.read(HASHES_BEFORE_STREAM), "hash", "left_anti")
+
+
 def start_link_discovery(database: Database, landing: Landing, gate: QualityGate) -> StreamingQuery:
     """Append each new link of an accepted page to the discovered URLs, as pages arrive in ``fetch_id`` order."""
 
@@ -53,33 +67,31 @@ def start_first_sightings(database: Database, landing: Landing) -> StreamingQuer
     return landing.start(landing.read(database.spark, FETCHES).select("url"), database, "first_sightings", pass_on)
 
 
-def start_fetch_health(database: Database, landing: Landing, max_delay: str | None = None) -> StreamingQuery:
+def start_fetch_health(database: Database, landing: Landing) -> StreamingQuery:
     """Keep counts of fetches, timeouts, errors and refusals per host and hour. Rows may come in any order.
 
-    The ids seen and the running counts are kept in Spark's state store; each batch merges only the hours that
-    it changed. By default a row counts however late it is, so the state grows with the log. A ``max_delay``
-    such as ``"3 days"`` bounds the state, at the price of ignoring rows that come later than that.
+    The ids counted so far are a table, so a row counts once however late it is, and the stream holds no state.
+    Each batch replaces only the hours that it changes.
     """
-    status, fetched_at = F.col("http_status"), F.col("fetched_at")
+    status, keys = F.col("http_status"), ["host", "hour_start"]
     fetches = landing.read(database.spark, FETCHES).select(
-        "fetch_id",
-        status,
-        urls.host(F.col("url")).alias("host"),
-        hour_start(fetched_at).alias("hour_start"),
-        F.timestamp_micros(epoch_micros(fetched_at)).alias("event_time"),
-    )
-    if max_delay is not None:
-        fetches = fetches.withWatermark("event_time", max_delay)
-    distinct = fetches.dropDuplicates(["fetch_id", "event_time"])
-    counts = distinct.groupBy("host", "hour_start", F.window("event_time", "1 hour")).agg(
-        F.count("*").alias("n_fetches"),
-        F.count_if(status.isNull()).alias("n_no_answer"),
-        F.count_if(responses.is_error(status)).alias("n_errors"),
-        F.count_if(responses.is_refusal(status)).alias("n_refused"),
+        "fetch_id", status, urls.host(F.col("url")).alias("host"), hour_start(F.col("fetched_at")).alias("hour_start")
     )
-
-    def merge(batch: DataFrame) -> None:
-        changed = checkpoint(batch.drop("window"))
-        database.write({FETCH_HEALTH: Merge(changed, changed.select("host", "hour_start"))})
-
-    return landing.start(counts, database, "fetch_health", merge, output_mode="update")
+    measures = {
+        "n_fetches": F.count("*"),
+        "n_no_answer": F.count_if(status.isNull()),
+        "n_errors": F.count_if(responses.is_error(status)),
+        "n_refused": F.count_if(responses.is_refusal(status)),
+    }
+
+    def add(batch: DataFrame) -> None:
+        distinct = checkpoint(batch.distinct())
+        counted = database.read_matching(COUNTED_FETCHES, distinct.select("fetch_id"))
+        new = checkpoint(distinct.join(counted, "fetch_id", "left_anti"))
+        added = checkpoint(new.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items())))
+        earlier = current(database, FETCH_HEALTH, added.select(*keys)).join(added, keys, "left_semi")
+        sums = added.unionByName(earlier).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        changes = upsert(database, FETCH_HEALTH, sums, added.select(*keys))
+        database.write({**changes, COUNTED_FETCHES: Append(new.select("fetch_id"))})
+
+    return landing.start(fetches, database, "fetch_health", add)

@@ -59,8 +59,8 @@ def grouped(items, key):
 
 
 class Model:
-    def __init__(self, folder):
-        self.folder = folder
+    def __init__(self, folder, languages=("en",), min_length=100):
+        self.folder, self.languages, self.min_length = folder, languages, min_length
 
     @cache
     def table(self, name):
@@ -122,8 +122,8 @@ class Model:
         return max(scores, key=lambda name: (scores[name], name), default="Uncategorized")
 
     def failed_checks(self, page, hashes):
-        foreign = self.language(page.content)[0] not in ("en", None)
-        return foreign, page.hash in hashes, host(page.url) not in self.trusted, len(page.content) < 100
+        foreign = self.language(page.content)[0] not in (*self.languages, None)
+        return foreign, page.hash in hashes, host(page.url) not in self.trusted, len(page.content) < self.min_length
 
     def verdict(self, url, hashes):
         """The reason for one URL. An accepted page adds its hash to ``hashes``."""
@@ -146,8 +146,8 @@ class Model:
     def accepted(self, saved=False):
         return [url for url, reason in self.gate(saved).items() if reason == "Accepted"]
 
-    def crawl(self, saved=False, starts=True, cap=None, max_taken=None, max_depth=3):
-        visited = set(self.visited) if saved else set()
+    def crawl(self, saved=False, starts=True, cap=None, max_taken=None, max_depth=3, reopened=()):
+        visited = self.visited - set(reopened) if saved else set()
         hashes = {article.hash for article in self.articles} if saved else set()
         queue = deque(Entry(row.url, row.depth, None, None) for row in sorted(self.table("pending_urls")) if saved)
         known = visited | {entry.url for entry in queue}
@@ -157,6 +157,8 @@ class Model:
                 known.add(entry.url)
                 queue.append(entry)
 
+        for url in sorted(reopened):
+            offer(Entry(url, 0, None, url))
         for row in sorted(self.table("start_urls")) if starts else []:
             offer(Entry(row.url, 0, None, row.url))
         visits, stored, taken = [], [], 0
@@ -195,6 +197,15 @@ class Model:
     def crawl_with_mirror(self):
         return self.mirrored(self.crawl(saved=True, starts=False).stored)
 
+    def crawl_backfill(self):
+        loose, reopened = Model(self.folder, ("en", "de"), 50), self.visited - {row.url for row in self.articles}
+        result = loose.crawl(saved=True, starts=False, max_depth=4, reopened=reopened)
+        categories = {article.url: article.category for article in result.stored}
+        return [
+            (entry.url, number, entry.depth, entry.url in reopened, reason, categories.get(entry.url))
+            for number, (entry, reason) in enumerate(result.visits, start=1)
+        ]
+
     def crawl_stop_at_cap(self):
         return self.crawl(cap=len(self.table("start_urls"))).queue
 

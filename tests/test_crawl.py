@@ -9,8 +9,8 @@ from pagesheaf.jobs.articles import reclassify
 from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.page_sources import Archive
-from pagesheaf.operators import skew
-from pagesheaf.plans import settings, store
+from pagesheaf.operators import pages
+from pagesheaf.plans import crawling, settings, store
 from pagesheaf.schemas import ARTICLES, FETCHES, MIRROR, MIRROR_BACKLOG, QUEUE, START_URLS, VISIT_LOG, VISITED
 from pagesheaf.sources.database import Database
 from pagesheaf.sources.tables import InputTables
@@ -34,8 +34,8 @@ def test_a_crawl_stopped_again_and_again_ends_like_an_undisturbed_one(spark, cra
     for commit in (1, 2, 3, 3):
         with stop_at_commit(commit), pytest.raises(Stopped):
             run(crawl, tables, Database(spark, root))
-    # No part counts as small, so this also takes the paths that large tables take.
-    database = Database(spark, root, small_part_bytes=0)
+    # No table counts as small, so this also takes the paths that large tables take.
+    database = Database(spark, root, small_table_bytes=0)
     expected = model.crawl(saved=True)
     assert run(crawl, tables, database) == len(expected.stored)
 
@@ -59,14 +59,42 @@ def test_a_capped_crawl_continues_to_the_same_articles(crawl, tables, model, cap
     assert_same_rows(database.read(ARTICLES), model.crawl_articles())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 2400], ids=["every wave", "the first wave"])
-def test_parsing_only_the_pages_of_a_wave_gives_the_same_articles(crawl, tables, model, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.fixture
+def large_waves(monkeypatch):
+    """Make even a few URLs too many for a broadcast, for one Bloom filter and for one range of ids."""
+    monkeypatch.setattr(pages, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(pages, "IDS_PER_BLOOM_FILTER", 20)
+    monkeypatch.setattr("pagesheaf.operators.ordering.SINGLE_RANGE_ROWS", 0)
+
+
+def test_a_large_wave_parses_only_the_first_fetches_of_its_urls(tables, model, large_waves):
+    queued = {row.url for row in model.table(QUEUE)}
+    parsed = Archive(tables.read(FETCHES)).fetches_of(tables.read(QUEUE), len(queued))
+    expected = [(fetch.fetch_id,) for url, fetch in model.first_fetches.items() if url in queued]
+    assert len(expected) > 20
+    assert_same_rows(parsed.select("fetch_id").distinct(), expected)
+
+
+def test_large_waves_give_the_same_articles(crawl, tables, model, large_waves):
     database = tables.start_database(None)
-    crawl.run(database, Archive(tables.read(FETCHES), small_log_rows=0), tables.read(START_URLS))
+    run(crawl, tables, database)
     assert_same_rows(database.read(ARTICLES), model.crawl_articles())
 
 
+def test_a_resumed_crawl_takes_its_own_languages_length_and_depth(spark, odd_dir, model):
+    rules = {"languages": ("en", "de"), "min_length": 20}
+    new = crawling.crawl_resume(spark, odd_dir, max_depth=1, **rules).where("is_new").drop("is_new")
+    expected = Model(odd_dir, **rules).crawl(saved=True, max_depth=1).stored
+    assert len(expected) > len(model.crawl(saved=True, max_depth=1).stored)
+    assert_same_rows(new, expected)
+
+
+def test_a_stopped_backfill_does_not_reopen_what_it_has_judged_again(spark, odd_dir, model, tmp_path):
+    with stop_at_commit(4), pytest.raises(Stopped):
+        crawling.crawl_backfill(spark, odd_dir, str(tmp_path))
+    assert_same_rows(crawling.crawl_backfill(spark, odd_dir, str(tmp_path)), model.crawl_backfill())
+
+
 @pytest.mark.parametrize("max_depth", [0, 1])
 def test_pages_at_the_depth_limit_are_stored_but_not_followed(crawl, tables, model, max_depth):
     database = tables.start_database(None)
@@ -109,10 +137,10 @@ def test_a_url_that_is_queued_twice_is_visited_once(spark, crawl, tmp_path):
 
 def test_the_hash_of_a_replaced_article_counts_until_the_run_ends(spark, crawl, tmp_path):
     old, new = "the old " * 20 + "end", "the new " * 20
-    pages = {"https://ok.test/a": f"{new}<a href=b></a>", "https://ok.test/b": old}
+    html_of = {"https://ok.test/a": f"{new}<a href=b></a>", "https://ok.test/b": old}
     rows = {
         **settings_tables(),
-        "fetches": [(n, url, 1, RUN_TIME, 200, None, None, html) for n, (url, html) in enumerate(pages.items())],
+        "fetches": [(n, url, 1, RUN_TIME, 200, None, None, html) for n, (url, html) in enumerate(html_of.items())],
         "start_urls": [(1, "https://ok.test/a")],
     }
     old_hash = Model(write_tables(tmp_path / "draft", rows)).pages["https://ok.test/b"].hash
@@ -120,5 +148,5 @@ def test_the_hash_of_a_replaced_article_counts_until_the_run_ends(spark, crawl,
     tables = InputTables(spark, write_tables(tmp_path / "inputs", rows))
     database = tables.start_database(None, ARTICLES)
     run(crawl, tables, database)
-    assert_same_rows(database.read(VISIT_LOG).select("url", "reason"), zip(pages, ["Accepted", "Duplicate"]))
+    assert_same_rows(database.read(VISIT_LOG).select("url", "reason"), zip(html_of, ["Accepted", "Duplicate"]))
     assert_same_rows(database.read(ARTICLES).select("content"), [(new.strip(),)])

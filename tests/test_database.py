@@ -1,4 +1,4 @@
-"""Commits, merges and stores of the crawl database, and scratch storage."""
+"""Commits, upserts and stores of the crawl database, and scratch storage."""
 
 import shutil
 from pathlib import Path
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pagesheaf import scratch
 from pagesheaf.operators import skew
-from pagesheaf.sources.database import Append, Database, Merge, Replace
+from pagesheaf.sources import upserts
+from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.tables import InputTables
 from tests.support.compare import assert_same_rows
 
@@ -52,48 +53,65 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, root):
     assert ids(Database(spark, root).read("a")) == [0]
 
 
-def test_folders_are_listed_as_unused_only_when_no_frozen_table_needs_them(spark, root):
+def test_a_replaced_table_is_one_folder_and_the_others_are_listed_as_unused(spark, root):
     database = Database(spark, root)
     database.write({"a": Replace(spark.range(1))})
-    database.freeze("a", "_before")
+    assert database.unused_folders() == []
     database.write({"a": Replace(spark.range(2))})
-    assert (ids(database.read("_before")), database.unused_folders()) == ([0], [])
-    database.clear("_before")
+    assert [ids(spark.read.parquet(folder)) for folder in database.folders("a")] == [[0, 1]]
     assert [ids(spark.read.parquet(folder)) for folder in database.unused_folders()] == [[0]]
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_it_touches(spark, root, tmp_path):
-    database = Database(spark, root, small_part_bytes=0)
-    database.write({"a": Replace(spark.range(0, 40, numPartitions=4))})
+@pytest.mark.parametrize("small_table_bytes", [0, 2**20])
+def test_scattered_upserts_rewrite_a_table_once_when_it_is_settled(spark, root, small_table_bytes):
+    database = Database(spark, root, small_table_bytes)
+    database.write({"a": Replace(spark.range(0, 40, numPartitions=4).withColumn("batch", F.lit(0)))})
     before = set(database.read("a").inputFiles())
-    database.write({"a": Merge(spark.range(100, 101), spark.range(3, 5))})
-    database.write({"a": Merge(spark.range(0), spark.range(15, 16))})
-    assert len(before & set(database.read("a").inputFiles())) == 2
-
-    moved = Database(spark, str(shutil.copytree(root, tmp_path / "copy"))).read("a")
-    assert ids(moved) == [number for number in [*range(40), 100] if number not in (3, 4, 15)]
-    assert all("/copy/" in file for file in moved.inputFiles())
-
-
-def test_adopted_data_is_used_in_place_and_never_changed(spark, root, tmp_path):
-    spark.range(0, 4, numPartitions=2).write.parquet(str(tmp_path / "given"))
-    database = Database(spark, root, small_part_bytes=0)
-    database.adopt("a", str(tmp_path / "given"), "id bigint")
-    database.write({"a": Merge(spark.range(9, 10).withColumn("note", F.lit("new")), spark.range(1))})
-    assert_same_rows(database.read("a"), [(1, None), (2, None), (3, None), (9, "new")])
-    assert ids(spark.read.parquet(str(tmp_path / "given"))) == [0, 1, 2, 3]
+    for batch in (2, 3, 5):
+        rows = spark.range(0, 45, batch).withColumn("batch", F.lit(batch))
+        database.write(upserts.upsert(database, "a", rows, rows.select("id")))
+    latest = {number: max(batch for batch in (0, 2, 3, 5) if not batch or number % batch == 0) for number in range(45)}
+    expected = [row for row in latest.items() if row[0] < 40 or row[1]]
+    assert before <= set(database.read("a").inputFiles())
+    assert_same_rows(InputTables(spark, root).discover("a"), expected)
+
+    upserts.settle(database)
+    (folder,) = database.folders("a")
+    assert_same_rows(spark.read.parquet(folder), expected)
+    database.write(upserts.upsert(database, "a", spark.range(50, 51), spark.range(50, 51)))
+    upserts.settle(database)
+    assert database.folders("a")[0] == folder
+
+
+def test_a_database_refers_to_nothing_outside_its_folder(spark, root, tables, tmp_path):
+    tables.start_database(root, "visited_urls", "mirror_articles")
+    moved = Database(spark, str(shutil.copytree(root, tmp_path / "copy")))
+    for name in moved.names():
+        assert_same_rows(moved.read(name), tables.read(name))
+        assert all("/copy/" in file for file in moved.read(name).inputFiles())
+
+
+def test_a_large_mirror_of_many_files_is_divided_into_stores(spark, root, tmp_path):
+    content = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512))) AS content"
+    rows = spark.range(0, 20_000, numPartitions=20).selectExpr("concat('s', id % 3) AS store_name", content)
+    rows.write.parquet(f"{tmp_path}/mirror_articles.parquet")
+    database = InputTables(spark, str(tmp_path)).start_database(root, "mirror_articles")
+    assert database.is_large("mirror_articles")
+    stores = [spark.read.parquet(*database.folders("mirror_articles", f"s{number}")) for number in range(3)]
+    assert [store.count() for store in stores] == [6667, 6667, 6666]
 
 
-def test_many_small_appends_are_folded_together(spark, root):
+def test_a_table_scattered_over_many_folders_is_gathered_when_it_is_settled(spark, root, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_FOLDERS", 3)
     database = Database(spark, root)
-    for number in range(35):
+    for number in range(4):
         database.write({"a": Append(spark.range(number, number + 1, numPartitions=1))})
-    assert ids(database.read("a")) == list(range(35))
-    assert len(database.read("a").inputFiles()) < 12
+    upserts.settle(database)
+    assert (ids(database.read("a")), len(database.folders("a"))) == ([0, 1, 2, 3], 1)
 
 
 def test_a_long_history_is_filtered_only_by_keys_that_fit_a_broadcast(spark, root, monkeypatch):
-    database = Database(spark, root, small_part_bytes=0)
+    database = Database(spark, root, small_table_bytes=0)
     database.write({"a": Replace(spark.range(10))})
     assert ids(database.read_matching("a", spark.range(8, 20))) == [8, 9]
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
@@ -101,15 +119,16 @@ def test_a_long_history_is_filtered_only_by_keys_that_fit_a_broadcast(spark, roo
 
 
 def test_each_store_is_readable_on_its_own_whatever_its_name(spark, root):
-    names = ["Drying", "drying", "007", "7", "..", "_x", "a=b%20", "ぬ" * 200, "__HIVE_DEFAULT_PARTITION__"]
+    names = ["Drying", "drying", "007", "7", "..", "_x", "a=b%20", "a b+*~", "ぬ" * 200, "__HIVE_DEFAULT_PARTITION__"]
     database = Database(spark, root)
     database.write({"../odd table": Replace(spark.createDataFrame(enumerate(names), ["id", "store"]), "store")})
-    assert len(list(Path(root).glob("*/*/_store=*"))) == len(names)
+    assert len(list(Path(root).glob("*/_store=*"))) == len(names)
+    assert_same_rows(Database(spark, root).read("../odd table"), enumerate(names))
     for number, name in enumerate(names):
         assert_same_rows(database.read_store("../odd table", name), [(number,)])
 
     # Made-up damage to all other stores shows that their files are not opened.
-    for file in Path(root).glob("*/*/_store=[!D]*/*.parquet"):
+    for file in Path(root).glob("*/_store=[!D]*/*.parquet"):
         file.write_bytes(b"broken")
     assert_same_rows(Database(spark, root).read_store("../odd table", "Drying"), [(0,)])
 
@@ -136,7 +155,14 @@ def test_staged_tables_lie_in_the_configured_folder_and_are_removed_afterwards(s
     assert spark.catalog.listTables() == []
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR_SETTING):
-        scratch.shared_folder(cluster)
+def test_a_session_without_a_shared_folder_uses_its_warehouse():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"}, sparkContext=context)
+    assert [scratch.shared_folder(cluster)] == chosen == ["hdfs:/warehouse/_scratch"]
+
+
+def test_buckets_grow_in_number_with_the_data(spark):
+    rows = spark.range(20_000).withColumn("bulk", F.md5(F.col("id").cast("string")))
+    with scratch.bucketed(rows, "id", bucket_bytes=50_000) as table:
+        assert len(table.inputFiles()) > 10

@@ -7,10 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from pagesheaf.operators import skew
+from pagesheaf.operators import skew, terms
+from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.plans import classification, learning, links, pages, quality, splitting, store
-from pagesheaf.schemas import FETCHES
-from pagesheaf.scratch import bucketed
+from pagesheaf.schemas import ARTICLES, FETCHES, KEYWORDS
+from pagesheaf.scratch import bucketed, checkpoint
 from pagesheaf.sources.tables import InputTables
 from tests.support.compare import assert_same_rows
 
@@ -99,6 +100,18 @@ def test_the_mirror_audit_shuffles_no_content(spark, odd_dir, without_broadcasts
     assert shuffles and "content#" not in "".join(shuffles)
 
 
+def test_the_stale_check_shuffles_no_html(spark, odd_dir, without_broadcasts):
+    shuffles = shuffled_columns(pages.stale_article_check(spark, odd_dir))
+    assert shuffles and "html#" not in "".join(shuffles)
+
+
+def test_a_large_taxonomy_makes_rows_only_of_its_matches(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(terms, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
+    plans.append(plan(Taxonomy(tables.read(KEYWORDS), max_inline=0).classify(tables.read(ARTICLES))))
+    assert "".join(plans).count(KEYWORD_PASS) == 1 and "regexp_extract_all" not in "".join(plans)
+
+
 def test_a_bucketed_table_is_not_shuffled_for_a_join(spark, without_broadcasts):
     with bucketed(spark.range(100).withColumn("bulk", F.col("id") * 2).repartition("id"), "id") as table:
         (only_shuffle,) = shuffled_columns(table.join(spark.range(10), "id"))

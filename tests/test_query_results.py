@@ -43,6 +43,7 @@ MODELLED = [
     crawling.crawl_visit_log,
     crawling.crawl_resume,
     crawling.crawl_with_mirror,
+    crawling.crawl_backfill,
     crawling.crawl_stop_at_cap,
     crawling.crawl_depth_yield,
     crawling.frontier_advance,

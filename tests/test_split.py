@@ -60,7 +60,7 @@ def test_nothing_is_written_if_no_table_is_chosen(spark, odd_dir, tmp_path):
 def test_stores_keep_the_columns_types_and_values_of_their_source(spark, odd_dir, tables, tmp_path):
     split.split_source(spark, odd_dir, str(tmp_path), names=[ATTACHMENTS, MIRROR])
     stores, source = Database(spark, str(tmp_path)), tables.discover(ATTACHMENTS)
-    assert stores.read_store(ATTACHMENTS, "Mill").dtypes == source.dtypes
+    assert spark.read.parquet(*stores.folders(ATTACHMENTS, "Mill")).dtypes == source.dtypes
     assert_same_rows(stores.read_store(ATTACHMENTS, "Mill"), source.where(F.array_contains("topics", "Mill")))
     assert stores.read_store(MIRROR, "Mill").dtypes == tables.discover(MIRROR).dtypes
 
@@ -85,7 +85,7 @@ def test_a_sqlite_file_is_split_into_sqlite_files_with_its_keys(spark, sqlite_fi
     assert query(files / "Mill.db", 'SELECT * FROM "my ""list"".v2"') == [(1, 2.0, "Mill|Mill", b"\x00\xff")]
     assert query(files / "Mill.db", "SELECT code FROM optional_key ORDER BY code") == [(None,), (None,), ("x",)]
     assert query(files / "Uncategorized.db", "SELECT * FROM pending_urls") == [(5, "c", 1)]
-    assert SqliteFiles(spark, folder).keys(ARTICLES) == ARTICLE_KEYS
+    assert SqliteFiles.at(spark, folder).keys(ARTICLES) == ARTICLE_KEYS
 
 
 def test_stores_keep_the_definition_and_the_stray_values_of_a_sqlite_table(spark, tmp_path):
@@ -116,13 +116,17 @@ def test_a_sqlite_crawl_is_imported_ready_to_continue(spark, sqlite_file, tmp_pa
     assert [path.name for path in tmp_path.glob("*.db*")] == [sqlite_file.name]
 
 
-def test_a_large_store_goes_into_volumes_and_comes_back_whole_in_ranges(spark, tmp_path):
+def test_a_store_is_one_file_unless_volumes_are_asked_for_and_comes_back_whole_in_ranges(spark, tmp_path):
     store = F.when(F.col("id") % 10 > 0, "_big_100%").otherwise("007")
     rows = spark.range(3000).select(store.alias("store"), "id", F.repeat(F.lit("x"), 100).alias("text"))
+    written = write_store_files({"t": StoredTable(rows, "store")}, str(tmp_path / "whole"))
+    assert sorted(row["file"] for row in written.collect()) == ["007.db", "_big_100%.db"]
+    assert query(tmp_path / "whole" / "_big_100%.db", "SELECT count(*) FROM t") == [(2700,)]
+
     write_store_files({"t": StoredTable(rows, "store", (("id",),))}, str(tmp_path / "out"), bytes_per_volume=120_000)
     names = sorted(path.name for path in (tmp_path / "out").glob("*.db"))
     assert names == ["007.db", "_big_100% (volume 2).db", "_big_100% (volume 3).db", "_big_100%.db"]
-    assert_same_rows(SqliteFiles(spark, str(tmp_path / "out"), bytes_per_task=30_000).read("t", "store"), rows)
+    assert_same_rows(SqliteFiles.at(spark, str(tmp_path / "out"), bytes_per_task=30_000).read("t", "store"), rows)
     with pytest.raises(FileExistsError):
         write_store_files({"t": StoredTable(rows, "store")}, str(tmp_path / "out"))
 
@@ -130,17 +134,59 @@ def test_a_large_store_goes_into_volumes_and_comes_back_whole_in_ranges(spark, t
 def test_files_may_differ_in_their_columns(spark, tmp_path):
     query(tmp_path / "old.db", "CREATE TABLE t AS SELECT 'x' AS a")
     query(tmp_path / "new.db", "CREATE TABLE t AS SELECT 'z' AS b, 'y' AS a")
-    rows = SqliteFiles(spark, str(tmp_path)).read("t", "store")
+    rows = SqliteFiles.at(spark, str(tmp_path)).read("t", "store")
     assert_same_rows(rows.select("store", "a", "b"), [("old", "x", None), ("new", "y", "z")])
 
 
 def test_a_file_on_storage_that_is_not_mounted_is_read_from_memory(sqlite_file, monkeypatch):
     remote = SubTreeFileSystem(str(sqlite_file.parent.parent), LocalFileSystem())
-    monkeypatch.setattr(sqlite_tasks, "_locate", lambda folder: (remote, folder))
+    monkeypatch.setattr(sqlite_tasks, "locate", lambda folder: (remote, folder))
     with closing(sqlite_tasks.open_file(sqlite_file.parent.name, sqlite_file.name)) as connection:
         assert connection.execute("SELECT count(*) FROM articles").fetchone() == (2,)
 
 
-def test_names_too_long_for_a_file_stay_apart():
-    names = {sqlite_tasks.file_name("ぬ" * 199 + end, volume=12) for end in "ab"}
-    assert len(names) == 2 and all(len(name.encode()) <= 255 for name in names)
+def test_names_too_long_for_a_file_stay_apart_and_come_back(spark, tmp_path):
+    rows = spark.createDataFrame([("🌱" * 199 + end, end) for end in "ab"], "store string, value string")
+    write_store_files({"t": StoredTable(rows, "store")}, str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*.db"))) == 2
+    assert_same_rows(SqliteFiles.at(spark, str(tmp_path / "out")).read("t", "store"), rows)
+
+
+def test_a_table_without_row_ids_is_read_in_ranges_too(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "a.db")) as connection, connection:
+        connection.execute("CREATE TABLE t (name TEXT PRIMARY KEY) WITHOUT ROWID")
+        connection.executemany("INSERT INTO t VALUES (?)", names := [(f"name {number}",) for number in range(2001)])
+    assert_same_rows(SqliteFiles.at(spark, str(tmp_path / "a.db"), bytes_per_task=5000).read("t"), names)
+
+
+def test_values_of_a_mixed_column_keep_their_types(spark, tmp_path):
+    values = [9007199254740993, 0.5, 7, "7", "text", b"text\0", None]
+    with closing(sqlite3.connect(tmp_path / "source.db")) as connection, connection:
+        connection.execute("CREATE TABLE mixed (value, tag)")
+        connection.executemany("INSERT INTO mixed VALUES (?, ?)", zip(values, [7, "7", b"7", 7, "7", b"7", "[7]"]))
+    split.split_source(spark, str(tmp_path / "source.db"), str(tmp_path / "out"))
+    exchange.export_stores(spark, split.stored_tables(Database(spark, str(tmp_path / "out"))), str(tmp_path))
+    exchange.split_sqlite_file(spark, str(tmp_path / "source.db"), str(tmp_path / "direct"))
+    for folder in ("export-00001", "direct"):
+        stored = query(tmp_path / folder / "7.db", "SELECT value FROM mixed")
+        assert sorted(repr(value) for (value,) in stored) == sorted(map(repr, values))
+
+
+def test_a_file_that_is_no_database_is_a_clear_error(spark, tmp_path):
+    (tmp_path / "a.db").write_text("made-up damage " * 100)
+    with pytest.raises(ValueError, match="a.db is not a readable SQLite file"):
+        exchange.split_sqlite_file(spark, str(tmp_path / "a.db"), str(tmp_path / "out"))
+
+
+def test_a_second_source_replaces_by_the_given_keys_and_adds_keyless_rows(spark, tmp_path):
+    sources = {"first": [(1, "old", "a,a"), (2, "old", "b")], "second": [(1, "new", "a,c")]}
+    output, keys = str(tmp_path / "out"), {"keyed": [["id"]]}
+    for name, rows in sources.items():
+        for table in ("keyed", "keyless"):
+            spark.createDataFrame(rows, ["id", "age", "tags"]).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        split.split_source(spark, str(tmp_path / name), output, keys=keys, append=True)
+    stores, keyed = Database(spark, output), [("a", 1, "new"), ("b", 2, "old"), ("c", 1, "new")]
+    assert_same_rows(stores.read("keyed").drop("tags"), keyed)
+    assert_same_rows(stores.read("keyless").drop("tags"), [*keyed, ("a", 1, "old"), ("a", 1, "old")])
+    with pytest.raises(ValueError, match="key columns"):
+        split.split_source(spark, str(tmp_path / "first"), output, keys={"keyed": [["nothing"]]})

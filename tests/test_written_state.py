@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagesheaf.plans import crawling, frontier, pages, splitting, store
-from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLES, MIRROR, QUARANTINE, QUEUE, REJECTED, VISITED
+from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLES, MIRROR, QUARANTINE, QUEUE, REJECTED, VISIT_LOG, VISITED
 from pagesheaf.sources.database import Database
 from tests.support.compare import assert_same_rows
+from tests.support.faults import Stopped, stop_at_commit
 from tests.support.model import replaced, store_name
 
 
@@ -27,7 +28,6 @@ def urls(rows):
     "query",
     [
         crawling.curate_snapshot,
-        crawling.daily_update_and_split,
         store.article_upsert,
         store.mirror_upsert,
         store.mirror_rebuild,
@@ -43,6 +43,23 @@ def test_running_again_gives_the_same_result(spark, odd_dir, output, query):
     assert_same_rows(query(spark, odd_dir, output), first)
 
 
+def test_only_what_a_run_stored_itself_is_new_even_if_it_was_stopped(spark, odd_dir, model, output):
+    with stop_at_commit(4), pytest.raises(Stopped):
+        crawling.daily_update_and_split(spark, odd_dir, output)
+    expected = model.daily_update_and_split()
+    assert_same_rows(crawling.daily_update_and_split(spark, odd_dir, output), expected)
+    assert_same_rows(crawling.daily_update_and_split(spark, odd_dir, output), [(*r[:2], 0, *r[3:]) for r in expected])
+    assert_same_rows(crawling.crawl_resume(spark, odd_dir, output), [(*r[:-1], False) for r in model.crawl_resume()])
+    assert_same_rows(written(spark, output, VISIT_LOG).select("run").distinct(), [(1,)])
+
+
+@pytest.mark.parametrize("query", [store.revalidate_store, store.reclassify_store])
+def test_jobs_that_move_rows_do_not_guess_their_settings(spark, tables, output, query):
+    tables.start_database(output, ARTICLES)
+    with pytest.raises(FileNotFoundError, match="lack the settings"):
+        query(spark, output, output)
+
+
 def test_new_pages_are_merged_and_then_all_visited(spark, odd_dir, model, output):
     crawling.curate_new_pages(spark, odd_dir, output)
     again = crawling.curate_new_pages(spark, odd_dir, output)
