@@ -86,8 +86,8 @@ def _places_found(packed: DataFrame, search: Callable[[pa.Table], pa.Table], n_b
     spark = packed.sparkSession
     n_tasks = min(n_buckets, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
     buckets = packed.repartitionById(n_tasks, "bucket").groupBy("bucket")
-    found = buckets.applyInArrow(search, "doc_id bigint, starts array<int>")
-    return found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+    found = buckets.applyInArrow(search, "doc_id bigint, start int")
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
 
 def _merged(starts: Column, window: int) -> Column:
@@ -132,7 +132,7 @@ def _probe(bucket: pa.Table) -> pa.Table:
     met = pc.index_in(pa.array(probes), pa.array(index)).fill_null(-1).to_numpy()
     is_hit = copies > 1
     is_hit[met[met >= 0]] = True
-    return _places_by_document(bucket, {_INDEXED: is_hit[entry], _PROBE: met >= 0})
+    return _places(bucket, {_INDEXED: is_hit[entry], _PROBE: met >= 0})
 
 
 def _windows_around_hits(
@@ -157,7 +157,7 @@ def _windows_around_hits(
 
 def _later_occurrences(bucket: pa.Table) -> pa.Table:
     is_repeat = _has_earlier(*(_unpacked(bucket, _INDEXED, name) for name in _FIELDS))
-    return _places_by_document(bucket, {_INDEXED: is_repeat})
+    return _places(bucket, {_INDEXED: is_repeat})
 
 
 def _has_earlier(key: np.ndarray, check: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -188,16 +188,15 @@ def _unpacked(bucket: pa.Table, role: int, name: str) -> np.ndarray:
     return np.frombuffer(b"".join(bucket[name].filter(pc.equal(bucket["role"], role)).to_pylist()), _FIELDS[name])
 
 
-def _places_by_document(bucket: pa.Table, chosen: dict[int, np.ndarray]) -> pa.Table:
-    """``(doc_id, starts)`` of the places ``chosen`` in each role and of the settled ones."""
+def _places(bucket: pa.Table, chosen: dict[int, np.ndarray]) -> pa.Table:
+    """``(doc_id, start)`` of the places ``chosen`` in each role and of the settled ones."""
     chosen = {**chosen, _SETTLED: slice(None)}
-    doc_id, start = (
-        np.concatenate([_unpacked(bucket, role, name)[which] for role, which in chosen.items()])
-        for name in ("doc_id", "start")
+    return pa.table(
+        {
+            name: np.concatenate([_unpacked(bucket, role, name)[which] for role, which in chosen.items()])
+            for name in ("doc_id", "start")
+        }
     )
-    order = np.argsort(doc_id)
-    bounds = run_bounds(doc_id[order])
-    return pa.table({"doc_id": doc_id[order[bounds[:-1]]], "starts": pa.ListArray.from_arrays(bounds, start[order])})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
