@@ -47,7 +47,8 @@ class Lookup:
     def join_to(self, rows: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """By broadcast if the lookup is small enough, else by :func:`salted_join`."""
         if self.size <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.rows), on, how)
+            gathered = self.rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+            return rows.join(F.broadcast(gathered), on, how)
         return salted_join(rows, self.rows, on, spread_by, how)
 
 

@@ -125,7 +125,7 @@ class SqliteFiles:
         SQLite does not enforce declared types. A column whose values are all of one kind gets that type; any other
         is ``MIXED``, so that no value is altered. A column that a file lacks is null in its rows.
         """
-        declared = {key: kind for layout in self._layouts_of(name) for key, kind in zip(layout.columns, layout.declared)}
+        declared = dict(pair for layout in self._layouts_of(name) for pair in zip(layout.columns, layout.declared))
         rows = self.rows(places=places_of(*declared)).where(F.col("table") == name)
         cells = [cell_at(F.col("places")[index]) for index in range(len(declared))]
         held = rows.agg(*(F.collect_set(_kind_of(cell)) for cell in cells)).first()
@@ -207,7 +207,8 @@ def _with_volume(rows: DataFrame, bytes_per_volume: int) -> DataFrame:
 def _kind_of(cell: Column) -> Column:
     """The storage class of a value, or ``timestamp`` for a text that is exactly how a timestamp is written."""
     is_timestamp = cell["text"].try_cast("timestamp_ntz").cast("string") == cell["text"]
-    return F.coalesce(F.when(is_timestamp, "timestamp"), *(F.when(cell[kind].isNotNull(), kind) for kind in MIXED.names))
+    classes = (F.when(cell[kind].isNotNull(), kind) for kind in MIXED.names)
+    return F.coalesce(F.when(is_timestamp, "timestamp"), *classes)
 
 
 def _typed(cell: Column, declared: str, held: set[str]) -> Column:

@@ -21,8 +21,8 @@ CREATE TABLE visited_urls (url); CREATE TABLE pending_urls (id, url, depth);
 """
 MADE_UP_DATABASES = {
     10: f"""{_STATE}
-        INSERT INTO articles VALUES ('a', 'ten', '', 'x', '2025-01-01 00:00:00', '1'), ('b', NULL, NULL, 7, 'soon', NULL),
-            (NULL, NULL, NULL, NULL, '2026-01-01 00:00:00', '1');
+        INSERT INTO articles VALUES ('a', 'ten', '', 'x', '2025-01-01 00:00:00', '1'),
+            ('b', NULL, NULL, 7, 'soon', NULL), (NULL, NULL, NULL, NULL, '2026-01-01 00:00:00', '1');
         INSERT INTO pending_urls VALUES (1, 'q', 3), (2, 'c', 0), (3, 'r', 1), (4, NULL, 0);""",
     9: f"""{_STATE}
         INSERT INTO articles VALUES ('a', 'nine', '', 'x', '2025-01-01 00:00:00', '2'), ('c', '', '', '', NULL, '2'),
@@ -105,7 +105,8 @@ def test_merge(spark, made_up_dir, tmp_path):
 def test_a_merge_of_the_samples_loses_no_url_and_can_be_crawled_on(spark, sample_dir, tmp_path):
     merged = crawling.merge_crawl_databases(spark, sample_dir, str(tmp_path)).collect()
     state = {"articles", "visited_urls", "pending_urls"}
-    selects = (db.execute(f"SELECT url FROM {name}") for _, db, names in databases(sample_dir) for name in state & {*names})
+    tables = ((db, name) for _, db, names in databases(sample_dir) for name in state.intersection(names))
+    selects = (db.execute(f"SELECT url FROM {name}") for db, name in tables)
     assert sorted(row.url for row in merged) == sorted({url for rows in selects for (url,) in rows} - {None})
     assert max(Counter(row.hash for row in merged if row.hash).values()) == 1
     assert not crawling.frontier_advance(spark, sample_dir, str(tmp_path)).isEmpty()

@@ -64,7 +64,10 @@ EXPECTED = {
         ("c", 1, None, "3", None, None, None, None),
         ("d", 1, None, "4", None, None, at(3), None),
     ],
-    store.restore_from_mirrors: [("a", "new", None, None, at(9), "2", "Mill"), ("c", "alone", None, None, None, "3", "Farm")],
+    store.restore_from_mirrors: [
+        ("a", "new", None, None, at(9), "2", "Mill"),
+        ("c", "alone", None, None, None, "3", "Farm"),
+    ],
     pages.fetch_pace_audit: [(7, 3, 1, 250_000, 2), (8, 1, 0, None, 1)],
     classification.keyword_hit_report: [
         ("Farm", "soil", 2, 2, 0),
@@ -73,7 +76,10 @@ EXPECTED = {
         ("Mill", "unused", 0, 0, 0),
     ],
     classification.category_tie_report: [("Mill", "Farm", 1, 0.5)],
-    quality.whitelist_gap_report: [("www.ok.test", "ok.test", "www", 1, 2), ("book.test", "ok.test", "lookalike", 1, 1)],
+    quality.whitelist_gap_report: [
+        ("www.ok.test", "ok.test", "www", 1, 2),
+        ("book.test", "ok.test", "lookalike", 1, 1),
+    ],
     learning.suggest_keywords: [("Farm", "worm", 1, 3, 1, (4 / 5) / (2 / 3))],
 }
 
