@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.llm.arrays import binary_runs, mix
-from pagesheaf.operators.skew import join_small
-from pagesheaf.scratch import checkpoint
+from pagesheaf.llm.components import spanning_links
+from pagesheaf.operators.skew import Lookup, join_small
 
 N_TOKENS = 128
 
 _TOKEN_BYTES = 2
 _PATH_TOKENS = 4
 _LEVELS = 3
+# Another level multiplies the sets, so it must leave at most this share of their pairs to be worth it.
+_PAIRS_LEFT = 0.25
+_SAMPLED_TOKENS = 32
 _MEMBERS_PER_STEP = 2**17
 
 
@@ -80,26 +83,32 @@ class ChosenPathForest:
     def candidate_links(self, sets: DataFrame) -> DataFrame:
         """Links ``(doc_id, other_id)`` that connect every candidate pair among ``sets``, without listing all pairs.
 
-        ``sets`` has ``doc_id``, ``size`` and ``tokens`` and is read several times. A node that is still crowded
-        on the last level holds sets that are all much alike, so all of them become candidates of each other.
+        ``sets`` has ``doc_id``, ``size`` and ``tokens`` and is read several times. Branching cannot break up a node
+        whose sets are much alike on average. Such a *dense* node stops, as does one that is still crowded on the last
+        level, and all its sets become candidates of each other.
         """
         roots = F.transform(F.sequence(F.lit(1), F.lit(self.n_trees)), lambda tree: F.xxhash64(F.lit(self.seed), tree))
-        crowd, leaves = sets.select("doc_id", "tokens", F.explode(roots).alias("node")), []
-        for _ in range(_LEVELS):
-            members = crowd.select("doc_id", "tokens", F.explode(self._children(F.col("node"))).alias("node"))
-            nodes = members.groupBy("node").agg(F.count("*").alias("n_sets"), F.min("doc_id").alias("other_id"))
-            crowded = checkpoint(nodes.where(F.col("n_sets") > self.leaf_size).drop("n_sets"))
-            members = join_small(members, crowded, "node", "doc_id", "left")
-            leaves.append(members.where(F.col("other_id").isNull()).select("node", "doc_id"))
-            crowd = members.where(F.col("other_id").isNotNull())
-            if crowded.isEmpty():
+        branching, leaves, links = sets.select("doc_id", "tokens", F.explode(roots).alias("node")), [], []
+        for level in range(1, _LEVELS + 1):
+            members = branching.select("doc_id", "tokens", F.explode(self._children(F.col("node"))).alias("node"))
+            crowded = Lookup.of(members.groupBy("node").count().where(F.col("count") > self.leaf_size).drop("count"))
+            if not crowded.size:
+                leaves.append(members.select("node", "doc_id"))
                 break
+            is_dense = F.lit(level == _LEVELS) | (self.fan_out * _mean_similarity() ** _PATH_TOKENS > _PAIRS_LEFT)
+            nodes = crowded.join_to(members, "node", "doc_id").groupBy("node")
+            nodes = nodes.agg(F.min("doc_id").alias("other_id"), is_dense.alias("is_dense"))
+            members = join_small(members, nodes, "node", "doc_id", "left")
+            leaves.append(members.where("is_dense IS NULL").select("node", "doc_id"))
+            links.append(members.where("is_dense").select("doc_id", "other_id"))
+            branching = members.where("NOT is_dense")
 
         members = reduce(DataFrame.union, leaves).withColumn("n_sets", F.count("*").over(Window.partitionBy("node")))
         shared = members.where("n_sets > 1").join(sets, "doc_id")
         gathered = shared.groupBy("node").agg(F.collect_list(F.struct("doc_id", "size", "tokens")).alias("sets"))
         compared = gathered.select("sets").mapInArrow(self._compare_leaves, "doc_id bigint, other_id bigint")
-        return compared.union(crowd.select("doc_id", "other_id"))
+        # Which links span a leaf depends on the order of the rows, so a task that is run again must not mix in others.
+        return reduce(DataFrame.union, links, checkpoint(compared))
 
     def _chances_of_equal_tokens(self) -> list[float]:
         same = self.threshold
@@ -131,14 +140,11 @@ class ChosenPathForest:
             yield spanning_links(ids, *np.concatenate(links, axis=1))
 
 
-def spanning_links(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    """Link each of the ascending ``ids`` to the least one that the index pairs ``(one, other)`` connect it with."""
-    root = np.arange(len(ids))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    linked = np.flatnonzero(root != np.arange(len(ids)))
-    return pa.record_batch({"doc_id": ids[linked], "other_id": ids[root[linked]]})
+def _mean_similarity() -> Column:
+    """An aggregate that estimates how alike two sets of a group are on average.
+
+    With a random sign for each token, the square of the mean sign at a position is about the share of pairs that
+    have the same token there.
+    """
+    tokens = (f"substring(tokens, {place * _TOKEN_BYTES + 1}, {_TOKEN_BYTES})" for place in range(_SAMPLED_TOKENS))
+    return F.expr(" + ".join(f"pow(sum(sign(hash({token}))) / count(*), 2)" for token in tokens)) / _SAMPLED_TOKENS

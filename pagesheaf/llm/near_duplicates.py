@@ -17,18 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.llm.arrays import Words, binary_runs, mix, places_in_runs, sequence_hashes, text_chunks
-from pagesheaf.llm.chosen_path import ChosenPathForest, spanning_links
+from pagesheaf.llm.chosen_path import ChosenPathForest
+from pagesheaf.llm.components import merge_stars, spanning_links
 from pagesheaf.llm.documents import attach, identified
-from pagesheaf.operators.graph import connected_components
-from pagesheaf.operators.skew import join_small, spread
+from pagesheaf.operators.skew import Lookup, join_small, spread
 from pagesheaf.scratch import checkpoint, ship_library, staged
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_SHINGLES = 2**19
 
-_BLOCK_DOCUMENTS = 1024
-_LENT_ONE_IN = 16
+_OVERLAPPING_BLOCK_DOCUMENTS = 64
+_PAIRED_BLOCK_DOCUMENTS = 1024
+_LENT_ONE_IN = 6
 _MATRIX_CELLS = 2**22
 _SKETCH_CHUNK_BYTES = 2**20
 
@@ -79,31 +80,34 @@ class NearDuplicates:
         return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
-        """``(doc_id, hood, weight)`` for each set with a candidate. ``weight`` is the share of a block it takes."""
-        with staged(self.forest.candidate_links(sets)) as links:
-            members = _with_roots(connected_components(links)).toDF("doc_id", "hood")
-        weight = F.least(F.greatest(F.col("size") / self.block_shingles, F.lit(1 / _BLOCK_DOCUMENTS)), F.lit(0.5))
-        return checkpoint(members.join(sets, "doc_id").select("doc_id", "hood", weight.alias("weight")))
+        """``(doc_id, hood, size)`` for each set that has a candidate."""
+        members = merge_stars(self.forest.candidate_links(sets)).toDF("doc_id", "hood")
+        return checkpoint(members.join(sets, "doc_id").select("doc_id", "hood", "size"))
+
+    def _weight(self, block_documents: int) -> Column:
+        """The share of a block that a set takes."""
+        return F.least(F.greatest(F.col("size") / self.block_shingles, F.lit(1 / block_documents)), F.lit(0.5))
 
     def _confirmed(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """``(node, root)`` of the components that the true links within the neighbourhoods make."""
-        large = checkpoint(members.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("n")).where("n > 1"))
-        members = join_small(members, large, "hood", "doc_id", "left")
+        """Each document that a true link within its neighbourhood leads to a smaller id, and the least such id."""
+        n_blocks = F.ceil(F.sum(self._weight(_OVERLAPPING_BLOCK_DOCUMENTS))).alias("n")
+        large = Lookup.of(members.groupBy("hood").agg(n_blocks).where("n > 1"))
+        members = large.join_to(members, "hood", "doc_id", "left")
         # The blocks form a binary tree, in which each lends a few documents to its parent.
         block = _block_among(F.coalesce("n", F.lit(1)))
         is_lent = F.pmod(F.hash("doc_id"), F.lit(_LENT_ONE_IN)) == 0
         blocks = F.array_distinct(F.array(block, F.when(is_lent, F.shiftright(block, 1)).otherwise(block)))
         links = self._links_within(docs, members, F.transform(blocks, lambda one: F.array("hood", one, one)))
-        if large.isEmpty():
+        if not large.size:
             return links
-        roots = connected_components(links)
-        members = members.where(F.col("n").isNotNull()).join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        roots = merge_stars(links)
+        members = members.where(F.col("n").isNotNull()).join(roots, "doc_id", "left")
         members = checkpoint(members.withColumn("root", F.coalesce("root", "doc_id")))
-        return connected_components(roots.union(self._links_outside_cores(docs, members)))
+        return merge_stars(self._links_outside_cores(docs, members).union(roots))
 
     def _links_outside_cores(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """Compare each block of documents outside their neighbourhood's heaviest component with every block."""
-        parts = members.groupBy("hood", "root").agg(F.sum("weight").alias("weight"))
+        parts = members.groupBy("hood", "root").agg(F.sum(self._weight(_PAIRED_BLOCK_DOCUMENTS)).alias("weight"))
         plans = parts.groupBy("hood").agg(
             F.max(F.struct("weight", "root"))["root"].alias("core"),
             F.ceil(F.max("weight")).alias("n_core"),
@@ -176,7 +180,3 @@ def _confirm(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:
 
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
-
-
-def _with_roots(components: DataFrame) -> DataFrame:
-    return components.union(components.select("root", "root").distinct())
