@@ -1,9 +1,13 @@
 """Slow and obvious versions of the corpus operators, on ``{doc_id: text}``."""
 
 import hashlib
+import os
 import re
 import string
 from collections import Counter, defaultdict
+from itertools import cycle
+
+from tokenizers import Tokenizer
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -71,3 +75,42 @@ def text_statistics(text):
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(own) < 20 or 100 * len(repeated) > 30 * len(own)
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def token_ids(texts, name="byte_bpe_50k.json"):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def license_mentions(text):
+    """``(n_words, number of mentions, first start, last start, labels)``."""
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+    candidates = ((start, " ".join(run)) for width in (2, 4) for start, run in enumerate(runs(own, width)))
+    found = {start: phrases[phrase] for start, phrase in candidates if phrase in phrases}
+    labels = ",".join(sorted(set(found.values())))
+    return len(own), len(found), min(found, default=None), max(found, default=None), labels
+
+
+def mix_targets(sizes):
+    """Each source's target, given ``{source: size}``: cut down those over their limit and share out again."""
+    weights, targets = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1)))), {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        over = [source for source, weight in weights.items() if weight * level > 3 * sizes[source]]
+        if not over:
+            return targets | {source: weight * level for source, weight in weights.items()}
+        for source in over:
+            targets[source] = 3 * sizes[source]
+            del weights[source]
+
+
+def maximal_conversations(chats):
+    """``(conv_id, n_turns, n_copies, ChatML text)``, given ``{conv_id: [(role, text), ...]}``."""
+    rows = []
+    for conv_id, chat in chats.items():
+        copies = [other_id for other_id, other in chats.items() if other[: len(chat)] == chat]
+        if conv_id == min(copies) and all(chats[other_id] == chat for other_id in copies):
+            text = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in chat)
+            rows.append((conv_id, len(chat), len(copies), text))
+    return rows
