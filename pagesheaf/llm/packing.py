@@ -24,7 +24,7 @@ SEQUENCE_TOKENS = 2048
 POOL_PIECES = 20_000
 
 _NO_PIECE = -1
-_IDLE_SWEEPS = 4
+_SWEEPS_PER_BIN = 100
 
 
 def document_pieces(
@@ -106,27 +106,29 @@ def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np
     """Move pieces, or swap one or two for one, between underfull bins while the sum of squared fills rises.
 
     That shifts tokens from emptier to fuller bins until bins run empty. In a sweep every bin takes part in at most
-    one exchange, those with the greatest gain first. The search ends when no bin can be saved or sweeps find nothing.
+    one exchange, those with the greatest gain first. The search ends when there can be no fewer bins, when no exchange
+    gains anything, or when a hundred sweeps in a row have emptied no bin.
     """
-    bins, random, idle = bins.copy(), np.random.default_rng(0), 0
+    bins, random, n_bins = bins.copy(), np.random.default_rng(0), []
     fewest = max(math.ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
-    while idle < _IDLE_SWEEPS:
+    while True:
         fill = np.bincount(bins, lengths).astype(np.int64)
-        if np.count_nonzero(fill) <= fewest:
-            break
+        n_bins.append(np.count_nonzero(fill))
+        if n_bins[-1] == fewest or n_bins.count(n_bins[-1]) > _SWEEPS_PER_BIN:
+            return bins
         owner, pieces, total = _offers(lengths, bins, fill < capacity)
-        partner = _partners(pieces, total, capacity - fill[owner], random, emptiest=idle == 1)
-        shift = total[partner] - total
-        gain = np.where(owner != owner[partner], shift * (fill[owner] + shift - fill[owner[partner]]), 0)
-        gainful = np.flatnonzero((shift > 0) & (shift <= capacity - fill[owner]) & (gain > 0))
-        idle, busy = 0 if len(gainful) else idle + 1, set()
-        gainful = gainful[np.argsort(-gain[gainful], kind="stable")]
-        for offer, taker, giver in zip(gainful.tolist(), owner[gainful].tolist(), owner[partner[gainful]].tolist()):
+        rest, is_single = fill[owner] - total, (pieces != _NO_PIECE).sum(axis=1) == 1
+        # One side of an exchange is always a single piece.
+        sides = ((is_single, total > 0), (~is_single, is_single))
+        given, taken = np.hstack([_gainful(*side, owner, total, rest, capacity, random) for side in sides])
+        if not len(given):
+            return bins
+        best_first, busy = np.argsort((total[given] - total[taken]) * (rest[given] - rest[taken]), kind="stable"), set()
+        for one, other, taker, giver in np.stack((given, taken, owner[given], owner[taken])).T[best_first].tolist():
             if taker not in busy and giver not in busy:
                 busy.update((taker, giver))
-                for moved, target in ((pieces[offer], giver), (pieces[partner[offer]], taker)):
+                for moved, target in ((pieces[one], giver), (pieces[other], taker)):
                     bins[moved[moved != _NO_PIECE]] = target
-    return bins
 
 
 def _offers(lengths: np.ndarray, bins: np.ndarray, is_underfull: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -146,21 +148,38 @@ def _offers(lengths: np.ndarray, bins: np.ndarray, is_underfull: np.ndarray) ->
     return owner, pieces, np.where(pieces == _NO_PIECE, 0, lengths[pieces]).sum(axis=1)
 
 
-def _partners(
-    pieces: np.ndarray, total: np.ndarray, room: np.ndarray, random: np.random.Generator, emptiest: bool
+def _gainful(
+    may_give: np.ndarray,
+    may_take: np.ndarray,
+    owner: np.ndarray,
+    total: np.ndarray,
+    rest: np.ndarray,
+    capacity: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """For each offer, the longest offer that its bin could take in return. One side is always a single piece.
+    """Pair offers that ``may_give`` with the longest one of another bin that fits in return and gains something.
 
-    Among equally long ones that of the emptiest bin gains most, but a random one lets more exchanges happen at once.
+    Taking a longer offer gains exactly if the ``rest`` that stays in its bin is less than what stays in one's own.
+    Among equally long ones a random choice lets many exchanges happen at once.
     """
-    is_single = (pieces != _NO_PIECE).sum(axis=1) == 1
-    ranked = np.lexsort((room, total))
-    partner = np.empty(len(total), np.int64)
-    for asking, choice in ((is_single, ranked), (~is_single, ranked[is_single[ranked]])):
-        totals = total[choice]
-        last = np.maximum(np.searchsorted(totals, (total + room)[asking], side="right") - 1, 0)
-        partner[asking] = choice[last if emptiest else random.integers(np.searchsorted(totals, totals[last]), last + 1)]
-    return partner
+    choice = np.flatnonzero(may_take)[np.lexsort((rest[may_take], total[may_take]))]
+    keys = total[choice] * capacity + rest[choice]
+    # least[k][t] is the least rest among the offers of the 2 ** k lengths up to t.
+    least = [np.concatenate(([-1], np.full(capacity, capacity)))]
+    np.minimum.at(least[0], total[choice], rest[choice])
+    for k in range(capacity.bit_length()):
+        least.append(np.minimum(least[k], least[k][np.maximum(np.arange(capacity + 1) - 2**k, 0)]))
+
+    given, longest, pairs = np.flatnonzero(may_give), capacity - rest[may_give], []
+    while len(given):
+        for k in reversed(range(len(least))):
+            longest -= (least[k][longest] >= rest[given]) * 2**k
+        given, longest = given[longest > total[given]], longest[longest > total[given]]
+        taken = choice[random.integers(*np.searchsorted(keys, (longest * capacity, longest * capacity + rest[given])))]
+        is_own = owner[taken] == owner[given]
+        pairs.append((given[~is_own], taken[~is_own]))
+        given, longest = given[is_own], longest[is_own] - 1
+    return np.hstack(pairs)
 
 
 def _layout(lengths: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
