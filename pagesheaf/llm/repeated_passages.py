@@ -70,22 +70,21 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
     spark = docs.sparkSession
     ship_library(spark)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / bucket_bytes))
+    n_buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / bucket_bytes))
     docs, block = spread(docs), (window + 1) // 2
 
-    anchors = docs.mapInArrow(partial(_anchors, block=block, n_buckets=n_buckets), _PACKED)
-    with staged(_places_found(anchors, _probe, n_buckets)) as hits:
+    with staged(_places_found(docs, partial(_anchors, block=block, n_buckets=n_buckets), _probe)) as hits:
         extend = partial(_windows_around_hits, window=window, block=block, n_buckets=n_buckets)
-        repeats = _places_found(docs.join(hits, "doc_id").mapInArrow(extend, _PACKED), _later_occurrences, n_buckets)
+        repeats = _places_found(docs.join(hits, "doc_id"), extend, _later_occurrences)
         with staged(repeats.select("doc_id", _merged(F.col("starts"), window).alias("spans"))) as spans:
             return checkpoint(spans)
 
 
-def _places_found(packed: DataFrame, search: Callable[[pa.Table], pa.Table], n_buckets: int) -> DataFrame:
-    """Run ``search`` on every bucket and gather the sorted ``starts`` that it finds in each document."""
-    spark = packed.sparkSession
-    n_tasks = min(n_buckets, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-    buckets = packed.repartitionById(n_tasks, "bucket").groupBy("bucket")
+def _places_found(docs: DataFrame, pack: Callable, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``pack`` places into buckets, ``search`` each bucket, and gather the sorted ``starts`` found in each document."""
+    # What a chunk settles depends on the order of the rows, which a task that is run again must repeat.
+    packed = docs.sortWithinPartitions("doc_id").mapInArrow(pack, _PACKED)
+    buckets = packed.repartitionById(shuffle_partitions(packed.sparkSession), "bucket").groupBy("bucket")
     found = buckets.applyInArrow(search, "doc_id bigint, start int")
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
