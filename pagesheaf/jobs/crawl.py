@@ -28,7 +28,7 @@ from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.schemas import ARTICLES, OPEN_VISITS, QUEUE, VISIT_LOG, VISITED
-from pagesheaf.scratch import checkpoint, staged
+from pagesheaf.scratch import checkpoint, checkpoint_and_count, staged
 from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.upserts import settle
 
@@ -85,8 +85,7 @@ class Crawl:
 
         # Only a saved queue can hold visited or repeated URLs; the waves queue none.
         progress, queue = _Progress(**database.notes[_PROGRESS_NOTE]), database.read(QUEUE)
-        taken = checkpoint(urls_not_in(database, first_per_key(queue, ["url"], "id"), VISITED))
-        n_taken = taken.count()
+        taken, n_taken = checkpoint_and_count(urls_not_in(database, first_per_key(queue, ["url"], "id"), VISITED))
         while self._may_go_on(progress) and database.has_data(QUEUE):
             progress, n_taken = self._wave(database, source.fetches_of(taken, n_taken), taken, progress)
             taken = database.read(QUEUE)

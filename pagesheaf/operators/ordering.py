@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant
-from pagesheaf.scratch import checkpoint
+from pagesheaf.scratch import checkpoint, checkpoint_and_count
 
 BLOCK_ROWS = 1024
 SINGLE_RANGE_ROWS = 100_000
@@ -29,9 +29,9 @@ def number_and_count(
     """
     # monotonically_increasing_id keeps the row's place within its partition in the low 33 bits.
     place = F.monotonically_increasing_id() % 2**33
-    is_few = at_most is not None and at_most <= SINGLE_RANGE_ROWS
-    ordered = rows.coalesce(1).sortWithinPartitions(*order) if is_few else rows.orderBy(*order)
-    ranges = checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), name: place}))
+    if at_most is not None and at_most <= SINGLE_RANGE_ROWS:
+        return checkpoint_and_count(rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, place + start))
+    ranges = checkpoint(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place}))
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
     numbered = ranges.withColumn(name, F.col(name) + constant(starts, "array<bigint>")[F.col("_range")])

@@ -21,7 +21,7 @@ from pagesheaf.operators.pages import (
 )
 from pagesheaf.plans import settings
 from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES
-from pagesheaf.scratch import checkpoint
+from pagesheaf.scratch import checkpoint_and_count
 from pagesheaf.sources.database import Replace
 from pagesheaf.sources.tables import InputTables
 
@@ -35,9 +35,9 @@ def page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     fetches = tables.read(FETCHES)
     deliveries = fetches.groupBy("url", "fetch_id").count().groupBy("url")
     firsts = deliveries.agg(F.min("fetch_id"), F.min_by("count", "fetch_id") > 1, F.count("*"))
-    firsts = checkpoint(firsts.toDF("url", "fetch_id", "repeated", "n_fetches"))
+    firsts, n_urls = checkpoint_and_count(firsts.toDF("url", "fetch_id", "repeated", "n_fetches"))
     # First fetches are chosen on narrow columns. HTML is shuffled only for the few that were delivered twice.
-    n_urls, repeated = firsts.count(), F.col("repeated")
+    repeated = F.col("repeated")
     once, twice = (fetches_with_ids(fetches, firsts.where(which), n_urls) for which in (~repeated, repeated))
     pages = once.unionByName(first_fetches(twice)).withColumn("state", fetch_state())
 
@@ -97,8 +97,8 @@ def stale_article_check(spark: SparkSession, data_dir: str) -> DataFrame:
     # Few fetches are the newest of a stored article, so they are chosen on narrow columns and parsed afterwards.
     times = log.select("url", "fetched_at", "fetch_id").join(stored.select("url"), "url", "left_semi")
     newest = F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")
-    ids = checkpoint(times.groupBy("url").agg(newest).drop("url"))
-    parsed = parse(fetches_with_ids(log, ids, ids.count()))
+    ids, n_ids = checkpoint_and_count(times.groupBy("url").agg(newest).drop("url"))
+    parsed = parse(fetches_with_ids(log, ids, n_ids))
     outcomes = parsed.select("url", "fetch_id", "fetched_at", "http_status", "usable", "hash").distinct()
     pages = stored.join(outcomes, "url", "left")
     finding = (

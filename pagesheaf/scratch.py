@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pagesheaf.files import SharedPath
 
@@ -57,6 +58,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and its number of rows, which are counted while they are written."""
+    tally = Observation()
+    return checkpoint(rows.observe(tally, F.count("*").alias("rows"))), tally.get["rows"]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as a Parquet table that lasts for the ``with`` block.

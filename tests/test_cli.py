@@ -1,6 +1,8 @@
 """The command line, end to end."""
 
 import shutil
+import sqlite3
+from contextlib import closing
 
 import pytest
 
@@ -74,6 +76,18 @@ def test_a_query_can_maintain_a_database_in_place(spark, tables, tmp_path, capsy
     assert "takes no batch_size, output_dir" in capsys.readouterr().err
 
 
+def test_sqlite_files_are_split_and_merged(spark, tmp_path):
+    source = tmp_path / "crawl.db"
+    with closing(sqlite3.connect(source)) as connection:
+        connection.execute("CREATE TABLE articles AS SELECT 'a' AS url, 'x,x' AS category, '1' AS hash")
+    assert main(["split-sqlite", str(source), "--output", str(tmp_path / "files")]) == 0
+    assert main(["split", str(source), "--output", str(tmp_path / "stores"), "--append", "--key", ARTICLES, "url"]) == 0
+    assert main(["merge", str(tmp_path), "--database", str(tmp_path / "merged")]) == 0
+    assert (tmp_path / "files" / "x.db").exists()
+    assert_same_rows(Database(spark, str(tmp_path / "stores")).read(ARTICLES), [("x", "a", "x,x", "1")])
+    assert_same_rows(Database(spark, str(tmp_path / "merged")).read(VISITED), [("a",)])
+
+
 def test_a_missing_source_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["split", str(tmp_path / "nowhere"), "--output", str(tmp_path / "stores")]) == 1
     assert "Source not found" in capsys.readouterr().err

@@ -84,7 +84,9 @@ def test_start_urls_are_added_once_and_old_rows_keep_their_ids(spark, odd_dir, t
     assert tables.read(QUEUE).exceptAll(written(spark, output, QUEUE)).isEmpty()
 
 
-def test_batches_take_the_queue_in_order_until_it_is_empty(spark, odd_dir, model, output):
+@pytest.mark.parametrize("small_batch", [0, 1000])
+def test_batches_take_the_queue_in_order_until_it_is_empty(spark, odd_dir, model, output, monkeypatch, small_batch):
+    monkeypatch.setattr("pagesheaf.jobs.queue.SINGLE_RANGE_ROWS", small_batch)
     queue = sorted(model.table("pending_urls"))
     waiting = [row for row in queue if row.url not in model.visited]
     batch = frontier.frontier_next_batch(spark, odd_dir, output, batch_size=9)
