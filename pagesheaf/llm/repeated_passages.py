@@ -6,7 +6,7 @@ in a document with a smaller id, or further up in the same one. Every word that
 1. **Index.** Each document is cut into non-overlapping blocks of half a window, so every window holds a whole block.
 2. **Probe.** Every run of that many words, wherever it starts, is looked up among the blocks. A repeat and its
    first occurrence therefore always meet in a *hit*. Only 32 bits of a hash travel, since a false hit is harmless.
-3. **Extend.** Each hit grows to the windows around it. These are grouped by a 128-bit hash of their words, so a
+3. **Extend.** Each hit grows to the windows around it. These are grouped by over 96 bits of their words' hash, so a
    passage in a million documents costs a million rows and no pairs. Adjoining repeats merge into maximal spans.
 
 Both shuffles carry packed arrays in hash buckets of bounded size. What repeats within one chunk of texts is settled

@@ -113,7 +113,9 @@ def _leaves(points: DataFrame, axes: Sequence[str], n_shards: int, total: int) -
         widths = F.array(*(F.max(axis) - F.min(axis) for axis in axes))
         widest = points.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).cast("int").alias("axis"))
         order = ["shard", F.element_at(F.array(*axes), F.col("axis")), "first_id", "unit"]
-        points = with_totals_before(join_small(points, widest, "shard", "unit"), order, {"before": "weight"})
+        # As a table it has a true size. Estimates would be multiplied with each other from level to level.
+        with staged(widest) as widest:
+            points = with_totals_before(join_small(points, widest, "shard", "unit"), order, {"before": "weight"})
         shard, end = F.col("shard"), F.col("end")
         middle = F.shiftright(shard + end, 1)
         goes_right = (middle == shard) | (F.col("before") + F.col("weight") / 2 >= middle * (total / n_shards))

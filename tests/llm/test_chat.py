@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
-def test_only_conversations_that_no_other_continues_are_rendered(spark):
+def test_only_conversations_that_no_other_continues_are_rendered(spark, either_join):
     rng = random.Random(0)
     messages = [("user", "hi"), ("assistant", "hi"), ("user", "ho")]
     chats = {number: [messages[0], *rng.choices(messages, k=rng.randrange(7))] for number in range(300)}

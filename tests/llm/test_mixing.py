@@ -31,7 +31,7 @@ def test_a_huge_budget_is_met_exactly_and_evenly_over_the_lengths():
     assert sizes @ taken == budget and taken / counts == pytest.approx(1 / 3, abs=1e-3)
 
 
-def test_small_sources_stop_at_their_limit_and_the_others_make_up_for_them(spark):
+def test_small_sources_stop_at_their_limit_and_the_others_make_up_for_them(spark, either_join):
     rng = random.Random(0)
     texts = numbered([*ODD_TEXTS[:5], *["a b c"] * 300, *("w " * rng.randrange(90) for _ in range(600))])
     sources = {doc_id: rng.choice(["hot"] * 60 + ["é", "🌱", "￿", None] * 6 + ["B"]) for doc_id in texts}

@@ -27,7 +27,7 @@ def test_pairs_around_the_threshold_chains_and_odd_texts(spark):
     assert_same_rows(NearDuplicates(85).groups(untidy(spark, texts)), brute_force.near_duplicate_groups(texts, 85))
 
 
-def test_a_crowd_too_large_for_a_leaf_or_a_task_loses_no_link(spark):
+def test_a_crowd_too_large_for_a_leaf_or_a_task_loses_no_link(spark, either_join):
     rng = random.Random(1)
     page, passage = prose(rng, 150), prose(rng, 80)
     texts = [page] * 30 + [edited(rng, page, rng.choice((1, 1, 1, 2, 3, 5))) for _ in range(250)]

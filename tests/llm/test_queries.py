@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from pagesheaf.llm import queries
+from pagesheaf.llm.__main__ import main
 from pagesheaf.llm.documents import DOCUMENT_COLUMNS, read_documents
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, needs_tokenizers, untidy
@@ -40,8 +41,9 @@ def test_empty_tables_give_empty_results(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
-def test_substring_dedup(spark, sample_dir, texts):
-    assert_same_rows(queries.substring_dedup(spark, sample_dir), brute_force.without_repeats(texts))
+def test_substring_dedup_from_the_command_line(spark, sample_dir, texts, tmp_path):
+    main(["substring_dedup", sample_dir, str(tmp_path / "result")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), brute_force.without_repeats(texts))
 
 
 def test_near_duplicate_groups(spark, sample_dir, texts):
@@ -54,7 +56,7 @@ def test_license_scan(spark, sample_dir, texts):
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in scanned)
 
 
-def test_the_outliers_are_the_documents_that_people_labelled_as_poor(spark, sample_dir):
+def test_the_outliers_are_the_documents_labelled_as_poor(spark, sample_dir):
     verdicts = queries.quality_outliers(spark, sample_dir).where("NOT base_failed")
     labelled = verdicts.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").collect()
     outcomes = Counter((row.quality, row.kept) for row in labelled)

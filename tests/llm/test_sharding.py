@@ -9,7 +9,7 @@ from pagesheaf.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, untidy
 
 
-def test_a_hot_source_and_a_crowd_of_copies_still_give_even_shards(spark, tmp_path):
+def test_a_hot_source_and_a_crowd_of_copies_still_give_even_shards(spark, tmp_path, either_join):
     rng = random.Random(0)
     twins = [prose(rng, 9) for _ in range(40)]
     texts = numbered([*ODD_TEXTS[:5], *["copy " * 20] * 400, *twins * 3, *(prose(rng, n % 40) for n in range(700))])
@@ -38,3 +38,9 @@ def test_each_node_is_cut_at_the_median_of_its_widest_dimension(spark):
     docs = spark.range(64).selectExpr("id AS doc_id", "string(id + 10) AS text", "id % 8 AS x", "id div 8 AS y")
     shards = dict(assign_shards(docs, n_shards=4, dimensions=["x", "y"]).select("doc_id", "shard").collect())
     assert shards == {number: 2 * (number % 8 >= 4) + (number // 8 >= 4) for number in range(64)}
+
+
+def test_a_deep_tree_reaches_the_target_in_every_leaf(spark):
+    docs = spark.range(1000, 4000).selectExpr("id AS doc_id", "string(id) AS text", "IF(id % 9 > 0, id % 7, NULL) AS x")
+    shards = Counter(row.shard for row in assign_shards(docs, target_bytes=10, dimensions=["x"]).collect())
+    assert shards == dict.fromkeys(range(1500), 2)
