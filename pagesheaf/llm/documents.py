@@ -10,10 +10,12 @@ Unless an operator says otherwise:
 * Columns that an operator does not name are never read, so their names cannot clash with its own.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesheaf.functions.expressions import quoted
+from pagesheaf.functions.expressions import let, quoted
 from pagesheaf.operators.skew import fits_broadcast
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -36,6 +38,23 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def window_hashes(hashes: Column, width: int) -> Column:
+    """A hash for every run of ``width`` word ``hashes``. Fewer words, or none, count as one run.
+
+    Runs are doubled in length step by step, so the cost grows with the logarithm of the width.
+    """
+
+    def extended(runs: Column, by: int) -> Column:
+        return F.zip_with(runs, F.slice(runs, by + 1, F.size(runs)), lambda run, later: F.xxhash64(run, later))
+
+    def whole(runs: Column) -> Column:
+        return F.slice(F.concat(runs, F.array(F.lit(0))), 1, F.greatest(F.size(runs) - width + 1, F.lit(1)))
+
+    for length in (2**step for step in range((width - 1).bit_length())):
+        hashes = let(hashes, partial(extended, by=min(length, width - length)))
+    return let(hashes, whole)
+
+
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` and the named columns, or all columns, with exactly one row for each id.
 

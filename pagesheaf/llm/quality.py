@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import let
-from pagesheaf.llm.documents import WORD, attach, identified, text_or_empty, words_of
+from pagesheaf.llm.documents import WORD, attach, identified, text_or_empty, window_hashes, words_of
 from pagesheaf.llm.robust_covariance import fit_mcd, squared_distance
 from pagesheaf.operators.skew import join_small, spread
 from pagesheaf.scratch import checkpoint, staged
@@ -31,21 +31,24 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` are the code points in words. ``n_dup_lines`` are the lines with a word that equal an earlier line.
     ``n_repeat_words`` are the words in runs of eight that the text has more than once, the first included.
     """
-    text, words = F.col("text"), F.col("words")
+    text, words, hashes, marks = map(F.col, ("text", "words", "hashes", "marks"))
     rows = spread(identified(docs, "text", "lang", "source")).withColumn("text", text_or_empty())
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": _count_ascii(text, SYMBOLS),
+        "n_symbols": _count_ascii(marks, SYMBOLS),
         "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": _repeat_words(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_capitals": _count_ascii(text, "[A-Z]"),
-        "n_nonletters": _count_ascii(text, _DIGITS_AND_PUNCTUATION),
+        "n_repeat_words": _repeat_words(words, hashes),
+        "n_distinct_words": F.size(F.array_distinct(hashes)),
+        "n_capitals": _count_ascii(marks, "[A-Z]"),
+        "n_nonletters": _count_ascii(marks, _DIGITS_AND_PUNCTUATION),
     }
     columns = [count.cast("bigint").alias(name) for name, count in counts.items()]
-    return rows.withColumn("words", words_of(text)).select("doc_id", "lang", "source", *columns)
+    # One pass drops small letters and spaces, so that the rare characters are counted in a short remainder.
+    rows = rows.withColumns({"words": words_of(text), "marks": F.regexp_replace(text, "[^!-`{-~]+", "")})
+    rows = rows.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    return rows.select("doc_id", "lang", "source", *columns)
 
 
 @dataclass(frozen=True)
@@ -115,10 +118,9 @@ def _count_ascii(text: Column, characters: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.regexp_replace(text, characters, ""))
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(words: Column, hashes: Column) -> Column:
     """Hashes show quickly that most texts have no repeated window. The others are compared word for word."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
 
     def window_at(start: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
@@ -134,5 +136,5 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
     exact = let(let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered)
-    all_distinct = F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1
+    all_distinct = F.size(F.array_distinct(window_hashes(hashes, REPEAT_WINDOW))) == F.size(words) - REPEAT_WINDOW + 1
     return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(all_distinct, 0).otherwise(exact)
