@@ -79,6 +79,8 @@ class _Encoder:
                 ids = self._ids(chunk["text"])
                 bounds = ids.offsets.to_numpy()
             yield binary_runs(ids.values.to_numpy(), bounds.astype(np.int64))
+        # The worker lives on, and other operators' arrays could not use what Arrow's allocator keeps in reserve.
+        pa.default_memory_pool().release_unused()
 
     def _cached_ids(self, words: pa.Array) -> pa.ListArray:
         if self._known_words.nbytes > _CACHED_BYTES:
