@@ -9,6 +9,7 @@ until a pair right at the threshold is found with the wanted probability.
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import accumulate, count
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pagesheaf.llm.arrays import binary_runs, mix
 from pagesheaf.llm.components import spanning_links
 from pagesheaf.operators.skew import Lookup, join_small
-from pagesheaf.scratch import checkpoint
+from pagesheaf.scratch import checkpoint, staged
 
 N_TOKENS = 128
 
@@ -90,26 +91,34 @@ class ChosenPathForest:
         """
         roots = F.transform(F.sequence(F.lit(1), F.lit(self.n_trees)), lambda tree: F.xxhash64(F.lit(self.seed), tree))
         branching, leaves, links = sets.select("doc_id", "tokens", F.explode(roots).alias("node")), [], []
-        for level in range(1, _LEVELS + 1):
-            members = branching.select("doc_id", "tokens", F.explode(self._children(F.col("node"))).alias("node"))
-            crowded = Lookup.of(members.groupBy("node").count().where(F.col("count") > self.leaf_size).drop("count"))
-            if not crowded.size:
-                leaves.append(members.select("node", "doc_id"))
-                break
-            is_dense = F.lit(level == _LEVELS) | (self.fan_out * _mean_similarity() ** _PATH_TOKENS > _PAIRS_LEFT)
-            nodes = crowded.join_to(members, "node", "doc_id").groupBy("node")
-            nodes = nodes.agg(F.min("doc_id").alias("other_id"), is_dense.alias("is_dense"))
-            members = join_small(members, nodes, "node", "doc_id", "left")
-            leaves.append(members.where("is_dense IS NULL").select("node", "doc_id"))
-            links.append(members.where("is_dense").select("doc_id", "other_id"))
-            branching = members.where("NOT is_dense")
-
-        members = reduce(DataFrame.union, leaves).withColumn("n_sets", F.count("*").over(Window.partitionBy("node")))
+        with ExitStack() as tables:
+            for level in range(1, _LEVELS + 1):
+                members = branching.select("doc_id", "tokens", F.explode(self._children(F.col("node"))).alias("node"))
+                crowded = Lookup.of(members.groupBy("node").count().where(F.col("count") > self.leaf_size))
+                if not crowded.size:
+                    leaves.append(members.select("node", "doc_id"))
+                    break
+                # A level is saved, or each later step would walk its paths again. Only crowds keep their tokens.
+                members, in_crowd = crowded.join_to(members, "node", "doc_id", "left"), F.col("count").isNotNull()
+                members = tables.enter_context(staged(members.withColumn("tokens", F.when(in_crowd, F.col("tokens")))))
+                leaves.append(members.where(~in_crowd).select("node", "doc_id"))
+                crowd = self._with_density(members.where(in_crowd), level == _LEVELS)
+                links.append(crowd.where("is_dense").select("doc_id", "other_id"))
+                branching = crowd.where("NOT is_dense")
+            return reduce(DataFrame.union, links, self._links_in_leaves(reduce(DataFrame.union, leaves), sets))
+
+    def _with_density(self, crowd: DataFrame, is_last_level: bool) -> DataFrame:
+        """Tell each member whether its node ``is_dense``, and the least id there as ``other_id``."""
+        is_dense = F.lit(is_last_level) | (self.fan_out * _mean_similarity() ** _PATH_TOKENS > _PAIRS_LEFT)
+        nodes = crowd.groupBy("node").agg(F.min("doc_id").alias("other_id"), is_dense.alias("is_dense"))
+        return checkpoint(join_small(crowd, nodes, "node", "doc_id"))
+
+    def _links_in_leaves(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        members = members.withColumn("n_sets", F.count("*").over(Window.partitionBy("node")))
         shared = members.where("n_sets > 1").join(sets, "doc_id")
         gathered = shared.groupBy("node").agg(F.collect_list(F.struct("doc_id", "size", "tokens")).alias("sets"))
-        compared = gathered.select("sets").mapInArrow(self._compare_leaves, "doc_id bigint, other_id bigint")
         # Which links span a leaf depends on the order of the rows, so a task that is run again must not mix in others.
-        return reduce(DataFrame.union, links, checkpoint(compared))
+        return checkpoint(gathered.select("sets").mapInArrow(self._compare_leaves, "doc_id bigint, other_id bigint"))
 
     def _chances_of_equal_tokens(self) -> list[float]:
         same = self.threshold
