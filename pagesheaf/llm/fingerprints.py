@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant, let
-from pagesheaf.llm.documents import identified, words_of
+from pagesheaf.llm.documents import identified, window_hashes, words_of
 from pagesheaf.operators.skew import spread
 
 _DIRECT_PROBES = 6
@@ -24,7 +24,7 @@ class OnePermutationMinHash:
     """Fingerprints of ``n_bins`` times ``bits`` bits, from the runs of ``shingle_words`` words of a text.
 
     A shorter text is one shingle, so all texts without words, null ones too, share one fingerprint. The standard
-    error of :meth:`likeness` is at most about half the root of ``1 / n_bins``.
+    error of :meth:`likeness` is about half the root of ``1 / n_bins``, and up to a third more for a few words.
     """
 
     n_bins: int = 128
@@ -42,7 +42,8 @@ class OnePermutationMinHash:
 
     def fingerprint(self, text: Column) -> Column:
         """The packed bits, as a binary value."""
-        hashes = let(words_of(F.coalesce(text, F.lit(""))), self._sorted_shingle_hashes)
+        words = F.transform(words_of(F.coalesce(text, F.lit(""))), lambda word: F.xxhash64(F.lit(self.seed), word))
+        hashes = F.sort_array(window_hashes(words, self.shingle_words))
         return let(let(let(hashes, self._least_per_bin), self._densified), self._packed)
 
     def likeness(self, one: Column, other: Column) -> Column:
@@ -64,11 +65,6 @@ class OnePermutationMinHash:
         estimate = (let(F.array(one, other), count_equal) / self.n_bins - by_chance) / (1 - by_chance)
         return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
-    def _sorted_shingle_hashes(self, words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.xxhash64(F.lit(self.seed), F.slice(words, at, self.shingle_words)))
-        return F.sort_array(hashes)
-
     def _bin(self, hashed: Column) -> Column:
         """The bin that a signed hash falls in; bins rise with the hash."""
         return (F.shiftright(hashed, 65 - self.n_bins.bit_length()) + self.n_bins // 2).cast("int")
