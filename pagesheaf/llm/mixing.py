@@ -32,7 +32,8 @@ class SourceMix:
     ``weights`` maps sources to weights, with 0 for those it does not name. A sequence is instead dealt out, again and
     again, to the sources in the order of their code points, a null source last. No source is used more than
     ``max_epochs`` times; what it cannot supply is shared among the others by weight. Sizes are in words, unless a
-    method is given another ``size``, such as a token count. See :mod:`pagesheaf.llm.documents` for odd rows.
+    method is given another ``size``, such as a column of token counts, in which a null or negative value is 0. See
+    :mod:`pagesheaf.llm.documents` for odd rows.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
@@ -48,8 +49,9 @@ class SourceMix:
     def plan(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
         """``(doc_id, source, size, source_size, target, copies, taken)``: how often the mix takes each document."""
         ship_library(docs.sparkSession)
+        docs = identified(docs, "text", "source") if size is None else identified(docs)
         size = F.size(words_of(text_or_empty())) if size is None else F.greatest(size, F.lit(0))
-        sized = spread(identified(docs, "text", "source")).select("doc_id", "source", size.cast("bigint").alias("size"))
+        sized = spread(docs).select("doc_id", "source", size.cast("bigint").alias("size"))
         with staged(sized) as rows:
             order = ["source", "size", F.xxhash64(F.lit(self.seed), "doc_id"), "doc_id"]
             rows = with_position(rows, order, "rank")

@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pagesheaf.llm.mixing import SourceMix, fit_budget
 from tests.llm import brute_force
@@ -57,3 +58,10 @@ def test_named_weights_leave_out_other_sources(spark):
     docs = documents(spark, {number: "a b" for number in range(300)}, source=lambda n: ["x", None, "z"][n % 3])
     mixed = SourceMix({"x": 0.2, None: 0.1}, share=0.1).apply(docs)
     assert_same_rows(mixed.groupBy("source").count(), [("x", 20), (None, 10)])
+
+
+def test_sizes_may_come_from_a_column_of_token_counts(spark):
+    docs = documents(spark, {number: "a" for number in range(120)}, source=lambda n: "xy"[n % 2])
+    docs = docs.withColumn("n_tokens", F.expr("CASE WHEN doc_id < 100 THEN 7 WHEN doc_id < 110 THEN -1 END"))
+    plan = SourceMix({"x": 3, "y": 1}).plan(docs, F.col("n_tokens"))
+    assert_same_rows(plan.groupBy("source").agg(F.sum("taken")), [("x", 525), ("y", 175)])
