@@ -5,7 +5,9 @@
 3. Links are confirmed on the full sets. A neighbourhood's texts travel to one task, which returns a spanning
    forest of their links, so neither texts nor results are multiplied by pairs.
 4. A neighbourhood too large for a task is cut into blocks. Overlapping blocks join most of a large group of near
-   copies into one *core* at linear cost. Only the documents outside the core then meet all others, block by block.
+   copies into one *core* at linear cost.
+5. If more than a block of documents is left outside the core, :mod:`~pagesheaf.llm.families` settles, again at linear
+   cost, those that are certainly linked and those that cannot be. Only the rest then meet all others, block by block.
 """
 
 from collections.abc import Iterator
@@ -16,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesheaf.llm.arrays import Words, binary_runs, mix, places_in_runs, sequence_hashes, text_chunks
+from pagesheaf.llm.arrays import binary_runs, mix, shingle_sets, text_chunks
 from pagesheaf.llm.chosen_path import ChosenPathForest
 from pagesheaf.llm.components import merge_stars, spanning_links
 from pagesheaf.llm.documents import attach, identified
+from pagesheaf.llm.families import Families
 from pagesheaf.operators.skew import Lookup, join_small, spread
 from pagesheaf.scratch import checkpoint, ship_library, staged
 
@@ -101,19 +104,27 @@ class NearDuplicates:
         if not large.size:
             return links
         roots = merge_stars(links)
-        members = members.where(F.col("n").isNotNull()).join(roots, "doc_id", "left")
-        members = checkpoint(members.withColumn("root", F.coalesce("root", "doc_id")))
+        members = _with_roots(members.where(F.col("n").isNotNull()).withColumn("block", block), roots)
+        scattered = Lookup.of(self._cores(members).where("n_rest > 1").select("hood"))
+        if scattered.size:
+            blocks = scattered.join_to(members, "hood", "doc_id").select("doc_id", "hood", "block")
+            families = Families.measure(docs, blocks, self.shingle_words, self.min_percent)
+            roots = merge_stars(families.central_links().union(roots))
+            members = _with_roots(members.join(families.unlinkable(), "doc_id", "left_anti"), roots)
         return merge_stars(self._links_outside_cores(docs, members).union(roots))
 
-    def _links_outside_cores(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """Compare each block of documents outside their neighbourhood's heaviest component with every block."""
+    def _cores(self, members: DataFrame) -> DataFrame:
+        """Each neighbourhood's heaviest component as ``core``, and how many blocks it and the rest fill."""
         parts = members.groupBy("hood", "root").agg(F.sum(self._weight(_PAIRED_BLOCK_DOCUMENTS)).alias("weight"))
-        plans = parts.groupBy("hood").agg(
+        return parts.groupBy("hood").agg(
             F.max(F.struct("weight", "root"))["root"].alias("core"),
             F.ceil(F.max("weight")).alias("n_core"),
             F.ceil(F.sum("weight") - F.max("weight")).alias("n_rest"),
         )
-        members = join_small(members, plans.where("n_rest > 0"), "hood", "doc_id")
+
+    def _links_outside_cores(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """Compare each block of documents outside their neighbourhood's core with every block."""
+        members = join_small(members, self._cores(members).where("n_rest > 0"), "hood", "doc_id")
         in_core, n_core, n_rest = F.col("root") == F.col("core"), F.col("n_core"), F.col("n_rest")
         block = F.when(in_core, n_rest + _block_among(n_core)).otherwise(_block_among(n_rest))
         others = F.sequence(F.lit(0), F.when(in_core, n_rest).otherwise(n_rest + n_core) - 1)
@@ -141,22 +152,10 @@ class NearDuplicates:
             )
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of all ``texts`` in a row, and the bounds of each text's stretch."""
-    words = Words(texts, fold_case=True)
-    # Short texts are padded to one whole shingle.
-    padded_counts = np.where(words.counts > 0, np.maximum(words.counts, width), 0)
-    first = np.cumsum(padded_counts) - padded_counts
-    padded = np.zeros(padded_counts.sum(), np.uint64)
-    padded[np.repeat(first, words.counts) + places_in_runs(words.counts)] = words.hashes
-    counts = np.maximum(padded_counts - width + 1, 0)
-    places = places_in_runs(counts)
-    shingles = sequence_hashes(padded, np.repeat(first, counts) + places, width)
-    bounds = np.concatenate(([0], np.cumsum(counts)))
-    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        shingles[start:end].sort()
-    distinct = np.flatnonzero((places == 0) | (shingles != np.roll(shingles, 1)))
-    return shingles[distinct], np.searchsorted(distinct, bounds)
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tell each member the ``root`` of the component that it is known to be in so far."""
+    rooted = members.drop("root").join(roots, "doc_id", "left")
+    return checkpoint(rooted.withColumn("root", F.coalesce("root", "doc_id")))
 
 
 def _confirm(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pagesheaf.llm.arrays import shingle_sets
 from pagesheaf.llm.chosen_path import ChosenPathForest
-from pagesheaf.llm.near_duplicates import NearDuplicates, shingle_sets
+from pagesheaf.llm.near_duplicates import NearDuplicates
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, untidy
 from tests.support.compare import assert_same_rows
