@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
+from itertools import batched, zip_longest
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -23,6 +24,7 @@ from pagesheaf.schemas import FETCHES, SCHEMAS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_AGENT = "pagesheaf/0.1"
+MAX_BODY_BYTES = 32 * 2**20
 
 _URL_PUNCTUATION = "!$%&'()*+,/:;=?@[]~"
 _LOG_SCHEMA = pa.schema(
@@ -39,8 +41,12 @@ _LOG_SCHEMA = pa.schema(
 )
 
 
-def http_get(url: str, timeout: float) -> dict:
-    """The response to one GET as columns of the fetch log; no columns if there was no answer."""
+def http_get(url: str, timeout: float, max_body_bytes: int = MAX_BODY_BYTES) -> dict:
+    """The response to one GET as columns of the fetch log; no columns if there was no answer or it broke off.
+
+    A server may send without end. A body of over ``max_body_bytes`` is therefore logged as null, with its status and
+    headers, so that the page counts as failed and is never stored in part.
+    """
     try:
         parts = urlsplit(url)
         if parts.scheme not in ("http", "https"):
@@ -52,9 +58,12 @@ def http_get(url: str, timeout: float) -> dict:
         except HTTPError as error_page:
             response = error_page
         with response:
-            body = response.read()
+            body = response.read(max_body_bytes + 1)
+            too_long, bytes_missing = len(body) > max_body_bytes, getattr(response, "length", None)
     except (OSError, ValueError, HTTPException):
         return {}
+    if bytes_missing and not too_long:
+        return {}
     try:
         html = body.decode(response.headers.get_content_charset("utf-8"), "replace")
     except (LookupError, ValueError):
@@ -63,7 +72,7 @@ def http_get(url: str, timeout: float) -> dict:
         "http_status": response.status,
         "content_type": response.headers["Content-Type"],
         "content_language": response.headers["Content-Language"],
-        "html": html,
+        "html": None if too_long else html,
     }
 
 
@@ -81,20 +90,20 @@ class WebClient:
 
         One task serves all of a site's URLs, so the caller must limit their number per call.
         """
-        sites = requests.groupBy("site_id").agg(F.sort_array(F.collect_list(F.struct("fetch_id", "url"))).alias("urls"))
+        in_order = F.sort_array(F.collect_list(F.struct("fetch_id", "url", "site_id")))
+        sites = requests.groupBy("site_id").agg(in_order.alias("requests"))
         tasks = requests.sparkSession.sparkContext.defaultParallelism
         return sites.repartition(tasks).mapInArrow(self._fetch_sites, SCHEMAS[FETCHES])
 
     def _fetch_sites(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sites take turns together, so that a task holds only one response of each at a time."""
+        sites = (requests.as_py() for batch in batches for requests in batch["requests"])
         with ThreadPoolExecutor(self.sites_at_once) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), self.sites_at_once):
-                    yield from pool.map(self._fetch_site, batch.slice(start, self.sites_at_once).to_pylist())
-
-    def _fetch_site(self, site: dict) -> pa.RecordBatch:
-        rows = []
-        for wanted in site["urls"]:
-            time.sleep(self.pause_seconds)
-            sent = {"site_id": site["site_id"], "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
-            rows.append({**wanted, **sent, **self.get(wanted["url"], self.timeout_seconds)})
-        return pa.RecordBatch.from_pylist(rows, _LOG_SCHEMA)
+            for served in batched(sites, self.sites_at_once):
+                for turn in zip_longest(*served):
+                    yield pa.RecordBatch.from_pylist(list(pool.map(self._fetch_one, filter(None, turn))), _LOG_SCHEMA)
+
+    def _fetch_one(self, wanted: dict) -> dict:
+        time.sleep(self.pause_seconds)
+        fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        return {**wanted, "fetched_at": fetched_at, **self.get(wanted["url"], self.timeout_seconds)}

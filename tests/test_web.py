@@ -2,7 +2,9 @@
 
 import io
 from email.message import Message
+from http.client import HTTPResponse
 from itertools import pairwise
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -50,6 +52,25 @@ def test_failures_become_rows_instead_of_errors(monkeypatch, error, status):
     assert web.http_get("https://ok.test", 10).get("http_status") == status
 
 
+@pytest.mark.parametrize(
+    ("rest", "expected"),
+    [
+        (b"Content-Length: 5\r\n\r\nwhole", (200, "whole")),
+        (b"Transfer-Encoding: chunked\r\n\r\n2\r\nwh\r\n3\r\nole\r\n0\r\n\r\n", (200, "whole")),
+        (b"Content-Length: 8\r\n\r\ntoo long", (200, None)),
+        (b"\r\nof unknown length", (200, None)),
+        (b"Content-Length: 5\r\n\r\ncut", (None, None)),
+        (b"Transfer-Encoding: chunked\r\n\r\n5\r\ncut", (None, None)),
+    ],
+)
+def test_a_body_is_logged_whole_or_not_at_all(monkeypatch, rest, expected):
+    answer = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(b"HTTP/1.1 200 OK\r\n" + rest)))
+    answer.begin()
+    monkeypatch.setattr(web.request, "urlopen", lambda request, timeout: answer)
+    response = web.http_get("https://ok.test", 10, max_body_bytes=5)
+    assert (response.get("http_status"), response.get("html")) == expected
+
+
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "ftp://ok.test/a", "", "http://[broken/"])
 def test_only_http_urls_are_requested(monkeypatch, url):
     monkeypatch.setattr(web.request, "urlopen", lambda *_, **__: pytest.fail("requested"))
