@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py INPUTS OUTPUT``.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of ``documents``; further columns are dropped. :mod:`pagesheaf.llm.documents` tells how odd rows fare.
 """
 
+import argparse
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 from pagesheaf.llm.documents import DOCUMENT_COLUMNS, read_documents
 from pagesheaf.llm.mixing import SourceMix
 from pagesheaf.llm.near_duplicates import NearDuplicates
-from pagesheaf.llm.packing import packing_plan
+from pagesheaf.llm.packing import packed_pieces, sequences
 from pagesheaf.llm.quality import QualityRules
 from pagesheaf.llm.repeated_passages import remove_repeats
 from pagesheaf.llm.tokens import TokenizerFile
 from pagesheaf.scratch import new_folder, staged
+from pagesheaf.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens, repeated rows too, in sequences of 2,048: one row per piece, with its checksum."""
-    return packing_plan(docs, TokenizerFile(spark))
+    """Place every row's tokens, repeated rows too, in sequences of 2,048: one row per piece, with its ids."""
+    return packed_pieces(docs, TokenizerFile(spark))
 
 
 STAGES = [
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 docs = latest.enter_context(staged(stage(spark, docs, sf_dir)))
         last_stage(spark, docs, sf_dir).write.parquet(output_dir)
     return spark.read.parquet(output_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack documents into training sequences.")
+    parser.add_argument("inputs", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the Parquet tables pieces and sequences")
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session(), args.inputs, f"{args.output}/pieces")
+    sequences(pieces).write.parquet(f"{args.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()

@@ -69,9 +69,9 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.groupBy("doc_id").agg(F.min_by(row, preference).alias("row")).select("row.*")
 
 
-def attach(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join saved, narrow ``facts`` to documents on ``doc_id``. If they measure small, no text is shuffled."""
-    return docs.join(F.broadcast(facts) if fits_broadcast(facts) else facts, "doc_id", how)
+def attach(docs: DataFrame, facts: DataFrame, how: str = "inner", on: str = "doc_id") -> DataFrame:
+    """Join saved, narrow ``facts`` to bulky rows ``on`` a unique key. If they measure small, no text is shuffled."""
+    return docs.join(F.broadcast(facts) if fits_broadcast(facts) else facts, on, how)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

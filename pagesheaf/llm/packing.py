@@ -15,10 +15,11 @@ from pyspark.sql.types import LongType, StructType
 
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.llm.arrays import places_in_runs, run_bounds
+from pagesheaf.llm.documents import attach
 from pagesheaf.llm.tokens import ID_BYTES, TokenizerFile
 from pagesheaf.operators.ordering import number_and_count
 from pagesheaf.operators.skew import spread
-from pagesheaf.scratch import ship_library, staged
+from pagesheaf.scratch import checkpoint, new_folder, ship_library, staged
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 20_000
@@ -79,6 +80,24 @@ def packing_plan(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQU
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def packed_pieces(
+    docs: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES
+) -> DataFrame:
+    """The :func:`packing_plan` together with each piece's ``ids``, from which :func:`sequences` are put together.
+
+    The ids are written once, to a table in the session's shared folder that the result reads. Only lengths are sorted
+    and searched, and their places are then joined to that table.
+    """
+    spark = docs.sparkSession
+    folder = new_folder(spark, "pieces")
+    document_pieces(docs, tokenizer, capacity).withColumn("key", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    places = pack(pieces.select("doc_id", "piece", "length", "key"), capacity, pool_pieces)
+    placed = attach(pieces, checkpoint(places.select("key", "sequence_id", "offset")), on="key")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")

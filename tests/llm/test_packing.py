@@ -30,12 +30,12 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, name):
 
 
 @needs_tokenizers
-def test_every_row_can_be_read_back_from_the_sequences(spark):
+def test_every_row_can_be_read_back_from_the_sequences(spark, either_join):
     rng, capacity = random.Random(0), 64
     texts = [*ODD_TEXTS[:5], " a" * 63, " a" * 64, " a" * 127, *(prose(rng, rng.randrange(60)) for _ in range(300))]
     rows = [*enumerate(texts), (9, texts[9]), (None, "no id")]
-    pieces = packing.document_pieces(documents(spark, rows).selectExpr("*", "1 AS ids"), TokenizerFile(spark), capacity)
-    packed = packing.pack(pieces, capacity, pool_pieces=200)
+    docs = documents(spark, rows).selectExpr("*", "1 AS ids", "1 AS key")
+    packed = packing.packed_pieces(docs, TokenizerFile(spark), capacity, pool_pieces=200)
     sequences = {row.sequence_id: as_ids(row.ids) for row in packing.sequences(packed).collect()}
 
     found = defaultdict(dict)

@@ -35,12 +35,19 @@ def no_rows_dir(spark, tmp_path_factory):
 @needs_tokenizers
 @pytest.mark.parametrize(
     "query",
-    [queries.kd_tree_shards, queries.license_scan, queries.token_totals, queries.chat_transcripts, corpus_pipeline.run],
+    [queries.kd_tree_shards, queries.license_scan, queries.token_totals, queries.chat_transcripts],
 )
 def test_empty_tables_give_empty_results(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
+@needs_tokenizers
+def test_the_pipeline_writes_empty_tables_for_no_documents(spark, no_rows_dir, tmp_path):
+    corpus_pipeline.main([no_rows_dir, str(tmp_path)])
+    written = [spark.read.parquet(str(tmp_path / name)) for name in ("pieces", "sequences")]
+    assert all(table.isEmpty() and "ids" in table.columns for table in written)
+
+
 def test_substring_dedup_from_the_command_line(spark, sample_dir, texts, tmp_path):
     main(["substring_dedup", sample_dir, str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), brute_force.without_repeats(texts))
@@ -101,3 +108,4 @@ def test_each_stage_of_the_pipeline_acts_on_all_that_the_one_before_kept(spark,
         for start, end in pairwise([0, *range(len(ids) % 2048 + 1, len(ids) + 2, 2048)]):
             expected.append((row.doc_id, start, zlib.crc32(struct.pack(f"<{end - start}I", *[*ids, 0][start:end]))))
     assert_same_rows([(row.doc_id, row.start, row.ids_crc32) for row in pieces], expected)
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in pieces)
