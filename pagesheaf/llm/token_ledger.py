@@ -4,7 +4,8 @@ A batch of changes becomes entries with a sign: plus for a document's new count,
 are additive, so the new ones are the old ones plus the batch's entries, and only new or changed texts are tokenized.
 
 Each batch writes a new folder, which counts only once a small marker named after the batch points to it. A batch
-that is interrupted leaves no trace in the totals, and one that is delivered again changes nothing.
+that is interrupted leaves no trace in the totals, and one that is delivered again changes nothing. Now and then
+a batch also writes the *balance* of all entries so far, and later batches read nothing older.
 """
 
 import hashlib
@@ -21,7 +22,9 @@ from pagesheaf.scratch import checkpoint
 
 GROUPS = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
+BALANCE_EVERY = 32
 
+_WITH_BALANCE = "-balance"
 _TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, n_bytes bigint"
 _ENTRIES = f"doc_id bigint, digest bigint, {_TOTALS}"
 
@@ -31,11 +34,12 @@ class TokenLedger:
 
     Every method that takes a ``batch_id`` does nothing, and returns ``False``, if that batch is committed already.
     Odd rows are treated as :mod:`pagesheaf.llm.documents` says: a null text is a document of no tokens, and a null
-    source or language has totals of its own.
+    source or language has totals of its own. One in ``balance_every`` batches writes a balance.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, balance_every: int = BALANCE_EVERY):
         self._spark = spark
+        self._balance_every = balance_every
         self._folder = SharedPath(spark, folder)
         self._markers = self._folder / "committed"
 
@@ -83,18 +87,26 @@ class TokenLedger:
             return False
         batch = self._folder.new_child("batch")
         make_entries().write.parquet(f"{batch}/entries")
-        entries = self._spark.read.schema(_ENTRIES).parquet(f"{batch}/entries").select(*GROUPS, *MEASURES)
-        _netted(self._read("totals", _TOTALS, markers[-1:]).unionByName(entries)).write.parquet(f"{batch}/totals")
+        entries, kind = self._spark.read.schema(_ENTRIES).parquet(f"{batch}/entries"), ""
+        totals = self._read("totals", _TOTALS, markers[-1:]).unionByName(entries.select(*GROUPS, *MEASURES))
+        _netted(totals).write.parquet(f"{batch}/totals")
+        if (len(markers) + 1) % self._balance_every == 0:
+            _netted(self._entries().unionByName(entries), "doc_id", "digest").write.parquet(f"{batch}/balance")
+            kind = _WITH_BALANCE
         if self._markers_in_order() != markers:
             raise FileExistsError(f"Another job has committed to {self._folder} in the meantime")
-        (self._markers / f"{len(markers):010}-{batch_name}").publish_text(str(batch).rpartition("/")[2])
+        (self._markers / f"{len(markers):010}{kind}-{batch_name}").publish_text(str(batch).rpartition("/")[2])
         return True
 
     def _markers_in_order(self) -> list[str]:
         return [name for name in self._markers.names() if "." not in name]
 
     def _entries(self) -> DataFrame:
-        return self._read("entries", _ENTRIES, self._markers_in_order())
+        """The latest balance and the entries since."""
+        markers = self._markers_in_order()
+        n_balanced = max((n for n, marker in enumerate(markers, 1) if _WITH_BALANCE in marker), default=0)
+        balance = self._read("balance", _ENTRIES, markers[:n_balanced][-1:])
+        return balance.union(self._read("entries", _ENTRIES, markers[n_balanced:]))
 
     def _read(self, table: str, schema: str, markers: list[str]) -> DataFrame:
         paths = [f"{self._folder}/{(self._markers / marker).read_text()}/{table}" for marker in markers]
