@@ -57,13 +57,18 @@ class Families:
         least_ids = linked.groupBy("hood").agg(F.min("doc_id").alias("other_id"))
         return join_small(linked, least_ids, "hood", "doc_id").select("doc_id", "other_id")
 
-    def unlinkable(self) -> DataFrame:
+    def unlinkable(self, among: DataFrame | None = None) -> DataFrame:
         """The ``doc_id`` of those that stay below the threshold with every member, whatever they have in common.
 
-        A task sees one row for each value of ``n_shared``, which the lengths of the texts bound.
+        With ``among``, only the members with one of its ``doc_id`` count as partners. A task sees one row for each
+        value of ``n_shared``, which the lengths of the texts bound.
         """
         kind, credit = F.struct("hood", "n_shared"), 2 * (100 + self.min_percent) * F.col("n_shared")
-        partners = self.members.groupBy("hood", "n_shared").agg(F.min("excess").alias("excess"))
+        members, excess = self.members, F.col("excess")
+        if among is not None:
+            members = members.join(among.select("doc_id", F.lit(True).alias("is_partner")), "doc_id", "left")
+            excess = F.when(F.col("is_partner"), excess)
+        partners = members.groupBy("hood", "n_shared").agg(F.min(excess).alias("excess"))
         family = Window.partitionBy("hood")
         from_fewer = F.max(credit - F.col("excess")).over(family.orderBy("n_shared"))
         from_more = credit - F.min("excess").over(family.orderBy(F.desc("n_shared")))

@@ -7,7 +7,9 @@
 4. A neighbourhood too large for a task is cut into blocks. Overlapping blocks join most of a large group of near
    copies into one *core* at linear cost.
 5. If more than a block of documents is left outside the core, :mod:`~pagesheaf.llm.families` settles, again at linear
-   cost, those that are certainly linked and those that cannot be. Only the rest then meet all others, block by block.
+   cost, those that are certainly linked and those that cannot be.
+6. Where core and rest are both large, as with the copies of several similar originals, the core meets only those that
+   may reach it, and the rest become a neighbourhood of their own. Whatever is left meets all others, block by block.
 """
 
 from collections.abc import Iterator
@@ -33,6 +35,8 @@ BLOCK_SHINGLES = 2**19
 _OVERLAPPING_BLOCK_DOCUMENTS = 64
 _PAIRED_BLOCK_DOCUMENTS = 1024
 _LENT_ONE_IN = 6
+# Setting a core aside takes two passes over its neighbourhood. It must save more, and shrink it by a fixed share.
+_WORTH_DIVIDING = "n_core * n_rest > 2 * (n_core + n_rest) AND 8 * n_core >= n_rest"
 _MATRIX_CELLS = 2**22
 _SKETCH_CHUNK_BYTES = 2**20
 
@@ -111,6 +115,12 @@ class NearDuplicates:
             families = Families.measure(docs, blocks, self.shingle_words, self.min_percent)
             roots = merge_stars(families.central_links().union(roots))
             members = _with_roots(members.join(families.unlinkable(), "doc_id", "left_anti"), roots)
+            divided = Lookup.of(self._cores(members).where(_WORTH_DIVIDING))
+            if divided.size:
+                placed = checkpoint(divided.join_to(members, "hood", "doc_id", "left"))
+                rest = self._confirmed(docs, placed.where("root != core").select("doc_id", "hood", "size"))
+                roots = roots.union(rest).union(self._links_into_cores(docs, placed.where("core IS NOT NULL")))
+                members = placed.where("core IS NULL").select(members.columns)
         return merge_stars(self._links_outside_cores(docs, members).union(roots))
 
     def _cores(self, members: DataFrame) -> DataFrame:
@@ -122,12 +132,26 @@ class NearDuplicates:
             F.ceil(F.sum("weight") - F.max("weight")).alias("n_rest"),
         )
 
+    def _links_into_cores(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """Compare each core with those ``members``, given with their :meth:`_cores`, that are near its centre."""
+        blocks = members.select("doc_id", "hood", _paired_block().alias("block"))
+        families = Families.measure(docs, blocks, self.shingle_words, self.min_percent)
+        distant = families.unlinkable(among=members.where("root = core"))
+        near = checkpoint(members.join(distant, "doc_id", "left_anti").drop("n_rest"))
+        n_rest = F.ceil(F.sum(self._weight(_PAIRED_BLOCK_DOCUMENTS))).alias("n_rest")
+        near = join_small(near, near.where("root != core").groupBy("hood").agg(n_rest), "hood", "doc_id")
+        return self._links_between_blocks(docs, near, F.col("n_core"))
+
     def _links_outside_cores(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """Compare each block of documents outside their neighbourhood's core with every block."""
         members = join_small(members, self._cores(members).where("n_rest > 0"), "hood", "doc_id")
-        in_core, n_core, n_rest = F.col("root") == F.col("core"), F.col("n_core"), F.col("n_rest")
-        block = F.when(in_core, n_rest + _block_among(n_core)).otherwise(_block_among(n_rest))
-        others = F.sequence(F.lit(0), F.when(in_core, n_rest).otherwise(n_rest + n_core) - 1)
+        return self._links_between_blocks(docs, members, F.col("n_core") + F.col("n_rest"))
+
+    def _links_between_blocks(self, docs: DataFrame, members: DataFrame, n_partners: Column) -> DataFrame:
+        """Compare each :func:`_paired_block` outside the core with the first ``n_partners`` blocks."""
+        block, n_core = _paired_block(), F.col("n_core")
+        outer_blocks = F.sequence(n_core, n_core + F.col("n_rest") - 1)
+        others = F.when(block < n_core, outer_blocks).otherwise(F.sequence(F.lit(0), n_partners - 1))
         tiles = F.transform(others, lambda other: F.array("hood", F.least(block, other), F.greatest(block, other)))
         return self._links_within(docs, members, tiles)
 
@@ -179,3 +203,9 @@ def _confirm(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:
 
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
+
+
+def _paired_block() -> Column:
+    """A member's block in its neighbourhood: the core fills the first ``n_core``, and the rest ``n_rest`` more."""
+    n_core, n_rest = F.col("n_core"), F.col("n_rest")
+    return F.when(F.col("root") == F.col("core"), _block_among(n_core)).otherwise(n_core + _block_among(n_rest))
