@@ -1,11 +1,13 @@
 """Classification of content by the keywords that occur in it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.expressions import constant, let
-from pagesheaf.operators.terms import TermTable
+from pagesheaf.operators.terms import TermTable, slices
 
 
 class Taxonomy(TermTable):
@@ -33,11 +35,13 @@ class Taxonomy(TermTable):
         return self.table.select("category").distinct()
 
     def for_each_category(self, rows: DataFrame) -> DataFrame:
-        """Every row once for each ``category``."""
+        """Every row once for each ``category``. Rows are repeated where they are, for a slice of names at a time."""
         if self.inline_entries is None:
-            return rows.crossJoin(self.categories())
-        names = sorted({category for category, _ in self.inline_entries})
-        return rows.withColumn("category", F.explode(constant(names, "array<string>")))
+            lists = [[row.category for row in part] for part in slices(self.categories())]
+        else:
+            lists = [sorted({category for category, _ in self.inline_entries})]
+        repeated = (rows.withColumn("category", F.explode(constant(names, "array<string>"))) for names in lists)
+        return reduce(DataFrame.union, repeated)
 
 
 def category_scores(hits: Column) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant, let
@@ -51,10 +51,8 @@ class TermTable:
     def _matching_entries(self, texts: DataFrame) -> DataFrame:
         """A ``_text_key`` and an entry for every match of a large table. Only matches become rows."""
         texts, found = checkpoint(texts), []
-        numbered, count = number_and_count(self.table, self.COLUMNS, "_place", start=0)
-        for start in range(0, count, SLICE_ENTRIES):
-            entries = numbered.where(F.col("_place").between(start, start + SLICE_ENTRIES - 1)).select(*self.COLUMNS)
-            hits = F.inline_outer(self._found_in(F.col("_text"), entries.collect()))
+        for entries in slices(self.table):
+            hits = F.inline_outer(self._found_in(F.col("_text"), entries))
             found.append(checkpoint(texts.select("_text_key", hits).dropna()))
         return reduce(DataFrame.union, found)
 
@@ -68,6 +66,13 @@ class TermTable:
         return constant([dict(zip(cls.COLUMNS, entry)) for entry in entries], f"array<struct<{fields}>>")
 
 
+def slices(settings: DataFrame) -> Iterator[list[Row]]:
+    """The rows of a table of settings in order, a bounded number at a time."""
+    numbered, count = number_and_count(settings, settings.columns, "_place", start=0)
+    for start in range(0, count, SLICE_ENTRIES):
+        yield numbered.where(F.col("_place").between(start, start + SLICE_ENTRIES - 1)).drop("_place").collect()
+
+
 def key_texts(rows: DataFrame, text: Column) -> tuple[DataFrame, DataFrame]:
     """``rows`` with a ``_text_key``, and each distinct text once as ``(_text_key, _text)``."""
     keyed = checkpoint(rows.withColumns({"_text_key": F.sha2(text, 256), "_row": F.monotonically_increasing_id()}))
