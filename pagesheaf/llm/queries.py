@@ -5,8 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesheaf.files import SharedPath
 from pagesheaf.llm.chat import format_conversations
 from pagesheaf.llm.documents import read_documents, text_or_empty, words_of
+from pagesheaf.llm.lexical_search import SearchIndex
 from pagesheaf.llm.license_templates import MENTION
 from pagesheaf.llm.licenses import labels_of, scan_licenses
 from pagesheaf.llm.mixing import SourceMix
@@ -15,9 +17,12 @@ from pagesheaf.llm.packing import packing_plan
 from pagesheaf.llm.quality import QualityRules
 from pagesheaf.llm.repeated_passages import remove_repeats
 from pagesheaf.llm.sharding import assign_shards
+from pagesheaf.llm.simhash import SimHash
 from pagesheaf.llm.token_ledger import TokenLedger
 from pagesheaf.llm.tokens import TokenizerFile
-from pagesheaf.scratch import new_folder
+from pagesheaf.llm.vector_codes import ProductQuantizer
+from pagesheaf.operators.skew import join_small
+from pagesheaf.scratch import checkpoint, new_folder, shared_folder
 
 
 def kd_tree_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
@@ -94,3 +99,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix as large as the corpus takes of each document, with sources weighted 5, 2, 1."""
     plan = SourceMix().plan(read_documents(spark, data_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints over 4-word shingles differ in at most 4 of their 64 bits."""
+    groups = SimHash().groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, and tell what it and all vectors of its label lose by that."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codebooks = ProductQuantizer().fit(embeddings)
+    # Wrapped in a struct, a null label joins like any other.
+    codes = checkpoint(codebooks.encode(embeddings, "vec_id", "label")).withColumn("label", F.struct("label"))
+    per_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    return join_small(codes, per_label, "label", "vec_id").select("vec_id", code, "error", "label_error", digest)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, index_dir: str | None = None, depth: int = 20) -> DataFrame:
+    """Rank all documents by BM25 for each benchmark item. The index is kept only if ``index_dir`` is given."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    with SharedPath(spark, shared_folder(spark)).temporary_folder("index") as scratch:
+        index = SearchIndex.build(read_documents(spark, data_dir), index_dir or str(scratch), query_log=items)
+        return index.search(items, depth)
