@@ -63,7 +63,7 @@ class Codebooks:
         """
         usable = _usable(rows, vector).select(*map(quoted, carried), quoted(vector))
         usable = usable.toDF(*(f"column{place}" for place in range(len(carried))), "vector")
-        schema = StructType(usable.schema.fields[:-1]).add("code", "binary").add("error", "bigint")
+        schema = StructType(usable.schema.fields[:-1]).add("code", "binary").add("error", "long")
 
         def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, parts in self._blocks(batches):

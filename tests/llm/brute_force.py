@@ -1,13 +1,15 @@
 """Slow and obvious versions of the corpus operators, on ``{doc_id: text}``."""
 
 import hashlib
+import math
 import os
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import combinations, cycle
 
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -114,3 +116,62 @@ def maximal_conversations(chats):
             text = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in chat)
             rows.append((conv_id, len(chat), len(copies), text))
     return rows
+
+
+def simhash(text):
+    """The unsigned fingerprint over 4-word shingles."""
+    own = words(lower_ascii(text))
+    hashes = [xxh64_intdigest(" ".join(run).encode(), 42) for run in runs(own, min(4, len(own)))] if own else []
+    digits = zip(*(f"{value:064b}" for value in hashes))
+    return int("0" + "".join("1" if 2 * column.count("1") > len(hashes) else "0" for column in digits), 2)
+
+
+def hamming_components(fingerprints, radius=4):
+    """``{doc_id: least id that it is connected with}``, given ``{doc_id: fingerprint}``."""
+    component = {doc_id: doc_id for doc_id in fingerprints}
+    for (one, own), (other, theirs) in combinations(fingerprints.items(), 2):
+        if component[one] != component[other] and ((own ^ theirs) % 2**64).bit_count() <= radius:
+            low, high = sorted((component[one], component[other]))
+            component = {doc_id: low if root == high else root for doc_id, root in component.items()}
+    return component
+
+
+def vector_codes(vectors, n_parts=16, n_entries=64, n_rounds=2):
+    """The codebooks, and ``(code, error)`` of each of the equally long ``vectors``, whose first ones are the seeds."""
+    width = len(vectors[0]) // n_parts
+
+    def nearest(part, entries):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), index) for index, entry in enumerate(entries))
+
+    codebooks, assigned = [], []
+    for start in range(0, n_parts * width, width):
+        parts = [[math.floor(256 * x) for x in vector[start : start + width]] for vector in vectors]
+        entries = parts[:n_entries]
+        for _ in range(n_rounds):
+            members = defaultdict(list)
+            for part in parts:
+                members[nearest(part, entries)[1]].append(part)
+            entries = [[sum(xs) // len(xs) for xs in zip(*members[i])] or old for i, old in enumerate(entries)]
+        codebooks.append(entries)
+        assigned.append([nearest(part, entries) for part in parts])
+    return codebooks, [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*assigned)]
+
+
+def ranking(texts, queries, depth=20):
+    """``(item_id, rank, doc_id, score)`` by scoring every document for every query."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text))
+
+    counts = {doc_id: Counter(terms(text)) for doc_id, text in texts.items() if terms(text)}
+    n_terms, df = sum(own.total() for own in counts.values()), Counter(t for own in counts.values() for t in own)
+    weights = {term: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * n + 1))) for term, n in df.items()}
+    rows = []
+    for item_id, query in queries.items():
+        asked, scores = terms(query), []
+        for doc_id, own in counts.items():
+            norm = 75 + 25 * own.total() * len(counts) // n_terms
+            score = sum(weights[t] * (10**9 * own[t] // (1000 * own[t] + 12 * norm)) for t in asked if t in own)
+            scores += [(-score, doc_id)] if score else []
+        rows += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scores)[:depth], 1)]
+    return rows
