@@ -1,8 +1,8 @@
 """Title, text and links of an HTML page, each found in one regular-expression pass.
 
-The patterns divide a page into tags, comments and text where HTML5 does, so a ``>`` in a quoted attribute,
-a tag inside a script and a page that is cut off all come out right. Repetitions are possessive: matching
-takes linear time and constant stack, whatever the page holds.
+A page is divided into tags, comments and text where HTML5 does, so a ``>`` in a quoted attribute, a tag inside a script
+and a page that is cut off all come out right. Each function first applies
+:func:`~pagesheaf.functions.foreign_content.as_plain_html`, unless it is told that the page is ``plain`` already.
 """
 
 from pyspark.sql import Column
@@ -10,77 +10,65 @@ from pyspark.sql import functions as F
 
 from pagesheaf.functions.entities import decode_entities
 from pagesheaf.functions.expressions import let
-
-_SPACE = r"\t\n\f\r "
-_END_OF_NAME = rf"(?=[{_SPACE}/>])"
-_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
-_VALUE = rf"""(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
-_ATTRIBUTE_OR_GAP = rf"(?:[{_SPACE}/]++|[^>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+)"
-_ATTRIBUTES = rf"{_ATTRIBUTE_OR_GAP}*+"
-
-
-def _opening(element: str) -> str:
-    return rf"{element}{_END_OF_NAME}{_ATTRIBUTES}"
-
-
-def _up_to_closing(element: str) -> str:
-    return rf"(?:[^<]++|<(?!/{element}{_END_OF_NAME}))*+"
-
-
-# Between "<!--" and "-->" a script may write another script, whose end tag does not end the outer one.
-_NOT_SCRIPT_END = rf"<(?!/script{_END_OF_NAME})"
-_INNER_SCRIPT = rf"<script{_END_OF_NAME}(?:[^<-]++|-(?!->)|{_NOT_SCRIPT_END})*+(?:</script)?+"
-_SCRIPT_COMMENT = rf"<!(?=--)(?:[^<-]++|-(?!->)|{_INNER_SCRIPT}|{_NOT_SCRIPT_END})*+"
-
-# The kinds of markup, each without its leading "<". Any of them may be ended by the end of the page.
-_COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
-_SCRIPT = rf"{_opening('script')}(?:[^<]++|{_SCRIPT_COMMENT}|{_NOT_SCRIPT_END})*+"
-_STYLE = _opening("style") + _up_to_closing("style")
-_LITERAL_ELEMENT = _opening("(?<name>title|textarea)") + ">(?<literal>" + _up_to_closing(r"\k<name>") + ")"
-_RAW_ELEMENT = _opening("(?<box>xmp|iframe|noframes|noembed)") + ">(?<raw>" + _up_to_closing(r"\k<box>") + ")"
-_TAG = rf"/?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+"
-_DECLARATION = r"(?:[!?]|/(?!\z))[^>]*+>?+"
-
-# Within SVG and MathML, "<title/>" and "<style/>" are complete. They are taken to be there if such an element ends,
-# or another of their kind follows, before the next one begins.
-_SELF_CLOSED = rf"{_opening('(?:title|style)')}(?<=/)>"
-_FOREIGN = rf"(?:svg|math){_END_OF_NAME}"
-_FOREIGN_EMPTY = rf"{_SELF_CLOSED}(?=(?:[^<]++|<(?!/?{_FOREIGN}|{_SELF_CLOSED}))*+<(?!{_FOREIGN}))"
-_MARKUP = "|".join([_COMMENT, _FOREIGN_EMPTY, _SCRIPT, _STYLE, _LITERAL_ELEMENT, _RAW_ELEMENT, _TAG, _DECLARATION])
-
-_HREF_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|(?<!["'])[^{_SPACE}>]*+)["']?+"""
-_FIRST_HREF = rf"(?:(?!href[{_SPACE}/>=]){_ATTRIBUTE_OR_GAP})*+href{_EQUALS}{_HREF_VALUE}"
-_ANCHOR = rf"a{_END_OF_NAME}{_FIRST_HREF}{_ATTRIBUTES}>"
-
-_BEFORE_TITLE = rf"(?:[^<]++|<{_FOREIGN_EMPTY}|<(?!title{_END_OF_NAME})(?:{_MARKUP})?+)*+"
-_FIRST_TITLE = rf"(?i)\A{_BEFORE_TITLE}<{_opening('title')}(>{_up_to_closing('title')})"
-_FIRST_TITLE_GROUP = 5
-
-# Stands in for removed markup while entities are decoded, so that "&am<b>p;" is not taken for one.
-_SEAM = "\x00"
-# Stands on both sides of raw text, in which entities are not decoded. U+FDD0 is set aside for such internal use.
-_RAW_EDGE = "\ufdd0"
-
-
-def title_source(html: Column) -> Column:
+from pagesheaf.functions.foreign_content import as_plain_html
+from pagesheaf.functions.html_syntax import (
+    ATTRIBUTE_OR_GAP,
+    ATTRIBUTES,
+    END_OF_NAME,
+    EQUALS,
+    LITERAL_NAMES,
+    NAME,
+    NO_MARKUP,
+    PLAINTEXT,
+    SILENT,
+    SPACE,
+    TEXT_ELEMENT,
+    opening,
+    up_to_closing,
+)
+
+_MARKUP = "|".join([TEXT_ELEMENT, PLAINTEXT, SILENT])
+_TEXT_OR_MARKUP = rf"(?i)(?<text>(?:[^<]++|<{NO_MARKUP})++|<{TEXT_ELEMENT}|<{PLAINTEXT})|<(?:{SILENT})"
+
+_HREF_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|(?<!["'])[^{SPACE}>]*+)["']?+"""
+_FIRST_HREF = rf"(?:(?!href[{SPACE}/>=]){ATTRIBUTE_OR_GAP})*+href{EQUALS}{_HREF_VALUE}"
+_ANCHOR = rf"a{END_OF_NAME}{_FIRST_HREF}{ATTRIBUTES}>"
+
+_BEFORE_TITLE = rf"(?:[^<]++|<(?!title{END_OF_NAME})(?:{_MARKUP})?+)*+"
+_FIRST_TITLE = rf"(?i)\A{_BEFORE_TITLE}<{opening('title')}(>{up_to_closing('title')})"
+_FIRST_TITLE_GROUP = 2
+
+
+def title_source(html: Column, plain: bool = False) -> Column:
     """What stands inside the first ``title`` element, not yet decoded; null if the page has none."""
     return let(
-        F.regexp_extract(html, _FIRST_TITLE, _FIRST_TITLE_GROUP),
+        F.regexp_extract(html if plain else as_plain_html(html), _FIRST_TITLE, _FIRST_TITLE_GROUP),
         lambda found: F.when(found.startswith(">"), F.substr(found, F.lit(2))),
     )
 
 
-def readable_text(html: Column) -> Column:
-    """All text outside tags, comments, scripts and styles, decoded and joined without a separator."""
-    text = F.regexp_replace(html, f"(?i)<(?:{_MARKUP})", _SEAM + "${literal}" + _RAW_EDGE + "${raw}" + _RAW_EDGE)
-    pieces = F.split(F.replace(text, F.lit(_RAW_EDGE * 2)), _RAW_EDGE)
-    decoded = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, decode_entities(piece)).otherwise(piece))
-    return F.replace(F.array_join(decoded, ""), F.lit(_SEAM))
+def readable_text(html: Column, plain: bool = False) -> Column:
+    """All text outside tags, comments, scripts and styles, decoded and joined without a separator or null characters.
+
+    Each token is decoded on its own, so that ``&am<b>p;`` is not taken for an entity.
+    """
+    tokens = F.array_remove(F.regexp_extract_all(html if plain else as_plain_html(html), F.lit(_TEXT_OR_MARKUP), 1), "")
+    pieces = F.transform(tokens, lambda token: F.when(token.startswith("<"), _inner_text(token)).otherwise(token))
+    decoded = F.transform(pieces, lambda piece: F.when(piece.contains("&"), decode_entities(piece)).otherwise(piece))
+    return F.replace(F.array_join(decoded, ""), F.lit("\x00"))
 
 
-def hrefs(html: Column) -> Column:
+def hrefs(html: Column, plain: bool = False) -> Column:
     """The decoded, non-empty ``href`` values of the page's complete ``a`` tags, in source order."""
+    html = html if plain else as_plain_html(html)
     found = F.array_remove(F.regexp_extract_all(html, F.lit(f"(?i)<(?:{_ANCHOR}|{_MARKUP})"), 1), "")
     return F.transform(
         found, lambda href: F.when(href.contains("&"), decode_entities(href, in_attribute=True)).otherwise(href)
     )
+
+
+def _inner_text(token: Column) -> Column:
+    """A token without its start tag, if it has one. Raw text is escaped, so that decoding gives it back."""
+    inner = F.regexp_replace(token, f"(?i)^<{NAME}{ATTRIBUTES}>", "")
+    is_raw = token.rlike(f"(?i)^<(?!{'|'.join(LITERAL_NAMES)})[a-z]")
+    return F.when(is_raw, F.replace(inner, F.lit("&"), F.lit("&amp;"))).otherwise(inner)

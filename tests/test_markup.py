@@ -43,6 +43,25 @@ def test_text_examples(spark):
     assert evaluate(spark, markup.readable_text, examples) == list(examples.values())
 
 
+def test_text_keeps_every_character_and_follows_raw_and_foreign_content(spark):
+    examples = {
+        "<p>a\ufdd0 &amp; &eacute;\ufdd0\ufdd0\x01</p>": "a\ufdd0 & é\ufdd0\ufdd0\x01",
+        "a<plaintext><b>&amp;</b></plaintext><svg>\n<i>": "a<b>&amp;</b></plaintext><svg>\n<i>",
+        "<svg><![CDATA[x<y]]></svg>": "x<y",
+        "<svg>&am<![CDATA[p; &lt;]]]><![cdata[no]]></svg><![CDATA[no>yes]]>": "&amp; &lt;]yes]]>",
+        "<math><![CDATA[<b>never closed": "<b>never closed",
+        "<svg/><![CDATA[a]]><svg><svg></svg><![CDATA[b]]></SVG><![CDATA[c]]>": "b",
+        "<svg><g><p><![CDATA[a]]><title/><i>b": "<i>b",
+        "<svg><desc><![CDATA[a]]></desc><title>b<tspan>c</tspan><![CDATA[<d>]]></title></svg>": "abc<d>",
+        "<svg><foreignObject><xmp><i></xmp><p><![CDATA[a]]></p></foreignObject><![CDATA[b]]></svg>": "<i>b",
+        "<svg><script/>a<style>x</style>b<plaintext><g>c</g><xmp><g>&lt;</xmp></svg>": "abc<",
+        "<script src=x /><svg></script><![CDATA[a]]>b<svg><style/></svg>c": "bc",
+        "<!-- <svg> --><a title='<svg>'><script><svg></script><![CDATA[a]]><textarea/><svg><b>": "<svg><b>",
+        "<svg><title/></svg>x" * 700: "x" * 700,
+    }
+    assert evaluate(spark, markup.readable_text, examples) == list(examples.values())
+
+
 def test_title_examples(spark):
     examples = {
         "no title": None,
@@ -51,6 +70,8 @@ def test_title_examples(spark):
         "<title": None,
         "<svg><title/></svg><iframe><title>x</title></iframe><title>A</title>": "A",
         "<!-- <title>Draft</title> --><script>'<title>'</script><TITLE lang=en> A </TITLE><title>B</title>": " A ",
+        "<svg><title>A<tspan>&amp;</tspan><![CDATA[&]]></title></svg><title>B</title>": "A&amp;&amp;",
+        "<plaintext><title>A</title>": None,
         "<meta content='<title>x</title>'><title>cut": "cut",
     }
     assert evaluate(spark, markup.title_source, examples) == list(examples.values())
@@ -62,19 +83,21 @@ def test_href_examples(spark):
         "<a href=''><a name=x><a href><a href href=x><area href=m><a data-href=n><a title='href=o'>": [],
         "<!-- <a href=a> --><script><a href=b></script><a href=c": [],
         '<a href="cut off': [],
+        "<svg><![CDATA[><a href=a>]]><script/><style></style><a href=b></svg><plaintext><a href=c>": ["b"],
         "<svg><title/></svg><a href=a><noframes><a href=b></noframes><a href=c><xmp><a href=d>": ["a", "c"],
         "<a href='?a=1&amp;b=2&copy=3&copy'>": ["?a=1&b=2&copy=3©"],
     }
     assert evaluate(spark, markup.hrefs, examples) == list(examples.values())
 
 
-def test_random_markup_is_divided_as_the_tokenizer_divides_it(spark):
+@pytest.mark.parametrize("start", ["", "<svg><title/></svg>"])
+def test_random_markup_is_divided_as_the_tokenizer_divides_it(spark, start):
     pieces = "< > </ / <! <? <!-- --> - ! = \" ' <a <A href =x <p"
     pieces += " <title> </title <textarea> </textarea> <style> </style"
     pieces = [*pieces.split(), " ", " ", " ", "\n", "x", "é", "&amp;", "&", "<a href=", "<a href='y'>", ">", ">"]
     rng = random.Random(0)
     pages = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(20_000)]
-    for page, found in zip(pages, evaluate(spark, all_parts, pages)):
+    for page, found in zip(pages, evaluate(spark, all_parts, [start + page for page in pages])):
         assert tuple(found) == astuple(read_markup(page)), page
 
 
@@ -95,7 +118,11 @@ def test_numbered_entities_are_decoded(spark):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<", "<a ", "<a b='", "<!--", "<script><!--<script>", "<title", "<title/>", "&", "&#1", "<b>x"]
+    "unit",
+    [
+        *["<", "<a ", "<a b='", "<!--", "<script><!--<script>", "<title", "<title/>", "&", "&#1", "<b>x"],
+        *["<svg ", "<svg>", "<svg><![CDATA["],
+    ],
 )
 def test_huge_hostile_pages_neither_overflow_nor_take_long(spark, unit):
     started = time.monotonic()
