@@ -1,7 +1,8 @@
 """Getting rows out of and into one SQLite file, inside a task. All else is in :mod:`pagesheaf.sources.sqlite`.
 
 A row travels as a list of cells. A cell has one field for each of SQLite's storage classes, of which at most one is
-set, so every value keeps its type whatever its column declares.
+set, so every value keeps its type whatever its column declares. Texts travel as their bytes, since SQLite does not
+demand that they be valid UTF-8.
 """
 
 import os
@@ -32,6 +33,8 @@ CHUNK_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_CHUNK = 500
+_VALUE_OR_TEXT = "coalesce(?, CAST(? AS TEXT))"
+_FETCHED_AS = {int: pa.int64(), float: pa.float64(), bytearray: pa.binary(), bytes: pa.binary()}
 _USER_TABLES = """
     SELECT name, sql, wr FROM pragma_table_list JOIN sqlite_schema USING (name, type)
     WHERE type = 'table' AND name NOT GLOB 'sqlite_*'
@@ -55,7 +58,6 @@ def unload(folder: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             yield pa.RecordBatch.from_pylist([{"file": item["file"], "error": str(error)}], CHUNK_SCHEMA)
             continue
         with closing(db):
-            db.text_factory = lambda data: data.decode(errors="ignore")
             recorded = any(table == STORE_TABLE for table, _, _ in tables)
             store = _values(db, f"SELECT name FROM {STORE_TABLE}")[0] if recorded else None
             for table, definition, without_row_ids in (entry for entry in tables if entry[0] != STORE_TABLE):
@@ -120,21 +122,25 @@ def _insert(db: sqlite3.Connection, rows: pa.RecordBatch) -> None:
     if not _values(db, "SELECT name FROM pragma_table_list(?)", table):
         db.execute(definition)
     cells = rows["cells"].flatten()
-    values = np.full(len(cells), None, object)
+    values = np.full((len(cells), 2), None, object)
     for kind in cells.flatten():
-        values[np.flatnonzero(kind.is_valid())] = np.array(kind.drop_null().to_pylist(), object)
-    target, marks = f"{quoted(table)} ({', '.join(map(quoted, columns))})", ", ".join("?" * len(columns))
-    db.executemany(f"REPLACE INTO {target} VALUES ({marks})", values.reshape(-1, len(columns)).tolist())
+        is_text = kind.type in (pa.string(), pa.large_string())
+        held = kind.drop_null().cast(pa.large_binary()) if is_text else kind.drop_null()
+        values[np.flatnonzero(kind.is_valid()), int(is_text)] = np.array(held.to_pylist(), object)
+    target, marks = f"{quoted(table)} ({', '.join(map(quoted, columns))})", ", ".join([_VALUE_OR_TEXT] * len(columns))
+    db.executemany(f"REPLACE INTO {target} VALUES ({marks})", values.reshape(-1, 2 * len(columns)).tolist())
 
 
 def _chunks(db: sqlite3.Connection, about: dict, share: str) -> Iterator[pa.RecordBatch]:
     cursor = db.execute(f"SELECT {', '.join(map(quoted, about['columns']))} FROM {quoted(about['table'])} {share}")
     described = pa.RecordBatch.from_pylist([about], CHUNK_SCHEMA).columns[:-1]
     while True:
+        db.text_factory = bytearray
         rows = cursor.fetchmany(_ROWS_PER_CHUNK)
+        db.text_factory = str
         values = [value for row in rows for value in row]
-        by_kind = ([value if type(value) is kind else None for value in values] for kind in (int, float, str, bytes))
-        cells = pa.StructArray.from_arrays([pa.array(v, field.type) for v, field in zip(by_kind, _CELL)], type=_CELL)
+        by_kind = (pa.array([v if type(v) is kind else None for v in values], to) for kind, to in _FETCHED_AS.items())
+        cells = pa.StructArray.from_arrays([held.view(field.type) for held, field in zip(by_kind, _CELL)], type=_CELL)
         chunk = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(about["columns"]), cells)
         yield pa.record_batch([*described, pa.ListArray.from_arrays([0, len(rows)], chunk)], schema=CHUNK_SCHEMA)
         if len(rows) < _ROWS_PER_CHUNK:

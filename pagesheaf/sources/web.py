@@ -24,7 +24,6 @@ from pagesheaf.schemas import FETCHES, SCHEMAS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_AGENT = "pagesheaf/0.1"
-MAX_BODY_BYTES = 32 * 2**20
 
 _URL_PUNCTUATION = "!$%&'()*+,/:;=?@[]~"
 _LOG_SCHEMA = pa.schema(
@@ -41,11 +40,11 @@ _LOG_SCHEMA = pa.schema(
 )
 
 
-def http_get(url: str, timeout: float, max_body_bytes: int = MAX_BODY_BYTES) -> dict:
+def http_get(url: str, timeout: float, max_body_bytes: int | None = None) -> dict:
     """The response to one GET as columns of the fetch log; no columns if there was no answer or it broke off.
 
-    A server may send without end. A body of over ``max_body_bytes`` is therefore logged as null, with its status and
-    headers, so that the page counts as failed and is never stored in part.
+    A body is read whole, however long. To guard against servers that send without end, give ``max_body_bytes``: a
+    longer body is then logged as null, so that the page counts as failed and is never stored in part.
     """
     try:
         parts = urlsplit(url)
@@ -58,8 +57,9 @@ def http_get(url: str, timeout: float, max_body_bytes: int = MAX_BODY_BYTES) ->
         except HTTPError as error_page:
             response = error_page
         with response:
-            body = response.read(max_body_bytes + 1)
-            too_long, bytes_missing = len(body) > max_body_bytes, getattr(response, "length", None)
+            body = response.read() if max_body_bytes is None else response.read(max_body_bytes + 1)
+            too_long = max_body_bytes is not None and len(body) > max_body_bytes
+            bytes_missing = getattr(response, "length", None)
     except (OSError, ValueError, HTTPException):
         return {}
     if bytes_missing and not too_long:
@@ -78,12 +78,16 @@ def http_get(url: str, timeout: float, max_body_bytes: int = MAX_BODY_BYTES) ->
 
 @dataclass(frozen=True)
 class WebClient:
-    """How pages are requested. Each task serves ``sites_at_once`` sites, each of them one URL at a time."""
+    """How pages are requested. Each task serves ``sites_at_once`` sites, each of them one URL at a time.
 
-    get: Callable[[str, float], dict] = http_get
+    ``max_body_bytes`` is passed on to ``get`` if it is set.
+    """
+
+    get: Callable[..., dict] = http_get
     pause_seconds: float = PAUSE_BEFORE_FETCH_SECONDS
     timeout_seconds: float = FETCH_TIMEOUT_SECONDS
     sites_at_once: int = 16
+    max_body_bytes: int | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Fetch log rows for ``(fetch_id, url, site_id)``. Every action on the result sends the requests.
@@ -106,4 +110,5 @@ class WebClient:
     def _fetch_one(self, wanted: dict) -> dict:
         time.sleep(self.pause_seconds)
         fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        return {**wanted, "fetched_at": fetched_at, **self.get(wanted["url"], self.timeout_seconds)}
+        limit = {} if self.max_body_bytes is None else {"max_body_bytes": self.max_body_bytes}
+        return {**wanted, "fetched_at": fetched_at, **self.get(wanted["url"], self.timeout_seconds, **limit)}

@@ -190,3 +190,13 @@ def test_a_second_source_replaces_by_the_given_keys_and_adds_keyless_rows(spark,
     assert_same_rows(stores.read("keyless").drop("tags"), [*keyed, ("a", 1, "old"), ("a", 1, "old")])
     with pytest.raises(ValueError, match="key columns"):
         split.split_source(spark, str(tmp_path / "first"), output, keys={"keyed": [["nothing"]]})
+
+
+def test_text_that_is_not_valid_utf8_keeps_its_bytes_and_its_type(spark, tmp_path):
+    # The broken text is made up for the test.
+    query(tmp_path / "source.db", "CREATE TABLE t AS SELECT CAST(x'61FF62' AS TEXT) AS value, 'a' AS tag")
+    split.split_source(spark, str(tmp_path / "source.db"), str(tmp_path / "out"))
+    exchange.export_stores(spark, split.stored_tables(Database(spark, str(tmp_path / "out"))), str(tmp_path))
+    exchange.split_sqlite_file(spark, str(tmp_path / "source.db"), str(tmp_path / "direct")).collect()
+    for folder in ("export-00001", "direct"):
+        assert query(tmp_path / folder / "a.db", "SELECT hex(value), typeof(value) FROM t") == [("61FF62", "text")]

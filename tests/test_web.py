@@ -71,6 +71,14 @@ def test_a_body_is_logged_whole_or_not_at_all(monkeypatch, rest, expected):
     assert (response.get("http_status"), response.get("html")) == expected
 
 
+def test_a_body_has_no_limit_unless_one_is_set(monkeypatch):
+    body = b"x" * (32 * 2**20 + 1)
+    monkeypatch.setattr(web.request, "urlopen", lambda sent, timeout: addinfourl(io.BytesIO(body), Message(), "", 200))
+    for limit, html in ((None, body.decode()), (len(body) - 1, None)):
+        client = web.WebClient(pause_seconds=0, max_body_bytes=limit)
+        assert client._fetch_one({"url": "https://ok.test"})["html"] == html
+
+
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "ftp://ok.test/a", "", "http://[broken/"])
 def test_only_http_urls_are_requested(monkeypatch, url):
     monkeypatch.setattr(web.request, "urlopen", lambda *_, **__: pytest.fail("requested"))
