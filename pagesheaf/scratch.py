@@ -23,10 +23,16 @@ _LIBRARY_ARCHIVE = "pagesheaf-library.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder for intermediate data. If it names none, a folder in its warehouse serves."""
+    """The session's folder for intermediate data. If it names none, a folder in its warehouse serves.
+
+    On a cluster, a warehouse on the local disk will not do, since each machine would see its own.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        if folder.startswith("file:") and not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

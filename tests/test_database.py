@@ -162,6 +162,13 @@ def test_a_session_without_a_shared_folder_uses_its_warehouse():
     assert [scratch.shared_folder(cluster)] == chosen == ["hdfs:/warehouse/_scratch"]
 
 
+def test_a_cluster_without_a_shared_folder_is_a_clear_error():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/warehouse"}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_buckets_grow_in_number_with_the_data(spark):
     rows = spark.range(20_000).withColumn("bulk", F.md5(F.col("id").cast("string")))
     with scratch.bucketed(rows, "id", bucket_bytes=50_000) as table:
