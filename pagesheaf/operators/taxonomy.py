@@ -15,6 +15,8 @@ class Taxonomy(TermTable):
 
     COLUMNS = ("category", "keyword")
     TERM = "keyword"
+    # Each inlined keyword is a pass over the text. Beyond so many, one pass of an automaton is quicker.
+    MAX_INLINE = 200
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Taxonomy":
@@ -45,16 +47,17 @@ class Taxonomy(TermTable):
 
 
 def category_scores(hits: Column) -> Column:
-    """``array<struct<score, category>>`` for the categories that have at least one of ``hits``."""
-    return let(
-        hits["category"],
-        lambda names: F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                F.size(F.filter(names, lambda other: other == name)).alias("score"), name.alias("category")
-            ),
-        ),
-    )
+    """``array<struct<score, category>>`` for the categories that have at least one of the sorted ``hits``."""
+
+    def runs(names: Column) -> Column:
+        def scored(ends: Column) -> Column:
+            scores = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+            return F.zip_with(scores, ends, lambda n, end: F.struct(n.alias("score"), names[end].alias("category")))
+
+        last_of_run = F.transform(names, lambda name, place: F.when(~name.eqNullSafe(F.get(names, place + 1)), place))
+        return let(F.filter(last_of_run, lambda place: place.isNotNull()), scored)
+
+    return let(hits["category"], runs)
 
 
 def best_category(hits: Column) -> Column:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import constant, let
-from pagesheaf.operators.ordering import number_and_count
+from pagesheaf.operators.automata import AUTOMATON_BYTES, TermAutomaton, automaton_bytes
+from pagesheaf.operators.ordering import number_and_count, with_totals_before
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.scratch import checkpoint
 
@@ -18,23 +19,26 @@ MAX_INLINE_ENTRIES = SLICE_ENTRIES = 5_000
 
 
 class TermTable:
-    """A set of entries, each with a term to look for in text.
+    """A set of entries, each with a term to look for in text. How they are found depends on their measured size.
 
-    Up to ``max_inline`` entries become part of the query itself, and matching is then a projection with no
-    shuffle at all. A larger table is matched in slices of that size, one projection over the distinct texts each.
+    Up to ``max_inline`` entries become part of the query itself. More are compiled into an automaton, if it takes at
+    most ``max_automaton_bytes``. Either way, matching is a projection in a single scan, with no shuffle at all.
+    A table beyond even that takes one pass over the distinct texts for each automaton that it fills.
     """
 
     COLUMNS: ClassVar[tuple[str, ...]]
     TERM: ClassVar[str]
+    MAX_INLINE: ClassVar[int] = MAX_INLINE_ENTRIES
 
-    def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        table = table.select(*self.COLUMNS).dropna()
+    def __init__(self, table: DataFrame, max_inline: int | None = None, max_automaton_bytes: int = AUTOMATON_BYTES):
+        table, max_inline = table.select(*self.COLUMNS).dropna(), self.MAX_INLINE if max_inline is None else max_inline
         head = table.limit(max_inline + 1).collect()
         self.table = table.distinct()
         self.inline_entries = sorted(set(map(tuple, head))) if len(head) <= max_inline else None
+        self._max_automaton_bytes = max_automaton_bytes
 
     @classmethod
-    def of(cls, spark: SparkSession, entries: Iterable[tuple[str, ...]], max_inline: int = MAX_INLINE_ENTRIES) -> Self:
+    def of(cls, spark: SparkSession, entries: Iterable[tuple[str, ...]], max_inline: int | None = None) -> Self:
         """A table made of ``entries``, each a tuple in the order of ``COLUMNS``."""
         return cls(spark.range(1, numPartitions=1).select(F.inline(cls._as_array(entries))), max_inline)
 
@@ -43,17 +47,27 @@ class TermTable:
         text = F.coalesce(text, F.lit(""))
         if self.inline_entries is not None:
             return rows.withColumn(name, self._found_in(text, self.inline_entries))
+        if self._automaton is not None:
+            return rows.withColumn(name, self._automaton.found_in(text))
         keyed, texts = key_texts(rows, text)
         entries = F.sort_array(F.collect_set(F.struct(*self.COLUMNS))).alias(name)
-        matches = self._matching_entries(texts).groupBy("_text_key").agg(entries)
+        matches = self._matching_entries(checkpoint(texts)).groupBy("_text_key").agg(entries)
         return attach_by_text(keyed, matches).withColumn(name, F.coalesce(name, self._as_array([])))
 
+    @cached_property
+    def _automaton(self) -> TermAutomaton | None:
+        size = self.table.agg(F.sum(automaton_bytes(self.COLUMNS, self.TERM))).first()[0]
+        return TermAutomaton(self.table, self.TERM) if size <= self._max_automaton_bytes else None
+
     def _matching_entries(self, texts: DataFrame) -> DataFrame:
-        """A ``_text_key`` and an entry for every match of a large table. Only matches become rows."""
-        texts, found = checkpoint(texts), []
-        for entries in slices(self.table):
-            hits = F.inline_outer(self._found_in(F.col("_text"), entries))
-            found.append(checkpoint(texts.select("_text_key", hits).dropna()))
+        """A ``_text_key`` and an entry for every match of a table too large for one automaton."""
+        sized = self.table.withColumn("_bytes", automaton_bytes(self.COLUMNS, self.TERM))
+        placed = with_totals_before(sized, [self.TERM, *self.COLUMNS], {"_before": "_bytes"})
+        turn, found = F.floor(F.col("_before") / self._max_automaton_bytes), []
+        for (number,) in placed.select(turn).distinct().collect():
+            automaton = TermAutomaton(placed.where(turn == number).select(*self.COLUMNS), self.TERM)
+            hits = texts.select("_text_key", automaton.found_in(F.col("_text")).alias("hits"))
+            found.append(checkpoint(hits.select("_text_key", F.inline("hits"))))
         return reduce(DataFrame.union, found)
 
     def _found_in(self, text: Column, entries: Iterable[tuple[str, ...]]) -> Column:

@@ -1,11 +1,13 @@
 """The whitelist, which decides what may be stored and which links are worth following."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.expressions import constant, let
-from pagesheaf.operators.skew import salted_join
+from pagesheaf.operators.signatures import Signatures
 from pagesheaf.operators.terms import TermTable
 
 
@@ -39,9 +41,10 @@ class Whitelist(TermTable):
         return self.with_gates(rows, host).where("followable").drop("trusted", "followable")
 
     def _matching_entries(self, texts: DataFrame) -> DataFrame:
-        """Hosts are short and a whitelist may be huge, so the stretches of each distinct host are joined to it."""
-        lengths = [row[0] for row in self.table.select(F.length("host")).distinct().collect()]
-        patterns = constant([f"(?s)(?=(.{{{length}}}))" for length in lengths], "array<string>")
-        stretches = F.explode(F.array_distinct(F.regexp_extract_all("_text", "_pattern"))).alias("host")
-        candidates = texts.withColumn("_pattern", F.explode(patterns)).select("_text_key", stretches)
-        return salted_join(candidates, self.table, "host", "_text_key")
+        """Hosts are short, so a whitelist of any size is joined to them in one pass."""
+        return self.signatures.contained_in(texts, "_text")
+
+    @cached_property
+    def signatures(self) -> Signatures:
+        """The entries by their rarest q-grams, worked out once for all the joins of a run."""
+        return Signatures.of(self.table, self.TERM)

@@ -7,15 +7,15 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from pagesheaf.operators import skew, terms
+from pagesheaf.operators import skew
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.plans import classification, learning, links, pages, quality, splitting, store
 from pagesheaf.schemas import ARTICLES, FETCHES, KEYWORDS
-from pagesheaf.scratch import bucketed, checkpoint
+from pagesheaf.scratch import bucketed
 from pagesheaf.sources.tables import InputTables
 from tests.support.compare import assert_same_rows
 
-MARKUP_PASS, HREF_PASS, KEYWORD_PASS = "${literal}", "(?!href", ".keyword), lambda"
+MARKUP_PASS, HREF_PASS, KEYWORD_PASS = "(?<text>", "(?!href", ".keyword), lambda"
 
 
 def plan(rows):
@@ -105,11 +105,12 @@ def test_the_stale_check_shuffles_no_html(spark, odd_dir, without_broadcasts):
     assert shuffles and "html#" not in "".join(shuffles)
 
 
-def test_a_large_taxonomy_makes_rows_only_of_its_matches(spark, tables, monkeypatch):
-    plans = []
-    monkeypatch.setattr(terms, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
-    plans.append(plan(Taxonomy(tables.read(KEYWORDS), max_inline=0).classify(tables.read(ARTICLES))))
-    assert "".join(plans).count(KEYWORD_PASS) == 1 and "regexp_extract_all" not in "".join(plans)
+def test_a_large_taxonomy_takes_one_scan_and_makes_no_rows_of_its_own(tables):
+    classified = Taxonomy(tables.read(KEYWORDS), max_inline=0).classify(tables.read(ARTICLES))
+    explained = plan(classified.where("score > 0").select("url", "category"))
+    steps = re.findall(r"^\(\d+\) (\w+)", explained, re.MULTILINE)
+    assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1 and not {"Exchange", "Generate"} & set(steps)
+    assert "title" not in "".join(re.findall("ReadSchema: .*", explained))
 
 
 def test_a_bucketed_table_is_not_shuffled_for_a_join(spark, without_broadcasts):
