@@ -9,6 +9,7 @@ settled for the whole run at its end, when it enters the visit log.
 """
 
 import logging
+from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
@@ -28,7 +29,7 @@ from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.schemas import ARTICLES, OPEN_VISITS, QUEUE, VISIT_LOG, VISITED
-from pagesheaf.scratch import checkpoint, checkpoint_and_count, staged
+from pagesheaf.scratch import checkpoint, staged
 from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.upserts import settle
 
@@ -85,11 +86,12 @@ class Crawl:
 
         # Only a saved queue can hold visited or repeated URLs; the waves queue none.
         progress, queue = _Progress(**database.notes[_PROGRESS_NOTE]), database.read(QUEUE)
-        taken, n_taken = checkpoint_and_count(urls_not_in(database, first_per_key(queue, ["url"], "id"), VISITED))
-        while self._may_go_on(progress) and database.has_data(QUEUE):
-            progress, n_taken = self._wave(database, source.fetches_of(taken, n_taken), taken, progress)
-            taken = database.read(QUEUE)
-            log.info("%d articles stored after wave %d", progress.stored, progress.waves)
+        taken = checkpoint(urls_not_in(database, first_per_key(queue, ["url"], "id"), VISITED))
+        with closing(source):
+            while self._may_go_on(progress) and database.has_data(QUEUE):
+                progress = self._wave(database, source.fetches_of(taken, self._checked), taken, progress)
+                taken = database.read(QUEUE)
+                log.info("%d articles stored after wave %d", progress.stored, progress.waves)
 
         self._finish(database)
         log.info("The crawl stored %d articles", progress.stored)
@@ -99,16 +101,17 @@ class Crawl:
         limits = ((self.max_articles, progress.stored), (self.max_waves, progress.waves))
         return all(limit is None or used < limit for limit, used in limits)
 
-    def _wave(
-        self, database: Database, fetches: DataFrame, taken: DataFrame, before: _Progress
-    ) -> tuple[_Progress, int]:
-        """Visit the queue rows ``taken``, up to the one that reaches the cap. Also tells how many it queued."""
+    def _checked(self, fetches: DataFrame) -> DataFrame:
         bulky = ("links", "title", "content") if self.taxonomy else ("links",)
         checked = self.gate.checked_fetches(fetches, title=self.taxonomy is not None, links=True)
+        return checked.select("url", *CHECK_COLUMNS, *bulky)
+
+    def _wave(self, database: Database, checked: DataFrame, taken: DataFrame, before: _Progress) -> _Progress:
+        """Visit the queue rows ``taken``, whose pages are ``checked``, up to the one that reaches the cap."""
         found = Observation()
         sizes = (F.count("*").alias("pages"), F.sum(F.array_size("links")).alias("links"))
         with (
-            staged(checked.select("url", *CHECK_COLUMNS, *bulky)) as pages,
+            staged(checked) as pages,
             staged(self._accepted(database, taken, pages).observe(found, *sizes)) as accepted,
             database.transaction(),
         ):
@@ -136,7 +139,7 @@ class Crawl:
                 database.clear(QUEUE)
             after = replace(before, waves=before.waves + 1, stored=before.stored + n_accepted)
             database.notes[_PROGRESS_NOTE] = asdict(after)
-        return after, len(queued)
+        return after
 
     def _accepted(self, database: Database, taken: DataFrame, pages: DataFrame) -> DataFrame:
         """The first eligible page of each hash that is not stored, with its queue row and the links to follow.

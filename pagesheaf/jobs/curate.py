@@ -12,8 +12,8 @@ from pagesheaf.functions.timestamps import utc_now
 from pagesheaf.jobs.articles import store_accepted, stored_hashes
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators import frontier, quality
+from pagesheaf.operators.fetch_log import fetches_with_ids
 from pagesheaf.operators.language import passes_language
-from pagesheaf.operators.pages import fetches_with_ids
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy

@@ -19,6 +19,7 @@ from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLES, MIRROR, QUEUE, SCHEMAS,
 from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Database, Replace
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable, cell_at, places_of, write_cells, write_store_files
+from pagesheaf.sources.tables import taken_over
 
 log = logging.getLogger(__name__)
 
@@ -153,7 +154,7 @@ def _write_state(database: Database, tables: Mapping[str, DataFrame]) -> None:
         for name, rows in tables.items()
     }
     with database.transaction():
-        database.write({name: Replace(rows) for name, rows in whole.items()})
+        database.write({name: taken_over(name, rows) for name, rows in whole.items()})
         database.create(*state)
 
 

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesheaf.operators.stores import STORE, with_home_store
+from pagesheaf.operators.stores import STORE, stores_of, with_home_store
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, within, without_clashes, writes_as_articles
 from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, MIRROR_BACKLOG
 from pagesheaf.sources.database import Append, Changes, Database, Replace
-from pagesheaf.sources.upserts import current, upsert
+from pagesheaf.sources.upserts import current, upsert, upsert_stores
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +41,27 @@ def mirror_new_articles(database: Database, articles: DataFrame | None = None) -
 def apply_writes_to_mirror(database: Database, writes: DataFrame, copies: DataFrame | None = None) -> None:
     """Apply ``article_writes`` rows in ``write_id`` order, each within the store of its category only.
 
-    They are applied to ``copies``, by default the database's own stores, and every store is written once.
+    Of the database's own stores, only those that are written to are read. Given ``copies`` instead, all stores are
+    made anew from them.
     """
-    copies = current(database, MIRROR) if copies is None else copies
     routed = with_home_store(writes_as_articles(writes))
     survivors = surviving_writes(routed, MIRROR_KEYS, "write_id").select(STORE, *ARTICLE_COLUMNS)
-    merged = without_clashes(copies, routed, MIRROR_KEYS).unionByName(survivors, allowMissingColumns=True)
-    database.write({MIRROR: Replace(merged, STORE)})
+    if copies is None and database.has_data(MIRROR):
+        database.write({MIRROR: upsert_stores(database, MIRROR, survivors, routed, MIRROR_KEYS)})
+    else:
+        kept = without_clashes(database.read(MIRROR) if copies is None else copies, routed, MIRROR_KEYS)
+        database.write({MIRROR: Replace(kept.unionByName(survivors, allowMissingColumns=True), STORE)})
+
+
+def replace_copies(database: Database, withdrawn: DataFrame, articles: DataFrame) -> Changes:
+    """The changes that take the ``withdrawn`` URLs out of every store and put ``articles`` into their own.
+
+    The articles, whose URLs must be among the withdrawn, replace the rows with their hash in that store.
+    """
+    routed = with_home_store(articles)
+    former = current(database, MIRROR, withdrawn).join(withdrawn, "url", "left_semi").select(STORE, "url")
+    clashing = displaced_keys(current(database, MIRROR, routed.select("hash"), stores_of(routed)), routed, MIRROR_KEYS)
+    return upsert(database, MIRROR, routed, former.union(clashing), STORE)
 
 
 def rebuild_mirror(database: Database) -> None:
@@ -72,5 +86,6 @@ def _upsert(database: Database, articles: DataFrame, order: str | None) -> Chang
     """``order`` is needed only if the articles may clash with each other."""
     routed = with_home_store(articles)
     kept = routed if order is None else surviving_writes(routed, MIRROR_KEYS, order)
-    displaced = displaced_keys(current(database, MIRROR, routed.select("hash")), routed, MIRROR_KEYS)
-    return upsert(database, MIRROR, kept.select(STORE, *ARTICLE_COLUMNS), displaced, STORE)
+    reached = stores_of(routed)
+    displaced = displaced_keys(current(database, MIRROR, routed.select("hash"), reached), routed, MIRROR_KEYS)
+    return upsert(database, MIRROR, kept.select(STORE, *ARTICLE_COLUMNS), displaced, STORE, reached)

@@ -1,5 +1,6 @@
 """Where a crawl gets its pages: from an archived fetch log, or live from the web."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -8,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import responses, urls
+from pagesheaf.operators.fetch_log import FetchLog, Prepare, unchanged
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.ordering import OrderedGroups, with_position
-from pagesheaf.operators.pages import fetches_with_ids
-from pagesheaf.operators.skew import leaves_cores_idle
+from pagesheaf.operators.skew import first_per_key, fits_broadcast, last_per_key, leaves_cores_idle
 from pagesheaf.schemas import FETCHES, QUEUE, VISITED
-from pagesheaf.scratch import checkpoint
+from pagesheaf.scratch import bucketed, checkpoint
 from pagesheaf.sources.database import Append, Database
 from pagesheaf.sources.web import WebClient
 
@@ -21,29 +22,48 @@ from pagesheaf.sources.web import WebClient
 class PageSource(Protocol):
     """What a crawl needs of a source of pages."""
 
-    def fetches_of(self, queue: DataFrame, n_urls: int) -> DataFrame:
-        """The fetch that stands for each of the ``n_urls`` queue rows, if it has one. A fetch may come twice."""
+    def fetches_of(self, queue: DataFrame, prepare: Prepare = unchanged) -> DataFrame:
+        """What ``prepare`` makes of the fetch that stands for each queue row, if it has one. It may come twice."""
+
+    def close(self) -> None:
+        """Give up what was kept for the waves of a run. The source can still serve another."""
 
 
-@dataclass(frozen=True)
 class Archive:
     """Pages from ``fetches``, a scan of a fetch log.
 
-    Parsing a page costs some thirty times as much as scanning it. So the first fetches of a wave's URLs are found
-    on two narrow columns, and only their HTML leaves the scan.
+    The first fetches of a wave's URLs are found on narrow columns, and :mod:`~pagesheaf.operators.fetch_log` reads HTML
+    only from the files and ranges that hold them. The first wave that is too large to broadcast has the first fetches
+    of all URLs put into buckets, so the log's URLs are shuffled at most once in a run.
     """
 
-    fetches: DataFrame
+    def __init__(self, fetches: DataFrame):
+        self._log = FetchLog(fetches)
+        self._scratch = ExitStack()
+        self._index: DataFrame | None = None
 
-    def fetches_of(self, queue: DataFrame, n_urls: int) -> DataFrame:
+    def fetches_of(self, queue: DataFrame, prepare: Prepare = unchanged) -> DataFrame:
         """The first fetch of each queued URL."""
-        wanted = self.fetches.select("url", "fetch_id").join(queue.select("url"), "url", "left_semi")
-        found = fetches_with_ids(self.fetches, wanted.groupBy("url").agg(F.min("fetch_id").alias("fetch_id")), n_urls)
-        return found.repartition(queue.sparkSession.sparkContext.defaultParallelism) if self._is_small else found
+        wanted, cores = self._first_fetches(queue.select("url")), queue.sparkSession.sparkContext.defaultParallelism
+        return self._log.pick(wanted, lambda found: prepare(found.repartition(cores) if self._is_small else found))
+
+    def close(self) -> None:
+        """Remove the buckets, if a wave needed them."""
+        self._index = None
+        self._scratch.close()
+
+    def _first_fetches(self, queued: DataFrame) -> DataFrame:
+        located = self._log.located("url")
+        if self._index is None:
+            if self._is_small or fits_broadcast(queued):
+                own = located.join(queued if self._is_small else F.broadcast(queued), "url", "left_semi")
+                return first_per_key(own, ["url"], "fetch_id")
+            self._index = self._scratch.enter_context(bucketed(first_per_key(located, ["url"], "fetch_id"), "url"))
+        return self._index.join(queued, "url", "left_semi")
 
     @cached_property
     def _is_small(self) -> bool:
-        return leaves_cores_idle(self.fetches)
+        return leaves_cores_idle(self._log.scan)
 
 
 @dataclass(frozen=True)
@@ -77,9 +97,12 @@ class LiveWeb:
             requests = turns.where(F.col("turn").between(done + 1, done + self.urls_per_site))
             self.database.write({FETCHES: Append(self.client.fetch(requests))})
 
-    def fetches_of(self, queue: DataFrame, n_urls: int) -> DataFrame:
+    def fetches_of(self, queue: DataFrame, prepare: Prepare = unchanged) -> DataFrame:
         """Serve a crawl: a wave's URLs are fetched first, and their latest answers are then read from the log."""
         self.fetch(queue)
-        log = self.database.read(FETCHES)
-        answers = log.select("url", "fetch_id").join(queue.select("url"), "url", "left_semi")
-        return fetches_with_ids(log, answers.groupBy("url").agg(F.max("fetch_id").alias("fetch_id")), n_urls)
+        log = FetchLog(self.database.read(FETCHES))
+        answers = log.located("url").join(queue.select("url"), "url", "left_semi")
+        return log.pick(last_per_key(answers, ["url"], "fetch_id"), prepare)
+
+    def close(self) -> None:
+        """Nothing is kept between waves but the log itself."""

@@ -1,6 +1,7 @@
 """Jobs on the saved queue and the visited list."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +10,16 @@ from pagesheaf.functions import responses
 from pagesheaf.operators import frontier
 from pagesheaf.operators.ordering import SINGLE_RANGE_ROWS, number_and_count
 from pagesheaf.schemas import ARTICLES, QUEUE, REOPENED, VISITED
-from pagesheaf.scratch import checkpoint
+from pagesheaf.scratch import checkpoint, checkpoint_and_count
 from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.upserts import current
 
 _LAST_ID_NOTE = "last_queue_id"
+_WINDOW_GROWTH = 4
 
 
 def urls_not_in(database: Database, rows: DataFrame, *names: str) -> DataFrame:
-    """The rows whose ``url`` is in none of the named tables. A few rows do not make a large table shuffle."""
+    """The rows whose ``url`` is in none of the named tables. However many they are, no large table is shuffled."""
     if any(map(database.is_large, names)):
         rows = checkpoint(rows)
     return frontier.unknown_urls(rows, *(database.read_matching(name, rows.select("url")) for name in names))
@@ -30,9 +32,7 @@ def new_entries(
 
     Call this inside the transaction that writes the rows.
     """
-    last_id = database.notes.get(_LAST_ID_NOTE, 0)
-    if _LAST_ID_NOTE not in database.notes and database.has_data(QUEUE):
-        last_id = database.read(QUEUE).agg(F.max("id")).first()[0] or 0
+    last_id = _last_id(database)
     numbered, count = number_and_count(candidates, order, "id", last_id + 1, at_most)
     database.notes[_LAST_ID_NOTE] = last_id + count
     return numbered.select(*frontier.QUEUE_COLUMNS), range(last_id + 1, last_id + 1 + count)
@@ -51,18 +51,22 @@ def add_start_urls(database: Database, start_urls: DataFrame) -> range:
 def take_batch(database: Database, size: int) -> DataFrame:
     """Take the ``size`` oldest unvisited URLs off the queue and mark them visited; ``batch_pos`` is their order.
 
-    Visited URLs that are passed on the way leave the queue too.
+    Visited URLs that are passed on the way leave the queue too. Only the head of the queue is read, and none of it is
+    rewritten: its cursor moves past the batch.
     """
     if size < 1:
         raise ValueError("A batch must hold at least one URL")
-    queue = database.read(QUEUE)
-    unvisited = frontier.unknown_urls(queue, database.read(VISITED))
+    unvisited, count = _unvisited_head(database, size)
     # A limit sends its rows through one task, which suits a small batch only.
     oldest = unvisited.orderBy("id").limit(size) if size <= SINGLE_RANGE_ROWS else unvisited
-    numbered, count = number_and_count(oldest, ["id"], "batch_pos")
-    batch = numbered.where(F.col("batch_pos") <= size)
-    waiting = queue.where(F.col("id") > batch.agg(F.max("id")).first()[0]) if count >= size else queue.limit(0)
-    database.write({QUEUE: Replace(waiting), VISITED: Append(batch.select("url"))})
+    batch = number_and_count(oldest, ["id"], "batch_pos", at_most=count)[0].where(F.col("batch_pos") <= size)
+    with database.transaction():
+        database.notes[_LAST_ID_NOTE] = _last_id(database)
+        database.write({VISITED: Append(batch.select("url"))})
+        if count >= size:
+            database.advance(QUEUE, batch.agg(F.max("id")).first()[0])
+        else:
+            database.clear(QUEUE)
     return batch
 
 
@@ -108,3 +112,24 @@ def _requeue(database: Database, urls: DataFrame, order: str) -> None:
     with database.transaction():
         entries, _ = new_entries(database, frontier.as_start_entries(urls.where("NOT already_queued")), [order])
         database.write({VISITED: Replace(frontier.unknown_urls(database.read(VISITED), urls)), QUEUE: Append(entries)})
+
+
+def _last_id(database: Database) -> int:
+    if _LAST_ID_NOTE in database.notes or not database.has_data(QUEUE):
+        return database.notes.get(_LAST_ID_NOTE, 0)
+    return database.waiting(QUEUE).stop - 1
+
+
+def _unvisited_head(database: Database, size: int) -> tuple[DataFrame, int]:
+    """The unvisited rows of a head of the queue that has at least ``size`` of them, or of all of it, and their number.
+
+    The head grows by ever wider windows of ids. The files are sorted by id, so a window skips all that lies outside.
+    """
+    queue, ids = database.read(QUEUE), database.waiting(QUEUE)
+    found, count, start, width = [queue.limit(0)], 0, ids.start, _WINDOW_GROWTH * size
+    while count < size and start < ids.stop:
+        window = queue.where(F.col("id").between(start, min(start + width, ids.stop) - 1))
+        unvisited, n_unvisited = checkpoint_and_count(urls_not_in(database, window, VISITED))
+        found.append(unvisited)
+        count, start, width = count + n_unvisited, start + width, _WINDOW_GROWTH * width
+    return reduce(DataFrame.unionByName, found), count

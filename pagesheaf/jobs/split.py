@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from pagesheaf.files import SharedPath
 from pagesheaf.functions.cells import store_name
-from pagesheaf.operators.stores import STORE, find_category_column, free_store_column, route, row_categories
-from pagesheaf.operators.upsert import within, without_clashes
+from pagesheaf.operators.ordering import source_position
+from pagesheaf.operators.stores import STORE, find_category_column, free_store_column, route, row_categories, stores_of
+from pagesheaf.operators.upsert import has_whole_key, last_rows, within, without_clashes
 from pagesheaf.schemas import ARTICLES, KEYS, MIRROR, Keys
 from pagesheaf.scratch import checkpoint
 from pagesheaf.session import concurrently
 from pagesheaf.sources.database import Append, Change, Database, Replace
 from pagesheaf.sources.sqlite import SqliteFiles, StoredTable
 from pagesheaf.sources.tables import InputTables
-from pagesheaf.sources.upserts import current
+from pagesheaf.sources.upserts import current, upsert_stores
 
 log = logging.getLogger(__name__)
 
@@ -28,29 +29,51 @@ _SOURCES_NOTE = "split_sources"
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table to be split. Its rows must be unique in each of ``keys``; ``definition`` is its SQLite DDL."""
+    """A table to be split; ``definition`` is its SQLite DDL.
+
+    Without an ``order``, its rows must be unique in each of ``keys``. With one they may repeat them, and in each store
+    the last row wins. Rows go by the columns of the order, ascending and nulls first, then by their place in the
+    source, so an empty order means by file name and place in the file. A key that holds a null equals no other.
+    """
 
     name: str
     rows: DataFrame
     keys: Keys = ()
     definition: str | None = None
+    order: Sequence[str] | None = None
 
     @property
     def category_column(self) -> str | None:
         """The column that holds the rows' categories, if there is one."""
         return find_category_column(self.rows.columns)
 
+    @property
+    def store_column(self) -> str:
+        """The name that the column of stores takes beside this table's own."""
+        return free_store_column(self.rows.columns)
+
+    @property
+    def keys_in_store(self) -> Keys:
+        """The keys as they apply separately inside each store."""
+        return within(self.store_column, self.keys)
+
+    def sent(self) -> DataFrame:
+        """All rows with their stores. With a whole key a row goes to a store once, without it once for each name."""
+        return route(self.rows, self.category_column, keyed=has_whole_key(self.keys), store_column=self.store_column)
+
     def routed(self) -> StoredTable:
-        """The rows with their stores. With a key a row is in a store once, without it once for each name."""
-        store_column = free_store_column(self.rows.columns)
-        rows = route(self.rows, self.category_column, keyed=bool(self.keys), store_column=store_column)
-        return StoredTable(rows, store_column, self.keys, self.definition)
+        """Those of the :meth:`sent` rows that no later row replaces."""
+        if self.order is None or not self.keys:
+            return StoredTable(self.sent(), self.store_column, self.keys, self.definition)
+        position = "_" * max(map(len, self.rows.columns)) + "position"
+        placed = replace(self, rows=self.rows.withColumn(position, source_position(self.rows)))
+        rows = last_rows(placed.sent(), self.keys_in_store, self.order, position).drop(position)
+        return StoredTable(rows, self.store_column, self.keys, self.definition)
 
     def merged_into(self, stored: DataFrame) -> Replace:
         """The stores that hold ``stored``, after the rows of this keyed table have replaced those they clash with."""
-        routed = self.routed()
-        kept = without_clashes(stored, routed.rows, within(routed.store_column, self.keys))
-        return Replace(kept.unionByName(routed.rows, allowMissingColumns=True), routed.store_column)
+        kept = without_clashes(stored, self.sent(), self.keys_in_store)
+        return Replace(kept.unionByName(self.routed().rows, allowMissingColumns=True), self.store_column)
 
     def category_counts(self) -> DataFrame:
         """``(category, table_name, store_name, n_sent)``, from the category column alone."""
@@ -72,11 +95,16 @@ class SplitResult:
 
 
 def source_tables(
-    spark: SparkSession, source: str, names: Sequence[str] | None = None, keys: Mapping[str, Keys] | None = None
+    spark: SparkSession,
+    source: str,
+    names: Sequence[str] | None = None,
+    keys: Mapping[str, Keys] | None = None,
+    order: Mapping[str, Sequence[str]] | None = None,
 ) -> list[SourceTable]:
     """The tables of a SQLite file, a crawl database or a folder of Parquet tables; by default all but a mirror.
 
-    A table has the ``keys`` given for its name, else those that SQLite or this library declares for it.
+    A table has the ``keys`` given for its name, else those that SQLite or this library declares for it. Given keys or
+    an ``order``, its rows may repeat its keys, as :class:`SourceTable` describes.
     """
     if SharedPath(spark, source).is_file():
         file = SqliteFiles.at(spark, source)
@@ -92,7 +120,11 @@ def source_tables(
     for name, own in keys.items():
         if unknown := {column for key in own for column in key}.difference(columns.get(name, ())):
             raise ValueError(f"The source has no table {name} with the key columns {sorted(unknown)}")
-    return [replace(table, keys=keys.get(table.name, table.keys)) for table in tables]
+    order = {**dict.fromkeys(keys, ()), **(order or {})}
+    for name, own in order.items():
+        if unknown := set(own).difference(columns.get(name, ())):
+            raise ValueError(f"The source has no table {name} with the order columns {sorted(unknown)}")
+    return [replace(table, keys=keys.get(table.name, table.keys), order=order.get(table.name)) for table in tables]
 
 
 def split_source(
@@ -103,20 +135,22 @@ def split_source(
     names: Sequence[str] | None = None,
     keys: Mapping[str, Keys] | None = None,
     append: bool = False,
+    order: Mapping[str, Sequence[str]] | None = None,
 ) -> SplitResult:
     """Split the :func:`source_tables` into the stores of the database at ``output``, as :func:`split_tables` does.
 
     A table without a category column is skipped, or with ``include_uncategorized`` goes whole to the
     Uncategorized store. If no table is left, nothing is written.
     """
-    tables = source_tables(spark, source, names, keys)
+    tables = source_tables(spark, source, names, keys, order)
     chosen = [table for table in tables if include_uncategorized or table.category_column]
     skipped = [table.name for table in tables if not (include_uncategorized or table.category_column)]
     report = spark.createDataFrame([], _REPORT_SCHEMA).limit(0)
     if chosen:
         stores = Database(spark, output)
+        filled_before = stores.names()
         split_tables(stores, chosen, append)
-        report = checkpoint(_report(stores, chosen))
+        report = checkpoint(_report(stores, chosen, filled_before))
     result = SplitResult(report, skipped, report.select(STORE).distinct().count())
     log.info("Split %d tables into %d stores; without a category column: %s", len(chosen), result.n_stores, skipped)
     return result
@@ -125,21 +159,23 @@ def split_source(
 def split_tables(stores: Database, tables: Sequence[SourceTable], append: bool = False) -> None:
     """Write ``tables`` to their stores in one commit.
 
-    In each store, a row of a keyed table replaces those that share a key with it and leaves all others.
-    A table without a key replaces its earlier copy as a whole, so splitting the same tables again changes
-    nothing. With ``append``, meant for a further source, its rows are added to the earlier ones instead.
+    In each store, a row of a keyed table replaces those that share a key with it and leaves all others; stores that
+    it does not reach are neither read nor written. A table without a key replaces its earlier copy as a whole, and so
+    does a row with nulls in its keys, so that splitting the same tables again changes nothing. With ``append``, meant
+    for a further source, such rows are added to the earlier ones instead.
     """
 
     def change(table: SourceTable) -> Change:
-        if table.keys and stores.has_data(table.name):
-            return table.merged_into(current(stores, table.name))
         routed = table.routed()
+        if table.keys and stores.has_data(table.name):
+            return upsert_stores(stores, table.name, routed.rows, table.sent(), table.keys_in_store, not append)
         return (Append if append else Replace)(routed.rows, routed.store_column)
 
     for table in tables:
         if stores.has_data(table.name) and stores.store_column(table.name) is None:
             raise ValueError(f"{stores.root} has an undivided table {table.name}; split into a folder of its own")
-        if append and stores.has_data(table.name) and set(table.rows.columns) - set(stores.read(table.name).columns):
+        grows = append and not table.keys and stores.has_data(table.name)
+        if grows and set(table.rows.columns) - set(stores.read(table.name).columns):
             raise ValueError(f"Table {table.name} has columns that its copies in {stores.root} lack")
     with stores.transaction():
         stores.write({table.name: partial(change, table) for table in tables})
@@ -147,10 +183,11 @@ def split_tables(stores: Database, tables: Sequence[SourceTable], append: bool =
         sources.update({table.name: (table.keys, table.definition) for table in tables})
 
 
-def _report(stores: Database, tables: Sequence[SourceTable]) -> DataFrame:
+def _report(stores: Database, tables: Sequence[SourceTable], filled_before: Sequence[str]) -> DataFrame:
     def counts(table: SourceTable) -> DataFrame:
         sent = table.category_counts().select(STORE, "n_sent", F.lit(0).alias("n_stored"))
-        held = stores.read(table.name).select(stores.store_column(table.name), F.lit(0), F.lit(1))
+        reached = stores.read(table.name, stores=stores_of(sent) if table.name in filled_before else None)
+        held = reached.select(stores.store_column(table.name), F.lit(0), F.lit(1))
         labels = {"table_name": F.lit(table.name), "category_column": F.lit(table.category_column).cast("string")}
         return sent.union(held).withColumns(labels)
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,25 @@ BLOCK_ROWS = 1024
 SINGLE_RANGE_ROWS = 100_000
 
 
+def file_metadata(scan: DataFrame) -> Column | None:
+    """What Spark knows about the file of each row, if the rows come straight from files."""
+    try:
+        return scan.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+
+
+def source_position(scan: DataFrame) -> Column:
+    """A unique value that orders rows by the path of their Parquet file, then by their place in it.
+
+    It does not depend on how the files are split among tasks. Rows from elsewhere must be saved in a fixed order.
+    """
+    if (metadata := file_metadata(scan)) is None:
+        return F.monotonically_increasing_id()
+    path = F.url_decode(F.replace(metadata["file_path"], F.lit("+"), F.lit("%2B")))
+    return F.struct(path.alias("path"), metadata["row_index"].alias("place"))
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number all rows in ``order``, from ``start`` and without gaps."""
     return number_and_count(rows, order, name, start)[0]

@@ -1,25 +1,18 @@
 """From the fetch log to pages: state, title, text, content and links."""
 
-from dataclasses import replace
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import markup, responses, urls
 from pagesheaf.functions.entities import decode_entities
 from pagesheaf.functions.expressions import built_once
+from pagesheaf.functions.foreign_content import as_plain_html
 from pagesheaf.functions.text import collapse_space, content_hash, normalize, strip_space
-from pagesheaf.operators.ordering import number_and_count
-from pagesheaf.operators.sketches import BloomFilter
 from pagesheaf.operators.skew import first_per_key, leaves_cores_idle
 from pagesheaf.scratch import checkpoint
 
 MAX_REFETCHED_URLS = 1_000_000
 LARGE_LOG_ROWS = 250_000
-# Either takes about 100 MB on each executor.
-MAX_BROADCAST_IDS = 3_000_000
-IDS_PER_BLOOM_FILTER = 24_000_000
 
 
 def likely_first_fetches(scan: DataFrame) -> DataFrame:
@@ -41,30 +34,6 @@ def likely_first_fetches(scan: DataFrame) -> DataFrame:
     return scan.join(F.broadcast(most_fetched), superseded, "left_anti")
 
 
-def fetches_with_ids(log: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
-    """The rows of the log with one of ``at_most`` so many ``fetch_id``, picked while it is scanned.
-
-    Few ids are broadcast. Of more, a Bloom filter is, and only the rows that pass it are shuffled for the exact
-    test. If even that would be too large, the ids are taken range by range; a log is written in the order of its
-    ids, so each pass skips most of its files.
-    """
-    ids = ids.select("fetch_id")
-    if at_most <= MAX_BROADCAST_IDS:
-        return log.join(F.broadcast(ids), "fetch_id", "left_semi")
-
-    def likely(wanted: DataFrame) -> DataFrame:
-        bloom = BloomFilter.build(wanted, "fetch_id")
-        in_range = log.where(F.col("fetch_id").between(*wanted.agg(F.min("fetch_id"), F.max("fetch_id")).first()))
-        flagged = replace(bloom, blocks=F.broadcast(bloom.blocks)).with_membership(in_range, "fetch_id", "_likely")
-        return flagged.where("_likely").drop("_likely")
-
-    numbered, count = number_and_count(ids, ["fetch_id"], "place", start=0)
-    turn, n_turns = F.floor(F.col("place") / IDS_PER_BLOOM_FILTER), count // IDS_PER_BLOOM_FILTER + 1
-    passes = (likely(numbered.where(turn == number)) for number in range(n_turns))
-    found = reduce(DataFrame.union, map(checkpoint, passes) if n_turns > 1 else passes)
-    return found.join(numbered, "fetch_id", "left_semi")
-
-
 def fetch_state() -> Column:
     """``failed``, ``pdf`` or ``html`` for a row of the fetch log."""
     status = F.col("http_status")
@@ -77,14 +46,14 @@ def fetch_state() -> Column:
 
 
 def open_pages(fetches: DataFrame) -> DataFrame:
-    """Add ``usable``, and blank the ``html`` of PDFs and of fetches that are not usable.
+    """Add ``usable``, make the ``html`` plain, and blank that of PDFs and of fetches that are not usable.
 
     A fetch is not usable if it failed or its title element is empty. The ``*_column`` functions apply to
     the result. Use them before :func:`first_fetches`, so that raw HTML never has to be shuffled.
     """
     state = fetch_state()
-    pages = fetches.withColumns({"usable": state != "failed", "html": F.when(state == "html", F.col("html"))})
-    pages = pages.withColumn("title_source", markup.title_source(F.col("html")))
+    pages = fetches.withColumns({"usable": state != "failed", "html": F.when(state == "html", _plain_html())})
+    pages = pages.withColumn("title_source", markup.title_source(F.col("html"), plain=True))
     usable = F.col("usable") & ~F.col("title_source").eqNullSafe("")
     return pages.withColumns({"usable": usable, "html": F.coalesce(F.when(usable, F.col("html")), F.lit(""))})
 
@@ -104,19 +73,24 @@ def title_column() -> Column:
 @built_once
 def text_column() -> Column:
     """The readable text with single spaces."""
-    return collapse_space(markup.readable_text(F.col("html")))
+    return collapse_space(markup.readable_text(F.col("html"), plain=True))
 
 
 @built_once
 def content_column() -> Column:
     """The readable text in normal form."""
-    return normalize(markup.readable_text(F.col("html")))
+    return normalize(markup.readable_text(F.col("html"), plain=True))
 
 
 @built_once
 def links_column() -> Column:
     """The page's distinct link targets as ``array<struct<dst, link_pos>>``."""
-    return urls.distinct_links(F.col("url"), markup.hrefs(F.col("html")))
+    return urls.distinct_links(F.col("url"), markup.hrefs(F.col("html"), plain=True))
+
+
+@built_once
+def _plain_html() -> Column:
+    return as_plain_html(F.col("html"))
 
 
 def first_fetches(fetches: DataFrame) -> DataFrame:

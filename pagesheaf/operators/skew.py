@@ -29,7 +29,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to send to every executor. Runs a job over them."""
-    return rows.agg(_broadcast_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
+    return measure(rows) <= MAX_BROADCAST_BYTES
+
+
+def measure(rows: DataFrame) -> int:
+    """The bytes that ``rows`` would take as the hashed side of a join. Runs a job over them."""
+    return rows.agg(_broadcast_bytes(rows)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -41,8 +46,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        measure = Observation()
-        return cls(checkpoint(rows.observe(measure, _broadcast_bytes(rows))), measure.get["bytes"])
+        tally = Observation()
+        return cls(checkpoint(rows.observe(tally, _broadcast_bytes(rows))), tally.get["bytes"])
 
     def join_to(self, rows: DataFrame, on: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """By broadcast if the lookup is small enough, else by :func:`salted_join`."""

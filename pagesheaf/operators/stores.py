@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagesheaf import defaults
 from pagesheaf.functions.cells import category_names, store_name
+from pagesheaf.functions.expressions import let
 
 STORE = "store_name"
 
@@ -25,13 +26,21 @@ def row_categories(table: DataFrame, column: str | None) -> Column:
     return category_names(F.col(column), table.schema[column].dataType)
 
 
-def route(table: DataFrame, column: str | None, *, keyed: bool, store_column: str = STORE) -> DataFrame:
+def route(table: DataFrame, column: str | None, *, keyed: bool | Column, store_column: str = STORE) -> DataFrame:
     """Each row once for every name in its cell, preceded by that name's store.
 
-    The rows of a ``keyed`` table are unique, so keeping each once per store takes no shuffle.
+    A row that is ``keyed`` would replace itself, so it goes to each of its stores once, which takes no shuffle.
     """
-    stores = F.transform(row_categories(table, column), store_name)
-    return table.select(F.explode(F.array_distinct(stores) if keyed else stores).alias(store_column), "*")
+    stores = let(
+        F.transform(row_categories(table, column), store_name),
+        lambda stores: F.when(F.lit(keyed), F.array_distinct(stores)).otherwise(stores),
+    )
+    return table.select(F.explode(stores).alias(store_column), "*")
+
+
+def stores_of(rows: DataFrame, store_column: str = STORE) -> list[str]:
+    """The stores that ``rows`` belong to. They are no more than the folders that Spark lists to write or read them."""
+    return [store for (store,) in rows.select(store_column).distinct().collect()]
 
 
 def with_home_store(articles: DataFrame) -> DataFrame:

@@ -4,14 +4,19 @@ Applied one by one, each write deletes every row that shares any key with it, an
 back. So a row survives exactly if no later write shares a key with it, and no sequential replay is needed.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.operators.ordering import OrderedGroups
-from pagesheaf.operators.skew import fits_broadcast, last_per_key
+from pagesheaf.operators.skew import Lookup, fits_broadcast, last_per_key
 from pagesheaf.schemas import ARTICLE_COLUMNS, Keys
 from pagesheaf.scratch import checkpoint
+from pagesheaf.session import concurrently
 
 
 def surviving_writes(writes: DataFrame, keys: Keys, order: Column | str) -> DataFrame:
@@ -40,9 +45,57 @@ def without_clashes(stored: DataFrame, writes: DataFrame, keys: Keys) -> DataFra
 
     In the primary key a null equals a null, so that applying the same writes again changes nothing.
     """
-    displaced = checkpoint(displaced_keys(stored, writes, keys).select(F.struct("*").alias("_displaced")))
+    return without_keys(stored, checkpoint(displaced_keys(stored, writes, keys)))
+
+
+def clashing_keys(stored: DataFrame, writes: DataFrame, keys: Keys, nulls_clash: bool = False) -> DataFrame:
+    """All key columns of exactly those stored rows that share one of ``keys`` with a write.
+
+    A key that holds a null equals no other. With ``nulls_clash``, a write still displaces the rows that have the same
+    values and nulls in all key columns, such as its own earlier copy.
+    """
+    columns = list(dict.fromkeys(quoted(column) for key in keys for column in key))
+    stored, found = stored.select(columns), []
+    for key in keys:
+        found.append(stored.join(writes.select(*map(quoted, key)).distinct(), list(key), "left_semi").select(columns))
+    if nulls_clash:
+        keyless = ~has_whole_key(keys)
+        found.append(stored.where(keyless).intersect(writes.select(columns).where(keyless)))
+    return reduce(DataFrame.union, found)
+
+
+def without_keys(stored: DataFrame, displaced: DataFrame) -> DataFrame:
+    """The stored rows that equal no row of the saved ``displaced`` in its columns, a null equalling a null."""
+    own_key, displaced = F.struct(*map(quoted, displaced.columns)), displaced.select(F.struct("*").alias("_displaced"))
     displaced = F.broadcast(displaced) if fits_broadcast(displaced) else displaced
-    return stored.join(displaced, F.struct(*map(quoted, keys[0])) == F.col("_displaced"), "left_anti")
+    return stored.join(displaced, own_key == F.col("_displaced"), "left_anti")
+
+
+def has_whole_key(keys: Keys) -> Column:
+    """Whether a row has at least one of ``keys`` without a null."""
+    return reduce(or_, (reduce(and_, (F.col(quoted(name)).isNotNull() for name in key)) for key in keys), F.lit(False))
+
+
+def last_rows(rows: DataFrame, keys: Keys, order: Sequence[str], position: str) -> DataFrame:
+    """The rows that are left if each, by ``order`` and then by its unique ``position``, replaces those it clashes with.
+
+    A key that holds a null equals no other. Unlike :func:`surviving_writes`, this is for tables in which few keys
+    repeat: those are found on the key and order columns, and while they are few no row is shuffled.
+    """
+    key_name, last_name = f"{position}_key", f"{position}_last"
+
+    def contested(key: Sequence[str]) -> Lookup:
+        last = F.max_by(position, F.struct(*map(quoted, order), position)).alias(last_name)
+        groups = rows.where(has_whole_key((key,))).groupBy(F.struct(*map(quoted, key)).alias(key_name))
+        return Lookup.of(groups.agg(last, F.count("*").alias("n")).where("n > 1").drop("n"))
+
+    survivors = rows
+    for key, winners in zip(keys, concurrently(rows.sparkSession, (partial(contested, key) for key in keys))):
+        if winners.size:
+            keyed = survivors.withColumn(key_name, F.struct(*map(quoted, key)))
+            rivalled = winners.join_to(keyed, key_name, position, "left")
+            survivors = rivalled.where(F.coalesce(last_name, position) == F.col(position)).drop(key_name, last_name)
+    return survivors
 
 
 def within(column: str, keys: Keys) -> Keys:

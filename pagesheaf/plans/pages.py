@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf import defaults
-from pagesheaf.functions import responses
 from pagesheaf.functions.text import content_hash, normalize
 from pagesheaf.functions.timestamps import MICROS_PER_SECOND, epoch_micros
+from pagesheaf.operators.fetch_log import fetches_with_ids
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.ordering import OrderedGroups
 from pagesheaf.operators.pages import (
     fetch_state,
-    fetches_with_ids,
     first_fetches,
     open_pages,
     page_edges,
@@ -19,6 +18,7 @@ from pagesheaf.operators.pages import (
     text_column,
     title_column,
 )
+from pagesheaf.operators.refetches import newest_fetches, with_findings
 from pagesheaf.plans import settings
 from pagesheaf.schemas import ARTICLES, DOCUMENTS, FETCHES
 from pagesheaf.scratch import checkpoint_and_count
@@ -92,26 +92,14 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_article_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each stored article with its newest fetch, to find those that changed or vanished."""
     tables = InputTables(spark, data_dir)
-    stored = tables.read(ARTICLES).select("url", F.col("hash").alias("stored_hash"))
-    log = tables.read(FETCHES)
-    # Few fetches are the newest of a stored article, so they are chosen on narrow columns and parsed afterwards.
-    times = log.select("url", "fetched_at", "fetch_id").join(stored.select("url"), "url", "left_semi")
-    newest = F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")
-    ids, n_ids = checkpoint_and_count(times.groupBy("url").agg(newest).drop("url"))
-    parsed = parse(fetches_with_ids(log, ids, n_ids))
-    outcomes = parsed.select("url", "fetch_id", "fetched_at", "http_status", "usable", "hash").distinct()
-    pages = stored.join(outcomes, "url", "left")
-    finding = (
-        F.when(F.col("fetch_id").isNull(), "not_fetched")
-        .when(responses.is_gone(F.col("http_status")), "gone")
-        .when(~F.col("usable"), "failed")
-        .when(F.col("hash") == F.col("stored_hash"), "unchanged")
-        .otherwise("changed")
-    )
-    new_hash = F.when(F.col("usable"), F.col("hash"))
-    return pages.select(
-        "url", finding.alias("finding"), F.col("fetched_at").alias("checked_at"), new_hash.alias("new_hash")
-    )
+    articles = tables.read(ARTICLES)
+
+    def parsed(fetches: DataFrame) -> DataFrame:
+        return parse(fetches).select("url", "fetch_id", "fetched_at", "http_status", "usable", "hash")
+
+    pages = with_findings(articles, newest_fetches(tables.read(FETCHES), articles, parsed).distinct())
+    new_hash = F.when(F.col("usable"), F.col("hash")).alias("new_hash")
+    return pages.select("url", "finding", F.col("fetched_at").alias("checked_at"), new_hash)
 
 
 def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def mirror_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Apply incoming writes to the per-category stores. Copies in an article's former store stay."""
     tables = InputTables(spark, data_dir)
     database = tables.start_database(output_dir)
-    mirror_jobs.apply_writes_to_mirror(database, tables.read(ARTICLE_WRITES), tables.state(database, MIRROR))
+    copies = None if MIRROR in database.names() else tables.read(MIRROR)
+    mirror_jobs.apply_writes_to_mirror(database, tables.read(ARTICLE_WRITES), copies)
     return database.read(MIRROR)
 
 

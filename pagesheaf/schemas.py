@@ -22,6 +22,7 @@ DISCOVERED = "discovered_urls"
 FIRST_SEEN = "first_seen_urls"
 FETCH_HEALTH = "fetch_health"
 REOPENED = "reopened_urls"
+REFRESH_OUTCOMES = "refresh_outcomes"
 SKIPPED_FILES = "skipped_files"
 
 # Tables that jobs keep for their own use. The underscore leaves them out when a database serves as input.
@@ -81,6 +82,18 @@ SCHEMAS = {
 
 STORE_COLUMNS = {MIRROR: "store_name"}
 
+# The columns by which batches are looked up in a table, and all the columns that a lookup tells about.
+LOOKUP_KEYS = {
+    **dict.fromkeys((ARTICLES, WRITE_LEDGER), ("url", "hash")),
+    **dict.fromkeys((VISITED, QUEUE, DISCOVERED), ("url",)),
+    **dict.fromkeys((ACCEPTED_HASHES, HASHES_BEFORE_STREAM), ("hash",)),
+    COUNTED_FETCHES: ("fetch_id",),
+}
+LOOKUP_COLUMNS = ("id", "url", "hash", "write_id", "fetch_id")
+
+# The tables that are worked off from their head, and the rising number by which their files are sorted.
+CURSOR_COLUMNS = {QUEUE: "id"}
+
 # A key is a tuple of columns that is unique on its own. The first key of a table is its primary key.
 Keys = tuple[tuple[str, ...], ...]
 

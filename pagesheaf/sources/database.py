@@ -17,10 +17,11 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from urllib.parse import quote
@@ -31,9 +32,10 @@ from pyspark.sql.types import StructType
 
 from pagesheaf.files import SharedPath
 from pagesheaf.functions.expressions import constant
-from pagesheaf.operators.skew import narrowed
-from pagesheaf.schemas import SCHEMAS
+from pagesheaf.operators import skew
+from pagesheaf.schemas import CURSOR_COLUMNS, LOOKUP_COLUMNS, LOOKUP_KEYS, SCHEMAS
 from pagesheaf.session import concurrently
+from pagesheaf.sources.buckets import KeyBuckets
 
 COMMITS_FOLDER = "_commits"
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -54,10 +56,11 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table, which then is a single folder."""
+    """Make ``rows`` the whole table, in a single folder. With ``stores``, the rows of all other stores stay."""
 
     rows: DataFrame
     store_column: str | None = None
+    stores: Collection[str] | None = None
 
 
 Change = Append | Replace
@@ -68,10 +71,16 @@ Changes = Mapping[str, Change | Callable[[], Change]]
 class _Table:
     schema: dict
     store_column: str | None = None
+    # A table that is divided into stores lists the subfolder of each.
     folders: list[str] = field(default_factory=list)
     size: int = 0
     # By folder, the few store names that are too long to be spelled out in a path.
     long_names: dict[str, str] = field(default_factory=dict)
+    buckets: KeyBuckets = field(default_factory=KeyBuckets)
+    # For a queue: the first and last number in each folder, and the last number that was taken off it.
+    cursor_column: str | None = None
+    spans: dict[str, list[int]] = field(default_factory=dict)
+    cursor: int | None = None
 
 
 class Database:
@@ -92,42 +101,65 @@ class Database:
         self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         content = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict[str, Any] = content.get("notes", {})
-        self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
+        self._tables = {name: self._loaded(table) for name, table in content.get("tables", {}).items()}
 
     def names(self) -> list[str]:
         """The tables in the database."""
         return sorted(self._tables)
 
-    def read(self, name: str, with_file: bool = False) -> DataFrame:
+    def read(self, name: str, with_file: bool = False, stores: Collection[str] | None = None) -> DataFrame:
         """A table as it is now, with the name of each row's file if asked. A known table not yet written is empty.
 
-        Later writes do not affect the result. For a table that a job is upserting into, see :mod:`.upserts`.
+        With ``stores``, the files of all other stores are not even listed. Later writes do not affect the result.
+        For a table that a job is upserting into, see :mod:`.upserts`.
         """
-        table = self._table(name)
+        table = self._table(name, stores)
         scanned, rows = self._scans.get(name, (None, None))
         if scanned != table:
             rows = self._scan(table)
             self._scans[name] = table, rows
         return rows if with_file else rows.drop(FILE)
 
-    def read_matching(self, name: str, keys: DataFrame, with_file: bool = False) -> DataFrame:
-        """At least those rows of a table that match ``keys``, for joining a small batch to a long history."""
-        rows = self.read(name, with_file)
-        return narrowed(rows, keys) if self.is_large(name) else rows
+    def read_matching(
+        self, name: str, keys: DataFrame, with_file: bool = False, stores: Collection[str] | None = None
+    ) -> DataFrame:
+        """At least those rows of a table that match ``keys``, for joining a batch to a long history.
+
+        A large table is filtered while it is scanned: by broadcast if the keys measure small, else in its
+        :mod:`.buckets`. Of a table that may have buckets, only the ``LOOKUP_COLUMNS`` are returned.
+        """
+        table, rows = self._table(name), self.read(name, with_file, stores)
+        bucket_keys = _bucket_keys(name, table)
+        rows = _narrow(rows) if bucket_keys else rows
+        if not self.is_large(name):
+            return rows
+        key_bytes = skew.measure(keys)
+        if key_bytes <= skew.MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        if keys.columns not in ([key] for key in bucket_keys) or not table.buckets.can_take(key_bytes):
+            return rows
+        matches = _past_cursor(table, table.buckets.matching(str(self.root), rows.schema, keys, key_bytes))
+        return self._scan(_unbucketed(table)).select(rows.columns).unionByName(matches)
 
     def read_store(self, name: str, store: str) -> DataFrame:
         """One store's copy of a table, with the columns of its source. Other stores' files are not opened."""
-        return self.spark.read.schema(_file_schema(self._table(name))).parquet(*self.folders(name, store))
+        return self.read(name, stores=[store]).drop(self.store_column(name))
 
     def folders(self, name: str, store: str | None = None) -> list[str]:
         """The Parquet folders that make up a table, or one of its stores, for readers that know nothing else."""
-        folders = [f"{self.root}/{folder}" for folder in self._table(name).folders]
-        if store is None:
-            return folders
-        if self.store_column(name) is None:
-            raise ValueError(f"Table {name} in {self.root} is not divided into stores")
-        inner = (SharedPath(self.spark, f"{folder}/{_STORE_FOLDER}={_folder_of(store)}") for folder in folders)
-        return [str(folder) for folder in inner if folder.exists()]
+        return [f"{self.root}/{folder}" for folder in self._table(name, None if store is None else [store]).folders]
+
+    def n_appends(self, name: str) -> int:
+        """Over how many folders the table, or the most scattered of its stores, is spread."""
+        return max(Counter(folder.partition("/")[2] for folder in self._table(name).folders).values(), default=0)
+
+    def waiting(self, name: str) -> range:
+        """From the least to the greatest number that a queue may still hold. Its folders keep the rows before it."""
+        table = self._table(name)
+        if not table.folders:
+            return range(0)
+        firsts, lasts = zip(*(table.spans.get(folder, ()) or self._span(name, folder) for folder in table.folders))
+        return range(min(firsts) if table.cursor is None else max(min(firsts), table.cursor + 1), max(lasts) + 1)
 
     def store_column(self, name: str) -> str | None:
         """The column that divides a table into stores, if any. It is kept in the folder names, not in the files."""
@@ -143,9 +175,11 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier commits or stopped jobs used, for the owner's retention policy to remove."""
-        in_use = {folder for table in self._tables.values() for folder in table.folders}
+        in_use = {folder for table in self._tables.values() for folder in (*table.folders, *table.buckets.folders)}
+        divided = {folder.partition("/")[0] for folder in in_use} - in_use
         written = filter(_WRITTEN_FOLDER.fullmatch, self.root.names())
-        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
+        parts = (part for folder in written for part in (self._stores_in(folder) if folder in divided else [folder]))
+        return [f"{self.root}/{part}" for part in parts if part not in in_use]
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -186,22 +220,75 @@ class Database:
             table = self._table(name)
             self._tables[name] = _Table(table.schema, table.store_column)
 
+    def advance(self, name: str, cursor: int) -> None:
+        """Take the rows up to the number ``cursor`` off a queue, without writing any. Folders that it has passed go."""
+        with self.transaction():
+            table = self._table(name)
+            table = self._without(table, [folder for folder, (_, last) in table.spans.items() if last <= cursor])
+            self._tables[name] = replace(table, cursor_column=CURSOR_COLUMNS[name], cursor=cursor)
+            if not self.waiting(name):
+                self.clear(name)
+
     def _write(self, name: str, change: Change | Callable[[], Change]) -> _Table:
         change = change() if callable(change) else change
-        if isinstance(change, Append) and name in self._tables:
-            table = self._tables[name]
-            rows = change.rows.to(StructType.fromJson(table.schema))
+        rows, schema = change.rows, change.rows.schema.toNullable().jsonValue()
+        if name not in self._tables or (isinstance(change, Replace) and change.stores is None):
+            table = _Table(schema)
+        elif isinstance(change, Replace):
+            table = replace(self._without(self._table(name), self._table(name, change.stores).folders), schema=schema)
         else:
-            table, rows = _Table(change.rows.schema.toNullable().jsonValue()), change.rows
-        store_column, long_names = change.store_column or table.store_column, table.long_names
-
-        folder = f"{self.version + 1:08d}-{re.sub('[^A-Za-z0-9_]', '_', name)[:100]}-{uuid.uuid4().hex[:12]}"
-        if store_column is None:
-            rows.write.parquet(f"{self.root}/{folder}")
+            table, rows = self._table(name), rows.to(StructType.fromJson(self._table(name).schema))
+
+        folder, store_column = self._new_folder(name), change.store_column or table.store_column
+        path, added = f"{self.root}/{folder}", [folder]
+        if store_column is not None:
+            long_names = table.long_names | _write_stores(rows, store_column, path)
+            table, added = replace(table, store_column=store_column, long_names=long_names), self._stores_in(folder)
+        elif name in CURSOR_COLUMNS:
+            spans = {folder: span} if (span := _write_sorted(rows, CURSOR_COLUMNS[name], path)) else {}
+            table, added = replace(table, spans=table.spans | spans), list(spans)
         else:
-            long_names = long_names | _write_stores(rows, store_column, f"{self.root}/{folder}")
-        size = table.size + (self.root / folder).size()
-        return _Table(table.schema, store_column, [*table.folders, folder], size, long_names)
+            rows.write.parquet(path)
+        size = table.size + self._size_of([folder])
+        return self._with_buckets(name, replace(table, folders=[*table.folders, *added], size=size))
+
+    def _with_buckets(self, name: str, table: _Table) -> _Table:
+        """Add the latest rows to the table's buckets, as soon as together they are more than a small table."""
+        keys, latest, limit = _bucket_keys(name, table), _unbucketed(table), self._small_table_bytes
+        if not keys or table.size <= limit or self._size_of(latest.folders) <= limit:
+            return table
+        buckets, n_rows = table.buckets, table.buckets.n_rows + self._scan(latest).count()
+        if buckets.outgrown_by(needed := KeyBuckets.sized_for(self.spark, n_rows)):
+            buckets, latest = needed, table
+        rows, folder = _narrow(self._scan(latest)), self._new_folder(f"{name}_keys")
+        concurrently(self.spark, (partial(buckets.write, rows, key, f"{self.root}/{folder}") for key in keys))
+        return replace(table, buckets=KeyBuckets(buckets.n_buckets, n_rows, [*buckets.folders, folder], table.folders))
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.version + 1:08d}-{re.sub('[^A-Za-z0-9_]', '_', name)[:100]}-{uuid.uuid4().hex[:12]}"
+
+    def _size_of(self, folders: Iterable[str]) -> int:
+        return sum((self.root / folder).size() for folder in folders)
+
+    def _loaded(self, committed: dict) -> _Table:
+        """Early versions noted no buckets or spans, and did not list the stores of a folder."""
+        table = replace(_Table(**committed), buckets=KeyBuckets(**committed.get("buckets", {})))
+        if table.store_column is None or "buckets" in committed:
+            return table
+        return replace(table, folders=[store for folder in table.folders for store in self._stores_in(folder)])
+
+    def _span(self, name: str, folder: str) -> list[int]:
+        rows, column = self._scan(_Table(self._table(name).schema, folders=[folder])), CURSOR_COLUMNS[name]
+        return [end or 0 for end in rows.agg(F.min(column), F.max(column)).first()]
+
+    def _stores_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self.root / folder).names() if name.startswith(f"{_STORE_FOLDER}=")]
+
+    def _without(self, table: _Table, folders: Collection[str]) -> _Table:
+        gone = set(folders)
+        kept = [folder for folder in table.folders if folder not in gone]
+        spans = {folder: span for folder, span in table.spans.items() if folder not in gone}
+        return replace(table, folders=kept, spans=spans, size=table.size - self._size_of(gone))
 
     def _scan(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(FILE, "string")
@@ -212,23 +299,52 @@ class Database:
         derived = {FILE: F.col("_metadata.file_name")}
         if table.store_column is not None:
             derived[table.store_column] = _store_at(F.col("_metadata.file_path"), table.long_names)
-        return rows.withColumns(derived).to(schema)
+        return _past_cursor(table, rows).withColumns(derived).to(schema)
 
-    def _table(self, name: str) -> _Table:
-        if name in self._tables:
-            return self._tables[name]
-        if name not in SCHEMAS:
+    def _table(self, name: str, stores: Collection[str] | None = None) -> _Table:
+        if name not in self._tables and name not in SCHEMAS:
             raise KeyError(f"No table {name} in {self.root}")
-        return _Table(StructType.fromDDL(SCHEMAS[name]).jsonValue())
+        table = self._tables.get(name) or _Table(StructType.fromDDL(SCHEMAS[name]).jsonValue())
+        if stores is None or not table.folders:
+            return table
+        if table.store_column is None:
+            raise ValueError(f"Table {name} in {self.root} is not divided into stores")
+        wanted = {f"{_STORE_FOLDER}={_folder_of(store)}" for store in stores}
+        return replace(table, folders=[folder for folder in table.folders if folder.partition("/")[2] in wanted])
 
     def _commit_file(self, version: int) -> SharedPath:
         return self.root / f"{COMMITS_FOLDER}/{version:08d}.json"
 
 
+def _bucket_keys(name: str, table: _Table) -> list[str]:
+    columns = [column["name"] for column in table.schema["fields"]]
+    return [key for key in LOOKUP_KEYS.get(name, ()) if key in columns and table.store_column is None]
+
+
+def _narrow(rows: DataFrame) -> DataFrame:
+    return rows.select([column for column in rows.columns if column in (*LOOKUP_COLUMNS, FILE)])
+
+
+def _past_cursor(table: _Table, rows: DataFrame) -> DataFrame:
+    return rows if table.cursor is None else rows.where(F.col(table.cursor_column) > table.cursor)
+
+
+def _unbucketed(table: _Table) -> _Table:
+    return replace(table, folders=[folder for folder in table.folders if folder not in table.buckets.covered])
+
+
 def _file_schema(table: _Table) -> StructType:
     return StructType([column for column in StructType.fromJson(table.schema) if column.name != table.store_column])
 
 
+def _write_sorted(rows: DataFrame, column: str, path: str) -> list[int]:
+    """Sort each file, so that Parquet's statistics can skip most of it, and return the least and greatest value."""
+    ends = Observation()
+    observed = rows.observe(ends, F.min(column).alias("first"), F.max(column).alias("last"))
+    observed.sortWithinPartitions(column).write.parquet(path)
+    return sorted(end for end in ends.get.values() if end is not None)
+
+
 def _write_stores(rows: DataFrame, store_column: str, path: str) -> dict[str, str]:
     """Write a folder per store, named as by :func:`_folder_of`, and return the names that had to be cut."""
     store, cut = rows[store_column], Observation()

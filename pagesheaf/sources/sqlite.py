@@ -84,7 +84,9 @@ class SqliteFiles:
         spark, uri = files.sparkSession, SharedPath(files.sparkSession, folder).uri
         n_pieces = F.floor(F.col("size") / bytes_per_task) + 1 if uri.startswith("file:") else F.lit(1)
         pieces = files.select("file", F.explode(F.sequence(F.lit(0), n_pieces - 1)), n_pieces)
-        return cls(pieces.toDF("file", "piece", "n_pieces").repartition(spark.sparkContext.defaultParallelism), uri)
+        # Dealt out in ranges, the pieces keep the rows of a file in their order.
+        pieces, cores = pieces.toDF("file", "piece", "n_pieces"), spark.sparkContext.defaultParallelism
+        return cls(pieces.repartitionByRange(cores, "file", "piece").sortWithinPartitions("file", "piece"), uri)
 
     @classmethod
     def of_table(cls, files: DataFrame) -> SqliteFiles:

@@ -8,7 +8,7 @@ from pagesheaf.files import SharedPath
 from pagesheaf.operators.ordering import with_position
 from pagesheaf.operators.pages import likely_first_fetches
 from pagesheaf.operators.skew import spread
-from pagesheaf.schemas import FETCHES, SCHEMAS, STORE_COLUMNS
+from pagesheaf.schemas import CURSOR_COLUMNS, FETCHES, SCHEMAS, STORE_COLUMNS
 from pagesheaf.scratch import new_folder
 from pagesheaf.sources.database import COMMITS_FOLDER, Database, Replace
 from pagesheaf.sources.upserts import current
@@ -63,7 +63,7 @@ class InputTables:
         """
         database = Database(self.spark, root or new_folder(self.spark, "database"))
         if missing := [name for name in names if name not in database.names()]:
-            database.write({name: Replace(self.read(name), STORE_COLUMNS.get(name)) for name in missing})
+            database.write({name: taken_over(name, self.read(name)) for name in missing})
         return database
 
     def state(self, database: Database, name: str) -> DataFrame:
@@ -77,6 +77,12 @@ class InputTables:
         return f"{self._folder}/{name}{_SUFFIX}"
 
 
+def taken_over(name: str, rows: DataFrame) -> Replace:
+    """A table from elsewhere, laid out as a database keeps it: a queue in order, and a mirror by store."""
+    store_column = STORE_COLUMNS.get(name) if STORE_COLUMNS.get(name) in rows.columns else None
+    return Replace(rows.orderBy(CURSOR_COLUMNS[name]) if name in CURSOR_COLUMNS else rows, store_column)
+
+
 def read_start_list(spark: SparkSession, path: str) -> DataFrame:
     """A start list from text files with one URL per line, in file and line order. Blank lines are skipped."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

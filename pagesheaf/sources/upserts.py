@@ -1,12 +1,20 @@
-"""Replacing rows of a large table batch after batch, without rewriting it each time.
+"""Replacing rows of a large table without rewriting more of it than need be.
 
 A batch appends its rows to the table and the keys of the rows that they displace to a narrow side table.
 :func:`current` leaves those rows out. A run ends with :func:`settle`, which rewrites the table once if any row
 was displaced, so that its folders are again all there is to read.
+
+Of a table that is divided into stores, only those that a write reaches are read, and only those that lose a row are
+rewritten.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from pagesheaf.operators.stores import stores_of
+from pagesheaf.operators.upsert import clashing_keys, without_keys
+from pagesheaf.schemas import Keys
 from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import FILE, Append, Changes, Database, Replace
 
@@ -16,22 +24,51 @@ _DISPLACED = "_displaced_"
 
 
 def upsert(
-    database: Database, name: str, rows: DataFrame, displaced_keys: DataFrame, store_column: str | None = None
+    database: Database,
+    name: str,
+    rows: DataFrame,
+    displaced_keys: DataFrame,
+    store_column: str | None = None,
+    stores: Collection[str] | None = None,
 ) -> Changes:
-    """The changes that add ``rows`` to a table in place of those that equal a row of ``displaced_keys``."""
+    """The changes that add ``rows`` to a table in place of those that equal a row of ``displaced_keys``.
+
+    If ``stores`` are named, displaced rows are looked for only there.
+    """
 
     def displaced() -> Append:
         keys = checkpoint(displaced_keys) if database.is_large(name) else displaced_keys
-        stored = database.read_matching(name, keys, with_file=True).select(*keys.columns, FILE)
+        stored = database.read_matching(name, keys, True, stores).select(*keys.columns, FILE)
         return Append(stored.join(keys, keys.columns, "left_semi").withColumnRenamed(FILE, "in_file"))
 
     added = {name: Append(rows, store_column)}
     return {**added, _DISPLACED + name: displaced} if database.has_data(name) else added
 
 
-def current(database: Database, name: str, matching: DataFrame | None = None) -> DataFrame:
-    """The rows of a table that nothing has displaced; with ``matching``, at least those that match these keys."""
-    rows = database.read(name, True) if matching is None else database.read_matching(name, matching, True)
+def upsert_stores(
+    database: Database, name: str, rows: DataFrame, writes: DataFrame, keys: Keys, nulls_clash: bool = False
+) -> Replace:
+    """The change that adds ``rows`` to their stores, in place of all that share one of ``keys`` with ``writes``.
+
+    ``rows`` may bring further columns. Only if they widen the type of a column are all stores rewritten.
+    """
+    store_column = database.store_column(name)
+    reached = current(database, name, stores=stores_of(writes, store_column))
+    clashing = checkpoint(clashing_keys(reached, writes, keys, nulls_clash))
+    keeps_types = set(reached.dtypes) <= set(reached.unionByName(rows, allowMissingColumns=True).dtypes)
+    rewritten = stores_of(clashing, store_column) if keeps_types else None
+    kept = without_keys(current(database, name, stores=rewritten), clashing)
+    return Replace(kept.unionByName(rows, allowMissingColumns=True), store_column, rewritten)
+
+
+def current(
+    database: Database, name: str, matching: DataFrame | None = None, stores: Collection[str] | None = None
+) -> DataFrame:
+    """The rows of a table or its ``stores`` that nothing has displaced; with ``matching``, at least the matches."""
+    if matching is None:
+        rows = database.read(name, True, stores)
+    else:
+        rows = database.read_matching(name, matching, True, stores)
     if not database.has_data(_DISPLACED + name):
         return rows.drop(FILE)
     displaced = database.read(_DISPLACED + name).withColumnRenamed("in_file", FILE)
@@ -39,12 +76,19 @@ def current(database: Database, name: str, matching: DataFrame | None = None) ->
 
 
 def settle(database: Database) -> None:
-    """Rewrite each table that still holds displaced rows, or that many batches have scattered over folders."""
+    """Rewrite each table or store that still holds displaced rows, and each table that many batches have scattered."""
     logs = [name for name in database.names() if name.startswith(_DISPLACED) and database.has_data(name)]
-    due = {name.removeprefix(_DISPLACED) for name in logs if not database.read(name).isEmpty()}
-    due |= {name for name in database.names() if name not in logs and len(database.folders(name)) > MAX_FOLDERS}
+    due = {name: None for name in database.names() if name not in logs and database.n_appends(name) > MAX_FOLDERS}
+    for log in logs:
+        name, displaced = log.removeprefix(_DISPLACED), database.read(log)
+        if name not in due and not displaced.isEmpty():
+            due[name] = database.store_column(name) and stores_of(displaced, database.store_column(name))
+
+    def rewritten(name: str) -> Replace:
+        return Replace(current(database, name, stores=due[name]), database.store_column(name), due[name])
+
     if logs or due:
         with database.transaction():
-            database.write({name: Replace(current(database, name), database.store_column(name)) for name in due})
-            for name in logs:
-                database.clear(name)
+            database.write({name: rewritten(name) for name in due})
+            for log in logs:
+                database.clear(log)

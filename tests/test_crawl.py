@@ -9,7 +9,7 @@ from pagesheaf.jobs.articles import reclassify
 from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.page_sources import Archive
-from pagesheaf.operators import pages
+from pagesheaf.operators import fetch_log
 from pagesheaf.plans import crawling, settings, store
 from pagesheaf.schemas import ARTICLES, FETCHES, MIRROR, MIRROR_BACKLOG, QUEUE, START_URLS, VISIT_LOG, VISITED
 from pagesheaf.sources.database import Database
@@ -61,15 +61,14 @@ def test_a_capped_crawl_continues_to_the_same_articles(crawl, tables, model, cap
 
 @pytest.fixture
 def large_waves(monkeypatch):
-    """Make even a few URLs too many for a broadcast, for one Bloom filter and for one range of ids."""
-    monkeypatch.setattr(pages, "MAX_BROADCAST_IDS", 0)
-    monkeypatch.setattr(pages, "IDS_PER_BLOOM_FILTER", 20)
+    """Make even a few URLs too many for a broadcast, for one bitmap and for one range of ids."""
+    monkeypatch.setattr(fetch_log, "MAX_BROADCAST_IDS", 8)
     monkeypatch.setattr("pagesheaf.operators.ordering.SINGLE_RANGE_ROWS", 0)
 
 
 def test_a_large_wave_parses_only_the_first_fetches_of_its_urls(tables, model, large_waves):
     queued = {row.url for row in model.table(QUEUE)}
-    parsed = Archive(tables.read(FETCHES)).fetches_of(tables.read(QUEUE), len(queued))
+    parsed = Archive(tables.read(FETCHES)).fetches_of(tables.read(QUEUE))
     expected = [(fetch.fetch_id,) for url, fetch in model.first_fetches.items() if url in queued]
     assert len(expected) > 20
     assert_same_rows(parsed.select("fetch_id").distinct(), expected)
