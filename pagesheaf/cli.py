@@ -17,6 +17,7 @@ from pagesheaf.jobs import exchange, split
 from pagesheaf.jobs.crawl import Crawl
 from pagesheaf.jobs.curate import Curation
 from pagesheaf.jobs.page_sources import Archive, LiveWeb
+from pagesheaf.jobs.refresh import Refresh
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.plans import (
     classification,
@@ -95,6 +96,13 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     verdicts.groupBy("reason").count().orderBy("reason").show()
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the stored articles whose pages have changed, and delete those whose pages are gone."""
+    tables, database = _open(spark, args)
+    outcomes = Refresh(_gate(tables, args), settings.taxonomy(tables)).run(database, tables.read(schemas.FETCHES))
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the files that arrive in a landing folder to the database."""
     tables, database = _open(spark, args)
@@ -118,7 +126,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a SQLite file, a crawl database or a folder of Parquet tables into one store per category."""
     keys = {table: [columns for name, *columns in args.key if name == table] for table, *_ in args.key}
-    options = {"names": args.tables, "keys": keys, "append": args.append}
+    order = {table: columns for table, *columns in args.order}
+    options = {"names": args.tables, "keys": keys, "append": args.append, "order": order}
     result = split.split_source(spark, args.source, args.output, args.include_uncategorized, **options)
     result.report.orderBy("store_name", "table_name").show(args.rows, truncate=60)
     print(f"Stores: {result.n_stores}. Skipped tables: {', '.join(result.skipped) or 'none'}.")
@@ -154,6 +163,8 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Commit {database.version}: {database.notes}")
     for name in database.names():
         print(f"{name}: {current(database, name).count()} rows in {' '.join(database.folders(name)) or 'no folder'}")
+    if database.has_data(schemas.QUEUE) and not database.store_column(schemas.QUEUE):
+        print(f"The queue begins at id {database.waiting(schemas.QUEUE).start}; earlier rows in its folders are taken.")
     for folder in database.unused_folders():
         print(f"unused: {folder}")
 
@@ -189,7 +200,7 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[InputTables, D
 
 
 def _gate(tables: InputTables, args: argparse.Namespace) -> QualityGate:
-    return settings.quality_gate(tables, args.language_model, args.languages, args.min_length)
+    return settings.quality_gate(tables, args.language_model, args.languages, args.min_length, args.known_languages)
 
 
 def _curation(tables: InputTables, args: argparse.Namespace) -> Curation:
@@ -197,7 +208,7 @@ def _curation(tables: InputTables, args: argparse.Namespace) -> Curation:
 
 
 def _live_web(database: Database, args: argparse.Namespace) -> LiveWeb:
-    return LiveWeb(database, WebClient(pause_seconds=args.pause))
+    return LiveWeb(database, WebClient(pause_seconds=args.pause, max_body_bytes=args.max_body_bytes))
 
 
 def _export_stores(database: Database, output: str, volume_bytes: int | None = None) -> None:
@@ -222,6 +233,8 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "folder to write to"},
         "--language-model": {"help": "folder that learn_page_language_gate wrote, to use instead of function words"},
         "--languages": {"nargs": "+", "default": defaults.LANGUAGES, "help": "codes of the languages to keep"},
+        "--known-languages": {"nargs": "*", "help": "reject text in none of these languages or those to keep"},
+        "--max-body-bytes": {"type": int, "help": "count longer responses as failed (default: no limit)"},
         "--min-length": {"type": int, "default": defaults.MIN_CONTENT_LENGTH, "help": "fewest characters to keep"},
         "--include-uncategorized": {"action": "store_true", "help": "keep tables without a category column"},
         "--mirror": {"action": "store_true", "help": "also write each new article to its category's store"},
@@ -236,16 +249,17 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **shared[option])
         return sub
 
-    gate = ("--language-model", "--languages", "--min-length")
-    sub = command("crawl", _crawl, "--database", "--inputs", *gate, "--mirror", "--pause")
+    gate = ("--language-model", "--languages", "--known-languages", "--min-length")
+    sub = command("crawl", _crawl, "--database", "--inputs", *gate, "--mirror", "--pause", "--max-body-bytes")
     sub.add_argument("--start-list", help="text file with one URL per line (default: the table start_urls)")
     sub.add_argument("--live", action="store_true", help="fetch from the web instead of reading the table fetches")
     sub.add_argument("--max-depth", type=int, default=defaults.MAX_DEPTH, help="links to follow from a start URL")
     sub.add_argument("--max-articles", type=int, help="stop after storing this many")
     sub.add_argument("--reopen", action="store_true", help="first queue again the visited URLs that have no article")
 
-    command("fetch", _fetch, "--database", "--inputs", "--pause")
+    command("fetch", _fetch, "--database", "--inputs", "--pause", "--max-body-bytes")
     command("curate", _curate, "--database", "--inputs", *gate, "--mirror")
+    command("refresh", _refresh, "--database", "--inputs", *gate)
 
     sub = command("stream", _stream, "--database", "--inputs", *gate, "--mirror")
     sub.add_argument("kind", choices=["curate", "links", "urls", "health", "writes", "notes"])
@@ -257,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("source")
     sub.add_argument("--tables", nargs="+", help="tables to consider (default: all)")
     sub.add_argument("--key", nargs="+", action="append", default=[], help="a table and the columns of one of its keys")
+    sub.add_argument("--order", nargs="+", action="append", default=[], help="a table and the columns that order it")
     sub.add_argument("--append", action="store_true", help="add tables without a key to their earlier copies")
     sub.add_argument("--sqlite", action="store_true", help="also write each store as a SQLite file")
 

@@ -15,7 +15,7 @@ from pagesheaf.operators.terms import TermTable, attach_by_text, key_texts
 
 
 class LanguageDetector(Protocol):
-    """What the quality gate needs to tell languages: word lists, or a trained ``TextClassifier``."""
+    """What the quality gate needs to tell languages: word lists, ``KnownLanguages`` or a trained ``TextClassifier``."""
 
     def identify(self, rows: DataFrame, content: Column) -> DataFrame:
         """Set ``lang`` to the language of normalised ``content``, null if it is not known."""

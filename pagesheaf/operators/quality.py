@@ -46,7 +46,7 @@ class QualityGate:
         return first_fetches(self.checked_fetches(fetches, title=title, links=links))
 
     def checked_fetches(self, fetches: DataFrame, *, title: bool = False, links: bool = False) -> DataFrame:
-        """Every fetch, parsed and with the ``CHECK_COLUMNS`` and ``content_length``.
+        """Every fetch, parsed and with the ``CHECK_COLUMNS``, ``lang`` and ``content_length``.
 
         A page is ``eligible`` if only a duplicate could keep it out. Other pages can neither be stored nor
         offer links, so only eligible ones keep their ``content`` and get the ``title`` and ``links`` asked for.
@@ -65,7 +65,7 @@ class QualityGate:
         if links:
             bulky["links"] = links_column()
         pages = pages.withColumns({name: F.when(F.col("eligible"), value) for name, value in bulky.items()})
-        return pages.drop("html", "title_source", "lang", "n_hits", "followable")
+        return pages.drop("html", "title_source", "n_hits", "followable")
 
 
 def judge(pages: DataFrame, order: str, stored_hashes: DataFrame | None = None) -> DataFrame:

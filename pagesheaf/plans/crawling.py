@@ -13,10 +13,11 @@ from pagesheaf.jobs.crawl import Crawl, last_run_visits
 from pagesheaf.jobs.curate import Curation
 from pagesheaf.jobs.exchange import merge_crawls
 from pagesheaf.jobs.page_sources import Archive
+from pagesheaf.jobs.refresh import Refresh
 from pagesheaf.jobs.split import SourceTable, split_tables
 from pagesheaf.operators.frontier import with_presence
 from pagesheaf.operators.ordering import with_position
-from pagesheaf.operators.quality import ACCEPTED, REASONS, accepted
+from pagesheaf.operators.quality import ACCEPTED, REASONS, QualityGate, accepted
 from pagesheaf.operators.stores import STORE, flag_new_articles, flag_new_copies
 from pagesheaf.plans import settings
 from pagesheaf.schemas import (
@@ -41,12 +42,20 @@ _SAVED_STATE = (QUEUE, VISITED, ARTICLES)
 
 @dataclass(frozen=True)
 class Rules:
-    """The settings that the queries here take as keyword arguments."""
+    """The settings that the queries here take as keyword arguments.
+
+    Naming ``known_languages`` switches on the check that rejects text in any language beyond them.
+    """
 
     languages: Sequence[str] = LANGUAGES
     min_length: int = MIN_CONTENT_LENGTH
     max_depth: int = MAX_DEPTH
     run_time: datetime = RUN_TIME
+    known_languages: Sequence[str] | None = None
+
+    def gate(self, tables: InputTables) -> QualityGate:
+        """The gate with these settings and those of ``tables``."""
+        return settings.quality_gate(tables, None, self.languages, self.min_length, self.known_languages)
 
 
 def crawl_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
@@ -184,22 +193,31 @@ def curate_new_pages(spark: SparkSession, data_dir: str, output_dir: str | None
     return _with_category(verdicts, database).select("url", "fetch_id", "reason", "category")
 
 
+def refresh_stored_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules) -> DataFrame:
+    """Replace changed articles and delete vanished ones, in the category stores too, and tell what became of each."""
+    tables, chosen = InputTables(spark, data_dir), Rules(**rules)
+    database = tables.start_database(output_dir, ARTICLES, MIRROR)
+    refresh = Refresh(chosen.gate(tables), settings.taxonomy(tables), chosen.run_time)
+    outcomes = refresh.run(database, tables.read(FETCHES)).select("url", "outcome")
+    stores = F.array_join(F.sort_array(F.collect_set(STORE)), "|").alias("stores")
+    held = outcomes.join(database.read(MIRROR).groupBy("url").agg(stores), "url", "left").fillna({"stores": ""})
+    return held.join(database.read(ARTICLES), "url", "left").select("url", "outcome", *ARTICLE_COLUMNS[1:], "stores")
+
+
 def _with_category(verdicts: DataFrame, database: Database) -> DataFrame:
     categories = database.read(ARTICLES).select("url", F.lit(ACCEPTED).alias("reason"), "category")
     return verdicts.join(categories, ["url", "reason"], "left")
 
 
 def _curation(tables: InputTables, rules: Rules) -> Curation:
-    gate = settings.quality_gate(tables, languages=rules.languages, min_length=rules.min_length)
-    return Curation(gate, settings.taxonomy(tables), rules.run_time)
+    return Curation(rules.gate(tables), settings.taxonomy(tables), rules.run_time)
 
 
 def _crawl(
     tables: InputTables, database: Database, start_urls: DataFrame | None, rules: Rules, trial: bool = False, **options
 ) -> None:
-    gate = settings.quality_gate(tables, languages=rules.languages, min_length=rules.min_length)
     taxonomy = None if trial else settings.taxonomy(tables)
-    crawl = Crawl(gate, taxonomy, rules.max_depth, run_time=rules.run_time, **options)
+    crawl = Crawl(rules.gate(tables), taxonomy, rules.max_depth, run_time=rules.run_time, **options)
     crawl.run(database, Archive(tables.read(FETCHES)), start_urls)
 
 

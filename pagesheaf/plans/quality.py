@@ -1,10 +1,14 @@
 """Queries that run the quality gate over the fetch log and explain its verdicts."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import urls
 from pagesheaf.functions.text import normalize
+from pagesheaf.operators.known_languages import OTHER
 from pagesheaf.operators.pages import first_fetches, parse
 from pagesheaf.operators.quality import CHECK_COLUMNS, REASONS, judge
 from pagesheaf.operators.skew import salted_join
@@ -14,6 +18,8 @@ from pagesheaf.scratch import checkpoint
 from pagesheaf.sources.database import Replace
 from pagesheaf.sources.tables import InputTables
 
+log = logging.getLogger(__name__)
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every page its first reason for rejection, or accept it. Writes the table ``quality_verdicts``."""
@@ -24,6 +30,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
     return database.read("quality_verdicts")
 
 
+def reject_unlisted_languages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, known_languages: Sequence[str] = ("en", "de")
+) -> DataFrame:
+    """Gate every page with a check that also rejects all but the known languages. Writes ``language_verdicts``."""
+    tables = InputTables(spark, data_dir)
+    judged = _judged_pages(tables, "lang", known_languages=known_languages).where("usable")
+    database = tables.start_database(output_dir)
+    database.write({"language_verdicts": Replace(judged.select("url", "hash", "lang", "reason"))})
+    verdicts = database.read("language_verdicts")
+    log.info("Rejected %d pages as being in no known language", verdicts.where(F.col("lang") == OTHER).count())
+    return verdicts
+
+
 def quality_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day how many pages failed, were rejected for each reason or were accepted."""
     judged = _judged_pages(InputTables(spark, data_dir), "fetched_at")
@@ -110,9 +129,9 @@ def language_gate_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_share(pairs.agg(F.count("*").alias("n_docs")), "n_docs", "labelled")
 
 
-def _judged_pages(tables: InputTables, *carried: str) -> DataFrame:
+def _judged_pages(tables: InputTables, *carried: str, **gate) -> DataFrame:
     """Every URL of the fetch log with its verdict against an empty store. The HTML is parsed once."""
-    pages = settings.quality_gate(tables).checked_pages(tables.fetches_to_parse())
+    pages = settings.quality_gate(tables, **gate).checked_pages(tables.fetches_to_parse())
     return judge(checkpoint(pages.select("url", "fetch_id", *CHECK_COLUMNS, *carried)), "fetch_id")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from typing import TypeVar
 
 from pagesheaf.defaults import LANGUAGES, MIN_CONTENT_LENGTH
+from pagesheaf.operators.known_languages import KnownLanguages
 from pagesheaf.operators.language import FunctionWords
 from pagesheaf.operators.quality import QualityGate
 from pagesheaf.operators.taxonomy import Taxonomy
@@ -38,9 +39,17 @@ def quality_gate(
     language_model: str | None = None,
     languages: Sequence[str] = LANGUAGES,
     min_length: int = MIN_CONTENT_LENGTH,
+    known_languages: Sequence[str] | None = None,
 ) -> QualityGate:
-    """The gate for these tables. It tells languages by their function words, or by a saved model if given one."""
+    """The gate for these tables. It tells languages by their function words, or by a saved model if given one.
+
+    With ``known_languages`` it also rejects text that is in none of them. The ``languages`` to keep are always known.
+    """
+    if language_model and known_languages is not None:
+        raise ValueError("Give either a language model or the known languages, not both")
     detector = TextClassifier.load(tables.spark, language_model) if language_model else function_words(tables)
+    if known_languages is not None:
+        detector = KnownLanguages(detector, sorted({*known_languages, *languages}))
     return QualityGate(whitelist(tables), detector, min_length, tuple(languages))
 
 

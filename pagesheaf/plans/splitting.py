@@ -1,5 +1,6 @@
 """Queries that read category cells and split tables into one store per category."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,12 +14,26 @@ from pagesheaf.jobs.split import SourceTable, source_tables, split_source, split
 from pagesheaf.operators.ordering import top_per_group
 from pagesheaf.operators.skew import salted_join
 from pagesheaf.operators.stores import STORE, flag_copies, route, row_categories
-from pagesheaf.schemas import ARTICLES, ATTACHMENTS, DATABASE_FILES, FETCHES, KEYS, MIRROR, NOTES, QUEUE, VISITED
+from pagesheaf.schemas import (
+    ARTICLE_KEYS,
+    ARTICLE_WRITES,
+    ARTICLES,
+    ATTACHMENTS,
+    DATABASE_FILES,
+    FETCHES,
+    KEYS,
+    MIRROR,
+    NOTES,
+    QUEUE,
+    VISITED,
+)
 from pagesheaf.scratch import checkpoint, new_folder
-from pagesheaf.sources.database import Replace
+from pagesheaf.sources.database import Database, Replace
 from pagesheaf.sources.sqlite import SqliteFiles
 from pagesheaf.sources.tables import InputTables
 
+log = logging.getLogger(__name__)
+
 CRAWL_TABLES = (ARTICLES, QUEUE, VISITED, NOTES, ATTACHMENTS)
 INSPECTED_TABLES = (*CRAWL_TABLES, FETCHES, "embeddings", "labels", "events")
 
@@ -39,6 +54,27 @@ def split_database_all_tables(
     return split_source(spark, data_dir, output_dir, include_uncategorized=True, names=names).report
 
 
+def split_last_row_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the article writes and the notes, whose rows repeat their keys, so that each store keeps the latest.
+
+    The rows sent to each store, replaced ones included, are written beside the stores as the table ``split_report``.
+    """
+    keys = {ARTICLE_WRITES: ARTICLE_KEYS, NOTES: (("note_id", "url"),)}
+    order = {ARTICLE_WRITES: ("write_id",), NOTES: ("noted_at", "genre", "tags", "note_text")}
+    output_dir = output_dir or new_folder(spark, "stores")
+    result = split_source(spark, data_dir, output_dir, names=list(keys), keys=keys, order=order)
+    stores = Database(spark, output_dir)
+    stores.write({"split_report": Replace(result.report)})
+    log.info("The rows sent to each store are listed in %s", *stores.folders("split_report"))
+
+    def held(name: str, row_id: str, *columns: str) -> DataFrame:
+        rows = stores.read(name).select(STORE, F.lit(name), row_id, "url", *columns)
+        return rows.toDF(STORE, "table_name", "row_id", "url", "cell", "body", "row_time")
+
+    writes = held(ARTICLE_WRITES, "write_id", "category", "content", "written_at")
+    return writes.union(held(NOTES, "note_id", "tags", "note_text", "noted_at"))
+
+
 def split_report(spark: SparkSession, data_dir: str, names: Sequence[str] = CRAWL_TABLES) -> DataFrame:
     """Summarise a split without writing it: rows per category and table, per category, and in total."""
     chosen = [table for table in source_tables(spark, data_dir, names) if table.category_column]

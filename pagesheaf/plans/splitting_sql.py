@@ -61,6 +61,20 @@ SPLIT_DATABASE = f"""
 SELECT store_name, table_name, n_sent, n_stored FROM ({SPLIT_DATABASE_ALL_TABLES}) WHERE category_column IS NOT NULL
 """
 
+SPLIT_LAST_ROW_WINS = f"""
+WITH writes AS (
+    SELECT *, row_number() OVER (ORDER BY write_id) AS turn FROM {_sent("article_writes", text_names("category"))}
+)
+SELECT store_name, 'article_writes' AS table_name, write_id AS row_id, url, category AS cell, content AS body,
+       written_at AS row_time
+FROM writes v WHERE {not_displaced("writes", "later.store_name = v.store_name")}
+UNION ALL
+SELECT store_name, 'reader_notes', note_id, url, tags, note_text, noted_at FROM {_NOTES}
+QUALIFY url IS NULL OR row_number() OVER (
+    PARTITION BY store_name, note_id, url ORDER BY noted_at DESC, genre DESC, tags DESC, note_text DESC
+) = 1
+"""
+
 SPLIT_REPORT = f"""
 SELECT CASE grouping(name, table_name) WHEN 0 THEN 'table' WHEN 1 THEN 'category' ELSE 'total' END AS level,
        name AS category, table_name, count(*) AS n_sent, count(DISTINCT name) AS n_categories,

@@ -329,6 +329,25 @@ class Model:
 
         return [(article.url, *check(article)) for article in self.articles]
 
+    def refresh_stored_articles(self):
+        newest = {fetch.url: fetch for fetch in sorted(self.fetches, key=lambda fetch: fetch.fetched_at)}
+        outcomes = {url: finding for url, finding, *_ in self.stale_article_check()}
+        articles, hashes = {row.url: row for row in self.articles}, {row.hash for row in self.articles}
+        copies = {(row.store_name, row.url, row.hash) for row in self.table("mirror_articles")}
+        for url in sorted(outcomes.keys() & newest.keys(), key=lambda url: newest[url].fetch_id):
+            page = self.read(newest[url])
+            if outcomes[url] == "changed":
+                outcomes[url] = REASONS[1 + [*self.failed_checks(page, hashes), True].index(True)]
+            if outcomes[url] in ("gone", "Accepted"):
+                articles[url], copies = Article(url, *[None] * 5), {copy for copy in copies if copy[1] != url}
+            if outcomes[url] == "Accepted":
+                hashes.add(page.hash)
+                articles[url] = Article(url, page.title, page.content, self.category(page.content), RUN_TIME, page.hash)
+                home = store_name(articles[url].category)
+                copies = {copy for copy in copies if copy[::2] != (home, page.hash)} | {(home, url, page.hash)}
+        held = grouped(sorted(copies), lambda copy: copy[1])
+        return [(url, why, *articles[url][1:], "|".join(c[0] for c in held[url])) for url, why in outcomes.items()]
+
     def page_change_history(self):
         usable, rows = sorted(filter(self.read, self.fetches), key=lambda fetch: fetch.fetched_at), []
         for url, fetches in grouped(usable, lambda fetch: fetch.url).items():

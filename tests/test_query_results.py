@@ -51,6 +51,7 @@ MODELLED = [
     crawling.start_url_yield,
     crawling.curate_snapshot,
     crawling.curate_new_pages,
+    crawling.refresh_stored_articles,
     pages.page_text,
     pages.page_content,
     pages.page_links,

@@ -28,12 +28,14 @@ def urls(rows):
     "query",
     [
         crawling.curate_snapshot,
+        crawling.refresh_stored_articles,
         store.article_upsert,
         store.mirror_upsert,
         store.mirror_rebuild,
         store.revalidate_store,
         splitting.split_database,
         splitting.split_keyed_table,
+        splitting.split_last_row_wins,
         splitting.split_into_existing_stores,
         splitting.export_category_databases,
     ],
