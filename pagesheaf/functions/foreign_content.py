@@ -45,6 +45,13 @@ _TOKEN = "|".join(
 )
 _INNER_TOKEN = rf"(?i)<{_CDATA_START}{_CDATA_TEXT}(?:\]\]>)?+|<(?:{SILENT})?+|[^<]++"
 
+# Most pages with an icon or a formula have nothing that could be read in two ways, and need no fold.
+_PLAIN_OPENING = r"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+(?<!/)>"""
+_MAY_DIFFER = (
+    rf"(?i)<(?:{_CDATA_START}|plaintext|(?:script|style)(?!{_PLAIN_OPENING})"
+    rf"|({'|'.join(LITERAL_NAMES + RAW_NAMES)})(?!{_PLAIN_OPENING}[^<]*+</\1{END_OF_NAME}))"
+)
+
 # The state's path has a letter for each open root, integration point, and integration point with HTML elements in it.
 # Like a browser, it follows nesting to a depth of 512.
 _FOREIGN, _INTEGRATED, _HTML = "F", "I", "H"
@@ -55,8 +62,8 @@ _TOKENS_PER_STEP = 512
 
 def as_plain_html(html: Column) -> Column:
     """The page with the same title, text and links, but nothing that reads differently as foreign content."""
-    has_foreign_content = html.rlike(f"(?i)<(?:{'|'.join(_ROOTS)})")
-    return F.when(has_foreign_content, let(F.regexp_extract_all(html, F.lit(_TOKEN), 0), _folded)).otherwise(html)
+    needs_fold = html.rlike(f"(?i)<(?:{'|'.join(_ROOTS)})") & html.rlike(_MAY_DIFFER)
+    return F.when(needs_fold, let(F.regexp_extract_all(html, F.lit(_TOKEN), 0), _folded)).otherwise(html)
 
 
 def _folded(tokens: Column) -> Column:
