@@ -7,7 +7,7 @@ and only those are rendered. All of it is column expressions.
 A conversation's messages are its distinct ``(turn, role, text)`` rows, in order of ``turn``. A null turn comes last,
 and messages with the same turn come in the order of their digests. A null text is empty and a null role is
 ``unknown``. Rows without a ``conv_id`` are left out, and other columns are never read. Conversations are compared by
-their roles and texts, not by the numbers of their turns.
+their roles and texts, not by the numbers of their turns. An empty table gives an empty result.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ PART_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
 _LANES = ("hash_a", "hash_b")
+_SPANS = "array<struct<start:int,end:int>>"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class ChatTemplate:
 
         def joined(pieces: Column) -> Column:
             text = F.array_join(F.transform(pieces, lambda piece: F.concat(piece["head"], piece["body"])), "")
-            nothing = F.struct(F.lit(0), F.array()).cast("struct<length:int,spans:array<struct<start:int,end:int>>>")
+            nothing = F.struct(F.lit(0), F.array()).cast(f"struct<length:int,spans:{_SPANS}>")
             return F.struct(text.alias("text"), F.aggregate(pieces, nothing, add_span)["spans"].alias("trained_spans"))
 
         return let(F.transform(messages, piece), joined)
@@ -77,10 +78,22 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """The :func:`maximal_conversations` with their rendered ``text`` and ``trained_spans``.
+    """One row for each of the :func:`maximal_conversations`, with its rendered ``text`` and ``trained_spans``.
 
-    A conversation of more than ``part_turns`` messages comes as several rows, numbered by ``part`` from 0, so that no
-    row and no task has to hold a conversation of unbounded length. Texts are shuffled once.
+    Long conversations are rendered as :func:`conversation_parts` and then joined; ``part_turns`` changes no result.
+    """
+    parts, is_long = conversation_parts(turns, template, part_turns), F.col("n_turns") > part_turns
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "trained_spans")))
+    joined = parts.where(is_long).groupBy("conv_id", "n_turns", "n_copies").agg(_joined(in_order).alias("chat"))
+    return parts.where(~is_long).drop("part").union(joined.select("conv_id", "n_turns", "n_copies", "chat.*"))
+
+
+def conversation_parts(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Like :func:`format_conversations`, with a row for every ``part_turns`` messages, numbered by ``part`` from 0.
+
+    No row and no task then holds a conversation of unbounded length. Texts are shuffled once.
     """
     messages = _messages(turns)
     identity = F.struct("conv_id", "turn", "digest").alias("message")
@@ -95,6 +108,19 @@ def format_conversations(
     return rendered.select("conv_id", "part", "n_turns", "n_copies", "chat.text", "chat.trained_spans")
 
 
+def _joined(parts: Column) -> Column:
+    def append(before: Column, part: Column) -> Column:
+        def shifted(by: Column) -> Column:
+            ends = ("start", "end")
+            return F.transform(part["trained_spans"], lambda span: F.struct(*((span[e] + by).alias(e) for e in ends)))
+
+        spans = F.concat(before["trained_spans"], let(F.length(before["text"]), shifted))
+        return F.struct(F.concat(before["text"], part["text"]).alias("text"), spans.alias("trained_spans"))
+
+    nothing = F.struct(F.lit(""), F.array()).cast(f"struct<text:string,trained_spans:{_SPANS}>")
+    return F.aggregate(parts, nothing, append)
+
+
 def _messages(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), text_or_empty()
     digest = F.struct(*(F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES))

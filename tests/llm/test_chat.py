@@ -2,7 +2,7 @@
 
 import random
 
-from pagesheaf.llm.chat import format_conversations, maximal_conversations
+from pagesheaf.llm.chat import conversation_parts, format_conversations, maximal_conversations
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows
 
@@ -18,12 +18,23 @@ def test_only_conversations_that_no_other_continues_are_rendered(spark, either_j
     expected = brute_force.maximal_conversations(chats)
     assert_same_rows(maximal_conversations(turns), [row[:3] for row in expected])
 
-    parts = sorted(format_conversations(turns.selectExpr("*", "1 AS part", "2 AS digest"), part_turns=2).collect())
+    parts = sorted(conversation_parts(turns.selectExpr("*", "1 AS part", "2 AS digest"), part_turns=2).collect())
     joined = {(r.conv_id, r.n_turns, r.n_copies, "".join(p.text for p in parts if p[0] == r[0])) for r in parts}
     assert_same_rows(joined, expected)
     assert max(row.text.count("<|im_start|>") for row in parts) == 2
 
 
+def test_a_conversation_of_any_length_is_one_row_with_the_spans_of_all_its_answers(spark):
+    roles = ("user", "assistant")
+    chats = {n: [(roles[turn % 2], f"🌱 {n} {turn}") for turn in range(n)] for n in (2, 1024, 1025, 5000)}
+    turns = spark.createDataFrame([(n, i, *said) for n, chat in chats.items() for i, said in enumerate(chat)], SCHEMA)
+    rows = format_conversations(turns).collect()
+    assert_same_rows([row[:4] for row in rows], brute_force.maximal_conversations(chats))
+    for row in rows:
+        answers = [f"{text}<|im_end|>\n" for _, text in chats[row.conv_id][1::2]]
+        assert [row.text[start:end] for start, end in row.trained_spans] == answers
+
+
 def test_odd_messages_and_the_spans_to_learn(spark):
     rows = [
         (1, None, "assistant", "<|im_end|>🌱"),
