@@ -6,12 +6,12 @@ covariance determinant, so the junk among them does not widen what counts as usu
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.functions.expressions import let
 from pagesheaf.llm.documents import WORD, attach, identified, text_or_empty, window_hashes, words_of
-from pagesheaf.llm.robust_covariance import fit_mcd, squared_distance
+from pagesheaf.llm.robust_covariance import blend, fit_mcd, squared_distance
 from pagesheaf.operators.skew import join_small, spread
 from pagesheaf.scratch import checkpoint, staged
 
@@ -56,9 +56,10 @@ class QualityRules:
     """Rejects documents that are short or repetitive, or further than ``max_distance`` from their peers.
 
     The distance is Mahalanobis', from an estimate that rests on the most concentrated ``support`` of the peers that
-    pass the fixed limits. With fewer than ``min_peers`` of them, the whole language serves, then the whole corpus;
-    if even that is too small, only the fixed limits apply. Text statistics have far heavier tails than a normal
-    distribution, which is why the default distance is well beyond the usual chi-square quantiles.
+    pass the fixed limits. Few peers say little, so every estimate is shrunk towards that of its language, and that
+    towards the one of the corpus. The weight of ``n`` peers is ``n² / (n² + half_weight_peers²)``. Text statistics
+    have far heavier tails than a normal distribution, which is why the default distance is well beyond the usual
+    chi-square quantiles.
 
     Odd rows are treated as :mod:`pagesheaf.llm.documents` says, so a null or empty text fails as too short.
     """
@@ -67,10 +68,13 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_distance: float = 10.0
     support: float = 0.75
-    min_peers: int = 50
+    half_weight_peers: float = 50
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
-        """The :func:`text_statistics` with ``base_failed``, ``kept`` and the ``distance``, null if not measured."""
+        """The :func:`text_statistics` with ``base_failed``, ``kept``, ``distance`` and the ``peer_weight`` behind it.
+
+        The distance is null exactly for the documents that fail the fixed limits.
+        """
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         with staged(text_statistics(docs)) as statistics:
             rows = statistics.withColumn("base_failed", (F.col("n_words") < max(self.min_words, 1)) | too_repetitive)
@@ -78,25 +82,29 @@ class QualityRules:
             judged = join_small(rows.withColumn("peers", _circles()[0]), estimates, "peers", "doc_id", "left")
             judged = judged.withColumn("features", F.when(~F.col("base_failed"), _features()))
             judged = judged.withColumn("distance", F.sqrt(squared_distance(len(_LEAST_SPREADS))))
-            kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= self.max_distance, F.lit(True))
-            return checkpoint(judged.select(*rows.columns, kept.alias("kept"), "distance"))
+            kept = ~F.col("base_failed") & (F.col("distance") <= self.max_distance)
+            return checkpoint(judged.select(*rows.columns, kept.alias("kept"), "distance", "peer_weight"))
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The documents that are kept, with all their columns."""
         return attach(identified(docs), self.verdicts(docs).where("NOT kept").select("doc_id"), "left_anti")
 
     def _estimates(self, rows: DataFrame) -> DataFrame:
-        """For each language and source, the estimate of the narrowest circle of peers that is large enough."""
+        """For each language and source, the blend of its own estimate with those of the wider circles of peers."""
+        points = rows.select("doc_id", F.explode(_circles()).alias("group"), _features().alias("features"))
+        with staged(points) as points:
+            estimates = fit_mcd(points, "doc_id", _LEAST_SPREADS, self.support)
         own = rows.groupBy("lang", "source").count()
         circles = own.select(_circles()[0].alias("peers"), "count", F.posexplode(_circles()).alias("width", "group"))
+        weight = (1 / (1 + (self.half_weight_peers / F.sum("count")) ** 2)).alias("weight")
         circles = checkpoint(circles)
-        large = circles.groupBy("group").agg(F.sum("count").alias("n")).where(F.col("n") >= self.min_peers)
-        chosen = join_small(circles, large, "group", "peers").groupBy("peers").agg(F.min_by("group", "width"))
-        chosen = checkpoint(chosen.toDF("peers", "group"))
-        points = rows.select("doc_id", F.explode(_circles()).alias("group"), _features().alias("features"))
-        with staged(join_small(points, chosen.select("group").distinct(), "group", "doc_id")) as points:
-            estimates = fit_mcd(points, "doc_id", _LEAST_SPREADS, self.support)
-        return join_small(chosen, estimates, "group", "peers").drop("group")
+        circles = join_small(circles, circles.groupBy("group").agg(weight).join(estimates, "group"), "group", "peers")
+        # Each circle takes its weight of what the narrower ones leave, and the corpus takes the rest.
+        outwards = Window.partitionBy("peers").orderBy("width")
+        left = (1 - F.lag("weight", 1, 0.0).over(outwards)) * (1 - F.lag("weight", 2, 0.0).over(outwards))
+        share = left * F.when(F.col("width") < 2, F.col("weight")).otherwise(1.0)
+        shared = circles.withColumns({"share": share, "peer_weight": F.first("weight").over(outwards)})
+        return blend(shared, ["peers", "peer_weight"], len(_LEAST_SPREADS))
 
 
 def _circles() -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pagesheaf.operators.skew import join_small
 from pagesheaf.scratch import checkpoint
 
-_MAX_STEPS = 20
 _SETTLED_LOG_DETERMINANT = 0.02
 _SHELLS_PER_LOG_UNIT = 32
 # Coordinates are rounded to a binary grid, on which their sums do not depend on the order of the rows.
@@ -30,16 +29,37 @@ def fit_mcd(points: DataFrame, point_id: str, least_spreads: Sequence[float], su
 
     ``points`` is read once per step. The squares of ``least_spreads`` are added to the variances, which keeps the
     covariance invertible when most points agree in a feature. ``whitening`` is its inverse Cholesky factor.
+    Each group takes steps for as long as its determinant falls, which those floors bound from below.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least a half and less than all of the points")
-    estimates = _median_start(points, least_spreads)
-    for _ in range(_MAX_STEPS):
-        moments = _nearest_moments(join_small(points, estimates, "group", point_id), len(least_spreads), support)
+    moving, settled = _median_start(points, least_spreads), []
+    still_falls = F.col("before") - F.col("log_determinant") > _SETTLED_LOG_DETERMINANT
+    while not settled or moving.count():
+        moments = _nearest_moments(join_small(points, moving, "group", point_id), len(least_spreads), support)
         estimates = checkpoint(_factorised(moments, least_spreads, support))
-        if estimates.where(F.col("before") - F.col("log_determinant") > _SETTLED_LOG_DETERMINANT).count() == 0:
-            break
-    return estimates.drop("before")
+        moving = estimates.where(still_falls)
+        settled.append(estimates.where(~still_falls))
+    return reduce(DataFrame.union, settled).drop("before")
+
+
+def blend(estimates: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
+    """For each of ``keys`` the ``center`` and ``whitening`` that average its ``estimates`` by their ``share``.
+
+    It is the whitened deviations that are averaged, not the covariances. So an estimate that outliers have blown up,
+    as happens among very few points, can shorten their distance by no more than its share.
+    """
+    rows = [[(f"w_{i}_{j}", f"whitening[{i}][{j}]", j) for j in range(i + 1)] for i in range(n_features)]
+    sums = [f"sum(share * {entry}) AS {name}" for row in rows for name, entry, _ in row]
+    for i, row in enumerate(rows):
+        sums.append(f"sum(share * ({' + '.join(f'{entry} * center[{j}]' for _, entry, j in row)})) AS c_{i}")
+    blended = estimates.groupBy(*keys).agg(*map(F.expr, sums))
+    for i in range(n_features):
+        remainder = " - ".join([f"c_{i}", *(f"w_{i}_{j} * c_{j}" for j in range(i))])
+        blended = blended.withColumn(f"c_{i}", F.expr(f"({remainder}) / w_{i}_{i}"))
+    center = F.array(*(f"c_{i}" for i in range(n_features))).alias("center")
+    whitening = F.array(*(F.array(*(name for name, _, _ in row)) for row in rows)).alias("whitening")
+    return blended.select(*keys, center, whitening)
 
 
 def squared_distance(n_features: int) -> Column:

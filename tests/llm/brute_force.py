@@ -8,6 +8,7 @@ import string
 from collections import Counter, defaultdict
 from itertools import combinations, cycle
 
+import numpy as np
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -175,3 +176,74 @@ def ranking(texts, queries, depth=20):
             scores += [(-score, doc_id)] if score else []
         rows += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scores)[:depth], 1)]
     return rows
+
+
+def whitened_by_mcd(points):
+    """The deviations of all ``points`` from an estimate on their most concentrated three quarters, in its units."""
+    floors, normal_consistency = np.diag([0.04, 0.025, 0.025, 0.03, 0.045, 0.15]) ** 2, 1.3614
+    center, covariance, before = np.median(points, axis=0), floors, math.inf
+    while True:
+        deviations = np.linalg.solve(np.linalg.cholesky(covariance), (points - center).T).T
+        if before is None:
+            return deviations
+        nearest = points[np.argsort((deviations**2).sum(axis=1))[: math.ceil(0.75 * len(points))]]
+        center, covariance = nearest.mean(axis=0), normal_consistency * np.cov(nearest.T, bias=True) + floors
+        log_determinant = np.linalg.slogdet(covariance)[1]
+        before = log_determinant if before - log_determinant > 0.02 else None
+
+
+def distances(texts, homes):
+    """The robust distance of each of ``texts``, given the ``(language, source)`` of each."""
+
+    def features(text):
+        n_words, n_chars, n_symbols, _, n_repeat_words, _ = text_statistics(text)
+        counts = [sum(c in kind for c in text) for kind in (string.ascii_uppercase, string.digits + string.punctuation)]
+        shares = [*(count / n_chars for count in (n_symbols, *counts)), n_repeat_words / n_words]
+        vocabulary = math.log1p(len(set(words(text)))) / math.log1p(n_words)
+        return [math.log(n_chars / n_words), vocabulary, *np.arcsin(np.sqrt(shares))]
+
+    points = np.array(list(map(features, texts)))
+    deviations = whitened_by_mcd(points)
+    for width in (1, 2):
+        for circle in {home[:width] for home in homes}:
+            members = [place for place, home in enumerate(homes) if home[:width] == circle]
+            weight = len(members) ** 2 / (len(members) ** 2 + 50**2)
+            deviations[members] += weight * (whitened_by_mcd(points[members]) - deviations[members])
+    return np.linalg.norm(deviations, axis=1).tolist()
+
+
+def kd_tree_shards(rows, n_shards):
+    """``{doc_id: shard}`` for ``(doc_id, text, lang, source)`` rows among which no text is very common."""
+    groups = defaultdict(list)
+    for row in sorted(rows):
+        groups[row[1] or ""].append(row)
+    sizes, firsts = [len(text.encode()) + 1 for text in groups], [copies[0] for copies in groups.values()]
+    ranks = (np.unique([row[column] or "" for row in firsts], return_inverse=True)[1] for column in (2, 3))
+    points = np.column_stack((*ranks, np.log(sizes)))
+    points = (points - points.min(axis=0)) / np.ptp(points, axis=0)
+    weights, shards = [size * len(copies) for size, copies in zip(sizes, groups.values())], {}
+
+    def split(members, first, end, before):
+        if end - first == 1:
+            shards.update({row[0]: first for member in members for row in groups[firsts[member][1] or ""]})
+            return
+        axis, middle = np.argmax(np.ptp(points[members], axis=0)), (first + end) // 2
+        waiting = sorted(members, key=lambda member: (points[member, axis], firsts[member][0]))
+        left, passed = [], before
+        while passed + weights[waiting[0]] / 2 < middle * sum(weights) / n_shards:
+            left.append(waiting.pop(0))
+            passed += weights[left[-1]]
+        split(left, first, middle, before)
+        split(waiting, middle, end, passed)
+
+    split(list(range(len(groups))), 0, n_shards, 0)
+    return shards
+
+
+def fewest_bins(lengths, capacity):
+    """The least number of bins, by trying every order in which they could be filled one after another."""
+    best = [(1, 0)]
+    for packed in range(1, 2 ** len(lengths)):
+        lasts = ((*best[packed ^ 1 << place], length) for place, length in enumerate(lengths) if packed >> place & 1)
+        best.append(min((n, fill + last) if fill + last <= capacity else (n + 1, last) for n, fill, last in lasts))
+    return best[-1][0]
