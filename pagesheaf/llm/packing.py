@@ -2,16 +2,18 @@
 
 Documents are cut into pieces only if they are longer than a sequence. The pieces are sorted by length and dealt
 in turn to pools of bounded size, so that every pool has the same mix of lengths, and each pool is packed in a task.
+The emptiest sequences of several pools then form a pool of their own, again and again until one pool is left.
 """
 
 import math
 from bisect import bisect_left, insort
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from pagesheaf.functions.expressions import quoted
 from pagesheaf.llm.arrays import places_in_runs, run_bounds
@@ -25,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 POOL_PIECES = 20_000
 
 _NO_PIECE = -1
-_SWEEPS_PER_BIN = 100
+_POOLS_PER_MEETING = 8
 
 
 def document_pieces(
@@ -66,12 +68,24 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int =
         lengths = pool["row"].combine_chunks().field("length").to_numpy().astype(np.int64)
         if not 0 < lengths.min() <= lengths.max() <= capacity:
             raise ValueError(f"Every piece must have 1 to {capacity} tokens")
-        leader, offset = _layout(lengths, improve_by_swaps(lengths, best_fit(lengths, capacity), capacity))
-        return pa.table({"row": pool["row"], "sequence_id": pool["rank"].take(leader), "offset": offset})
-
-    schema = StructType([numbered.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
-    pools = numbered.withColumn("pool", (F.col("rank") % n_pools).cast("int")).repartitionById(n_pools, "pool")
-    return pools.groupBy("pool").applyInArrow(pack_pool, schema).select("row.*", "sequence_id", "offset")
+        is_packed = "sequence_id" in pool.column_names
+        bins = np.unique(pool["sequence_id"], return_inverse=True)[1] if is_packed else best_fit(lengths, capacity)
+        bins = improve_by_swaps(lengths, bins, capacity, gather_room=is_packed)
+        leader, offset = _layout(lengths, bins)
+        left_over = _in_emptiest(lengths, bins, capacity, pool_pieces // _POOLS_PER_MEETING)
+        columns = [*pool.select(["row", "rank", "pool"]).columns, pool["rank"].take(leader), offset, left_over]
+        return pa.table(columns, names=schema.names)
+
+    added = StructType.fromDDL("rank bigint, pool int, sequence_id bigint, offset bigint, left_over boolean")
+    schema = StructType([numbered.schema["row"], *added])
+    waiting, done = numbered.withColumn("pool", (F.col("rank") % n_pools).cast("int")), []
+    while True:
+        packed = waiting.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+        if n_pools == 1:
+            return reduce(DataFrame.union, done, packed).select("row.*", "sequence_id", "offset")
+        packed, n_pools = checkpoint(packed), math.ceil(n_pools / _POOLS_PER_MEETING)
+        done.append(packed.where("NOT left_over"))
+        waiting = packed.where("left_over").withColumn("pool", F.col("pool") % n_pools)
 
 
 def packing_plan(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -121,19 +135,18 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(bins, np.int64)
 
 
-def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int, gather_room: bool = False) -> np.ndarray:
     """Move pieces, or swap one or two for one, between underfull bins while the sum of squared fills rises.
 
     That shifts tokens from emptier to fuller bins until bins run empty. In a sweep every bin takes part in at most
-    one exchange, those with the greatest gain first. The search ends when there can be no fewer bins, when no exchange
-    gains anything, or when a hundred sweeps in a row have emptied no bin.
+    one exchange, those with the greatest gain first. The search ends when no exchange gains anything. It also ends when
+    there can be no fewer bins, unless it is to ``gather_room`` in few bins for pieces that are yet to come.
     """
-    bins, random, n_bins = bins.copy(), np.random.default_rng(0), []
+    bins, random = bins.copy(), np.random.default_rng(0)
     fewest = max(math.ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
     while True:
         fill = np.bincount(bins, lengths).astype(np.int64)
-        n_bins.append(np.count_nonzero(fill))
-        if n_bins[-1] == fewest or n_bins.count(n_bins[-1]) > _SWEEPS_PER_BIN:
+        if np.count_nonzero(fill % capacity) < 2 or (np.count_nonzero(fill) == fewest and not gather_room):
             return bins
         owner, pieces, total = _offers(lengths, bins, fill < capacity)
         rest, is_single = fill[owner] - total, (pieces != _NO_PIECE).sum(axis=1) == 1
@@ -181,7 +194,7 @@ def _gainful(
     Taking a longer offer gains exactly if the ``rest`` that stays in its bin is less than what stays in one's own.
     Among equally long ones a random choice lets many exchanges happen at once.
     """
-    choice = np.flatnonzero(may_take)[np.lexsort((rest[may_take], total[may_take]))]
+    choice = np.flatnonzero(may_take)[np.lexsort((owner[may_take], rest[may_take], total[may_take]))]
     keys = total[choice] * capacity + rest[choice]
     # least[k][t] is the least rest among the offers of the 2 ** k lengths up to t.
     least = [np.concatenate(([-1], np.full(capacity, capacity)))]
@@ -194,13 +207,24 @@ def _gainful(
         for k in reversed(range(len(least))):
             longest -= (least[k][longest] >= rest[given]) * 2**k
         given, longest = given[longest > total[given]], longest[longest > total[given]]
-        taken = choice[random.integers(*np.searchsorted(keys, (longest * capacity, longest * capacity + rest[given])))]
+        first, end = np.searchsorted(keys, (longest * capacity, longest * capacity + rest[given]))
+        taken = choice[random.integers(first, end)]
+        # A bin's own offers stand together, so if there is another, the first or the last is one.
+        for other in (choice[first], choice[end - 1]):
+            taken = np.where(owner[taken] == owner[given], other, taken)
         is_own = owner[taken] == owner[given]
         pairs.append((given[~is_own], taken[~is_own]))
         given, longest = given[is_own], longest[is_own] - 1
     return np.hstack(pairs)
 
 
+def _in_emptiest(lengths: np.ndarray, bins: np.ndarray, capacity: int, n_pieces: int) -> np.ndarray:
+    """Whether each piece is in one of the emptiest underfull bins, as many of them as hold at most ``n_pieces``."""
+    fill = np.bincount(bins, lengths)
+    order = np.argsort(fill, kind="stable")
+    return np.isin(bins, order[(fill[order] < capacity) & (np.cumsum(np.bincount(bins)[order]) <= n_pieces)])
+
+
 def _layout(lengths: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each piece, the first piece of its bin and the number of tokens before it there."""
     order = np.argsort(bins, kind="stable")

@@ -10,7 +10,7 @@ import pytest
 
 from pagesheaf.llm import packing
 from pagesheaf.llm.tokens import DEFAULT_TOKENIZER, TokenizerFile
-from tests.llm.brute_force import token_ids
+from tests.llm.brute_force import fewest_bins, token_ids
 from tests.llm.corpora import ODD_TEXTS, documents, needs_tokenizers, prose
 from tests.support.compare import assert_same_rows, evaluate
 
@@ -32,7 +32,7 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, name):
 @needs_tokenizers
 def test_every_row_can_be_read_back_from_the_sequences(spark, either_join):
     rng, capacity = random.Random(0), 64
-    texts = [*ODD_TEXTS[:5], " a" * 63, " a" * 64, " a" * 127, *(prose(rng, rng.randrange(60)) for _ in range(300))]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, *(prose(rng, rng.randrange(60)) for _ in range(300))]
     rows = [*enumerate(texts), (9, texts[9]), (None, "no id")]
     docs = documents(spark, rows).selectExpr("*", "1 AS ids", "1 AS key")
     packed = packing.packed_pieces(docs, TokenizerFile(spark), capacity, pool_pieces=200)
@@ -54,6 +54,25 @@ def test_the_packing_does_not_depend_on_the_partitions(spark):
     assert_same_rows(*(packing.pack(pieces.repartition(count), 10, 100) for count in (1, 7)))
 
 
+@pytest.mark.parametrize("pool_pieces", [64, 100, 3000])
+def test_the_underfull_sequences_of_all_pools_meet(spark, pool_pieces):
+    pieces = spark.range(2030).selectExpr("id AS doc_id", "0 AS piece", "3 AS length")
+    packed = packing.pack(pieces, 21, pool_pieces).collect()
+    assert sorted(row.doc_id for row in packed) == list(range(2030))
+    assert len({row.sequence_id for row in packed}) == 290
+    assert len({(row.sequence_id, row.offset) for row in packed if row.offset in range(0, 21, 3)}) == 2030
+
+
+def test_small_cases_are_nearly_always_packed_optimally():
+    rng, excess = np.random.default_rng(0), []
+    for _ in range(300):
+        lengths = -np.sort(-rng.integers(15, 60, 10))
+        bins = packing.improve_by_swaps(lengths, packing.best_fit(lengths, 100), 100)
+        assert np.bincount(bins, lengths).max() <= 100
+        excess.append(len(set(bins)) - fewest_bins(lengths.tolist(), 100))
+    assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
 def test_swaps_empty_bins_that_best_fit_needs():
     lengths = np.array([5, 4, 4, 3, 2, 2])
     first = packing.best_fit(lengths, 10)
