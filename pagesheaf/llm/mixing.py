@@ -47,7 +47,11 @@ class SourceMix:
             raise ValueError("A mix needs weights, a share that is not negative and at least one epoch")
 
     def plan(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
-        """``(doc_id, source, size, source_size, target, copies, taken)``: how often the mix takes each document."""
+        """``(doc_id, source, size, source_size, target, copies, taken)``: how often the mix takes each document.
+
+        A further column, ``shortfall``, tells by how much the source stays below its rounded target; it is negative if
+        it exceeds it. It is 0 unless the documents, or those left to the knapsack, have no subset of the right size.
+        """
         ship_library(docs.sparkSession)
         docs = identified(docs, "text", "source") if size is None else identified(docs)
         size = F.size(words_of(text_or_empty())) if size is None else F.greatest(size, F.lit(0))
@@ -59,14 +63,15 @@ class SourceMix:
         lengths = rows.groupBy(F.struct("source").alias("origin"), "size").agg(F.count("*"), F.min("rank"))
         lengths = checkpoint(lengths.toDF("origin", "size", "count", "first_rank"))
         lengths = join_small(lengths, self._targets(lengths), "origin", "size")
-        fitted = lengths.withColumns({"epochs": F.lit(0).cast("bigint"), "quota": F.lit(0).cast("bigint")})
+        fitted = lengths.withColumns(dict.fromkeys(("epochs", "quota", "shortfall"), F.lit(0).cast("bigint")))
         fitted = lengths.groupBy("origin").applyInArrow(lambda source: self._fit(source), fitted.schema)
 
         quotas = fitted.withColumn("kind", F.struct("origin.source", "size")).drop("origin", "size", "count")
         rows = join_small(rows.withColumn("kind", F.struct("source", "size")), quotas, "kind", "doc_id")
         copies = F.col("epochs") + (F.col("rank") < F.col("first_rank") + F.col("quota")).cast("bigint")
         taken = (copies * F.col("size")).alias("taken")
-        return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken)
+        columns = ("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken, "shortfall")
+        return rows.select(*columns)
 
     def apply(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
         """The mix itself: each document, with all its columns, as many times as it is taken."""
@@ -103,7 +108,8 @@ class SourceMix:
         source = source.sort_by("size")
         epochs, budget = divmod(round(source["target"][0].as_py()), source["source_size"][0].as_py() or 1)
         quota = fit_budget(source["size"].to_numpy(), source["count"].to_numpy(), budget, self.seed)
-        return source.append_column("epochs", [np.full(len(source), epochs)]).append_column("quota", [quota])
+        fitted = source.append_column("epochs", [np.full(len(source), epochs)]).append_column("quota", [quota])
+        return fitted.append_column("shortfall", [np.full(len(source), budget - quota @ source["size"].to_numpy())])
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:

@@ -65,3 +65,11 @@ def test_sizes_may_come_from_a_column_of_token_counts(spark):
     docs = docs.withColumn("n_tokens", F.expr("CASE WHEN doc_id < 100 THEN 7 WHEN doc_id < 110 THEN -1 END"))
     plan = SourceMix({"x": 3, "y": 1}).plan(docs, F.col("n_tokens"))
     assert_same_rows(plan.groupBy("source").agg(F.sum("taken")), [("x", 525), ("y", 175)])
+
+
+def test_a_target_that_no_choice_of_odd_texts_meets_is_reported(spark):
+    docs = untidy(spark, dict(enumerate(ODD_TEXTS)), source=lambda _: None)
+    sizes = [len(brute_force.words(text)) for text in ODD_TEXTS]
+    plan = SourceMix(share=0.1).plan(docs).orderBy("doc_id").collect()
+    assert [row.size for row in plan] == sizes and sum(row.taken for row in plan) == sum(sizes) - max(sizes)
+    assert {row.shortfall for row in plan} == {round(0.1 * sum(sizes)) - sum(row.taken for row in plan)}
