@@ -8,7 +8,7 @@ A level of the tree is one range sort of narrow rows for all its nodes at once.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,7 +20,9 @@ from pagesheaf.scratch import checkpoint, staged
 
 TARGET_BYTES = 256 * 2**20
 DIMENSIONS = ("lang", "source")
-MAX_GROUP_SHARE = 0.05
+
+# A group of equal texts up to this share of a shard may lie on a cut and go to its nearer side. Cuts avoid all others.
+_LIGHT_SHARE = 0.05
 
 
 def assign_shards(
@@ -28,15 +30,15 @@ def assign_shards(
     target_bytes: int = TARGET_BYTES,
     n_shards: int | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
-    max_group_share: float = MAX_GROUP_SHARE,
 ) -> DataFrame:
-    """``(doc_id, size, text_crc32, shard, slot)`` for shards of ``target_bytes``, or for exactly ``n_shards``.
+    """``(doc_id, size, text_crc32, shard, slot, group_split)`` for shards of ``target_bytes``, or for ``n_shards``.
 
     A document's size is its text's bytes plus one, and its logarithm is a dimension besides the named columns.
     Columns that are not numbers are measured by the ranks of their values; a null or NaN comes first. Ties are cut by
-    id, so one source may fill many shards. Equal texts go where the first of them goes, unless together they exceed
-    ``max_group_share`` of a shard and a cut falls among them. Slots count from 0 in order of id. A shard can stay
-    empty only if a document is larger than the target. See :mod:`pagesheaf.llm.documents` for other odd rows.
+    id, so one source may fill many shards. Equal texts go where the first of them goes. They are divided, and marked
+    as ``group_split``, only if large groups of them overfill a whole side of a cut. Slots count from 0 in order of id.
+    A shard can stay empty only if a document is larger than the target. See :mod:`pagesheaf.llm.documents` for other
+    odd rows.
     """
     if target_bytes < 1 or (n_shards is not None and n_shards < 1):
         raise ValueError("There must be at least one shard of at least one byte")
@@ -48,16 +50,19 @@ def assign_shards(
     with staged(described.toDF("doc_id", "size", "text_crc32", "digest", *axes)) as rows:
         total = rows.agg(F.sum("size")).first()[0] or 0
         n_shards = n_shards or max(math.ceil(total / target_bytes), 1)
-        units = _with_units(rows, axes, max_group_share * total / n_shards)
-    points = units.where("doc_id = unit").select("unit", "first_id", "weight", *axes)
+        units = _with_units(rows, axes, _LIGHT_SHARE * total / n_shards)
+    points = units.where("doc_id = unit").select("unit", "first_id", "weight", "heavy", *axes)
     leaves = _leaves(_with_coordinates(points, axes), axes, n_shards, total)
     sharded = join_small(units.select("doc_id", "size", "text_crc32", "unit"), leaves, "unit", "doc_id").drop("unit")
     numbered = OrderedGroups(sharded, "shard", ["doc_id"]).with_row_number("slot").rows()
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
+    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"), "group_split")
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write each shard of an :func:`assign_shards` result as one Parquet file in slot order, below a new folder."""
+    """Write each shard of an :func:`assign_shards` result as one Parquet file in slot order, below a new folder.
+
+    The files get a column ``slot`` and the folders are named by ``shard``; columns of ``docs`` with these names go.
+    """
     places = checkpoint(assignment.select("doc_id", "shard", "slot"))
     n_shards = (places.agg(F.max("shard")).first()[0] or 0) + 1
     placed = attach(identified(docs).drop("shard", "slot"), places).repartitionById(n_shards, "shard")
@@ -80,6 +85,7 @@ def _with_units(rows: DataFrame, axes: Sequence[str], max_group_bytes: float) ->
             F.when(is_light, F.col("first_id")).otherwise(F.col("doc_id")).alias("unit"),
             F.when(is_light, F.col("group_bytes")).otherwise(F.col("size")).alias("weight"),
             F.coalesce("first_id", "doc_id").alias("first_id"),
+            (is_copied & ~is_light).alias("heavy"),
             *(F.when(is_copied, F.col("first")[axis]).otherwise(F.col(axis)).alias(axis) for axis in axes),
         )
     )
@@ -103,11 +109,14 @@ def _with_coordinates(points: DataFrame, axes: Sequence[str]) -> DataFrame:
 
 
 def _leaves(points: DataFrame, axes: Sequence[str], n_shards: int, total: int) -> DataFrame:
-    """``(unit, shard)``. A node stands for the shards ``shard:end``, and gives half of them to each side.
+    """``(unit, shard, group_split)``. A node stands for the shards ``shard:end``, and gives half of them to each side.
 
     The nodes of a level are sorted one after the other, so a cut lies where the running total of all bytes reaches a
     multiple of the target. The errors of earlier cuts therefore do not add up.
     """
+    has_heavy, shard, end = not points.where("heavy").isEmpty(), F.col("shard"), F.col("end")
+    middle = F.shiftright(shard + end, 1)
+    past_cut = F.col("before") + F.col("weight") / 2 - middle * (total / n_shards)
     points = points.withColumns({"shard": F.lit(0), "end": F.lit(n_shards)})
     for _ in range(math.ceil(math.log2(n_shards))):
         widths = F.array(*(F.max(axis) - F.min(axis) for axis in axes))
@@ -116,9 +125,21 @@ def _leaves(points: DataFrame, axes: Sequence[str], n_shards: int, total: int) -
         # As a table it has a true size. Estimates would be multiplied with each other from level to level.
         with staged(widest) as widest:
             points = with_totals_before(join_small(points, widest, "shard", "unit"), order, {"before": "weight"})
-        shard, end = F.col("shard"), F.col("end")
-        middle = F.shiftright(shard + end, 1)
-        goes_right = (middle == shard) | (F.col("before") + F.col("weight") / 2 >= middle * (total / n_shards))
+        if has_heavy:
+            points = _with_heavy_groups_outside(points, past_cut)
+        goes_right = (middle == shard) | (past_cut >= 0)
         sides = {"shard": F.when(goes_right, middle).otherwise(shard), "end": F.when(goes_right, end).otherwise(middle)}
         points = points.withColumns(sides).drop("axis", "before")
-    return points.select("unit", "shard")
+    if not has_heavy:
+        return points.select("unit", "shard", F.lit(False).alias("group_split"))
+    groups = points.where("heavy").groupBy("first_id").agg((F.min(shard) < F.max(shard)).alias("group_split"))
+    return join_small(points, groups, "first_id", "unit", "left").select("unit", "shard", "group_split").fillna(False)
+
+
+def _with_heavy_groups_outside(points: DataFrame, past_cut: Column) -> DataFrame:
+    """Move each heavy group to the end of its node on whose side most of it lies, so the cut falls among the rest."""
+    points = points.withColumn("group", F.struct("shard", "first_id"))
+    side = F.when(F.sum(F.signum(past_cut)) > 0, 1).otherwise(-1).alias("side")
+    with staged(points.where("heavy").groupBy("group").agg(side)) as sides:
+        sided = join_small(points, sides, "group", "unit", "left").fillna(0, "side")
+        return with_totals_before(sided, ["shard", "side", "before"], {"before": "weight"}).drop("group", "side")

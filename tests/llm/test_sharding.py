@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from pagesheaf.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, untidy
@@ -27,6 +28,7 @@ def test_a_hot_source_and_a_crowd_of_copies_still_give_even_shards(spark, tmp_pa
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
     assert sorted(loads) == [0, 1, 2, 3, 4] and all(abs(load / target - 1) < 0.02 for load in loads.values())
     assert all(len(homes[text]) == 1 for text in twins) and len(homes["copy " * 20]) > 1
+    assert all(row.group_split == (len(homes[texts[row.doc_id]]) > 1) for row in rows)
 
     write_shards(docs, assignment, str(tmp_path / "shards"))
     for shard, ids in slots.items():
@@ -34,6 +36,22 @@ def test_a_hot_source_and_a_crowd_of_copies_still_give_even_shards(spark, tmp_pa
         assert pq.read_table(file)["doc_id"].to_pylist() == [ids[slot] for slot in range(len(ids))]
 
 
+@pytest.mark.parametrize("n_copies", [40, 60, 900])
+def test_copies_that_lie_on_a_cut_share_a_shard_if_they_fit_one(spark, n_copies):
+    text = f"IF(abs(id - 1999.5) < {n_copies / 2}, 'copy', string(id)) AS text"
+    rows = assign_shards(spark.range(1000, 3000).selectExpr("id AS doc_id", text), n_shards=2, dimensions=[]).collect()
+    assert len({row.shard for row in rows if abs(row.doc_id - 1999.5) < n_copies / 2}) == 1
+    assert abs(sum(row.shard for row in rows) - 1000) <= 20 and not any(row.group_split for row in rows)
+
+
+def test_a_text_larger_than_a_shard_is_placed_like_any_other(spark):
+    texts = dict(enumerate(ODD_TEXTS))
+    rows = assign_shards(untidy(spark, texts), n_shards=4).orderBy("doc_id").collect()
+    assert [row.size for row in rows] == [len((text or "").encode()) + 1 for text in ODD_TEXTS]
+    for shard, count in Counter(row.shard for row in rows).items():
+        assert shard in range(4) and [row.slot for row in rows if row.shard == shard] == list(range(count))
+
+
 def test_each_node_is_cut_at_the_median_of_its_widest_dimension(spark):
     docs = spark.range(64).selectExpr("id AS doc_id", "string(id + 10) AS text", "id % 8 AS x", "id div 8 AS y")
     shards = dict(assign_shards(docs, n_shards=4, dimensions=["x", "y"]).select("doc_id", "shard").collect())
