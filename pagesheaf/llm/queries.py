@@ -32,7 +32,7 @@ def kd_tree_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Dat
     """
     shards = assign_shards(read_documents(spark, data_dir), n_shards=n_shards)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "group_split")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed limits and by its distance from the others of its language and source."""
     verdicts = QualityRules().verdicts(read_documents(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "peer_weight")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix as large as the corpus takes of each document, with sources weighted 5, 2, 1."""
     plan = SourceMix().plan(read_documents(spark, data_dir))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "shortfall")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,15 @@ from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, needs_toke
 from tests.support.compare import assert_same_rows
 
 
+def checksums(rows):
+    """``(doc_id, start, checksum)`` of each piece of the ``(doc_id, text)`` rows."""
+    return [
+        (doc_id, start, zlib.crc32(struct.pack(f"<{end - start}I", *[*ids, 0][start:end])))
+        for (doc_id, _), ids in zip(rows, brute_force.token_ids(text for _, text in rows))
+        for start, end in pairwise([0, *range(len(ids) % 2048 + 1, len(ids) + 2, 2048)])
+    ]
+
+
 @pytest.fixture(scope="module")
 def texts(sample_dir):
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
@@ -53,6 +62,26 @@ def test_substring_dedup_from_the_command_line(spark, sample_dir, texts, tmp_pat
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), brute_force.without_repeats(texts))
 
 
+def test_kd_tree_shards(spark, sample_dir, texts):
+    rows = read_documents(spark, sample_dir).select("doc_id", "text", "lang", "source").collect()
+    expected, filled = [], Counter()
+    for doc_id, shard in sorted(brute_force.kd_tree_shards(rows, 8).items()):
+        data = (texts[doc_id] or "").encode()
+        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "bytes", shard, filled[shard], None, False))
+        filled[shard] += 1
+    assert_same_rows(queries.kd_tree_shards(spark, sample_dir), expected)
+
+
+@needs_tokenizers
+def test_sequence_packing(spark, sample_dir, texts):
+    pieces, fills = queries.sequence_packing(spark, sample_dir).orderBy("offset").collect(), Counter()
+    assert_same_rows([(row.doc_id, row.start, row.ids_crc32) for row in pieces], checksums(list(texts.items())))
+    for row in pieces:
+        assert (row.offset, row.piece) == (fills[row.sequence_id], -(-row.start // 2048))
+        fills[row.sequence_id] += row.length
+    assert max(fills.values()) == 2048 and len(fills) <= fills.total() // 2048 + 2
+
+
 def test_near_duplicate_groups(spark, sample_dir, texts):
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), brute_force.near_duplicate_groups(texts, 85))
 
@@ -74,7 +103,7 @@ def test_chat_transcripts(spark, sample_dir):
     chats = defaultdict(list)
     for row in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
         chats[row["conv_id"]].append((row["role"], row["text"]))
-    rendered = queries.chat_transcripts(spark, sample_dir).drop("part", "trained_spans")
+    rendered = queries.chat_transcripts(spark, sample_dir).drop("trained_spans")
     assert_same_rows(rendered, brute_force.maximal_conversations(chats))
 
 
@@ -103,9 +132,15 @@ def test_each_stage_of_the_pipeline_acts_on_all_that_the_one_before_kept(spark,
             totals[row.source] += len(brute_force.words(row.text))
     assert dict(taken) == pytest.approx(brute_force.mix_targets(sizes), abs=25)
 
-    expected = []
-    for row, ids in zip(mixed, brute_force.token_ids(row.text for row in mixed)):
-        for start, end in pairwise([0, *range(len(ids) % 2048 + 1, len(ids) + 2, 2048)]):
-            expected.append((row.doc_id, start, zlib.crc32(struct.pack(f"<{end - start}I", *[*ids, 0][start:end]))))
+    expected = checksums([(row.doc_id, row.text) for row in mixed])
     assert_same_rows([(row.doc_id, row.start, row.ids_crc32) for row in pieces], expected)
     assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in pieces)
+
+
+@needs_tokenizers
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, name, stage):
+    texts = dict(enumerate(ODD_TEXTS))
+    result = stage(spark, untidy(spark, texts, source=lambda _: None, lang=lambda _: None), "")
+    assert {row.doc_id for row in result.collect()} == texts.keys() | ({None} if name == "packing" else set())
+    assert name == "packing" or tuple(result.columns) == DOCUMENT_COLUMNS
