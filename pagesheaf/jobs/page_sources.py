@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import responses, urls
+from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators.fetch_log import FetchLog, Prepare, unchanged
 from pagesheaf.operators.frontier import unknown_urls
 from pagesheaf.operators.ordering import OrderedGroups, with_position
-from pagesheaf.operators.skew import first_per_key, fits_broadcast, last_per_key, leaves_cores_idle
+from pagesheaf.operators.skew import first_per_key, fits_broadcast, last_per_key, leaves_cores_idle, narrowed
 from pagesheaf.schemas import FETCHES, QUEUE, VISITED
 from pagesheaf.scratch import bucketed, checkpoint
 from pagesheaf.sources.database import Append, Database
@@ -80,7 +81,7 @@ class LiveWeb:
 
     def fetch_queue(self) -> None:
         """Fetch the queued URLs that are not visited yet."""
-        self.fetch(unknown_urls(self.database.read(QUEUE), self.database.read(VISITED)))
+        self.fetch(checkpoint(urls_not_in(self.database, self.database.read(QUEUE), VISITED)))
 
     def fetch(self, queue: DataFrame) -> None:
         """Fetch queue rows in ``id`` order, committing after each pass.
@@ -88,7 +89,8 @@ class LiveWeb:
         URLs that have a lasting answer in the log are left out, so a stopped run continues where it was.
         """
         log = self.database.read(FETCHES)
-        due = unknown_urls(queue.select("id", "url"), log.where(~responses.is_passing_error(F.col("http_status"))))
+        answered = log.where(~responses.is_passing_error(F.col("http_status")))
+        due = unknown_urls(queue.select("id", "url"), narrowed(answered, queue.select("url")))
         due = with_position(due, ["id"], "fetch_id", (log.agg(F.max("fetch_id")).first()[0] or 0) + 1)
         site = F.regexp_replace(urls.bare_host(urls.host(F.col("url"))), r"^www\.", "")
         by_site = OrderedGroups(due.withColumn("site_id", F.xxhash64(site)), "site_id", ["fetch_id"])
@@ -101,7 +103,7 @@ class LiveWeb:
         """Serve a crawl: a wave's URLs are fetched first, and their latest answers are then read from the log."""
         self.fetch(queue)
         log = FetchLog(self.database.read(FETCHES))
-        answers = log.located("url").join(queue.select("url"), "url", "left_semi")
+        answers = narrowed(log.located("url"), queue.select("url")).join(queue.select("url"), "url", "left_semi")
         return log.pick(last_per_key(answers, ["url"], "fetch_id"), prepare)
 
     def close(self) -> None:

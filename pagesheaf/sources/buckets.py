@@ -3,7 +3,7 @@
 Whether a URL was visited or a hash is stored is asked of every batch, and the history soon outgrows them all. So a
 large table keeps a narrow copy of itself for each column by which it is looked up, bucketed on that column. New rows
 are added bucket by bucket, in a folder of their own. A lookup sends the batch to the buckets and streams each bucket
-past its share of the batch.
+past its share of the batch. A few keys instead become a filter, by which Spark opens only their buckets.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_HASHED_BYTES = 64 * 2**20
+MAX_LISTED_BYTES = 64 * 2**10
 
 # Buckets are dealt anew once they are this much fuller than planned, so each row is moved a constant number of times.
 _GROWTH = 4
@@ -60,6 +61,12 @@ class KeyBuckets:
         strategy = "shuffle_hash" if key_bytes <= MAX_HASHED_BYTES * self.n_buckets else "merge"
         return history.join(keys.distinct().repartition(self.n_buckets, key).hint(strategy), key, "left_semi")
 
+    def matching_few(self, root: str, schema: StructType, keys: DataFrame) -> DataFrame:
+        """Like :meth:`matching` for at most ``MAX_LISTED_BYTES``. Parquet skips most of their sorted files."""
+        (key,) = keys.columns
+        history = _read_as_one(keys.sparkSession, root, self.folders, schema, key, self.n_buckets)
+        return history.where(history[key].isin({value for (value,) in keys.collect()} - {None}))
+
 
 def _read_as_one(
     spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, key: str, n_buckets: int

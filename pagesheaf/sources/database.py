@@ -35,7 +35,7 @@ from pagesheaf.functions.expressions import constant
 from pagesheaf.operators import skew
 from pagesheaf.schemas import CURSOR_COLUMNS, LOOKUP_COLUMNS, LOOKUP_KEYS, SCHEMAS
 from pagesheaf.session import concurrently
-from pagesheaf.sources.buckets import KeyBuckets
+from pagesheaf.sources.buckets import MAX_LISTED_BYTES, KeyBuckets
 
 COMMITS_FOLDER = "_commits"
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -125,21 +125,25 @@ class Database:
     ) -> DataFrame:
         """At least those rows of a table that match ``keys``, for joining a batch to a long history.
 
-        A large table is filtered while it is scanned: by broadcast if the keys measure small, else in its
-        :mod:`.buckets`. Of a table that may have buckets, only the ``LOOKUP_COLUMNS`` are returned.
+        A large table is filtered while it is scanned: in its :mod:`.buckets` if the keys are very few or too many to
+        broadcast, else by broadcast. Of a table that may have buckets, only the ``LOOKUP_COLUMNS`` are returned.
         """
         table, rows = self._table(name), self.read(name, with_file, stores)
         bucket_keys = _bucket_keys(name, table)
         rows = _narrow(rows) if bucket_keys else rows
         if not self.is_large(name):
             return rows
-        key_bytes = skew.measure(keys)
+        key_bytes, buckets = skew.measure(keys), table.buckets
+        has_buckets = buckets.folders and keys.columns in ([key] for key in bucket_keys)
         if key_bytes <= skew.MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-        if keys.columns not in ([key] for key in bucket_keys) or not table.buckets.can_take(key_bytes):
+            if not has_buckets or key_bytes > MAX_LISTED_BYTES:
+                return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+            matches = buckets.matching_few(str(self.root), rows.schema, keys)
+        elif has_buckets and buckets.can_take(key_bytes):
+            matches = buckets.matching(str(self.root), rows.schema, keys, key_bytes)
+        else:
             return rows
-        matches = _past_cursor(table, table.buckets.matching(str(self.root), rows.schema, keys, key_bytes))
-        return self._scan(_unbucketed(table)).select(rows.columns).unionByName(matches)
+        return self._scan(_unbucketed(table)).select(rows.columns).unionByName(_past_cursor(table, matches))
 
     def read_store(self, name: str, store: str) -> DataFrame:
         """One store's copy of a table, with the columns of its source. Other stores' files are not opened."""

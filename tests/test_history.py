@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pagesheaf.defaults import RUN_TIME
 from pagesheaf.jobs.articles import apply_late_writes, stored_hashes
 from pagesheaf.jobs.curate import Curation
+from pagesheaf.jobs.page_sources import LiveWeb
 from pagesheaf.jobs.queue import mark_visited, urls_not_in
 from pagesheaf.operators import skew
 from pagesheaf.plans import settings
-from pagesheaf.schemas import ARTICLE_WRITES, ARTICLES, FETCHES, VISITED
+from pagesheaf.schemas import ARTICLE_WRITES, ARTICLES, FETCHES, QUEUE, VISITED
 from pagesheaf.sources import buckets
 from pagesheaf.sources.database import Append, Database, Replace
 from pagesheaf.sources.upserts import current
@@ -63,6 +64,30 @@ def test_a_large_batch_shuffles_none_of_the_visited_list(spark, database, root,
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize("ids", [[], [None], [7, 7, None], [30_007, 50_000]])
+def test_a_few_keys_open_only_their_own_buckets(spark, root, monkeypatch, ids):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1000)
+    database = Database(spark, str(root), small_table_bytes=0)
+    for start in (0, 20_000):
+        database.write({VISITED: Append(urls(spark, start, start + 20_000))})
+    keys = spark.createDataFrame([(n and f"https://ok.test/{n}",) for n in ids], "url string")
+    with recorded(spark, root.parent) as work:
+        found = database.read_matching(VISITED, keys).collect()
+    assert found == [(f"https://ok.test/{n}",) for n in set(ids) if n and n < 40_000]
+    assert work.rows_read("url") <= 2300 * len(set(ids) - {None})
+
+
+def test_fetching_the_queue_shuffles_none_of_the_visited_list(spark, database, root, monkeypatch):
+    queue = spark.range(29_990, 30_010).selectExpr("id", "concat('https://ok.test/', id) AS url", "0 AS depth")
+    database.write({VISITED: Append(urls(spark, 0, 30_000)), QUEUE: Append(queue)})
+    fetched = []
+    monkeypatch.setattr(LiveWeb, "fetch", lambda _, due: fetched.extend(due.select("url").collect()))
+    with recorded(spark, root.parent) as work:
+        LiveWeb(database).fetch_queue()
+    assert_same_rows(urls(spark, 30_000, 30_010), fetched)
+    assert work.rows_shuffled < 200
+
+
 def test_neither_stored_hashes_nor_a_hot_hash_of_the_batch_are_shuffled(spark, database, tmp_path):
     articles = urls(spark, 0, 30_000).withColumns({"hash": F.md5("url"), "content": F.lit("bulky")})
     database.write({ARTICLES: Replace(articles)})
