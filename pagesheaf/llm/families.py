@@ -11,10 +11,11 @@ settles most documents without forming a pair. It holds for any centre; a poor o
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from pagesheaf.llm.arrays import shingle_sets
@@ -23,6 +24,7 @@ from pagesheaf.operators.skew import join_small
 from pagesheaf.scratch import checkpoint, staged
 
 _COMPARED = "doc_id bigint, hood bigint, size bigint, n_deviations bigint, added array<bigint>"
+_DEVIATIONS = "doc_id bigint, hood bigint, size bigint, deviations array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,8 @@ class Families:
     """Each member's ``doc_id``, ``hood`` and ``excess``, and ``n_shared``, its deviations that others may have too."""
 
     members: DataFrame
+    centres: DataFrame
+    shingle_words: int
     min_percent: int
 
     @classmethod
@@ -38,8 +42,8 @@ class Families:
         blocks = checkpoint(blocks)
         samples = attach(docs, blocks.where("block = 0")).groupBy("hood")
         centres = samples.applyInArrow(lambda block: _centre(block, shingle_words), "hood bigint, centre binary")
-        centres = checkpoint(join_small(blocks.select("hood", "block").distinct(), centres, "hood", "block"))
-        paired = attach(docs, blocks).groupBy("hood", "block").cogroup(centres.groupBy("hood", "block"))
+        centres = checkpoint(centres)
+        paired = _with_centres(docs, blocks, centres)
         compared = paired.applyInArrow(lambda block, centre: _compare(block, centre, shingle_words), _COMPARED)
         with staged(compared) as rows:
             added = rows.select("hood", "doc_id", F.explode("added").alias("shingle"))
@@ -48,7 +52,13 @@ class Families:
             excess = (100 + min_percent) * F.col("n_deviations") - (100 - min_percent) * F.col("size")
             n_shared = F.col("n_deviations") - F.coalesce("n_own", F.lit(0))
             members = rows.join(own, "doc_id", "left").select("doc_id", "hood", excess, n_shared)
-            return cls(checkpoint(members.toDF("doc_id", "hood", "excess", "n_shared")), min_percent)
+            members = checkpoint(members.toDF("doc_id", "hood", "excess", "n_shared"))
+        return cls(members, centres, shingle_words, min_percent)
+
+    def deviations(self, docs: DataFrame, blocks: DataFrame) -> DataFrame:
+        """``(doc_id, hood, size, deviations)`` of some of the members, which are given as for :meth:`measure`."""
+        paired, shingle_words = _with_centres(docs, checkpoint(blocks), self.centres), self.shingle_words
+        return paired.applyInArrow(lambda block, centre: _deviations(block, centre, shingle_words), _DEVIATIONS)
 
     def central_links(self) -> DataFrame:
         """``(doc_id, other_id)``: those that are linked with their family's most central member, and their least id."""
@@ -77,6 +87,11 @@ class Families:
         return limited.where("excess > max_excess").select("doc_id")
 
 
+def _with_centres(docs: DataFrame, blocks: DataFrame, centres: DataFrame) -> PandasCogroupedOps:
+    copies = checkpoint(join_small(blocks.select("hood", "block").distinct(), centres, "hood", "block"))
+    return attach(docs, blocks).groupBy("hood", "block").cogroup(copies.groupBy("hood", "block"))
+
+
 def _centre(block: pa.Table, shingle_words: int) -> pa.Table:
     shingles, counts = np.unique(shingle_sets(block["text"].combine_chunks(), shingle_words)[0], return_counts=True)
     return pa.table({"hood": block["hood"][:1], "centre": [shingles[2 * counts > len(block)].tobytes()]})
@@ -96,3 +111,11 @@ def _compare(block: pa.Table, centre: pa.Table, shingle_words: int) -> pa.Table:
             "added": pa.ListArray.from_arrays(added_bounds.astype(np.int32), shingles[added].view(np.int64)),
         }
     )
+
+
+def _deviations(block: pa.Table, centre: pa.Table, shingle_words: int) -> pa.Table:
+    shingles, bounds = shingle_sets(block["text"].combine_chunks(), shingle_words)
+    shingles, central = shingles.view(np.int64), np.frombuffer(b"".join(centre["centre"].to_pylist()), np.int64)
+    deviations = [np.setxor1d(shingles[start:end], central, assume_unique=True) for start, end in pairwise(bounds)]
+    columns = [block["doc_id"], block["hood"], np.diff(bounds), pa.array(deviations, pa.list_(pa.int64()))]
+    return pa.table(columns, names=["doc_id", "hood", "size", "deviations"])

@@ -8,7 +8,9 @@
    copies into one *core* at linear cost.
 5. If more than a block of documents is left outside the core, :mod:`~pagesheaf.llm.families` settles, again at linear
    cost, those that are certainly linked and those that cannot be.
-6. Where core and rest are both large, as with the copies of several similar originals, the core meets only those that
+6. If many are still open, as the pages of one template are, :mod:`~pagesheaf.llm.deviation_trees` branch on what sets
+   them apart. Those whose links among each other are found that way are from then on treated like a core.
+7. Where core and rest are both large, as with the copies of several similar originals, the core meets only those that
    may reach it, and the rest become a neighbourhood of their own. Whatever is left meets all others, block by block.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pagesheaf.llm.arrays import binary_runs, mix, shingle_sets, text_chunks
 from pagesheaf.llm.chosen_path import ChosenPathForest
 from pagesheaf.llm.components import merge_stars, spanning_links
+from pagesheaf.llm.deviation_trees import DeviationTrees
 from pagesheaf.llm.documents import attach, identified
 from pagesheaf.llm.families import Families
 from pagesheaf.operators.skew import Lookup, join_small, spread
@@ -60,6 +63,7 @@ class NearDuplicates:
         self.shingle_words = shingle_words
         self.block_shingles = block_shingles
         self.forest = ChosenPathForest(min_percent / 100, **forest)
+        self.deviation_trees = DeviationTrees(min_percent, self.forest.recall, self.forest.leaf_size, block_shingles)
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_shingles, component_id, kept)``; a group is named after its least id, which is the one kept."""
@@ -115,6 +119,11 @@ class NearDuplicates:
             families = Families.measure(docs, blocks, self.shingle_words, self.min_percent)
             roots = merge_stars(families.central_links().union(roots))
             members = _with_roots(members.join(families.unlinkable(), "doc_id", "left_anti"), roots)
+            varied = Lookup.of(self._cores(members).where("n_rest > 2").select("hood", "core"))
+            if varied.size:
+                outside = varied.join_to(members, "hood", "doc_id").where("root != core").select(blocks.columns)
+                links, searched = self.deviation_trees.search(families.deviations(docs, outside))
+                roots, members = roots.union(links), _as_one_part(members, searched)
             divided = Lookup.of(self._cores(members).where(_WORTH_DIVIDING))
             if divided.size:
                 placed = checkpoint(divided.join_to(members, "hood", "doc_id", "left"))
@@ -182,6 +191,13 @@ def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     return checkpoint(rooted.withColumn("root", F.coalesce("root", "doc_id")))
 
 
+def _as_one_part(members: DataFrame, searched: DataFrame) -> DataFrame:
+    """Give the ``searched`` members one ``root`` that no other has. Wrapped in a struct, a null equals itself."""
+    marked = members.join(searched.withColumn("is_searched", F.lit(True)), "doc_id", "left")
+    root = F.struct(F.when(F.col("is_searched").isNull(), F.col("root")).alias("doc_id"))
+    return checkpoint(marked.withColumn("root", root).drop("is_searched"))
+
+
 def _confirm(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:
     """Count the shingles that any two documents share, as the product of their incidence matrix with itself."""
     tile = tile.sort_by("doc_id")

@@ -29,6 +29,16 @@ def edited(rng, text, n_edits):
     return " ".join(words)
 
 
+def templated(rng, n_pages, n_words=300, n_fields=12, n_values=20):
+    """Pages that differ only in evenly spaced fields, each of which holds one of a few words."""
+    words, pages = prose(rng, n_words).split(), []
+    for _ in range(n_pages):
+        for field in range(n_fields):
+            words[(2 * field + 1) * n_words // (2 * n_fields)] = f"value{rng.randrange(n_values)}"
+        pages.append(" ".join(words))
+    return pages
+
+
 def numbered(texts, seed=0):
     """``{doc_id: text}`` with ids that have gaps, may be negative and do not follow the order of the rows."""
     return dict(zip(random.Random(seed).sample(range(-500, 10**6), len(texts)), texts))
