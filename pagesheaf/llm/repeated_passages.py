@@ -11,11 +11,16 @@ in a document with a smaller id, or further up in the same one. Every word that
 
 Both shuffles carry packed arrays in hash buckets of bounded size. What repeats within one chunk of texts is settled
 there and sent once, so a very common passage does not swell its bucket.
+
+A chunk that wrote to a million buckets would need a row for every word. So it writes to at most ``FAN_OUT`` *stops*,
+one in each range of buckets, and a stop deals what it has gathered on to narrower ranges.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +35,21 @@ from pagesheaf.scratch import checkpoint, ship_library, shuffle_partitions, stag
 
 WINDOW_WORDS = 20
 TEXT_BYTES_PER_BUCKET = 12 * 2**20
+FAN_OUT = 4096
 
+_BUCKETS_PER_TASK = 2
 # The roles of packed places: entries of the index, lookups in it, and places whose outcome is known already.
 _INDEXED, _PROBE, _SETTLED = range(3)
 _FIELDS = {"key": np.uint32, "check": np.uint64, "doc_id": np.int64, "start": np.int32}
-_PACKED = "bucket int, role int, " + ", ".join(f"{name} binary" for name in _FIELDS)
+_COLUMNS = {**_FIELDS, "target": np.int32}
+_PACKED = "bucket int, role int, " + ", ".join(f"{name} binary" for name in _COLUMNS)
+
+
+class _Hop(NamedTuple):
+    """A shuffle that takes each place into the range of ``width`` buckets that holds its target among ``n_buckets``."""
+
+    n_buckets: int
+    width: int
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = TEXT_BYTES_PER_BUCKET) -> DataFrame:
@@ -70,22 +85,35 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
     spark = docs.sparkSession
     ship_library(spark)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / bucket_bytes))
+    hops = _hops(max(shuffle_partitions(spark), math.ceil(text_bytes / bucket_bytes)))
     docs, block = spread(docs), (window + 1) // 2
 
-    with staged(_places_found(docs, partial(_anchors, block=block, n_buckets=n_buckets), _probe)) as hits:
-        extend = partial(_windows_around_hits, window=window, block=block, n_buckets=n_buckets)
-        repeats = _places_found(docs.join(hits, "doc_id"), extend, _later_occurrences)
+    with staged(_places_found(docs, partial(_anchors, block=block), hops, _probe)) as hits:
+        extend = partial(_windows_around_hits, window=window, block=block)
+        repeats = _places_found(docs.join(hits, "doc_id"), extend, hops, _later_occurrences)
         with staged(repeats.select("doc_id", _merged(F.col("starts"), window).alias("spans"))) as spans:
             return checkpoint(spans)
 
 
-def _places_found(docs: DataFrame, pack: Callable, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+def _hops(n_buckets: int) -> list[_Hop]:
+    """The fewest hops that reach ``n_buckets``, all of the same fan-out."""
+    n_hops = next(n_hops for n_hops in count(1) if FAN_OUT**n_hops >= n_buckets)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**n_hops >= n_buckets)
+    return [_Hop(n_buckets, fan_out**later) for later in reversed(range(n_hops))]
+
+
+def _places_found(docs: DataFrame, pack: Callable, hops: list[_Hop], search: Callable) -> DataFrame:
     """``pack`` places into buckets, ``search`` each bucket, and gather the sorted ``starts`` found in each document."""
+    n_tasks = max(shuffle_partitions(docs.sparkSession), hops[0].n_buckets // _BUCKETS_PER_TASK)
+
+    def by_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return rows.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(lambda one: work(one), schema)
+
     # What a chunk settles depends on the order of the rows, which a task that is run again must repeat.
-    packed = docs.sortWithinPartitions("doc_id").mapInArrow(pack, _PACKED)
-    buckets = packed.repartitionById(shuffle_partitions(packed.sparkSession), "bucket").groupBy("bucket")
-    found = buckets.applyInArrow(search, "doc_id bigint, start int")
+    packed = docs.sortWithinPartitions("doc_id").mapInArrow(partial(pack, hop=hops[0]), _PACKED)
+    for hop in hops[1:]:
+        packed = by_bucket(packed, partial(_dealt_on, width=hop.width), _PACKED)
+    found = by_bucket(packed, search, "doc_id bigint, start int")
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
 
@@ -101,14 +129,14 @@ def _merged(starts: Column, window: int) -> Column:
     return F.zip_with(without_neighbour(-1), without_neighbour(1), span)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], block: int, hop: _Hop) -> Iterator[pa.RecordBatch]:
     """Every run of ``block`` words: as an entry of the index if it is one of the blocks, else as a probe."""
     for chunk in text_chunks(batches):
         words = Words(chunk["text"])
         text, start = words.windows(block)
         hashes = sequence_hashes(words.hashes, words.first[text] + start, block)
         is_block = start % block == 0
-        pack = partial(_packed, n_buckets, hashes, doc_id=chunk["doc_id"].to_numpy()[text], start=start)
+        pack = partial(_packed, hop, hashes, doc_id=chunk["doc_id"].to_numpy()[text], start=start)
 
         order = np.argsort(hashes)
         bounds = run_bounds(hashes[order])
@@ -135,7 +163,7 @@ def _probe(bucket: pa.Table) -> pa.Table:
 
 
 def _windows_around_hits(
-    batches: Iterator[pa.RecordBatch], window: int, block: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, block: int, hop: _Hop
 ) -> Iterator[pa.RecordBatch]:
     """The windows whose first whole block could be at one of the hits."""
     for chunk in text_chunks(batches):
@@ -149,7 +177,7 @@ def _windows_around_hits(
 
         hashes, check = (sequence_hashes(lane, word, window) for lane in (words.hashes, mix(words.hashes)))
         is_repeat = _has_earlier(hashes, check, doc_id, start)
-        pack = partial(_packed, n_buckets, hashes, doc_id=doc_id, start=start)
+        pack = partial(_packed, hop, hashes, doc_id=doc_id, start=start)
         yield pack(_INDEXED, np.flatnonzero(~is_repeat), check=check)
         yield pack(_SETTLED, np.flatnonzero(is_repeat))
 
@@ -167,24 +195,42 @@ def _has_earlier(key: np.ndarray, check: np.ndarray, doc_id: np.ndarray, start:
     return has_earlier
 
 
-def _packed(n_buckets: int, hashes: np.ndarray, role: int, chosen: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-    """The ``chosen`` places, one row per bucket. A hash's upper half picks the bucket; its lower half is the key."""
+def _packed(hop: _Hop, hashes: np.ndarray, role: int, chosen: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+    """The ``chosen`` places, one row per stop. A hash's upper half picks the bucket; its lower half is the key."""
     if role == _SETTLED:
         hashes = mix(fields["doc_id"].view(np.uint64))
     else:
         fields["key"] = hashes
-    buckets = (hashes[chosen] >> np.uint64(32)).astype(np.int64) % n_buckets
-    buckets, chosen = np.divmod(np.sort(buckets << 32 | chosen), 2**32)
-    bounds = run_bounds(buckets)
-    columns = {"bucket": buckets[bounds[:-1]].astype(np.int32), "role": np.full(len(bounds) - 1, role, np.int32)}
-    for name, kind in _FIELDS.items():
-        unused = pa.nulls(len(bounds) - 1, pa.binary())
-        columns[name] = binary_runs(fields[name][chosen].astype(kind), bounds) if name in fields else unused
+    targets = (hashes[chosen] >> np.uint64(32)).astype(np.int64) % hop.n_buckets
+    sender = int(mix(fields["doc_id"][:1].view(np.uint64)).sum())
+    return _rows(role, targets, hop.width, sender, fields, chosen)
+
+
+def _dealt_on(stop: pa.Table, width: int) -> pa.Table:
+    """The places that have gathered at one stop, packed anew for ranges of ``width`` buckets."""
+    batches = []
+    for role in pc.unique(stop["role"]).to_pylist():
+        fields = {name: values for name in _FIELDS if len(values := _unpacked(stop, role, name))}
+        targets = _unpacked(stop, role, "target").astype(np.int64)
+        batches.append(_rows(role, targets, width, stop["bucket"][0].as_py(), fields, np.arange(len(targets))))
+    return pa.Table.from_batches(batches)
+
+
+def _rows(role: int, targets: np.ndarray, width: int, sender: int, fields: dict, chosen: np.ndarray) -> pa.RecordBatch:
+    """A row for each range of ``width`` targets. The ``sender`` picks the stop within it, so that all fill evenly."""
+    ranges, order = np.divmod(np.sort(targets // width << 32 | np.arange(len(targets))), 2**32)
+    bounds, chosen = run_bounds(ranges), chosen[order]
+    values = {name: field[chosen] for name, field in fields.items()} | ({"target": targets[order]} if width > 1 else {})
+    stops = (ranges[bounds[:-1]] * width + sender % width).astype(np.int32)
+    columns, unused = {"bucket": stops, "role": np.full(len(stops), role, np.int32)}, pa.nulls(len(stops), pa.binary())
+    for name, kind in _COLUMNS.items():
+        columns[name] = binary_runs(values[name].astype(kind), bounds) if name in values else unused
     return pa.record_batch(columns)
 
 
 def _unpacked(bucket: pa.Table, role: int, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(bucket[name].filter(pc.equal(bucket["role"], role)).to_pylist()), _FIELDS[name])
+    runs = bucket[name].filter(pc.equal(bucket["role"], role)).drop_null()
+    return np.frombuffer(b"".join(runs.to_pylist()), _COLUMNS[name])
 
 
 def _places(bucket: pa.Table, chosen: dict[int, np.ndarray]) -> pa.Table:

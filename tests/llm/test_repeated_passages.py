@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
+from pagesheaf.llm import repeated_passages
 from pagesheaf.llm.repeated_passages import remove_repeats, repeated_spans
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, edited, numbered, prose, untidy
@@ -16,7 +18,9 @@ def digests(rows):
     return [(r.doc_id, r.n_words, r.n_removed, hashlib.sha256(text).hexdigest()) for r, text in zip(rows, kept)]
 
 
-def test_passages_are_found_at_every_alignment_and_only_from_a_whole_window_on(spark):
+@pytest.mark.parametrize("fan_out", [repeated_passages.FAN_OUT, 3], ids=["one hop", "three hops"])
+def test_passages_are_found_at_every_alignment_and_only_from_a_whole_window_on(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(repeated_passages, "FAN_OUT", fan_out)
     rng, texts = random.Random(0), list(ODD_TEXTS) * 2
     for length in (19, 20, 21, 55):
         for offset in range(11):
@@ -44,3 +48,17 @@ def test_spans_are_maximal_and_the_rest_keeps_its_white_space(spark):
     assert_same_rows(repeated_spans(docs, 3), [(2, [(1, 7), (8, 11)]), (3, [(0, 3)])])
     cut = remove_repeats(docs, 3, drop_emptied=True).select("doc_id", "text")
     assert_same_rows(cut, [(1, "a b c d e f"), (2, " x\ty "), (4, " "), (5, None)])
+
+
+@pytest.mark.parametrize("n_buckets", [10**6, 10**7])
+def test_neither_a_chunk_nor_a_stop_writes_a_row_for_every_bucket(n_buckets):
+    rng, (first, last) = random.Random(0), repeated_passages._hops(n_buckets)
+    chunks = [pa.record_batch({"doc_id": [doc_id], "text": [prose(rng, 100_000)]}) for doc_id in (1, 2)]
+    sent = [pa.Table.from_batches(repeated_passages._anchors([chunk], 10, first)) for chunk in chunks]
+    assert all(len(rows) <= 2 * first.width <= 2 * repeated_passages.FAN_OUT for rows in sent)
+    assert set(sent[0]["bucket"].to_pylist()).isdisjoint(sent[1]["bucket"].to_pylist())
+
+    stop = sent[0].slice(0, 1)
+    dealt = repeated_passages._dealt_on(stop, last.width)
+    assert set(dealt["bucket"].to_numpy() // first.width) == set(stop["bucket"].to_numpy() // first.width)
+    assert sum(map(len, dealt["start"].to_pylist())) == len(stop["start"][0].as_py())
