@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesheaf.files import SharedPath
+from pagesheaf.functions.expressions import constant
 from pagesheaf.llm.documents import attach, identified, text_or_empty
 from pagesheaf.llm.tokens import ID_BYTES, TokenizerFile
 from pagesheaf.operators.skew import narrowed, spread
@@ -47,6 +48,14 @@ class TokenLedger:
         """Documents, tokens and bytes for each source, language and tokenizer version that has documents."""
         return self._read("totals", _TOTALS, self._markers_in_order()[-1:])
 
+    def history(self) -> DataFrame:
+        """The :meth:`totals` as they were after each committed ``batch``, numbered from 0."""
+        markers = self._markers_in_order()
+        numbers = {(self._markers / marker).read_text(): number for number, marker in enumerate(markers)}
+        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3))
+        batch = constant(numbers, "map<string, int>")[folder].alias("batch")
+        return self._read("totals", _TOTALS, markers).select(batch, "*")
+
     def rollup(self) -> DataFrame:
         """The :meth:`totals` with subtotals for each tokenizer; ``all_sources`` and ``all_langs`` mark these."""
         sets = [["tokenizer", *further] for further in (["source", "lang"], ["source"], ["lang"], [])]
