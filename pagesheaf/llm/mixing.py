@@ -52,8 +52,17 @@ class SourceMix:
         A further column, ``shortfall``, tells by how much the source stays below its rounded target; it is negative if
         it exceeds it. It is 0 unless the documents, or those left to the knapsack, have no subset of the right size.
         """
+        return self._plan(identified(docs, "text", "source") if size is None else identified(docs), size)
+
+    def apply(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
+        """The mix itself: each document, with all its columns, as many times as it is taken."""
+        docs = identified(docs)
+        copies = unused_name(docs, "copies")
+        taken = checkpoint(self._plan(docs, size).where("copies > 0").select("doc_id", F.col("copies").alias(copies)))
+        return attach(docs, taken).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+
+    def _plan(self, docs: DataFrame, size: Column | None) -> DataFrame:
         ship_library(docs.sparkSession)
-        docs = identified(docs, "text", "source") if size is None else identified(docs)
         size = F.size(words_of(text_or_empty())) if size is None else F.greatest(size, F.lit(0))
         sized = spread(docs).select("doc_id", "source", size.cast("bigint").alias("size"))
         with staged(sized) as rows:
@@ -73,13 +82,6 @@ class SourceMix:
         columns = ("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken, "shortfall")
         return rows.select(*columns)
 
-    def apply(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
-        """The mix itself: each document, with all its columns, as many times as it is taken."""
-        docs = identified(docs)
-        copies = unused_name(docs, "copies")
-        taken = checkpoint(self.plan(docs, size).where("copies > 0").select("doc_id", F.col("copies").alias(copies)))
-        return attach(docs, taken).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
-
     def _targets(self, lengths: DataFrame) -> DataFrame:
         """``(origin, source_size, target)``.
 

@@ -31,8 +31,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` are the code points in words. ``n_dup_lines`` are the lines with a word that equal an earlier line.
     ``n_repeat_words`` are the words in runs of eight that the text has more than once, the first included.
     """
+    return _statistics(identified(docs, "text", "lang", "source"))
+
+
+def _statistics(docs: DataFrame) -> DataFrame:
     text, words, hashes, marks = map(F.col, ("text", "words", "hashes", "marks"))
-    rows = spread(identified(docs, "text", "lang", "source")).withColumn("text", text_or_empty())
+    rows = spread(docs.select("doc_id", "text", "lang", "source")).withColumn("text", text_or_empty())
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
@@ -75,8 +79,16 @@ class QualityRules:
 
         The distance is null exactly for the documents that fail the fixed limits.
         """
+        return self._verdicts(identified(docs, "text", "lang", "source"))
+
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """The documents that are kept, with all their columns."""
+        docs = identified(docs)
+        return attach(docs, self._verdicts(docs).where("NOT kept").select("doc_id"), "left_anti")
+
+    def _verdicts(self, docs: DataFrame) -> DataFrame:
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        with staged(text_statistics(docs)) as statistics:
+        with staged(_statistics(docs)) as statistics:
             rows = statistics.withColumn("base_failed", (F.col("n_words") < max(self.min_words, 1)) | too_repetitive)
             estimates = self._estimates(rows.where("NOT base_failed"))
             judged = join_small(rows.withColumn("peers", _circles()[0]), estimates, "peers", "doc_id", "left")
@@ -85,10 +97,6 @@ class QualityRules:
             kept = ~F.col("base_failed") & (F.col("distance") <= self.max_distance)
             return checkpoint(judged.select(*rows.columns, kept.alias("kept"), "distance", "peer_weight"))
 
-    def filter(self, docs: DataFrame) -> DataFrame:
-        """The documents that are kept, with all their columns."""
-        return attach(identified(docs), self.verdicts(docs).where("NOT kept").select("doc_id"), "left_anti")
-
     def _estimates(self, rows: DataFrame) -> DataFrame:
         """For each language and source, the blend of its own estimate with those of the wider circles of peers."""
         points = rows.select("doc_id", F.explode(_circles()).alias("group"), _features().alias("features"))
