@@ -3,8 +3,10 @@
 import hashlib
 import math
 import os
+import random
 import re
 import string
+import struct
 from collections import Counter, defaultdict
 from itertools import combinations, cycle
 
@@ -119,6 +121,33 @@ def maximal_conversations(chats):
     return rows
 
 
+def spark_hash(*values):
+    """XXH64 of each byte string in turn, seeded with the hash so far, as a signed integer."""
+    hashed = 42
+    for value in values:
+        hashed = xxh64_intdigest(value, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
+def minhash_bins(text, n_bins=128):
+    """The hash in each bin of a one-permutation sketch of 5-word shingles; empty bins probe until they meet one."""
+    as_int, as_long = struct.Struct("<i").pack, struct.Struct("<q").pack
+    hashes = [spark_hash(as_int(0), word.encode()) for word in words(text)]
+    for step in (1, 2, 1):
+        hashes = [spark_hash(*map(as_long, hashes[at : at + step + 1 : step])) for at in range(len(hashes))]
+    least = {}
+    for hashed in sorted([*hashes, 0][: max(len(hashes) - 4, 1)]):
+        least.setdefault((hashed + 2**63) * n_bins >> 64, hashed)
+    draw, bins = random.Random(0), []
+    strides = [draw.randrange(1, n_bins, 2) for _ in range(n_bins)]
+    for number, stride in enumerate(strides):
+        met = draw.randrange(n_bins)
+        while met not in least:
+            met = (met + stride) % n_bins
+        bins.append(least.get(number, spark_hash(as_long(least[met]), as_int(number))))
+    return bins
+
+
 def simhash(text):
     """The unsigned fingerprint over 4-word shingles."""
     own = words(lower_ascii(text))

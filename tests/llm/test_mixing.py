@@ -73,3 +73,10 @@ def test_a_target_that_no_choice_of_odd_texts_meets_is_reported(spark):
     plan = SourceMix(share=0.1).plan(docs).orderBy("doc_id").collect()
     assert [row.size for row in plan] == sizes and sum(row.taken for row in plan) == sum(sizes) - max(sizes)
     assert {row.shortfall for row in plan} == {round(0.1 * sum(sizes)) - sum(row.taken for row in plan)}
+
+
+def test_a_single_source_is_taken_once_with_its_longest_texts(spark):
+    texts = dict(enumerate(ODD_TEXTS))
+    sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
+    plan = SourceMix().plan(untidy(spark, texts)).select("doc_id", "size", "taken")
+    assert_same_rows(plan, [(doc_id, size, size) for doc_id, size in sizes.items()])

@@ -1,6 +1,7 @@
 """Shards of the k-d tree: balance, locality, groups of copies and the files."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -62,3 +63,11 @@ def test_a_deep_tree_reaches_the_target_in_every_leaf(spark):
     docs = spark.range(1000, 4000).selectExpr("id AS doc_id", "string(id) AS text", "IF(id % 9 > 0, id % 7, NULL) AS x")
     shards = Counter(row.shard for row in assign_shards(docs, target_bytes=10, dimensions=["x"]).collect())
     assert shards == dict.fromkeys(range(1500), 2)
+
+
+def test_a_text_larger_than_a_shard_is_placed_whole(spark):
+    texts = dict(enumerate(ODD_TEXTS))
+    rows = sorted(assign_shards(untidy(spark, texts), n_shards=4).collect())
+    encoded = [(text or "").encode() for text in texts.values()]
+    assert [(row.size, row.text_crc32) for row in rows] == [(len(data) + 1, zlib.crc32(data)) for data in encoded]
+    assert len({(row.shard, row.slot) for row in rows}) == len(texts) and {row.shard for row in rows} <= {0, 1, 2, 3}
