@@ -95,15 +95,19 @@ def packing_plan(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQU
 
 
 def packed_pieces(
-    docs: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    capacity: int = SEQUENCE_TOKENS,
+    pool_pieces: int = POOL_PIECES,
+    ids_dir: str | None = None,
 ) -> DataFrame:
     """The :func:`packing_plan` together with each piece's ``ids``, from which :func:`sequences` are put together.
 
-    The ids are written once, to a table in the session's shared folder that the result reads. Only lengths are sorted
-    and searched, and their places are then joined to that table.
+    The ids are written once, to a new table that the result reads: ``ids_dir``, or one in the session's shared folder.
+    Only lengths are sorted and searched, and their places are then joined to that table.
     """
     spark = docs.sparkSession
-    folder = new_folder(spark, "pieces")
+    folder = ids_dir or new_folder(spark, "pieces")
     document_pieces(docs, tokenizer, capacity).withColumn("key", F.monotonically_increasing_id()).write.parquet(folder)
     pieces = spark.read.parquet(folder)
     places = pack(pieces.select("doc_id", "piece", "length", "key"), capacity, pool_pieces)
