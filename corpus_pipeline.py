@@ -11,6 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesheaf.files import SharedPath
 from pagesheaf.llm.documents import DOCUMENT_COLUMNS, read_documents
 from pagesheaf.llm.mixing import SourceMix
 from pagesheaf.llm.near_duplicates import NearDuplicates
@@ -18,7 +19,7 @@ from pagesheaf.llm.packing import packed_pieces, sequences
 from pagesheaf.llm.quality import QualityRules
 from pagesheaf.llm.repeated_passages import remove_repeats
 from pagesheaf.llm.tokens import TokenizerFile
-from pagesheaf.scratch import new_folder, staged
+from pagesheaf.scratch import new_folder, shared_folder, staged
 from pagesheaf.session import build_session
 
 
@@ -44,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return SourceMix().apply(docs.select(*DOCUMENT_COLUMNS))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, *, ids_dir: str | None = None) -> DataFrame:
     """Place every row's tokens, repeated rows too, in sequences of 2,048: one row per piece, with its ids."""
-    return packed_pieces(docs, TokenizerFile(spark))
+    return packed_pieces(docs, TokenizerFile(spark), ids_dir=ids_dir)
 
 
 STAGES = [
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents in ``sf_dir`` and write the last one's result to the new ``output_dir``.
 
     Each stage's result is written as Parquet to shared storage and read again, so a lost executor costs part of one
-    stage. It is removed once the next is written, so at most two copies of the corpus exist at a time.
+    stage. It is removed once the next is written, so no text or token id is left outside the output.
     """
     *cleaning, (_, last_stage) = STAGES
     docs, output_dir = read_documents(spark, sf_dir), output_dir or new_folder(spark, "sequences")
@@ -70,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for _, stage in cleaning:
             with latest.pop_all():
                 docs = latest.enter_context(staged(stage(spark, docs, sf_dir)))
-        last_stage(spark, docs, sf_dir).write.parquet(output_dir)
+        with SharedPath(spark, shared_folder(spark)).temporary_folder("pieces") as scratch:
+            last_stage(spark, docs, sf_dir, ids_dir=f"{scratch}/ids").write.parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
