@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ import corpus_pipeline
 from pagesheaf.llm import queries
 from pagesheaf.llm.__main__ import main
 from pagesheaf.llm.documents import DOCUMENT_COLUMNS, read_documents
+from pagesheaf.scratch import shared_folder
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, needs_tokenizers, untidy
 from tests.support.compare import assert_same_rows
@@ -51,8 +53,13 @@ def test_empty_tables_give_empty_results(spark, no_rows_dir, query):
 
 
 @needs_tokenizers
-def test_the_pipeline_writes_empty_tables_for_no_documents(spark, no_rows_dir, tmp_path):
+def test_the_pipeline_writes_empty_tables_for_no_documents_and_leaves_no_others(spark, no_rows_dir, tmp_path):
+    def scratch_tables():
+        return {path for label in ("pieces", "staged") for path in Path(shared_folder(spark)).glob(f"{label}-*")}
+
+    before = scratch_tables()
     corpus_pipeline.main([no_rows_dir, str(tmp_path)])
+    assert scratch_tables() == before
     written = [spark.read.parquet(str(tmp_path / name)) for name in ("pieces", "sequences")]
     assert all(table.isEmpty() and "ids" in table.columns for table in written)
 
