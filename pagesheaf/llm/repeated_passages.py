@@ -201,6 +201,8 @@ def _packed(hop: _Hop, hashes: np.ndarray, role: int, chosen: np.ndarray, **fiel
         hashes = mix(fields["doc_id"].view(np.uint64))
     else:
         fields["key"] = hashes
+    # In the order of the texts, equal ids stand together and compress well.
+    chosen = np.sort(chosen)
     targets = (hashes[chosen] >> np.uint64(32)).astype(np.int64) % hop.n_buckets
     sender = int(mix(fields["doc_id"][:1].view(np.uint64)).sum())
     return _rows(role, targets, hop.width, sender, fields, chosen)
