@@ -50,17 +50,25 @@ class SimHash:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, fingerprint, component_id, kept)``; a group is named after its least id, which is the one kept."""
-        return self.group_fingerprints(self.fingerprints(docs))
+        return self._grouped(self.fingerprints(docs))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The first document of every group, with all its columns."""
         docs = identified(docs)
-        copies = self.group_fingerprints(self._fingerprints(docs)).where("NOT kept").select("doc_id")
+        copies = self._grouped(self._fingerprints(docs)).where("NOT kept").select("doc_id")
         return attach(docs, copies, "left_anti")
 
     def group_fingerprints(self, fingerprints: DataFrame) -> DataFrame:
-        """Like :meth:`groups`, for saved :meth:`fingerprints`, such as those of a corpus and of an addition to it."""
-        with staged(fingerprints.select("doc_id", "fingerprint")) as rows:
+        """Like :meth:`groups`, for saved :meth:`fingerprints`, such as those of a corpus and of an addition to it.
+
+        A row without an id is left out. Of an id's fingerprints the least stands for it, or zero if all are null.
+        """
+        rows = fingerprints.select(F.col("doc_id").cast("bigint"), F.col("fingerprint").cast("bigint"))
+        least = F.coalesce(F.min("fingerprint"), F.lit(0)).alias("fingerprint")
+        return self._grouped(rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(least))
+
+    def _grouped(self, fingerprints: DataFrame) -> DataFrame:
+        with staged(fingerprints) as rows:
             distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
             with staged(distinct) as points:
                 roots = merge_stars(ball_links(points, self.radius, self.cell_variants))
