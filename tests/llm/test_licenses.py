@@ -100,6 +100,37 @@ def test_the_published_wordings_match(spark):
     assert [[match.label for match in row.matches if match.score == FULL_TEXT] for row in rows] == [["mit"], ["isc"]]
 
 
+def test_the_published_bsd_wordings_are_told_apart_by_their_clauses(spark):
+    conditions = """Copyright (c) 2031, Example Widgets
+
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+
+        1. Redistributions of source code must retain the above copyright notice, this
+           list of conditions and the following disclaimer.
+
+        2. Redistributions in binary form must reproduce the above copyright notice,
+           this list of conditions and the following disclaimer in the documentation
+           and/or other materials provided with the distribution."""
+    endorsement = """3. Neither the name of the copyright holder nor the names of its
+           contributors may be used to endorse or promote products derived from
+           this software without specific prior written permission."""
+    disclaimer = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+        AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+        IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+        DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+        FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+        DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+        SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+        CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+        OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+        OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    # The last clause is made up for the test.
+    texts = [f"{conditions}\n{third}\n{disclaimer}" for third in ("", endorsement, "3. It may not be sold.")]
+    texts.append(re.sub(r"\b[123]\. ", "* ", texts[1]))
+    assert labels(documents(spark, enumerate(texts))) == ["bsd-2-clause", "bsd-3-clause", "", "bsd-3-clause"]
+
+
 def test_matches_tell_their_words(spark):
     (row,) = scan_licenses(documents(spark, {1: "Hello. Released under the MIT License!"})).collect()
     assert (row.n_words, row.matches) == (6, [(1, 6, "mit", 0.9), (4, 6, "mit", 0.5)])
