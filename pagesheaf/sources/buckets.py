@@ -4,11 +4,14 @@ Whether a URL was visited or a hash is stored is asked of every batch, and the h
 large table keeps a narrow copy of itself for each column by which it is looked up, bucketed on that column. New rows
 are added bucket by bucket, in a folder of their own. A lookup sends the batch to the buckets and streams each bucket
 past its share of the batch. A few keys instead become a filter, by which Spark opens only their buckets.
+
+A lookup opens a file in every folder, so the latest folders are merged whenever they outweigh the one before them.
+The files of a bucket, and the times that a key is moved, then grow only with the logarithm of the history.
 """
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -21,17 +24,17 @@ MAX_LISTED_BYTES = 64 * 2**10
 
 # Buckets are dealt anew once they are this much fuller than planned, so each row is moved a constant number of times.
 _GROWTH = 4
+_MERGE_RATIO = 4
 _MAX_SORTED_BYTES = 2**30
 
 
 @dataclass(frozen=True)
 class KeyBuckets:
-    """The ``n_rows`` of a table's ``covered`` folders. Each of ``folders`` has a bucketed subfolder for each key."""
+    """Folders with a bucketed subfolder for each key. Each has ``sizes`` rows, from the table's folders ``sources``."""
 
     n_buckets: int = 0
-    n_rows: int = 0
-    folders: list[str] = field(default_factory=list)
-    covered: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
+    sources: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def sized_for(cls, spark: SparkSession, n_rows: int) -> "KeyBuckets":
@@ -39,9 +42,32 @@ class KeyBuckets:
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_BUCKET))
         return cls(min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
 
-    def outgrown_by(self, needed: "KeyBuckets") -> bool:
-        """Whether it is time to start over with the ``needed`` number of buckets."""
-        return needed.n_buckets > _GROWTH * self.n_buckets
+    @property
+    def folders(self) -> list[str]:
+        return list(self.sizes)
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.sizes.values())
+
+    def lacking(self, table_folders: Sequence[str]) -> list[str]:
+        """Those of a table's folders whose rows are in no bucket."""
+        covered = set().union(*self.sources.values())
+        return [folder for folder in table_folders if folder not in covered]
+
+    def kept_at(self, spark: SparkSession, n_rows: int) -> "KeyBuckets":
+        """What stays in place when the table grows to ``n_rows``. All other rows are dealt along with the new ones."""
+        needed = self.sized_for(spark, n_rows)
+        if needed.n_buckets > _GROWTH * self.n_buckets:
+            return needed
+        return self._without(outweighed(self.sizes, _MERGE_RATIO, n_rows - self.n_rows))
+
+    def untouched_by(self, table_folders: Collection[str]) -> "KeyBuckets":
+        """What stays true when these folders of the table are replaced."""
+        return self._without([folder for folder, own in self.sources.items() if set(own) & set(table_folders)])
+
+    def with_folder(self, folder: str, n_rows: int, sources: list[str]) -> "KeyBuckets":
+        return KeyBuckets(self.n_buckets, self.sizes | {folder: n_rows}, self.sources | {folder: sources})
 
     def write(self, rows: DataFrame, key: str, folder: str) -> None:
         """Write ``rows`` below a new ``folder``, as one file for each bucket of ``key``."""
@@ -67,6 +93,20 @@ class KeyBuckets:
         history = _read_as_one(keys.sparkSession, root, self.folders, schema, key, self.n_buckets)
         return history.where(history[key].isin({value for (value,) in keys.collect()} - {None}))
 
+    def _without(self, folders: Collection[str]) -> "KeyBuckets":
+        sizes = {folder: size for folder, size in self.sizes.items() if folder not in folders}
+        return KeyBuckets(self.n_buckets, sizes, {folder: self.sources[folder] for folder in sizes})
+
+
+def outweighed(sizes: Mapping[str, int], ratio: int, added: int = 0) -> list[str]:
+    """The folders worth merging: from the first one on that all later ones and ``added`` outweigh ``ratio`` times."""
+    later = sum(sizes.values()) + added
+    for place, size in enumerate(sizes.values()):
+        later -= size
+        if later >= ratio * size:
+            return list(sizes)[place:]
+    return []
+
 
 def _read_as_one(
     spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, key: str, n_buckets: int

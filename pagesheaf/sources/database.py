@@ -63,7 +63,16 @@ class Replace:
     stores: Collection[str] | None = None
 
 
-Change = Append | Replace
+@dataclass(frozen=True)
+class Rewrite:
+    """Put ``rows`` in place of some ``folders`` of a table, as :meth:`Database.folder_sizes` names them."""
+
+    rows: DataFrame
+    folders: Collection[str]
+    store_column: str | None = None
+
+
+Change = Append | Replace | Rewrite
 Changes = Mapping[str, Change | Callable[[], Change]]
 
 
@@ -149,6 +158,14 @@ class Database:
         """One store's copy of a table, with the columns of its source. Other stores' files are not opened."""
         return self.read(name, stores=[store]).drop(self.store_column(name))
 
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of a table, with the name of each row's file."""
+        return self._scan(replace(self._table(name), folders=sorted(folders)))
+
+    def folder_sizes(self, name: str) -> dict[str, int]:
+        """The bytes in each folder of a table, by its path inside the root, the largest first."""
+        return dict(Counter({folder: self._size_of([folder]) for folder in self._table(name).folders}).most_common())
+
     def folders(self, name: str, store: str | None = None) -> list[str]:
         """The Parquet folders that make up a table, or one of its stores, for readers that know nothing else."""
         return [f"{self.root}/{folder}" for folder in self._table(name, None if store is None else [store]).folders]
@@ -240,6 +257,9 @@ class Database:
             table = _Table(schema)
         elif isinstance(change, Replace):
             table = replace(self._without(self._table(name), self._table(name, change.stores).folders), schema=schema)
+        elif isinstance(change, Rewrite):
+            table = self._without(self._table(name), change.folders)
+            table = replace(table, buckets=table.buckets.untouched_by(change.folders))
         else:
             table, rows = self._table(name), rows.to(StructType.fromJson(self._table(name).schema))
 
@@ -261,12 +281,12 @@ class Database:
         keys, latest, limit = _bucket_keys(name, table), _unbucketed(table), self._small_table_bytes
         if not keys or table.size <= limit or self._size_of(latest.folders) <= limit:
             return table
-        buckets, n_rows = table.buckets, table.buckets.n_rows + self._scan(latest).count()
-        if buckets.outgrown_by(needed := KeyBuckets.sized_for(self.spark, n_rows)):
-            buckets, latest = needed, table
+        n_rows = table.buckets.n_rows + self._scan(latest).count()
+        buckets = table.buckets.kept_at(self.spark, n_rows)
+        latest = _unbucketed(replace(table, buckets=buckets))
         rows, folder = _narrow(self._scan(latest)), self._new_folder(f"{name}_keys")
         concurrently(self.spark, (partial(buckets.write, rows, key, f"{self.root}/{folder}") for key in keys))
-        return replace(table, buckets=KeyBuckets(buckets.n_buckets, n_rows, [*buckets.folders, folder], table.folders))
+        return replace(table, buckets=buckets.with_folder(folder, n_rows - buckets.n_rows, latest.folders))
 
     def _new_folder(self, name: str) -> str:
         return f"{self.version + 1:08d}-{re.sub('[^A-Za-z0-9_]', '_', name)[:100]}-{uuid.uuid4().hex[:12]}"
@@ -334,7 +354,7 @@ def _past_cursor(table: _Table, rows: DataFrame) -> DataFrame:
 
 
 def _unbucketed(table: _Table) -> _Table:
-    return replace(table, folders=[folder for folder in table.folders if folder not in table.buckets.covered])
+    return replace(table, folders=table.buckets.lacking(table.folders))
 
 
 def _file_schema(table: _Table) -> StructType:

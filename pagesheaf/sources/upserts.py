@@ -1,8 +1,8 @@
 """Replacing rows of a large table without rewriting more of it than need be.
 
 A batch appends its rows to the table and the keys of the rows that they displace to a narrow side table.
-:func:`current` leaves those rows out. A run ends with :func:`settle`, which rewrites the table once if any row
-was displaced, so that its folders are again all there is to read.
+:func:`current` leaves those rows out. A run ends with :func:`settle`, which writes the displaced rows away, so that
+the table's folders are again all there is to read. Of a large table it rewrites only the folders that lose a row.
 
 Of a table that is divided into stores, only those that a write reaches are read, and only those that lose a row are
 rewritten.
@@ -16,7 +16,8 @@ from pagesheaf.operators.stores import stores_of
 from pagesheaf.operators.upsert import clashing_keys, without_keys
 from pagesheaf.schemas import Keys
 from pagesheaf.scratch import checkpoint
-from pagesheaf.sources.database import FILE, Append, Changes, Database, Replace
+from pagesheaf.sources.buckets import outweighed
+from pagesheaf.sources.database import FILE, Append, Changes, Database, Replace, Rewrite
 
 MAX_FOLDERS = 256
 
@@ -69,14 +70,11 @@ def current(
         rows = database.read(name, True, stores)
     else:
         rows = database.read_matching(name, matching, True, stores)
-    if not database.has_data(_DISPLACED + name):
-        return rows.drop(FILE)
-    displaced = database.read(_DISPLACED + name).withColumnRenamed("in_file", FILE)
-    return rows.join(displaced, displaced.columns, "left_anti").select(rows.columns).drop(FILE)
+    return _not_displaced(database, name, rows)
 
 
 def settle(database: Database) -> None:
-    """Rewrite each table or store that still holds displaced rows, and each table that many batches have scattered."""
+    """Rewrite what still holds displaced rows, and merge what many batches have scattered."""
     logs = [name for name in database.names() if name.startswith(_DISPLACED) and database.has_data(name)]
     due = {name: None for name in database.names() if name not in logs and database.n_appends(name) > MAX_FOLDERS}
     for log in logs:
@@ -84,11 +82,35 @@ def settle(database: Database) -> None:
         if name not in due and not displaced.isEmpty():
             due[name] = database.store_column(name) and stores_of(displaced, database.store_column(name))
 
-    def rewritten(name: str) -> Replace:
-        return Replace(current(database, name, stores=due[name]), database.store_column(name), due[name])
+    def rewritten(name: str) -> Replace | Rewrite:
+        if database.store_column(name) or not database.is_large(name):
+            return Replace(current(database, name, stores=due[name]), database.store_column(name), due[name])
+        folders = {*_with_displaced_rows(database, name), *_scattered(database, name)}
+        return Rewrite(_not_displaced(database, name, database.read_folders(name, folders)), folders)
 
     if logs or due:
         with database.transaction():
             database.write({name: rewritten(name) for name in due})
             for log in logs:
                 database.clear(log)
+
+
+def _not_displaced(database: Database, name: str, rows: DataFrame) -> DataFrame:
+    if not database.has_data(_DISPLACED + name):
+        return rows.drop(FILE)
+    displaced = database.read(_DISPLACED + name).withColumnRenamed("in_file", FILE)
+    return rows.join(displaced, displaced.columns, "left_anti").select(rows.columns).drop(FILE)
+
+
+def _with_displaced_rows(database: Database, name: str) -> list[str]:
+    """The folders that lose a row. The list of files is no longer than the one that Spark holds for any scan."""
+    if not database.has_data(_DISPLACED + name):
+        return []
+    files = {file for (file,) in database.read(_DISPLACED + name).select("in_file").distinct().collect()}
+    paths = (path.rsplit("/", 2) for path in database.read(name).inputFiles())
+    return [folder for _, folder, file in paths if file in files]
+
+
+def _scattered(database: Database, name: str) -> list[str]:
+    """The small folders of a table that has too many. One that is larger than all smaller ones together stays."""
+    return outweighed(database.folder_sizes(name), ratio=1) if database.n_appends(name) > MAX_FOLDERS else []

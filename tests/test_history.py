@@ -1,6 +1,7 @@
 """Looking batches up in a long history that is kept in buckets."""
 
 import io
+import random
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -117,6 +118,38 @@ def test_buckets_are_dealt_anew_only_when_the_table_has_outgrown_them(spark, dat
     assert_same_rows(database.read_matching(VISITED, urls(spark, -5, 3005)), urls(spark, 0, 3000))
 
 
+def test_many_appends_leave_few_files_in_a_bucket_and_the_old_history_in_place(spark, database, root):
+    def articles(start, end):
+        return urls(spark, start, end).withColumn("hash", F.md5("url"))
+
+    database.write({ARTICLES: Replace(articles(0, 20_000))})
+    (oldest,) = root.glob("*_keys-*")
+    with recorded(spark, root.parent) as work:
+        for start in range(20_000, 20_600, 100):
+            Database(spark, str(root), small_table_bytes=0).write({ARTICLES: Append(articles(start, start + 100))})
+    assert work.rows_shuffled < 2500
+
+    database = Database(spark, str(root), small_table_bytes=0)
+    in_use = {folder.name for folder in root.glob("*_keys-*")} - {Path(name).name for name in database.unused_folders()}
+    assert len(in_use) == 3 and oldest.name in in_use
+    for key in ("url", "hash"):
+        keys = articles(19_950, 20_650).select(key)
+        found = database.read_matching(ARTICLES, keys, with_file=True)
+        assert steps_above_buckets(found) == [["Filter"]]
+        assert_same_rows(found, database.read(ARTICLES, with_file=True).join(keys, key).select(found.columns))
+
+
+@pytest.mark.parametrize("batch_sizes", [[10**6], [10**5, 10**6, 10**8]])
+def test_folders_and_moves_grow_with_the_logarithm_of_the_history(spark, batch_sizes):
+    rng, history, most_folders, n_moved = random.Random(0), buckets.KeyBuckets(), 0, 0
+    for number in range(500):
+        n_rows = history.n_rows + rng.choice(batch_sizes)
+        kept = history.kept_at(spark, n_rows)
+        history = kept.with_folder(str(number), n_rows - kept.n_rows, [])
+        most_folders, n_moved = max(most_folders, len(history.folders)), n_moved + n_rows - kept.n_rows
+    assert most_folders <= 20 and n_moved <= 6 * history.n_rows
+
+
 def test_small_appends_are_found_before_they_enter_the_buckets(spark, database, root):
     database = Database(spark, str(root), small_table_bytes=10_000)
     for start, end in [(0, 5000), (5000, 5003), (5003, 5006)]:
