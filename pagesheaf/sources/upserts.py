@@ -2,7 +2,8 @@
 
 A batch appends its rows to the table and the keys of the rows that they displace to a narrow side table.
 :func:`current` leaves those rows out. A run ends with :func:`settle`, which writes the displaced rows away, so that
-the table's folders are again all there is to read. Of a large table it rewrites only the folders that lose a row.
+the table's folders are again all there is to read. Of a large table it rewrites only the folders that lose a row,
+unless those are half of it.
 
 Of a table that is divided into stores, only those that a write reaches are read, and only those that lose a row are
 rewritten.
@@ -85,7 +86,7 @@ def settle(database: Database) -> None:
     def rewritten(name: str) -> Replace | Rewrite:
         if database.store_column(name) or not database.is_large(name):
             return Replace(current(database, name, stores=due[name]), database.store_column(name), due[name])
-        folders = {*_with_displaced_rows(database, name), *_scattered(database, name)}
+        folders = _due_folders(database, name)
         return Rewrite(_not_displaced(database, name, database.read_folders(name, folders)), folders)
 
     if logs or due:
@@ -111,6 +112,12 @@ def _with_displaced_rows(database: Database, name: str) -> list[str]:
     return [folder for _, folder, file in paths if file in files]
 
 
-def _scattered(database: Database, name: str) -> list[str]:
-    """The small folders of a table that has too many. One that is larger than all smaller ones together stays."""
-    return outweighed(database.folder_sizes(name), ratio=1) if database.n_appends(name) > MAX_FOLDERS else []
+def _due_folders(database: Database, name: str) -> set[str]:
+    """The folders that lose a row, and the small ones of a table that has too many.
+
+    If they hold half of the table, the rest is gathered along with them, which at most doubles the cost.
+    """
+    sizes, due = database.folder_sizes(name), set(_with_displaced_rows(database, name))
+    if len(sizes) > MAX_FOLDERS:
+        due.update(outweighed(sizes, ratio=1))
+    return due if 2 * sum(sizes[folder] for folder in due) < sum(sizes.values()) else set(sizes)
