@@ -3,7 +3,7 @@
 Whether a URL was visited or a hash is stored is asked of every batch, and the history soon outgrows them all. So a
 large table keeps a narrow copy of itself for each column by which it is looked up, bucketed on that column. New rows
 are added bucket by bucket, in a folder of their own. A lookup sends the batch to the buckets and streams each bucket
-past its share of the batch. A few keys instead become a filter, by which Spark opens only their buckets.
+past its share of the batch. A batch too small to reach every bucket opens only those that its keys fall in.
 
 A lookup opens a file in every folder, so the latest folders are merged whenever they outweigh the one before them.
 The files of a bucket, and the times that a key is moved, then grow only with the logarithm of the history.
@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ROWS_PER_BUCKET = 1_000_000
@@ -26,6 +27,10 @@ MAX_LISTED_BYTES = 64 * 2**10
 _GROWTH = 4
 _MERGE_RATIO = 4
 _MAX_SORTED_BYTES = 2**30
+# That is about three URLs, and three keys for each bucket miss only one bucket in twenty.
+_SPARSE_BYTES_PER_BUCKET = 256
+# Spark puts the number of a bucket before the suffixes of its file's name.
+_BUCKET_OF_FILE = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]'))"
 
 
 @dataclass(frozen=True)
@@ -79,6 +84,10 @@ class KeyBuckets:
         """Whether a batch of this size makes tasks of bounded size. One that does not outweighs the history."""
         return key_bytes <= _MAX_SORTED_BYTES * self.n_buckets
 
+    def can_skip_for(self, key_bytes: int) -> bool:
+        """Whether a batch of this size is likely to miss enough of the history that skipping it pays off."""
+        return key_bytes <= max(MAX_LISTED_BYTES, _SPARSE_BYTES_PER_BUCKET * self.n_buckets)
+
     def matching(self, root: str, schema: StructType, keys: DataFrame, key_bytes: int) -> DataFrame:
         """The rows whose key is in the one column of ``keys``, which measures ``key_bytes``."""
         (key,) = keys.columns
@@ -87,11 +96,18 @@ class KeyBuckets:
         strategy = "shuffle_hash" if key_bytes <= MAX_HASHED_BYTES * self.n_buckets else "merge"
         return history.join(keys.distinct().repartition(self.n_buckets, key).hint(strategy), key, "left_semi")
 
-    def matching_few(self, root: str, schema: StructType, keys: DataFrame) -> DataFrame:
-        """Like :meth:`matching` for at most ``MAX_LISTED_BYTES``. Parquet skips most of their sorted files."""
+    def matching_few(self, root: str, schema: StructType, keys: DataFrame, key_bytes: int) -> DataFrame:
+        """Like :meth:`matching` for keys that may be broadcast, without opening the buckets that they miss.
+
+        Up to ``MAX_LISTED_BYTES`` they become a filter, by which Parquet also skips most of the sorted files.
+        """
         (key,) = keys.columns
         history = _read_as_one(keys.sparkSession, root, self.folders, schema, key, self.n_buckets)
-        return history.where(history[key].isin({value for (value,) in keys.collect()} - {None}))
+        if key_bytes <= MAX_LISTED_BYTES:
+            return history.where(history[key].isin({value for (value,) in keys.collect()} - {None}))
+        bucket = F.pmod(F.hash(keys[key].cast(schema[key].dataType)), F.lit(self.n_buckets))
+        reached = ", ".join(str(number) for (number,) in keys.select(bucket).distinct().collect())
+        return history.where(f"{_BUCKET_OF_FILE} IN ({reached or 'NULL'})").join(F.broadcast(keys), key, "left_semi")
 
     def _without(self, folders: Collection[str]) -> "KeyBuckets":
         sizes = {folder: size for folder, size in self.sizes.items() if folder not in folders}

@@ -17,7 +17,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -35,7 +35,7 @@ from pagesheaf.functions.expressions import constant
 from pagesheaf.operators import skew
 from pagesheaf.schemas import CURSOR_COLUMNS, LOOKUP_COLUMNS, LOOKUP_KEYS, SCHEMAS
 from pagesheaf.session import concurrently
-from pagesheaf.sources.buckets import MAX_LISTED_BYTES, KeyBuckets
+from pagesheaf.sources.buckets import KeyBuckets
 
 COMMITS_FOLDER = "_commits"
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -65,7 +65,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """Put ``rows`` in place of some ``folders`` of a table, as :meth:`Database.folder_sizes` names them."""
+    """Put ``rows`` in place of some ``folders`` of a table, as :meth:`Database.appends` names them."""
 
     rows: DataFrame
     folders: Collection[str]
@@ -134,7 +134,7 @@ class Database:
     ) -> DataFrame:
         """At least those rows of a table that match ``keys``, for joining a batch to a long history.
 
-        A large table is filtered while it is scanned: in its :mod:`.buckets` if the keys are very few or too many to
+        A large table is filtered while it is scanned: in its :mod:`.buckets` if the keys miss some or are too many to
         broadcast, else by broadcast. Of a table that may have buckets, only the ``LOOKUP_COLUMNS`` are returned.
         """
         table, rows = self._table(name), self.read(name, with_file, stores)
@@ -145,9 +145,9 @@ class Database:
         key_bytes, buckets = skew.measure(keys), table.buckets
         has_buckets = buckets.folders and keys.columns in ([key] for key in bucket_keys)
         if key_bytes <= skew.MAX_BROADCAST_BYTES:
-            if not has_buckets or key_bytes > MAX_LISTED_BYTES:
+            if not (has_buckets and buckets.can_skip_for(key_bytes)):
                 return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-            matches = buckets.matching_few(str(self.root), rows.schema, keys)
+            matches = buckets.matching_few(str(self.root), rows.schema, keys, key_bytes)
         elif has_buckets and buckets.can_take(key_bytes):
             matches = buckets.matching(str(self.root), rows.schema, keys, key_bytes)
         else:
@@ -162,9 +162,16 @@ class Database:
         """The rows in some folders of a table, with the name of each row's file."""
         return self._scan(replace(self._table(name), folders=sorted(folders)))
 
-    def folder_sizes(self, name: str) -> dict[str, int]:
-        """The bytes in each folder of a table, by its path inside the root, the largest first."""
-        return dict(Counter({folder: self._size_of([folder]) for folder in self._table(name).folders}).most_common())
+    def appends(self, name: str) -> list[list[str]]:
+        """The paths inside the root of a table's folders, in one list or in one for each of its stores."""
+        by_store = defaultdict(list)
+        for folder in self._table(name).folders:
+            by_store[folder.partition("/")[2]].append(folder)
+        return list(by_store.values())
+
+    def folder_sizes(self, folders: Iterable[str]) -> dict[str, int]:
+        """The bytes in each of these folders inside the root, the largest first."""
+        return dict(Counter({folder: self._size_of([folder]) for folder in folders}).most_common())
 
     def folders(self, name: str, store: str | None = None) -> list[str]:
         """The Parquet folders that make up a table, or one of its stores, for readers that know nothing else."""
@@ -172,7 +179,7 @@ class Database:
 
     def n_appends(self, name: str) -> int:
         """Over how many folders the table, or the most scattered of its stores, is spread."""
-        return max(Counter(folder.partition("/")[2] for folder in self._table(name).folders).values(), default=0)
+        return max(map(len, self.appends(name)), default=0)
 
     def waiting(self, name: str) -> range:
         """From the least to the greatest number that a queue may still hold. Its folders keep the rows before it."""

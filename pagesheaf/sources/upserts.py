@@ -5,8 +5,8 @@ A batch appends its rows to the table and the keys of the rows that they displac
 the table's folders are again all there is to read. Of a large table it rewrites only the folders that lose a row,
 unless those are half of it.
 
-Of a table that is divided into stores, only those that a write reaches are read, and only those that lose a row are
-rewritten.
+Of a table that is divided into stores, only those that a write reaches are read, and each store is settled by itself.
+One that neither loses a row nor is scattered over many folders is not opened.
 """
 
 from collections.abc import Collection
@@ -77,21 +77,18 @@ def current(
 def settle(database: Database) -> None:
     """Rewrite what still holds displaced rows, and merge what many batches have scattered."""
     logs = [name for name in database.names() if name.startswith(_DISPLACED) and database.has_data(name)]
-    due = {name: None for name in database.names() if name not in logs and database.n_appends(name) > MAX_FOLDERS}
-    for log in logs:
-        name, displaced = log.removeprefix(_DISPLACED), database.read(log)
-        if name not in due and not displaced.isEmpty():
-            due[name] = database.store_column(name) and stores_of(displaced, database.store_column(name))
+    scattered = {name for name in database.names() if name not in logs and database.n_appends(name) > MAX_FOLDERS}
+    losing = {log.removeprefix(_DISPLACED) for log in logs if not database.read(log).isEmpty()}
 
     def rewritten(name: str) -> Replace | Rewrite:
-        if database.store_column(name) or not database.is_large(name):
-            return Replace(current(database, name, stores=due[name]), database.store_column(name), due[name])
+        if not (database.store_column(name) or database.is_large(name)):
+            return Replace(current(database, name))
         folders = _due_folders(database, name)
         return Rewrite(_not_displaced(database, name, database.read_folders(name, folders)), folders)
 
-    if logs or due:
+    if logs or scattered:
         with database.transaction():
-            database.write({name: rewritten(name) for name in due})
+            database.write({name: rewritten(name) for name in sorted(scattered | losing)})
             for log in logs:
                 database.clear(log)
 
@@ -103,21 +100,33 @@ def _not_displaced(database: Database, name: str, rows: DataFrame) -> DataFrame:
     return rows.join(displaced, displaced.columns, "left_anti").select(rows.columns).drop(FILE)
 
 
-def _with_displaced_rows(database: Database, name: str) -> list[str]:
+def _with_displaced_rows(database: Database, name: str) -> set[str]:
     """The folders that lose a row. The list of files is no longer than the one that Spark holds for any scan."""
     if not database.has_data(_DISPLACED + name):
-        return []
-    files = {file for (file,) in database.read(_DISPLACED + name).select("in_file").distinct().collect()}
-    paths = (path.rsplit("/", 2) for path in database.read(name).inputFiles())
-    return [folder for _, folder, file in paths if file in files]
+        return set()
+    displaced, store_column = database.read(_DISPLACED + name), database.store_column(name)
+    files = {file for (file,) in displaced.select("in_file").distinct().collect()}
+    # A task gives its files the same name in every store, so the name alone does not tell which stores lose a row.
+    stores, depth = (stores_of(displaced, store_column), 2) if store_column else (None, 1)
+    paths = (path.rsplit("/", depth + 1) for path in database.read(name, stores=stores).inputFiles())
+    return {"/".join(folder) for _, *folder, file in paths if file in files}
 
 
 def _due_folders(database: Database, name: str) -> set[str]:
-    """The folders that lose a row, and the small ones of a table that has too many.
+    """The folders to rewrite in each store that loses a row or has too many. A table without stores counts as one."""
+    losing, due = _with_displaced_rows(database, name), set()
+    for folders in database.appends(name):
+        if len(folders) > MAX_FOLDERS or not losing.isdisjoint(folders):
+            due.update(_worth_rewriting(database.folder_sizes(folders), losing) if database.is_large(name) else folders)
+    return due
 
-    If they hold half of the table, the rest is gathered along with them, which at most doubles the cost.
+
+def _worth_rewriting(sizes: dict[str, int], losing: set[str]) -> set[str]:
+    """Of a store's folders, those ``losing`` a row, and the small ones if there are too many.
+
+    If they hold half of the store, the rest is gathered along with them, which at most doubles the cost.
     """
-    sizes, due = database.folder_sizes(name), set(_with_displaced_rows(database, name))
+    due = losing.intersection(sizes)
     if len(sizes) > MAX_FOLDERS:
         due.update(outweighed(sizes, ratio=1))
     return due if 2 * sum(sizes[folder] for folder in due) < sum(sizes.values()) else set(sizes)

@@ -78,6 +78,20 @@ def test_a_few_keys_open_only_their_own_buckets(spark, root, monkeypatch, ids):
     assert work.rows_read("url") <= 2300 * len(set(ids) - {None})
 
 
+@pytest.mark.parametrize("ids", [[], [None, 7, 7], [*range(5, 50_000, 5000)]])
+def test_a_broadcast_batch_opens_only_the_buckets_that_it_reaches(spark, root, monkeypatch, ids):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(buckets, "MAX_LISTED_BYTES", -1)
+    database = Database(spark, str(root), small_table_bytes=0)
+    for start in (0, 20_000):
+        database.write({VISITED: Append(urls(spark, start, start + 20_000))})
+    keys = spark.createDataFrame([(n and f"https://ok.test/{n}",) for n in ids], "url string")
+    with recorded(spark, root.parent) as work:
+        found = database.read_matching(VISITED, keys).collect()
+    assert sorted(found) == sorted((f"https://ok.test/{n}",) for n in set(ids) if n and n < 40_000)
+    assert work.rows_read("url") <= 1200 * len(set(ids)) and work.rows_shuffled < 50
+
+
 def test_fetching_the_queue_shuffles_none_of_the_visited_list(spark, database, root, monkeypatch):
     queue = spark.range(29_990, 30_010).selectExpr("id", "concat('https://ok.test/', id) AS url", "0 AS depth")
     database.write({VISITED: Append(urls(spark, 0, 30_000)), QUEUE: Append(queue)})

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagesheaf.jobs.queue import take_batch, urls_not_in
-from pagesheaf.schemas import ARTICLES, QUEUE, VISITED
+from pagesheaf.schemas import ARTICLES, MIRROR, QUEUE, VISITED
 from pagesheaf.sources import upserts
 from pagesheaf.sources.database import Append, Database
 from pagesheaf.sources.upserts import current, settle, upsert
@@ -28,6 +28,10 @@ def articles(spark, start, end, content="first"):
     return rows.withColumn("hash", F.md5(F.concat("url", "content")))
 
 
+def in_store(store, rows):
+    return rows.select(F.lit(store).alias("store_name"), "*")
+
+
 def test_only_the_folders_that_lose_a_row_are_rewritten(spark, opened, tmp_path):
     database = opened()
     for start, end in [(0, 5000), (5000, 5100)]:
@@ -82,3 +86,41 @@ def test_a_merged_queue_keeps_its_cursor_and_order(spark, opened, monkeypatch):
     assert len(opened().folders(QUEUE)) == 2 and opened().waiting(QUEUE) == range(6, 9010)
     assert_same_rows(take_batch(opened(), 20).select("id"), spark.range(6, 26))
     assert_same_rows(opened().read(QUEUE), queued(spark, 26, 9010))
+
+
+@pytest.mark.parametrize("store", ["Öl & Fett: 100%", "é" * 150], ids=["escaped", "too long for a path"])
+def test_a_large_store_keeps_the_folders_that_lose_no_row(spark, opened, tmp_path, store):
+    database, others = opened(), in_store("Farm", articles(spark, 5000, 6000))
+    database.write({MIRROR: Append(in_store(store, articles(spark, 0, 5000)), "store_name")})
+    database.write({MIRROR: Append(in_store(store, articles(spark, 5000, 5100)).union(others))})
+    untouched = {database.folders(MIRROR, store)[0], *database.folders(MIRROR, "Farm")}
+    writes = in_store(store, articles(spark, 5098, 5100, "second"))
+    database.write(upsert(database, MIRROR, writes, writes.select("store_name", "url")))
+    with recorded(spark, tmp_path) as work:
+        settle(database)
+    assert work.rows_read("content") <= 100 and untouched < set(opened().folders(MIRROR))
+    assert_same_rows(opened().read(MIRROR), in_store(store, articles(spark, 0, 5098)).union(writes).union(others))
+
+
+@pytest.mark.parametrize(("small_table_bytes", "n_folders"), [(0, 2), (2**30, 1)], ids=["large", "small"])
+def test_a_scattered_store_is_merged_without_the_others(spark, tmp_path, monkeypatch, small_table_bytes, n_folders):
+    monkeypatch.setattr(upserts, "MAX_FOLDERS", 3)
+    database = Database(spark, str(tmp_path / "stores"), small_table_bytes)
+    first = in_store("Mill", articles(spark, 30, 5000)).union(in_store("Farm", articles(spark, 0, 9000)))
+    for rows in (first, *(in_store("Mill", articles(spark, start, start + 10)) for start in (0, 10, 20))):
+        database.write({MIRROR: Append(rows, "store_name")})
+    untouched = database.folders(MIRROR, "Farm")
+    with recorded(spark, tmp_path) as work:
+        settle(database)
+    assert work.rows_read("content") <= (5000 if small_table_bytes else 30)
+    assert database.folders(MIRROR, "Farm") == untouched and len(database.folders(MIRROR, "Mill")) == n_folders
+    assert_same_rows(database.read_store(MIRROR, "Mill"), articles(spark, 0, 5000))
+
+
+def test_a_store_that_loses_all_its_rows_is_gone(spark, opened):
+    database, mill, farm = opened(), *(in_store(store, articles(spark, 0, 10)) for store in ("Mill", "Farm"))
+    database.write({MIRROR: Append(mill.union(farm), "store_name")})
+    database.write(upsert(database, MIRROR, mill.where("url = ''"), mill.select("store_name", "url")))
+    settle(database)
+    assert opened().folders(MIRROR, "Mill") == []
+    assert_same_rows(opened().read(MIRROR), farm)
