@@ -52,7 +52,9 @@ def assign_shards(
         n_shards = n_shards or max(math.ceil(total / target_bytes), 1)
         units = _with_units(rows, axes, _LIGHT_SHARE * total / n_shards)
     points = units.where("doc_id = unit").select("unit", "first_id", "weight", "heavy", *axes)
-    leaves = _leaves(_with_coordinates(points, axes), axes, n_shards, total)
+    # Once saved, the root's number is no constant, which the optimiser would fold out of joins and leave them keyless.
+    root = checkpoint(_with_coordinates(points, axes).withColumns({"shard": F.lit(0), "end": F.lit(n_shards)}))
+    leaves = _leaves(root, axes, n_shards, total)
     sharded = join_small(units.select("doc_id", "size", "text_crc32", "unit"), leaves, "unit", "doc_id").drop("unit")
     numbered = OrderedGroups(sharded, "shard", ["doc_id"]).with_row_number("slot").rows()
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"), "group_split")
@@ -105,7 +107,7 @@ def _with_coordinates(points: DataFrame, axes: Sequence[str]) -> DataFrame:
         axis: F.coalesce((value - low) / (high - low), F.lit(0.0)) if low != high else F.lit(0.0)
         for (axis, value), (low, high) in zip(finite.items(), limits)
     }
-    return checkpoint(points.withColumns(scaled))
+    return points.withColumns(scaled)
 
 
 def _leaves(points: DataFrame, axes: Sequence[str], n_shards: int, total: int) -> DataFrame:
@@ -117,7 +119,6 @@ def _leaves(points: DataFrame, axes: Sequence[str], n_shards: int, total: int) -
     has_heavy, shard, end = not points.where("heavy").isEmpty(), F.col("shard"), F.col("end")
     middle = F.shiftright(shard + end, 1)
     past_cut = F.col("before") + F.col("weight") / 2 - middle * (total / n_shards)
-    points = points.withColumns({"shard": F.lit(0), "end": F.lit(n_shards)})
     for _ in range(math.ceil(math.log2(n_shards))):
         widths = F.array(*(F.max(axis) - F.min(axis) for axis in axes))
         widest = points.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).cast("int").alias("axis"))

@@ -9,6 +9,7 @@ import pytest
 
 from pagesheaf.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, untidy
+from tests.support.metrics import recorded
 
 
 def test_a_hot_source_and_a_crowd_of_copies_still_give_even_shards(spark, tmp_path, either_join):
@@ -71,3 +72,11 @@ def test_a_text_larger_than_a_shard_is_placed_whole(spark):
     encoded = [(text or "").encode() for text in texts.values()]
     assert [(row.size, row.text_crc32) for row in rows] == [(len(data) + 1, zlib.crc32(data)) for data in encoded]
     assert len({(row.shard, row.slot) for row in rows}) == len(texts) and {row.shard for row in rows} <= {0, 1, 2, 3}
+
+
+def test_every_join_has_a_key_even_at_the_root(spark, tmp_path):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('a', int(id)) AS text", "'en' AS lang", "'web' AS source")
+    with recorded(spark, tmp_path) as work:
+        assert {row.shard for row in assign_shards(docs, n_shards=2).collect()} == {0, 1}
+    plans = "".join(event.get("physicalPlanDescription", "") for event in work.events)
+    assert "HashJoin" in plans and "NestedLoopJoin" not in plans and "CartesianProduct" not in plans
