@@ -21,9 +21,10 @@ from pagesheaf.sources.upserts import current, upsert
 QUARANTINE_FLAGS = ("bad_language", "bad_source", "too_short", "bad_hash")
 
 
-def stored_hashes(database: Database, pages: DataFrame, *also_in: str) -> DataFrame:
+def stored_hashes(database: Database, pages: DataFrame, *also_in: str, key_bytes: int | None = None) -> DataFrame:
     """At least those hashes of ``pages`` that the articles table, or one of the tables ``also_in``, holds."""
-    held = (database.read_matching(name, pages.select("hash")).select("hash") for name in (ARTICLES, *also_in))
+    hashes = pages.select("hash")
+    held = (database.read_matching(name, hashes, key_bytes=key_bytes).select("hash") for name in (ARTICLES, *also_in))
     return reduce(DataFrame.union, held)
 
 

@@ -15,7 +15,7 @@ from pagesheaf.operators import frontier, quality
 from pagesheaf.operators.fetch_log import fetches_with_ids
 from pagesheaf.operators.language import passes_language
 from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
-from pagesheaf.operators.skew import first_per_key
+from pagesheaf.operators.skew import checkpoint_and_measure, first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
 from pagesheaf.schemas import ACCEPTED_HASHES, DISCOVERED, QUEUE, REJECTED, VISITED
@@ -114,7 +114,7 @@ def _judge_unvisited(database: Database, pages: DataFrame, *also_stored: str) ->
     visited = database.read_matching(VISITED, pages.select("url"))
     marked = frontier.with_presence(pages.select("url", "fetch_id", *CHECK_COLUMNS), visited, "visited")
     unvisited = ~F.col("visited")
-    marked = checkpoint(marked.withColumn("eligible", F.col("eligible") & unvisited))
-    judged = quality.judge(marked, "fetch_id", stored_hashes(database, marked, *also_stored))
+    marked, hash_bytes = checkpoint_and_measure(marked.withColumn("eligible", F.col("eligible") & unvisited), "hash")
+    judged = quality.judge(marked, "fetch_id", stored_hashes(database, marked, *also_stored, key_bytes=hash_bytes))
     reason = F.when(unvisited, F.col("reason")).otherwise(quality.VISITED_BEFORE)
     return checkpoint(judged.select("url", "fetch_id", "hash", reason.alias("reason")))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesheaf.operators.skew import checkpoint_and_measure
 from pagesheaf.operators.stores import STORE, stores_of, with_home_store
 from pagesheaf.operators.upsert import displaced_keys, surviving_writes, within, without_clashes, writes_as_articles
 from pagesheaf.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLES, MIRROR, MIRROR_BACKLOG
@@ -86,6 +87,8 @@ def _upsert(database: Database, articles: DataFrame, order: str | None) -> Chang
     """``order`` is needed only if the articles may clash with each other."""
     routed = with_home_store(articles)
     kept = routed if order is None else surviving_writes(routed, MIRROR_KEYS, order)
-    reached = stores_of(routed)
-    displaced = displaced_keys(current(database, MIRROR, routed.select("hash"), reached), routed, MIRROR_KEYS)
+    # Saved articles can only be read with their content, so the lookups share a copy of just the keys.
+    keys, hash_bytes = checkpoint_and_measure(routed.select(STORE, "url", "hash"), "hash")
+    reached = stores_of(keys)
+    displaced = displaced_keys(current(database, MIRROR, keys.select("hash"), reached, hash_bytes), keys, MIRROR_KEYS)
     return upsert(database, MIRROR, kept.select(STORE, *ARTICLE_COLUMNS), displaced, STORE, reached)

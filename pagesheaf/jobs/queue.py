@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagesheaf.functions import responses
 from pagesheaf.operators import frontier
 from pagesheaf.operators.ordering import SINGLE_RANGE_ROWS, number_and_count
+from pagesheaf.operators.skew import checkpoint_and_measure
 from pagesheaf.schemas import ARTICLES, QUEUE, REOPENED, VISITED
 from pagesheaf.scratch import checkpoint, checkpoint_and_count
 from pagesheaf.sources.database import Append, Database, Replace
@@ -20,9 +21,11 @@ _WINDOW_GROWTH = 4
 
 def urls_not_in(database: Database, rows: DataFrame, *names: str) -> DataFrame:
     """The rows whose ``url`` is in none of the named tables. However many they are, no large table is shuffled."""
+    url_bytes = None
     if any(map(database.is_large, names)):
-        rows = checkpoint(rows)
-    return frontier.unknown_urls(rows, *(database.read_matching(name, rows.select("url")) for name in names))
+        rows, url_bytes = checkpoint_and_measure(rows, "url")
+    known = (database.read_matching(name, rows.select("url"), key_bytes=url_bytes) for name in names)
+    return frontier.unknown_urls(rows, *known)
 
 
 def new_entries(

@@ -37,6 +37,12 @@ def measure(rows: DataFrame) -> int:
     return rows.agg(_broadcast_bytes(rows)).first()[0]
 
 
+def checkpoint_and_measure(rows: DataFrame, *keys: str) -> tuple[DataFrame, int]:
+    """A checkpoint and the :func:`measure` of its columns ``keys``, which is taken while they are written."""
+    tally = Observation()
+    return checkpoint(rows.observe(tally, _broadcast_bytes(rows.select(*keys)))), tally.get["bytes"]
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Rows that ought to be few, saved and measured in one pass, for joining to any number of tables."""

@@ -130,19 +130,31 @@ class Database:
         return rows if with_file else rows.drop(FILE)
 
     def read_matching(
-        self, name: str, keys: DataFrame, with_file: bool = False, stores: Collection[str] | None = None
+        self,
+        name: str,
+        keys: DataFrame,
+        with_file: bool = False,
+        stores: Collection[str] | None = None,
+        *,
+        key_bytes: int | None = None,
+        exact: bool = False,
     ) -> DataFrame:
         """At least those rows of a table that match ``keys``, for joining a batch to a long history.
 
         A large table is filtered while it is scanned: in its :mod:`.buckets` if the keys miss some or are too many to
         broadcast, else by broadcast. Of a table that may have buckets, only the ``LOOKUP_COLUMNS`` are returned.
+        The keys are measured unless their ``key_bytes`` are given. With ``exact``, only the matches are returned.
         """
+
+        def remaining(unfiltered: DataFrame) -> DataFrame:
+            return unfiltered.join(keys, keys.columns, "left_semi") if exact else unfiltered
+
         table, rows = self._table(name), self.read(name, with_file, stores)
         bucket_keys = _bucket_keys(name, table)
         rows = _narrow(rows) if bucket_keys else rows
         if not self.is_large(name):
-            return rows
-        key_bytes, buckets = skew.measure(keys), table.buckets
+            return remaining(rows)
+        key_bytes, buckets = skew.measure(keys) if key_bytes is None else key_bytes, table.buckets
         has_buckets = buckets.folders and keys.columns in ([key] for key in bucket_keys)
         if key_bytes <= skew.MAX_BROADCAST_BYTES:
             if not (has_buckets and buckets.can_skip_for(key_bytes)):
@@ -151,8 +163,8 @@ class Database:
         elif has_buckets and buckets.can_take(key_bytes):
             matches = buckets.matching(str(self.root), rows.schema, keys, key_bytes)
         else:
-            return rows
-        return self._scan(_unbucketed(table)).select(rows.columns).unionByName(_past_cursor(table, matches))
+            return remaining(rows)
+        return remaining(self._scan(_unbucketed(table)).select(rows.columns)).unionByName(_past_cursor(table, matches))
 
     def read_store(self, name: str, store: str) -> DataFrame:
         """One store's copy of a table, with the columns of its source. Other stores' files are not opened."""

@@ -13,6 +13,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from pagesheaf.operators.skew import checkpoint_and_measure
 from pagesheaf.operators.stores import stores_of
 from pagesheaf.operators.upsert import clashing_keys, without_keys
 from pagesheaf.schemas import Keys
@@ -39,9 +40,11 @@ def upsert(
     """
 
     def displaced() -> Append:
-        keys = checkpoint(displaced_keys) if database.is_large(name) else displaced_keys
-        stored = database.read_matching(name, keys, True, stores).select(*keys.columns, FILE)
-        return Append(stored.join(keys, keys.columns, "left_semi").withColumnRenamed(FILE, "in_file"))
+        keys, key_bytes = displaced_keys, None
+        if database.is_large(name):
+            keys, key_bytes = checkpoint_and_measure(keys, *keys.columns)
+        stored = database.read_matching(name, keys, True, stores, key_bytes=key_bytes, exact=True)
+        return Append(stored.select(*keys.columns, FILE).withColumnRenamed(FILE, "in_file"))
 
     added = {name: Append(rows, store_column)}
     return {**added, _DISPLACED + name: displaced} if database.has_data(name) else added
@@ -64,13 +67,17 @@ def upsert_stores(
 
 
 def current(
-    database: Database, name: str, matching: DataFrame | None = None, stores: Collection[str] | None = None
+    database: Database,
+    name: str,
+    matching: DataFrame | None = None,
+    stores: Collection[str] | None = None,
+    key_bytes: int | None = None,
 ) -> DataFrame:
     """The rows of a table or its ``stores`` that nothing has displaced; with ``matching``, at least the matches."""
     if matching is None:
         rows = database.read(name, True, stores)
     else:
-        rows = database.read_matching(name, matching, True, stores)
+        rows = database.read_matching(name, matching, True, stores, key_bytes=key_bytes)
     return _not_displaced(database, name, rows)
 
 

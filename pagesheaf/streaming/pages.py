@@ -32,13 +32,18 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
     The stream's memory is the visited and articles tables themselves, so no row is ever too late.
     The hashes that it began with keep counting even when their articles are replaced.
     """
+    copied_from = None
     if HASHES_BEFORE_STREAM not in database.names():
         database.write({HASHES_BEFORE_STREAM: Replace(current(database, ARTICLES).select("hash"))})
+        copied_from = set(database.folders(ARTICLES))
     if curation.mirror:
         mirror_new_articles(database)
 
     def curate(batch: DataFrame) -> None:
-        curation.run_batch(database, likely_first_fetches(batch), HASHES_BEFORE_STREAM)
+        # A replaced article is found in its folder until that is rewritten, so until then the copy adds no hash.
+        intact = copied_from is not None and copied_from.issubset(database.folders(ARTICLES))
+        also_stored = [] if intact else [HASHES_BEFORE_STREAM]
+        curation.run_batch(database, likely_first_fetches(batch), *also_stored)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "curation", curate)
 
