@@ -1,6 +1,6 @@
 """From the fetch log to pages: state, title, text, content and links."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagesheaf.functions import markup, responses, urls
@@ -15,20 +15,23 @@ MAX_REFETCHED_URLS = 1_000_000
 LARGE_LOG_ROWS = 250_000
 
 
-def likely_first_fetches(scan: DataFrame) -> DataFrame:
+def likely_first_fetches(scan: DataFrame, *, streamed: bool = False) -> DataFrame:
     """A scan of the fetch log, made ready for parsing by a job that wants first fetches only.
 
     A small log is dealt out to all cores. From a large one, the later fetches of the most fetched URLs are
     dropped unparsed. Those URLs have at least a millionth of all rows each, so there are at most a million
     fixed-size entries to broadcast. :func:`first_fetches` settles all other URLs afterwards.
+
+    Every job on a ``streamed`` batch reads all its columns, HTML included, so it is sized up in one pass at most.
     """
-    if leaves_cores_idle(scan):
+    keys, n_splits, n_fetches = _sized_up(scan) if streamed else (scan, None, None)
+    if leaves_cores_idle(scan, n_splits):
         return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
-    n_fetches = scan.count()
+    n_fetches = scan.count() if n_fetches is None else n_fetches
     if n_fetches < LARGE_LOG_ROWS:
         return scan
     url_key = F.unhex(F.sha2("url", 256))
-    per_url = scan.groupBy(url_key.alias("_url_key")).agg(F.min("fetch_id").alias("_first"), F.count("*").alias("_n"))
+    per_url = keys.groupBy(url_key.alias("_url_key")).agg(F.min("fetch_id").alias("_first"), F.count("*").alias("_n"))
     most_fetched = checkpoint(per_url.where(F.col("_n") >= max(2, n_fetches / MAX_REFETCHED_URLS)))
     superseded = (url_key == F.col("_url_key")) & (F.col("fetch_id") > F.col("_first"))
     return scan.join(F.broadcast(most_fetched), superseded, "left_anti")
@@ -88,6 +91,19 @@ def links_column() -> Column:
     return urls.distinct_links(F.col("url"), markup.hrefs(F.col("html"), plain=True))
 
 
+def _sized_up(batch: DataFrame) -> tuple[DataFrame, int, int | None]:
+    """A batch's saved ``url`` and ``fetch_id``, the number of its splits that have rows, and the number of rows.
+
+    A batch with too few splits to fill the cores is not read at all, since it is dealt out whatever they hold.
+    """
+    keys, n_splits = batch.select("url", "fetch_id"), batch.rdd.getNumPartitions()
+    if leaves_cores_idle(batch, n_splits):
+        return keys, n_splits, None
+    seen, facts = Observation(), (F.size(F.collect_set("_split")).alias("splits"), F.count("*").alias("rows"))
+    keys = checkpoint(keys.withColumn("_split", F.spark_partition_id()).observe(seen, *facts).drop("_split"))
+    return keys, seen.get["splits"], seen.get["rows"]
+
+
 @built_once
 def _plain_html() -> Column:
     return as_plain_html(F.col("html"))

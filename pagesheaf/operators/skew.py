@@ -15,9 +15,11 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_BROADCAST_ROW = 48
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has rows for at most half of the cores."""
+def leaves_cores_idle(scan: DataFrame, n_splits: int | None = None) -> bool:
+    """Whether a file scan has rows for at most half of the cores. Given the ``n_splits`` with rows, it is not read."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    if n_splits is not None:
+        return 2 * n_splits <= cores
     # Files are cut by size but read by row group, so some splits may be empty. Counting the others reads no column.
     return 2 * len(scan.inputFiles()) <= cores and 2 * scan.select(F.spark_partition_id()).distinct().count() <= cores
 

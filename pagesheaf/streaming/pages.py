@@ -43,7 +43,7 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
         # A replaced article is found in its folder until that is rewritten, so until then the copy adds no hash.
         intact = copied_from is not None and copied_from.issubset(database.folders(ARTICLES))
         also_stored = [] if intact else [HASHES_BEFORE_STREAM]
-        curation.run_batch(database, likely_first_fetches(batch), *also_stored)
+        curation.run_batch(database, likely_first_fetches(batch, streamed=True), *also_stored)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "curation", curate)
 
@@ -57,7 +57,7 @@ def start_link_discovery(database: Database, landing: Landing, gate: QualityGate
     """Append each new link of an accepted page to the discovered URLs, as pages arrive in ``fetch_id`` order."""
 
     def discover(batch: DataFrame) -> None:
-        discover_links(database, likely_first_fetches(batch), gate)
+        discover_links(database, likely_first_fetches(batch, streamed=True), gate)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "link_discovery", discover)
 

@@ -6,12 +6,14 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pagesheaf.defaults import RUN_TIME
 from pagesheaf.jobs.curate import Curation
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators import skew
+from pagesheaf.operators.pages import likely_first_fetches
 from pagesheaf.plans import settings
 from pagesheaf.schemas import ARTICLES, DISCOVERED, FETCHES, MIRROR, REJECTED, SCHEMAS, VISITED
 from pagesheaf.sources import buckets
@@ -36,12 +38,12 @@ def fetch(fetch_id, name, word, links=""):
     return {"fetch_id": fetch_id, "url": url(name), "http_status": 200, "html": html}
 
 
-def landed(folder, *batches):
+def landed(folder, *files, files_per_batch=1):
     folder.mkdir()
-    for number, fetches in enumerate(batches):
+    for number, fetches in enumerate(files):
         pq.write_table(pa.Table.from_pylist(fetches, pa.schema(COLUMNS[FETCHES])), folder / f"{number}.parquet")
         os.utime(folder / f"{number}.parquet", (number + 1000, number + 1000))
-    return Landing(str(folder), files_per_batch=1)
+    return Landing(str(folder), files_per_batch)
 
 
 def articles(spark, *keys):
@@ -58,6 +60,10 @@ def curate(tables, database, landing, mirror=False):
     finish(database, pages.start_curation(database, landing, curation))
 
 
+def discover(tables, database, landing):
+    finish(database, pages.start_link_discovery(database, landing, settings.quality_gate(tables)))
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     return Database(spark, str(tmp_path / "database"))
@@ -126,3 +132,46 @@ def test_the_hash_of_a_replaced_article_keeps_counting(spark, tables, database,
     curate(tables, database, landed(tmp_path / "in", [fetch(2, "a", "new")], [fetch(3, "b", "old")]))
     assert_same_rows(database.read(REJECTED), [(url("b"), 3, "Duplicate")])
     assert [row.content.split()[1] for row in database.read(ARTICLES).collect()] == ["new"]
+
+
+@pytest.mark.parametrize("stream", [curate, discover])
+@pytest.mark.parametrize(("n_files", "large_log_rows", "n_passes"), [(1, 100, 1), (8, 100, 2), (8, 0, 2)])
+def test_html_is_read_at_most_once_before_it_is_parsed(
+    spark, tables, database, tmp_path, monkeypatch, stream, n_files, large_log_rows, n_passes
+):
+    monkeypatch.setattr("pagesheaf.operators.pages.LARGE_LOG_ROWS", large_log_rows)
+    files = [[fetch(number, "a", "one")] for number in range(n_files)]
+    with recorded(spark, tmp_path) as work:
+        stream(tables, database, landed(tmp_path / "in", *files, files_per_batch=n_files))
+    assert_same_rows(database.read(VISITED), [(url("a"),)])
+    assert work.rows_read("html") == n_passes * n_files
+
+
+def test_a_batch_whose_rows_lie_in_one_of_many_splits_is_dealt_out(spark):
+    batch = spark.range(800, numPartitions=8).where("id < 100").selectExpr("id AS fetch_id", "string(id) AS url")
+    dealt = likely_first_fetches(batch, streamed=True)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_a_large_batch_drops_later_fetches_but_no_null_urls_or_copies_of_a_first(spark, monkeypatch):
+    monkeypatch.setattr("pagesheaf.operators.pages.LARGE_LOG_ROWS", 0)
+    kept = [(1, "a"), (1, "a"), (2, "b"), (3, None), (4, None), (None, "a")]
+    batch = spark.createDataFrame(kept + [(later, "a") for later in range(5, 50)], "fetch_id bigint, url string")
+    assert_same_rows(likely_first_fetches(batch, streamed=True), kept)
+
+
+def test_link_discovery_reads_its_parsed_pages_once_to_judge_them_and_once_for_links(spark, tables, database, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        discover(tables, database, landed(tmp_path / "in", [fetch(1, "a", "one", "x")]))
+    assert_same_rows(database.read(DISCOVERED).select("url"), [(url("x"),)])
+    assert work.rows_read("fetch_id") - work.rows_read("html") == 2
+
+
+def test_links_are_discovered_among_null_repeated_and_empty_input(spark, tables, database, tmp_path):
+    database.write({VISITED: Append(spark.createDataFrame([(url("v"),), (url("v"),), (None,)], SCHEMAS[VISITED]))})
+    offering = fetch(3, "b", "one", "abcvx")
+    first = [[fetch(1, "a", None)], [fetch(2, None, "two", "y")], [offering] * 2, [fetch(4, "c", None)]]
+    last = [[offering], [fetch(5, "d", "three", "vxz")], [fetch(6, "v", "four", "y")], []]
+    discover(tables, database, landed(tmp_path / "in", *first, *[[]] * 4, *last, files_per_batch=4))
+    found = database.read(DISCOVERED).select("url", "parent_fetch_id")
+    assert_same_rows(found, [(url("c"), 3), (url("x"), 3), (url("z"), 5)])
