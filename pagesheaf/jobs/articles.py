Do not search a stream's own output for articles to replace

Symptom: in every batch stream_curate picked its accepted pages a second time and scanned all articles stored so far for their URLs, although what the run has stored is visited and cannot be replaced, so this search grew with every batch.
Evidence: on the 0.07 GB input it read 1,836,583 rows, with 7 broadcast joins, 56 scans and 68 stages, and the search found nothing.
Fix: the run remembers the article and store folders it appended and searches only the others; after a mirror backlog, or when pages of a batch share a fetch id, it searches all folders as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 957 -> 919 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 4.50 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3988 -> 3825 s, shuffle 15.37 -> 15.22 GB, spill 0.00 -> 0.00 GB, read 40.45 -> 27.09 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 1022 -> 953 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 4.50 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,5 +1,6 @@
 """Writing to the main articles table and keeping it in line with today's rules."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,20 +30,25 @@ def stored_hashes(database: Database, pages: DataFrame, *also_in: str, key_bytes
 
 
 def store_accepted(
-    database: Database, articles: DataFrame, along_with: Changes, mirror: bool, may_replace: bool = True
+    database: Database,
+    articles: DataFrame,
+    along_with: Changes,
+    mirror: bool,
+    may_replace: bool = True,
+    unaffected: Collection[str] = (),
 ) -> None:
     """Commit articles that passed the gate along with other changes; with ``mirror`` to their stores as well.
 
     The gate lets no stored hash through, so these articles can displace others by URL only. The caller settles
-    the database when its run ends.
+    the database when its run ends. The folders ``unaffected`` are not searched for rows to displace.
     """
     if mirror:
         articles = checkpoint(articles)
-    added = upsert(database, ARTICLES, articles, articles.select("url"))
+    added = upsert(database.skipping(unaffected), ARTICLES, articles, articles.select("url"))
     with database.transaction():
         database.write({**(added if may_replace else {ARTICLES: Append(articles)}), **along_with})
         if mirror:
-            mirror_new_articles(database, articles)
+            mirror_new_articles(database, articles, unaffected)
 
 
 def apply_writes(database: Database, writes: DataFrame, stored: DataFrame | None = None) -> None:

@@ -1,6 +1,6 @@
 """Turning a batch of fetched pages or extracted texts into articles, without following links."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -18,14 +18,37 @@ from pagesheaf.operators.quality import CHECK_COLUMNS, QualityGate
 from pagesheaf.operators.skew import checkpoint_and_measure, first_per_key
 from pagesheaf.operators.taxonomy import Taxonomy
 from pagesheaf.operators.whitelist import Whitelist
-from pagesheaf.schemas import ACCEPTED_HASHES, DISCOVERED, QUEUE, REJECTED, VISITED
+from pagesheaf.schemas import ACCEPTED_HASHES, ARTICLES, DISCOVERED, MIRROR, MIRROR_BACKLOG, QUEUE, REJECTED, VISITED
 from pagesheaf.scratch import checkpoint, staged
-from pagesheaf.sources.database import Append, Database, Replace
+from pagesheaf.sources.database import Append, Changes, Database, Replace
 from pagesheaf.sources.upserts import settle
 
 CURATED_DOCUMENTS = "curated_documents"
 
 
+@dataclass
+class ArticleWriter:
+    """Stores the articles of one run, batch after batch, without searching its own output for rows to replace.
+
+    What the run has stored has a visited URL and a stored hash, and the gate lets neither through again.
+    """
+
+    own_folders: set[str] = field(default_factory=set)
+
+    def store(
+        self, database: Database, verdicts: DataFrame, articles: DataFrame, along_with: Changes, mirror: bool
+    ) -> None:
+        """:func:`store_accepted` for the ``articles`` of the batch that got these ``verdicts``."""
+        # A backlog may stem from another run, and a shared id lets a page in with the one that was accepted.
+        behind = database.has_data(MIRROR_BACKLOG)
+        if self.own_folders and (behind or _share_ids(verdicts)):
+            self.own_folders = set()
+        other_folders = _article_folders(database) - self.own_folders
+        store_accepted(database, articles, along_with, mirror, unaffected=self.own_folders)
+        if not behind:
+            self.own_folders = _article_folders(database) - other_folders
+
+
 @dataclass(frozen=True)
 class Curation:
     """Gate fetched pages in ``fetch_id`` order and store the accepted ones. ``run_time`` defaults to now."""
@@ -43,11 +66,14 @@ class Curation:
             settle(database)
         return verdicts
 
-    def run_batch(self, database: Database, fetches: DataFrame, *also_stored: str) -> DataFrame:
+    def run_batch(
+        self, database: Database, fetches: DataFrame, *also_stored: str, writer: ArticleWriter | None = None
+    ) -> DataFrame:
         """Like :meth:`run`, for one of several batches, after the last of which the caller settles the database.
 
         Articles, visited list and rejected URLs are committed together, so running again changes nothing.
         The hashes in the tables ``also_stored`` count as stored, like those of the articles.
+        Batches between which no other job writes to the database should share a ``writer``.
         """
         checked = self.gate.checked_pages(fetches, title=True)
         with staged(checked.select("url", "fetch_id", "title", "content", *CHECK_COLUMNS)) as pages:
@@ -57,7 +83,7 @@ class Curation:
             accepted = _accepted(pages, verdicts, n_accepted)
             articles = quality.as_articles(accepted, self.taxonomy, self.run_time or utc_now())
             logged = {VISITED: Append(taken.select("url")), REJECTED: Append(rejected)}
-            store_accepted(database, articles, logged, self.mirror)
+            (writer or ArticleWriter()).store(database, verdicts, articles, logged, self.mirror)
         return verdicts
 
 
@@ -106,6 +132,14 @@ def curate_documents(
     return database.read(CURATED_DOCUMENTS)
 
 
+def _article_folders(database: Database) -> set[str]:
+    return {*database.folders(ARTICLES), *database.folders(MIRROR)}
+
+
+def _share_ids(pages: DataFrame) -> bool:
+    return pages.agg(F.count_distinct("fetch_id") < F.count("fetch_id")).first()[0]
+
+
 def _accepted(pages: DataFrame, verdicts: DataFrame, n_accepted: int) -> DataFrame:
     return fetches_with_ids(pages.where("eligible"), quality.accepted(verdicts), n_accepted)
 

@@ -1,6 +1,7 @@
 """Keeping one store per category next to the main articles table."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ log = logging.getLogger(__name__)
 MIRROR_KEYS = within(STORE, ARTICLE_KEYS)
 
 
-def mirror_new_articles(database: Database, articles: DataFrame | None = None) -> None:
+def mirror_new_articles(
+    database: Database, articles: DataFrame | None = None, unaffected: Collection[str] = ()
+) -> None:
     """Copy newly stored ``articles``, and any that earlier calls could not copy, to their stores.
 
     A failure here must not cost the main store anything. It is logged, and the articles are kept in a
-    backlog for the next call.
+    backlog for the next call. The folders ``unaffected`` are not searched for copies to displace.
     """
     behind = database.has_data(MIRROR_BACKLOG)
     if articles is None and not behind:
@@ -30,7 +33,7 @@ def mirror_new_articles(database: Database, articles: DataFrame | None = None) -
     new = backlog.limit(0) if articles is None else articles.withColumn("turn", F.lit(database.version).cast("bigint"))
     with database.transaction():
         try:
-            database.write(_upsert(database, backlog.unionByName(new), "turn" if behind else None))
+            database.write(_upsert(database.skipping(unaffected), backlog.unionByName(new), "turn" if behind else None))
         except Exception:
             log.exception("Could not write the category stores; the next run with mirroring will catch up")
             database.write({MIRROR_BACKLOG: Append(new)})

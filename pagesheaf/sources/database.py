@@ -20,7 +20,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -174,6 +174,15 @@ class Database:
         """The rows in some folders of a table, with the name of each row's file."""
         return self._scan(replace(self._table(name), folders=sorted(folders)))
 
+    def skipping(self, folders: Collection[str]) -> Database:
+        """A view for lookups that can match no row in these :meth:`folders`, so that they need not scan them."""
+        view = copy(self)
+        view._tables = {
+            name: replace(table, folders=[folder for folder in table.folders if f"{self.root}/{folder}" not in folders])
+            for name, table in self._tables.items()
+        }
+        return view
+
     def appends(self, name: str) -> list[list[str]]:
         """The paths inside the root of a table's folders, in one list or in one for each of its stores."""
         by_store = defaultdict(list)

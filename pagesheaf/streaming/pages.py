@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesheaf.functions import responses, urls
 from pagesheaf.functions.timestamps import hour_start
-from pagesheaf.jobs.curate import Curation, discover_links
+from pagesheaf.jobs.curate import ArticleWriter, Curation, discover_links
 from pagesheaf.jobs.mirror import mirror_new_articles
 from pagesheaf.jobs.queue import urls_not_in
 from pagesheaf.operators.pages import likely_first_fetches
@@ -32,7 +32,7 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
     The stream's memory is the visited and articles tables themselves, so no row is ever too late.
     The hashes that it began with keep counting even when their articles are replaced.
     """
-    copied_from = None
+    writer, copied_from = ArticleWriter(), None
     if HASHES_BEFORE_STREAM not in database.names():
         database.write({HASHES_BEFORE_STREAM: Replace(current(database, ARTICLES).select("hash"))})
         copied_from = set(database.folders(ARTICLES))
@@ -43,7 +43,7 @@ def start_curation(database: Database, landing: Landing, curation: Curation) ->
         # A replaced article is found in its folder until that is rewritten, so until then the copy adds no hash.
         intact = copied_from is not None and copied_from.issubset(database.folders(ARTICLES))
         also_stored = [] if intact else [HASHES_BEFORE_STREAM]
-        curation.run_batch(database, likely_first_fetches(batch, streamed=True), *also_stored)
+        curation.run_batch(database, likely_first_fetches(batch, streamed=True), *also_stored, writer=writer)
 
     return landing.start(landing.read(database.spark, FETCHES), database, "curation", curate)
 

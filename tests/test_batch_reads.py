@@ -22,6 +22,7 @@ from pagesheaf.sources.upserts import current, upsert
 from pagesheaf.streaming import pages
 from pagesheaf.streaming.landing import Landing, finish
 from tests.support.compare import assert_same_rows
+from tests.support.faults import fail_writes_to
 from tests.support.metrics import recorded
 from tests.support.odd_tables import COLUMNS
 
@@ -55,6 +56,11 @@ def many_articles(spark):
     return articles(spark, *((str(number), f"hash {number}") for number in range(N_STORED)))
 
 
+def words(database, name):
+    """Each row's URL and the word that :func:`fetch` put into its page."""
+    return [(row.url, row.content and row.content.split()[1]) for row in database.read(name).collect()]
+
+
 def curate(tables, database, landing, mirror=False):
     curation = Curation(settings.quality_gate(tables), settings.taxonomy(tables), RUN_TIME, mirror)
     finish(database, pages.start_curation(database, landing, curation))
@@ -175,3 +181,41 @@ def test_links_are_discovered_among_null_repeated_and_empty_input(spark, tables,
     discover(tables, database, landed(tmp_path / "in", *first, *[[]] * 4, *last, files_per_batch=4))
     found = database.read(DISCOVERED).select("url", "parent_fetch_id")
     assert_same_rows(found, [(url("c"), 3), (url("x"), 3), (url("z"), 5)])
+
+
+@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
+def test_a_stream_does_not_search_its_own_output_for_rows_to_replace(spark, tables, tmp_path, small_table_bytes):
+    database = Database(spark, str(tmp_path / "database"), small_table_bytes)
+    saved = articles(spark, ("b", "old b"), ("c", "old c"))
+    database.write({ARTICLES: Append(saved)})
+    mirror_new_articles(database, saved.withColumn("category", F.lit("farm trials/b")))
+    saved_folders, searched = {*database.folders(ARTICLES), *database.folders(MIRROR)}, set()
+    read_matching = Database.read_matching
+
+    def note_folders(self, name, keys, *args, **options):
+        if name == MIRROR or (name, keys.columns) == (ARTICLES, ["url"]):
+            searched.update(self.folders(name))
+        return read_matching(self, name, keys, *args, **options)
+
+    with mock.patch.object(Database, "read_matching", note_folders):
+        curate(tables, database, landed(tmp_path / "in", [fetch(1, "a", "one")], [fetch(2, "b", "two")]), mirror=True)
+    for name in (ARTICLES, MIRROR):
+        assert_same_rows(words(database, name), [(url("a"), "one"), (url("b"), "two"), (url("c"), None)])
+    assert searched == saved_folders
+
+
+def test_null_repeated_and_empty_input_leaves_each_url_once(tables, database, tmp_path):
+    first = [fetch(1, "a", "one"), fetch(1, "a", "one"), fetch(2, None, "two"), fetch(3, "b", None)]
+    sharing_an_id = [fetch(4, "a", "three"), fetch(4, "c", "four")]
+    curate(tables, database, landed(tmp_path / "in", first, [], first, sharing_an_id), mirror=True)
+    for name in (ARTICLES, MIRROR):
+        assert_same_rows(words(database, name), [(url("a"), "three"), (url("c"), "four")])
+
+
+def test_a_copy_from_an_earlier_backlog_is_replaced_by_a_later_batch(spark, tables, database, tmp_path):
+    with fail_writes_to(MIRROR):
+        mirror_new_articles(database, articles(spark, ("b", "old b")).withColumn("category", F.lit("farm trials/b")))
+    # The stores do not catch up when the stream starts, so its first batch carries the backlog.
+    with mock.patch.object(pages, "mirror_new_articles"):
+        curate(tables, database, landed(tmp_path / "in", [fetch(1, "a", "one")], [fetch(2, "b", "two")]), mirror=True)
+    assert_same_rows(words(database, MIRROR), [(url("a"), "one"), (url("b"), "two")])
